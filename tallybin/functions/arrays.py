@@ -1,6 +1,10 @@
-"""Expressions over one article's series, held as an array whose length the calendar bounds."""
+"""Expressions over one article's series, held as an array whose length the calendar bounds.
 
-from collections.abc import Callable
+Lambda functions are interpreted, so they are used once per series. What is needed once per origin is spelled
+out as plain array indexing, which Spark compiles.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,30 +24,21 @@ def scan(values: Column | str, start: Column, step: Callable[[Column, Column], C
     )
 
 
-def span(values: Column | str, start: Column | int, length: Column | int) -> Column:
-    """`length` values from the 0-based position `start`."""
-    return F.slice(values, start + 1, length)
-
-
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def running_totals(values: Column | str) -> Column:
+    """Element i is the sum of the first i values."""
+    return scan(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def array_mean(values: Column) -> Column:
-    return array_sum(values) / F.size(values)
+def change(running: str, start: str, end: str) -> Column:
+    """What an array of running totals gains between two positions, given as SQL; null beyond its end."""
+    return F.expr(f"get({running}, {end}) - {running}[{start}]")
 
 
-def array_deviation(values: Column, mean: Column) -> Column:
-    """The population standard deviation of `values` around their `mean`."""
-    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) * (value - mean))
-    return F.sqrt(squares / F.size(values))
+def mean_before(periods: int) -> Column:
+    """The mean of the last few `units` before position `t`."""
+    return F.expr(" + ".join(f"units[t - {back}]" for back in range(periods, 0, -1))) / periods
 
 
-def count_leading(values: Column | str, holds: Callable[[Column], Column], max_size: int) -> Column:
-    """How many values `holds` is true for, given that they all come first. A binary search."""
-    strides = F.array([F.lit(2**power) for power in reversed(range(max_size.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: found + F.when(holds(F.get(values, found + stride - 1)), stride).otherwise(0),
-    )
+def deviation(values: Sequence[str], mean: str) -> Column:
+    """The population standard deviation of a few values around their mean, all given as SQL."""
+    return F.sqrt(F.expr(" + ".join(f"pow({value} - {mean}, 2)" for value in values)) / len(values))

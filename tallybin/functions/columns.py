@@ -1,6 +1,6 @@
 """General aggregates and conditionals."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def texts(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.array([F.lit(value) for value in values])
+
+
 def or_else(value: Column | str, default) -> Column:
     return F.coalesce(value, F.lit(default))
 

@@ -15,6 +15,12 @@ def within(day: Column | str, period: tuple[date, date]) -> Column:
     return column(day).between(*period)
 
 
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """Whether the column `day` holds one of `days`, in a form that prunes partitions and row groups."""
+    listed = ", ".join(f"DATE '{each}'" for each in sorted(days))
+    return F.expr(f"{day} IN ({listed})") if listed else F.lit(False)
+
+
 def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

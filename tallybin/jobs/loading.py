@@ -42,7 +42,8 @@ def extract_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         extracts.write_extract(read_table(spark, data_dir, table), f"{folder}/extracts", table)
 
     map_concurrently(spark, export, extracts.OPERATIONAL_TABLES)
-    return checks.profile_columns(load_extracts(spark, f"{folder}/extracts", f"{folder}/staging"))
+    staged = load_extracts(spark, f"{folder}/extracts", f"{folder}/staging")
+    return union_all(checks.profile_columns(rows).select(F.lit(table).alias("table_name"), "*") for table, rows in staged.items())
 
 
 def extract_range_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, ranges: Mapping[str, tuple] = checks.EXPECTED_RANGES) -> DataFrame:

@@ -71,7 +71,6 @@ def queue_item_details(spark: SparkSession, data_dir: str, settings: Settings =
 def queue_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The front page of the queue: the most urgent articles of each status, with that status's totals."""
     plan = PolicyPlan(spark, data_dir, settings)
-    plan.keep("queue_lines")
     return queue.front_page(plan.queue_lines, plan.item_attributes, settings.policy)
 
 

@@ -17,6 +17,7 @@ WITH standing AS (
 )
 SELECT *, txn_id IN (SELECT txn_id FROM inventory_transactions) AND CASE kind
     WHEN 'wrong_item' THEN corrected_to IS NOT NULL
-    WHEN 'quantity' THEN coalesce(corrected_from ~ '[0-9]+(\.[0-9]+)?' AND corrected_to ~ '[0-9]+(\.[0-9]+)?', false)
+    WHEN 'quantity' THEN regexp_full_match(coalesce(corrected_from, ''), '[0-9]+(\.[0-9]+)?')
+        AND regexp_full_match(coalesce(corrected_to, ''), '[0-9]+(\.[0-9]+)?')
     ELSE true END AS is_valid
 FROM parsed

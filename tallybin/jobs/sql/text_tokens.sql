@@ -4,9 +4,9 @@ WITH words AS (
     FROM (SELECT description AS text FROM item_master UNION SELECT description_text FROM purchase_orders)
 ), tokens AS (
     SELECT DISTINCT text, CASE
-        WHEN word ~ '[0-9]+|[0-9]*\.[0-9]+' THEN '=' || try(word::DOUBLE)
-        WHEN word ~ '[0-9]+/0*[1-9][0-9]*'
-            THEN '=' || try(split_part(word, '/', 1)::DOUBLE / split_part(word, '/', 2)::DOUBLE)
+        WHEN regexp_full_match(word, '[0-9]+|[0-9]*\.[0-9]+') THEN '=' || word::DOUBLE
+        WHEN regexp_full_match(word, '[0-9]+/0*[1-9][0-9]*')
+            THEN '=' || (split_part(word, '/', 1)::DOUBLE / split_part(word, '/', 2)::DOUBLE)
         ELSE word END AS token
     FROM words
 )

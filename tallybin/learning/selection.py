@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candidates, random_order
 from tallybin.operators.forecast.features import in_split
+from tallybin.operators.frames import constant_rows
 from tallybin.session import map_concurrently
 
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 75, 100)
@@ -63,12 +64,13 @@ class Selection:
         def row(kind: str) -> tuple:
             candidate, validation_wape = self.best[kind]
             wapes = validation_wape, self.table.score(refitted[kind], in_split("test"))
-            return kind, *sizes, json.dumps(candidate.params), *wapes, candidate == self.winner
+            return *sizes, json.dumps(candidate.params), *wapes, candidate == self.winner
 
-        return self.spark.createDataFrame(
-            map_concurrently(self.spark, row, KINDS),
+        return constant_rows(
+            self.spark,
             """model_kind string, train_rows bigint, validation_rows bigint, test_rows bigint,
             best_settings string, validation_wape double, test_wape double, is_selected boolean""",
+            dict(zip(KINDS, map_concurrently(self.spark, row, KINDS))),
         )
 
     def learning_curve(self) -> DataFrame:
@@ -80,12 +82,13 @@ class Selection:
             sampled = before_test() & (F.pmod(random_order(table.tuning.seed), 100) < percent)
             fitted = table.rows.where(sampled).count()
             if not fitted:
-                return percent, *sizes, 0, None, None
+                return *sizes, 0, None, None
             model = table.fit(self.winner, sampled, self.ceiling)
-            return percent, *sizes, fitted, table.score(model, sampled), table.score(model, in_split("test"))
+            return *sizes, fitted, table.score(model, sampled), table.score(model, in_split("test"))
 
-        return self.spark.createDataFrame(
-            map_concurrently(self.spark, row, LEARNING_CURVE_PERCENTS),
+        return constant_rows(
+            self.spark,
             """sample_percent int, available_rows bigint, test_rows bigint, fitted_rows bigint,
             train_wape double, test_wape double""",
+            dict(zip(LEARNING_CURVE_PERCENTS, map_concurrently(self.spark, row, LEARNING_CURVE_PERCENTS))),
         )

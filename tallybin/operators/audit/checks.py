@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import share, tally, weighted_share
+from tallybin.functions.columns import share, tally, texts, weighted_share
 from tallybin.functions.dates import month_of
 from tallybin.operators.audit.register import adjusted_to_moved, receipt_weekday_shares
-from tallybin.operators.frames import labelled_rows, summarise, union_all
+from tallybin.operators.frames import constant_rows, summarise, union_all
 from tallybin.operators.warehouse.classification import pareto
 from tallybin.operators.warehouse.resolution import live
 from tallybin.settings import AuditRules, Calendar
@@ -189,8 +189,7 @@ def extract_shares(
 
 def check_ranges(shares: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
     """PASS or FAIL for each metric that has a range. A metric that could not be measured fails."""
-    one_row = shares.sparkSession.range(1, numPartitions=1)
-    bounds = one_row.select(labelled_rows("metric string, low double, high double", ranges))
+    bounds = constant_rows(shares.sparkSession, "metric string, low double, high double", ranges)
     percent = F.round("percent_value", 9)
     is_inside = percent.between(F.coalesce("low", percent), F.coalesce("high", percent))
     return (
@@ -200,37 +199,37 @@ def check_ranges(shares: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
     )
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, exact distinct values and characters of every column of every table."""
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Rows, nulls, exact distinct values and, for text, characters of every column, from one shuffle."""
 
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        # Adding zero makes one value of 0.0 and -0.0.
-        values = [F.col(column) + 0.0 if kind == "double" else F.col(column) for column, kind in table.dtypes]
-        texts = F.array([value.cast("string") for value in values])
-        return table.select(F.lit(name).alias("table_name"), F.posexplode(texts).alias("position", "text"))
+    def cell(column: str, kind: str) -> str:
+        if kind == "string":
+            return f"struct({column} AS text, null AS number)"
+        return f"struct(null AS text, double({f'unix_date({column})' if kind == 'date' else column}) AS number)"
 
-    place = ["table_name", "position"]
+    cells = F.expr(f"array({', '.join(cell(*typed) for typed in table.dtypes)})")
     measured = (
-        union_all(cells(name, table) for name, table in tables.items())
-        .groupBy(*place, "text")
+        table.select(F.posexplode(cells.cast("array<struct<text: string, number: double>>")).alias("id", "cell"))
+        .select("id", "cell.*")
+        .groupBy("id", "text", "number")
         .count()
-        .groupBy(place)
+        .withColumn("is_null", F.isnull("text") & F.isnull("number"))
+        .groupBy("id")
         .agg(
             F.sum("count").alias("row_count"),
-            tally("count", F.isnull("text")).alias("null_count"),
-            F.count("text").alias("distinct_count"),
-            F.sum(F.length("text") * F.col("count")).alias("chars"),
+            tally("count", F.col("is_null")).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            F.sum(F.length("text") * F.col("count")).alias("total_chars"),
         )
     )
-    declared = measured.sparkSession.createDataFrame(
-        [(name, position, *typed) for name, table in tables.items() for position, typed in enumerate(table.dtypes)],
-        "table_name string, position int, column_name string, kind string",
-    )
+    position = F.col("id").cast("int")
+    is_text = F.get(texts(kind for _, kind in table.dtypes), position) == "string"
     return (
-        declared.join(measured, place, "left")
+        table.sparkSession.range(len(table.columns), numPartitions=1)
+        .join(measured, "id", "left")
         .fillna(0)
-        .withColumn("total_chars", F.when(F.col("kind") == "string", F.col("chars")))
-        .drop("position", "kind", "chars")
+        .withColumn("total_chars", F.when(is_text, F.col("total_chars")))
+        .select(F.get(texts(table.columns), position).alias("column_name"), *measured.columns[1:])
     )
 
 

@@ -68,49 +68,43 @@ def suspect_adjustments(ledger: DataFrame, chronic: DataFrame) -> DataFrame:
 
 
 def movements(ledger: DataFrame) -> DataFrame:
-    """Stock movements with their key packed into the struct `movement`, in which nulls compare equal."""
-    return ledger.where(erp.is_movement()).select(F.struct(*MOVEMENT_KEY).alias("movement"), *POSTING_ORDER)
+    """Stock movements with a `fingerprint` of their key. Different keys may, rarely, share one."""
+    fingerprint = F.xxhash64(*MOVEMENT_KEY).alias("fingerprint")
+    return ledger.where(erp.is_movement()).select(fingerprint, *MOVEMENT_KEY, *POSTING_ORDER)
 
 
-def duplicate_postings(ledger: DataFrame, correction_entries: DataFrame) -> DataFrame:
-    """Movements posted again on the same or the next day.
+def repeated_movements(posted: DataFrame) -> DataFrame:
+    """The `movements` that follow an equal one by a day at most, with `previous_txn_id` and `gap_days`.
 
-    No sort of postings is needed: all but the first of a movement's day are repeats, and the first is one if
-    the day before has the movement too. So the work is done on a row per movement and day.
+    Few postings have an equal one nearby. Counting fingerprints per day finds them with narrow shuffles that
+    combine copies early, and only they are sorted and compared in full.
     """
-    posted = movements(ledger)
-    by_day = Window.partitionBy(*MOVEMENT_KEY).orderBy("txn_date")
-    suspect_days = (
-        posted.select("movement.*", "txn_date")
-        .groupBy(*MOVEMENT_KEY, "txn_date")
+    day = ["fingerprint", "txn_date"]
+    days_around = Window.partitionBy("fingerprint").orderBy(F.unix_date("txn_date")).rangeBetween(-1, 1)
+    crowded_days = (
+        posted.groupBy(day)
         .count()
-        .withColumn("follows", F.datediff("txn_date", F.lag("txn_date").over(by_day)) == 1)
-        .where(F.col("follows") | (F.col("count") > 1))
-        .select(F.struct(*MOVEMENT_KEY).alias("movement"), "txn_date", "follows")
+        .withColumn("nearby", F.sum("count").over(days_around))
+        .where(F.col("nearby") > 1)
     )
-    day = ["movement", "txn_date"]
-    suspects = materialize(lookup(posted, suspect_days, day, "inner"))
-    openers = suspects.groupBy(day).agg(F.min(F.struct("txn_time", "txn_id"))["txn_id"].alias("opener"))
-    gap_days = F.when(F.col("txn_id") != F.col("opener"), 0).when(F.col("follows"), 1)
-    repeats = lookup(suspects, openers, day).withColumn("gap_days", gap_days).where(F.isnotnull("gap_days"))
-    reversed_ids = correction_entries.where(F.col("correction") == CORRECTION_TEXTS["duplicate"]).select("txn_id")
-    return with_flag(repeats, reversed_ids, "is_confirmed").select(
-        "txn_id", "movement.item_number", "movement.txn_type", "movement.qty", "txn_date", "gap_days", "is_confirmed"
+    suspects = materialize(lookup(posted, crowded_days.select(day), day, "left_semi"))
+    gap_days = F.datediff("txn_date", "previous.txn_date")
+    return (
+        with_previous(suspects, ["fingerprint", *MOVEMENT_KEY], POSTING_ORDER, ["txn_id", "txn_date"])
+        .where(gap_days <= 1)
+        .select(*posted.columns, F.col("previous.txn_id").alias("previous_txn_id"), gap_days.alias("gap_days"))
     )
 
 
-def repeat_alerts(posted: DataFrame) -> DataFrame:
-    """For rows of `movements`, each repeat with the very posting that it follows."""
+def duplicate_postings(ledger: DataFrame, correction_entries: DataFrame) -> DataFrame:
+    """Movements posted again on the same or the next day, and whether the stockroom reversed them."""
+    reversals = correction_entries.where(F.col("correction") == CORRECTION_TEXTS["duplicate"])
+    confirmed = reversals.select("txn_id", F.lit(True).alias("is_confirmed")).distinct()
     return (
-        with_previous(posted, ["movement"], POSTING_ORDER, ["txn_id", "txn_date"])
-        .select(
-            "txn_id",
-            F.col("previous.txn_id").alias("previous_txn_id"),
-            "movement.item_number",
-            "txn_date",
-            F.datediff("txn_date", "previous.txn_date").alias("gap_days"),
-        )
-        .where(F.col("gap_days") <= 1)
+        repeated_movements(movements(ledger))
+        .select("txn_id", "item_number", "txn_type", "qty", "txn_date", "gap_days")
+        .join(confirmed, "txn_id", "left")
+        .fillna(False)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions.arrays import array_mean, array_sum, scan, span
+from tallybin.functions.arrays import change, mean_before, running_totals, scan
 from tallybin.functions.columns import at_least, or_else, share, value_for
 from tallybin.functions.dates import month_start
 from tallybin.operators.forecast.accuracy import absolute_error, best_method, bias, wape
@@ -56,17 +56,18 @@ def backtest(history: DataFrame, calendar: Calendar) -> DataFrame:
     """For each series, at the last twelve origins whose `h` months have passed: `actual` and all `METHODS`."""
     t, h = F.col("t"), F.col("h")
     last = calendar.month_count - h
+    running = {"total": running_totals("units"), "ses": smoothed_rates("units"), "croston": croston_rates("units")}
     return (
-        history.withColumns({"ses": smoothed_rates("units"), "croston": croston_rates("units")})
+        history.withColumns(running)
         .withColumn("t", each_origin(at_least(last - TEST_ORIGINS + 1, YEAR), last))
         .select(
             *[name for name in history.columns if name != "units"],
             month_start(t, calendar).alias("origin"),
-            array_sum(span("units", t, h)).alias("actual"),
+            change("total", "t", "t + h").alias("actual"),
             (F.get("units", t - 1) * h).alias("naive"),
-            array_sum(span("units", t - YEAR, h)).alias("snaive"),
-            (array_mean(span("units", t - 3, 3)) * h).alias("ma3"),
-            (array_mean(span("units", t - 6, 6)) * h).alias("ma6"),
+            change("total", f"t - {YEAR}", f"t - {YEAR} + h").alias("snaive"),
+            (mean_before(3) * h).alias("ma3"),
+            (mean_before(6) * h).alias("ma6"),
             (F.get("ses", t) * h).alias("ses"),
             (F.get("croston", t) * h).alias("croston"),
         )

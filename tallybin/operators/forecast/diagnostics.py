@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions.columns import at_least, rounded, share
+from tallybin.functions.columns import at_least, rounded, share, texts
 from tallybin.operators.forecast.features import CODE_FEATURES, SEASON_FEATURES, WEEKLY_FEATURES, in_split
 from tallybin.operators.frames import sum_by, with_totals
 from tallybin.operators.joins import lookup
@@ -45,7 +45,7 @@ def spearman(rows: DataFrame, key: list[str], pairs: list[tuple[str, str]]) -> D
     centred = F.col("n") - (F.col("rows") + F.col("n_total")) / 2
     ranks = materialize(counts.select("position", "value", centred.alias("rank")))
     rank_of = [F.max(F.when(F.col("position") == position, F.col("rank"))) for position in range(len(names))]
-    ranked = lookup(cells, ranks, ["position", "value"]).groupBy(key).agg(F.array(rank_of).alias("ranks"))
+    ranked = lookup(cells, ranks, ["value", "position"]).groupBy(key).agg(F.array(rank_of).alias("ranks"))
 
     positions = ", ".join(f"({names.index(a)}, {names.index(b)})" for a, b in pairs)
     a, b = F.get("ranks", "a"), F.get("ranks", "b")
@@ -53,7 +53,7 @@ def spearman(rows: DataFrame, key: list[str], pairs: list[tuple[str, str]]) -> D
         ranked.select("ranks", F.inline(F.expr(f"array({positions})")).alias("a", "b"))
         .groupBy("a", "b")
         .agg(F.try_divide(F.sum(a * b), F.sqrt(F.sum(a * a) * F.sum(b * b))).alias("spearman"))
-        .select(F.get(F.lit(names), "a").alias("column_a"), F.get(F.lit(names), "b").alias("column_b"), "spearman")
+        .select(F.get(texts(names), "a").alias("column_a"), F.get(texts(names), "b").alias("column_b"), "spearman")
     )
 
 

@@ -8,12 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions.arrays import count_leading
-from tallybin.functions.columns import at_least, or_else, rounded, tally
+from tallybin.functions.columns import or_else, rounded, tally, texts
 from tallybin.functions.dates import month_of, week_origin
 from tallybin.operators.forecast.features import CODE_FEATURES, SEASON_FEATURES, WEEKLY_FEATURES, in_split
 from tallybin.operators.forecast.weekly import forward, held_out
-from tallybin.operators.frames import union_all
+from tallybin.operators.frames import union_all, with_search
 from tallybin.operators.ordering import quantiles_of_counts, value_counts
 from tallybin.settings import Calendar, MonitoringRules
 from tallybin.sources.storage import materialize
@@ -30,48 +29,42 @@ def drift_report(features: DataFrame, forecasts: DataFrame, calendar: Calendar,
     watched = {name: name for name in WEEKLY_FEATURES if name not in SEASON_FEATURES}
     live_features = features.where(F.col("t") >= calendar.go_live_week)
     no_period = F.lit(None).cast("date")
-    cells = union_all(
+    counts = union_all(
         [
-            _cells(features.where(in_split("train")), no_period, watched | {"target": "target"}),
-            _cells(held_out(forecasts), no_period, {"forecast": "forecast"}),
-            _cells(live_features, month_of(week_origin("t", calendar)), watched),
-            _cells(forward(forecasts), F.col("period"), {"target": "actual", "forecast": "forecast"}),
+            _counts(features.where(in_split("train")), no_period, watched | {"target": "target"}),
+            _counts(held_out(forecasts), no_period, {"forecast": "forecast"}),
+            _counts(live_features, month_of(week_origin("t", calendar)), watched),
+            _counts(forward(forecasts), F.col("period"), {"target": "actual", "forecast": "forecast"}),
         ]
     )
-    distances = js_distances(materialize(value_counts(cells, ["variable", "period"], "value")), CODE_FEATURES)
+    distances = js_distances(materialize(counts), CODE_FEATURES)
     return distances.withColumn("drifted", or_else(F.col("distance") >= rules.drift_distance, False))
 
 
-def _cells(rows: DataFrame, period: Column, variables: Mapping[str, str]) -> DataFrame:
-    """A row per value: codes as they are, quantities on a log scale, nulls kept."""
-
-    def scaled(column: str) -> Column:
-        value = rounded(column, DECIMALS)
-        return value if column in CODE_FEATURES else F.log1p(F.when(value < 0, 0.0).otherwise(value))
-
-    wide = rows.select(period.alias("period"), *[scaled(column).alias(name) for name, column in variables.items()])
-    return wide.select("period", F.stack(F.lit(len(variables)), *_named(variables)).alias("variable", "value"))
-
-
-def _named(columns) -> list[Column]:
-    return [cell for name in columns for cell in (F.lit(name), F.col(name))]
+def _counts(rows: DataFrame, period: Column, variables: Mapping[str, str]) -> DataFrame:
+    """The value counts of each variable's column: codes as they are, quantities in logs, nulls kept."""
+    values = F.array([rounded(column, DECIMALS) for column in variables.values()])
+    cells = rows.select(period.alias("period"), F.posexplode(values).alias("position", "value"))
+    variable, value = F.get(texts(variables), "position"), F.col("value")
+    scaled = F.when(variable.isin(*CODE_FEATURES), value).when(value < 0, 0.0).otherwise(F.log1p(value))
+    counts = value_counts(cells, ["position", "period"], "value")
+    return counts.select(variable.alias("variable"), "period", scaled.alias("value"), "rows")
 
 
 def js_distances(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """The Jensen-Shannon `distance` of every period and variable from its baseline; null if either is empty."""
     is_code = F.col("variable").isin(*categorical)
     is_baseline = F.isnull("period")
-    inner_edges = F.col("inner_edges")
-    position = count_leading(inner_edges, lambda edge: edge <= F.col("value"), BINS)
+    # At most one row per variable and month.
+    edged = counts.join(F.broadcast(_binnings(counts)), "variable")
     bins = (
-        # At most one row per variable and month.
-        counts.join(F.broadcast(_binnings(counts)), "variable")
+        with_search(edged, "position", "inner_edges", "<= value", BINS)
         .where(is_baseline | F.array_contains("periods", F.col("period")))
         .groupBy(
             "variable",
             F.when(is_baseline, F.col("periods")).otherwise(F.array("period")).alias("periods"),
-            F.when(is_code, F.col("value")).otherwise(position).alias("bin"),
-            (F.size(inner_edges) + 1).alias("bins"),
+            F.when(is_code, F.col("value")).otherwise(F.col("position")).alias("bin"),
+            (F.size("inner_edges") + 1).alias("bins"),
         )
         .agg(
             tally("rows", is_baseline & F.isnotnull("value")).alias("before"),

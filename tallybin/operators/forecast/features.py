@@ -1,16 +1,13 @@
 """Training tables: a row per article and origin `t`, with features of the past and lead-time usage as target."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybin.functions.arrays import array_deviation, array_mean, array_sum, scan, span
+from tallybin.functions.arrays import change, deviation, mean_before, scan
 from tallybin.functions.columns import first_match, or_else, position_in, rounded
 from tallybin.functions.dates import month_start, week_start
 from tallybin.operators.forecast.baselines import TEST_ORIGINS, YEAR
-from tallybin.operators.forecast.series import each_origin
+from tallybin.operators.forecast.series import RUNNING_ARRAYS, each_origin
 from tallybin.operators.joins import lookup
 from tallybin.operators.ordering import with_rank
 from tallybin.settings import Calendar
@@ -74,54 +71,52 @@ def monthly_split(calendar: Calendar) -> Column:
     return first_match(blocks, "gap")
 
 
+def _monthly_states() -> Column:
+    """For every origin, the `total` usage before it, its `squares` around the mean, and the months `idle`."""
+
+    def state(months: Column, total: Column, squares: Column, idle: Column) -> Column:
+        return F.struct(months.alias("months"), total.alias("total"), squares.alias("squares"), idle.alias("idle"))
+
+    def step(last: Column, used: Column) -> Column:
+        # Welford's update, which stays accurate for a nearly constant series.
+        months, total = last["months"] + 1, last["total"] + used
+        added = or_else((used - F.try_divide(last["total"], last["months"])) * (used - total / months), 0.0)
+        return state(months, total, last["squares"] + F.abs(added), F.when(used > 0, 0).otherwise(last["idle"] + 1))
+
+    return scan("units", state(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0)), step)
+
+
 def monthly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """`MONTHLY_FEATURES`, `target` and `split` for every origin with a year behind it and `h` months ahead."""
-    t, h = F.col("t"), F.col("h")
-    past = span("units", 0, t)
-    recent = {months: span("units", t - months, months) for months in WINDOWS}
-    means = {f"mean_{months}": array_mean(values) for months, values in recent.items()} | {"mean_all": array_mean(past)}
+    """`MONTHLY_FEATURES`, `target` and `split` for each origin with a year behind it and `h` months ahead."""
+    recent = {months: [f"units[t - {back}]" for back in range(1, months + 1)] for months in WINDOWS}
+    means = {f"mean_{months}": mean_before(months) for months in WINDOWS} | {"mean_all": F.expr("total[t] / t")}
     measures = {
         **{name: F.col(name) for name in means},
-        **{f"lag_{months}": F.get("units", t - months) for months in LAGS},
-        **{f"std_{months}": array_deviation(values, F.col(f"mean_{months}")) for months, values in recent.items()},
-        "cv_all": or_else(F.try_divide(array_deviation(past, F.col("mean_all")), "mean_all"), 0.0),
-        "trend_3_6": F.col("mean_3") - F.col("mean_6"),
-        "ratio_1_6": F.get("units", t - 1) / (F.col("mean_6") + 1),
+        **{f"lag_{months}": F.expr(f"units[t - {months}]") for months in LAGS},
+        **{f"std_{months}": deviation(recent[months], f"mean_{months}") for months in WINDOWS},
+        "cv_all": or_else(F.try_divide(F.expr("sqrt(states[t].squares / t)"), "mean_all"), 0.0),
+        "trend_3_6": F.expr("mean_3 - mean_6"),
+        "ratio_1_6": F.expr("units[t - 1] / (mean_6 + 1)"),
     }
     others = {
-        **{f"nz_{months}": F.size(F.filter(values, lambda used: used > 0)) for months, values in recent.items()},
-        "months_since": F.get("idle", t),
+        **{f"nz_{months}": F.expr(" + ".join(f"int({used} > 0)" for used in recent[months])) for months in WINDOWS},
+        "months_since": F.expr("states[t].idle"),
         "month_no": F.month("origin"),
         "quarter_no": F.quarter("origin"),
         "is_quarter_start": (F.month("origin") % 3 == 1).cast("int"),
         "price": F.col("std_cost"),
-        "target": array_sum(span("units", t, h)),
+        "target": change("total", "t", "t + h"),
         "split": monthly_split(calendar),
     }
     return (
-        history.withColumn("idle", scan("units", F.lit(0), lambda idle, used: F.when(used > 0, 0).otherwise(idle + 1)))
-        .withColumn("t", each_origin(YEAR, calendar.month_count - h))
-        .withColumns({"origin": month_start(t, calendar)} | means)
+        history.withColumn("states", _monthly_states())
+        .withColumn("total", F.col("states.total"))
+        .withColumn("t", each_origin(YEAR, calendar.month_count - F.col("h")))
+        .withColumns({"origin": month_start("t", calendar)} | means)
         .withColumns({name: rounded(value, DECIMALS) for name, value in measures.items()} | others)
     )
 
 
-def with_running_state(history: DataFrame) -> DataFrame:
-    """Add `before`: for every week, the `total` usage and `active` weeks before it, and weeks `idle` since.
-
-    Any window of the series is then a difference of two elements, whatever its length.
-    """
-
-    def state(total: Column, active: Column, idle: Column) -> Column:
-        return F.struct(total.alias("total"), active.alias("active"), idle.alias("idle"))
-
-    def step(last: Column, used: Column) -> Column:
-        idle = F.when(used > 0, 1).otherwise(last["idle"] + 1)
-        return state(last["total"] + used, last["active"] + (used > 0).cast("int"), idle)
-
-    return history.withColumn("before", scan("units", state(F.lit(0.0), F.lit(0), F.lit(1)), step))
-
-
 def weekly_split(calendar: Calendar) -> Column:
     """Blocks in time, shared by all articles. Null where a target would reach into the next block."""
     start, end = F.col("t"), F.col("t") + F.col("h")
@@ -136,16 +131,12 @@ def weekly_split(calendar: Calendar) -> Column:
 def weekly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
     """The usage and season features, `target` and `split` for every week with a year behind it.
 
-    `history` comes from `with_running_state`; its other columns are carried along. Everything here is plain
+    `history` is a `weekly_history`, whose attributes are carried along. Everything here is plain
     array indexing, so it compiles into the scan and unused features cost nothing.
     """
-
-    def change(field: str, start: str, end: str) -> Column:
-        return F.expr(f"get(before, {end}).{field} - before[{start}].{field}")
-
     quarter_mean = F.col("s13") / 13
-    deviations = [F.expr(f"units[t - {back}] - s13 / 13") for back in range(1, 14)]
-    quarter_deviation = F.sqrt(reduce(add, [each * each for each in deviations]) / 13)
+    quarter = [f"total[t - {back}] - total[t - {back + 1}]" for back in range(13)]
+    quarter_deviation = deviation(quarter, "s13 / 13")
     year_ago = f"t - {YEAR_WEEKS}"
     return (
         history.withColumn("t", each_origin(YEAR_WEEKS, calendar.week_count - 1))
@@ -155,9 +146,9 @@ def weekly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
                 "target": change("total", "t", "t + h"),
                 **{f"s{weeks}": change("total", f"t - {weeks}", "t") for weeks in (4, 13, 26, 52)},
                 **{f"nz{weeks}": change("active", f"t - {weeks}", "t") for weeks in (13, 52)},
-                "since_nz": F.expr("before[t].idle"),
-                "ly": change("total", year_ago, f"least({year_ago} + h, size(units))"),
-                "mean_all": F.expr("before[t].total / t"),
+                "since_nz": F.expr("t - last_active[t]"),
+                "ly": change("total", year_ago, f"least({year_ago} + h, {calendar.week_count})"),
+                "mean_all": F.expr("total[t] / t"),
                 "split": weekly_split(calendar),
             }
         )
@@ -169,7 +160,7 @@ def weekly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
                 "month_no": F.month("week_start"),
             }
         )
-        .drop("units", "before")
+        .drop(*RUNNING_ARRAYS)
     )
 
 

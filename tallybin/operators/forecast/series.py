@@ -1,4 +1,4 @@
-"""Sparse usage turned into one dense, zero-filled array per article.
+"""Sparse usage turned into dense arrays, one row per article.
 
 Horizons differ from article to article, which window frames cannot express. With the whole series in its row,
 every feature, target and simple forecast of an article comes out of one shuffle.
@@ -6,30 +6,17 @@ every feature, target and simple forecast of an article comes out of one shuffle
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybin.functions.arrays import in_order
 from tallybin.functions.columns import at_least, or_else
 from tallybin.functions.dates import month_index, week_index
 from tallybin.settings import Calendar
 from tallybin.terms import ARTICLE
 
-
-def densify(points: DataFrame, keys: Sequence[str], index: Column, value: str, length: int) -> DataFrame:
-    """Per key that has any `value`, the array `units` of `length` periods. Points are unique per period."""
-    point = F.when(index.between(0, length - 1), F.struct(index.alias("t"), F.col(value).alias("units")))
-    sparse = points.where(F.isnotnull(value)).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
-
-    def with_leading_zeros(each: Column, position: Column) -> Column:
-        gap = each["t"] - or_else(F.get("points", position - 1)["t"], -1) - 1
-        return F.concat(zeros(gap), F.array(each["units"]))
-
-    filled = F.concat(F.flatten(F.transform("points", with_leading_zeros)), zeros(length))
-    return sparse.select(*keys, F.slice(filled, 1, length).alias("units"))
-
-
-def zeros(length: Column | int) -> Column:
-    return F.array_repeat(F.lit(0.0), length)
+# The arrays of a weekly history, each with its value before any usage.
+RUNNING_ARRAYS = {"total": 0.0, "active": 0, "last_active": -1}
 
 
 def horizon(period_days: int) -> Column:
@@ -38,7 +25,18 @@ def horizon(period_days: int) -> Column:
 
 
 def monthly_series(usage: DataFrame, tier: str, calendar: Calendar, keys: Sequence[str] = (ARTICLE,)) -> DataFrame:
-    return densify(usage, keys, month_index("month_start", calendar), tier, calendar.month_count)
+    """Per key that has any value in the column `tier`, those values as `units`, one for every month."""
+    t, length = month_index("month_start", calendar), calendar.month_count
+    point = F.when(t.between(0, length - 1), F.struct(t.alias("t"), F.col(tier).alias("units")))
+    points = F.sort_array(F.collect_list(point)).alias("points")
+
+    def with_leading_zeros(each: Column, position: Column) -> Column:
+        gap = each["t"] - or_else(F.get("points", position - 1)["t"], -1) - 1
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(each["units"]))
+
+    filled = F.concat(F.flatten(F.transform("points", with_leading_zeros)), F.array_repeat(F.lit(0.0), length))
+    sparse = usage.where(F.isnotnull(tier)).groupBy(*keys).agg(points)
+    return sparse.select(*keys, F.slice(filled, 1, length).alias("units"))
 
 
 def monthly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar) -> DataFrame:
@@ -48,9 +46,41 @@ def monthly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar)
 
 
 def weekly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar) -> DataFrame:
-    """The clean weekly series of each used article that has attributes, with them and its horizon `h`."""
-    series = densify(usage, [ARTICLE], week_index("week_start", calendar), "units", calendar.week_count)
-    return series.join(attributes, ARTICLE).withColumn("h", horizon(7))
+    """Each used article that has attributes, with them, its horizon `h` and the three `RUNNING_ARRAYS`.
+
+    Element t of each describes the weeks before week t: their `total` usage, how many were `active`, and which
+    was the `last_active` one. Any window of the series, however long, is then a difference of two elements.
+    """
+    week, length = week_index("week_start", calendar), calendar.week_count
+    weeks = usage.select(
+        ARTICLE,
+        F.least(at_least(week, 0), F.lit(length - 1)).alias("t"),
+        F.when(week.between(0, length - 1), F.col("units")).otherwise(0.0).alias("units"),
+    )
+    by_week = Window.partitionBy(ARTICLE).orderBy("t")
+    so_far = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_active = F.col("units") > 0
+    running = weeks.withColumns(
+        {
+            "lasts": F.lead("t", default=length).over(by_week) - F.col("t"),
+            "total": F.sum("units").over(so_far),
+            "active": F.count_if(is_active).over(so_far).cast("int"),
+            "last_active": F.max(F.when(is_active, F.col("t")).otherwise(-1)).over(so_far),
+        }
+    )
+
+    def filled(name: str) -> Column:
+        before_first = F.array_repeat(F.lit(RUNNING_ARRAYS[name]), F.col("weeks")[0]["t"] + 1)
+        since = F.transform("weeks", lambda each: F.array_repeat(each[name], each["lasts"]))
+        return F.concat(before_first, F.flatten(since)).alias(name)
+
+    return (
+        running.groupBy(ARTICLE)
+        .agg(in_order("t", "lasts", *RUNNING_ARRAYS).alias("weeks"))
+        .select(ARTICLE, *map(filled, RUNNING_ARRAYS))
+        .join(attributes, ARTICLE)
+        .withColumn("h", horizon(7))
+    )
 
 
 def each_origin(first: Column | int, last: Column | int) -> Column:

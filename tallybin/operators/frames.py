@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,11 +35,29 @@ def with_totals(frame: DataFrame, totals: DataFrame) -> DataFrame:
     return frame.withColumn("_totals", packed).select(*frame.columns, "_totals.*")
 
 
+def with_search(frame: DataFrame, name: str, array: str, test: str, max_size: int) -> DataFrame:
+    """Add `name`: how many values of the sorted column `array` pass `test`, such as "<= value".
+
+    The values that pass must come first. The binary search is unrolled, so it stays in generated code.
+    """
+    found, steps = "0", []
+    for power in reversed(range(max_size.bit_length())):
+        stride, step = 2**power, f"{name}_{power}" if power else name
+        steps.append(f"{found} + if(get({array}, {found} + {stride - 1}) {test}, {stride}, 0) AS {step}")
+        found = step
+    return frame.selectExpr("*", *steps).select(*frame.columns, name)
+
+
 def labelled_rows(schema: str, rows: Mapping) -> Column:
     """Turn one row into one per label: the label, then its value or tuple of values, typed as `schema`."""
     return F.inline(_row_array(schema, rows))
 
 
+def constant_rows(spark: SparkSession, schema: str, rows: Mapping) -> DataFrame:
+    """A few `labelled_rows` of constants. Unlike `createDataFrame`, this starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(labelled_rows(schema, rows))
+
+
 def summarise(frame: DataFrame, schema: str, rows: Mapping) -> DataFrame:
     """Like `labelled_rows` where the values are aggregates. One pass; every label appears, rows or not."""
     return frame.agg(_row_array(schema, rows).alias("rows")).select(F.inline("rows"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybin.operators.frames import sum_by
 from tallybin.sources.storage import materialize
 
 # A key is salted when it may hold this share of the rows, so there are at most 1 / HOT_SHARE such keys.
@@ -28,6 +29,17 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return facts.join(F.broadcast(table), keys, how)
 
 
+def join_for_sums(facts: DataFrame, table: DataFrame, on: str, amounts: Sequence[str]) -> DataFrame:
+    """An inner join for `facts` whose `amounts` the caller goes on to sum.
+
+    If `table` is too large to broadcast, the facts are first summed over their other columns. That shrinks
+    the shuffle and leaves no key with more rows than those columns have values.
+    """
+    if _fits_broadcast(table):
+        return facts.join(F.broadcast(table), on)
+    return sum_by(facts, [name for name in facts.columns if name not in amounts], *amounts).join(table, on)
+
+
 def with_flag(facts: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add the boolean `name`: whether `members`, a frame of key columns only, lists the row's key."""
     flagged = members.distinct().withColumn(name, F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import at_least, first_match, or_else, tally, total
+from tallybin.functions.columns import at_least, first_match, or_else, tally, texts, total
 from tallybin.functions.dates import within
 from tallybin.operators.frames import sum_by, summarise, union_all, with_total_row
 from tallybin.operators.joins import lookup, with_flag
@@ -194,7 +194,7 @@ def posting_error_value(
     )
     kinds = ["wrong_item", "duplicate", "quantity", "unrecorded_backflush", "unrecorded_other", "late_receipt"]
     return (
-        events.sparkSession.tvf.explode(F.lit(kinds))
+        events.sparkSession.tvf.explode(texts(kinds))
         .toDF("kind")
         .join(per_kind, "kind", "left")
         .fillna(0, ["row_count", "item_count", "amount"])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import at_least, share, tally, total
+from tallybin.functions.columns import at_least, share, tally, texts, total
 from tallybin.functions.dates import month_of, within
 from tallybin.operators.forecast.weekly import forward
 from tallybin.operators.frames import by_dimension, labelled_rows, sum_by, union_all
@@ -101,7 +101,7 @@ def service_attainment(
             F.min_by("period", F.struct(0 - F.col("fill_gap"), "period")).alias("worst_period"),
         )
     )
-    levels = cover.sparkSession.tvf.explode(F.lit(list(CRITICALITIES))).toDF("criticality")
+    levels = cover.sparkSession.tvf.explode(texts(CRITICALITIES)).toDF("criticality")
     return levels.join(cover, "criticality", "left").join(fill, "criticality", "left").fillna(0, ["scored", "months_below"])
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybin.functions.columns import first_match, or_else, position_in
+from tallybin.functions.columns import first_match, or_else, position_in, texts
 from tallybin.operators.frames import union_all, with_totals
 from tallybin.operators.joins import lookup
 from tallybin.operators.ordering import quantiles
@@ -65,5 +65,5 @@ def with_leading_error(
     )
     suffered = [rows.select("item_number", F.lit(cause).alias("cause")) for cause, rows in on_records.items()]
     leading = union_all([*suffered, on_postings]).groupBy("item_number").agg(F.min(position_in("cause", CAUSES)).alias("first"))
-    cause = or_else(F.get(F.lit(list(CAUSES)), "first"), NO_CAUSE)
+    cause = or_else(F.get(texts(CAUSES), "first"), NO_CAUSE)
     return costs.join(leading, "item_number", "left").select(*costs.columns, cause.alias("cause"))

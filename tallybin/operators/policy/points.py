@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions.arrays import count_leading, in_order, scan
+from tallybin.functions.arrays import in_order, scan
 from tallybin.functions.columns import at_least, share, value_for
 from tallybin.operators.forecast.weekly import daily_rate, forward
-from tallybin.operators.frames import summarise, union_all
+from tallybin.operators.frames import summarise, union_all, with_search
 from tallybin.operators.policy.errors import LAST_STEP, STEPS_PER_UNIT
 from tallybin.operators.policy.inputs import fill_target
 from tallybin.settings import Calendar, PolicyRules
@@ -47,16 +47,19 @@ def reorder_points(forecasts: DataFrame, parameters: DataFrame, losses: DataFram
     # One row per ABC class.
     curves = losses.groupBy("abc").agg(in_order("k_step", "empirical_loss")["empirical_loss"].alias("curve"))
     allowed = F.try_divide((1 - fill_target("criticality", rules)) * F.col("order_qty"), "sigma")
-    needed = count_leading("curve", lambda loss: loss > allowed, LAST_STEP + 1) / STEPS_PER_UNIT
-    k = F.least(F.when(F.isnotnull("curve"), needed), F.lit(rules.max_safety_factor))
-
-    safety = F.col("safety_stock")
-    return (
+    sized = (
         forward(forecasts)
         .select(ARTICLE, "origin", "h", "forecast")
         .join(parameters, ARTICLE)
         .withColumns({"order_qty": order_quantity(rate, F.col("standard_cost"), rules), "sigma": sigma})
+        .withColumn("allowed_loss", allowed)
         .join(F.broadcast(curves), "abc", "left")
+    )
+
+    needed = F.when(F.isnotnull("curve"), F.col("k_step") / STEPS_PER_UNIT)
+    k, safety = F.least(needed, F.lit(rules.max_safety_factor)), F.col("safety_stock")
+    return (
+        with_search(sized, "k_step", "curve", "> allowed_loss", LAST_STEP + 1)
         .withColumn("k", F.when(F.col("sigma") > 0, k).otherwise(0.0))
         .withColumn("safety_stock", F.col("k") * F.col("sigma"))
         .withColumns({"reorder_point": rate * lead + safety, "level": rate * lead * (1 - visible) + safety})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import at_least, first_match, or_else, value_for
+from tallybin.functions.columns import at_least, first_match, or_else, texts, value_for
 from tallybin.functions.dates import each_date, month_of, next_origin
 from tallybin.operators.audit.remediation import lines_per_supplier, usual_supplier
 from tallybin.operators.frames import labelled_rows, sum_by, union_all
@@ -60,7 +60,7 @@ def queue_lines(
 def ranked_queue(lines: DataFrame, details: DataFrame) -> DataFrame:
     """All `queue_lines`, most urgent first by `queue_rank`, with supplier and flags."""
     described = lines.join(details.select(ARTICLE, "supplier_name", "flags"), ARTICLE, "left")
-    urgency = F.array_position(F.lit(list(QUEUE_STATUSES)), F.col("status"))
+    urgency = F.array_position(texts(QUEUE_STATUSES), F.col("status"))
     ranked = with_rank(described, [], [urgency, "headroom", ARTICLE], "queue_rank")
     return ranked.select(ARTICLE, "queue_rank", *described.columns[1:]).drop("headroom")
 
@@ -106,7 +106,7 @@ def item_details(
         "History restored": target_items(log, "FREE_TEXT", "confirmed"),
     }
     fixed = union_all(rows.select("item_number", F.lit(fix).alias("fix")) for fix, rows in fixes.items())
-    in_listed_order = F.array_intersect(F.lit(list(fixes)), F.collect_set("fix"))
+    in_listed_order = F.array_intersect(texts(fixes), F.collect_set("fix"))
     flags = with_article(fixed.distinct(), records).groupBy(ARTICLE).agg(F.array_join(in_listed_order, "; ").alias("flags"))
 
     chosen = (

@@ -68,9 +68,9 @@ def _short_matches(probes: DataFrame, holders: DataFrame, threshold: float, bloc
         .where(F.col("similarity") >= threshold)
     )
     offered = holders.select(*block, "subset", F.col("size").alias("match_size"), F.col("id").alias("match"))
-    return wanted.join(offered.hint("merge"), [*block, "subset", "match_size"]).select(
-        "id", "match", "similarity"
-    )
+    # Spark's size estimate overlooks that every set has become many subsets, and might broadcast them.
+    matches = wanted.join(offered.hint("merge"), ["subset", "match_size", *block])
+    return matches.select("id", "match", "similarity")
 
 
 def _long_matches(probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:

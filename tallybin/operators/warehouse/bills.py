@@ -166,9 +166,10 @@ def backflush_gap(jobs: DataFrame, full: DataFrame, recorded: DataFrame, calenda
 
 def off_bill_issues(ledger: DataFrame, jobs: DataFrame, bills: DataFrame, records: DataFrame) -> DataFrame:
     """Usage charged to a job whose product does not call for that article."""
-    usage = ledger.where(erp.is_usage()).select("txn_id", "item_number", "job_id", "txn_date", "qty")
+    usage = ledger.where(erp.is_usage() & F.isnotnull("job_id")).select("txn_id", "item_number", "job_id", "txn_date", "qty")
     products = jobs.select(F.col("order_id").alias("job_id"), "product_number")
-    charged = with_article(lookup(usage, products, "job_id", "inner"), records, skewed=True)
-    return lookup(charged, bills.select("product_number", ARTICLE), ["product_number", ARTICLE], "left_anti").select(
-        "txn_id", "item_number", "job_id", "product_number", "txn_date", "qty"
-    )
+    charged = materialize(lookup(usage, products, "job_id", "inner"))
+    pair = ["item_number", "product_number"]
+    used = with_article(charged.select(pair).distinct(), records, skewed=True)
+    uncalled_for = used.join(bills, ["product_number", ARTICLE], "left_anti").select(pair)
+    return lookup(charged, uncalled_for, pair, "left_semi").select("txn_id", "item_number", "job_id", "product_number", "txn_date", "qty")

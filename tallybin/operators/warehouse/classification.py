@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybin.functions.columns import at_least, first_match
 from tallybin.functions.dates import within
-from tallybin.operators.frames import with_totals
+from tallybin.operators.frames import sum_by, with_totals
 from tallybin.operators.ordering import with_running_totals
 from tallybin.settings import Calendar, ClassRules
 from tallybin.terms import ARTICLE
@@ -30,7 +30,8 @@ def with_demand_pattern(
     units = F.col("true_units")
     size = F.when(units > 0, units)
     last_year = (calendar.month_start(calendar.month_count - 12), calendar.as_of)
-    profile = demand.groupBy(ARTICLE).agg(
+    months = sum_by(demand, [ARTICLE, "month_start"], "true_units")
+    profile = months.groupBy(ARTICLE).agg(
         F.count(size).cast("int").alias("nonzero_months"),
         (F.var_pop(size) / F.avg(size) ** 2).alias("cv2"),
         F.sum(F.when(within("month_start", last_year), units)).alias("annual_units"),

@@ -1,7 +1,7 @@
 """Usage per article and period, as posted and as cleaned.
 
-Postings are summed per record and period before anything is joined to them, so a busy item arrives at every
-later step as one row per period, like any other.
+Postings are summed per period before they are shuffled, so a busy item arrives at every later step as one row
+per period, like any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from tallybin.functions import erp
 from tallybin.functions.columns import at_least, or_else
 from tallybin.functions.dates import month_of
 from tallybin.operators.frames import sum_by, union_all
+from tallybin.operators.joins import join_for_sums
 from tallybin.operators.warehouse.findings import findings
 from tallybin.operators.warehouse.resolution import crosswalk, with_article
 from tallybin.terms import ARTICLE
@@ -53,8 +54,8 @@ def weekly_amounts(ledger: DataFrame, errors: DataFrame, records: DataFrame) ->
     amounts = ("merged_units", "usage_delta")
     week = F.trunc("txn_date", "week").alias("week_start")
     rows = _usage_and_deltas(ledger, errors.where("is_usage_posting"), week)
-    per_record = sum_by(rows, ["item_number", "week_start"], *amounts)
-    return sum_by(per_record.join(crosswalk(records), "item_number"), [ARTICLE, "week_start"], *amounts)
+    on_live_records = join_for_sums(rows, crosswalk(records), "item_number", amounts)
+    return sum_by(on_live_records, [ARTICLE, "week_start"], *amounts)
 
 
 def weekly_usage(ledger: DataFrame, errors: DataFrame, unrecorded: DataFrame, records: DataFrame) -> DataFrame:
@@ -68,10 +69,9 @@ def _true_units(demand: DataFrame) -> DataFrame:
     return demand.select("item_number", month, F.col("qty").cast("double").alias("true_units"))
 
 
-def monthly_demand(demand: DataFrame, records: DataFrame) -> DataFrame:
-    """`true_units` per article and month, over all its records and both channels."""
-    per_record = sum_by(_true_units(demand), ["item_number", "month_start"], "true_units")
-    return sum_by(per_record.join(crosswalk(records), "item_number"), [ARTICLE, "month_start"], "true_units")
+def article_demand(demand: DataFrame, records: DataFrame) -> DataFrame:
+    """Demand on live records as `true_units` by article and month. Rows of one article and month add up."""
+    return join_for_sums(_true_units(demand), crosswalk(records), "item_number", ["true_units"])
 
 
 def monthly_usage(
@@ -83,12 +83,9 @@ def monthly_usage(
     """
     amounts = ("merged_units", "usage_delta", "true_units")
     posted = _usage_and_deltas(ledger, errors, month_of("txn_date").alias("month_start"))
-    per_record = (
-        sum_by(union_all([posted, _true_units(demand)]), ["item_number", "month_start"], *amounts)
-        .join(crosswalk(records), "item_number")
-        .withColumn("raw_units", F.when(F.col("item_number") == F.col(ARTICLE), F.col("merged_units")))
-    )
-    months = sum_by(per_record, [ARTICLE, "month_start"], "raw_units", *amounts)
+    rows = join_for_sums(union_all([posted, _true_units(demand)]), crosswalk(records), "item_number", amounts)
+    on_own_record = F.when(F.col("item_number") == F.col(ARTICLE), F.col("merged_units"))
+    months = sum_by(rows.withColumn("raw_units", on_own_record), [ARTICLE, "month_start"], "raw_units", *amounts)
     return with_clean_units(months, unrecorded, "clean_units").select(
         ARTICLE, "month_start", "raw_units", "merged_units", "clean_units", "true_units"
     )

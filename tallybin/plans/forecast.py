@@ -37,8 +37,7 @@ class ForecastPlan(WarehousePlan):
 
     @dataset
     def weekly_history(self) -> DataFrame:
-        history = series.weekly_history(self.weekly_usage, self.item_attributes, self.calendar)
-        return materialize(features.with_running_state(history))
+        return materialize(series.weekly_history(self.weekly_usage, self.item_attributes, self.calendar))
 
     @dataset
     def weekly_features(self) -> DataFrame:

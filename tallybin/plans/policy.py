@@ -72,7 +72,7 @@ class PolicyPlan(ForecastPlan):
         entries, position, allocations = self.gather("current_entries", "inventory_position", "job_allocations")
         is_recent = F.col("order_date") >= self.calendar.as_of - timedelta(rules.on_order_days)
         awaited = balances.on_order(self.purchases.where(is_recent), self.records, "on_order")
-        return queue.queue_lines(entries, position, awaited, allocations, rules)
+        return materialize(queue.queue_lines(entries, position, awaited, allocations, rules))
 
     @dataset
     def queue_item_details(self) -> DataFrame:

@@ -64,7 +64,7 @@ class WarehousePlan(Plan):
 
     @dataset
     def patterned_articles(self) -> DataFrame:
-        demand = usage.monthly_demand(self.true_demand, self.records)
+        demand = usage.article_demand(self.true_demand, self.records)
         return classification.with_demand_pattern(self.articles, demand, self.calendar, self.settings.classes)
 
     @dataset

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,21 @@ from pyspark.sql.types import StructType
 
 from tallybin.sources import storage
 
-PART = "part"
-
 
 @dataclass(frozen=True)
 class VersionedTable:
     """An upsert rewrites the months it touches into a new folder, then lists the current folder of every
     month in `versions/<number>.json`. Readers follow the latest list, so they never see a half-made change.
 
-    Without `month_of`, the name of a date column, the table is rewritten whole. There may be one writer at a
-    time. Folders of earlier versions are left in place.
+    Without `dated_by`, the name of a date column that never changes for a key, the table is rewritten whole.
+    There may be one writer at a time. Folders of earlier versions are left in place.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     keys: Sequence[str]
-    month_of: str | None = None
+    dated_by: str | None = None
 
     def versions(self) -> list[int]:
         """The numbers of the changes applied so far, in order."""
@@ -39,39 +38,36 @@ class VersionedTable:
     def has_applied(self, version: int) -> bool:
         return version < self.next_version()
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The months, as `read` takes them, in which `rows` would be stored."""
-        if not self.month_of:
-            return {"all"}
-        return {row[PART] for row in self._with_part(rows).select(PART).distinct().collect()}
+    def months_of(self, rows: DataFrame) -> list[date]:
+        """The first days of the months in which `rows` would be stored."""
+        return rows.agg(F.collect_set(F.trunc(self.dated_by, "month"))).first()[0]
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, of the given months only if any are named."""
         listing = self._listing()
-        wanted = listing if parts is None else listing.keys() & parts
-        paths = [f"{self.folder}/{listing[part]}/{PART}={part}" for part in sorted(wanted)]
+        wanted = listing if months is None else listing.keys() & {f"month={month}" for month in months}
+        paths = [f"{self.folder}/{listing[part]}/{part}" for part in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def upsert(self, rows: DataFrame, version: int, parts: Collection[str] | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int, months: Collection[date] | None = None) -> None:
         """Insert `rows`, replacing those with the same key. A version that is already in is skipped.
 
-        A caller that knows which months the rows can fall in passes them as `parts`, saving a pass.
+        A caller that knows which `months` the rows can fall in saves a pass by naming them.
         """
         if self.has_applied(version):
             return
         listing = self._listing()
         if listing:
-            stored = self.read(self.parts_of(rows) if parts is None else parts)
+            stored = self.read(self.months_of(rows) if self.dated_by and months is None else months)
             rows = stored.join(rows, list(self.keys), "left_anti").unionByName(rows)
-        self._commit(rows, version, listing)
 
-    def _commit(self, rows: DataFrame, version: int, kept: dict[str, str]) -> None:
         name = f"data-{version}-{uuid.uuid4().hex}"
-        parted = self._with_part(rows)
-        balanced = parted.hint("rebalance", PART) if self.month_of else parted
-        balanced.write.parquet(f"{self.folder}/{name}", partitionBy=PART)
-        written = storage.list_names(self.spark, f"{self.folder}/{name}")
-        listing = kept | {part.removeprefix(f"{PART}="): name for part in written}
+        if self.dated_by:
+            monthly = rows.withColumn("month", F.trunc(self.dated_by, "month"))
+            monthly.hint("rebalance", "month").write.parquet(f"{self.folder}/{name}", partitionBy="month")
+        else:
+            rows.write.parquet(f"{self.folder}/{name}/all")
+        listing |= dict.fromkeys(storage.list_names(self.spark, f"{self.folder}/{name}"), name)
         storage.commit_document(self.spark, f"{self.folder}/versions", f"{version}.json", listing)
 
     def _listing(self) -> dict[str, str]:
@@ -79,7 +75,3 @@ class VersionedTable:
         if not versions:
             return {}
         return storage.read_document(self.spark, f"{self.folder}/versions", f"{versions[-1]}.json")
-
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        part = F.trunc(self.month_of, "month").cast("string") if self.month_of else F.lit("all")
-        return rows.withColumn(PART, part)

@@ -1,6 +1,7 @@
 """Tables that follow the posting stream. Each has `apply(batch, number)` for `feed.follow`, and `read()`."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallybin.functions import erp
 from tallybin.functions.columns import first_match, total
-from tallybin.functions.dates import month_of
-from tallybin.operators.audit.postings import movements, repeat_alerts
+from tallybin.functions.dates import is_among, month_of
+from tallybin.operators.audit.postings import movements, repeated_movements
 from tallybin.operators.frames import sum_by, union_all
 from tallybin.operators.joins import lookup, with_flag
 from tallybin.operators.warehouse.resolution import crosswalk
@@ -99,7 +100,7 @@ class RecordedWeeklyUsage:
             .join(crosswalk(self.records), "item_number")
             .drop("item_number")
         )
-        months = self.table.parts_of(added)
+        months = self.table.months_of(added)
         before = self.table.read(months).join(added, self.KEY, "left_semi")
         self.table.upsert(sum_by(before.unionByName(added), self.KEY, *self.AMOUNTS), number, months)
 
@@ -155,12 +156,13 @@ class DuplicateAlerts:
         """A new posting can add or re-point alerts on its own day and the next, but never withdraw one."""
         new = movements(batch)
         self.seen.append(new, number)
-        days_around = F.explode(F.array(F.date_sub("txn_date", 1), "txn_date", F.date_add("txn_date", 1)))
-        nearby = new.select("movement", days_around.alias("txn_date"))
-        months = self.table.parts_of(nearby)
-        earlier = self.seen.read().where(F.col("txn_month").cast("string").isin(months) & (F.col("batch") < number))
-        context = lookup(earlier.select(new.columns), nearby.distinct(), nearby.columns, "left_semi")
-        self.table.upsert(repeat_alerts(new.unionByName(context)), number, months)
+        posted_on = new.agg(F.collect_set("txn_date")).first()[0]
+        days = {day + timedelta(shift) for day in posted_on for shift in (-1, 0, 1)}
+        months = {day.replace(day=1) for day in days}
+        earlier = self.seen.read().where((F.col("batch") < number) & is_among("txn_month", months) & is_among("txn_date", days))
+        related = lookup(earlier.select(new.columns), new.select("fingerprint").distinct(), "fingerprint", "left_semi")
+        alerts = repeated_movements(new.union(storage.materialize(related)))
+        self.table.upsert(alerts.select("txn_id", "previous_txn_id", "item_number", "txn_date", "gap_days"), number, months)
 
     def read(self) -> DataFrame:
         return self.table.read()
