@@ -82,7 +82,9 @@ def open_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return AuditPlan(spark, data_dir, settings).open_documents
 
 
-def error_register(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def error_register(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Rows flagged and rows in scope for each of the sixteen errors; stored with the errors' names."""
     counts = AuditPlan(spark, data_dir, settings).error_register
     named = counts.withColumn("error_name", value_for("error_no", register.ERROR_NAMES))
@@ -106,17 +108,26 @@ def defect_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """How severe the main defects are: lead time gaps, reorder points, adjustments and receipt weekdays."""
     plan = AuditPlan(spark, data_dir, settings)
     plan.keep("parameter_recommendations")
-    return register.defect_profile(plan.lead_time_stats, plan.parameter_recommendations, plan.ledger, plan.records)
+    return register.defect_profile(
+        plan.lead_time_stats, plan.parameter_recommendations, plan.ledger, plan.records
+    )
 
 
-def constraint_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, constraints: Sequence[checks.Constraint] = checks.CONSTRAINTS) -> DataFrame:
+def constraint_tests(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    constraints: Sequence[checks.Constraint] = checks.CONSTRAINTS,
+) -> DataFrame:
     """Violations of the declared keys, required fields, code lists and foreign keys of sources and marts."""
     plan = AuditPlan(spark, data_dir, settings)
     plan.keep(*sorted({constraint.table for constraint in constraints} - SCHEMAS.keys()))
     return checks.check_constraints(constraints, plan.table)
 
 
-def balance_reliability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def balance_reliability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Each stock balance and its value as reliable, uncertain or unreliable, before and after the cleanup."""
     plan = AuditPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "balance_reliability")

@@ -16,12 +16,43 @@ from tallybin.settings import DEFAULTS, Settings
 from tallybin.sources import storage
 from tallybin.sources.schemas import check_schemas
 
-CORE_SOURCES = ("inventory_transactions", "item_master", "supplier_master", "purchase_orders", "production_orders", "bill_of_materials", "posting_corrections", "review_log", "true_demand")
+CORE_SOURCES = (
+    "inventory_transactions",
+    "item_master",
+    "supplier_master",
+    "purchase_orders",
+    "production_orders",
+    "bill_of_materials",
+    "posting_corrections",
+    "review_log",
+    "true_demand",
+)
 
 LAYERS = {
     "intermediate": ("item_resolution", "correction_log", "corrected_ledger"),
-    "audit": ("dead_records", "lead_time_stats", "parameter_recommendations", "duplicate_items", "incomplete_items", "bom_omissions", "fragmented_suppliers", "suspect_adjustments", "posting_errors", "duplicate_postings", "free_text_purchases", "batched_receipts", "open_documents"),
-    "mart": ("monthly_usage", "weekly_usage", "item_attributes", "inventory_position", "supplier_performance", "error_register"),
+    "audit": (
+        "dead_records",
+        "lead_time_stats",
+        "parameter_recommendations",
+        "duplicate_items",
+        "incomplete_items",
+        "bom_omissions",
+        "fragmented_suppliers",
+        "suspect_adjustments",
+        "posting_errors",
+        "duplicate_postings",
+        "free_text_purchases",
+        "batched_receipts",
+        "open_documents",
+    ),
+    "mart": (
+        "monthly_usage",
+        "weekly_usage",
+        "item_attributes",
+        "inventory_position",
+        "supplier_performance",
+        "error_register",
+    ),
 }
 
 STAGES = {
@@ -33,7 +64,9 @@ STAGES = {
 }
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Build, test and publish the warehouse, and list each model with its rows and failed tests.
 
     Staged sources (`stg_<table>`) and intermediate models become views of the session. Audit models, marts
@@ -74,7 +107,13 @@ class RefreshPlan(AuditPlan, MonitoringPlan):
     """Every dataset that a refresh stores."""
 
 
-def refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, stop_after: str | None = None) -> DataFrame:
+def refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    stop_after: str | None = None,
+) -> DataFrame:
     """Run the `STAGES` that `out_dir` does not hold yet, and list every stored dataset with its attempt.
 
     A stage is finished once its marker exists, and the marker is written last, so a half-written stage is
@@ -103,14 +142,20 @@ def refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, o
             plan.publish(folder, *datasets)
             finished[stage] = {"attempt": attempt, "datasets": datasets, "inputs": inputs}
             storage.commit_document(spark, markers, f"{stage}.json", finished[stage])
-        about = {"stage_no": F.lit(stage_no), "stage": F.lit(stage), "attempt": F.lit(finished[stage]["attempt"])}
+        about = {
+            "stage_no": F.lit(stage_no),
+            "stage": F.lit(stage),
+            "attempt": F.lit(finished[stage]["attempt"]),
+        }
         listed.append(row_counts({name: plan.table(name) for name in datasets}, "dataset").withColumns(about))
         if stage == stop_after:
             break
     return union_all(listed).select("dataset", "stage_no", "stage", "row_count", "attempt")
 
 
-def full_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Run everything in two sittings: stop once the warehouse is stored, then resume from what is on disk."""
     folder = storage.output_folder(spark, out_dir, "full_refresh")
     refresh(spark, data_dir, settings, folder, stop_after="warehouse")

@@ -12,7 +12,17 @@ from tallybin.sources import storage
 MEASURED = {"basis": "measured", "assumptions": "A blank cost is the median cost of the item's class."}
 SIMULATED = {"basis": "simulated", "assumptions": "Sound data would have led to the corrected scenario."}
 
-BREAKDOWNS = ("expedite_costs", "adjustment_value", "working_capital_gap", "master_exposure", "misattributed_spend", "posting_error_value", "operational_impact", "master_trust_scorecard", "posting_trust_scorecard")
+BREAKDOWNS = (
+    "expedite_costs",
+    "adjustment_value",
+    "working_capital_gap",
+    "master_exposure",
+    "misattributed_spend",
+    "posting_error_value",
+    "operational_impact",
+    "master_trust_scorecard",
+    "posting_trust_scorecard",
+)
 
 
 def item_cost_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,11 +70,15 @@ def operational_impact(spark: SparkSession, data_dir: str, settings: Settings =
     return CostPlan(spark, data_dir, settings).operational_impact
 
 
-def cost_of_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def cost_of_errors(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """The headline cost of bad data. Stores a document with every breakdown and the basis of each figure."""
     plan = CostPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "cost_of_errors")
-    plan.keep("item_costs", "parameter_recommendations", "lead_time_stats", "posting_errors", "redundant_purchases")
+    plan.keep(
+        "item_costs", "parameter_recommendations", "lead_time_stats", "posting_errors", "redundant_purchases"
+    )
     plan.keep("item_cost_causes")
     plan.keep(*BREAKDOWNS)
     plan.keep("cost_of_errors")

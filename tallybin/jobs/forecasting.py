@@ -12,7 +12,9 @@ from tallybin.sources import storage
 from tallybin.terms import ARTICLE
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def baseline_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Six simple forecasts of lead-time usage at twelve monthly origins; stored with their accuracy."""
     plan = ForecastPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "baseline_backtest")

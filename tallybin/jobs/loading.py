@@ -17,7 +17,12 @@ from tallybin.sources.schemas import SCHEMAS, read_table
 from tallybin.terms import ARTICLE
 
 
-def load_extracts(spark: SparkSession, extract_dir: str, staging_dir: str, tables: Sequence[str] = extracts.OPERATIONAL_TABLES) -> dict[str, DataFrame]:
+def load_extracts(
+    spark: SparkSession,
+    extract_dir: str,
+    staging_dir: str,
+    tables: Sequence[str] = extracts.OPERATIONAL_TABLES,
+) -> dict[str, DataFrame]:
     """Load `<extract_dir>/<table>.csv` into typed staging tables, the ledger by month, and return them.
 
     If any value does not fit its type, all such values are listed in `misfits` and nothing is replaced.
@@ -34,7 +39,9 @@ def load_extracts(spark: SparkSession, extract_dir: str, staging_dir: str, table
     return dict(zip(tables, map_concurrently(spark, load, tables)))
 
 
-def extract_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def extract_load(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Export the operational tables as CSV extracts, load those into staging, and profile every column."""
     folder = storage.output_folder(spark, out_dir, "extract_load")
 
@@ -43,10 +50,19 @@ def extract_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
     map_concurrently(spark, export, extracts.OPERATIONAL_TABLES)
     staged = load_extracts(spark, f"{folder}/extracts", f"{folder}/staging")
-    return union_all(checks.profile_columns(rows).select(F.lit(table).alias("table_name"), "*") for table, rows in staged.items())
-
-
-def extract_range_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, ranges: Mapping[str, tuple] = checks.EXPECTED_RANGES) -> DataFrame:
+    return union_all(
+        checks.profile_columns(rows).select(F.lit(table).alias("table_name"), "*")
+        for table, rows in staged.items()
+    )
+
+
+def extract_range_checks(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    ranges: Mapping[str, tuple] = checks.EXPECTED_RANGES,
+) -> DataFrame:
     """Compare the extracts' concentration and defect rates with their usual ranges. Failures do not raise."""
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "extract_range_checks")
@@ -66,7 +82,9 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str, settings: Settings
     return checks.approximate_ledger_profile(WarehousePlan(spark, data_dir, settings).ledger)
 
 
-def findings_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def findings_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Write the findings that stand as nested JSON, then flatten those documents into one table per kind."""
     folder = storage.output_folder(spark, out_dir, "findings_export")
     standing = findings.all_findings(read_table(spark, data_dir, "review_log"))
@@ -77,7 +95,9 @@ def findings_export(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return storage.write_partitioned(named, folder, "flat", "kind_table").drop("kind_table")
 
 
-def mart_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def mart_export(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Export the series and attributes that forecasting reads, with the share of true demand in each."""
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "mart_export")

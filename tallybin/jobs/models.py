@@ -26,7 +26,9 @@ def _save_selected_model(plan: ModelPlan, folder: str) -> None:
     storage.write_document(plan.spark, folder, "model.json", asdict(plan.selection.winner) | about)
 
 
-def monthly_model_training(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def monthly_model_training(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Tune three kinds of monthly model, save the winner, and score it beside the best simple forecast."""
     plan = MonthlyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "monthly_model_training")
@@ -40,7 +42,9 @@ def model_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return MonthlyModelPlan(spark, data_dir, settings).model_lift
 
 
-def cleaning_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def cleaning_ablation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """What each tier of cleaning is worth: one model's error on true demand when fed that tier's history."""
     plan = ForecastPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "cleaning_ablation")
@@ -56,7 +60,9 @@ def cleaning_ablation(spark: SparkSession, data_dir: str, settings: Settings = D
     return stored
 
 
-def weekly_model_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def weekly_model_selection(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Tune ridge, forest and boosted models of weekly lead-time usage, and save the best on validation."""
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_model_selection")
@@ -70,7 +76,9 @@ def weekly_model_lift(spark: SparkSession, data_dir: str, settings: Settings = D
     return WeeklyModelPlan(spark, data_dir, settings).model_lift
 
 
-def weekly_demand_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def weekly_demand_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """The production job: select a model, retrain it monthly, forecast weekly and publish the schedule.
 
     `reorder_queue` accepts the stored `model_schedule`, and `model_monitoring` the stored `weekly_forecasts`.
@@ -105,7 +113,9 @@ def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return WeeklyModelPlan(spark, data_dir, settings).learning_curve
 
 
-def model_explanation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def model_explanation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """How much each feature moves the weekly model's forecasts; stored with the model's diagnostics."""
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "model_explanation")

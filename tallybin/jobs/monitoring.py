@@ -42,10 +42,16 @@ def service_attainment(spark: SparkSession, data_dir: str, settings: Settings =
     return service.service_attainment(*inputs, plan.calendar)
 
 
-def model_monitoring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, forecasts_dir: str | None = None) -> DataFrame:
+def model_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    forecasts_dir: str | None = None,
+) -> DataFrame:
     """Class each month since go-live as healthy, to be investigated, or calling for a new model.
 
-    It watches the forecasts stored in `forecasts_dir`, which any model may have made, or else the simple ones.
+    It watches the forecasts stored in `forecasts_dir`, whatever model made them, or else the simple ones.
     """
     given = {"weekly_forecasts": spark.read.parquet(forecasts_dir)} if forecasts_dir else {}
     plan = MonitoringPlan(spark, data_dir, settings, **given)

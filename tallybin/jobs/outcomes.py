@@ -38,7 +38,9 @@ def scenario_comparison(spark: SparkSession, data_dir: str, settings: Settings =
     """Service and stock since go-live under each other scenario, beside what really happened."""
     plan = AuditPlan(spark, data_dir, settings)
     episodes = service.stockout_episodes(plan.positions)
-    return service.compare_scenarios(plan.positions, episodes, plan.item_costs, plan.items, plan.calendar, settings.costs)
+    return service.compare_scenarios(
+        plan.positions, episodes, plan.item_costs, plan.items, plan.calendar, settings.costs
+    )
 
 
 def category_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

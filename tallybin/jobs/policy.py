@@ -33,7 +33,9 @@ def reorder_points(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return PolicyPlan(spark, data_dir, settings).reorder_points.select(*points.POINT_COLUMNS)
 
 
-def reorder_schedule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def reorder_schedule(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Publish the reorder points as a JSON schedule in which a point moves only when it changes by much."""
     folder = storage.output_folder(spark, out_dir, "reorder_schedule")
     schedule = PolicyPlan(spark, data_dir, settings).reorder_schedule
@@ -52,7 +54,13 @@ def policy_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return plan.policy_churn
 
 
-def reorder_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, schedule_dir: str | None = None) -> DataFrame:
+def reorder_queue(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    schedule_dir: str | None = None,
+) -> DataFrame:
     """Store the buyers' ranked queue: what to order now or soon, how much, and from whom.
 
     It follows the schedule stored in `schedule_dir`, or else one computed from the simple forecasts.
@@ -78,7 +86,9 @@ def queue_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """The buyers' workload since go-live: articles due now, soon or not at all in each month's mean week."""
     plan = PolicyPlan(spark, data_dir, settings)
     schedule, needs = plan.gather("reorder_schedule", "article_bills")
-    flows = queue.weekly_flows(plan.corrected_postings, plan.purchases, plan.records, plan.calendar, settings.policy)
+    flows = queue.weekly_flows(
+        plan.corrected_postings, plan.purchases, plan.records, plan.calendar, settings.policy
+    )
     allocations = bills.job_allocations(plan.jobs, needs, plan.calendar.forward_origins)
     return queue.queue_history(schedule, flows, allocations, settings.policy)
 

@@ -24,35 +24,49 @@ def _backfill(plan: WarehousePlan, folder: str, consumer) -> DataFrame:
     return consumer.read()
 
 
-def stream_ledger_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def stream_ledger_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Stream postings into a monthly ledger exactly once, with those that fail validation in quarantine."""
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "stream_ledger_ingest")
     return _backfill(plan, folder, consumers.LedgerIngest(plan.items, folder))
 
 
-def stream_weekly_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def stream_weekly_usage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Keep recorded weekly usage per article current as postings stream in, however late they are."""
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "stream_weekly_usage")
     return _backfill(plan, folder, consumers.RecordedWeeklyUsage(plan.records, folder))
 
 
-def stream_duplicate_postings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def stream_duplicate_postings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Raise an alert for each double posting as it streams in, even if its halves come in two batches."""
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "stream_duplicate_postings")
     return _backfill(plan, folder, consumers.DuplicateAlerts(spark, folder))
 
 
-def stream_stock_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def stream_stock_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Keep each article's book balance current from the stream, and flag those down to the reorder point."""
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "stream_stock_alerts")
     return _backfill(plan, folder, consumers.StockAlerts(plan.records, folder))
 
 
-def weekly_usage_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS) -> DataFrame:
+def weekly_usage_merge(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    cutoffs: Sequence[date] = LOAD_CUTOFFS,
+) -> DataFrame:
     """Build clean weekly usage from a first load and increments of postings and back-dated corrections.
 
     This one may be run again on the same `out_dir`: loads that are already in are skipped.

@@ -15,7 +15,9 @@ def item_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return resolution.resolve_items(plan.items, plan.review_log).select(*resolution.RESOLUTION_COLUMNS)
 
 
-def correction_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def correction_log(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """One parsed correction per posting and kind. Stores the valid ones as a log and sets the rest aside."""
     folder = storage.output_folder(spark, out_dir, "correction_log")
     parsed = storage.materialize(WarehousePlan(spark, data_dir, settings).correction_log)
@@ -24,7 +26,9 @@ def correction_log(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return parsed
 
 
-def corrected_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def corrected_ledger(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
     """Store by month a copy of the ledger with the corrections applied and each posting's article."""
     folder = storage.output_folder(spark, out_dir, "corrected_ledger")
     corrected = WarehousePlan(spark, data_dir, settings).corrected_ledger

@@ -51,7 +51,9 @@ def draw_candidates(kind: str, tuning: Tuning) -> list[Candidate]:
         return float(f"{math.exp(generator.uniform(math.log(low), math.log(high))):.3g}")
 
     ranges = getattr(tuning, kind)
-    return [Candidate(kind, {name: draw(*ranges[name]) for name in sorted(ranges)}) for _ in range(tuning.trials)]
+    return [
+        Candidate(kind, {name: draw(*ranges[name]) for name in sorted(ranges)}) for _ in range(tuning.trials)
+    ]
 
 
 def median_fills(rows: DataFrame, features: Sequence[str], fitted: Column) -> dict[str, float]:

@@ -59,7 +59,9 @@ class Selection:
 
     def scores(self, refitted: dict[str, PipelineModel]) -> DataFrame:
         """One row per kind: its best settings, their validation error, and the test error after refitting."""
-        sizes = self.table.rows.agg(*[F.count_if(in_split(name)) for name in ("train", "validation", "test")]).first()
+        sizes = self.table.rows.agg(
+            *[F.count_if(in_split(name)) for name in ("train", "validation", "test")]
+        ).first()
 
         def row(kind: str) -> tuple:
             candidate, validation_wape = self.best[kind]

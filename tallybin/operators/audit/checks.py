@@ -205,11 +205,14 @@ def profile_columns(table: DataFrame) -> DataFrame:
     def cell(column: str, kind: str) -> str:
         if kind == "string":
             return f"struct({column} AS text, null AS number)"
-        return f"struct(null AS text, double({f'unix_date({column})' if kind == 'date' else column}) AS number)"
+        number = f"unix_date({column})" if kind == "date" else column
+        return f"struct(null AS text, double({number}) AS number)"
 
     cells = F.expr(f"array({', '.join(cell(*typed) for typed in table.dtypes)})")
     measured = (
-        table.select(F.posexplode(cells.cast("array<struct<text: string, number: double>>")).alias("id", "cell"))
+        table.select(
+            F.posexplode(cells.cast("array<struct<text: string, number: double>>")).alias("id", "cell")
+        )
         .select("id", "cell.*")
         .groupBy("id", "text", "number")
         .count()

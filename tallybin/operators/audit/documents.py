@@ -57,12 +57,14 @@ def open_lines(purchases: DataFrame, calendar: Calendar, rules: AuditRules) -> D
         erp.outstanding_qty().alias("open_qty"),
         (at_least(erp.outstanding_qty(), 0.0) * F.col("unit_price")).alias("open_value"),
         F.lit(True).alias("is_flagged"),
-        (F.col("order_date") < calendar.cleanup_end - timedelta(rules.phantom_age_days)).alias("should_close"),
+        (F.col("order_date") < calendar.cleanup_end - timedelta(rules.phantom_age_days)).alias(
+            "should_close"
+        ),
     )
 
 
 def open_documents(lines: DataFrame, jobs: DataFrame, calendar: Calendar) -> DataFrame:
-    """The `open_lines` together with open jobs, which are flagged when overdue and should close once built."""
+    """The `open_lines` and the open jobs, which are flagged when overdue and should close once built."""
     open_jobs = jobs.where(erp.is_open()).select(
         F.lit("JOB").alias("document_type"),
         F.col("order_id").alias("document_id"),

@@ -45,10 +45,14 @@ def is_stale_point(on_file: Column | str, recomputed: Column | str, rules: Audit
     return (gap >= rules.stale_point_units) & (gap >= rules.stale_point_share * at_least(old, 1.0))
 
 
-def recommend_parameters(records: DataFrame, usage: DataFrame, abc: DataFrame, rules: AuditRules) -> DataFrame:
+def recommend_parameters(
+    records: DataFrame, usage: DataFrame, abc: DataFrame, rules: AuditRules
+) -> DataFrame:
     """Reorder point and safety stock of each used record, from its own usage and the lead time on file."""
     used = live(records).join(usage.where(F.col("units_used") > 0), "item_number")
-    lead = at_least(or_else(F.nullifzero("master_lead_time_days"), rules.default_lead_days), rules.min_lead_days)
+    lead = at_least(
+        or_else(F.nullifzero("master_lead_time_days"), rules.default_lead_days), rules.min_lead_days
+    )
     demand = F.col("units_used") * lead / rules.usage_days
     needs = used.select("item_number", ARTICLE, "reorder_point", demand.alias("demand"))
     safety = F.rint(value_for("abc", rules.safety_factors) * F.sqrt(at_least("demand", 1.0)))
@@ -72,7 +76,9 @@ def merged_records(records: DataFrame) -> DataFrame:
     """The live records that share their article with another, with the `cluster_size`."""
     members = live(records).select("item_number", ARTICLE, "is_survivor")
     sizes = members.groupBy(ARTICLE).agg(F.count("*").alias("cluster_size")).where(F.col("cluster_size") > 1)
-    return lookup(members, sizes, ARTICLE, "inner").select("item_number", ARTICLE, "cluster_size", "is_survivor")
+    return lookup(members, sizes, ARTICLE, "inner").select(
+        "item_number", ARTICLE, "cluster_size", "is_survivor"
+    )
 
 
 def duplicate_items(merged: DataFrame, usage: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def chronic_items(ledger: DataFrame, log: DataFrame, calendar: Calendar, rules:
     return repeated.join(explained, "item_number", "left")
 
 
-def chronic_adjustments(chronic: DataFrame, costs: DataFrame, bills: DataFrame, records: DataFrame) -> DataFrame:
+def chronic_adjustments(
+    chronic: DataFrame, costs: DataFrame, bills: DataFrame, records: DataFrame
+) -> DataFrame:
     """Chronic items with the value lost and `on_no_bill`, which suggests that a bill has left them out."""
     components = bills.select(F.col("component_item").alias("item_number")).distinct()
     billed = with_article(components, records).select(ARTICLE)
@@ -92,7 +94,9 @@ def repeated_movements(posted: DataFrame) -> DataFrame:
     return (
         with_previous(suspects, ["fingerprint", *MOVEMENT_KEY], POSTING_ORDER, ["txn_id", "txn_date"])
         .where(gap_days <= 1)
-        .select(*posted.columns, F.col("previous.txn_id").alias("previous_txn_id"), gap_days.alias("gap_days"))
+        .select(
+            *posted.columns, F.col("previous.txn_id").alias("previous_txn_id"), gap_days.alias("gap_days")
+        )
     )
 
 
@@ -114,7 +118,9 @@ def quantity_outliers(ledger: DataFrame, rules: AuditRules) -> DataFrame:
     posted = ledger.where(erp.is_movement()).select("txn_id", *group, "qty")
     sizes = materialize(value_counts(posted.withColumn("size", F.abs("qty")), group, "size"))
     medians = quantiles_of_counts(sizes, group, {"median_qty": 0.5})
-    deviations = lookup(sizes, medians, group).withColumn("value", F.abs(F.col("value") - F.col("median_qty")))
+    deviations = lookup(sizes, medians, group).withColumn(
+        "value", F.abs(F.col("value") - F.col("median_qty"))
+    )
     centred = [*group, "median_qty"]
     spreads = quantiles_of_counts(sum_by(deviations, [*centred, "value"], "rows"), centred, {"mad": 0.5})
     score = MAD_SCALE * (F.abs("qty") - F.col("median_qty")) / at_least("mad", 1.0)

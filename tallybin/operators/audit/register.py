@@ -99,7 +99,9 @@ def error_register(audit: Audit, flagged: Flagged) -> DataFrame:
     """Rows flagged and rows in scope for each error. Unit mismatches are counted per article."""
     counted = flagged | {(5, ITEMS): flagged[5, ITEMS].select(ARTICLE).distinct()}
     hits = [
-        rows.select(F.lit(number).alias("error_no"), F.lit(table).alias("erp_table"), F.lit(1).alias("flagged"))
+        rows.select(
+            F.lit(number).alias("error_no"), F.lit(table).alias("erp_table"), F.lit(1).alias("flagged")
+        )
         for (number, table), rows in counted.items()
     ]
 
@@ -111,7 +113,11 @@ def error_register(audit: Audit, flagged: Flagged) -> DataFrame:
         scope(ITEMS, audit.records, {1: every_row} | dict.fromkeys(range(2, 7), live_rows)),
         scope(BILLS, _all_bill_entries(audit), {7: every_row}),
         scope(SUPPLIERS, audit.suppliers, {8: every_row}),
-        scope(LEDGER, audit.ledger, dict.fromkeys(range(9, 13), every_row) | {13: F.count_if(erp.is_adjustment())}),
+        scope(
+            LEDGER,
+            audit.ledger,
+            dict.fromkeys(range(9, 13), every_row) | {13: F.count_if(erp.is_adjustment())},
+        ),
         scope(PURCHASES, audit.purchases, dict.fromkeys(range(14, 17), every_row)),
         scope(JOBS, audit.jobs, {16: every_row}),
     ]
@@ -167,7 +173,9 @@ def error_examples(flagged: Flagged, chronic: DataFrame, calendar: Calendar, cou
     return ranked.where(F.col("example_no") <= count)
 
 
-def table_error_rates(audit: Audit, log: DataFrame, backflush_gap: DataFrame, calendar: Calendar) -> DataFrame:
+def table_error_rates(
+    audit: Audit, log: DataFrame, backflush_gap: DataFrame, calendar: Calendar
+) -> DataFrame:
     """The share of each table, of live records and of the year's jobs that has an error, each row once."""
 
     def marked(rows: DataFrame, *marks: str) -> DataFrame:
@@ -236,7 +244,7 @@ def adjusted_to_moved() -> Column:
 def defect_profile(
     lead_times: DataFrame, recommendations: DataFrame, ledger: DataFrame, records: DataFrame
 ) -> DataFrame:
-    """How large the lead time and reorder point errors are, and the habits behind adjustments and receipts."""
+    """The size of lead time and reorder point errors, and the habits behind adjustments and receipts."""
     schema = "metric string, metric_value double"
     gap, is_stale = F.col("gap_days"), F.col("is_stale")
     leads = {

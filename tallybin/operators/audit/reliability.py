@@ -45,18 +45,28 @@ def balance_reliability(
     days = {"before": calendar.cleanup_start, "after": calendar.cleanup_end, "today": calendar.as_of}
 
     def write_off_period(day: date) -> tuple[date, date]:
-        return (day - timedelta(rules.chronic_days) if day < calendar.cleanup_end else calendar.cleanup_end), day
+        return (
+            (day - timedelta(rules.chronic_days) if day < calendar.cleanup_end else calendar.cleanup_end), day
+        )
 
     posted = ledger.groupBy("item_number").agg(
-        *[total(erp.balance_change(), F.col("txn_date") <= day).alias(f"balance_{at}") for at, day in days.items()],
         *[
-            F.count_if(erp.is_write_off() & within("txn_date", write_off_period(day))).alias(f"write_offs_{at}")
+            total(erp.balance_change(), F.col("txn_date") <= day).alias(f"balance_{at}")
+            for at, day in days.items()
+        ],
+        *[
+            F.count_if(erp.is_write_off() & within("txn_date", write_off_period(day))).alias(
+                f"write_offs_{at}"
+            )
             for at, day in days.items()
         ],
     )
     error = erp.count_error().alias("error")
     counted = counts.groupBy("item_number").agg(
-        *[last_count(error, where=F.col("count_date") <= day).alias(f"count_{at}") for at, day in days.items()]
+        *[
+            last_count(error, where=F.col("count_date") <= day).alias(f"count_{at}")
+            for at, day in days.items()
+        ]
     )
     factors = findings(log, "UOM_FACTOR", "item_number")
     evidence = materialize(
@@ -65,14 +75,22 @@ def balance_reliability(
         .join(posted, "item_number", "left")
         .join(counted, "item_number", "left")
         .join(duplicate_mentions(log), "item_number", "left")
-        .join(factors.groupBy("item_number").agg(F.min("decision_date").alias("converted_on")), "item_number", "left")
+        .join(
+            factors.groupBy("item_number").agg(F.min("decision_date").alias("converted_on")),
+            "item_number",
+            "left",
+        )
         .join(costs, "item_number", "left")
     )
-    pooled = sum_by(evidence, [ARTICLE], "balance_after", "balance_today").toDF(ARTICLE, "pooled_after", "pooled_today")
+    pooled = sum_by(evidence, [ARTICLE], "balance_after", "balance_today").toDF(
+        ARTICLE, "pooled_after", "pooled_today"
+    )
 
     def standing(at: str, day: date) -> tuple[Column, Column, Column]:
         if at == "before":
-            balance, has_bad_record = F.col("balance_before"), F.isnotnull("any_merged") | F.col("uom_mismatch")
+            balance, has_bad_record = (
+                F.col("balance_before"), F.isnotnull("any_merged") | F.col("uom_mismatch")
+            )
         else:
             is_unconverted = F.col("uom_mismatch") & or_else(F.col("converted_on") > day, True)
             balance, has_bad_record = F.col(f"pooled_{at}"), ~F.col("any_merged") | is_unconverted

@@ -47,7 +47,9 @@ def clean_item_master(
         records.join(lead_times.select("item_number", "recommended_days"), "item_number", "left")
         .join(recommendations, "item_number", "left")
         .join(last_prices, "item_number", "left")
-        .join(lines_per_supplier(purchases).groupBy("item_number").agg(usual_supplier()), "item_number", "left")
+        .join(
+            lines_per_supplier(purchases).groupBy("item_number").agg(usual_supplier()), "item_number", "left"
+        )
     )
 
     def if_live(value: str) -> Column:
@@ -91,7 +93,7 @@ def nicknames(notes: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def reconcile_notes(named: DataFrame, stock: DataFrame, counts: DataFrame) -> DataFrame:
-    """Whether the buyer's figure or the ERP's is closer to the latest shelf count, and what to do about it."""
+    """Whether the buyer's figure or the ERP's is closer to the latest shelf count, and what to do next."""
     counted = counts.groupBy("item_number").agg(last_count("counted_qty")["counted_qty"].alias("counted_qty"))
     booked = stock.select("item_number", F.col("on_hand_units").alias("erp_qty"))
     sheet, book, shelf = F.col("sheet_qty"), F.col("erp_qty"), F.col("counted_qty")

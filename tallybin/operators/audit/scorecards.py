@@ -24,7 +24,11 @@ def _measures(rows: DataFrame, **before_and_after: tuple) -> DataFrame:
 
 
 def record_trust(
-    records: DataFrame, cleaned: DataFrame, lead_times: DataFrame, recommendations: DataFrame, rules: AuditRules
+    records: DataFrame,
+    cleaned: DataFrame,
+    lead_times: DataFrame,
+    recommendations: DataFrame,
+    rules: AuditRules,
 ) -> DataFrame:
     """Records in use, with a true lead time, with a current reorder point, and without blanks."""
 
@@ -45,7 +49,9 @@ def record_trust(
     return _measures(
         both,
         in_use=(share(is_live), share(is_live, among=~F.col("dead_verdict").eqNullSafe("DEACTIVATED"))),
-        lead_matches=tuple(share(gap <= rules.stale_lead_days, F.isnotnull("recommended_days")) for gap in lead_gaps),
+        lead_matches=tuple(
+            share(gap <= rules.stale_lead_days, F.isnotnull("recommended_days")) for gap in lead_gaps
+        ),
         current_point=tuple(share(~is_stale, F.isnotnull("new_reorder_point")) for is_stale in stale),
         complete_fields=tuple(share(each["is_complete"], is_live) for each in states),
     )
@@ -53,7 +59,9 @@ def record_trust(
 
 def bill_trust(bills: DataFrame, omissions: DataFrame) -> DataFrame:
     """Products whose bill leaves nothing out."""
-    products = with_flag(bills.select("product_number").distinct(), omissions.select("product_number"), "omits")
+    products = with_flag(
+        bills.select("product_number").distinct(), omissions.select("product_number"), "omits"
+    )
     return _measures(products, bom_matches=(share(~F.col("omits")), ALL_FIXED))
 
 
@@ -61,7 +69,9 @@ def balance_trust(reliability: DataFrame, calendar: Calendar) -> DataFrame:
     """Stock value whose balance is reliable."""
 
     def reliable_share(day) -> Column:
-        return weighted_share(F.when(F.col("as_of") == day, F.col("stock_value")), F.col("reliability") == "reliable")
+        return weighted_share(
+            F.when(F.col("as_of") == day, F.col("stock_value")), F.col("reliability") == "reliable"
+        )
 
     shares = (reliable_share(calendar.cleanup_start), reliable_share(calendar.cleanup_end))
     return _measures(reliability, reliable_value=shares)
@@ -96,7 +106,9 @@ def spend_trust(purchases: DataFrame, free_text: DataFrame, log: DataFrame, cale
 
 def on_order_trust(open_lines: DataFrame) -> DataFrame:
     """Value on order that will really arrive."""
-    return _measures(open_lines, genuine_on_order=(weighted_share("open_value", ~F.col("should_close")), ALL_FIXED))
+    return _measures(
+        open_lines, genuine_on_order=(weighted_share("open_value", ~F.col("should_close")), ALL_FIXED)
+    )
 
 
 def ledger_trust(ledger: DataFrame, calendar: Calendar) -> DataFrame:
@@ -122,7 +134,9 @@ def recount_trust(counts: DataFrame, calendar: Calendar) -> DataFrame:
         counts.where(F.col("program") == "CYCLE")
         .groupBy("item_number")
         .agg(F.min("count_date").alias("first_date"), last_count(erp.count_gap().alias("gap")).alias("last"))
-        .where((F.col("first_date") <= calendar.cleanup_end) & (F.col("last.count_date") > calendar.cleanup_end))
+        .where(
+            (F.col("first_date") <= calendar.cleanup_end) & (F.col("last.count_date") > calendar.cleanup_end)
+        )
     )
     gap = F.col("last.gap")
     return _measures(recounted, recount_5=(None, share(gap < 0.05)), recount_10=(None, share(gap < 0.10)))

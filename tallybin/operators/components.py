@@ -47,5 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("low"))
+    nodes = (
+        _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("low"))
+    )
     return nodes.where((F.col("low") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

@@ -31,13 +31,15 @@ def best_method(methods: Sequence[str], window=None) -> Column:
 
     def entry(position: int, method: str) -> Column:
         error = absolute_error(method).over(window) if window else absolute_error(method)
-        return F.struct(F.round(error, 6).alias("error"), F.lit(position).alias("order"), F.lit(method).alias("name"))
+        return F.struct(
+            F.round(error, 6).alias("error"), F.lit(position).alias("order"), F.lit(method).alias("name")
+        )
 
     return F.least(*[entry(position, method) for position, method in enumerate(methods)])["name"]
 
 
 def lift_report(scored: DataFrame) -> DataFrame:
-    """A model's `forecast` against the `baseline` and the `naive` one, by segment, by ABC class and overall."""
+    """A model's `forecast` against the `baseline` and the `naive` one, by segment, by class and overall."""
     return (
         by_dimension(scored, "segment", "abc")
         .groupBy("dimension", "group_name")

@@ -45,18 +45,26 @@ def croston_rates(units: Column | str) -> Column:
 
     def step(last: Column, used: Column) -> Column:
         size, interval, waited = last["size"], last["interval"], last["waited"] + 1
-        renewed = state(_smoothed(size, used, CROSTON_ALPHA), _smoothed(interval, waited, CROSTON_ALPHA), F.lit(0))
+        renewed = state(
+            _smoothed(size, used, CROSTON_ALPHA), _smoothed(interval, waited, CROSTON_ALPHA), F.lit(0)
+        )
         return F.when(used > 0, renewed).otherwise(state(size, interval, waited))
 
     states = scan(units, state(F.lit(None), F.lit(None), F.lit(0)), step)
-    return F.transform(states, lambda each: or_else((1 - CROSTON_ALPHA / 2) * each["size"] / each["interval"], 0.0))
+    return F.transform(
+        states, lambda each: or_else((1 - CROSTON_ALPHA / 2) * each["size"] / each["interval"], 0.0)
+    )
 
 
 def backtest(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """For each series, at the last twelve origins whose `h` months have passed: `actual` and all `METHODS`."""
+    """Per series, at the last twelve origins whose `h` months have passed: `actual` and all `METHODS`."""
     t, h = F.col("t"), F.col("h")
     last = calendar.month_count - h
-    running = {"total": running_totals("units"), "ses": smoothed_rates("units"), "croston": croston_rates("units")}
+    running = {
+        "total": running_totals("units"),
+        "ses": smoothed_rates("units"),
+        "croston": croston_rates("units"),
+    }
     return (
         history.withColumns(running)
         .withColumn("t", each_origin(at_least(last - TEST_ORIGINS + 1, YEAR), last))
@@ -126,7 +134,9 @@ def error_floor(usage: DataFrame, patterns: DataFrame, calendar: Calendar) -> Da
         .dropna()
         .join(patterns.select(ARTICLE, "segment"), ARTICLE)
     )
-    quartiles = quantiles(floors, ["segment"], "floor", {"p25_wape": 0.25, "median_wape": 0.5, "p75_wape": 0.75})
+    quartiles = quantiles(
+        floors, ["segment"], "floor", {"p25_wape": 0.25, "median_wape": 0.5, "p75_wape": 0.75}
+    )
     return floors.groupBy("segment").agg(F.count("*").alias("item_count")).join(quartiles, "segment")
 
 
@@ -136,7 +146,9 @@ def merge_gain(merged: DataFrame, usage: DataFrame, calendar: Calendar) -> DataF
     `usage` has `units_used` per item number and `month_start`. Every series gets its own best method.
     """
     # The joint series is the one without a member.
-    twice = merged.join(usage, "item_number").withColumn("member", F.explode(F.array("item_number", F.lit(None))))
+    twice = merged.join(usage, "item_number").withColumn(
+        "member", F.explode(F.array("item_number", F.lit(None)))
+    )
     key = [ARTICLE, "member"]
     series = monthly_series(sum_by(twice, [*key, "month_start"], "units_used"), "units_used", calendar, key)
 

@@ -9,7 +9,13 @@ from tallybin.functions.columns import at_least, rounded, share, texts
 from tallybin.operators.forecast.features import CODE_FEATURES, SEASON_FEATURES, WEEKLY_FEATURES, in_split
 from tallybin.operators.frames import sum_by, with_totals
 from tallybin.operators.joins import lookup
-from tallybin.operators.ordering import quantiles, quantiles_of_counts, value_counts, with_rank, with_running_totals
+from tallybin.operators.ordering import (
+    quantiles,
+    quantiles_of_counts,
+    value_counts,
+    with_rank,
+    with_running_totals,
+)
 from tallybin.sources.storage import materialize
 from tallybin.terms import ARTICLE
 
@@ -41,7 +47,9 @@ def spearman(rows: DataFrame, key: list[str], pairs: list[tuple[str, str]]) -> D
     cells = rows.select(*key, F.posexplode(values).alias("position", "value"))
 
     # Only distinct values are sorted. Ranks are centred on their mean, so sums of products are covariances.
-    counts = with_running_totals(value_counts(cells, ["position"], "value"), ["position"], ["value"], {"n": F.col("rows")})
+    counts = with_running_totals(
+        value_counts(cells, ["position"], "value"), ["position"], ["value"], {"n": F.col("rows")}
+    )
     centred = F.col("n") - (F.col("rows") + F.col("n_total")) / 2
     ranks = materialize(counts.select("position", "value", centred.alias("rank")))
     rank_of = [F.max(F.when(F.col("position") == position, F.col("rank"))) for position in range(len(names))]
@@ -53,7 +61,9 @@ def spearman(rows: DataFrame, key: list[str], pairs: list[tuple[str, str]]) -> D
         ranked.select("ranks", F.inline(F.expr(f"array({positions})")).alias("a", "b"))
         .groupBy("a", "b")
         .agg(F.try_divide(F.sum(a * b), F.sqrt(F.sum(a * a) * F.sum(b * b))).alias("spearman"))
-        .select(F.get(texts(names), "a").alias("column_a"), F.get(texts(names), "b").alias("column_b"), "spearman")
+        .select(
+            F.get(texts(names), "a").alias("column_a"), F.get(texts(names), "b").alias("column_b"), "spearman"
+        )
     )
 
 
@@ -73,7 +83,9 @@ def target_histogram(features: DataFrame, bins: int = 39, coverage: float = 0.99
     bin_no = F.least(F.floor(rounded(F.try_divide(F.log1p("value"), width), 9)) + 1, F.lit(bins)).cast("int")
     covered = with_totals(counts, limit).where(F.col("value") <= F.col("limit"))
     filled = covered.groupBy("split", bin_no.alias("bin_no")).agg(F.sum("rows").alias("row_count"))
-    every_bin = counts.select("split").distinct().withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    every_bin = (
+        counts.select("split").distinct().withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    )
     binned_rows = F.sum("row_count").over(Window.partitionBy("split"))
     return (
         with_totals(every_bin.join(filled, every_bin.columns, "left").fillna(0), limit)

@@ -24,8 +24,10 @@ DECIMALS = 6
 SMOOTHING = 1e-9
 
 
-def drift_report(features: DataFrame, forecasts: DataFrame, calendar: Calendar, rules: MonitoringRules) -> DataFrame:
-    """Features and actuals against the train rows, and forecasts against the held-out ones, month by month."""
+def drift_report(
+    features: DataFrame, forecasts: DataFrame, calendar: Calendar, rules: MonitoringRules
+) -> DataFrame:
+    """Features and actuals against the train rows, and forecasts against the held-out ones, by month."""
     watched = {name: name for name in WEEKLY_FEATURES if name not in SEASON_FEATURES}
     live_features = features.where(F.col("t") >= calendar.go_live_week)
     no_period = F.lit(None).cast("date")
@@ -52,7 +54,7 @@ def _counts(rows: DataFrame, period: Column, variables: Mapping[str, str]) -> Da
 
 
 def js_distances(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """The Jensen-Shannon `distance` of every period and variable from its baseline; null if either is empty."""
+    """The Jensen-Shannon `distance` of each period and variable from its baseline; null if one is empty."""
     is_code = F.col("variable").isin(*categorical)
     is_baseline = F.isnull("period")
     # At most one row per variable and month.
@@ -84,7 +86,11 @@ def js_distances(counts: DataFrame, categorical: Sequence[str]) -> DataFrame:
     }
     p, q = F.col("before"), F.col("now")
     divergence = F.sum(p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))) / 2
-    return bins.withColumns(shares).groupBy("period", "variable").agg(F.sqrt(F.abs(divergence)).alias("distance"))
+    return (
+        bins.withColumns(shares)
+        .groupBy("period", "variable")
+        .agg(F.sqrt(F.abs(divergence)).alias("distance"))
+    )
 
 
 def _binnings(counts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Training tables: a row per article and origin `t`, with features of the past and lead-time usage as target."""
+"""Training tables: a row per article and origin `t`, with features of the past and a lead-time target."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallybin.operators.forecast.series import RUNNING_ARRAYS, each_origin
 from tallybin.operators.joins import lookup
 from tallybin.operators.ordering import with_rank
 from tallybin.settings import Calendar
-from tallybin.terms import ABC_CLASSES, ARTICLE, SEGMENTS
+from tallybin.terms import ABC_CLASSES, SEGMENTS
 
 CODE_FEATURES = ("seg_code", "abc_code", "cls_code")
 ARTICLE_FEATURES = ("std_cost", "lead_days", "annual", *CODE_FEATURES)
@@ -75,13 +75,17 @@ def _monthly_states() -> Column:
     """For every origin, the `total` usage before it, its `squares` around the mean, and the months `idle`."""
 
     def state(months: Column, total: Column, squares: Column, idle: Column) -> Column:
-        return F.struct(months.alias("months"), total.alias("total"), squares.alias("squares"), idle.alias("idle"))
+        return F.struct(
+            months.alias("months"), total.alias("total"), squares.alias("squares"), idle.alias("idle")
+        )
 
     def step(last: Column, used: Column) -> Column:
         # Welford's update, which stays accurate for a nearly constant series.
         months, total = last["months"] + 1, last["total"] + used
         added = or_else((used - F.try_divide(last["total"], last["months"])) * (used - total / months), 0.0)
-        return state(months, total, last["squares"] + F.abs(added), F.when(used > 0, 0).otherwise(last["idle"] + 1))
+        return state(
+            months, total, last["squares"] + F.abs(added), F.when(used > 0, 0).otherwise(last["idle"] + 1)
+        )
 
     return scan("units", state(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0)), step)
 
@@ -89,7 +93,9 @@ def _monthly_states() -> Column:
 def monthly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
     """`MONTHLY_FEATURES`, `target` and `split` for each origin with a year behind it and `h` months ahead."""
     recent = {months: [f"units[t - {back}]" for back in range(1, months + 1)] for months in WINDOWS}
-    means = {f"mean_{months}": mean_before(months) for months in WINDOWS} | {"mean_all": F.expr("total[t] / t")}
+    means = {f"mean_{months}": mean_before(months) for months in WINDOWS} | {
+        "mean_all": F.expr("total[t] / t")
+    }
     measures = {
         **{name: F.col(name) for name in means},
         **{f"lag_{months}": F.expr(f"units[t - {months}]") for months in LAGS},
@@ -99,7 +105,10 @@ def monthly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
         "ratio_1_6": F.expr("units[t - 1] / (mean_6 + 1)"),
     }
     others = {
-        **{f"nz_{months}": F.expr(" + ".join(f"int({used} > 0)" for used in recent[months])) for months in WINDOWS},
+        **{
+            f"nz_{months}": F.expr(" + ".join(f"int({used} > 0)" for used in recent[months]))
+            for months in WINDOWS
+        },
         "months_since": F.expr("states[t].idle"),
         "month_no": F.month("origin"),
         "quarter_no": F.quarter("origin"),

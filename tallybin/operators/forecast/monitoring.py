@@ -60,11 +60,15 @@ def prorated_bias(forecasts: DataFrame, positions: DataFrame, calendar: Calendar
             F.sum(F.col("forecast") * observed / horizon_days).alias("forecast_units"),
             F.sum(F.aggregate("days", F.lit(0.0), add_if_observed)).alias("actual_units"),
         )
-        .withColumn("bias", F.when(F.col("actual_units") > 0, F.col("forecast_units") / F.col("actual_units") - 1))
+        .withColumn(
+            "bias", F.when(F.col("actual_units") > 0, F.col("forecast_units") / F.col("actual_units") - 1)
+        )
     )
 
 
-def monitoring_inputs(features: DataFrame, usage: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def monitoring_inputs(
+    features: DataFrame, usage: DataFrame, records: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Per live month, what its retrain could learn from and whether its inputs look sound."""
     has_gap = ~is_finite(F.expr(" + ".join(WEEKLY_FEATURES)))
     trained = features.where(in_split("train")).select(ARTICLE, F.lit(True).alias("was_trained")).distinct()
@@ -74,7 +78,9 @@ def monitoring_inputs(features: DataFrame, usage: DataFrame, records: DataFrame,
         .groupBy(month_of(week_origin("t", calendar)).alias("period"), ARTICLE)
         .agg(F.min("t").alias("t"), F.count("*").alias("rows"), F.count_if(has_gap).alias("gaps"))
         .join(trained, ARTICLE, "left")
-        .join(records.select(F.col("item_number").alias(ARTICLE), is_defaulted.alias("is_defaulted")), ARTICLE)
+        .join(
+            records.select(F.col("item_number").alias(ARTICLE), is_defaulted.alias("is_defaulted")), ARTICLE
+        )
         .groupBy("period")
         .agg(
             F.min("t").alias("t"),
@@ -89,7 +95,9 @@ def monitoring_inputs(features: DataFrame, usage: DataFrame, records: DataFrame,
         F.count_if(F.col("units") < 0).alias("negative_rows"),
         F.max("units").alias("peak"),
     )
-    usual_peak = usage.where(F.col("week_start") < calendar.report_period[0]).agg(F.max("units").alias("usual_peak"))
+    usual_peak = usage.where(F.col("week_start") < calendar.report_period[0]).agg(
+        F.max("units").alias("usual_peak")
+    )
 
     # One count per week of the calendar: the targets that are complete at its start.
     closing = features.where(F.isnotnull("target")).groupBy((F.col("t") + F.col("h")).alias("week")).count()
@@ -100,7 +108,9 @@ def monitoring_inputs(features: DataFrame, usage: DataFrame, records: DataFrame,
     return with_totals(with_totals(months, usual_peak), closed).select(
         "period",
         week_origin("t", calendar).alias("trained_on"),
-        F.aggregate(known, F.lit(0).cast("long"), lambda rows, each: rows + each["count"]).alias("training_rows"),
+        F.aggregate(known, F.lit(0).cast("long"), lambda rows, each: rows + each["count"]).alias(
+            "training_rows"
+        ),
         week_start(F.col("t") - 1, calendar).alias("history_through"),
         *scored.columns[2:],
         "usage_rows",
@@ -109,10 +119,14 @@ def monitoring_inputs(features: DataFrame, usage: DataFrame, records: DataFrame,
     )
 
 
-def _with_monthly_count(months: DataFrame, events: DataFrame, day: str, name: str, calendar: Calendar) -> DataFrame:
+def _with_monthly_count(
+    months: DataFrame, events: DataFrame, day: str, name: str, calendar: Calendar
+) -> DataFrame:
     """Add the month's number of events as `name`, and the report year's monthly mean as `usual_<name>`."""
     counts = events.groupBy(month_of(day).alias("period")).agg(F.count("*").alias(name))
-    usual = counts.agg((F.sum(F.when(within("period", calendar.report_period), F.col(name))) / 12).alias(f"usual_{name}"))
+    usual = counts.agg(
+        (F.sum(F.when(within("period", calendar.report_period), F.col(name))) / 12).alias(f"usual_{name}")
+    )
     return with_totals(months.join(counts, "period", "left"), usual).fillna(0, [name, f"usual_{name}"])
 
 
@@ -148,7 +162,9 @@ def model_status(
     gaps = service.where(is_actual).groupBy("period").agg(F.max("fill_gap").alias("fill_gap"))
     months = errors.join(drifts, "period", "left").join(gaps, "period", "left")
     months = _with_monthly_count(months, episodes.where(is_actual), "start_date", "stockouts", calendar)
-    months = _with_monthly_count(months, jobs.where(F.col("delay_days") > 0), "due_date", "held_jobs", calendar)
+    months = _with_monthly_count(
+        months, jobs.where(F.col("delay_days") > 0), "due_date", "held_jobs", calendar
+    )
 
     matured = F.col("matured")
     signs = (
@@ -163,10 +179,14 @@ def model_status(
     )
     statuses = {
         "RETRAIN": matured & (F.col("is_much_worse") | F.col("is_biased")),
-        "INVESTIGATE": (matured & F.col("is_worse")) | business_suffers | (sum(sign.cast("int") for sign in signs) >= 2),
+        "INVESTIGATE": (matured & F.col("is_worse"))
+        | business_suffers
+        | (sum(sign.cast("int") for sign in signs) >= 2),
     }
     status = first_match(statuses, "HEALTHY").alias("status")
-    judged = materialize(months.select("period", matured, "drifted_features", "fill_gap", "stockouts", "held_jobs", status))
+    judged = materialize(
+        months.select("period", matured, "drifted_features", "fill_gap", "stockouts", "held_jobs", status)
+    )
 
     must_retrain = F.max_by("status", F.when(matured, F.col("period"))) == "RETRAIN"
     verdict = F.when(must_retrain, "RETRAIN").otherwise(F.max_by("status", "period"))

@@ -24,7 +24,9 @@ def horizon(period_days: int) -> Column:
     return at_least(F.rint(F.col("corrected_lead_days") / period_days).cast("int"), 1)
 
 
-def monthly_series(usage: DataFrame, tier: str, calendar: Calendar, keys: Sequence[str] = (ARTICLE,)) -> DataFrame:
+def monthly_series(
+    usage: DataFrame, tier: str, calendar: Calendar, keys: Sequence[str] = (ARTICLE,)
+) -> DataFrame:
     """Per key that has any value in the column `tier`, those values as `units`, one for every month."""
     t, length = month_index("month_start", calendar), calendar.month_count
     point = F.when(t.between(0, length - 1), F.struct(t.alias("t"), F.col(tier).alias("units")))
@@ -34,7 +36,9 @@ def monthly_series(usage: DataFrame, tier: str, calendar: Calendar, keys: Sequen
         gap = each["t"] - or_else(F.get("points", position - 1)["t"], -1) - 1
         return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(each["units"]))
 
-    filled = F.concat(F.flatten(F.transform("points", with_leading_zeros)), F.array_repeat(F.lit(0.0), length))
+    filled = F.concat(
+        F.flatten(F.transform("points", with_leading_zeros)), F.array_repeat(F.lit(0.0), length)
+    )
     sparse = usage.where(F.isnotnull(tier)).groupBy(*keys).agg(points)
     return sparse.select(*keys, F.slice(filled, 1, length).alias("units"))
 
@@ -48,8 +52,8 @@ def monthly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar)
 def weekly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar) -> DataFrame:
     """Each used article that has attributes, with them, its horizon `h` and the three `RUNNING_ARRAYS`.
 
-    Element t of each describes the weeks before week t: their `total` usage, how many were `active`, and which
-    was the `last_active` one. Any window of the series, however long, is then a difference of two elements.
+    Element t of each describes the weeks before week t: their `total` usage, how many were `active`, and
+    which was the `last_active` one. Any window of the series is then a difference of two elements.
     """
     week, length = week_index("week_start", calendar), calendar.week_count
     weeks = usage.select(

@@ -1,15 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.operators.frames import sum_by
 from tallybin.sources.storage import materialize
 
-# A key is salted when it may hold this share of the rows, so there are at most 1 / HOT_SHARE such keys.
+# Keys are counted in this many hash buckets, and a bucket with at least this share of the rows is hot.
+BUCKETS = 2**16
 HOT_SHARE = 0.001
+
+# Salts land on partitions at random, so a hot bucket is cut into pieces well below a partition's fair share.
+PIECES_PER_PARTITION = 16
 SALT = "_salt"
 
 
@@ -17,8 +22,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join `facts`, whose keys may be skewed, to a `table` with few rows per key.
 
     `how` is left, inner, left_semi or left_anti. A table within the session's broadcast threshold is
-    broadcast. A larger one is shuffled, with the facts of every hot key spread over all partitions and the
-    table's rows for that key copied to each of them.
+    broadcast. A larger one is shuffled, with the facts of every hot key cut into even pieces and the table's
+    rows for that key copied to each piece.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(table):
@@ -46,16 +51,37 @@ def with_flag(facts: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return lookup(facts, flagged, members.columns).fillna(False, [name])
 
 
+def _sql_conf(frame: DataFrame):
+    """The session's settings as Spark has parsed them, with sizes in bytes and fallbacks applied."""
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = facts.withColumn(SALT, F.when(is_hot, F.pmod(F.hash(*facts.columns), salts)).otherwise(0))
-    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    bucket = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]), BUCKETS)
+    hot = _pieces_of_hot_buckets(facts, bucket)
+    if not hot:
+        return facts.join(table, keys, how)
+    listed = ", ".join(f"{each}L, {count}" for each, count in hot.items())
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), bucket), F.lit(1))
+    spread = facts.withColumn(SALT, F.when(pieces > 1, F.pmod(F.hash(*facts.columns), pieces)).otherwise(0))
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def _pieces_of_hot_buckets(facts: DataFrame, bucket: Column) -> dict[int, int]:
+    """Into how many pieces to cut each hot bucket. There are at most 1 / `HOT_SHARE` of them."""
+    rows, heavy = (
+        facts.groupBy(bucket.alias("bucket"))
+        .count()
+        .agg(F.sum("count").alias("rows"), F.collect_list(F.struct("bucket", "count")).alias("buckets"))
+        .select("rows", F.filter("buckets", lambda each: each["count"] >= HOT_SHARE * F.col("rows")))
+        .first()
+    )
+    all_pieces = PIECES_PER_PARTITION * _sql_conf(facts).numShufflePartitions()
+    pieces = {each: math.ceil(all_pieces * size / rows) for each, size in heavy}
+    return {each: count for each, count in sorted(pieces.items()) if count > 1}

@@ -64,7 +64,9 @@ def with_previous(
     sliced = _slices(frame, group, order)
     last_row = F.max(F.struct(*dict.fromkeys([*group, *order, *columns])))
     next_slice = F.lead(SLICE).over(Window.partitionBy(IS_ROW).orderBy(SLICE))
-    carried = sliced.groupBy(IS_ROW, SLICE).agg(last_row.alias("last")).select("last.*", next_slice.alias(SLICE))
+    carried = (
+        sliced.groupBy(IS_ROW, SLICE).agg(last_row.alias("last")).select("last.*", next_slice.alias(SLICE))
+    )
     previous = F.lag(F.struct(*columns)).over(_within_slice(group, order))
     return union_all([sliced, carried]).withColumn("previous", previous).where(IS_ROW).drop(SLICE, IS_ROW)
 
@@ -91,7 +93,7 @@ def quantiles_of_counts(counts: DataFrame, group: Sequence[str], levels: Mapping
 
 
 def _quantile(level: float) -> Column:
-    """Positions are worked out in whole numbers, so a quantile that falls on a value is exactly that value."""
+    """Positions are found in whole numbers, so a quantile that falls on a value is exactly that value."""
     numerator, scale = Fraction(level).limit_denominator(10_000).as_integer_ratio()
     position = f"{numerator} * (rows_total - 1)"
     below = f"min(if(rows * {scale} > {position}, value, null))"

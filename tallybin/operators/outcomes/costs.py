@@ -21,12 +21,18 @@ from tallybin.sources.storage import materialize
 from tallybin.terms import ACTUAL_SCENARIO, ARTICLE, CORRECTED_SCENARIO, TRACED_CAUSES
 
 
-def expedite_costs(rushed: DataFrame, positions: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def expedite_costs(
+    rushed: DataFrame, positions: DataFrame, records: DataFrame, calendar: Calendar
+) -> DataFrame:
     """The year's rush freight and premiums, by what the article's position showed on the day of ordering."""
     amounts = ("rush_lines", "freight", "premium")
     lines = rushed.where(within("order_date", calendar.report_period)).withColumn("rush_lines", F.lit(1))
-    days = positions.where((F.col("scenario") == ACTUAL_SCENARIO) & within("position_date", calendar.report_period))
-    causes = days.select("item_number", "position_date", erp.shortage_cause()).toDF(ARTICLE, "order_date", "cause")
+    days = positions.where(
+        (F.col("scenario") == ACTUAL_SCENARIO) & within("position_date", calendar.report_period)
+    )
+    causes = days.select("item_number", "position_date", erp.shortage_cause()).toDF(
+        ARTICLE, "order_date", "cause"
+    )
     traced = (
         with_article(sum_by(lines, ["item_number", "order_date"], *amounts), records)
         .join(causes, [ARTICLE, "order_date"], "left")
@@ -44,7 +50,9 @@ def working_capital_gap(positions: DataFrame, causes: DataFrame, calendar: Calen
     items = (
         positions.where(within("position_date", calendar.report_period))
         .groupBy("item_number")
-        .agg((mean_stock(ACTUAL_SCENARIO) - or_else(mean_stock(CORRECTED_SCENARIO), 0.0)).alias("extra_units"))
+        .agg(
+            (mean_stock(ACTUAL_SCENARIO) - or_else(mean_stock(CORRECTED_SCENARIO), 0.0)).alias("extra_units")
+        )
         .dropna()
         .join(causes, "item_number", "left")
         .fillna({"unit_cost": 0.0, "cause": NO_CAUSE})
@@ -54,7 +62,9 @@ def working_capital_gap(positions: DataFrame, causes: DataFrame, calendar: Calen
     return with_total_row(items, "cause", sums).withColumn("net", F.col("excess") - F.col("shortfall"))
 
 
-def adjustment_value(ledger: DataFrame, causes: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def adjustment_value(
+    ledger: DataFrame, causes: DataFrame, records: DataFrame, calendar: Calendar
+) -> DataFrame:
     """The value of the year's adjustments on live records, down and up, by cause."""
     qty = F.col("qty")
     items = (
@@ -80,25 +90,37 @@ def adjustment_value(ledger: DataFrame, causes: DataFrame, records: DataFrame, c
     return with_total_row(items, "cause", sums)
 
 
-def redundant_purchases(purchases: DataFrame, ledger: DataFrame, merged: DataFrame, calendar: Calendar) -> DataFrame:
+def redundant_purchases(
+    purchases: DataFrame, ledger: DataFrame, merged: DataFrame, calendar: Calendar
+) -> DataFrame:
     """The year's regular lines that the stock under the same article's other numbers would have covered.
 
     That stock is the article's balance less the record's own, so records are never paired with each other.
     """
     members = materialize(merged.select("item_number", ARTICLE))
-    daily = sum_by(lookup(balance_changes(ledger), members, "item_number", "inner"), [*members.columns, "txn_date"], "change")
+    daily = sum_by(
+        lookup(balance_changes(ledger), members, "item_number", "inner"),
+        [*members.columns, "txn_date"],
+        "change",
+    )
     changes = materialize(daily.where(F.col("txn_date") <= calendar.report_period[1]))
 
     shown = ("po_id", "line", "item_number", "order_date", "qty_ordered")
     regular = purchases.where(~F.col("is_rush") & within("order_date", calendar.report_period))
-    lines = lookup(regular.select(*shown, erp.ordered_value().alias("line_value")), members, "item_number", "inner")
+    lines = lookup(
+        regular.select(*shown, erp.ordered_value().alias("line_value")), members, "item_number", "inner"
+    )
     lines = with_balance_as_of(lines, changes, ARTICLE, "order_date", "article_stock")
     lines = with_balance_as_of(lines, changes, "item_number", "order_date", "own_stock")
     sibling_stock = (F.col("article_stock") - F.col("own_stock")).alias("sibling_stock")
-    return lines.select(*shown, sibling_stock, "line_value").where(F.col("sibling_stock") >= F.col("qty_ordered"))
+    return lines.select(*shown, sibling_stock, "line_value").where(
+        F.col("sibling_stock") >= F.col("qty_ordered")
+    )
 
 
-def misattributed_spend(purchases: DataFrame, free_text: DataFrame, log: DataFrame, calendar: Calendar) -> DataFrame:
+def misattributed_spend(
+    purchases: DataFrame, free_text: DataFrame, log: DataFrame, calendar: Calendar
+) -> DataFrame:
     """The year's spend under generic item codes, and under suppliers that have more than one record."""
     schema = "measure string, line_count bigint, spend double"
     in_year = within("order_date", calendar.report_period)
@@ -133,7 +155,9 @@ def master_exposure(
     def exposure(where: Column, amount: Column | None = None) -> tuple:
         return F.count_if(where), None if amount is None else total(amount, where)
 
-    bought = purchases.groupBy("item_number").agg(F.count("*").alias("lines"), F.sum(erp.ordered_value()).alias("spend"))
+    bought = purchases.groupBy("item_number").agg(
+        F.count("*").alias("lines"), F.sum(erp.ordered_value()).alias("spend")
+    )
     items = (
         records.join(costs, "item_number")
         .join(balances(ledger), "item_number", "left")
@@ -158,7 +182,7 @@ def master_exposure(
 def posting_error_value(
     errors: DataFrame, late_receipts: DataFrame, log: DataFrame, costs: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """The value of the year's wrong, oversized, doubled and missing postings, and the lag of late receipts."""
+    """The value of the year's wrong, oversized, doubled and missing postings, and the lag of receipts."""
     year = calendar.report_period
     unposted = first_match({"unrecorded_backflush": F.col("verdict") == "BACKFLUSH"}, "unrecorded_other")
     events = union_all(
@@ -192,7 +216,14 @@ def posting_error_value(
             F.max("max_lag_days").alias("max_lag_days"),
         )
     )
-    kinds = ["wrong_item", "duplicate", "quantity", "unrecorded_backflush", "unrecorded_other", "late_receipt"]
+    kinds = [
+        "wrong_item",
+        "duplicate",
+        "quantity",
+        "unrecorded_backflush",
+        "unrecorded_other",
+        "late_receipt",
+    ]
     return (
         events.sparkSession.tvf.explode(texts(kinds))
         .toDF("kind")
@@ -235,8 +266,16 @@ def operational_impact(
     }
     return union_all(
         [
-            summarise(with_flag(jobs.where(within("due_date", year)), stale_products, "has_stale_part"), schema, of_jobs),
-            summarise(regular.groupBy("item_number").count().join(recommendations, "item_number", "left"), schema, of_lines),
+            summarise(
+                with_flag(jobs.where(within("due_date", year)), stale_products, "has_stale_part"),
+                schema,
+                of_jobs,
+            ),
+            summarise(
+                regular.groupBy("item_number").count().join(recommendations, "item_number", "left"),
+                schema,
+                of_lines,
+            ),
             summarise(actual_shortages(episodes, calendar), schema, of_shortages),
         ]
     )
@@ -244,11 +283,17 @@ def operational_impact(
 
 def actual_shortages(episodes: DataFrame, calendar: Calendar) -> DataFrame:
     """The stockout episodes that really happened and began in the report year."""
-    return episodes.where((F.col("scenario") == ACTUAL_SCENARIO) & within("start_date", calendar.report_period))
+    return episodes.where(
+        (F.col("scenario") == ACTUAL_SCENARIO) & within("start_date", calendar.report_period)
+    )
 
 
 def excess_stock(
-    ledger: DataFrame, recommendations: DataFrame, costs: DataFrame, calendar: Calendar, assumptions: CostAssumptions
+    ledger: DataFrame,
+    recommendations: DataFrame,
+    costs: DataFrame,
+    calendar: Calendar,
+    assumptions: CostAssumptions,
 ) -> DataFrame:
     """One row: the value of stock, as the cleanup began, beyond the new reorder point and a normal supply."""
     last_year = calendar.before_cleanup(365)
@@ -290,7 +335,11 @@ def cost_of_errors(
     net_loss = total(F.col("written_down") - F.col("written_up"), cause == "unrecorded")
     parts = union_all(
         [
-            expedites.agg(total(F.col("freight") + F.col("premium"), cause.isin(*TRACED_CAUSES)).alias("traced_expedites")),
+            expedites.agg(
+                total(F.col("freight") + F.col("premium"), cause.isin(*TRACED_CAUSES)).alias(
+                    "traced_expedites"
+                )
+            ),
             redundant.agg(total("line_value").alias("duplicate_purchases")),
             adjustments.agg(at_least(net_loss, 0.0).alias("unrecorded_loss")),
             capital.agg(total("net", cause == "all").alias("working_capital_net")),

@@ -24,15 +24,22 @@ def _with_year_usage(articles: DataFrame, usage: DataFrame, calendar: Calendar)
     """Add the report year's clean `units` and their `value`."""
     year = sum_by(usage.where(within("month_start", calendar.report_period)), [ARTICLE], "clean_units")
     units = or_else("clean_units", 0.0)
-    return articles.join(year, ARTICLE, "left").withColumns({"units": units, "value": units * F.col("standard_cost")})
+    return articles.join(year, ARTICLE, "left").withColumns(
+        {"units": units, "value": units * F.col("standard_cost")}
+    )
 
 
 def _column_quantiles(rows: DataFrame, group: str, wanted: Mapping[str, tuple[str, float]]) -> DataFrame:
     """Per group, the named (column, level) quantiles, all from one sort."""
     cells = rows.unpivot(group, sorted({column for column, _ in wanted.values()}), "measure", "amount")
-    found = quantiles(cells, [group, "measure"], "amount", {name: level for name, (_, level) in wanted.items()})
+    found = quantiles(
+        cells, [group, "measure"], "amount", {name: level for name, (_, level) in wanted.items()}
+    )
     return found.groupBy(group).agg(
-        *[F.max(F.when(F.col("measure") == column, F.col(name))).alias(name) for name, (column, _) in wanted.items()]
+        *[
+            F.max(F.when(F.col("measure") == column, F.col(name))).alias(name)
+            for name, (column, _) in wanted.items()
+        ]
     )
 
 
@@ -42,7 +49,9 @@ def category_profile(patterns: DataFrame, usage: DataFrame, calendar: Calendar)
     sizes = {"item_count": F.count("*"), "total_units": total("units"), "total_value": total("value")}
     mix = {f"{segment}_items": F.count_if(F.col("segment") == segment) for segment in SEGMENTS}
     categories = items.groupBy("category").agg(*[value.alias(name) for name, value in (sizes | mix).items()])
-    medians = _column_quantiles(items, "category", {"median_cost": ("standard_cost", 0.5), "median_units": ("units", 0.5)})
+    medians = _column_quantiles(
+        items, "category", {"median_cost": ("standard_cost", 0.5), "median_units": ("units", 0.5)}
+    )
     overall = items.agg(*[value.alias(f"all_{name}") for name, value in sizes.items()])
     shares = dict(zip(("item_share", "unit_share", "value_share"), sizes))
     return with_totals(categories.join(medians, "category"), overall).select(
@@ -57,7 +66,10 @@ def pattern_crosstab(attributes: DataFrame) -> DataFrame:
     counts = (
         by_dimension(with_category(attributes), "category", "abc")
         .groupBy("dimension", "group_name")
-        .agg(F.count("*").alias("articles"), *[F.count_if(F.col("segment") == name).alias(name) for name in SEGMENTS])
+        .agg(
+            F.count("*").alias("articles"),
+            *[F.count_if(F.col("segment") == name).alias(name) for name in SEGMENTS],
+        )
         .unpivot(["dimension", "group_name", "articles"], list(SEGMENTS), "segment", "item_count")
     )
     return counts.withColumn("item_share", F.col("item_count") / F.col("articles")).drop("articles")
@@ -79,8 +91,12 @@ def usage_trend(patterns: DataFrame, usage: DataFrame, calendar: Calendar) -> Da
         (F.col("clean_units") * F.col("standard_cost")).alias("usage_value"),
     )
     cells = materialize(sum_by(used, ["category", "segment", "month_start"], "units", "usage_value"))
-    months = sum_by(by_dimension(cells, "category", "segment"), [*group, "month_start"], "units", "usage_value")
-    every_month = months.select(group).distinct().withColumn("month_start", each_date(_months_before_go_live(calendar)))
+    months = sum_by(
+        by_dimension(cells, "category", "segment"), [*group, "month_start"], "units", "usage_value"
+    )
+    every_month = (
+        months.select(group).distinct().withColumn("month_start", each_date(_months_before_go_live(calendar)))
+    )
 
     t, whole = month_index("month_start", calendar), Window.partitionBy(group)
 
@@ -115,7 +131,9 @@ def representative_items(patterns: DataFrame, usage: DataFrame, calendar: Calend
         F.round(F.sum("clean_units"), 6).alias("total"),
         F.map_from_entries(F.collect_list(F.struct("month_start", "clean_units"))).alias("history"),
     )
-    ranked = with_rank(items.join(patterns.select(ARTICLE, "segment"), ARTICLE), ["segment"], ["total", ARTICLE], "place")
+    ranked = with_rank(
+        items.join(patterns.select(ARTICLE, "segment"), ARTICLE), ["segment"], ["total", ARTICLE], "place"
+    )
     units = or_else(F.try_element_at("history", "month_start"), 0.0)
     return (
         ranked.where(F.col("place") - 1 == F.floor(3 * F.col("place_total") / 5))
@@ -139,5 +157,7 @@ def lot_profile(attributes: DataFrame, entries: DataFrame, usage: DataFrame, cal
         "p10_value": ("value", 0.1),
         "median_cost": ("standard_cost", 0.5),
     }
-    classes = items.groupBy("abc").agg(F.count("*").alias("item_count"), F.count("lot_days").alias("forecast_items"))
+    classes = items.groupBy("abc").agg(
+        F.count("*").alias("item_count"), F.count("lot_days").alias("forecast_items")
+    )
     return classes.join(_column_quantiles(items, "abc", wanted), "abc")

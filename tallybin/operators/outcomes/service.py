@@ -57,7 +57,7 @@ def _fill_rate() -> Column:
 def service_kpis(
     positions: DataFrame, episodes: DataFrame, classes: DataFrame, records: DataFrame, rules: PolicyRules
 ) -> DataFrame:
-    """Monthly fill rate and stockouts per scenario: overall, and by the `abc` and `criticality` in `classes`."""
+    """Monthly fill rate and stockouts per scenario: overall, and by `abc` and `criticality` of `classes`."""
     key = ["scenario", "item_number", month_of("day").alias("period")]
     per_item = with_article(sum_by(_service_events(positions, episodes), key, *SERVICE_AMOUNTS), records)
     classed = lookup(per_item, classes, ARTICLE).fillna({"abc": "C", "criticality": "standard"})
@@ -80,7 +80,7 @@ def service_kpis(
 def service_attainment(
     forecasts: DataFrame, schedule: DataFrame, inputs: DataFrame, service: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """Per criticality since go-live: how often forecast plus buffer covered usage, and months under target."""
+    """Per criticality since go-live: how often the schedule covered usage, and the months under target."""
     is_covered = F.round("actual", 3) <= F.round(F.col("forecast") + F.col("safety_stock"), 9)
     cover = (
         forward(forecasts)
@@ -102,7 +102,11 @@ def service_attainment(
         )
     )
     levels = cover.sparkSession.tvf.explode(texts(CRITICALITIES)).toDF("criticality")
-    return levels.join(cover, "criticality", "left").join(fill, "criticality", "left").fillna(0, ["scored", "months_below"])
+    return (
+        levels.join(cover, "criticality", "left")
+        .join(fill, "criticality", "left")
+        .fillna(0, ["scored", "months_below"])
+    )
 
 
 def inventory_kpis(
@@ -167,15 +171,21 @@ def compare_scenarios(
             tally("short_days").alias("stockout_days"),
         )
     )
-    stock = inventory_kpis(positions.where(within("position_date", live)), costs, records, F.lit(live[0]), assumptions)
+    stock = inventory_kpis(
+        positions.where(within("position_date", live)), costs, records, F.lit(live[0]), assumptions
+    )
     names = (*service.columns[1:], "avg_value", "closing_value")
-    per_measure = labelled_rows("measure string, scenario_value double", {name: F.col(name) for name in names})
+    per_measure = labelled_rows(
+        "measure string, scenario_value double", {name: F.col(name) for name in names}
+    )
     figures = materialize(service.join(stock, "scenario").select("scenario", per_measure))
 
     is_actual = F.col("scenario") == ACTUAL_SCENARIO
     value, base = F.col("scenario_value"), F.col("base_value")
     # One row per measure.
     actual = figures.where(is_actual).select("measure", value.alias("base_value"))
-    change = F.when(F.col("measure") == "fill_rate", 100 * (value - base)).otherwise(F.try_divide(value, base) - 1)
+    change = F.when(F.col("measure") == "fill_rate", 100 * (value - base)).otherwise(
+        F.try_divide(value, base) - 1
+    )
     compared = figures.where(~is_actual).join(F.broadcast(actual), "measure", "left")
     return compared.select("scenario", "measure", base, value, change.alias("change"))

@@ -30,7 +30,9 @@ def item_costs(items: DataFrame) -> DataFrame:
     # Every cost also counts under the null class, which stands for all records.
     own_and_all = F.explode(F.array_distinct(F.array("item_class", F.lit(None))))
     medians = materialize(
-        quantiles(items.withColumn("item_class", own_and_all), ["item_class"], "standard_cost", {"class_cost": 0.5})
+        quantiles(
+            items.withColumn("item_class", own_and_all), ["item_class"], "standard_cost", {"class_cost": 0.5}
+        )
     )
     overall = medians.where(F.isnull("item_class")).agg(F.max("class_cost").alias("overall_cost"))
     sources = {"own": F.isnotnull("standard_cost"), "class": F.isnotnull("class_cost")}
@@ -64,6 +66,10 @@ def with_leading_error(
         F.when(is_kind("duplicate"), "duplicate_posting").otherwise(F.col("kind")).alias("cause"),
     )
     suffered = [rows.select("item_number", F.lit(cause).alias("cause")) for cause, rows in on_records.items()]
-    leading = union_all([*suffered, on_postings]).groupBy("item_number").agg(F.min(position_in("cause", CAUSES)).alias("first"))
+    leading = (
+        union_all([*suffered, on_postings])
+        .groupBy("item_number")
+        .agg(F.min(position_in("cause", CAUSES)).alias("first"))
+    )
     cause = or_else(F.get(texts(CAUSES), "first"), NO_CAUSE)
     return costs.join(leading, "item_number", "left").select(*costs.columns, cause.alias("cause"))

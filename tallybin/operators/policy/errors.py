@@ -25,7 +25,9 @@ def residuals(forecasts: DataFrame, attributes: DataFrame) -> DataFrame:
     residual = F.when(F.col("phase") == "test", F.col("actual") - F.col("forecast"))
     deviation = F.stddev_samp(residual)
     own_sd = F.when(deviation < NEGLIGIBLE_SD, 0.0).otherwise(deviation)
-    errors = forecasts.groupBy(ARTICLE).agg(F.collect_list(residual).alias("residuals"), own_sd.alias("own_sd"))
+    errors = forecasts.groupBy(ARTICLE).agg(
+        F.collect_list(residual).alias("residuals"), own_sd.alias("own_sd")
+    )
     return errors.join(attributes.select(ARTICLE, "segment", "abc"), ARTICLE)
 
 
@@ -57,7 +59,9 @@ def safety_factors(errors: DataFrame, rules: PolicyRules) -> DataFrame:
 
 def error_scale(errors: DataFrame, rules: PolicyRules) -> DataFrame:
     sizes = error_sizes(errors)
-    return sizes.join(F.broadcast(safety_factors(errors, rules)), "abc", "left").select(*sizes.columns, "safety_factor")
+    return sizes.join(F.broadcast(safety_factors(errors, rules)), "abc", "left").select(
+        *sizes.columns, "safety_factor"
+    )
 
 
 def normal_loss(k: float) -> float:
@@ -72,7 +76,9 @@ def loss_table(standardised: DataFrame) -> DataFrame:
     give the number and the sum of all errors above every k.
     """
     reached = F.least(F.floor(at_least(F.col("z") * STEPS_PER_UNIT, -1.0)), F.lit(LAST_STEP)).cast("int")
-    buckets = standardised.groupBy("abc", reached.alias("reached")).agg(F.count("*").alias("n"), F.sum("z").alias("z"))
+    buckets = standardised.groupBy("abc", reached.alias("reached")).agg(
+        F.count("*").alias("n"), F.sum("z").alias("z")
+    )
 
     # Each bucket's totals hold down to the next bucket; the highest also covers the empty steps above it.
     from_top = Window.partitionBy("abc").orderBy(F.desc("reached"))

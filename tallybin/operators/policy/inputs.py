@@ -17,7 +17,9 @@ from tallybin.terms import ARTICLE, SERVICE_ORDER_PREFIX
 MOMENTS = ("lines", "days", "squared_days")
 
 
-def lead_variability(purchases: DataFrame, records: DataFrame, calendar: Calendar, rules: PolicyRules) -> DataFrame:
+def lead_variability(
+    purchases: DataFrame, records: DataFrame, calendar: Calendar, rules: PolicyRules
+) -> DataFrame:
     """`lead_sd` per article, from two years of regular receipts: its own, else its class's, else that of all.
 
     The purchase lines are read once; class and overall figures add up the articles' moments.
@@ -30,16 +32,22 @@ def lead_variability(purchases: DataFrame, records: DataFrame, calendar: Calenda
     )
     per_article = materialize(sum_by(with_article(per_record, records), [ARTICLE], *MOMENTS))
     classed = articles(records).select(ARTICLE, "item_class").join(per_article, ARTICLE, "left")
-    per_class = sum_by(classed, ["item_class"], *MOMENTS).select("item_class", _deviation(2).alias("class_sd"))
+    per_class = sum_by(classed, ["item_class"], *MOMENTS).select(
+        "item_class", _deviation(2).alias("class_sd")
+    )
     overall = sum_by(per_article, [], *MOMENTS).select(_deviation(2).alias("overall_sd"))
     lead_sd = F.coalesce(_deviation(rules.min_lead_samples), "class_sd", "overall_sd", F.lit(0.0))
-    return with_totals(lookup(classed, per_class, "item_class"), overall).select(ARTICLE, lead_sd.alias("lead_sd"))
+    return with_totals(lookup(classed, per_class, "item_class"), overall).select(
+        ARTICLE, lead_sd.alias("lead_sd")
+    )
 
 
 def _deviation(min_lines: int) -> Column:
     """The sample standard deviation that the `MOMENTS` imply; null with too few lines."""
     lines, days, squared_days = map(F.col, MOMENTS)
-    return F.when(lines >= max(min_lines, 2), F.sqrt(at_least(squared_days - days * (days / lines), 0.0) / (lines - 1)))
+    return F.when(
+        lines >= max(min_lines, 2), F.sqrt(at_least(squared_days - days * (days / lines), 0.0) / (lines - 1))
+    )
 
 
 def unscheduled_shares(ledger: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
@@ -47,7 +55,10 @@ def unscheduled_shares(ledger: DataFrame, records: DataFrame, calendar: Calendar
     per_record = (
         ledger.where(erp.is_usage() & within("txn_date", calendar.report_period))
         .groupBy("item_number")
-        .agg(total(F.abs("qty")).alias("used"), total(F.abs("qty"), erp.is_type("BACKFLUSH")).alias("scheduled"))
+        .agg(
+            total(F.abs("qty")).alias("used"),
+            total(F.abs("qty"), erp.is_type("BACKFLUSH")).alias("scheduled"),
+        )
     )
     per_article = sum_by(with_article(per_record, records), [ARTICLE], "used", "scheduled")
     return per_article.select(ARTICLE, (1 - F.try_divide("scheduled", "used")).alias("unscheduled_share"))
@@ -62,9 +73,13 @@ def planning_visibility(jobs: DataFrame, calendar: Calendar) -> DataFrame:
     return typical.agg(released.alias("release_days"), (released + waited).alias("booked_days"))
 
 
-def criticality(bills: DataFrame, log: DataFrame, ledger: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def criticality(
+    bills: DataFrame, log: DataFrame, ledger: DataFrame, records: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Per article, what a shortage stops: the production 'line', a 'service' call, or neither."""
-    for_service = F.col("job_id").startswith(SERVICE_ORDER_PREFIX) & within("txn_date", calendar.last_years(2))
+    for_service = (
+        F.col("job_id").startswith(SERVICE_ORDER_PREFIX) & within("txn_date", calendar.last_years(2))
+    )
     uses = union_all(
         [
             bills.select(F.col("component_item").alias("item_number"), F.lit(True).alias("on_line")),
@@ -72,12 +87,16 @@ def criticality(bills: DataFrame, log: DataFrame, ledger: DataFrame, records: Da
             ledger.where(for_service).select("item_number", F.lit(False).alias("on_line")),
         ]
     )
-    needed = with_article(uses.distinct(), records).groupBy(ARTICLE).agg(F.bool_or("on_line").alias("on_line"))
+    needed = (
+        with_article(uses.distinct(), records).groupBy(ARTICLE).agg(F.bool_or("on_line").alias("on_line"))
+    )
     label = first_match({"line": F.col("on_line"), "service": ~F.col("on_line")}, "standard")
     return articles(records).join(needed, ARTICLE, "left").select(ARTICLE, label.alias("criticality"))
 
 
-def policy_inputs(variability: DataFrame, shares: DataFrame, visibility: DataFrame, critical: DataFrame) -> DataFrame:
+def policy_inputs(
+    variability: DataFrame, shares: DataFrame, visibility: DataFrame, critical: DataFrame
+) -> DataFrame:
     known = variability.join(shares, ARTICLE, "left").fillna(1.0, ["unscheduled_share"])
     return with_totals(known, visibility).join(critical, ARTICLE)
 

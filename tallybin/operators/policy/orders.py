@@ -26,7 +26,7 @@ def rolling_lead_times(
     rules: PolicyRules,
     min_receipts: int,
 ) -> DataFrame:
-    """Each live month's lead time from the receipts just before it, and the shift in reorder level it implies.
+    """Each live month's lead time from the receipts just before it, and the shift in level it implies.
 
     A month with too few receipts keeps the lead time of the month before.
     """
@@ -38,7 +38,9 @@ def rolling_lead_times(
     regular = purchases.where(~F.col("is_rush") & (F.col("received_date") >= earliest))
     key = [ARTICLE, "month_start"]
     observed = (
-        with_article(regular.select("po_id", "item_number", "received_date", "actual_lead_days"), records, skewed=True)
+        with_article(
+            regular.select("po_id", "item_number", "received_date", "actual_lead_days"), records, skewed=True
+        )
         .withColumn("month_start", each_date(calendar.live_months, is_in_window))
         .groupBy(key)
         .agg(F.count("*").alias("receipts"), F.median("actual_lead_days").alias("median_days"))
@@ -52,7 +54,9 @@ def rolling_lead_times(
     latest = F.last(fresh, ignorenulls=True).over(Window.partitionBy(ARTICLE).orderBy("month_start"))
     shift = or_else("rate", 0.0) * (F.col("lead_days") - F.col("corrected_lead_days")) + 0.0
     return (
-        attributes.select(ARTICLE, "corrected_lead_days", each_date(calendar.live_months).alias("month_start"))
+        attributes.select(
+            ARTICLE, "corrected_lead_days", each_date(calendar.live_months).alias("month_start")
+        )
         .join(observed, key, "left")
         .join(rates, key, "left")
         .withColumn("lead_days", F.coalesce(latest, "corrected_lead_days").cast("int"))
@@ -75,7 +79,9 @@ def consolidate_orders(purchases: DataFrame, rules: PolicyRules) -> DataFrame:
     lines_before = (F.col("position") - F.col("opened_at")) % rules.order_max_lines
     same_order = Window.partitionBy("supplier_id", F.col("position") - lines_before).orderBy("position")
     gathered = lookup(numbered, _open_orders(pooled, rules), ["supplier_id", "order_date"]).select(
-        *pooled.columns, F.first(F.struct(*line)).over(same_order).alias("first"), lines_before.alias("before")
+        *pooled.columns,
+        F.first(F.struct(*line)).over(same_order).alias("first"),
+        lines_before.alias("before"),
     )
     single = purchases.where(stands_alone).select(*pooled.columns, F.struct(*line), F.lit(0))
     return gathered.union(single).select(
@@ -94,7 +100,9 @@ def _open_orders(lines: DataFrame, rules: PolicyRules) -> DataFrame:
 
     def state(opened_at, opened_on, day_opened_at, next_position) -> Column:
         fields = [F.lit(value) for value in (opened_at, opened_on, day_opened_at, next_position)]
-        return F.struct(fields).cast("struct<opened_at: long, opened_on: date, day_opened_at: long, next: long>")
+        return F.struct(fields).cast(
+            "struct<opened_at: long, opened_on: date, day_opened_at: long, next: long>"
+        )
 
     def step(last: Column, day: Column) -> Column:
         continues = F.datediff(day["order_date"], last["opened_on"]) <= rules.order_span_days
@@ -111,5 +119,9 @@ def _open_orders(lines: DataFrame, rules: PolicyRules) -> DataFrame:
         .agg(in_order("order_date", "count").alias("days"))
         .withColumn("states", scan("days", state(1, None, 1, 1), step))
         .select("supplier_id", "states", F.posexplode("days").alias("position", "day"))
-        .select("supplier_id", "day.order_date", F.get("states", F.col("position") + 1)["day_opened_at"].alias("opened_at"))
+        .select(
+            "supplier_id",
+            "day.order_date",
+            F.get("states", F.col("position") + 1)["day_opened_at"].alias("opened_at"),
+        )
     )

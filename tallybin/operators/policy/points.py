@@ -33,7 +33,9 @@ def _visible_share(notice_days: str) -> Column:
     return (1 - F.col("unscheduled_share")) * F.least(lead, notice_days) / at_least(lead, 1.0)
 
 
-def reorder_points(forecasts: DataFrame, parameters: DataFrame, losses: DataFrame, rules: PolicyRules) -> DataFrame:
+def reorder_points(
+    forecasts: DataFrame, parameters: DataFrame, losses: DataFrame, rules: PolicyRules
+) -> DataFrame:
     """`POINT_COLUMNS` for every forward forecast, unrounded, with its `forecast` and `horizon_days`.
 
     `parameters` has each article's attributes, policy inputs and `error_sd`. The safety factor `k` is the
@@ -41,7 +43,9 @@ def reorder_points(forecasts: DataFrame, parameters: DataFrame, losses: DataFram
     without the demand of visible jobs, for comparing with stock from which those jobs are already deducted.
     """
     rate, lead, visible = daily_rate(), F.col("corrected_lead_days"), _visible_share("booked_days")
-    forecast_variance = F.col("error_sd") ** 2 * lead / (7 * F.col("h")) * at_least(1 - visible, rules.min_exposed_share)
+    forecast_variance = F.col("error_sd") ** 2 * lead / (7 * F.col("h")) * at_least(
+        1 - visible, rules.min_exposed_share
+    )
     sigma = F.sqrt(forecast_variance + (rate * F.col("lead_sd")) ** 2)
 
     # One row per ABC class.
@@ -74,7 +78,9 @@ def steady_schedule(points: DataFrame, rules: PolicyRules) -> DataFrame:
     """
 
     def state(figures: Mapping[str, Column], is_held: bool) -> Column:
-        return F.struct(*[figures[name].alias(name) for name in PUBLISHED_DECIMALS], F.lit(is_held).alias("is_held"))
+        return F.struct(
+            *[figures[name].alias(name) for name in PUBLISHED_DECIMALS], F.lit(is_held).alias("is_held")
+        )
 
     def step(applied: Column, new: Column) -> Column:
         in_force = applied["reorder_point"]
@@ -89,7 +95,13 @@ def steady_schedule(points: DataFrame, rules: PolicyRules) -> DataFrame:
         .withColumn("states", scan("weeks", nothing_yet, step))
         .select(ARTICLE, "states", F.posexplode("weeks").alias("position", "week"))
         .withColumn("applied", F.get("states", F.col("position") + 1))
-        .select(ARTICLE, "week.origin", "week.horizon_days", F.bround("week.forecast", 3).alias("forecast"), "applied.*")
+        .select(
+            ARTICLE,
+            "week.origin",
+            "week.horizon_days",
+            F.bround("week.forecast", 3).alias("forecast"),
+            "applied.*",
+        )
     )
 
 
@@ -97,7 +109,9 @@ def rule_schedule(rows: DataFrame, inputs: DataFrame, calendar: Calendar, rules:
     """The monthly policy without a model, from `forecast_rows`: last year's rate and a textbook buffer."""
     rate, lead = F.col("s52") / 364, F.col("corrected_lead_days")
     demand, horizon_days = rate * lead, 7 * F.col("h")
-    safety = value_for("abc", rules.rule_factors) * F.sqrt(at_least(demand, 1.0) + (rate * F.col("lead_sd")) ** 2)
+    safety = value_for("abc", rules.rule_factors) * F.sqrt(
+        at_least(demand, 1.0) + (rate * F.col("lead_sd")) ** 2
+    )
     return (
         rows.where(F.col("t").isin([calendar.week_index(origin) for origin in calendar.retrain_origins]))
         .join(inputs, ARTICLE)

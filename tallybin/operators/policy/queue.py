@@ -107,7 +107,11 @@ def item_details(
     }
     fixed = union_all(rows.select("item_number", F.lit(fix).alias("fix")) for fix, rows in fixes.items())
     in_listed_order = F.array_intersect(texts(fixes), F.collect_set("fix"))
-    flags = with_article(fixed.distinct(), records).groupBy(ARTICLE).agg(F.array_join(in_listed_order, "; ").alias("flags"))
+    flags = (
+        with_article(fixed.distinct(), records)
+        .groupBy(ARTICLE)
+        .agg(F.array_join(in_listed_order, "; ").alias("flags"))
+    )
 
     chosen = (
         with_canonical_supplier(primary, aliases)
@@ -122,22 +126,29 @@ def item_details(
 def weekly_flows(
     postings: DataFrame, purchases: DataFrame, records: DataFrame, calendar: Calendar, rules: PolicyRules
 ) -> DataFrame:
-    """Per article and forward origin: the stock `change` since the origin before, and the units `on_order`."""
+    """Per article and forward origin: the stock `change` since the one before, and the units `on_order`."""
 
     def is_awaited(origin: Column) -> Column:
         is_recent = F.datediff(origin, "order_date").between(0, rules.on_order_days)
         return is_recent & or_else(F.col("received_date") > origin, True)
 
-    moved = postings.select("item_number", next_origin("txn_date", calendar).alias("origin"), erp.on_hand_change().alias("change"))
-    ordered = purchases.where(
-        F.col("status").isin("OPEN", "CLOSED")
-        & (F.col("order_date") >= calendar.go_live - timedelta(rules.on_order_days))
-    ).select("item_number", each_date(calendar.forward_origins, is_awaited).alias("origin"), F.col("qty_ordered").alias("on_order"))
+    moved = postings.select(
+        "item_number", next_origin("txn_date", calendar).alias("origin"), erp.on_hand_change().alias("change")
+    )
+    earliest = calendar.go_live - timedelta(rules.on_order_days)
+    placed = purchases.where(F.col("status").isin("OPEN", "CLOSED") & (F.col("order_date") >= earliest))
+    ordered = placed.select(
+        "item_number",
+        each_date(calendar.forward_origins, is_awaited).alias("origin"),
+        F.col("qty_ordered").alias("on_order"),
+    )
     per_record = sum_by(union_all([moved, ordered]), ["item_number", "origin"], "change", "on_order")
     return with_article(per_record, records).drop("item_number")
 
 
-def queue_history(schedule: DataFrame, flows: DataFrame, allocations: DataFrame, rules: PolicyRules) -> DataFrame:
+def queue_history(
+    schedule: DataFrame, flows: DataFrame, allocations: DataFrame, rules: PolicyRules
+) -> DataFrame:
     """How many articles had each status in an average week of each month, rebuilt as of every origin."""
     # An article and origin has one schedule entry at most, so summing also picks out its figures.
     amounts = ("change", "on_order", "allocated", "level", "forecast", "horizon_days")
@@ -154,5 +165,9 @@ def queue_history(schedule: DataFrame, flows: DataFrame, allocations: DataFrame,
             *[F.count_if(F.col("week_status") == status).alias(status) for status in QUEUE_STATUSES],
         )
     )
-    per_status = labelled_rows("status string, item_weeks bigint", {status: F.col(status) for status in QUEUE_STATUSES})
-    return months.select("period", per_status, "origins").withColumn("mean_items", F.col("item_weeks") / F.col("origins"))
+    per_status = labelled_rows(
+        "status string, item_weeks bigint", {status: F.col(status) for status in QUEUE_STATUSES}
+    )
+    return months.select("period", per_status, "origins").withColumn(
+        "mean_items", F.col("item_weeks") / F.col("origins")
+    )

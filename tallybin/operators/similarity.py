@@ -59,7 +59,9 @@ def _subsets(sets: DataFrame, threshold: float, block: Sequence[str]) -> DataFra
     )
 
 
-def _short_matches(probes: DataFrame, holders: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
+def _short_matches(
+    probes: DataFrame, holders: DataFrame, threshold: float, block: Sequence[str]
+) -> DataFrame:
     """A row per shared subset. The largest `similarity` among a pair's rows is the pair's true one."""
     wanted = (
         _subsets(probes, threshold, block)
@@ -111,7 +113,9 @@ def _long_matches(probes: DataFrame, catalog: DataFrame, threshold: float, block
     )
 
 
-def _rarest_tokens(probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
+def _rarest_tokens(
+    probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str]
+) -> DataFrame:
     """The tokens of each set that can be the rarest one it shares with a match.
 
     `tokens_left` counts the token and the commoner ones, which is the most that such a match can share.

@@ -47,7 +47,9 @@ def last_count(*fields: Column | str, where: Column | None = None) -> Column:
     return F.max(count if where is None else F.when(where, count))
 
 
-def month_end_balances(ledger: DataFrame, counts: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def month_end_balances(
+    ledger: DataFrame, counts: DataFrame, records: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Every live record's balance and latest count at each month end."""
 
     def month(day: str) -> Column:
@@ -108,7 +110,7 @@ def reconcile_counts(counts: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def stock_unit_balance(ledger: DataFrame, records: DataFrame) -> DataFrame:
-    """Each record's balance as booked, and restated with receipts in another unit converted to stock units."""
+    """Each record's balance as booked, and with receipts in another unit converted to stock units."""
     receipt_uom = F.when(erp.is_type("RECEIPT"), F.col("uom")).alias("receipt_uom")
     per_unit = ledger.groupBy("item_number", receipt_uom).agg(
         F.sum(erp.balance_change()).alias("change"), F.count("*").alias("postings")

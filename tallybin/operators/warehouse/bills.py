@@ -105,7 +105,9 @@ def _explode(jobs: DataFrame, bills: DataFrame, period: Column | str, qty: str,
     per_product = jobs.groupBy(period, "product_number").agg(
         F.sum(qty).alias("builds"), F.count("*").alias("job_count")
     )
-    needs = per_product.join(bills, "product_number").withColumn(name, F.col("builds") * F.col("qty_per_unit"))
+    needs = per_product.join(bills, "product_number").withColumn(
+        name, F.col("builds") * F.col("qty_per_unit")
+    )
     return sum_by(needs, [ARTICLE, per_product.columns[0]], name, "job_count")
 
 
@@ -116,12 +118,14 @@ def component_demand(jobs: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def job_allocations(jobs: DataFrame, bills: DataFrame, days: list) -> DataFrame:
-    """On each of `days`, given as `origin`, the units of each article that unfinished jobs have `allocated`."""
+    """On each of `days`, given as `origin`, the units of each article `allocated` to unfinished jobs."""
     on_floor = jobs.withColumn("origin", each_date(days, erp.is_on_floor))
     return _explode(on_floor, bills, "origin", "qty_ordered", "allocated")
 
 
-def visible_requirements(jobs: DataFrame, bills: DataFrame, leads: DataFrame, calendar: Calendar) -> DataFrame:
+def visible_requirements(
+    jobs: DataFrame, bills: DataFrame, leads: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Per article and origin, the need of jobs that are known by then and due within its lead time."""
 
     def is_known_and_ahead(origin: Column) -> Column:
@@ -131,7 +135,11 @@ def visible_requirements(jobs: DataFrame, bills: DataFrame, leads: DataFrame, ca
     ahead = (
         jobs.withColumn("origin", each_date(calendar.forward_origins, is_known_and_ahead))
         .groupBy("product_number", "origin", F.datediff("due_date", "origin").alias("days_ahead"))
-        .agg(F.sum("qty_ordered").alias("booked"), F.sum(released).alias("released"), F.count("*").alias("jobs"))
+        .agg(
+            F.sum("qty_ordered").alias("booked"),
+            F.sum(released).alias("released"),
+            F.count("*").alias("jobs"),
+        )
     )
     needs = lookup(bills, leads.select(ARTICLE, "corrected_lead_days"), ARTICLE, "inner")
     return (
@@ -166,10 +174,14 @@ def backflush_gap(jobs: DataFrame, full: DataFrame, recorded: DataFrame, calenda
 
 def off_bill_issues(ledger: DataFrame, jobs: DataFrame, bills: DataFrame, records: DataFrame) -> DataFrame:
     """Usage charged to a job whose product does not call for that article."""
-    usage = ledger.where(erp.is_usage() & F.isnotnull("job_id")).select("txn_id", "item_number", "job_id", "txn_date", "qty")
+    usage = ledger.where(erp.is_usage() & F.isnotnull("job_id")).select(
+        "txn_id", "item_number", "job_id", "txn_date", "qty"
+    )
     products = jobs.select(F.col("order_id").alias("job_id"), "product_number")
     charged = materialize(lookup(usage, products, "job_id", "inner"))
     pair = ["item_number", "product_number"]
     used = with_article(charged.select(pair).distinct(), records, skewed=True)
     uncalled_for = used.join(bills, ["product_number", ARTICLE], "left_anti").select(pair)
-    return lookup(charged, uncalled_for, pair, "left_semi").select("txn_id", "item_number", "job_id", "product_number", "txn_date", "qty")
+    return lookup(charged, uncalled_for, pair, "left_semi").select(
+        "txn_id", "item_number", "job_id", "product_number", "txn_date", "qty"
+    )

@@ -26,7 +26,7 @@ ABC_COLUMNS = (
 def with_demand_pattern(
     articles: DataFrame, demand: DataFrame, calendar: Calendar, rules: ClassRules
 ) -> DataFrame:
-    """Add `annual_units` and the pattern: how rare demand is (`adi`), how uneven (`cv2`), and its `segment`."""
+    """Add `annual_units`, how rare demand is (`adi`), how uneven (`cv2`), and the `segment` that follows."""
     units = F.col("true_units")
     size = F.when(units > 0, units)
     last_year = (calendar.month_start(calendar.month_count - 12), calendar.as_of)
@@ -76,7 +76,7 @@ def with_abc_class(articles: DataFrame, rules: ClassRules) -> DataFrame:
 
 
 def with_corrected_lead(articles: DataFrame, lead_times: DataFrame) -> DataFrame:
-    """Add `corrected_lead_days`: from the surviving record's receipts if there are enough, else as on file."""
+    """Add `corrected_lead_days`: from the survivor's receipts if there are enough, else as on file."""
     measured = lead_times.select(F.col("item_number").alias(ARTICLE), "recommended_days")
     lead = at_least(F.coalesce("recommended_days", "master_lead_time_days"), 0).cast("double")
     return articles.join(measured, ARTICLE, "left").withColumn("corrected_lead_days", lead)

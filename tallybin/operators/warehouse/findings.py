@@ -48,4 +48,6 @@ def target_items(log: DataFrame, kind: str, verdict: str | None = None) -> DataF
 def number_entries(entries: DataFrame) -> DataFrame:
     """Give each finding its 0-based `entry_no` among those of its kind and subject, by line."""
     ranked = with_rank(entries, ["kind", "subject"], ["line"], "place")
-    return ranked.select("kind", "subject", (F.col("place") - 1).cast("int").alias("entry_no"), "line", *FIELDS)
+    return ranked.select(
+        "kind", "subject", (F.col("place") - 1).cast("int").alias("entry_no"), "line", *FIELDS
+    )

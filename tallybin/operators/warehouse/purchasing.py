@@ -40,11 +40,13 @@ def lead_time_stats(purchases: DataFrame, records: DataFrame, rules: AuditRules)
 
 def _deliveries(purchases: DataFrame, aliases: DataFrame, *columns) -> DataFrame:
     received = purchases.where(erp.is_received() & F.isnotnull("supplier_id"))
-    return with_canonical_supplier(received.select("po_id", "supplier_id", "actual_lead_days", *columns), aliases)
+    return with_canonical_supplier(
+        received.select("po_id", "supplier_id", "actual_lead_days", *columns), aliases
+    )
 
 
 def supplier_performance(purchases: DataFrame, aliases: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Speed, punctuality, rush share and spend per supplier. A line without a promised date counts as late."""
+    """Speed, punctuality, rush share and spend per supplier. A line without a promised date is late."""
     is_on_time = (F.col("received_date") <= F.col("promised_date")).alias("is_on_time")
     levels = F.percentile("actual_lead_days", [0.5, 0.9])
     scores = (

@@ -26,7 +26,9 @@ def resolve_items(items: DataFrame, log: DataFrame) -> DataFrame:
         .agg(
             F.bool_or(F.col("kind") == "DEAD_ITEM").alias("is_dead"),
             latest("verdict", "DEAD_ITEM").alias("dead_verdict"),
-            F.when(latest("verdict", "DUPLICATE") == "MERGE", latest("target", "DUPLICATE")).alias("merge_into"),
+            F.when(latest("verdict", "DUPLICATE") == "MERGE", latest("target", "DUPLICATE")).alias(
+                "merge_into"
+            ),
             latest("amount", "UOM_FACTOR").alias("pack_factor"),
         )
     )

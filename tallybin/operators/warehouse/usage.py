@@ -58,7 +58,9 @@ def weekly_amounts(ledger: DataFrame, errors: DataFrame, records: DataFrame) ->
     return sum_by(on_live_records, [ARTICLE, "week_start"], *amounts)
 
 
-def weekly_usage(ledger: DataFrame, errors: DataFrame, unrecorded: DataFrame, records: DataFrame) -> DataFrame:
+def weekly_usage(
+    ledger: DataFrame, errors: DataFrame, unrecorded: DataFrame, records: DataFrame
+) -> DataFrame:
     """Clean `units` per article and week. Only corrections to usage postings count."""
     weeks = with_clean_units(weekly_amounts(ledger, errors, records), unrecorded, "units")
     return weeks.select(ARTICLE, "week_start", "units")
@@ -77,7 +79,7 @@ def article_demand(demand: DataFrame, records: DataFrame) -> DataFrame:
 def monthly_usage(
     ledger: DataFrame, errors: DataFrame, unrecorded: DataFrame, demand: DataFrame, records: DataFrame
 ) -> DataFrame:
-    """Usage per article and month at each tier of cleaning, beside true demand; null where a tier has no input.
+    """Usage per article and month at each tier of cleaning, beside true demand; null without input.
 
     Unlike the weekly series, the clean tier takes in quantity corrections on postings of every type.
     """
@@ -85,7 +87,9 @@ def monthly_usage(
     posted = _usage_and_deltas(ledger, errors, month_of("txn_date").alias("month_start"))
     rows = join_for_sums(union_all([posted, _true_units(demand)]), crosswalk(records), "item_number", amounts)
     on_own_record = F.when(F.col("item_number") == F.col(ARTICLE), F.col("merged_units"))
-    months = sum_by(rows.withColumn("raw_units", on_own_record), [ARTICLE, "month_start"], "raw_units", *amounts)
+    months = sum_by(
+        rows.withColumn("raw_units", on_own_record), [ARTICLE, "month_start"], "raw_units", *amounts
+    )
     return with_clean_units(months, unrecorded, "clean_units").select(
         ARTICLE, "month_start", "raw_units", "merged_units", "clean_units", "true_units"
     )

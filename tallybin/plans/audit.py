@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from tallybin.operators.audit import documents, master, postings, register, reliability, remediation, scorecards
+from tallybin.operators.audit import (
+    documents,
+    master,
+    postings,
+    register,
+    reliability,
+    remediation,
+    scorecards,
+)
 from tallybin.operators.frames import union_all
 from tallybin.operators.outcomes import valuation
 from tallybin.operators.warehouse import bills
@@ -18,11 +26,15 @@ class AuditPlan(WarehousePlan):
 
     @dataset
     def dead_records(self) -> DataFrame:
-        return master.dead_records(self.records, self.ledger, self.purchases, self.calendar, self.settings.audit)
+        return master.dead_records(
+            self.records, self.ledger, self.purchases, self.calendar, self.settings.audit
+        )
 
     @dataset
     def parameter_recommendations(self) -> DataFrame:
-        return master.recommend_parameters(self.records, self.record_usage, self.classed_articles, self.settings.audit)
+        return master.recommend_parameters(
+            self.records, self.record_usage, self.classed_articles, self.settings.audit
+        )
 
     @dataset
     def merged_records(self) -> DataFrame:
@@ -99,7 +111,9 @@ class AuditPlan(WarehousePlan):
 
     @dataset
     def backflush_gap(self) -> DataFrame:
-        return bills.backflush_gap(self.jobs, *self.gather("complete_article_bills", "article_bills"), self.calendar)
+        return bills.backflush_gap(
+            self.jobs, *self.gather("complete_article_bills", "article_bills"), self.calendar
+        )
 
     @dataset
     def cleaned_master(self) -> DataFrame:
@@ -140,7 +154,9 @@ class AuditPlan(WarehousePlan):
     def posting_trust_scorecard(self) -> DataFrame:
         return union_all(
             [
-                scorecards.spend_trust(self.purchases, self.free_text_purchases, self.review_log, self.calendar),
+                scorecards.spend_trust(
+                    self.purchases, self.free_text_purchases, self.review_log, self.calendar
+                ),
                 scorecards.on_order_trust(self.open_lines),
                 scorecards.ledger_trust(self.ledger, self.calendar),
                 scorecards.recount_trust(self.counts, self.calendar),

@@ -84,4 +84,6 @@ class Plan:
 
     def store(self, names: Iterable[str], write: Callable[[str, DataFrame], DataFrame]) -> None:
         """Write these datasets side by side, and go on from the stored tables that `write` returns."""
-        map_concurrently(self.spark, lambda name: setattr(self, name, write(name, getattr(self, name))), names)
+        map_concurrently(
+            self.spark, lambda name: setattr(self, name, write(name, getattr(self, name))), names
+        )

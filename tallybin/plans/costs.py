@@ -11,7 +11,13 @@ from tallybin.plans.base import dataset
 class CostPlan(AuditPlan):
     @dataset
     def item_cost_causes(self) -> DataFrame:
-        errors = ("merged_records", "incomplete_items", "parameter_recommendations", "lead_time_stats", "posting_errors")
+        errors = (
+            "merged_records",
+            "incomplete_items",
+            "parameter_recommendations",
+            "lead_time_stats",
+            "posting_errors",
+        )
         return valuation.with_leading_error(*self.gather("item_costs", *errors), self.review_log)
 
     @dataset
@@ -32,11 +38,15 @@ class CostPlan(AuditPlan):
 
     @dataset
     def misattributed_spend(self) -> DataFrame:
-        return costs.misattributed_spend(self.purchases, self.free_text_purchases, self.review_log, self.calendar)
+        return costs.misattributed_spend(
+            self.purchases, self.free_text_purchases, self.review_log, self.calendar
+        )
 
     @dataset
     def master_exposure(self) -> DataFrame:
-        return costs.master_exposure(*self.gather("records", "item_costs", "ledger", "purchases", "open_lines"))
+        return costs.master_exposure(
+            *self.gather("records", "item_costs", "ledger", "purchases", "open_lines")
+        )
 
     @dataset
     def posting_error_value(self) -> DataFrame:
@@ -61,7 +71,9 @@ class CostPlan(AuditPlan):
         assumptions = self.settings.costs
         return costs.cost_of_errors(
             *self.gather("expedite_costs", "redundant_purchases", "adjustment_value", "working_capital_gap"),
-            costs.excess_stock(self.ledger, self.parameter_recommendations, self.item_costs, self.calendar, assumptions),
+            costs.excess_stock(
+                self.ledger, self.parameter_recommendations, self.item_costs, self.calendar, assumptions
+            ),
             costs.count_corrections(self.counts, self.item_costs),
             assumptions,
         )

@@ -106,7 +106,9 @@ class WeeklyModelPlan(ModelPlan):
     def feature_importance(self) -> DataFrame:
         tuning, rows = self.settings.tuning, self.weekly_features
         explained = explanation.sample_rows(rows.where(in_split("test")), tuning.explained_rows, tuning.seed)
-        background = explanation.sample_rows(rows.where(in_split("train")), tuning.background_rows, tuning.seed)
+        background = explanation.sample_rows(
+            rows.where(in_split("train")), tuning.background_rows, tuning.seed
+        )
         model = self.selection.refit(self.selection.winner.kind)
         contributions = explanation.shapley_values(model, explained, background, WEEKLY_FEATURES)
         return explanation.feature_importance(contributions)

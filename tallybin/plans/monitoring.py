@@ -17,7 +17,9 @@ class MonitoringPlan(PolicyPlan):
     @dataset
     def service_kpis(self) -> DataFrame:
         classes = self.classed_articles.select(ARTICLE, "abc").join(self.criticality, ARTICLE)
-        return service.service_kpis(self.positions, self.stockout_episodes, classes, self.records, self.settings.policy)
+        return service.service_kpis(
+            self.positions, self.stockout_episodes, classes, self.records, self.settings.policy
+        )
 
     @dataset
     def forward_accuracy(self) -> DataFrame:
@@ -25,13 +27,19 @@ class MonitoringPlan(PolicyPlan):
 
     @dataset
     def drift_report(self) -> DataFrame:
-        return drift.drift_report(*self.gather("weekly_features", "weekly_forecasts"), self.calendar, self.settings.monitoring)
+        return drift.drift_report(
+            *self.gather("weekly_features", "weekly_forecasts"), self.calendar, self.settings.monitoring
+        )
 
     @dataset
     def monitoring_inputs(self) -> DataFrame:
-        return monitoring.monitoring_inputs(self.weekly_features, self.weekly_usage, self.records, self.calendar)
+        return monitoring.monitoring_inputs(
+            self.weekly_features, self.weekly_usage, self.records, self.calendar
+        )
 
     @dataset
     def model_monitoring(self) -> DataFrame:
-        evidence = self.gather("forward_accuracy", "drift_report", "service_kpis", "stockout_episodes", "jobs")
+        evidence = self.gather(
+            "forward_accuracy", "drift_report", "service_kpis", "stockout_episodes", "jobs"
+        )
         return monitoring.model_status(*evidence, self.calendar, self.settings.monitoring)

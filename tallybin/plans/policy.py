@@ -56,11 +56,15 @@ class PolicyPlan(ForecastPlan):
 
     @dataset
     def rule_schedule(self) -> DataFrame:
-        return points.rule_schedule(*self.gather("forecast_rows", "policy_inputs"), self.calendar, self.settings.policy)
+        return points.rule_schedule(
+            *self.gather("forecast_rows", "policy_inputs"), self.calendar, self.settings.policy
+        )
 
     @dataset
     def policy_churn(self) -> DataFrame:
-        return points.policy_churn({"raw": self.reorder_points, "applied": self.reorder_schedule}, self.settings.policy)
+        return points.policy_churn(
+            {"raw": self.reorder_points, "applied": self.reorder_schedule}, self.settings.policy
+        )
 
     @dataset
     def job_allocations(self) -> DataFrame:
@@ -69,7 +73,9 @@ class PolicyPlan(ForecastPlan):
     @dataset
     def queue_lines(self) -> DataFrame:
         rules = self.settings.policy
-        entries, position, allocations = self.gather("current_entries", "inventory_position", "job_allocations")
+        entries, position, allocations = self.gather(
+            "current_entries", "inventory_position", "job_allocations"
+        )
         is_recent = F.col("order_date") >= self.calendar.as_of - timedelta(rules.on_order_days)
         awaited = balances.on_order(self.purchases.where(is_recent), self.records, "on_order")
         return materialize(queue.queue_lines(entries, position, awaited, allocations, rules))
@@ -78,7 +84,12 @@ class PolicyPlan(ForecastPlan):
     def queue_item_details(self) -> DataFrame:
         return materialize(
             queue.item_details(
-                self.records, self.purchases, self.supplier_aliases, self.suppliers, self.lead_time_stats, self.review_log
+                self.records,
+                self.purchases,
+                self.supplier_aliases,
+                self.suppliers,
+                self.lead_time_stats,
+                self.review_log,
             )
         )
 

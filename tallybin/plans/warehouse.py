@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from tallybin.operators.warehouse import balances, bills, classification, corrections, purchasing, resolution, usage
+from tallybin.operators.warehouse import (
+    balances,
+    bills,
+    classification,
+    corrections,
+    purchasing,
+    resolution,
+    usage,
+)
 from tallybin.plans.base import Plan, dataset
 from tallybin.sources.storage import materialize
 

@@ -15,11 +15,9 @@ OPERATIONAL_TABLES = (
     "buyer_spreadsheet",
 )
 
-# A fixed line separator keeps carriage returns inside quoted text as they are.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -45,7 +43,7 @@ def write_extract(frame: DataFrame, folder: str, name: str) -> None:
 
 
 def read_extract(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """The typed rows of `<folder>/<name>.csv`. A wrong header, a ragged row or a misfit value fails the read."""
+    """The typed rows of `<folder>/<name>.csv`. Fails on a wrong header, a ragged row or a misfit value."""
     declared = StructType.fromDDL(schema)
 
     def checked(field: StructField) -> Column:
@@ -61,7 +59,9 @@ def misfit_values(spark: SparkSession, folder: str, name: str, schema: str) -> D
     """Every value of an extract that does not fit its type, with the first field of its row to find it by."""
     declared = StructType.fromDDL(schema)
     checks = [
-        F.when(_is_misfit(field), F.struct(F.lit(field.name).alias("column"), F.col(field.name).alias("text")))
+        F.when(
+            _is_misfit(field), F.struct(F.lit(field.name).alias("column"), F.col(field.name).alias("text"))
+        )
         for field in declared
         if field.dataType != StringType()
     ]

@@ -9,7 +9,8 @@ ENTRY_FIELDS = ("line", "target", "amount", "verdict", "event_date", "decision_d
 DOCUMENT_SCHEMA = """
     kind string,
     subjects map<string, array<struct<
-        line: int, target: string, amount: double, verdict: string, event_date: date, decision_date: date>>>"""
+        line: int, target: string, amount: double, verdict: string, event_date: date,
+        decision_date: date>>>"""
 ENTRIES_PER_DOCUMENT = 1000
 
 

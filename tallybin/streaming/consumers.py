@@ -53,7 +53,9 @@ class LedgerIngest:
         self.spark, self.known_items = items.sparkSession, items.select("item_number")
         staged = _no_postings(self.spark)
         self.ledger = MonthlyLog(self.spark, folder, "ledger", staged.schema)
-        self.quarantine = MonthlyLog(self.spark, folder, "quarantine", staged.withColumn("outcome", F.lit("")).schema)
+        self.quarantine = MonthlyLog(
+            self.spark, folder, "quarantine", staged.withColumn("outcome", F.lit("")).schema
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         faults = {"bad_type": ~erp.is_type(*REGULAR_TYPES), "unknown_item": ~F.col("is_known")}
@@ -86,7 +88,9 @@ class RecordedWeeklyUsage:
 
     def __init__(self, records: DataFrame, folder: str):
         self.records = records
-        self.table = VersionedTable(records.sparkSession, f"{folder}/weekly_usage", self.SCHEMA, self.KEY, "week_start")
+        self.table = VersionedTable(
+            records.sparkSession, f"{folder}/weekly_usage", self.SCHEMA, self.KEY, "week_start"
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         added = storage.materialize(
@@ -127,8 +131,12 @@ class StockAlerts:
                 F.max("last_txn_date").alias("last_txn_date"),
             )
 
-        postings = batch.withColumns({"balance": erp.balance_change(), "postings": F.lit(1), "last_txn_date": F.col("txn_date")})
-        added = storage.materialize(combined(postings, "item_number").join(crosswalk(self.records), "item_number"))
+        postings = batch.withColumns(
+            {"balance": erp.balance_change(), "postings": F.lit(1), "last_txn_date": F.col("txn_date")}
+        )
+        added = storage.materialize(
+            combined(postings, "item_number").join(crosswalk(self.records), "item_number")
+        )
         totals = combined(union_all([self.table.read().join(added, ARTICLE, "left_semi"), added]), ARTICLE)
         alerts = {
             "NEGATIVE": F.col("balance") < 0,
@@ -159,10 +167,16 @@ class DuplicateAlerts:
         posted_on = new.agg(F.collect_set("txn_date")).first()[0]
         days = {day + timedelta(shift) for day in posted_on for shift in (-1, 0, 1)}
         months = {day.replace(day=1) for day in days}
-        earlier = self.seen.read().where((F.col("batch") < number) & is_among("txn_month", months) & is_among("txn_date", days))
-        related = lookup(earlier.select(new.columns), new.select("fingerprint").distinct(), "fingerprint", "left_semi")
+        earlier = self.seen.read().where(
+            (F.col("batch") < number) & is_among("txn_month", months) & is_among("txn_date", days)
+        )
+        related = lookup(
+            earlier.select(new.columns), new.select("fingerprint").distinct(), "fingerprint", "left_semi"
+        )
         alerts = repeated_movements(new.union(storage.materialize(related)))
-        self.table.upsert(alerts.select("txn_id", "previous_txn_id", "item_number", "txn_date", "gap_days"), number, months)
+        self.table.upsert(
+            alerts.select("txn_id", "previous_txn_id", "item_number", "txn_date", "gap_days"), number, months
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -27,9 +27,13 @@ class CleanWeeklyUsage:
 
     def __init__(self, records: DataFrame, unrecorded: DataFrame, folder: str):
         self.records, self.unrecorded = records, unrecorded
-        self.table = VersionedTable(records.sparkSession, f"{folder}/weekly_usage", self.SCHEMA, self.KEY, "week_start")
+        self.table = VersionedTable(
+            records.sparkSession, f"{folder}/weekly_usage", self.SCHEMA, self.KEY, "week_start"
+        )
 
-    def merge(self, load: int, ledger: DataFrame, entries: DataFrame, after: date | None, through: date | None) -> None:
+    def merge(
+        self, load: int, ledger: DataFrame, entries: DataFrame, after: date | None, through: date | None
+    ) -> None:
         """Take in the postings and correction entries dated after `after`, through `through`; None is open.
 
         The whole history of a touched article is revisited, because its unrecorded usage is spread in
@@ -50,7 +54,9 @@ class CleanWeeklyUsage:
 
         # A later entry can revise or void an earlier one, so the earlier corrections are taken back out.
         revised = errors(is_known).union(errors(is_old).withColumn("usage_delta", -F.col("usage_delta")))
-        amounts = weekly_amounts(ledger.where(is_known("txn_date") & ~is_old("txn_date")), revised, self.records)
+        amounts = weekly_amounts(
+            ledger.where(is_known("txn_date") & ~is_old("txn_date")), revised, self.records
+        )
         added = materialize(amounts.where(F.isnotnull("merged_units") | (F.col("usage_delta") != 0)))
 
         stored = self.table.read().join(added, ARTICLE, "left_semi")
