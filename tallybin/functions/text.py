@@ -40,7 +40,7 @@ def description_tokens(text: Column | str) -> Column:
 
 def _canonical_token(word: Column) -> Column:
     """A number as a fraction in lowest terms; any other word as it is."""
-    whole, decimals = F.substring_index(word, ".", 1), F.rtrim(F.substring_index(word, ".", -1), F.lit("0"))
+    whole, decimals = F.substring_index(word, ".", 1), F.regexp_extract(word, r"\.([0-9]*[1-9])", 1)
     power_of_ten = F.rpad(F.lit("1"), F.length(decimals) + 1, "0")
     fraction = _lowest_terms(F.substring_index(word, "/", 1), F.substring_index(word, "/", -1))
     decimal = _lowest_terms(F.concat(F.lit("0"), whole, decimals), power_of_ten)

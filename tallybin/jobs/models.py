@@ -103,8 +103,16 @@ def weekly_demand_model(
     # One row per origin.
     retrains = plan.forward_forecasts.select("origin", "trained_on", "training_rows").distinct()
     return schedule.join(F.broadcast(retrains), "origin").select(
-        *(ARTICLE, "origin", "horizon_days", "trained_on", "training_rows"),
-        *("forecast", "safety_stock", "level", "reorder_point", "order_qty"),
+        ARTICLE,
+        "origin",
+        "horizon_days",
+        "trained_on",
+        "training_rows",
+        "forecast",
+        "safety_stock",
+        "level",
+        "reorder_point",
+        "order_qty",
     )
 
 
@@ -119,6 +127,12 @@ def model_explanation(
     """How much each feature moves the weekly model's forecasts; stored with the model's diagnostics."""
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "model_explanation")
-    diagnostics = ("learning_curve", "weekly_splits", "target_histogram", "rank_correlations")
+    diagnostics = (
+        "learning_curve",
+        "weekly_splits",
+        "split_targets",
+        "target_histogram",
+        "rank_correlations",
+    )
     plan.publish(folder, "feature_importance", *diagnostics)
     return plan.feature_importance

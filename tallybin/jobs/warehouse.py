@@ -11,8 +11,7 @@ from tallybin.sources import storage
 
 def item_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every item record with the surviving record of its article and whether it is dead; none is dropped."""
-    plan = WarehousePlan(spark, data_dir, settings)
-    return resolution.resolve_items(plan.items, plan.review_log).select(*resolution.RESOLUTION_COLUMNS)
+    return WarehousePlan(spark, data_dir, settings).described_records.select(*resolution.RESOLUTION_COLUMNS)
 
 
 def correction_log(

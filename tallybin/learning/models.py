@@ -25,6 +25,8 @@ ROW_KEY = (ARTICLE, "t")
 FORECAST_DECIMALS = 6
 SCORE_DECIMALS = 9
 
+TOO_LITTLE_HISTORY = "the history is too short: there are no rows to fit a model to"
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -74,21 +76,29 @@ class TrainingTable:
 
     `rows` needs `ROW_KEY`, `h`, `split`, `target` and the features. `fills` lists the features, each with the
     value that replaces a missing or infinite one.
+
+    Every model starts from `first_guess`, SQL for a simple forecast with its features in braces, and learns
+    what to add to that in log units. Trees cannot extrapolate, and on their own they would give the few
+    articles with by far the most usage the forecast of an ordinary busy one.
     """
 
-    def __init__(self, rows: DataFrame, fills: Mapping[str, float], tuning: Tuning):
+    def __init__(self, rows: DataFrame, fills: Mapping[str, float], tuning: Tuning, first_guess: str = "0"):
         self.rows, self.features, self.tuning = rows, tuple(fills), tuning
         inputs = {
             f"{name}_input": f"if(abs({name}) < double('inf'), double({name}), {float(fill)!r}d)"
             for name, fill in fills.items()
         }
         self._encoder = [_adding(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
+        guess = first_guess.format_map(dict(zip(fills, inputs)))
+        self._start = f"log1p(greatest({guess}, 0))"
         labelled = rows.where(F.isnotnull("target"))
+        if not (size := labelled.count()):
+            raise ValueError(TOO_LITTLE_HISTORY)
         self._encoded = checkpoint(
             PipelineModel(self._encoder)
             .transform(labelled)
-            .select(*ROW_KEY, "h", "split", "features", F.log1p("target").alias("label"))
-            .repartition(_partition_count(labelled.count()), *ROW_KEY)
+            .select(*ROW_KEY, "h", "split", "features", F.expr(f"log1p(target) - {self._start} AS label"))
+            .repartition(_partition_count(size), *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
         )
 
@@ -96,14 +106,16 @@ class TrainingTable:
         """The largest forecast to allow a model that learned from these rows."""
         largest = self.rows.where(where).agg(F.max("target")).first()[0]
         if largest is None:
-            raise ValueError("the history is too short: there are no rows to fit a model to")
+            raise ValueError(TOO_LITTLE_HISTORY)
         return self.tuning.forecast_ceiling * largest
 
     def fit(self, candidate: Candidate, where: Column, ceiling: float = math.inf) -> PipelineModel:
-        """A model of the rows that meet `where`. It adds `prediction` in log units and `model_forecast`."""
+        """A model of the rows that meet `where`. It adds `log_forecast`, and `model_forecast` in units."""
         regressor = candidate.estimator(self.tuning.seed).fit(self._encoded.where(where))
-        in_units = f"least(greatest(round(expm1(prediction), {FORECAST_DECIMALS}), 0d), double('{ceiling}'))"
-        return PipelineModel([*self._encoder, regressor, _adding({"model_forecast": in_units})])
+        in_logs = f"{self._start} + prediction"
+        in_units = f"least(greatest(round(expm1({in_logs}), {FORECAST_DECIMALS}), 0d), double('{ceiling}'))"
+        decoder = _adding({"log_forecast": in_logs, "model_forecast": in_units})
+        return PipelineModel([*self._encoder, regressor, decoder])
 
     def score(self, model: PipelineModel, where: Column) -> float | None:
         """The model's WAPE on the rows that meet `where`; None if their targets sum to 0."""

@@ -13,6 +13,7 @@ from tallybin.functions.columns import share, tally, texts, weighted_share
 from tallybin.functions.dates import month_of
 from tallybin.operators.audit.register import adjusted_to_moved, receipt_weekday_shares
 from tallybin.operators.frames import constant_rows, summarise, union_all
+from tallybin.operators.joins import lookup
 from tallybin.operators.warehouse.classification import pareto
 from tallybin.operators.warehouse.resolution import live
 from tallybin.settings import AuditRules, Calendar
@@ -73,8 +74,8 @@ class ForeignKey(Constraint):
 
     def violations(self, tables: Tables) -> DataFrame:
         known = tables(self.parent).select(F.col(self.parent_column or self.column).alias(self.column))
-        values = tables(self.table).select(self.column).dropna()
-        return values.join(known.distinct(), self.column, "left_anti")
+        rows = tables(self.table).where(F.isnotnull(self.column))
+        return lookup(rows, known.distinct(), self.column, "left_anti")
 
 
 def primary_key(table: str, column: str) -> tuple[Constraint, Constraint]:

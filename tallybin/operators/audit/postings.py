@@ -118,7 +118,7 @@ def quantity_outliers(ledger: DataFrame, rules: AuditRules) -> DataFrame:
     posted = ledger.where(erp.is_movement()).select("txn_id", *group, "qty")
     sizes = materialize(value_counts(posted.withColumn("size", F.abs("qty")), group, "size"))
     medians = quantiles_of_counts(sizes, group, {"median_qty": 0.5})
-    deviations = lookup(sizes, medians, group).withColumn(
+    deviations = lookup(sizes.withColumn("size_id", F.hash("value")), medians, group).withColumn(
         "value", F.abs(F.col("value") - F.col("median_qty"))
     )
     centred = [*group, "median_qty"]

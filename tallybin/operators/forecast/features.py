@@ -23,18 +23,29 @@ MONTHLY_FEATURES = (
     "h",
     *[f"lag_{months}" for months in LAGS],
     *[f"{measure}_{months}" for measure in ("mean", "std", "nz") for months in WINDOWS],
-    *("months_since", "mean_all", "cv_all", "trend_3_6", "ratio_1_6"),
-    *("month_no", "quarter_no", "is_quarter_start"),
-    *("std_cost", "price", "lead_days", "annual", *CODE_FEATURES),
+    "months_since",
+    "mean_all",
+    "cv_all",
+    "trend_3_6",
+    "ratio_1_6",
+    "month_no",
+    "quarter_no",
+    "is_quarter_start",
+    "std_cost",
+    "price",
+    "lead_days",
+    "annual",
+    *CODE_FEATURES,
 )
 
 YEAR_WEEKS = 52
+USAGE_FEATURES = ("s4", "s13", "s26", "s52", "nz13", "nz52", "since_nz", "cv13", "trend", "ly", "mean_all")
 SEASON_FEATURES = ("week_no", "month_no")
-WEEKLY_FEATURES = (
-    *("h", "s4", "s13", "s26", "s52", "nz13", "nz52", "since_nz", "cv13", "trend", "ly", "mean_all"),
-    *SEASON_FEATURES,
-    *ARTICLE_FEATURES,
-)
+WEEKLY_FEATURES = ("h", *USAGE_FEATURES, *SEASON_FEATURES, *ARTICLE_FEATURES)
+
+# Where a learned model starts from: the last year's rate over the horizon.
+MONTHLY_FIRST_GUESS = "{mean_12} * {h}"
+WEEKLY_FIRST_GUESS = "{s52} / 52 * {h}"
 
 DECIMALS = 9
 

@@ -43,14 +43,18 @@ def monthly_series(
     return sparse.select(*keys, F.slice(filled, 1, length).alias("units"))
 
 
-def monthly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each used article's clean monthly series, its attributes if it has any, and its horizon `h`."""
-    series = monthly_series(usage, "clean_units", calendar)
+def monthly_history(series: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each `monthly_series` with its article's attributes, if there are any, and its horizon `h`."""
     return series.join(attributes, ARTICLE, "left").withColumn("h", horizon(30))
 
 
-def weekly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each used article that has attributes, with them, its horizon `h` and the three `RUNNING_ARRAYS`.
+def weekly_history(series: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The `weekly_series` of articles that have attributes, with these and the horizon `h`."""
+    return series.join(attributes, ARTICLE).withColumn("h", horizon(7))
+
+
+def weekly_series(usage: DataFrame, calendar: Calendar) -> DataFrame:
+    """The three `RUNNING_ARRAYS` of each used article.
 
     Element t of each describes the weeks before week t: their `total` usage, how many were `active`, and
     which was the `last_active` one. Any window of the series is then a difference of two elements.
@@ -82,8 +86,6 @@ def weekly_history(usage: DataFrame, attributes: DataFrame, calendar: Calendar)
         running.groupBy(ARTICLE)
         .agg(in_order("t", "lasts", *RUNNING_ARRAYS).alias("weeks"))
         .select(ARTICLE, *map(filled, RUNNING_ARRAYS))
-        .join(attributes, ARTICLE)
-        .withColumn("h", horizon(7))
     )
 
 

@@ -15,8 +15,17 @@ from tallybin.settings import Calendar
 from tallybin.terms import ARTICLE
 
 FORECAST_COLUMNS = (
-    *(ARTICLE, "origin", "phase", "t", "h", "segment"),
-    *("method", "base_forecast", "bias_factor", "forecast", "actual"),
+    ARTICLE,
+    "origin",
+    "phase",
+    "t",
+    "h",
+    "segment",
+    "method",
+    "base_forecast",
+    "bias_factor",
+    "forecast",
+    "actual",
 )
 
 # In the order in which ties are settled.

@@ -23,7 +23,7 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     `how` is left, inner, left_semi or left_anti. A table within the session's broadcast threshold is
     broadcast. A larger one is shuffled, with the facts of every hot key cut into even pieces and the table's
-    rows for that key copied to each piece.
+    rows for that key copied to each piece. Facts are told apart by their columns other than doubles.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(table):
@@ -68,13 +68,15 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
         return facts.join(table, keys, how)
     listed = ", ".join(f"{each}L, {count}" for each, count in hot.items())
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), bucket), F.lit(1))
-    spread = facts.withColumn(SALT, F.when(pieces > 1, F.pmod(F.hash(*facts.columns), pieces)).otherwise(0))
+    # A retried task must give each row the same salt, and floating-point sums can differ between attempts.
+    exact = [name for name, kind in facts.dtypes if "double" not in kind]
+    spread = facts.withColumn(SALT, F.when(pieces > 1, F.pmod(F.hash(*exact), pieces)).otherwise(0))
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def _pieces_of_hot_buckets(facts: DataFrame, bucket: Column) -> dict[int, int]:
-    """Into how many pieces to cut each hot bucket. There are at most 1 / `HOT_SHARE` of them."""
+    """Into how many pieces, none of them hot, to cut each of the at most 1 / `HOT_SHARE` hot buckets."""
     rows, heavy = (
         facts.groupBy(bucket.alias("bucket"))
         .count()
@@ -82,6 +84,6 @@ def _pieces_of_hot_buckets(facts: DataFrame, bucket: Column) -> dict[int, int]:
         .select("rows", F.filter("buckets", lambda each: each["count"] >= HOT_SHARE * F.col("rows")))
         .first()
     )
-    all_pieces = PIECES_PER_PARTITION * _sql_conf(facts).numShufflePartitions()
+    all_pieces = max(PIECES_PER_PARTITION * _sql_conf(facts).numShufflePartitions(), 1 / HOT_SHARE)
     pieces = {each: math.ceil(all_pieces * size / rows) for each, size in heavy}
     return {each: count for each, count in sorted(pieces.items()) if count > 1}

@@ -55,7 +55,12 @@ def category_profile(patterns: DataFrame, usage: DataFrame, calendar: Calendar)
     overall = items.agg(*[value.alias(f"all_{name}") for name, value in sizes.items()])
     shares = dict(zip(("item_share", "unit_share", "value_share"), sizes))
     return with_totals(categories.join(medians, "category"), overall).select(
-        *("category", "item_count", "median_cost", "median_units", "total_units", "total_value"),
+        "category",
+        "item_count",
+        "median_cost",
+        "median_units",
+        "total_units",
+        "total_value",
         *[F.try_divide(size, f"all_{size}").alias(name) for name, size in shares.items()],
         *mix,
     )

@@ -48,8 +48,15 @@ def queue_lines(
         .fillna(0.0, ["on_hand", "on_order", "allocated"])
         .withColumn("status", _status(rules))
         .select(
-            *(ARTICLE, "status", "on_hand", "on_order", "allocated", available.alias("available")),
-            *(level, "safety_stock", "reorder_point"),
+            ARTICLE,
+            "status",
+            "on_hand",
+            "on_order",
+            "allocated",
+            available.alias("available"),
+            level,
+            "safety_stock",
+            "reorder_point",
             F.when(F.col("status") == OK, 0.0).otherwise(lot * lots_needed).alias("suggested_qty"),
             F.try_divide(F.col("on_hand") + F.col("on_order"), scheduled_rate()).alias("cover_days"),
             F.round((available - level) / at_least(level, 1.0), 9).alias("headroom"),

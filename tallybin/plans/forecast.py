@@ -6,18 +6,23 @@ from tallybin.operators.forecast import baselines, diagnostics, features, series
 from tallybin.plans.base import dataset
 from tallybin.plans.warehouse import WarehousePlan
 from tallybin.sources.storage import materialize
+from tallybin.terms import ARTICLE
 
 
 class ForecastPlan(WarehousePlan):
-    """Only the one-row-per-article histories are stored; feature rows are cheaper to derive than to read."""
+    """Only the one-row-per-article series are stored; feature rows are cheaper to derive than to read."""
 
     @dataset
     def class_codes(self) -> DataFrame:
         return materialize(features.class_codes(self.articles))
 
+    @dataset
+    def monthly_series(self) -> DataFrame:
+        return materialize(series.monthly_series(self.monthly_usage, "clean_units", self.calendar))
+
     @dataset
     def monthly_history(self) -> DataFrame:
-        return materialize(series.monthly_history(self.monthly_usage, self.item_attributes, self.calendar))
+        return series.monthly_history(*self.gather("monthly_series", "item_attributes"))
 
     @dataset
     def baseline_backtest(self) -> DataFrame:
@@ -35,9 +40,13 @@ class ForecastPlan(WarehousePlan):
     def monthly_features(self) -> DataFrame:
         return features.monthly_features(self.coded_monthly_history, self.calendar)
 
+    @dataset
+    def weekly_series(self) -> DataFrame:
+        return materialize(series.weekly_series(self.weekly_usage, self.calendar))
+
     @dataset
     def weekly_history(self) -> DataFrame:
-        return materialize(series.weekly_history(self.weekly_usage, self.item_attributes, self.calendar))
+        return series.weekly_history(*self.gather("weekly_series", "item_attributes"))
 
     @dataset
     def weekly_features(self) -> DataFrame:
@@ -53,6 +62,10 @@ class ForecastPlan(WarehousePlan):
     def weekly_splits(self) -> DataFrame:
         return diagnostics.split_summary(self.weekly_usage_features)
 
+    @dataset
+    def split_targets(self) -> DataFrame:
+        return self.weekly_usage_features.select("split", ARTICLE, "week_start", "target").dropna()
+
     @dataset
     def target_histogram(self) -> DataFrame:
         return diagnostics.target_histogram(self.weekly_usage_features)

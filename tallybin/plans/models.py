@@ -9,7 +9,13 @@ from tallybin.learning.models import TrainingTable, median_fills, with_model_for
 from tallybin.learning.retraining import walk_forward
 from tallybin.learning.selection import Selection
 from tallybin.operators.forecast import accuracy, baselines, weekly
-from tallybin.operators.forecast.features import MONTHLY_FEATURES, WEEKLY_FEATURES, in_split
+from tallybin.operators.forecast.features import (
+    MONTHLY_FEATURES,
+    MONTHLY_FIRST_GUESS,
+    WEEKLY_FEATURES,
+    WEEKLY_FIRST_GUESS,
+    in_split,
+)
 from tallybin.operators.frames import union_all
 from tallybin.plans.base import dataset
 from tallybin.plans.policy import PolicyPlan
@@ -51,14 +57,20 @@ class MonthlyModelPlan(ModelPlan):
         columns = (ARTICLE, "origin", "t", "split", "target", *MONTHLY_FEATURES)
         rows = materialize(self.monthly_features.where(~in_split("gap")).select(*columns))
         fills = median_fills(rows, MONTHLY_FEATURES, in_split("train"))
-        return TrainingTable(rows, fills, self.settings.tuning)
+        return TrainingTable(rows, fills, self.settings.tuning, MONTHLY_FIRST_GUESS)
 
     @dataset
     def model_backtest(self) -> DataFrame:
         """The test rows with the selected model's forecast, the best simple one and the naive one."""
         scored = with_model_forecast(self.selected_model, self.training_table.rows.where(in_split("test")))
         return scored.join(baselines.with_best_baseline(self.baseline_backtest), [ARTICLE, "origin"]).select(
-            *(ARTICLE, "origin", "segment", "abc", "naive", "actual", "baseline"),
+            ARTICLE,
+            "origin",
+            "segment",
+            "abc",
+            "naive",
+            "actual",
+            "baseline",
             F.lit(self.selection.winner.kind).alias("model_kind"),
             F.col("model_forecast").alias("forecast"),
         )
@@ -69,7 +81,8 @@ class WeeklyModelPlan(ModelPlan):
 
     @dataset
     def training_table(self) -> TrainingTable:
-        return TrainingTable(self.weekly_features, dict.fromkeys(WEEKLY_FEATURES, 0.0), self.settings.tuning)
+        fills = dict.fromkeys(WEEKLY_FEATURES, 0.0)
+        return TrainingTable(self.weekly_features, fills, self.settings.tuning, WEEKLY_FIRST_GUESS)
 
     @dataset
     def rows_to_forecast(self) -> DataFrame:
@@ -95,7 +108,11 @@ class WeeklyModelPlan(ModelPlan):
     def model_backtest(self) -> DataFrame:
         """The test rows with the model's forecast, as made and corrected, beside two simple forecasts."""
         return weekly.with_corrected_model(self.held_out_forecasts).select(
-            *(ARTICLE, "origin", "segment", "abc", "actual"),
+            ARTICLE,
+            "origin",
+            "segment",
+            "abc",
+            "actual",
             F.col("ma4").alias("naive"),
             F.col("base_forecast").alias("baseline"),
             F.col("forecast").alias("corrected_forecast"),

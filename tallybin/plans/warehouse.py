@@ -16,9 +16,14 @@ from tallybin.sources.storage import materialize
 
 
 class WarehousePlan(Plan):
+    @dataset
+    def described_records(self) -> DataFrame:
+        return resolution.resolve_items(self.items, self.review_log)
+
     @dataset
     def records(self) -> DataFrame:
-        return materialize(resolution.resolve_items(self.items, self.review_log))
+        """Read by nearly everything, so stored, and without the long texts that only matching needs."""
+        return materialize(self.described_records.drop("description"))
 
     @dataset
     def articles(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,5 +33,7 @@ def start_session(name: str = "tallybin", conf: Mapping[str, str] | None = None)
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """`action` of every item, in order. The Spark jobs overlap and stay in the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [future.result() for future in futures]

@@ -8,12 +8,18 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -47,7 +53,9 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that is removed again when the application ends."""
+    """A new folder that is removed with the enclosing `scratch_scope`, or else when the application ends."""
+    if parent := _scope_folder.get():
+        return f"{parent}/{uuid.uuid4().hex}"
     folder = new_folder(spark, "scratch")
     files, location = _locate(spark, folder)
     files.mkdirs(location)
@@ -55,6 +63,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables made inside. DataFrames built on them are then of no more use."""
+    folder = new_folder(spark, "scratch")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table and continue from there."""
     return write_table(frame, scratch_folder(frame.sparkSession), "rows")
@@ -85,6 +106,13 @@ def write_by_month(postings: DataFrame, folder: str, name: str) -> DataFrame:
     return write_partitioned(monthly, folder, name, "txn_month").drop("txn_month")
 
 
+def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str], **options) -> DataFrame:
+    """The Parquet files in any number of folders, including none."""
+    if paths:
+        return spark.read.schema(schema).options(**options).parquet(*paths)
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of a folder; none if it does not exist."""
     files, location = _locate(spark, folder)

@@ -47,7 +47,7 @@ class VersionedTable:
         listing = self._listing()
         wanted = listing if months is None else listing.keys() & {f"month={month}" for month in months}
         paths = [f"{self.folder}/{listing[part]}/{part}" for part in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return storage.read_folders(self.spark, self.schema, paths)
 
     def upsert(self, rows: DataFrame, version: int, months: Collection[date] | None = None) -> None:
         """Insert `rows`, replacing those with the same key. A version that is already in is skipped.

@@ -1,7 +1,8 @@
 """Tables that follow the posting stream. Each has `apply(batch, number)` for `feed.follow`, and `read()`."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tallybin.terms import ARTICLE, REGULAR_TYPES
 
 
 def _no_postings(spark: SparkSession) -> DataFrame:
-    return stage_ledger(spark.read.schema(SCHEMAS["inventory_transactions"]).parquet())
+    return stage_ledger(spark.createDataFrame([], SCHEMAS["inventory_transactions"]))
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,16 @@ class MonthlyLog:
         writer = placed.hint("rebalance", "txn_month").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/{self.name}", mode="overwrite", partitionBy=["txn_month", "batch"])
 
-    def read(self) -> DataFrame:
-        path = f"{self.folder}/{self.name}"
-        reader = self.spark.read.schema(f"{self.schema.toNullable().toDDL()}, txn_month date, batch bigint")
-        return reader.parquet(path) if storage.list_names(self.spark, path) else reader.parquet()
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
+        """The stored rows with their `txn_month` and `batch`, of the given months only if any are named."""
+        base = f"{self.folder}/{self.name}"
+        parts = set(storage.list_names(self.spark, base))
+        if months is not None:
+            parts &= {f"txn_month={month}" for month in months}
+        schema = f"{self.schema.toNullable().toDDL()}, txn_month date, batch bigint"
+        return storage.read_folders(
+            self.spark, schema, [f"{base}/{part}" for part in sorted(parts)], basePath=base
+        )
 
 
 class LedgerIngest:
@@ -167,9 +174,7 @@ class DuplicateAlerts:
         posted_on = new.agg(F.collect_set("txn_date")).first()[0]
         days = {day + timedelta(shift) for day in posted_on for shift in (-1, 0, 1)}
         months = {day.replace(day=1) for day in days}
-        earlier = self.seen.read().where(
-            (F.col("batch") < number) & is_among("txn_month", months) & is_among("txn_date", days)
-        )
+        earlier = self.seen.read(months).where((F.col("batch") < number) & is_among("txn_date", days))
         related = lookup(
             earlier.select(new.columns), new.select("fingerprint").distinct(), "fingerprint", "left_semi"
         )

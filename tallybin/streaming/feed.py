@@ -5,10 +5,10 @@ The consumers therefore keep their state in the tables that they maintain. Spark
 a stable number, and consumers use it to make a repeated batch harmless.
 """
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybin.operators.warehouse.staging import stage_ledger
@@ -17,6 +17,8 @@ from tallybin.sources.schemas import SCHEMAS
 
 Consumer = Callable[[DataFrame, int], None]
 
+IDS_PER_CUT = 30
+
 
 def follow(
     spark: SparkSession,
@@ -30,27 +32,54 @@ def follow(
 
     With an `interval` such as "1 minute" the query keeps running; without, it ends when the inbox is drained.
     """
-    reader = spark.readStream.schema(SCHEMAS["inventory_transactions"])
+
+    def consume_and_tidy(batch: DataFrame, number: int) -> None:
+        with storage.scratch_scope(spark):
+            consume(batch, number)
+
+    reader = spark.readStream.schema(SCHEMAS["inventory_transactions"]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = stage_ledger(reader.parquet(inbox)).writeStream.foreachBatch(consume)
+    writer = stage_ledger(reader.parquet(inbox)).writeStream.foreachBatch(consume_and_tidy)
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.start(checkpointLocation=progress_folder)
 
 
 def replay(postings: DataFrame, folder: str, consume: Consumer, batches: int = 3) -> None:
-    """Backfill a consumer from a stored ledger, split by order of entry, using a `folder` that is new to it.
+    """Backfill a consumer from a stored ledger, in order of entry, using a `folder` that is new to it.
 
     The stream is stopped before the last batch and resumed from its checkpoint. Afterwards `follow` can go on
     from `<folder>/inbox` and `<folder>/progress`.
     """
     spark = postings.sparkSession
-    files_per_batch = math.ceil(postings.rdd.getNumPartitions() / batches) or 1
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    postings.repartitionByRange(batches * files_per_batch, "txn_id").write.parquet(pending)
-    files = storage.list_names(spark, pending)
+    postings.withColumn("delivery", _delivery(postings, batches)).write.parquet(
+        pending, partitionBy="delivery"
+    )
+    deliveries = sorted(int(name.removeprefix("delivery=")) for name in storage.list_names(spark, pending))
     storage.make_folder(spark, inbox)
-    for delivery in (files[:-files_per_batch], files[-files_per_batch:]):
-        for name in delivery:
-            storage.move(spark, f"{pending}/{name}", f"{inbox}/{name}")
-        follow(spark, inbox, f"{folder}/progress", consume, files_per_batch).awaitTermination()
+    for sitting in (deliveries[:-1], deliveries[-1:]):
+        query = follow(spark, inbox, f"{folder}/progress", consume, interval="0 seconds")
+        try:
+            for number in sitting:
+                storage.move(spark, f"{pending}/delivery={number}", f"{inbox}/backfill-{number}")
+                _await_inbox(query)
+        finally:
+            query.stop()
+
+
+def _await_inbox(query: StreamingQuery) -> None:
+    """Wait until all that is in the inbox now has been consumed.
+
+    The first wait can be ended by a look at the inbox that began before the last delivery; the second cannot.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def _delivery(postings: DataFrame, batches: int) -> Column:
+    """Which of `batches` runs of `txn_id` a posting is in. Cuts drawn from a sample make them about equal."""
+    drawn = postings.select("txn_id").orderBy(F.xxhash64("txn_id")).limit(IDS_PER_CUT * batches)
+    ids = sorted(row.txn_id for row in drawn.collect())
+    cuts = {ids[len(ids) * part // batches] for part in range(1, batches)} if ids else set()
+    return sum(((F.col("txn_id") >= cut).cast("int") for cut in sorted(cuts)), F.lit(0))

@@ -29,18 +29,20 @@ def test_error_measures_and_ties_between_methods(spark):
     assert tuple(row) == (pytest.approx(0.275), pytest.approx(-0.025), "z")
 
 
-def twin_histories(spark, history, period: str, value: str, periods: list, fork: int):
+def twin_usage(spark, period: str, value: str, periods: list, fork: int):
     """Two articles that are alike in everything until the period `fork`, and differ from then on."""
     chance = random.Random(3)
     rows = []
     for t, start in enumerate(periods):
         units = chance.choice([0, 0, 2.5, 9])
         rows += [("A", start, units), ("B", start, units + 100 * (t >= fork))]
-    usage = frame(spark, f"{ARTICLE} string, {period} date, {value} double", rows)
+    return frame(spark, f"{ARTICLE} string, {period} date, {value} double", rows)
+
+
+@pytest.fixture(scope="module")
+def twins(spark):
     attributes = frame(spark, ATTRIBUTES, [(name, 1, "MISC", "smooth", "A", 60, 10) for name in "AB"])
-    return features.with_article_features(
-        history(usage, attributes, CALENDAR), features.class_codes(attributes)
-    )
+    return features.with_article_features(attributes, features.class_codes(attributes))
 
 
 def assert_blind_from(fork: int, table, names):
@@ -51,15 +53,17 @@ def assert_blind_from(fork: int, table, names):
     assert fork in differing("target")
 
 
-def test_weekly_features_see_nothing_from_their_origin_on(spark):
+def test_weekly_features_see_nothing_from_their_origin_on(spark, twins):
     weeks = [CALENDAR.first_monday + timedelta(weeks=t) for t in range(CALENDAR.week_count)]
-    history = twin_histories(spark, series.weekly_history, "week_start", "units", weeks, fork=120)
+    usage = twin_usage(spark, "week_start", "units", weeks, fork=120)
+    history = series.weekly_history(series.weekly_series(usage, CALENDAR), twins)
     assert_blind_from(120, features.weekly_features(history, CALENDAR), features.WEEKLY_FEATURES)
 
 
-def test_monthly_features_see_nothing_from_their_origin_on(spark):
+def test_monthly_features_see_nothing_from_their_origin_on(spark, twins):
     months = [CALENDAR.month_start(t) for t in range(CALENDAR.month_count)]
-    history = twin_histories(spark, series.monthly_history, "month_start", "clean_units", months, fork=30)
+    usage = twin_usage(spark, "month_start", "used", months, fork=30)
+    history = series.monthly_history(series.monthly_series(usage, "used", CALENDAR), twins)
     assert_blind_from(30, features.monthly_features(history, CALENDAR), features.MONTHLY_FEATURES)
 
 

@@ -104,8 +104,8 @@ def test_contributions_add_up_and_a_constant_feature_has_none(planted, selection
     explained = explanation.sample_rows(planted.where(in_split("test")), 20, seed=1)
     background = explanation.sample_rows(planted.where(in_split("train")), 5, seed=1)
     contributions = explanation.shapley_values(model, explained, background, FEATURES)
-    base = model.transform(background).agg(F.avg("prediction")).first()[0]
-    expected = {row[ARTICLE]: row.prediction - base for row in model.transform(explained).collect()}
+    base = model.transform(background).agg(F.avg("log_forecast")).first()[0]
+    expected = {row[ARTICLE]: row.log_forecast - base for row in model.transform(explained).collect()}
     assert dict(contributions.groupBy(ARTICLE).sum("contribution").collect()) == pytest.approx(expected)
     importance = {row.feature: row for row in explanation.feature_importance(contributions).collect()}
     assert (importance["signal"].importance_rank, importance["constant"].importance) == (1, 0)

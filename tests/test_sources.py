@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallybin.jobs.loading import load_extracts
 from tallybin.operators.audit.checks import profile_columns
 from tallybin.operators.warehouse.findings import all_findings
+from tallybin.session import map_concurrently
 from tallybin.sources import extracts, findings_json, storage
 from tallybin.sources.schemas import SchemaMismatch, check_schemas
 from tallybin.sources.versioned import VersionedTable
@@ -147,6 +149,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_from_any_thread_and_no_others(spark):
+    def scratch_file(size: int) -> Path:
+        return Path(urlparse(storage.materialize(spark.range(size)).inputFiles()[0]).path)
+
+    before = scratch_file(1)
+    with storage.scratch_scope(spark):
+        inside = map_concurrently(spark, scratch_file, [1, 2])
+        assert all(path.exists() for path in inside)
+    assert before.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
