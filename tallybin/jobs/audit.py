@@ -63,7 +63,7 @@ def duplicate_postings(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Quantities that look keyed at the wrong magnitude, judged by the item's own median and spread."""
+    """Quantities that look keyed at the wrong magnitude, going by the item's own median and spread."""
     return postings.quantity_outliers(AuditPlan(spark, data_dir, settings).ledger, settings.audit)
 
 

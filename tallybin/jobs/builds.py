@@ -14,7 +14,7 @@ from tallybin.plans.audit import AuditPlan
 from tallybin.plans.monitoring import MonitoringPlan
 from tallybin.settings import DEFAULTS, Settings
 from tallybin.sources import storage
-from tallybin.sources.schemas import check_schemas
+from tallybin.sources.tables import check_schemas
 
 CORE_SOURCES = (
     "inventory_transactions",

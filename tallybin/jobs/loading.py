@@ -1,6 +1,6 @@
 """Getting data in and out: CSV extracts, nested findings and the exported marts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +13,35 @@ from tallybin.plans.warehouse import WarehousePlan
 from tallybin.session import map_concurrently
 from tallybin.settings import DEFAULTS, Settings
 from tallybin.sources import extracts, findings_json, storage
-from tallybin.sources.schemas import SCHEMAS, read_table
+from tallybin.sources.schemas import SCHEMAS
+from tallybin.sources.tables import read_table
 from tallybin.terms import ARTICLE
 
 
 def load_extracts(
-    spark: SparkSession,
-    extract_dir: str,
-    staging_dir: str,
-    tables: Sequence[str] = extracts.OPERATIONAL_TABLES,
-) -> dict[str, DataFrame]:
-    """Load `<extract_dir>/<table>.csv` into typed staging tables, the ledger by month, and return them.
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV extracts into typed staging tables, the ledger by month, and profile every column.
 
     If any value does not fit its type, all such values are listed in `misfits` and nothing is replaced.
+    Other jobs accept the staging folder as their data folder.
     """
-    misfits = union_all(extracts.misfit_values(spark, extract_dir, table, SCHEMAS[table]) for table in tables)
-    if example := storage.write_table(misfits, staging_dir, "misfits").first():
-        raise extracts.MisfitValues(f"see {staging_dir}/misfits, for example {example.asDict()}")
+    tables = [table for table in SCHEMAS if storage.exists(spark, f"{data_dir}/{table}.csv")]
+    if not tables:
+        raise FileNotFoundError(f"{data_dir} holds no <table>.csv of a known table")
+    folder = storage.output_folder(spark, out_dir, "staging")
+    misfits = union_all(extracts.misfit_values(spark, data_dir, table, SCHEMAS[table]) for table in tables)
+    if example := storage.write_table(misfits, folder, "misfits").first():
+        raise extracts.MisfitValues(f"see {folder}/misfits, for example {example.asDict()}")
 
     def load(table: str) -> DataFrame:
-        staged = staging.stage(table, extracts.read_extract(spark, extract_dir, table, SCHEMAS[table]))
+        staged = staging.stage(table, extracts.read_extract(spark, data_dir, table, SCHEMAS[table]))
         write = storage.write_by_month if table == "inventory_transactions" else storage.write_table
-        return write(staged, staging_dir, table)
+        return checks.profile_columns(write(staged, folder, table)).select(
+            F.lit(table).alias("table_name"), "*"
+        )
 
-    return dict(zip(tables, map_concurrently(spark, load, tables)))
+    return union_all(map_concurrently(spark, load, tables))
 
 
 def extract_load(
@@ -49,11 +54,7 @@ def extract_load(
         extracts.write_extract(read_table(spark, data_dir, table), f"{folder}/extracts", table)
 
     map_concurrently(spark, export, extracts.OPERATIONAL_TABLES)
-    staged = load_extracts(spark, f"{folder}/extracts", f"{folder}/staging")
-    return union_all(
-        checks.profile_columns(rows).select(F.lit(table).alias("table_name"), "*")
-        for table, rows in staged.items()
-    )
+    return load_extracts(spark, f"{folder}/extracts", settings, f"{folder}/staging")
 
 
 def extract_range_checks(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybin.functions.dates import month_of
-from tallybin.operators.outcomes import profiles, service
+from tallybin.operators.outcomes import operations, profiles, service
 from tallybin.operators.warehouse import purchasing
 from tallybin.plans.audit import AuditPlan
 from tallybin.plans.monitoring import MonitoringPlan
@@ -13,7 +13,19 @@ from tallybin.settings import DEFAULTS, Settings
 
 def stockout_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of days on which an item was short, and the data error behind it."""
-    return MonitoringPlan(spark, data_dir, settings).stockout_episodes
+    return WarehousePlan(spark, data_dir, settings).stockout_episodes
+
+
+def shortage_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The year's shortages by the data error behind them: how many, how long, and the jobs that they held."""
+    plan = AuditPlan(spark, data_dir, settings)
+    inputs = plan.gather("stockout_episodes", "jobs", "complete_article_bills", "records")
+    return operations.shortage_impact(*inputs, plan.calendar)
+
+
+def job_delay_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Monthly jobs held for material and finished late, which shows whether buying by forecast has helped."""
+    return operations.job_delay_kpis(WarehousePlan(spark, data_dir, settings).jobs)
 
 
 def service_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,9 +49,8 @@ def purchasing_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def scenario_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Service and stock since go-live under each other scenario, beside what really happened."""
     plan = AuditPlan(spark, data_dir, settings)
-    episodes = service.stockout_episodes(plan.positions)
     return service.compare_scenarios(
-        plan.positions, episodes, plan.item_costs, plan.items, plan.calendar, settings.costs
+        plan.positions, plan.stockout_episodes, plan.item_costs, plan.items, plan.calendar, settings.costs
     )
 
 

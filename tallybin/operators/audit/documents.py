@@ -49,6 +49,7 @@ def batched_receipts(purchases: DataFrame, log: DataFrame) -> DataFrame:
 
 def open_lines(purchases: DataFrame, calendar: Calendar, rules: AuditRules) -> DataFrame:
     """Open purchase lines. One that was already old when the cleanup ended is a phantom and should close."""
+    is_old = F.col("order_date") < calendar.cleanup_end - timedelta(rules.phantom_age_days)
     return purchases.where(erp.is_open()).select(
         F.lit("PO").alias("document_type"),
         F.col("po_id").alias("document_id"),
@@ -57,9 +58,7 @@ def open_lines(purchases: DataFrame, calendar: Calendar, rules: AuditRules) -> D
         erp.outstanding_qty().alias("open_qty"),
         (at_least(erp.outstanding_qty(), 0.0) * F.col("unit_price")).alias("open_value"),
         F.lit(True).alias("is_flagged"),
-        (F.col("order_date") < calendar.cleanup_end - timedelta(rules.phantom_age_days)).alias(
-            "should_close"
-        ),
+        is_old.alias("should_close"),
     )
 
 

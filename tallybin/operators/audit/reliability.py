@@ -1,5 +1,6 @@
 """How far each stock balance can be trusted, before the cleanup, at its end and today."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallybin.functions import erp
 from tallybin.functions.columns import at_least, first_match, or_else, total
-from tallybin.functions.dates import within
-from tallybin.operators.frames import by_dimension, labelled_rows, sum_by
+from tallybin.functions.dates import each_date, within
+from tallybin.operators.frames import by_dimension, summarise
 from tallybin.operators.joins import lookup
 from tallybin.operators.warehouse.balances import last_count
 from tallybin.operators.warehouse.findings import findings
@@ -27,6 +28,28 @@ def duplicate_mentions(log: DataFrame) -> DataFrame:
     )
 
 
+def _postings_through(
+    days: Sequence[date], ledger: DataFrame, calendar: Calendar, rules: AuditRules
+) -> DataFrame:
+    """Per item number and day, its `balance` and recent `write_offs`. The cleanup's end resets that count."""
+
+    def measures(day: date) -> tuple[Column, Column]:
+        since = calendar.cleanup_end if day >= calendar.cleanup_end else day - timedelta(rules.chronic_days)
+        write_offs = F.count_if(erp.is_write_off() & within("txn_date", (since, day)))
+        return total(erp.balance_change(), F.col("txn_date") <= day), write_offs
+
+    schema = "as_of date, balance double, write_offs bigint"
+    return summarise(ledger, schema, {day: measures(day) for day in days}, by=["item_number"])
+
+
+def _counts_through(days: Sequence[date], counts: DataFrame) -> DataFrame:
+    """Per item number and day, the `count_date` and `error` of its latest count."""
+    error = erp.count_error().alias("error")
+    latest = {day: last_count(error, where=F.col("count_date") <= day) for day in days}
+    rows = {day: (count["count_date"], count["error"]) for day, count in latest.items()}
+    return summarise(counts, "as_of date, count_date date, error double", rows, by=["item_number"])
+
+
 def balance_reliability(
     records: DataFrame,
     ledger: DataFrame,
@@ -42,77 +65,48 @@ def balance_reliability(
     A known fault makes a balance unreliable; only a recent count that matched the book makes it reliable.
     After the cleanup a retired record has no row of its own, and its stock counts under the survivor.
     """
-    days = {"before": calendar.cleanup_start, "after": calendar.cleanup_end, "today": calendar.as_of}
-
-    def write_off_period(day: date) -> tuple[date, date]:
-        return (
-            (day - timedelta(rules.chronic_days) if day < calendar.cleanup_end else calendar.cleanup_end), day
-        )
-
-    posted = ledger.groupBy("item_number").agg(
-        *[
-            total(erp.balance_change(), F.col("txn_date") <= day).alias(f"balance_{at}")
-            for at, day in days.items()
-        ],
-        *[
-            F.count_if(erp.is_write_off() & within("txn_date", write_off_period(day))).alias(
-                f"write_offs_{at}"
-            )
-            for at, day in days.items()
-        ],
-    )
-    error = erp.count_error().alias("error")
-    counted = counts.groupBy("item_number").agg(
-        *[
-            last_count(error, where=F.col("count_date") <= day).alias(f"count_{at}")
-            for at, day in days.items()
-        ]
-    )
+    days = (calendar.cleanup_start, calendar.cleanup_end, calendar.as_of)
+    afterwards = F.col("as_of") > calendar.cleanup_start
     factors = findings(log, "UOM_FACTOR", "item_number")
-    evidence = materialize(
+    conversions = factors.groupBy("item_number").agg(F.min("decision_date").alias("converted_on"))
+
+    is_split = F.isnotnull("any_merged") & ~(afterwards & F.col("any_merged"))
+    is_converted = afterwards & or_else(F.col("converted_on") <= F.col("as_of"), False)
+    is_chronic = F.col("write_offs") >= rules.chronic_write_offs
+    is_recent = F.datediff("as_of", "count_date") <= rules.recent_count_days
+    classes = {
+        "unreliable": is_split | (erp.has_uom_mismatch() & ~is_converted) | is_chronic,
+        "reliable": is_recent & (F.col("error") < rules.count_tolerance),
+    }
+    classed = materialize(
         live(records)
-        .select("item_number", ARTICLE, "is_survivor", erp.has_uom_mismatch().alias("uom_mismatch"))
-        .join(posted, "item_number", "left")
-        .join(counted, "item_number", "left")
         .join(duplicate_mentions(log), "item_number", "left")
-        .join(
-            factors.groupBy("item_number").agg(F.min("decision_date").alias("converted_on")),
+        .join(conversions, "item_number", "left")
+        .join(costs, "item_number", "left")
+        .withColumn("as_of", each_date(days))
+        .join(_postings_through(days, ledger, calendar, rules), ["item_number", "as_of"], "left")
+        .join(_counts_through(days, counts), ["item_number", "as_of"], "left")
+        .select(
             "item_number",
-            "left",
+            ARTICLE,
+            "as_of",
+            "balance",
+            "unit_cost",
+            F.when(afterwards, F.col(ARTICLE)).otherwise(F.col("item_number")).alias("owner"),
+            first_match(classes, "uncertain").alias("reliability"),
+            first_match({"large variance": is_recent}, "no recent count").alias("doubt"),
         )
-        .join(costs, "item_number", "left")
-    )
-    pooled = sum_by(evidence, [ARTICLE], "balance_after", "balance_today").toDF(
-        ARTICLE, "pooled_after", "pooled_today"
     )
 
-    def standing(at: str, day: date) -> tuple[Column, Column, Column]:
-        if at == "before":
-            balance, has_bad_record = (
-                F.col("balance_before"), F.isnotnull("any_merged") | F.col("uom_mismatch")
-            )
-        else:
-            is_unconverted = F.col("uom_mismatch") & or_else(F.col("converted_on") > day, True)
-            balance, has_bad_record = F.col(f"pooled_{at}"), ~F.col("any_merged") | is_unconverted
-        count = F.col(f"count_{at}")
-        is_recent = count["count_date"] >= day - timedelta(rules.recent_count_days)
-        classes = {
-            "unreliable": has_bad_record | (F.col(f"write_offs_{at}") >= rules.chronic_write_offs),
-            "reliable": is_recent & (count["error"] < rules.count_tolerance),
-        }
-        doubt = first_match({"large variance": is_recent}, "no recent count")
-        return first_match(classes, "uncertain"), at_least(balance, 0.0) * F.col("unit_cost"), doubt
-
-    dated = labelled_rows(
-        "as_of date, reliability string, stock_value double, doubt string",
-        {day: standing(at, day) for at, day in days.items()},
-    )
-    return (
-        lookup(evidence, pooled.join(abc.select(ARTICLE, "abc"), ARTICLE, "left"), ARTICLE)
-        .select("item_number", "is_survivor", dated, or_else("abc", "C").alias("abc"))
-        .where(F.col("is_survivor") | (F.col("as_of") == calendar.cleanup_start))
-        .withColumn("doubt", F.when(F.col("reliability") == "uncertain", F.col("doubt")))
-        .drop("is_survivor")
+    stock = classed.groupBy("owner", "as_of").agg(at_least(F.sum("balance"), 0.0).alias("stock"))
+    owners = classed.where(F.col("owner") == F.col("item_number")).join(stock, ["owner", "as_of"])
+    return lookup(owners, abc.select(ARTICLE, "abc"), ARTICLE).select(
+        "item_number",
+        "as_of",
+        "reliability",
+        (F.col("stock") * F.col("unit_cost")).alias("stock_value"),
+        or_else("abc", "C").alias("abc"),
+        F.when(F.col("reliability") == "uncertain", F.col("doubt")).alias("doubt"),
     )
 
 

@@ -1,5 +1,7 @@
 """Training tables: a row per article and origin `t`, with features of the past and a lead-time target."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,5 +186,10 @@ def weekly_features(history: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def is_known_by(origin: date, calendar: Calendar) -> Column:
+    """Whether all weeks of a weekly row's target had ended when the week of `origin` began."""
+    return F.col("t") + F.col("h") <= calendar.week_index(origin)
+
+
 def in_split(*splits: str) -> Column:
     return F.col("split").isin(*splits)

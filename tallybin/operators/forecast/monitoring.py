@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import at_least, first_match, is_finite
-from tallybin.functions.dates import month_of, week_origin, week_start, within
+from tallybin.functions.dates import month_of, week_origin, within
 from tallybin.operators.forecast.accuracy import bias, wape
-from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split
+from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split, is_known_by
 from tallybin.operators.forecast.weekly import forward, held_out
 from tallybin.operators.frames import with_totals
+from tallybin.operators.warehouse.resolution import survivors
 from tallybin.settings import Calendar, MonitoringRules
 from tallybin.sources.storage import materialize
 from tallybin.terms import ACTUAL_SCENARIO, ARTICLE
@@ -72,50 +73,36 @@ def monitoring_inputs(
     """Per live month, what its retrain could learn from and whether its inputs look sound."""
     has_gap = ~is_finite(F.expr(" + ".join(WEEKLY_FEATURES)))
     trained = features.where(in_split("train")).select(ARTICLE, F.lit(True).alias("was_trained")).distinct()
-    is_defaulted = F.isnull("standard_cost") | F.isnull("item_class")
     scored = (
         features.where(F.col("t") >= calendar.go_live_week)
         .groupBy(month_of(week_origin("t", calendar)).alias("period"), ARTICLE)
-        .agg(F.min("t").alias("t"), F.count("*").alias("rows"), F.count_if(has_gap).alias("gaps"))
+        .agg(F.count("*").alias("rows"), F.count_if(has_gap).alias("gaps"))
         .join(trained, ARTICLE, "left")
-        .join(
-            records.select(F.col("item_number").alias(ARTICLE), is_defaulted.alias("is_defaulted")), ARTICLE
-        )
+        .join(survivors(records), ARTICLE)
         .groupBy("period")
         .agg(
-            F.min("t").alias("t"),
             F.count("*").alias("items_scored"),
             F.count_if(F.isnull("was_trained")).alias("unseen_items"),
-            F.count_if("is_defaulted").alias("defaulted_items"),
+            F.count_if(F.isnull("standard_cost") | F.isnull("item_class")).alias("defaulted_items"),
             (F.sum("gaps") / F.sum("rows")).alias("null_feature_share"),
         )
     )
+    known_rows = {day: F.count_if(is_known_by(day, calendar)) for day in calendar.retrain_origins}
+    retrains = summarise(features, "trained_on date, training_rows bigint", known_rows).withColumns(
+        {"period": month_of("trained_on"), "history_through": F.date_sub(F.trunc("trained_on", "week"), 7)}
+    )
     posted = usage.groupBy(month_of("week_start").alias("period")).agg(
         F.count("*").alias("usage_rows"),
         F.count_if(F.col("units") < 0).alias("negative_rows"),
         F.max("units").alias("peak"),
     )
-    usual_peak = usage.where(F.col("week_start") < calendar.report_period[0]).agg(
-        F.max("units").alias("usual_peak")
-    )
-
-    # One count per week of the calendar: the targets that are complete at its start.
-    closing = features.where(F.isnotnull("target")).groupBy((F.col("t") + F.col("h")).alias("week")).count()
-    closed = closing.agg(F.collect_list(F.struct("week", "count")).alias("closed"))
-    known = F.filter("closed", lambda each: each["week"] <= F.col("t"))
-
-    months = scored.join(posted, "period", "left").fillna(0, ["usage_rows", "negative_rows"])
-    return with_totals(with_totals(months, usual_peak), closed).select(
-        "period",
-        week_origin("t", calendar).alias("trained_on"),
-        F.aggregate(known, F.lit(0).cast("long"), lambda rows, each: rows + each["count"]).alias(
-            "training_rows"
-        ),
-        week_start(F.col("t") - 1, calendar).alias("history_through"),
-        *scored.columns[2:],
-        "usage_rows",
-        "negative_rows",
-        (F.col("peak") / at_least("usual_peak", 1.0)).alias("peak_ratio"),
+    earlier = usage.where(F.col("week_start") < calendar.report_period[0])
+    months = retrains.join(scored, "period").join(posted, "period", "left")
+    return (
+        with_totals(months, earlier.agg(F.max("units").alias("usual_peak")))
+        .fillna(0, ["usage_rows", "negative_rows"])
+        .withColumn("peak_ratio", F.col("peak") / at_least("usual_peak", 1.0))
+        .drop("peak", "usual_peak")
     )
 
 
@@ -172,6 +159,7 @@ def model_status(
         F.col("forecast_drifted"),
         F.col("drifted_features") > rules.max_drifted_features,
     )
+    has_drifted = sum(sign.cast("int") for sign in signs) >= 2
     business_suffers = (
         (F.col("fill_gap") > rules.max_fill_gap)
         | (F.col("stockouts") > F.col("usual_stockouts"))
@@ -179,15 +167,13 @@ def model_status(
     )
     statuses = {
         "RETRAIN": matured & (F.col("is_much_worse") | F.col("is_biased")),
-        "INVESTIGATE": (matured & F.col("is_worse"))
-        | business_suffers
-        | (sum(sign.cast("int") for sign in signs) >= 2),
+        "INVESTIGATE": (matured & F.col("is_worse")) | business_suffers | has_drifted,
     }
     status = first_match(statuses, "HEALTHY").alias("status")
-    judged = materialize(
+    classed = materialize(
         months.select("period", matured, "drifted_features", "fill_gap", "stockouts", "held_jobs", status)
     )
 
     must_retrain = F.max_by("status", F.when(matured, F.col("period"))) == "RETRAIN"
     verdict = F.when(must_retrain, "RETRAIN").otherwise(F.max_by("status", "period"))
-    return with_totals(judged, judged.agg(verdict.alias("verdict")))
+    return with_totals(classed, classed.agg(verdict.alias("verdict")))

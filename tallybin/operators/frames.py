@@ -58,9 +58,12 @@ def constant_rows(spark: SparkSession, schema: str, rows: Mapping) -> DataFrame:
     return spark.range(1, numPartitions=1).select(labelled_rows(schema, rows))
 
 
-def summarise(frame: DataFrame, schema: str, rows: Mapping) -> DataFrame:
-    """Like `labelled_rows` where the values are aggregates. One pass; every label appears, rows or not."""
-    return frame.agg(_row_array(schema, rows).alias("rows")).select(F.inline("rows"))
+def summarise(frame: DataFrame, schema: str, rows: Mapping, by: Sequence[str] = ()) -> DataFrame:
+    """Like `labelled_rows` where the values are aggregates, of all rows or per value of the columns `by`.
+
+    It takes one pass, and every label appears whether or not any row counts towards it.
+    """
+    return frame.groupBy(*by).agg(_row_array(schema, rows).alias("rows")).select(*by, F.inline("rows"))
 
 
 def _row_array(schema: str, rows: Mapping) -> Column:

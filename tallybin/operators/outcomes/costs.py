@@ -10,7 +10,7 @@ from tallybin.functions import erp
 from tallybin.functions.columns import at_least, first_match, or_else, tally, texts, total
 from tallybin.functions.dates import within
 from tallybin.operators.frames import sum_by, summarise, union_all, with_total_row
-from tallybin.operators.joins import lookup, with_flag
+from tallybin.operators.joins import join_for_sums, lookup, with_flag
 from tallybin.operators.outcomes.valuation import NO_CAUSE
 from tallybin.operators.warehouse.balances import balance_changes, balances, with_balance_as_of
 from tallybin.operators.warehouse.corrections import is_kind
@@ -30,8 +30,10 @@ def expedite_costs(
     days = positions.where(
         (F.col("scenario") == ACTUAL_SCENARIO) & within("position_date", calendar.report_period)
     )
-    causes = days.select("item_number", "position_date", erp.shortage_cause()).toDF(
-        ARTICLE, "order_date", "cause"
+    causes = days.select(
+        F.col("item_number").alias(ARTICLE),
+        F.col("position_date").alias("order_date"),
+        erp.shortage_cause().alias("cause"),
     )
     traced = (
         with_article(sum_by(lines, ["item_number", "order_date"], *amounts), records)
@@ -98,12 +100,9 @@ def redundant_purchases(
     That stock is the article's balance less the record's own, so records are never paired with each other.
     """
     members = materialize(merged.select("item_number", ARTICLE))
-    daily = sum_by(
-        lookup(balance_changes(ledger), members, "item_number", "inner"),
-        [*members.columns, "txn_date"],
-        "change",
-    )
-    changes = materialize(daily.where(F.col("txn_date") <= calendar.report_period[1]))
+    posted = balance_changes(ledger.where(F.col("txn_date") <= calendar.report_period[1]))
+    of_members = join_for_sums(posted, members, "item_number", ["change"])
+    changes = materialize(sum_by(of_members, [*members.columns, "txn_date"], "change"))
 
     shown = ("po_id", "line", "item_number", "order_date", "qty_ordered")
     regular = purchases.where(~F.col("is_rush") & within("order_date", calendar.report_period))
@@ -233,61 +232,6 @@ def posting_error_value(
     )
 
 
-def operational_impact(
-    jobs: DataFrame,
-    components: DataFrame,
-    purchases: DataFrame,
-    episodes: DataFrame,
-    lead_times: DataFrame,
-    recommendations: DataFrame,
-    calendar: Calendar,
-) -> DataFrame:
-    """The year's held and late jobs, shortages, and the jobs and orders that were planned on stale figures.
-
-    `components` lists each `product_number` with its direct `component_item`, billed or omitted.
-    """
-    schema, year = "metric string, metric_value double", calendar.report_period
-    stale_parts = lead_times.where("is_stale").select(F.col("item_number").alias("component_item"))
-    stale_products = lookup(components, stale_parts, "component_item", "left_semi").select("product_number")
-    is_held, is_late = F.col("delay_days") > 0, F.col("completed_date") > F.col("due_date")
-    of_jobs = {
-        "jobs": F.count("*"),
-        "held_jobs": F.count_if(is_held),
-        "held_days": total("delay_days", is_held),
-        "held_days_median": or_else(F.median(F.when(is_held, F.col("delay_days"))), 0.0),
-        "late_jobs": F.count_if(is_late),
-        "late_for_material": F.count_if(is_late & is_held),
-        "jobs_on_stale_lead": F.count_if("has_stale_part"),
-    }
-    regular = purchases.where(~F.col("is_rush") & ~F.col("is_generic_item") & within("order_date", year))
-    of_lines = {"regular_lines": total("count"), "lines_on_stale_point": total("count", F.col("is_stale"))}
-    of_shortages = {"short_items": F.count_distinct("item_number")} | {
-        f"shortages_{cause}": F.count_if(F.col("cause") == cause) for cause in (*TRACED_CAUSES, "other")
-    }
-    return union_all(
-        [
-            summarise(
-                with_flag(jobs.where(within("due_date", year)), stale_products, "has_stale_part"),
-                schema,
-                of_jobs,
-            ),
-            summarise(
-                regular.groupBy("item_number").count().join(recommendations, "item_number", "left"),
-                schema,
-                of_lines,
-            ),
-            summarise(actual_shortages(episodes, calendar), schema, of_shortages),
-        ]
-    )
-
-
-def actual_shortages(episodes: DataFrame, calendar: Calendar) -> DataFrame:
-    """The stockout episodes that really happened and began in the report year."""
-    return episodes.where(
-        (F.col("scenario") == ACTUAL_SCENARIO) & within("start_date", calendar.report_period)
-    )
-
-
 def excess_stock(
     ledger: DataFrame,
     recommendations: DataFrame,
@@ -332,14 +276,11 @@ def cost_of_errors(
 ) -> DataFrame:
     """The headline figures in one row, with what was measured kept apart from what is estimated."""
     cause = F.col("cause")
+    traced = total(F.col("freight") + F.col("premium"), cause.isin(*TRACED_CAUSES))
     net_loss = total(F.col("written_down") - F.col("written_up"), cause == "unrecorded")
     parts = union_all(
         [
-            expedites.agg(
-                total(F.col("freight") + F.col("premium"), cause.isin(*TRACED_CAUSES)).alias(
-                    "traced_expedites"
-                )
-            ),
+            expedites.agg(traced.alias("traced_expedites")),
             redundant.agg(total("line_value").alias("duplicate_purchases")),
             adjustments.agg(at_least(net_loss, 0.0).alias("unrecorded_loss")),
             capital.agg(total("net", cause == "all").alias("working_capital_net")),

@@ -184,8 +184,7 @@ def compare_scenarios(
     value, base = F.col("scenario_value"), F.col("base_value")
     # One row per measure.
     actual = figures.where(is_actual).select("measure", value.alias("base_value"))
-    change = F.when(F.col("measure") == "fill_rate", 100 * (value - base)).otherwise(
-        F.try_divide(value, base) - 1
-    )
+    in_points, relative = 100 * (value - base), F.try_divide(value, base) - 1
+    change = F.when(F.col("measure") == "fill_rate", in_points).otherwise(relative)
     compared = figures.where(~is_actual).join(F.broadcast(actual), "measure", "left")
     return compared.select("scenario", "measure", base, value, change.alias("change"))

@@ -52,7 +52,7 @@ def rolling_lead_times(
     )
     fresh = F.when(F.col("receipts") >= min_receipts, at_least(F.rint("median_days"), 1.0))
     latest = F.last(fresh, ignorenulls=True).over(Window.partitionBy(ARTICLE).orderBy("month_start"))
-    shift = or_else("rate", 0.0) * (F.col("lead_days") - F.col("corrected_lead_days")) + 0.0
+    shift = or_else("rate", 0.0) * (F.col("lead_days") - F.col("corrected_lead_days"))
     return (
         attributes.select(
             ARTICLE, "corrected_lead_days", each_date(calendar.live_months).alias("month_start")
@@ -96,7 +96,11 @@ def consolidate_orders(purchases: DataFrame, rules: PolicyRules) -> DataFrame:
 
 
 def _open_orders(lines: DataFrame, rules: PolicyRules) -> DataFrame:
-    """Per supplier and day, `opened_at`: the position from which that day's lines fill up whole orders."""
+    """Per supplier and day, `opened_at`: the position from which that day's lines fill up whole orders.
+
+    The state after a day is where and when its last order opened, where its first order opened, and the
+    position that the next line will have.
+    """
 
     def state(opened_at, opened_on, day_opened_at, next_position) -> Column:
         fields = [F.lit(value) for value in (opened_at, opened_on, day_opened_at, next_position)]

@@ -160,9 +160,8 @@ def backflush_gap(jobs: DataFrame, full: DataFrame, recorded: DataFrame, calenda
     both = full.join(on_file, ["product_number", ARTICLE], "left")
     built = jobs.where(erp.is_built()).select("order_id", "product_number", "qty_completed", "completed_date")
     required = F.col("qty_completed") * F.col("qty_per_unit")
-    posted = F.when(F.col("completed_date") > calendar.cleanup_end, required).otherwise(
-        F.col("qty_completed") * or_else("recorded_per_unit", 0.0)
-    )
+    by_old_bill = F.col("qty_completed") * or_else("recorded_per_unit", 0.0)
+    posted = F.when(F.col("completed_date") > calendar.cleanup_end, required).otherwise(by_old_bill)
     return lookup(built, both, "product_number", "inner").select(
         "order_id",
         ARTICLE,

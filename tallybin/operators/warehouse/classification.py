@@ -29,7 +29,10 @@ def with_demand_pattern(
     """Add `annual_units`, how rare demand is (`adi`), how uneven (`cv2`), and the `segment` that follows."""
     units = F.col("true_units")
     size = F.when(units > 0, units)
-    last_year = (calendar.month_start(calendar.month_count - 12), calendar.as_of)
+    last_month = calendar.month_count - 1 - rules.withheld_months
+    last_year = (calendar.month_start(last_month - 11), calendar.month_start(last_month))
+    if rules.withheld_months:
+        demand = demand.where(F.col("month_start") <= last_year[1])
     months = sum_by(demand, [ARTICLE, "month_start"], "true_units")
     profile = months.groupBy(ARTICLE).agg(
         F.count(size).cast("int").alias("nonzero_months"),

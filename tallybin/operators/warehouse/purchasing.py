@@ -11,7 +11,7 @@ from tallybin.functions import erp
 from tallybin.functions.columns import at_least, or_else, share, total
 from tallybin.functions.dates import month_of
 from tallybin.operators.joins import lookup
-from tallybin.operators.ordering import quantiles_of_counts, value_counts
+from tallybin.operators.ordering import quantiles
 from tallybin.operators.warehouse.resolution import with_canonical_supplier
 from tallybin.settings import AuditRules
 
@@ -83,9 +83,7 @@ def approximate_leads(purchases: DataFrame, aliases: DataFrame) -> DataFrame:
 def rush_lines(purchases: DataFrame) -> DataFrame:
     """Rush lines with their `premium`: what they cost above the item's median price on regular orders."""
     rushed = purchases.where("is_rush")
-    prices = value_counts(purchases.where(~F.col("is_rush")), ["item_number"], "unit_price")
-    needed = prices.join(rushed.select("item_number").distinct(), "item_number", "left_semi")
-    usual = quantiles_of_counts(needed, ["item_number"], {"usual_price": 0.5})
+    usual = quantiles(purchases.where(~F.col("is_rush")), ["item_number"], "unit_price", {"usual_price": 0.5})
     premium = F.col("qty_ordered") * at_least(F.col("unit_price") - F.col("usual_price"), 0.0)
     lines = rushed.select("po_id", "item_number", "order_date", "qty_ordered", "unit_price", "freight")
     return lookup(lines, usual, "item_number").withColumn("premium", premium)

@@ -20,15 +20,14 @@ def resolve_items(items: DataFrame, log: DataFrame) -> DataFrame:
     def latest(field: str, kind: str) -> Column:
         return F.max_by(field, F.when(F.col("kind") == kind, F.col("review_id")))
 
+    merge_into = F.when(latest("verdict", "DUPLICATE") == "MERGE", latest("target", "DUPLICATE"))
     decided = (
         log.where(F.col("kind").isin("DEAD_ITEM", "DUPLICATE", "UOM_FACTOR"))
         .groupBy(F.col("subject").alias("item_number"))
         .agg(
             F.bool_or(F.col("kind") == "DEAD_ITEM").alias("is_dead"),
             latest("verdict", "DEAD_ITEM").alias("dead_verdict"),
-            F.when(latest("verdict", "DUPLICATE") == "MERGE", latest("target", "DUPLICATE")).alias(
-                "merge_into"
-            ),
+            merge_into.alias("merge_into"),
             latest("amount", "UOM_FACTOR").alias("pack_factor"),
         )
     )

@@ -1,40 +1,26 @@
 """The staging layer: source tables under the names, and with the derived columns, that operators expect."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybin.sources.schemas import STAGED_NAMES
 from tallybin.terms import GENERIC_ITEMS
 
 
-def stage_items(items: DataFrame) -> DataFrame:
-    return items.withColumnRenamed("uom", "stock_uom")
-
-
-def stage_ledger(postings: DataFrame) -> DataFrame:
-    return postings.withColumnRenamed("type", "txn_type").withColumn("txn_week", F.trunc("txn_date", "week"))
-
-
-def stage_purchases(lines: DataFrame) -> DataFrame:
-    return lines.withColumnRenamed("rush", "is_rush").withColumns(
-        {
-            "is_generic_item": F.col("item_number").isin(*GENERIC_ITEMS),
-            "actual_lead_days": F.datediff("received_date", "order_date"),
-        }
-    )
-
-
-def stage_counts(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("count_variance", F.col("counted_qty") - F.col("system_qty"))
-
-
-STAGING_STEPS = {
-    "item_master": stage_items,
-    "inventory_transactions": stage_ledger,
-    "purchase_orders": stage_purchases,
-    "cycle_counts": stage_counts,
-}
-
-
 def stage(table: str, rows: DataFrame) -> DataFrame:
     """Stage the rows of any source table; most need nothing beyond their declared schema."""
-    return STAGING_STEPS[table](rows) if table in STAGING_STEPS else rows
+    return rows.withColumnsRenamed(STAGED_NAMES.get(table, {})).select("*", *_derived_columns(table))
+
+
+def _derived_columns(table: str) -> list[Column]:
+    match table:
+        case "inventory_transactions":
+            return [F.trunc("txn_date", "week").alias("txn_week")]
+        case "purchase_orders":
+            return [
+                F.col("item_number").isin(*GENERIC_ITEMS).alias("is_generic_item"),
+                F.datediff("received_date", "order_date").alias("actual_lead_days"),
+            ]
+        case "cycle_counts":
+            return [(F.col("counted_qty") - F.col("system_qty")).alias("count_variance")]
+    return []

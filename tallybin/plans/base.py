@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybin.operators.warehouse.staging import stage
 from tallybin.session import map_concurrently
 from tallybin.settings import DEFAULTS, Settings
-from tallybin.sources.schemas import read_table
 from tallybin.sources.storage import materialize, write_table
+from tallybin.sources.tables import read_table
 
 
 class dataset:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallybin.operators.frames import union_all
-from tallybin.operators.outcomes import costs, service, valuation
+from tallybin.operators.outcomes import costs, operations, valuation
 from tallybin.plans.audit import AuditPlan
 from tallybin.plans.base import dataset
 
@@ -56,11 +56,11 @@ class CostPlan(AuditPlan):
 
     @dataset
     def operational_impact(self) -> DataFrame:
-        return costs.operational_impact(
+        return operations.operational_impact(
             self.jobs,
             union_all([self.bills, self.bom_omissions]).select("product_number", "component_item"),
             self.purchases,
-            service.stockout_episodes(self.positions),
+            self.stockout_episodes,
             self.lead_time_stats,
             self.parameter_recommendations,
             self.calendar,

@@ -10,10 +10,6 @@ from tallybin.terms import ARTICLE
 
 
 class MonitoringPlan(PolicyPlan):
-    @dataset
-    def stockout_episodes(self) -> DataFrame:
-        return service.stockout_episodes(self.positions)
-
     @dataset
     def service_kpis(self) -> DataFrame:
         classes = self.classed_articles.select(ARTICLE, "abc").join(self.criticality, ARTICLE)

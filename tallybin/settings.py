@@ -123,12 +123,17 @@ class AuditRules:
 
 @dataclass(frozen=True)
 class ClassRules:
-    """Cut-offs of the demand patterns (Syntetos, Boylan and Croston, 2005) and of the ABC classes."""
+    """Cut-offs of the demand patterns (Syntetos, Boylan and Croston, 2005) and of the ABC classes.
+
+    Pattern, class and yearly demand are also model features. By default they reflect demand up to today,
+    which flatters a backtest; `withheld_months` leaves that many of the latest months out of them.
+    """
 
     sparse_interval: float = 1.32
     variable_cv2: float = 0.49
     a_share: float = 0.80
     b_share: float = 0.95
+    withheld_months: int = 0
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,4 @@
-"""Declared schemas of the source tables, and reading them from Parquet."""
-
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+"""Declared schemas of the source tables."""
 
 SCHEMAS = {
     "inventory_transactions": """
@@ -47,28 +42,9 @@ SCHEMAS = {
         demand double, unmet double, is_short boolean, order_suppressed boolean, inbound_overdue boolean""",
 }
 
-
-class SchemaMismatch(ValueError):
-    """A source table lacks a declared column or holds it under another type."""
-
-
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The declared columns of `<data_dir>/<table>.parquet`, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-
-
-def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> None:
-    """Fail on columns that are missing or mistyped; a declared read would return a missing one as null."""
-    problems = []
-    for table in tables:
-        found = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
-        for column in StructType.fromDDL(SCHEMAS[table]):
-            declared, actual = column.dataType.simpleString(), found.get(column.name, "missing")
-            if actual != declared:
-                problems.append(f"{table}.{column.name} is {actual}, expected {declared}")
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+# The columns that go by a clearer name from staging on.
+STAGED_NAMES = {
+    "inventory_transactions": {"type": "txn_type"},
+    "item_master": {"uom": "stock_uom"},
+    "purchase_orders": {"rush": "is_rush"},
+}

@@ -113,6 +113,11 @@ def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[
     return spark.createDataFrame([], schema).limit(0)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of a folder; none if it does not exist."""
     files, location = _locate(spark, folder)

@@ -15,16 +15,17 @@ from tallybin.operators.audit.postings import movements, repeated_movements
 from tallybin.operators.frames import sum_by, union_all
 from tallybin.operators.joins import lookup, with_flag
 from tallybin.operators.warehouse.resolution import crosswalk
-from tallybin.operators.warehouse.staging import stage_ledger
+from tallybin.operators.warehouse.staging import stage
 from tallybin.session import map_concurrently
 from tallybin.sources import storage
 from tallybin.sources.schemas import SCHEMAS
 from tallybin.sources.versioned import VersionedTable
+from tallybin.streaming.feed import LEDGER
 from tallybin.terms import ARTICLE, REGULAR_TYPES
 
 
 def _no_postings(spark: SparkSession) -> DataFrame:
-    return stage_ledger(spark.createDataFrame([], SCHEMAS["inventory_transactions"]))
+    return stage(LEDGER, spark.createDataFrame([], SCHEMAS[LEDGER]))
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybin.operators.warehouse.staging import stage_ledger
+from tallybin.operators.warehouse.staging import stage
 from tallybin.sources import storage
 from tallybin.sources.schemas import SCHEMAS
 
 Consumer = Callable[[DataFrame, int], None]
 
+LEDGER = "inventory_transactions"
 IDS_PER_CUT = 30
 
 
@@ -37,10 +38,10 @@ def follow(
         with storage.scratch_scope(spark):
             consume(batch, number)
 
-    reader = spark.readStream.schema(SCHEMAS["inventory_transactions"]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[LEDGER]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = stage_ledger(reader.parquet(inbox)).writeStream.foreachBatch(consume_and_tidy)
+    writer = stage(LEDGER, reader.parquet(inbox)).writeStream.foreachBatch(consume_and_tidy)
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.start(checkpointLocation=progress_folder)
 

@@ -13,7 +13,7 @@ from tallybin.operators.audit.checks import profile_columns
 from tallybin.operators.warehouse.findings import all_findings
 from tallybin.session import map_concurrently
 from tallybin.sources import extracts, findings_json, storage
-from tallybin.sources.schemas import SchemaMismatch, check_schemas
+from tallybin.sources.tables import SchemaMismatch, check_schemas
 from tallybin.sources.versioned import VersionedTable
 from tests.support import day, frame, review_log, tuples
 
@@ -64,10 +64,10 @@ def write_bill(folder: Path, *lines: str, ending: str = "\n") -> None:
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_misfit_values_are_listed_and_the_earlier_load_is_kept(spark, tmp_path, ending):
     def load():
-        return load_extracts(spark, str(tmp_path), str(tmp_path / "staging"), ["bill_of_materials"])
+        return load_extracts(spark, str(tmp_path), out_dir=str(tmp_path / "staging"))
 
     write_bill(tmp_path, "P,X,2,EA,2025-01-01", ending=ending)
-    assert tuples(load()["bill_of_materials"]) == [("P", "X", 2, "EA", day("2025-01-01"))]
+    load()
 
     write_bill(tmp_path, "P1,X,two,EA,2025-02-30", "P2,X,NaN,EA,2025", "P3,X,3,,", ending=ending)
     with pytest.raises(extracts.MisfitValues):
@@ -79,7 +79,8 @@ def test_misfit_values_are_listed_and_the_earlier_load_is_kept(spark, tmp_path,
         ("P2", "2025"),
         ("P2", "NaN"),
     ]
-    assert spark.read.parquet(str(tmp_path / "staging/bill_of_materials")).count() == 1
+    kept = spark.read.parquet(str(tmp_path / "staging/bill_of_materials"))
+    assert tuples(kept) == [("P", "X", 2, "EA", day("2025-01-01"))]
 
 
 def test_profile_counts_code_points_and_covers_empty_columns(spark):

@@ -13,7 +13,7 @@ from tallybin.operators.warehouse.corrections import standing_corrections
 from tallybin.plans.base import Plan
 from tallybin.settings import DEFAULTS
 from tallybin.sources.extracts import OPERATIONAL_TABLES
-from tests.support import assert_same_rows, tuples
+from tests.support import JOBS, assert_same_rows, tuples
 
 
 def document(path) -> dict:
@@ -44,6 +44,12 @@ def test_staging_holds_exactly_what_was_extracted_and_the_profile_describes_it(s
     assert not profile
 
 
+@pytest.mark.parametrize("form", ["extracts", "staging"])
+@pytest.mark.parametrize("job", ["order_consolidation", "count_reconciliation"])
+def test_jobs_also_run_on_csv_extracts_and_on_the_staging_folder(spark, runs, sql, form, job):
+    assert_same_rows(JOBS[job](spark, str(runs.output("extract_load") / form)).toArrow(), sql[job])
+
+
 def test_range_checks_record_passes_and_row_counts(runs, sql):
     summary = document(runs.output("extract_range_checks") / "summary.json")
     assert summary["passed"] == sql["extract_range_checks"]["status"].to_pylist().count("PASS")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybin.operators.audit import checks, master, postings
 from tallybin.operators.warehouse import balances, bills, classification, corrections, purchasing, usage
 from tallybin.operators.warehouse.resolution import resolve_items
-from tallybin.settings import DEFAULTS
+from tallybin.settings import DEFAULTS, ClassRules
 from tallybin.terms import ARTICLE, CORRECTION_TEXTS
 from tests.support import day, frame, review_log, staged, tuples
 
@@ -116,6 +116,20 @@ def test_demand_patterns(spark):
     assert dict(tuples(patterns, ARTICLE, "segment")) == {name: name.split()[0] for name in series}
 
 
+def test_withheld_months_play_no_part_in_pattern_or_yearly_demand(spark):
+    rows = [("A", CALENDAR.month_start(t), 10 if t < 36 else 1000) for t in range(42)]
+    demand = frame(spark, f"{ARTICLE} string, month_start date, true_units double", rows)
+
+    def profile(rules: ClassRules) -> list[tuple]:
+        patterns = classification.with_demand_pattern(
+            demand.select(ARTICLE).distinct(), demand, CALENDAR, rules
+        )
+        return tuples(patterns, "segment", "annual_units")
+
+    assert profile(ClassRules()) == [("erratic", 6060)]
+    assert profile(ClassRules(withheld_months=6)) == [("smooth", 120)]
+
+
 @pytest.mark.parametrize(
     ("values", "classes"), [((70, 20, 6, 4), "ABCC"), ((80, 15, 5), "ABC"), ((0, 0), "CC")]
 )
