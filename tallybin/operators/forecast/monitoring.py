@@ -10,7 +10,7 @@ from tallybin.functions.dates import month_of, week_origin, within
 from tallybin.operators.forecast.accuracy import bias, wape
 from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split, is_known_by
 from tallybin.operators.forecast.weekly import forward, held_out
-from tallybin.operators.frames import with_totals
+from tallybin.operators.frames import summarise, with_totals
 from tallybin.operators.warehouse.resolution import survivors
 from tallybin.settings import Calendar, MonitoringRules
 from tallybin.sources.storage import materialize
