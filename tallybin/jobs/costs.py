@@ -76,9 +76,7 @@ def cost_of_errors(
     """The headline cost of bad data. Stores a document with every breakdown and the basis of each figure."""
     plan = CostPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "cost_of_errors")
-    plan.keep(
-        "item_costs", "parameter_recommendations", "lead_time_stats", "posting_errors", "redundant_purchases"
-    )
+    plan.keep("item_costs", "parameter_recommendations", "lead_time_stats", "redundant_purchases")
     plan.keep("item_cost_causes")
     plan.keep(*BREAKDOWNS)
     plan.keep("cost_of_errors")

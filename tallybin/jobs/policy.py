@@ -85,10 +85,8 @@ def queue_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def queue_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The buyers' workload since go-live: articles due now, soon or not at all in each month's mean week."""
     plan = PolicyPlan(spark, data_dir, settings)
-    schedule, needs = plan.gather("reorder_schedule", "article_bills")
-    flows = queue.weekly_flows(
-        plan.corrected_postings, plan.purchases, plan.records, plan.calendar, settings.policy
-    )
+    schedule, needs, changes = plan.gather("reorder_schedule", "article_bills", "stock_changes")
+    flows = queue.weekly_flows(changes, plan.purchases, plan.records, plan.calendar, settings.policy)
     allocations = bills.job_allocations(plan.jobs, needs, plan.calendar.forward_origins)
     return queue.queue_history(schedule, flows, allocations, settings.policy)
 

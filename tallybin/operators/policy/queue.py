@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions import erp
 from tallybin.functions.columns import at_least, first_match, or_else, texts, value_for
 from tallybin.functions.dates import each_date, month_of, next_origin
 from tallybin.operators.audit.remediation import lines_per_supplier, usual_supplier
@@ -131,7 +130,7 @@ def item_details(
 
 
 def weekly_flows(
-    postings: DataFrame, purchases: DataFrame, records: DataFrame, calendar: Calendar, rules: PolicyRules
+    changes: DataFrame, purchases: DataFrame, records: DataFrame, calendar: Calendar, rules: PolicyRules
 ) -> DataFrame:
     """Per article and forward origin: the stock `change` since the one before, and the units `on_order`."""
 
@@ -139,9 +138,7 @@ def weekly_flows(
         is_recent = F.datediff(origin, "order_date").between(0, rules.on_order_days)
         return is_recent & or_else(F.col("received_date") > origin, True)
 
-    moved = postings.select(
-        "item_number", next_origin("txn_date", calendar).alias("origin"), erp.on_hand_change().alias("change")
-    )
+    moved = changes.select("item_number", next_origin("txn_date", calendar).alias("origin"), "change")
     earliest = calendar.go_live - timedelta(rules.on_order_days)
     placed = purchases.where(F.col("status").isin("OPEN", "CLOSED") & (F.col("order_date") >= earliest))
     ordered = placed.select(

@@ -142,14 +142,14 @@ def on_order(lines: DataFrame, records: DataFrame, name: str) -> DataFrame:
 
 def inventory_position(
     attributes: DataFrame,
-    postings: DataFrame,
+    changes: DataFrame,
     purchases: DataFrame,
     log: DataFrame,
     records: DataFrame,
     as_of: date,
 ) -> DataFrame:
-    """Stock on hand by the corrected postings, and on order by the open lines that will really arrive."""
-    held = _per_article(postings.where(F.col("txn_date") <= as_of), erp.on_hand_change(), "held", records)
+    """Stock on hand by the corrected `changes`, and on order by the open lines that will really arrive."""
+    held = _per_article(changes.where(F.col("txn_date") <= as_of), F.col("change"), "held", records)
     closed = findings(log, "PO_CLOSURE", "po_id")
     expected = purchases.where(F.col("order_date") <= as_of).join(closed, ["po_id", "line"], "left_anti")
     on_hand = at_least("held", 0.0)

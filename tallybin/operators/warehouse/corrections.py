@@ -42,9 +42,15 @@ def standing_corrections(entries: DataFrame) -> DataFrame:
     )
 
 
-def correction_log(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
+def logged_postings(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The few postings that the log names. Finding them once spares later steps a shuffle of the ledger."""
+    postings = ledger.select("txn_id", "item_number", "txn_date", "txn_type", "qty")
+    return postings.join(entries.select("txn_id").distinct(), "txn_id", "left_semi")
+
+
+def correction_log(corrections: DataFrame, logged: DataFrame) -> DataFrame:
     """The standing corrections with `is_valid`: readable, and about a posting that exists."""
-    posted = ledger.join(corrections, "txn_id", "left_semi").select("txn_id", F.lit(True).alias("is_posted"))
+    posted = logged.select("txn_id", F.lit(True).alias("is_posted"))
     is_valid = F.col("is_readable") & F.isnotnull("is_posted")
     checked = corrections.join(posted, "txn_id", "left").withColumn("is_valid", is_valid)
     return checked.drop("is_readable", "is_posted")
@@ -98,14 +104,20 @@ def correct_postings(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         ledger.join(fixes, "txn_id", "left")
         .where(~F.col("is_reversed").eqNullSafe(True))
-        .select(
-            "txn_id",
-            "txn_date",
-            "txn_week",
-            "txn_type",
-            "job_id",
-            "reason_code",
-            F.coalesce("right_item", "item_number").alias("item_number"),
-            F.coalesce(F.col("right_qty") * F.signum("qty"), "qty").alias("qty"),
-        )
+        .withColumn("item_number", F.coalesce("right_item", "item_number"))
+        .withColumn("qty", F.coalesce(F.col("right_qty") * F.signum("qty"), "qty"))
+        .select(ledger.columns)
     )
+
+
+def corrected_stock_changes(corrections: DataFrame, logged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rows whose `change` adds up, per item and date, to that of the corrected ledger.
+
+    They are the ledger as posted, the `logged_postings` taken back out, and those put in again corrected.
+    """
+
+    def changes(postings: DataFrame, sign: int) -> DataFrame:
+        return postings.select("item_number", "txn_date", (sign * erp.on_hand_change()).alias("change"))
+
+    corrected = correct_postings(corrections, logged)
+    return changes(ledger, 1).union(changes(logged, -1)).union(changes(corrected, 1))

@@ -38,21 +38,36 @@ class WarehousePlan(Plan):
     def corrections(self) -> DataFrame:
         return corrections.standing_corrections(self.correction_entries)
 
+    @dataset
+    def logged_postings(self) -> DataFrame:
+        return materialize(corrections.logged_postings(self.correction_entries, self.ledger))
+
     @dataset
     def correction_log(self) -> DataFrame:
-        return corrections.correction_log(self.corrections, self.ledger)
+        return corrections.correction_log(*self.gather("corrections", "logged_postings"))
 
     @dataset
     def posting_errors(self) -> DataFrame:
-        return corrections.posting_errors(self.corrections, self.ledger)
+        return corrections.posting_errors(*self.gather("corrections", "logged_postings"))
 
     @dataset
-    def corrected_postings(self) -> DataFrame:
-        return corrections.correct_postings(self.corrections, self.ledger)
+    def stock_changes(self) -> DataFrame:
+        return corrections.corrected_stock_changes(self.corrections, self.logged_postings, self.ledger)
 
     @dataset
     def corrected_ledger(self) -> DataFrame:
-        return resolution.with_article(self.corrected_postings, self.records, skewed=True)
+        columns = (
+            "txn_id",
+            "txn_date",
+            "txn_week",
+            "txn_type",
+            "job_id",
+            "reason_code",
+            "item_number",
+            "qty",
+        )
+        corrected = corrections.correct_postings(self.corrections, self.ledger.select(*columns))
+        return resolution.with_article(corrected, self.records, skewed=True)
 
     @dataset
     def record_usage(self) -> DataFrame:
@@ -64,13 +79,12 @@ class WarehousePlan(Plan):
 
     @dataset
     def weekly_usage(self) -> DataFrame:
-        return usage.weekly_usage(self.ledger, self.posting_errors, self.unrecorded_usage, self.records)
+        return usage.weekly_usage(*self.gather("ledger", "posting_errors", "unrecorded_usage", "records"))
 
     @dataset
     def monthly_usage(self) -> DataFrame:
-        return usage.monthly_usage(
-            self.ledger, self.posting_errors, self.unrecorded_usage, self.true_demand, self.records
-        )
+        inputs = self.gather("ledger", "posting_errors", "unrecorded_usage", "true_demand", "records")
+        return usage.monthly_usage(*inputs)
 
     @dataset
     def lead_time_stats(self) -> DataFrame:
@@ -91,14 +105,8 @@ class WarehousePlan(Plan):
 
     @dataset
     def inventory_position(self) -> DataFrame:
-        return balances.inventory_position(
-            self.item_attributes,
-            self.corrected_postings,
-            self.purchases,
-            self.review_log,
-            self.records,
-            self.calendar.as_of,
-        )
+        inputs = self.gather("item_attributes", "stock_changes", "purchases", "review_log", "records")
+        return balances.inventory_position(*inputs, self.calendar.as_of)
 
     @dataset
     def stock_unit_balance(self) -> DataFrame:

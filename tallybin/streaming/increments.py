@@ -1,5 +1,6 @@
 """The clean weekly usage table, brought up to date by dated increments instead of being rebuilt."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybin.functions.columns import or_else, total
 from tallybin.operators.frames import union_all
-from tallybin.operators.warehouse.corrections import posting_errors, standing_corrections
+from tallybin.operators.warehouse.corrections import logged_postings, posting_errors, standing_corrections
 from tallybin.operators.warehouse.usage import weekly_amounts, with_clean_units
 from tallybin.sources.storage import materialize
 from tallybin.sources.versioned import VersionedTable
@@ -48,15 +49,18 @@ class CleanWeeklyUsage:
         def is_known(day: str) -> Column:
             return F.col(day) <= through if through else F.lit(True)
 
-        def errors(is_included) -> DataFrame:
+        arrived = ledger.where(is_known("txn_date") & ~is_old("txn_date"))
+        logged = materialize(
+            logged_postings(entries.where(is_known("corrected_date")), ledger.where(is_known("txn_date")))
+        )
+
+        def errors(is_included: Callable[[str], Column]) -> DataFrame:
             corrections = standing_corrections(entries.where(is_included("corrected_date")))
-            return posting_errors(corrections, ledger.where(is_included("txn_date")))
+            return posting_errors(corrections, logged.where(is_included("txn_date")))
 
         # A later entry can revise or void an earlier one, so the earlier corrections are taken back out.
         revised = errors(is_known).union(errors(is_old).withColumn("usage_delta", -F.col("usage_delta")))
-        amounts = weekly_amounts(
-            ledger.where(is_known("txn_date") & ~is_old("txn_date")), revised, self.records
-        )
+        amounts = weekly_amounts(arrived, revised, self.records)
         added = materialize(amounts.where(F.isnotnull("merged_units") | (F.col("usage_delta") != 0)))
 
         stored = self.table.read().join(added, ARTICLE, "left_semi")
