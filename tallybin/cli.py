@@ -47,6 +47,7 @@ OPTIONS = {
     "out_dir": ("--out", "folder for the tables that the job stores"),
     "schedule_dir": ("--schedule", "a stored schedule for the queue to follow"),
     "forecasts_dir": ("--forecasts", "stored weekly forecasts to monitor"),
+    "model_dir": ("--model", "a folder written by weekly_demand_model"),
     "stop_after": ("--stop-after", "the last stage of a refresh to run"),
 }
 
@@ -89,8 +90,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = jobs[args.job]
     options = {name: getattr(args, name) for name in OPTIONS if getattr(args, name)}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{args.job} does not take {OPTIONS[name][0]}")
+    parameters = inspect.signature(job).parameters
+    for name, (flag, _) in OPTIONS.items():
+        if name in options and name not in parameters:
+            parser.error(f"{args.job} does not take {flag}")
+        if name not in options and name in parameters and parameters[name].default is inspect.Parameter.empty:
+            parser.error(f"{args.job} needs {flag}")
     settings = replace(DEFAULTS, tuning=THOROUGH_TUNING) if args.thorough else DEFAULTS
     if args.settings:
         try:

@@ -2,10 +2,14 @@
 
 from dataclasses import asdict
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybin.functions.columns import or_else, value_for
+from tallybin.functions.dates import week_origin
 from tallybin.learning import ablation
+from tallybin.learning.models import with_model_forecast
 from tallybin.operators.audit.master import merged_records
 from tallybin.operators.frames import as_records
 from tallybin.operators.policy.errors import safety_factors
@@ -19,11 +23,11 @@ from tallybin.sources.schedule_json import write_schedule
 from tallybin.terms import ARTICLE
 
 
-def _save_selected_model(plan: ModelPlan, folder: str) -> None:
-    """`PipelineModel.load` on `<folder>/model` gives a model that adds `model_forecast` to feature rows."""
-    plan.selected_model.write().overwrite().save(f"{folder}/model")
-    about = {"features": plan.training_table.features, "tuning": asdict(plan.settings.tuning)}
-    storage.write_document(plan.spark, folder, "model.json", asdict(plan.selection.winner) | about)
+def _save_model(plan: ModelPlan, model: PipelineModel, folder: str, **details) -> None:
+    """Store `model`, which adds `model_forecast` to feature rows, and describe it in `model.json`."""
+    model.write().overwrite().save(f"{folder}/model")
+    details |= {"features": plan.training_table.features, "tuning": asdict(plan.settings.tuning)}
+    storage.write_document(plan.spark, folder, "model.json", asdict(plan.selection.winner) | details)
 
 
 def monthly_model_training(
@@ -33,7 +37,7 @@ def monthly_model_training(
     plan = MonthlyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "monthly_model_training")
     plan.publish(folder, "model_backtest", "candidate_scores")
-    _save_selected_model(plan, folder)
+    _save_model(plan, plan.selected_model, folder)
     return plan.model_backtest.drop("segment", "abc", "naive")
 
 
@@ -67,7 +71,7 @@ def weekly_model_selection(
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_model_selection")
     plan.publish(folder, "candidate_scores")
-    _save_selected_model(plan, folder)
+    _save_model(plan, plan.selected_model, folder)
     return plan.candidate_scores
 
 
@@ -81,7 +85,8 @@ def weekly_demand_model(
 ) -> DataFrame:
     """The production job: select a model, retrain it monthly, forecast weekly and publish the schedule.
 
-    `reorder_queue` accepts the stored `model_schedule`, and `model_monitoring` the stored `weekly_forecasts`.
+    `reorder_queue` accepts the stored `model_schedule`, `model_monitoring` the stored `weekly_forecasts`, and
+    `weekly_scoring` the folder itself, which holds the latest model.
     """
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_demand_model")
@@ -90,11 +95,15 @@ def weekly_demand_model(
     plan.keep("reorder_points")
     plan.keep("reorder_schedule")
 
-    factors = {
-        "bias_factors": as_records(plan.weekly_forecasts.select("segment", "bias_factor").distinct()),
-        "safety_factors": as_records(safety_factors(plan.residuals, settings.policy)),
-    }
-    storage.write_document(spark, folder, "calibration.json", factors)
+    latest = plan.retrains[-1]
+    _save_model(
+        plan,
+        latest.model,
+        folder,
+        trained_on=latest.trained_on,
+        bias_factors=dict(plan.weekly_forecasts.select("segment", "bias_factor").distinct().collect()),
+        safety_factors=dict(safety_factors(plan.residuals, settings.policy).collect()),
+    )
     about = {"policy": asdict(settings.policy)}
     write_schedule(plan.rule_schedule, f"{folder}/rule_schedule", about)
     about |= {"model": asdict(plan.selection.winner), "churn": as_records(plan.policy_churn)}
@@ -116,6 +125,25 @@ def weekly_demand_model(
     )
 
 
+def weekly_scoring(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, model_dir: str
+) -> DataFrame:
+    """This week's forecast for every article, from the model that `weekly_demand_model` last stored."""
+    about = storage.read_document(spark, model_dir, "model.json")
+    if "bias_factors" not in about:
+        raise ValueError(f"{model_dir} was not written by weekly_demand_model")
+    plan = ForecastPlan(spark, data_dir, settings)
+    this_week = plan.weekly_features.where(F.col("t") == plan.calendar.week_count - 1)
+    scored = with_model_forecast(PipelineModel.load(f"{model_dir}/model"), this_week)
+    factor = or_else(value_for("segment", about["bias_factors"]), 1.0)
+    return scored.select(
+        ARTICLE,
+        week_origin("t", plan.calendar).alias("origin"),
+        (7 * F.col("h")).alias("horizon_days"),
+        (F.col("model_forecast") * factor).alias("forecast"),
+    )
+
+
 def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly model's error when fitted to growing shares of the data: whether more history would help."""
     return WeeklyModelPlan(spark, data_dir, settings).learning_curve

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallybin.learning import explanation
 from tallybin.learning.models import TrainingTable, median_fills, with_model_forecast
-from tallybin.learning.retraining import walk_forward
+from tallybin.learning.retraining import Retrain, monthly_retrains, walk_forward
 from tallybin.learning.selection import Selection
 from tallybin.operators.forecast import accuracy, baselines, weekly
 from tallybin.operators.forecast.features import (
@@ -93,10 +93,13 @@ class WeeklyModelPlan(ModelPlan):
     def held_out_forecasts(self) -> DataFrame:
         return materialize(with_model_forecast(self.selected_model, weekly.held_out(self.rows_to_forecast)))
 
+    @dataset
+    def retrains(self) -> list[Retrain]:
+        return monthly_retrains(self.training_table, self.selection.winner, self.calendar)
+
     @dataset
     def forward_forecasts(self) -> DataFrame:
-        rows, selection = self.gather("rows_to_forecast", "selection")
-        return walk_forward(self.training_table, selection.winner, rows, self.calendar)
+        return materialize(walk_forward(*self.gather("retrains", "rows_to_forecast")))
 
     @dataset
     def weekly_forecasts(self) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tallybin.jobs.models import weekly_scoring
 from tallybin.learning import explanation
 from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candidates, median_fills
-from tallybin.learning.retraining import walk_forward
+from tallybin.learning.retraining import monthly_retrains, walk_forward
 from tallybin.learning.selection import Selection, Trial, choose_winner
 from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split
 from tallybin.settings import DEFAULTS, THOROUGH_TUNING, Tuning
@@ -122,7 +123,8 @@ def test_a_monthly_retrain_sees_no_target_that_was_still_open(planted):
     )
     origins = F.explode(F.lit(calendar.retrain_origins)).alias("origin")
     asked = planted.limit(1).select(*FEATURES, F.lit("forward").alias("phase"), origins)
-    forecasts = walk_forward(table_of(rows), Candidate("ridge", {"regParam": 0.1}), asked, calendar)
+    retrains = monthly_retrains(table_of(rows), Candidate("ridge", {"regParam": 0.1}), calendar)
+    forecasts = walk_forward(retrains, asked)
     january, february = tuples(forecasts, "trained_on", "training_rows", "model_forecast")
     assert january == (day("2026-01-01"), 600, pytest.approx(10))
     assert february[:2] == (day("2026-02-02"), 900) and february[2] > 50
@@ -203,6 +205,12 @@ class TestModelJobs:
         rule = read_schedule(spark, str(runs.output("weekly_demand_model") / "rule_schedule"))
         assert_same_rows(rule.select(sql["rule_schedule"].column_names).toArrow(), sql["rule_schedule"])
 
+    def test_the_stored_model_scores_this_week_as_the_full_run_did(self, spark, data_dir, runs):
+        scored = weekly_scoring(spark, data_dir, model_dir=str(runs.output("weekly_demand_model")))
+        issued = runs.stored("weekly_demand_model", "weekly_forecasts").where("origin = '2026-06-29'")
+        expected = issued.withColumn("horizon_days", 7 * F.col("h")).select(scored.columns)
+        assert_same_rows(scored.toArrow(), expected.toArrow())
+
     def test_the_learning_curve_ends_at_the_selected_model(self, runs):
         curve = runs["learning_curve"].sort_by("sample_percent").to_pylist()
         available = curve[-1]["fitted_rows"]
