@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybin.functions.columns import value_for
 from tallybin.operators.audit import checks, postings, register
@@ -132,7 +133,15 @@ def balance_reliability(
     plan = AuditPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "balance_reliability")
     plan.publish(folder, "balance_reliability")
-    plan.publish(folder, "reliability_summary")
+    plan.keep("reliability_summary")
+    dimension = F.col("dimension")
+    reports = {
+        "reliability_by_date": dimension == "all",
+        "reliability_by_abc": dimension == "abc",
+        "uncertain_today": (dimension == "doubt") & (F.col("as_of") == plan.calendar.as_of),
+    }
+    for name, belongs in reports.items():
+        storage.write_table(plan.reliability_summary.where(belongs).drop("dimension"), folder, name)
     return plan.balance_reliability.drop("doubt")
 
 

@@ -5,9 +5,9 @@ To go on with live postings afterwards, pass the same consumer to `tallybin.stre
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybin.plans.warehouse import WarehousePlan
 from tallybin.settings import DEFAULTS, Settings
@@ -69,12 +69,14 @@ def weekly_usage_merge(
 ) -> DataFrame:
     """Build clean weekly usage from a first load and increments of postings and back-dated corrections.
 
-    This one may be run again on the same `out_dir`: loads that are already in are skipped.
+    This one may be run again on the same `out_dir`: it then takes in only the days since its last load.
     """
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_usage_merge")
     plan.keep("unrecorded_usage")
     usage = CleanWeeklyUsage(plan.records, plan.unrecorded_usage, folder)
-    for load, (after, through) in enumerate(pairwise([None, *cutoffs, None])):
-        usage.merge(load, plan.ledger, plan.correction_entries, after, through)
+    dates = plan.ledger.select("txn_date").union(plan.correction_entries.select("corrected_date"))
+    newest = dates.agg(F.max("txn_date")).first()[0]
+    for through in filter(None, [*cutoffs, newest]):
+        usage.merge(plan.ledger, plan.correction_entries, through)
     return usage.read()

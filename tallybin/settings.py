@@ -200,14 +200,19 @@ class Tuning:
     background_rows: int = 16
     ridge: Mapping[str, tuple] = field(default_factory=lambda: {"regParam": (1e-6, 1e-1)})
     forest: Mapping[str, tuple] = field(
-        default_factory=lambda: {"numTrees": (16, 24), "maxDepth": (6, 8), "minInstancesPerNode": (1, 8)}
+        default_factory=lambda: {
+            "numTrees": (16, 24),
+            "maxDepth": (6, 8),
+            "featureSubsetStrategy": (0.3, 0.5),
+            "minInstancesPerNode": (1, 8),
+        }
     )
     boosted: Mapping[str, tuple] = field(
         default_factory=lambda: {
-            "maxIter": (10, 14),
-            "maxDepth": (4, 5),
+            "maxIter": (7, 10),
+            "maxDepth": (3, 4),
             "stepSize": (0.15, 0.3),
-            "subsamplingRate": (0.7, 1.0),
+            "featureSubsetStrategy": (0.4, 0.7),
             "minInstancesPerNode": (1, 8),
         }
     )

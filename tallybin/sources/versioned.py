@@ -38,25 +38,32 @@ class VersionedTable:
     def has_applied(self, version: int) -> bool:
         return version < self.next_version()
 
+    def note(self):
+        """What the latest upsert recorded about itself, if anything."""
+        return self._latest()["note"]
+
     def months_of(self, rows: DataFrame) -> list[date]:
         """The first days of the months in which `rows` would be stored."""
         return rows.agg(F.collect_set(F.trunc(self.dated_by, "month"))).first()[0]
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, of the given months only if any are named."""
-        listing = self._listing()
+        listing = self._latest()["folders"]
         wanted = listing if months is None else listing.keys() & {f"month={month}" for month in months}
         paths = [f"{self.folder}/{listing[part]}/{part}" for part in sorted(wanted)]
         return storage.read_folders(self.spark, self.schema, paths)
 
-    def upsert(self, rows: DataFrame, version: int, months: Collection[date] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: int, months: Collection[date] | None = None, note=None
+    ) -> None:
         """Insert `rows`, replacing those with the same key. A version that is already in is skipped.
 
-        A caller that knows which `months` the rows can fall in saves a pass by naming them.
+        A caller that knows which `months` the rows can fall in saves a pass by naming them. A `note` of
+        plain JSON values is committed together with the rows.
         """
         if self.has_applied(version):
             return
-        listing = self._listing()
+        listing = self._latest()["folders"]
         if listing:
             stored = self.read(self.months_of(rows) if self.dated_by and months is None else months)
             rows = stored.join(rows, list(self.keys), "left_anti").unionByName(rows)
@@ -68,10 +75,12 @@ class VersionedTable:
         else:
             rows.write.parquet(f"{self.folder}/{name}/all")
         listing |= dict.fromkeys(storage.list_names(self.spark, f"{self.folder}/{name}"), name)
-        storage.commit_document(self.spark, f"{self.folder}/versions", f"{version}.json", listing)
+        storage.commit_document(
+            self.spark, f"{self.folder}/versions", f"{version}.json", {"folders": listing, "note": note}
+        )
 
-    def _listing(self) -> dict[str, str]:
+    def _latest(self) -> dict:
         versions = self.versions()
         if not versions:
-            return {}
+            return {"folders": {}, "note": None}
         return storage.read_document(self.spark, f"{self.folder}/versions", f"{versions[-1]}.json")

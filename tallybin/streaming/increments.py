@@ -1,9 +1,8 @@
 """The clean weekly usage table, brought up to date by dated increments instead of being rebuilt."""
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import or_else, total
@@ -18,7 +17,7 @@ from tallybin.terms import ARTICLE
 class CleanWeeklyUsage:
     """Beside its clean `units`, each stored week keeps the two amounts that increments simply add to.
 
-    Loads are numbered from 0, and the table's versions record which of them are in.
+    Loads are numbered from 0. Each is a version of the table that records the last day it took in.
     """
 
     KEY = [ARTICLE, "week_start"]
@@ -32,40 +31,22 @@ class CleanWeeklyUsage:
             records.sparkSession, f"{folder}/weekly_usage", self.SCHEMA, self.KEY, "week_start"
         )
 
-    def merge(
-        self, load: int, ledger: DataFrame, entries: DataFrame, after: date | None, through: date | None
-    ) -> None:
-        """Take in the postings and correction entries dated after `after`, through `through`; None is open.
+    def loaded_through(self) -> date | None:
+        note = self.table.note()
+        return date.fromisoformat(note["through"]) if note else None
+
+    def merge(self, ledger: DataFrame, entries: DataFrame, through: date) -> None:
+        """Take in the postings and correction entries dated after the last load and through `through`.
 
         The whole history of a touched article is revisited, because its unrecorded usage is spread in
         proportion to its usage. Only the weeks that come out differently are upserted.
         """
-        if self.table.has_applied(load):
+        after, load = self.loaded_through(), self.table.next_version()
+        if after and through <= after:
             return
-
-        def is_old(day: str) -> Column:
-            return F.col(day) <= after if after else F.lit(False)
-
-        def is_known(day: str) -> Column:
-            return F.col(day) <= through if through else F.lit(True)
-
-        arrived = ledger.where(is_known("txn_date") & ~is_old("txn_date"))
-        logged = materialize(
-            logged_postings(entries.where(is_known("corrected_date")), ledger.where(is_known("txn_date")))
-        )
-
-        def errors(is_included: Callable[[str], Column]) -> DataFrame:
-            corrections = standing_corrections(entries.where(is_included("corrected_date")))
-            return posting_errors(corrections, logged.where(is_included("txn_date")))
-
-        # A later entry can revise or void an earlier one, so the earlier corrections are taken back out.
-        revised = errors(is_known).union(errors(is_old).withColumn("usage_delta", -F.col("usage_delta")))
-        amounts = weekly_amounts(arrived, revised, self.records)
-        added = materialize(amounts.where(F.isnotnull("merged_units") | (F.col("usage_delta") != 0)))
-
-        stored = self.table.read().join(added, ARTICLE, "left_semi")
+        added = materialize(self._added_amounts(ledger, entries, after, through))
         weeks = (
-            union_all([stored, added])
+            union_all([self.table.read().join(added, ARTICLE, "left_semi"), added])
             .groupBy(self.KEY)
             .agg(
                 total("merged_units").alias("merged_units"),
@@ -75,8 +56,27 @@ class CleanWeeklyUsage:
             )
         )
         is_changed = ~F.col("units").eqNullSafe(F.col("untouched_units"))
-        changed = with_clean_units(weeks, self.unrecorded, "units").where(is_changed)
-        self.table.upsert(materialize(changed.drop("untouched_units")), load)
+        changed = with_clean_units(weeks, self.unrecorded, "units").where(is_changed).drop("untouched_units")
+        self.table.upsert(materialize(changed) if after else changed, load, note={"through": through})
+
+    def _added_amounts(
+        self, ledger: DataFrame, entries: DataFrame, after: date | None, through: date
+    ) -> DataFrame:
+        """What the increment adds to the two stored amounts of each week that it affects."""
+        known = ledger.where(F.col("txn_date") <= through)
+        logged = materialize(logged_postings(entries.where(F.col("corrected_date") <= through), known))
+
+        def errors_through(day: date) -> DataFrame:
+            corrections = standing_corrections(entries.where(F.col("corrected_date") <= day))
+            return posting_errors(corrections, logged.where(F.col("txn_date") <= day))
+
+        if not after:
+            return weekly_amounts(known, errors_through(through), self.records)
+        # A later entry can revise or void an earlier one, so the earlier corrections are taken back out.
+        taken_back = errors_through(after).withColumn("usage_delta", -F.col("usage_delta"))
+        arrived = known.where(F.col("txn_date") > after)
+        amounts = weekly_amounts(arrived, errors_through(through).union(taken_back), self.records)
+        return amounts.where(F.isnotnull("merged_units") | (F.col("usage_delta") != 0))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEY, "units", "first_load")

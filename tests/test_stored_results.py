@@ -84,6 +84,27 @@ def test_the_stored_register_names_its_errors(runs):
     assert len(set(tuples(runs.stored("error_register", "error_register").dropna(), "error_name"))) == 16
 
 
+def test_the_stored_reasons_account_for_every_uncertain_balance_today(runs):
+    balances = runs["balance_reliability"].to_pylist()
+    uncertain = [
+        row
+        for row in balances
+        if (row["as_of"], row["reliability"]) == (DEFAULTS.calendar.as_of, "uncertain")
+    ]
+    reasons = dict(tuples(runs.stored("balance_reliability", "uncertain_today"), "group_name", "item_count"))
+    assert reasons.keys() == {"large variance", "no recent count"}
+    assert sum(reasons.values()) == len(uncertain)
+
+
+def test_each_load_of_weekly_usage_records_its_last_day(runs):
+    versions = sorted(runs.output("weekly_usage_merge").glob("weekly_usage/versions/*.json"))
+    assert [document(path)["note"]["through"] for path in versions] == [
+        "2025-11-30",
+        "2026-03-31",
+        "2026-06-30",
+    ]
+
+
 def test_every_cost_figure_states_its_basis(runs):
     costs = document(runs.output("cost_of_errors") / "cost_of_errors.json")
     assert {
