@@ -18,8 +18,12 @@ from tallybin.operators.frames import union_all
 from tallybin.operators.joins import lookup
 from tallybin.sources.storage import materialize
 
-# The largest set whose subsets are listed. This chooses the method and has no effect on the result.
+# The largest set whose subsets are listed, and the width of a band of sizes. Neither affects the result.
 SHORT_SIZE = 10
+BAND_RATIO = 1.02
+
+# Widens computed bounds, so that rounding cannot rule out a pair that is exactly on the threshold.
+SLACK = 1e-6
 
 
 def similar_pairs(sets: DataFrame, threshold: float, block: Sequence[str] = ()) -> DataFrame:
@@ -80,39 +84,41 @@ def _long_matches(probes: DataFrame, catalog: DataFrame, threshold: float, block
     may_match_long = F.size("tokens") / (SHORT_SIZE + 1) >= threshold
     probes = probes.where(may_match_long)
     catalog = catalog.where(may_match_long).withColumnRenamed("id", "match")
-    rare = _rarest_tokens(probes, catalog, threshold, block)
-
-    is_long = F.col("size") > SHORT_SIZE
-    wanted = rare.where(F.isnotnull("id")).select(
-        *block,
-        "id",
-        "token",
-        "size",
-        "tokens_left",
-        F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))).alias("match_is_long"),
-    )
-    offered = rare.where(F.isnotnull("match")).select(
-        *block,
-        "match",
-        "token",
-        F.col("size").alias("match_size"),
-        F.col("tokens_left").alias("match_tokens_left"),
-        is_long.alias("match_is_long"),
-    )
-    best_case = _jaccard(F.least("tokens_left", "match_tokens_left"), F.col("size"), F.col("match_size"))
-    candidates = wanted.join(offered, [*block, "token", "match_is_long"]).where(best_case >= threshold)
-
+    candidates = _candidates(_rarest_tokens(probes, catalog, threshold, block), threshold, block)
     shared = F.size(F.array_intersect("tokens", "match_tokens"))
     return (
-        candidates.select("id", "match")
-        .distinct()
-        .join(probes.select("id", "tokens"), "id")
+        candidates.join(probes.select("id", "tokens"), "id")
         .join(catalog.select("match", F.col("tokens").alias("match_tokens")), "match")
         .select("id", "match", _jaccard(shared, F.size("tokens"), F.size("match_tokens")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _candidates(rare: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
+    """The pairs that would match if they shared a rare token and all the tokens left after it.
+
+    The fewer tokens are left, the smaller a match has to be. Sizes are part of the join key, so that texts
+    with the same boilerplate are not paired through it when their own words already keep them apart.
+    """
+
+    def band(size: Column) -> Column:
+        # The offset starts a band between the largest short size and the smallest long one.
+        return F.floor(F.log(BAND_RATIO, size / (SHORT_SIZE + 0.5)))
+
+    size, left = F.col("size"), F.col("tokens_left")
+    smallest = F.when(size > SHORT_SIZE, size * threshold - SLACK).otherwise(SHORT_SIZE + 1)
+    largest = left / threshold + left - size + SLACK
+    wanted = rare.where(F.isnotnull("id") & (smallest <= largest)).select(
+        *block, "id", "token", size, left, F.explode(F.sequence(band(smallest), band(largest))).alias("band")
+    )
+    offered = rare.where(F.isnotnull("match")).select(
+        *block, "match", "token", size.alias("match_size"), left.alias("match_left"), band(size).alias("band")
+    )
+    best_case = _jaccard(F.least(left, "match_left"), size, F.col("match_size"))
+    pairs = wanted.join(offered.hint("merge"), ["token", "band", *block]).where(best_case >= threshold)
+    return pairs.select("id", "match").distinct()
+
+
 def _rarest_tokens(
     probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str]
 ) -> DataFrame:

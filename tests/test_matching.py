@@ -10,6 +10,7 @@ from tallybin.operators.audit.matching import duplicate_candidates, duplicate_cl
 from tallybin.operators.components import connected_components
 from tallybin.operators.similarity import best_matches, similar_pairs
 from tallybin.operators.warehouse.resolution import resolve_items
+from tallybin.sources.storage import materialize
 from tests.support import frame, review_log, staged, tuples
 
 SETS = "id int, tokens array<string>"
@@ -107,6 +108,15 @@ def test_best_match_is_the_most_similar_and_then_the_smallest(spark):
     assert tuples(best_matches(as_frame(spark, probes), as_frame(spark, catalog), 0.62)) == expected
 
 
+@pytest.mark.parametrize(("shared", "own"), [(5, 1), (30, 5)])
+def test_near_misses_with_the_same_boilerplate_are_never_paired(spark, shared, own):
+    # Pairing them would take billions of comparisons.
+    boilerplate = {f"w{number}" for number in range(shared)}
+    sets = [boilerplate | {f"{number}-{word}" for word in range(own)} for number in range(50_000)]
+    sets.append(sets[0] | {"extra"})
+    assert tuples(similar_pairs(materialize(as_frame(spark, sets)), 0.8), "id", "match") == [(0, 50_000)]
+
+
 def clusters_of(links) -> dict:
     cluster = {}
     for a, b in links:
