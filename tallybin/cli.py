@@ -64,6 +64,13 @@ def all_jobs() -> dict[str, Callable]:
     }
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybin", description="Run an inventory analytics job on Spark.")
     parser.add_argument("job", nargs="?", help="the job to run; leave out to list them")
@@ -71,6 +78,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", metavar="FILE", type=Path, help="JSON file of changed settings")
     parser.add_argument("--thorough", action="store_true", help="search model settings at full size")
     parser.add_argument("--result", metavar="DIR", help="new folder for the result, instead of a preview")
+    parser.add_argument(
+        "--conf",
+        metavar="KEY=VALUE",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        help="a Spark setting, which overrides the recommended one",
+    )
     for parameter, (flag, description) in OPTIONS.items():
         parser.add_argument(flag, dest=parameter, help=description)
     return parser
@@ -105,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallybin").setLevel(logging.INFO)
-    result = job(start_session(f"tallybin {args.job}"), args.data, settings, **options)
+    result = job(start_session(f"tallybin {args.job}", dict(args.conf)), args.data, settings, **options)
     if args.result:
         result.write.parquet(args.result)
     else:

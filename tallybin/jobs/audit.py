@@ -1,6 +1,6 @@
 """The data quality audit: one job per kind of error, and the summaries over all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +114,19 @@ def defect_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def finding_range_checks(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    ranges: Mapping[str, tuple] = checks.EXPECTED_FINDINGS,
+) -> DataFrame:
+    """Whether the audit found about as many dead, duplicated and omitted items as one would expect."""
+    inputs = AuditPlan(spark, data_dir, settings).gather(
+        "records", "lead_time_stats", "bills", "bom_omissions", "free_text_purchases", "classed_articles"
+    )
+    return checks.check_ranges(checks.finding_shares(*inputs), ranges)
+
+
 def constraint_tests(
     spark: SparkSession,
     data_dir: str,

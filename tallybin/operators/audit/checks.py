@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
@@ -13,7 +13,7 @@ from tallybin.functions.columns import share, tally, texts, weighted_share
 from tallybin.functions.dates import month_of
 from tallybin.operators.audit.register import adjusted_to_moved, receipt_weekday_shares
 from tallybin.operators.frames import constant_rows, summarise, union_all
-from tallybin.operators.joins import lookup
+from tallybin.operators.joins import lookup, with_flag
 from tallybin.operators.warehouse.classification import pareto
 from tallybin.operators.warehouse.resolution import live
 from tallybin.settings import AuditRules, Calendar
@@ -134,6 +134,21 @@ EXPECTED_RANGES = {
     "vague_reasons": (60, 75),
 }
 
+# The same for what the audit and the cleanup find. A figure far outside suggests that a step went wrong.
+EXPECTED_FINDINGS = {
+    "dead_items": (35, 45),
+    "dead_with_point": (25, 35),
+    "lead_gap_over_7": (20, 30),
+    "duplicated_articles": (5, 8),
+    "products_with_omission": (4, 12),
+    "free_text_stocked": (50, 60),
+    "usage_top_fifth": (70, 80),
+}
+
+
+def _shares(rows: DataFrame, **shares: Column) -> DataFrame:
+    return summarise(rows, "metric string, share double", shares)
+
 
 def extract_shares(
     records: DataFrame,
@@ -146,9 +161,6 @@ def extract_shares(
 ) -> DataFrame:
     """The concentration and defect rates that `EXPECTED_RANGES` speaks of, as `metric` and `share`."""
 
-    def measure(rows: DataFrame, **shares) -> DataFrame:
-        return summarise(rows, "metric string, share double", shares)
-
     def on_live_records(rows: DataFrame) -> DataFrame:
         return rows.join(live(records), "item_number", "left_semi")
 
@@ -157,29 +169,29 @@ def extract_shares(
     spend = purchases.groupBy("item_number").agg(F.sum(erp.received_value()).alias("spend"))
     return union_all(
         [
-            measure(
+            _shares(
                 records,
                 live_items=share(is_live),
                 blank_fields=share(erp.has_blank_field(), among=is_live),
                 misc_class=share(F.col("item_class") == "MISC", among=is_live),
             ),
-            measure(on_live_records(lead_times), lead_gap=share(F.col("is_stale"))),
-            measure(
+            _shares(on_live_records(lead_times), lead_gap=share(F.col("is_stale"))),
+            _shares(
                 pareto(on_live_records(spend), "item_number", "spend"),
                 spend_top_fifth=weighted_share("spend", F.col("in_top_fifth")),
             ),
-            measure(
+            _shares(
                 purchases,
                 free_text=share(F.col("is_generic_item")),
                 old_open_lines=share(erp.is_open(), among=is_old),
             ),
-            measure(jobs, jobs_left_open=share(erp.is_open(), among=F.col("qty_completed") > 0)),
-            measure(
+            _shares(jobs, jobs_left_open=share(erp.is_open(), among=F.col("qty_completed") > 0)),
+            _shares(
                 ledger,
                 peak_weekday=F.greatest(*receipt_weekday_shares()),
                 shared_logins=share(erp.has_shared_login(), among=erp.is_movement()),
             ),
-            measure(
+            _shares(
                 ledger.where(F.col("txn_date") < calendar.cleanup_start),
                 adjusted_qty=adjusted_to_moved(),
                 vague_reasons=share(erp.has_catch_all_reason(), among=erp.is_adjustment()),
@@ -188,6 +200,37 @@ def extract_shares(
     )
 
 
+def finding_shares(
+    records: DataFrame,
+    lead_times: DataFrame,
+    bills: DataFrame,
+    omissions: DataFrame,
+    free_text: DataFrame,
+    classed: DataFrame,
+) -> DataFrame:
+    """The rates that `EXPECTED_FINDINGS` speaks of, as `metric` and `share`."""
+    is_dead = F.col("is_dead")
+    live_leads = lead_times.join(live(records), "item_number", "left_semi")
+    products = with_flag(
+        bills.select("product_number").distinct(), omissions.select("product_number"), "omits"
+    )
+    is_stocked = share(F.isnotnull("probable_item_number"), among=F.isnotnull("confirmation"))
+    return union_all(
+        [
+            _shares(
+                records,
+                dead_items=share(is_dead),
+                dead_with_point=share(F.isnotnull("reorder_point"), among=is_dead),
+            ),
+            _shares(live_leads, lead_gap_over_7=share(F.abs("gap_days") > 7)),
+            _shares(live(records).groupBy(ARTICLE).count(), duplicated_articles=share(F.col("count") > 1)),
+            _shares(products, products_with_omission=share(F.col("omits"))),
+            _shares(free_text, free_text_stocked=is_stocked),
+            _shares(classed, usage_top_fifth=weighted_share("usage_value", F.col("in_top_fifth"))),
+        ]
+    )
+
+
 def check_ranges(shares: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
     """PASS or FAIL for each metric that has a range. A metric that could not be measured fails."""
     bounds = constant_rows(shares.sparkSession, "metric string, low double, high double", ranges)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import at_least, or_else
+from tallybin.functions.columns import at_least, or_else, rounded
 from tallybin.functions.dates import month_of
 from tallybin.operators.frames import sum_by, union_all
 from tallybin.operators.joins import join_for_sums
@@ -35,11 +35,16 @@ def with_clean_units(periods: DataFrame, unrecorded: DataFrame, name: str) -> Da
 
     `periods` must hold all periods of the articles that it holds any of.
     """
-    posted = or_else("merged_units", 0.0)
-    all_posted = F.sum("merged_units").over(Window.partitionBy(ARTICLE))
-    add_back = or_else("unrecorded_units", 0.0) * posted / at_least(all_posted, 1.0)
+
+    def settled(amount: Column | str) -> Column:
+        """A sum without the noise that depends on row order, so that reversed postings cancel exactly."""
+        return rounded(or_else(amount, 0.0), 9)
+
+    posted = settled("merged_units")
+    all_posted = settled(F.sum("merged_units").over(Window.partitionBy(ARTICLE)))
+    add_back = settled("unrecorded_units") * posted / at_least(all_posted, 1.0)
     has_input = F.isnotnull("merged_units") | F.isnotnull("usage_delta")
-    clean = F.when(has_input, at_least(posted + add_back + or_else("usage_delta", 0.0), 0.0))
+    clean = F.when(has_input, at_least(posted + add_back + settled("usage_delta"), 0.0))
     return periods.join(unrecorded, ARTICLE, "left").withColumn(name, clean).drop("unrecorded_units")
 
 

@@ -35,9 +35,6 @@ class VersionedTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def has_applied(self, version: int) -> bool:
-        return version < self.next_version()
-
     def note(self):
         """What the latest upsert recorded about itself, if anything."""
         return self._latest()["note"]
@@ -56,13 +53,18 @@ class VersionedTable:
     def upsert(
         self, rows: DataFrame, version: int, months: Collection[date] | None = None, note=None
     ) -> None:
-        """Insert `rows`, replacing those with the same key. A version that is already in is skipped.
+        """Insert `rows`, replacing those with the same key. Repeating the latest version does nothing.
 
         A caller that knows which `months` the rows can fall in saves a pass by naming them. A `note` of
         plain JSON values is committed together with the rows.
         """
-        if self.has_applied(version):
+        latest = self.next_version() - 1
+        if version == latest:
             return
+        if version < latest:
+            raise ValueError(
+                f"{self.folder} is at version {latest}; the writer of {version} has lost its place"
+            )
         listing = self._latest()["folders"]
         if listing:
             stored = self.read(self.months_of(rows) if self.dated_by and months is None else months)

@@ -60,7 +60,7 @@ class LedgerIngest:
     def __init__(self, items: DataFrame, folder: str):
         self.spark, self.known_items = items.sparkSession, items.select("item_number")
         staged = _no_postings(self.spark)
-        self.ledger = MonthlyLog(self.spark, folder, "ledger", staged.schema)
+        self.ledger = MonthlyLog(self.spark, folder, LEDGER, staged.schema)
         self.quarantine = MonthlyLog(
             self.spark, folder, "quarantine", staged.withColumn("outcome", F.lit("")).schema
         )

@@ -136,6 +136,12 @@ class TestVersionedTable:
         table.upsert(frame(spark, self.SCHEMA, [(1, self.JANUARY, 9)]), 0)
         assert tuples(table.read(), "qty") == [(1,)] * 3
 
+    def test_a_writer_that_starts_over_is_refused_instead_of_being_ignored(self, spark, table):
+        rows = frame(spark, self.SCHEMA, [(1, self.JANUARY, 9)])
+        table.upsert(rows, 1)
+        with pytest.raises(ValueError, match="lost its place"):
+            table.upsert(rows, 0)
+
     def test_a_failed_upsert_leaves_the_earlier_table_and_can_be_retried(self, spark, table):
         rows = frame(spark, self.SCHEMA, [(1, self.JANUARY, 9)]).repartition(2)
         with pytest.raises(PySparkException, match="disk full"):

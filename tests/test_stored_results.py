@@ -9,10 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybin.jobs import builds, monitoring, policy
+from tallybin.operators.audit.remediation import CLEANED_COLUMNS
 from tallybin.operators.warehouse.corrections import standing_corrections
 from tallybin.plans.base import Plan
 from tallybin.settings import DEFAULTS
 from tallybin.sources.extracts import OPERATIONAL_TABLES
+from tallybin.sources.schemas import SCHEMAS
+from tallybin.sources.versioned import VersionedTable
 from tests.support import JOBS, assert_same_rows, tuples
 
 
@@ -50,6 +53,23 @@ def test_jobs_also_run_on_csv_extracts_and_on_the_staging_folder(spark, runs, sq
     assert_same_rows(JOBS[job](spark, str(runs.output("extract_load") / form)).toArrow(), sql[job])
 
 
+def test_the_ingested_ledger_is_a_source_table_of_the_accepted_postings(spark, runs, sql):
+    accepted = sql.query(
+        """FROM inventory_transactions SEMI JOIN item_master USING (item_number)
+        WHERE type IN ('ISSUE', 'BACKFLUSH', 'RECEIPT', 'ADJUST')"""
+    )
+    ingested = Plan(spark, str(runs.output("stream_ledger_ingest"))).source("inventory_transactions")
+    assert_same_rows(ingested.toArrow(), accepted)
+
+
+def test_the_cleaned_item_master_keeps_all_other_columns(spark, runs, sql):
+    folder = str(runs.output("item_master_upsert") / "cleaned_item_master")
+    untouched = (
+        VersionedTable(spark, folder, SCHEMAS["item_master"], ["item_number"]).read().drop(*CLEANED_COLUMNS)
+    )
+    assert_same_rows(untouched.toArrow(), sql.query("FROM item_master").select(untouched.columns))
+
+
 def test_range_checks_record_passes_and_row_counts(runs, sql):
     summary = document(runs.output("extract_range_checks") / "summary.json")
     assert summary["passed"] == sql["extract_range_checks"]["status"].to_pylist().count("PASS")

@@ -99,6 +99,17 @@ def test_unrecorded_usage_is_spread_in_proportion_and_corrections_apply_in_place
     assert tuples(months, "merged_units", "clean_units") == [(30, 36), (70, 39)]
 
 
+def test_fractional_usage_does_not_depend_on_row_order_and_reversals_cancel_exactly(large_spark):
+    spark = large_spark
+    posted = ledger(spark, *[("A", f"2025-0{1 + n % 3}-10", "ISSUE", n / 10) for n in range(300)])
+    reversals = standing(spark, *[("duplicate", f"T{n}", None, "2025-05-01") for n in range(0, 300, 3)])
+    errors, items = corrections.posting_errors(reversals, posted), records(spark, "A")
+    unrecorded = usage.unrecorded_usage(review_log(spark), items)
+    for shuffled in (posted.coalesce(1), posted.repartition(7)):
+        weeks = usage.weekly_usage(shuffled, errors, unrecorded, items)
+        assert tuples(weeks, "units") == [(0,), (1495,), (1505,)]
+
+
 def test_demand_patterns(spark):
     series = {
         "smooth": [10, 10, 10, 10],
