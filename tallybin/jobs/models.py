@@ -12,7 +12,6 @@ from tallybin.learning import ablation
 from tallybin.learning.models import with_model_forecast
 from tallybin.operators.audit.master import merged_records
 from tallybin.operators.frames import as_records
-from tallybin.operators.policy.errors import safety_factors
 from tallybin.operators.warehouse.findings import subjects
 from tallybin.operators.warehouse.resolution import with_article
 from tallybin.plans.forecast import ForecastPlan
@@ -90,9 +89,10 @@ def weekly_demand_model(
     """
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_demand_model")
-    plan.gather("weekly_forecasts", "rule_schedule")
-    plan.publish(folder, "weekly_forecasts", "model_backtest", "candidate_scores", "model_lift")
-    plan.keep("reorder_points")
+    plan.publish(
+        folder, "weekly_forecasts", "model_backtest", "candidate_scores", "model_lift", "policy_inputs"
+    )
+    plan.publish(folder, "safety_factors", "reorder_points")
     plan.keep("reorder_schedule")
 
     latest = plan.retrains[-1]
@@ -102,7 +102,6 @@ def weekly_demand_model(
         folder,
         trained_on=latest.trained_on,
         bias_factors=dict(plan.weekly_forecasts.select("segment", "bias_factor").distinct().collect()),
-        safety_factors=dict(safety_factors(plan.residuals, settings.policy).collect()),
     )
     about = {"policy": asdict(settings.policy)}
     write_schedule(plan.rule_schedule, f"{folder}/rule_schedule", about)

@@ -22,6 +22,8 @@ from tallybin.plans.policy import PolicyPlan
 from tallybin.sources.storage import materialize
 from tallybin.terms import ARTICLE
 
+SCORED_COLUMNS = (*weekly.FORECAST_COLUMNS, "model_forecast")
+
 
 class ModelPlan(PolicyPlan):
     """What both grains share. A subclass supplies `training_table` and `model_backtest`."""
@@ -91,7 +93,8 @@ class WeeklyModelPlan(ModelPlan):
 
     @dataset
     def held_out_forecasts(self) -> DataFrame:
-        return materialize(with_model_forecast(self.selected_model, weekly.held_out(self.rows_to_forecast)))
+        scored = with_model_forecast(self.selected_model, weekly.held_out(self.rows_to_forecast))
+        return materialize(scored.select(*SCORED_COLUMNS, "abc", "ma4"))
 
     @dataset
     def retrains(self) -> list[Retrain]:
@@ -99,13 +102,14 @@ class WeeklyModelPlan(ModelPlan):
 
     @dataset
     def forward_forecasts(self) -> DataFrame:
-        return materialize(walk_forward(*self.gather("retrains", "rows_to_forecast")))
+        scored = walk_forward(*self.gather("retrains", "rows_to_forecast"))
+        return materialize(scored.select(*SCORED_COLUMNS, "trained_on", "training_rows"))
 
     @dataset
     def weekly_forecasts(self) -> DataFrame:
         """`base_forecast` stays that of the best simple method, which monitoring compares the model with."""
         forecasts = union_all(self.gather("held_out_forecasts", "forward_forecasts"))
-        return weekly.with_corrected_model(forecasts).select(*weekly.FORECAST_COLUMNS, "model_forecast")
+        return weekly.with_corrected_model(forecasts).select(*SCORED_COLUMNS)
 
     @dataset
     def model_backtest(self) -> DataFrame:

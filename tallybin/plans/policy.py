@@ -20,6 +20,10 @@ class PolicyPlan(ForecastPlan):
     def residuals(self) -> DataFrame:
         return materialize(errors.residuals(self.weekly_forecasts, self.item_attributes))
 
+    @dataset
+    def safety_factors(self) -> DataFrame:
+        return errors.safety_factors(self.residuals, self.settings.policy)
+
     @dataset
     def loss_table(self) -> DataFrame:
         return errors.loss_table(errors.standardised_errors(self.residuals))

@@ -1,5 +1,6 @@
 """Opening the source tables of a data folder, in whichever form it holds them."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,12 @@ from pyspark.sql.types import StructType
 
 from tallybin.sources.extracts import read_extract
 from tallybin.sources.schemas import SCHEMAS, STAGED_NAMES
-from tallybin.sources.storage import exists
+from tallybin.sources.storage import exists, read_folders
+
+log = logging.getLogger(__name__)
+
+# Not every buyer keeps notes outside the ERP.
+OPTIONAL_TABLES = ("buyer_spreadsheet",)
 
 
 class SchemaMismatch(ValueError):
@@ -24,6 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return spark.read.parquet(path).select([renamed.get(name, name) for name in columns]).toDF(*columns)
     if exists(spark, f"{path}.csv"):
         return read_extract(spark, data_dir, table, SCHEMAS[table])
+    if table in OPTIONAL_TABLES:
+        log.warning("%s holds no table %s, which is taken to be empty", data_dir, table)
+        return read_folders(spark, SCHEMAS[table], [])
     raise FileNotFoundError(f"{data_dir} holds no table {table}")
 
 

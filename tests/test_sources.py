@@ -13,7 +13,7 @@ from tallybin.operators.audit.checks import profile_columns
 from tallybin.operators.warehouse.findings import all_findings
 from tallybin.session import map_concurrently
 from tallybin.sources import extracts, findings_json, storage
-from tallybin.sources.tables import SchemaMismatch, check_schemas
+from tallybin.sources.tables import SchemaMismatch, check_schemas, read_table
 from tallybin.sources.versioned import VersionedTable
 from tests.support import day, frame, review_log, tuples
 
@@ -94,6 +94,12 @@ def test_profile_counts_code_points_and_covers_empty_columns(spark):
     assert tuples(profile_columns(table.limit(0)), "row_count") == [(0,)] * 3
 
 
+def test_only_the_buyers_notes_may_be_absent(spark, tmp_path):
+    assert read_table(spark, str(tmp_path), "buyer_spreadsheet").isEmpty()
+    with pytest.raises(FileNotFoundError, match="review_log"):
+        read_table(spark, str(tmp_path), "review_log")
+
+
 def test_a_missing_or_mistyped_column_is_reported(spark, tmp_path):
     frame(spark, "item_number string, demand_month string, qty bigint", []).write.parquet(
         str(tmp_path / "true_demand.parquet")
