@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallybin.session import start_session
+from tests.awkward import write_awkward_tables
 from tests.support import JobRuns, SqlTables, as_if_large
 
 
@@ -48,3 +49,38 @@ def sql(data_dir) -> SqlTables:
 def runs(spark, data_dir, tmp_path_factory):
     with JobRuns(spark, data_dir, tmp_path_factory.mktemp("jobs")) as started:
         yield started
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tiny_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(tiny_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def awkward_sql(awkward_dir) -> SqlTables:
+    return SqlTables(awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_runs(large_spark, awkward_dir, tmp_path_factory):
+    with JobRuns(large_spark, awkward_dir, tmp_path_factory.mktemp("awkward_jobs")) as started:
+        yield started
+
+
+def _runners(test) -> set[str]:
+    return {"runs", "awkward_runs"} & set(test.fixturenames)
+
+
+def pytest_collection_modifyitems(items) -> None:
+    """Tests of whole jobs go last, so that the jobs run in the background of the small tests."""
+    items.sort(key=lambda test: bool(_runners(test)))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_selected_jobs(request) -> None:
+    for test in request.session.items:
+        if "job" in test.fixturenames:
+            for runner in _runners(test):
+                request.getfixturevalue(runner).start([test.callspec.params["job"]])

@@ -114,7 +114,7 @@ class JobRuns:
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: Path):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
-        self._pool = ThreadPoolExecutor(4)
+        self._pool = ThreadPoolExecutor(3)
         self._results: dict[str, Future] = {}
 
     def __enter__(self):
@@ -144,11 +144,3 @@ class JobRuns:
 
     def stored(self, name: str, table: str) -> DataFrame:
         return self.spark.read.parquet(str(self.output(name) / table))
-
-
-def selected_jobs(request) -> list[str]:
-    """The values of the parameter `job` among the selected tests of the requesting module."""
-    tests = [
-        test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")
-    ]
-    return [test.callspec.params["job"] for test in tests if "job" in test.callspec.params]
