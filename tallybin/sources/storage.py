@@ -6,9 +6,9 @@ data they give later steps a short plan, column pruning and a true size to choos
 
 import json
 import logging
-import tempfile
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -28,13 +28,14 @@ def _locate(spark: SparkSession, path: str):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach: `spark.checkpoint.dir`, or else one in the SQL warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallybin.shared"
+        on_one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
+        if folder.startswith("file:") and not on_one_machine:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallybin-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -81,6 +82,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession), "rows")
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return write_table(build(), folder, "rows")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as it ends, and not at the next garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like `materialize`, for steps that need the partitions and their row order to stay as they are."""
     shared_folder(frame.sparkSession)
@@ -139,16 +159,29 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
-def write_document(spark: SparkSession, folder: str, name: str, content) -> None:
-    """Write a small JSON document, such as settings or headline figures. Dates become ISO text."""
-    files, location = _locate(spark, f"{folder}/{name}")
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, folder: str, name: str, content) -> None:
+    """Write a small JSON document, such as settings or headline figures. Dates become ISO text."""
+    write_bytes(spark, f"{folder}/{name}", json.dumps(content, indent=2, default=str).encode())
+
+
 def commit_document(spark: SparkSession, folder: str, name: str, content) -> None:
     """Write a document that appears whole or not at all, so that its presence can mark work as finished."""
     draft = f"_{uuid.uuid4().hex}"
@@ -157,9 +190,4 @@ def commit_document(spark: SparkSession, folder: str, name: str, content) -> Non
 
 
 def read_document(spark: SparkSession, folder: str, name: str):
-    files, location = _locate(spark, f"{folder}/{name}")
-    stream = files.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, f"{folder}/{name}"))
