@@ -57,6 +57,11 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder that is removed with the enclosing `scratch_scope`, or else when the application ends."""
     if parent := _scope_folder.get():
         return f"{parent}/{uuid.uuid4().hex}"
+    return application_folder(spark)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A new folder that is removed when the application ends."""
     folder = new_folder(spark, "scratch")
     files, location = _locate(spark, folder)
     files.mkdirs(location)
