@@ -18,19 +18,22 @@ PIECES_PER_PARTITION = 16
 SALT = "_salt"
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", identity: str | None = None
+) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `table` with few rows per key.
 
     `how` is left, inner, left_semi or left_anti. A table within the session's broadcast threshold is
     broadcast. A larger one is shuffled, with the facts of every hot key cut into even pieces and the table's
-    rows for that key copied to each piece. Facts are told apart by their columns other than doubles.
+    rows for that key copied to each piece. Facts are told apart by the column `identity`, or else by all of
+    their columns other than doubles.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(table):
         # Estimates of derived tables run far too high; a stored one has a true size.
         table = materialize(table)
         if not _fits_broadcast(table):
-            return _salted_join(facts, table, keys, how)
+            return _salted_join(facts, table, keys, how, identity)
     return facts.join(F.broadcast(table), keys, how)
 
 
@@ -61,7 +64,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, identity: str | None) -> DataFrame:
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]), BUCKETS)
     hot = _pieces_of_hot_buckets(facts, bucket)
     if not hot:
@@ -69,7 +72,7 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     listed = ", ".join(f"{each}L, {count}" for each, count in hot.items())
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), bucket), F.lit(1))
     # A retried task must give each row the same salt, and floating-point sums can differ between attempts.
-    exact = [name for name, kind in facts.dtypes if "double" not in kind]
+    exact = [identity] if identity else [name for name, kind in facts.dtypes if "double" not in kind]
     spread = facts.withColumn(SALT, F.when(pieces > 1, F.pmod(F.hash(*exact), pieces)).otherwise(0))
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, SALT], how).drop(SALT)
