@@ -5,6 +5,7 @@ distribution over the whole vocabulary, at the cost of about ten binary decision
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,9 +13,11 @@ import numpy as np
 
 from tallybin.llm.common.ragged import Ragged, bounds_of, ranges
 
-# Logits are limited to this size, so that their exponentials stay within single precision.
-LOGIT_LIMIT = 30.0
-SCORED_AT_ONCE = 512
+# Logits are limited to this size, so that neither their exponentials nor a path's product of them overflows.
+LOGIT_LIMIT = 15.0
+
+# Windows per call of the attention block, whose arrays should fit the cache, and per walk down the tree.
+ATTENDED_AT_ONCE, DECIDED_AT_ONCE = 512, 4096
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,9 @@ class Shape:
 
 
 class Tree(NamedTuple):
-    branches: Ragged
-    """Per token, the way to it from the root: twice the node, plus 1 where it takes the second child."""
+    branches: np.ndarray
+    """In column t, the way up from token t: twice the node, plus 1 where it comes from the second child."""
+    depths: np.ndarray
     odds: np.ndarray
     """Per branch, the log-odds of taking it by the token counts alone."""
 
@@ -59,8 +63,8 @@ def huffman_tree(counts: np.ndarray) -> Tree:
     steps = [entered_by[:size]]
     while steps[-1].max() >= 0:
         steps.append(np.where(steps[-1] >= 0, entered_by[size + steps[-1] // 2], -1))
-    ways = np.stack(steps[::-1], axis=1)
-    return Tree(Ragged(ways[ways >= 0], bounds_of((ways >= 0).sum(axis=1))), odds)
+    ways = np.array(steps[:-1], np.int32)
+    return Tree(ways, (ways >= 0).sum(axis=0, dtype=np.uint8), odds)
 
 
 def windows_of(tokens: Ragged, shape: Shape, end_id: int) -> Windows:
@@ -82,7 +86,7 @@ class Network:
 
     def __init__(self, shape: Shape, tree: Tree, weights: np.ndarray | None = None, seed: int = 0):
         self.shape, self.tree = shape, tree
-        tokens, square = len(tree.branches), shape.width
+        tokens, square = len(tree.depths), shape.width
         sizes = {"nodes": tokens - 1, "tokens": tokens, "places": shape.window}
         sizes |= {"query": square, "key": square, "value": square, "expand": shape.hidden, "contract": shape.hidden}
         bounds = bounds_of(list(sizes.values()))
@@ -97,24 +101,32 @@ class Network:
     def __getitem__(self, name: str) -> np.ndarray:
         return self.weights[self.rows[name]]
 
+    @property
+    def end_id(self) -> int:
+        """The last token stands for the end of a text."""
+        return len(self.tree.depths) - 1
+
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """Per window, the natural logarithm of the probability of its targets."""
         signed = np.stack([self["nodes"], -self["nodes"]], axis=1).reshape(-1, self.shape.width)
         totals = np.zeros(len(windows.owners))
-        for start in range(0, len(totals), SCORED_AT_ONCE):
-            batch = windows.take(slice(start, start + SCORED_AT_ONCE))
-            branches, states = self._decisions(self._forward(batch.inputs)["output"], batch.targets)
-            against = self._odds_against(branches.values, signed.take(branches.values, axis=0), states)
-            by_window = Ragged(np.log(1 + against), branches.bounds[:: batch.targets.shape[1]])
-            totals[start : start + SCORED_AT_ONCE] = -by_window.sums()
+        for rows in _batches(len(totals), DECIDED_AT_ONCE):
+            inputs, targets, _ = windows.take(rows)
+            parts = _batches(len(inputs), ATTENDED_AT_ONCE)
+            output = np.concatenate([self._forward(inputs[part])["output"] for part in parts])
+            surprise = np.zeros(targets.size)
+            for places, branches in self._decisions(targets):
+                against = self._odds_against(branches, signed.take(branches, axis=0), output.take(places, axis=0))
+                surprise[places] = np.log(np.prod(1 + against, axis=0, dtype=np.float64))
+            totals[rows] = -surprise.reshape(targets.shape).sum(axis=1)
         return totals
 
     def train(self, windows: Windows, rate: float, batch_windows: int, seed: int) -> None:
         """One pass of AdaGrad over the windows in a seeded order, with one step size per row."""
         order = np.random.default_rng(seed).permutation(len(windows.owners))
         squares = np.ones(len(self.weights), np.float32)
-        for start in range(0, len(order), batch_windows):
-            for rows, gradient in self.gradients(windows.take(order[start : start + batch_windows])):
+        for batch in _batches(len(order), batch_windows):
+            for rows, gradient in self.gradients(windows.take(order[batch])):
                 squares[rows] += np.mean(gradient**2, axis=1)
                 self.weights[rows] += rate * gradient / np.sqrt(squares[rows])[:, None]
 
@@ -123,12 +135,15 @@ class Network:
         at, width = self._forward(windows.inputs), self.shape.width
         by_window = (len(windows.inputs), -1, width)
 
-        branches, states = self._decisions(at["output"], windows.targets)
-        nodes, sign = branches.values // 2, (1 - branches.values % 2 * 2).astype(self.weights.dtype)[:, None]
-        signed = self["nodes"].take(nodes, axis=0) * sign
-        against = self._odds_against(branches.values, signed, states)[:, None]
-        surprise = against / (1 + against)
-        d_output = Ragged(surprise * signed, branches.bounds).sums()
+        d_output, nodes, d_nodes = np.zeros_like(at["output"]), [], []
+        for places, branches in self._decisions(windows.targets):
+            sign = (1 - branches % 2 * 2).astype(self.weights.dtype)[..., None]
+            signed, states = self["nodes"].take(branches // 2, axis=0) * sign, at["output"].take(places, axis=0)
+            against = self._odds_against(branches, signed, states)[..., None]
+            missed = against / (1 + against)
+            d_output[places] = (missed * signed).sum(axis=0)
+            nodes.append(branches.ravel() // 2)
+            d_nodes.append((missed * sign * states).reshape(-1, width))
 
         d_inner = d_output @ self["contract"].T * (at["inner"] > 0)
         d_mixed = d_output + d_inner @ self["expand"]
@@ -149,7 +164,7 @@ class Network:
             "contract": at["inner"].T @ d_output,
         }
         return [
-            _summed(self.rows["nodes"].start + nodes, surprise * sign * states),
+            _summed(self.rows["nodes"].start + np.concatenate(nodes), np.concatenate(d_nodes)),
             _summed(self.rows["tokens"].start + windows.inputs.ravel(), d_inputs.reshape(-1, width)),
             *((self.rows[name], gradient) for name, gradient in dense.items()),
         ]
@@ -182,15 +197,21 @@ class Network:
             "output": output,
         }
 
-    def _decisions(self, output: np.ndarray, targets: np.ndarray) -> tuple[Ragged, np.ndarray]:
-        """Per place the branches to its target, and for each branch the state that decides on it."""
-        targets, ways = targets.ravel(), self.tree.branches
-        starts = ways.bounds[targets]
-        depths = np.where(targets >= 0, ways.bounds[targets + 1] - starts, 0)
-        return Ragged(ways.values[ranges(starts, depths)], bounds_of(depths)), np.repeat(output, depths, axis=0)
+    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth in the tree, the places whose target lies that deep, and a column of branches for each."""
+        targets = targets.ravel()
+        depths = self.tree.depths.take(targets) * (targets >= 0)
+        by_depth = Ragged(np.argsort(depths, kind="stable"), bounds_of(np.bincount(depths)))
+        for depth in np.flatnonzero(by_depth.lengths[1:]) + 1:
+            places = by_depth[depth]
+            yield places, self.tree.branches[:depth].take(targets[places], axis=1).astype(np.intp)
 
     def _odds_against(self, branches: np.ndarray, signed: np.ndarray, states: np.ndarray) -> np.ndarray:
-        return _limited_exp(-np.einsum("nd,nd->n", signed, states) - self.tree.odds.take(branches))
+        return _limited_exp(-np.einsum("bnd,nd->bn", signed, states) - self.tree.odds.take(branches))
+
+
+def _batches(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
 
 
 def _limited_exp(logits: np.ndarray) -> np.ndarray:

@@ -29,8 +29,14 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.bounds[rows], lengths)], bounds_of(lengths))
+        lengths = self.lengths.take(rows)
+        return Ragged(self.values.take(ranges(self.bounds.take(rows), lengths)), bounds_of(lengths))
+
+    def take_or(self, rows: np.ndarray, others: "Ragged") -> "Ragged":
+        """Like `take`, where each negative row stands for the next list of `others`."""
+        own = self.take(rows[rows >= 0])
+        both = Ragged(np.append(own.values, others.values), bounds_of(np.append(own.lengths, others.lengths)))
+        return both.take(np.where(rows >= 0, np.cumsum(rows >= 0), len(own) + np.cumsum(rows < 0)) - 1)
 
     def look_up(self, table: np.ndarray) -> "Ragged":
         """The same lists with each value replaced by that row of `table`."""

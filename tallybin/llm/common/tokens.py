@@ -18,6 +18,7 @@ LONGEST_REMEMBERED = 64
 
 # Tokenizers hold much more than the ids while they work, so they get this many texts at a time.
 TEXTS_PER_CALL = 8192
+PACKED = pa.large_binary()
 
 # What a tokenizer must encode alike, whole and word by word, to count as ignoring white space.
 PROBE = " Two  words,\tit's 12\r\n\nlines\v\u0301e\f. "
@@ -78,16 +79,17 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids that the tokenizer gives each whole text, without added special tokens."""
-        if self._ignores_white_space:
-            return self.encode_by_word(texts)
-        return _unpacked(self._packed(texts.to_pylist()))
-
-    def encode_by_word(self, texts: pa.Array) -> Ragged:
-        """The ids of each text's words, one word after another, so that white space leaves no trace."""
+        if not self._ignores_white_space:
+            return self.encode_each(texts)
         distinct, coded = split_words(texts).encoded()
-        return coded.expand(self.encode_words(distinct))
+        return coded.expand(self._recalled(distinct))
+
+    def encode_each(self, texts: pa.Array) -> Ragged:
+        """Like `encode`, but without the memory, for texts or words that will not come again."""
+        calls = (texts[start : start + TEXTS_PER_CALL] for start in range(0, max(len(texts), 1), TEXTS_PER_CALL))
+        return _unpacked(pa.concat_arrays([pa.array(self._packed(call.to_pylist()), PACKED) for call in calls]))
 
-    def encode_words(self, distinct: pa.Array) -> Ragged:
+    def _recalled(self, distinct: pa.Array) -> Ragged:
         """The ids of each word. Only those that this worker has not seen yet go to the tokenizer."""
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._memory.get, words))
@@ -98,7 +100,7 @@ class Encoder:
             packed[place] = ids
             if len(words[place]) <= LONGEST_REMEMBERED:
                 self._memory[words[place]] = ids
-        return _unpacked(packed)
+        return _unpacked(pa.array(packed, PACKED))
 
     def _packed(self, texts: Sequence[str]) -> list[bytes]:
         encode, _ = self._tokenizer
@@ -106,6 +108,6 @@ class Encoder:
         return [array("I", ids).tobytes() for call in calls for ids in encode(call)]
 
 
-def _unpacked(packed: list[bytes]) -> Ragged:
-    content = bytes_of(pa.array(packed, pa.large_binary()))
+def _unpacked(packed: pa.Array) -> Ragged:
+    content = bytes_of(packed)
     return Ragged(content.values.view(np.uint32), content.bounds // 4)

@@ -49,8 +49,11 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`spellings` holds the subword ids of the common words, so that only rare ones need the `encoder`."""
+
     counts: WordCounts
     encoder: Broadcast
+    spellings: Ragged
     network: Network
 
 
@@ -77,7 +80,7 @@ def train_language_model(
         for number in range(settings.rounds):
             chosen = drawn.where(F.col("round") == number).repartitionById(shards, F.col("shard").cast("int"))
             _train_round(network, chosen, encoder, settings, number)
-    return LanguageModel(counts, encoder, network)
+    return LanguageModel(counts, encoder, encoder.value.encode_each(counts.common.words), network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -89,16 +92,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     results, and null or shared ids do not matter.
     """
     encoder = model.encoder
-    shared = docs.sparkSession.sparkContext.broadcast((model.network, model.counts.common))
+    shared = docs.sparkSession.sparkContext.broadcast((model.network, model.counts.common, model.spellings))
 
     def score(rows: pa.RecordBatch) -> pa.RecordBatch:
-        network, common = shared.value
+        network, common, spellings = shared.value
         distinct, coded = lowered_words(rows["text"])
-        subwords = _subwords(distinct, coded, encoder.value)
-        windows = windows_of(subwords, network.shape, encoder.value.vocabulary_size)
+        places = common.places(distinct)
+        spelled = spellings.take_or(places, encoder.value.encode_each(distinct.filter(places < 0)))
+        subwords = coded.expand(spelled).followed_by(network.end_id)
+        windows = windows_of(subwords, network.shape, network.end_id)
         scores = np.bincount(windows.owners, network.log_probabilities(windows)) / math.log(10)
         columns = {"key": rows["key"], "score": scores, "n_subwords": subwords.lengths}
-        return pa.record_batch(columns | common.tally(distinct, coded))
+        return pa.record_batch(columns | common.tally(distinct, coded, places))
 
     texts = docs.select(document_key().alias("key"), document_text().alias("text"))
     schema = f"key {texts.dtypes[0][1]}, score double, n_subwords long, {TALLY}"
@@ -107,14 +112,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return attach(docs, document_key(), scores)
 
 
-def _subwords(distinct: pa.Array, coded: Ragged, encoder: Encoder) -> Ragged:
-    """The id after the tokenizer's last stands for the end of a text."""
-    return coded.expand(encoder.encode_words(distinct)).followed_by(encoder.vocabulary_size)
-
-
 def _subword_counts(counts: WordCounts, encoder: Broadcast) -> np.ndarray:
     def counted(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids = encoder.value.encode_words(rows["word"])
+        ids = encoder.value.encode_each(rows["word"])
         totals = np.bincount(ids.values, np.repeat(rows["count"].to_numpy(), ids.lengths)).astype(np.int64)
         return pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["id", "count"])
 
@@ -134,9 +134,10 @@ def _train_round(
     def changes(batches):
         shape, tree, before = start.value.shape, start.value.tree, start.value.weights
         if shard := [batch["text"] for batch in batches]:
-            subwords = _subwords(*lowered_words(pa.concat_arrays(shard).sort()), encoder.value)
             own = Network(shape, tree, before.copy())
-            windows = windows_of(subwords, shape, encoder.value.vocabulary_size)
+            distinct, coded = lowered_words(pa.concat_arrays(shard).sort())
+            subwords = coded.expand(encoder.value.encode_each(distinct)).followed_by(own.end_id)
+            windows = windows_of(subwords, shape, own.end_id)
             own.train(windows, settings.learning_rate / 2**number, settings.batch_windows, settings.seed + number)
             rows = np.flatnonzero((own.weights != before).any(axis=1))
             change = pa.FixedSizeListArray.from_arrays((own.weights - before)[rows].ravel(), width)

@@ -36,11 +36,18 @@ class CommonWords:
     counts: np.ndarray
     ends: int
 
-    def tally(self, distinct: pa.Array, coded: Ragged) -> dict[str, pa.Array]:
+    def places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of the `distinct` words stands among the common ones; -1 for a rare one."""
+        # Asked this way round, the hash table is built over the smaller side.
+        found = pc.index_in(self.words, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return places
+
+    def tally(self, distinct: pa.Array, coded: Ragged, places: np.ndarray) -> dict[str, pa.Array]:
         """The columns of `TALLY`: per text, what its common tokens gain over unseen ones, and its other words."""
-        place = pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()
-        counts = np.append(self.counts, 0)[place]
-        positions = np.flatnonzero((counts == 0)[coded.values])
+        counts = np.append(self.counts, 0)[places]
+        positions = np.flatnonzero((counts == 0).take(coded.values))
         owners = np.searchsorted(coded.bounds, positions, side="right") - 1
         pairs, times = np.unique(owners << 32 | coded.values[positions], return_counts=True)
         rare = pa.StructArray.from_arrays([distinct.take(pairs & 0xFFFFFFFF), times], ["word", "times"])
