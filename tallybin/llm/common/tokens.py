@@ -13,15 +13,20 @@ from tallybin.llm.common.ragged import Ragged, bytes_of
 from tallybin.llm.common.words import split_words
 
 # A worker forgets the words that it has encoded when it has this many.
-REMEMBERED_WORDS = 1_300_000
+REMEMBERED_WORDS = 1_600_000
 LONGEST_REMEMBERED = 64
 
 # Tokenizers hold much more than the ids while they work, so they get this many texts at a time.
 TEXTS_PER_CALL = 8192
 PACKED = pa.large_binary()
 
-# What a tokenizer must encode alike, whole and word by word, to count as ignoring white space.
-PROBE = " Two  words,\tit's 12\r\n\nlines\v\u0301e\f. "
+CLOSING_MARKS = '.,;:!?")#$%&*'
+
+# Without the dotted capital I, whose lower case ends in a combining sign that joins the marks after it.
+LATIN_LETTERS = frozenset(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
+
+# The memory is used only for a tokenizer that encodes this text alike as a whole, and in stems and marks.
+PROBE = " Two  words,\tit's 12\r\n\nlines\v\u0301e\f. " + " ".join(f"é{mark} Word{mark}." for mark in CLOSING_MARKS)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -70,8 +75,9 @@ class Encoder:
         return {}
 
     @cached_property
-    def _ignores_white_space(self) -> bool:
-        return self._packed([PROBE]) == [b"".join(self._packed(PROBE.split()))]
+    def _goes_by_words(self) -> bool:
+        parts = [part for word in PROBE.split() for part in (_stem(word), word.removeprefix(_stem(word)))]
+        return self._packed([PROBE]) == [b"".join(self._packed(parts))]
 
     @property
     def vocabulary_size(self) -> int:
@@ -79,7 +85,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids that the tokenizer gives each whole text, without added special tokens."""
-        if not self._ignores_white_space:
+        if not self._goes_by_words:
             return self.encode_each(texts)
         distinct, coded = split_words(texts).encoded()
         return coded.expand(self._recalled(distinct))
@@ -90,16 +96,21 @@ class Encoder:
         return _unpacked(pa.concat_arrays([pa.array(self._packed(call.to_pylist()), PACKED) for call in calls]))
 
     def _recalled(self, distinct: pa.Array) -> Ragged:
-        """The ids of each word. Only those that this worker has not seen yet go to the tokenizer."""
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._memory.get, words))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._memory) + len(unseen) > REMEMBERED_WORDS:
-            self._memory.clear()
-        for place, ids in zip(unseen, self._packed([words[place] for place in unseen])):
-            packed[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED:
-                self._memory[words[place]] = ids
+        """The ids of each word. Only stems that this worker has not seen yet go to the tokenizer."""
+        memory, words = self._memory, distinct.to_numpy(zero_copy_only=False).tolist()
+        if len(memory) > REMEMBERED_WORDS:
+            memory.clear()
+        packed = list(map(memory.get, words))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        unseen = [words[place] for place in places]
+        stems = list(map(_stem, unseen))
+        marks = list(map(str.removeprefix, unseen, stems))
+        parts = [part for part in {*stems, *marks} if part not in memory]
+        memory.update(zip(parts, self._packed(parts)))
+        for place, word, stem, mark in zip(places, unseen, stems, marks):
+            packed[place] = memory[word] = memory[stem] + memory[mark]
+        for word in {each for each in unseen + parts if len(each) > LONGEST_REMEMBERED}:
+            del memory[word]
         return _unpacked(pa.array(packed, PACKED))
 
     def _packed(self, texts: Sequence[str]) -> list[bytes]:
@@ -108,6 +119,12 @@ class Encoder:
         return [array("I", ids).tobytes() for call in calls for ids in encode(call)]
 
 
+def _stem(word: str) -> str:
+    """The word without the `CLOSING_MARKS` after its last letter, if that is a Latin one."""
+    stem = word.rstrip(CLOSING_MARKS)
+    return stem if stem[-1:] in LATIN_LETTERS else word
+
+
 def _unpacked(packed: pa.Array) -> Ragged:
     content = bytes_of(packed)
     return Ragged(content.values.view(np.uint32), content.bounds // 4)

@@ -17,7 +17,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n\v\f"),
     (9004, "One"),
-    (9005, "﻿Été à 𝒳 \x00 二つ\x1cTHE end"),
+    (9005, "\ufeffÉté\u00a0à 𝒳 \x00 二つ\x1cTHE end"),
     (None, "a text without an id"),
     (9006, "twice the very same row"),
     (9006, "twice the very same row"),

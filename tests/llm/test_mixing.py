@@ -22,8 +22,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, budget, targ
 
 
 def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
-    docs = frame(spark, "source string", zip(["b", None, "\U0001d4b3", "Z", "￮", "b"]))
-    expected = {"Z": 3, "b": 1, "￮": 2, "\U0001d4b3": 3, None: 1}
+    docs = frame(spark, "source string", zip(["b", None, "\U0001d4b3", "Z", "\uffee", "b"]))
+    expected = {"Z": 3, "b": 1, "\uffee": 2, "\U0001d4b3": 3, None: 1}
     assert dict(tuples(cyclic_weights(docs, [3, 1, 2]))) == expected
 
 

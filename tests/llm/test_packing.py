@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallybin.llm.common.tokens import Encoder, tokenizer_path
+from tallybin.llm.common.tokens import CLOSING_MARKS, Encoder, tokenizer_path
 from tallybin.llm.packing import assemble_sequences, cut_pieces, fullest_combination, minimum_slack_bins, pack_pieces
 from tallybin.llm.queries import PACKING_TOKENIZER
 from tests.llm.corpus import ODD_ROWS, documents, prose, results, same_rows
@@ -33,8 +33,9 @@ def sequence_sizes(placed):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     rng = random.Random(0)
-    parts = [*" \t\n\r\v\f\x1c\x85 ́'sΣİe1.𝒳", "it's", "<|endoftext|>", "Word"]
+    parts = [*" \t\n\r\v\f\x1c\x85\u00a0\u0301'sΣİe1.𝒳", *',!"#é', "it's", "<|endoftext|>", "Word"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(1000)]
+    texts += [f"a{chr(point)}{mark}" for point in range(0x300) for mark in CLOSING_MARKS]
     encoder, expected = Encoder(tokenizer_path(name)), plain_ids(name, texts)
     for start in (0, 500):
         found = encoder.encode(pa.array(texts)[start:])

@@ -28,7 +28,7 @@ PLAIN_RULES = {
 
 REDACTIONS = {
     "𝒳é mail jo.doe@example.com, or +1 (212) 555-0142.": "𝒳é mail [EMAIL], or [PHONE].",
-    "﻿at 192.0.2.17﻿ with 4111 1111 1111 1111": "﻿at [IP]﻿ with [CARD]",
+    "\ufeffat 192.0.2.17\ufeff with 4111 1111 1111 1111": "\ufeffat [IP]\ufeff with [CARD]",
     "the 4111111111111111 43.73.240.87 end": "the [CARD] [IP] end",
     "so +1 (212) 555-0142 4111111111111111 end": "so [PHONE] [CARD] end",
     "write to jane [at] example [dot] org today": "write to [EMAIL] today",
