@@ -1,6 +1,7 @@
 -- uses: postings, live_records
 WITH totals AS (
-    SELECT canonical_item_number, sum(change) AS balance, count(*) AS postings, max(txn_date) AS last_txn_date
+    SELECT canonical_item_number, round(sum(change), 9) + 0 AS balance, count(*) AS postings,
+        max(txn_date) AS last_txn_date
     FROM postings JOIN live_records USING (item_number)
     GROUP BY ALL
 )

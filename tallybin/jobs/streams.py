@@ -69,7 +69,7 @@ def weekly_usage_merge(
 ) -> DataFrame:
     """Build clean weekly usage from a first load and increments of postings and back-dated corrections.
 
-    This one may be run again on the same `out_dir`: it then takes in only the days since its last load.
+    This one may be run again on the same `out_dir`: it then takes in only what was entered since its last load.
     """
     plan = WarehousePlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_usage_merge")
@@ -78,5 +78,6 @@ def weekly_usage_merge(
     dates = plan.ledger.select("txn_date").union(plan.correction_entries.select("corrected_date"))
     newest = dates.agg(F.max("txn_date")).first()[0]
     for through in filter(None, [*cutoffs, newest]):
-        usage.merge(plan.ledger, plan.correction_entries, through)
+        with storage.scratch_scope(spark):
+            usage.merge(plan.ledger, plan.correction_entries, through)
     return usage.read()

@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallybin.shared"
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir', 'file:').rstrip('/')}/tallybin.shared"
         on_one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
         if folder.startswith("file:") and not on_one_machine:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -78,8 +78,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(outer)
-        files, location = _locate(spark, folder)
-        files.delete(location, True)
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that this run made itself, under a random name."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -2,23 +2,27 @@
 
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybin.operators.frames import union_all
 from tallybin.sources import storage
 
+VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """An upsert rewrites the months it touches into a new folder, then lists the current folder of every
-    month in `versions/<number>.json`. Readers follow the latest list, so they never see a half-made change.
+    """An upsert writes only its own rows, as a new layer on each month that they fall in, and then lists the
+    layers of every month in `versions/<number>.json`. Readers follow the latest list, so they never see a
+    half-made change, and take each key from its newest layer. A month is compacted when it has `max_layers`.
 
-    Without `dated_by`, the name of a date column that never changes for a key, the table is rewritten whole.
-    There may be one writer at a time. Folders of earlier versions are left in place.
+    `dated_by` names a date column that never changes for a key; without it the table counts as one month.
+    There may be one writer at a time. It removes the layers that it wrote once the last two versions do without.
     """
 
     spark: SparkSession
@@ -26,6 +30,8 @@ class VersionedTable:
     schema: StructType | str
     keys: Sequence[str]
     dated_by: str | None = None
+    max_layers: int = 8
+    _written: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def versions(self) -> list[int]:
         """The numbers of the changes applied so far, in order."""
@@ -37,7 +43,7 @@ class VersionedTable:
 
     def note(self):
         """What the latest upsert recorded about itself, if anything."""
-        return self._latest()["note"]
+        return self._listing(self.next_version() - 1)["note"]
 
     def months_of(self, rows: DataFrame) -> list[date]:
         """The first days of the months in which `rows` would be stored."""
@@ -45,44 +51,55 @@ class VersionedTable:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, of the given months only if any are named."""
-        listing = self._latest()["folders"]
-        wanted = listing if months is None else listing.keys() & {f"month={month}" for month in months}
-        paths = [f"{self.folder}/{listing[part]}/{part}" for part in sorted(wanted)]
-        return storage.read_folders(self.spark, self.schema, paths)
-
-    def upsert(
-        self, rows: DataFrame, version: int, months: Collection[date] | None = None, note=None
-    ) -> None:
+        layers = self._listing(self.next_version() - 1)["layers"]
+        wanted = layers if months is None else layers.keys() & {f"month={month}" for month in months}
+        return self._merged([layers[part] for part in sorted(wanted)])
+
+    def upsert(self, rows: DataFrame, version: int, note=None) -> None:
         """Insert `rows`, replacing those with the same key. Repeating the latest version does nothing.
 
-        A caller that knows which `months` the rows can fall in saves a pass by naming them. A `note` of
-        plain JSON values is committed together with the rows.
+        A `note` of plain JSON values is committed together with the rows.
         """
         latest = self.next_version() - 1
         if version == latest:
             return
         if version < latest:
-            raise ValueError(
-                f"{self.folder} is at version {latest}; the writer of {version} has lost its place"
-            )
-        listing = self._latest()["folders"]
-        if listing:
-            stored = self.read(self.months_of(rows) if self.dated_by and months is None else months)
-            rows = stored.join(rows, list(self.keys), "left_anti").unionByName(rows)
-
-        name = f"data-{version}-{uuid.uuid4().hex}"
+            raise ValueError(f"{self.folder} is at version {latest}; the writer of {version} has lost its place")
+        before = self._listing(latest)["layers"]
+        layers = before | {part: [*before.get(part, []), path] for part, path in self._write(rows, version).items()}
+        if deep := [paths for paths in layers.values() if len(paths) >= self.max_layers]:
+            layers |= {part: [path] for part, path in self._write(self._merged(deep), version).items()}
+        listing = {"layers": layers, "note": note}
+        storage.commit_document(self.spark, f"{self.folder}/versions", f"{version}.json", listing)
+        for path in self._written.difference(*before.values(), *layers.values()):
+            storage.remove_folder(self.spark, f"{self.folder}/{path}")
+            self._written.remove(path)
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Store `rows` in a new folder, and return the path of each month's layer."""
+        name, stamped = f"data-{version}-{uuid.uuid4().hex}", rows.withColumn(VERSION, F.lit(version).cast("long"))
         if self.dated_by:
-            monthly = rows.withColumn("month", F.trunc(self.dated_by, "month"))
+            monthly = stamped.withColumn("month", F.trunc(self.dated_by, "month"))
             monthly.hint("rebalance", "month").write.parquet(f"{self.folder}/{name}", partitionBy="month")
         else:
-            rows.write.parquet(f"{self.folder}/{name}/all")
-        listing |= dict.fromkeys(storage.list_names(self.spark, f"{self.folder}/{name}"), name)
-        storage.commit_document(
-            self.spark, f"{self.folder}/versions", f"{version}.json", {"folders": listing, "note": note}
-        )
-
-    def _latest(self) -> dict:
-        versions = self.versions()
-        if not versions:
-            return {"folders": {}, "note": None}
-        return storage.read_document(self.spark, f"{self.folder}/versions", f"{versions[-1]}.json")
+            stamped.write.parquet(f"{self.folder}/{name}/all")
+        paths = {part: f"{name}/{part}" for part in storage.list_names(self.spark, f"{self.folder}/{name}")}
+        self._written.update(paths.values())
+        return paths
+
+    def _merged(self, months: Sequence[list[str]]) -> DataFrame:
+        """The newest row per key. Months with a single layer are read as they are, without a shuffle."""
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        stamped = StructType([*schema]).add(VERSION, "long")
+
+        def stored(is_layered: bool) -> DataFrame:
+            paths = [f"{self.folder}/{path}" for each in months if (len(each) > 1) == is_layered for path in each]
+            return storage.read_folders(self.spark, stamped, paths)
+
+        newest = stored(True).groupBy(*self.keys).agg(F.max_by(F.struct(*schema.names), VERSION).alias("row"))
+        return union_all([stored(False).drop(VERSION), newest.select("row.*")])
+
+    def _listing(self, version: int) -> dict:
+        if version < 0:
+            return {"layers": {}, "note": None}
+        return storage.read_document(self.spark, f"{self.folder}/versions", f"{version}.json")

@@ -88,7 +88,7 @@ class LedgerIngest:
 
 
 class RecordedWeeklyUsage:
-    """Usage per article and week, as posted. A batch reads and rewrites only the months that it touches."""
+    """Usage per article and week, as posted. A batch writes only the weeks that it touches."""
 
     KEY = [ARTICLE, "week_start"]
     AMOUNTS = ("units", "backflush_units", "postings")
@@ -114,7 +114,7 @@ class RecordedWeeklyUsage:
         )
         months = self.table.months_of(added)
         before = self.table.read(months).join(added, self.KEY, "left_semi")
-        self.table.upsert(sum_by(before.unionByName(added), self.KEY, *self.AMOUNTS), number, months)
+        self.table.upsert(sum_by(before.unionByName(added), self.KEY, *self.AMOUNTS), number)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -134,7 +134,8 @@ class StockAlerts:
     def apply(self, batch: DataFrame, number: int) -> None:
         def combined(rows: DataFrame, key: str) -> DataFrame:
             return rows.groupBy(key).agg(
-                F.sum("balance").alias("balance"),
+                # Summed as decimals, so that neither order nor batches leave a trace in the last bits.
+                F.sum(F.col("balance").cast("decimal(38, 9)")).cast("double").alias("balance"),
                 F.sum("postings").alias("postings"),
                 F.max("last_txn_date").alias("last_txn_date"),
             )
@@ -180,9 +181,7 @@ class DuplicateAlerts:
             earlier.select(new.columns), new.select("fingerprint").distinct(), "fingerprint", "left_semi"
         )
         alerts = repeated_movements(new.union(storage.materialize(related)))
-        self.table.upsert(
-            alerts.select("txn_id", "previous_txn_id", "item_number", "txn_date", "gap_days"), number, months
-        )
+        self.table.upsert(alerts.select("txn_id", "previous_txn_id", "item_number", "txn_date", "gap_days"), number)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,5 +1,6 @@
 """The clean weekly usage table, brought up to date by dated increments instead of being rebuilt."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tallybin.functions.columns import or_else, total
 from tallybin.operators.frames import union_all
 from tallybin.operators.warehouse.corrections import logged_postings, posting_errors, standing_corrections
 from tallybin.operators.warehouse.usage import weekly_amounts, with_clean_units
-from tallybin.sources.storage import materialize
+from tallybin.sources.storage import materialize, write_table
 from tallybin.sources.versioned import VersionedTable
 from tallybin.terms import ARTICLE
 
@@ -17,7 +18,8 @@ from tallybin.terms import ARTICLE
 class CleanWeeklyUsage:
     """Beside its clean `units`, each stored week keeps the two amounts that increments simply add to.
 
-    Loads are numbered from 0. Each is a version of the table that records the last day it took in.
+    Loads are numbered from 0. Each is a version of the table that records how far it got: its last day, the
+    highest `txn_id` that it saw, and where it left the corrections that it had applied.
     """
 
     KEY = [ARTICLE, "week_start"]
@@ -31,20 +33,29 @@ class CleanWeeklyUsage:
             records.sparkSession, f"{folder}/weekly_usage", self.SCHEMA, self.KEY, "week_start"
         )
 
-    def loaded_through(self) -> date | None:
-        note = self.table.note()
-        return date.fromisoformat(note["through"]) if note else None
-
     def merge(self, ledger: DataFrame, entries: DataFrame, through: date) -> None:
-        """Take in the postings and correction entries dated after the last load and through `through`.
+        """Take in the postings and correction entries dated through `through` that no load has seen.
 
-        The whole history of a touched article is revisited, because its unrecorded usage is spread in
-        proportion to its usage. Only the weeks that come out differently are upserted.
+        That includes those entered late under a day that an earlier load covered. The whole history of a touched
+        article is revisited, because its unrecorded usage is spread in proportion to its usage. Only the weeks
+        that come out differently are upserted.
         """
-        after, load = self.loaded_through(), self.table.next_version()
-        if after and through <= after:
+        spark, last, load = ledger.sparkSession, self.table.note(), self.table.next_version()
+        after = date.fromisoformat(last["through"]) if last else None
+        through = max(through, after or through)
+        known, entries = ledger.where(F.col("txn_date") <= through), entries.where(F.col("corrected_date") <= through)
+        errors = materialize(posting_errors(standing_corrections(entries), logged_postings(entries, known)))
+        arrived, changes = known, errors
+        if last:
+            arrived = known.where((F.col("txn_date") > after) | (F.col("txn_id") > last["last_txn_id"]))
+            # A later entry can revise or void an earlier one, so the earlier corrections are taken back out.
+            applied = spark.read.schema(errors.schema).parquet(f"{self.table.folder}/{last['corrections']}")
+            taken_back = applied.exceptAll(errors).withColumn("usage_delta", -F.col("usage_delta"))
+            changes = errors.exceptAll(applied).union(taken_back)
+        added = materialize(weekly_amounts(arrived, changes, self.records))
+        if through == after and added.isEmpty():
             return
-        added = materialize(self._added_amounts(ledger, entries, after, through))
+
         weeks = (
             union_all([self.table.read().join(added, ARTICLE, "left_semi"), added])
             .groupBy(self.KEY)
@@ -57,26 +68,13 @@ class CleanWeeklyUsage:
         )
         is_changed = ~F.col("units").eqNullSafe(F.col("untouched_units"))
         changed = with_clean_units(weeks, self.unrecorded, "units").where(is_changed).drop("untouched_units")
-        self.table.upsert(materialize(changed) if after else changed, load, note={"through": through})
-
-    def _added_amounts(
-        self, ledger: DataFrame, entries: DataFrame, after: date | None, through: date
-    ) -> DataFrame:
-        """What the increment adds to the two stored amounts of each week that it affects."""
-        known = ledger.where(F.col("txn_date") <= through)
-        logged = materialize(logged_postings(entries.where(F.col("corrected_date") <= through), known))
-
-        def errors_through(day: date) -> DataFrame:
-            corrections = standing_corrections(entries.where(F.col("corrected_date") <= day))
-            return posting_errors(corrections, logged.where(F.col("txn_date") <= day))
-
-        if not after:
-            return weekly_amounts(known, errors_through(through), self.records)
-        # A later entry can revise or void an earlier one, so the earlier corrections are taken back out.
-        taken_back = errors_through(after).withColumn("usage_delta", -F.col("usage_delta"))
-        arrived = known.where(F.col("txn_date") > after)
-        amounts = weekly_amounts(arrived, errors_through(through).union(taken_back), self.records)
-        return amounts.where(F.isnotnull("merged_units") | (F.col("usage_delta") != 0))
+        note = {
+            "through": through,
+            "last_txn_id": ledger.agg(or_else(F.max("txn_id"), "")).first()[0],
+            "corrections": f"corrections-{load}-{uuid.uuid4().hex}",
+        }
+        write_table(errors, self.table.folder, note["corrections"])
+        self.table.upsert(changed, load, note=note)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEY, "units", "first_load")
