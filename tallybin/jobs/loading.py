@@ -30,18 +30,22 @@ def load_extracts(
     if not tables:
         raise FileNotFoundError(f"{data_dir} holds no <table>.csv of a known table")
     folder = storage.output_folder(spark, out_dir, "staging")
-    misfits = union_all(extracts.misfit_values(spark, data_dir, table, SCHEMAS[table]) for table in tables)
-    if example := storage.write_table(misfits, folder, "misfits").first():
-        raise extracts.MisfitValues(f"see {folder}/misfits, for example {example.asDict()}")
+
+    def parse(table: str) -> DataFrame:
+        """A CSV file is read by one task, so it is parsed once into a table that many can read."""
+        return storage.materialize(extracts.read_text(spark, data_dir, table, SCHEMAS[table]))
 
     def load(table: str) -> DataFrame:
-        staged = staging.stage(table, extracts.read_extract(spark, data_dir, table, SCHEMAS[table]))
+        staged = staging.stage(table, extracts.typed_rows(parsed[table], table, SCHEMAS[table]))
         write = storage.write_by_month if table == "inventory_transactions" else storage.write_table
-        return checks.profile_columns(write(staged, folder, table)).select(
-            F.lit(table).alias("table_name"), "*"
-        )
+        return checks.profile_columns(write(staged, folder, table)).select(F.lit(table).alias("table_name"), "*")
 
-    return union_all(map_concurrently(spark, load, tables))
+    with storage.scratch_scope(spark):
+        parsed = dict(zip(tables, map_concurrently(spark, parse, tables)))
+        misfits = union_all(extracts.misfit_values(parsed[table], table, SCHEMAS[table]) for table in tables)
+        if example := storage.write_table(misfits, folder, "misfits").first():
+            raise extracts.MisfitValues(f"see {folder}/misfits, for example {example.asDict()}")
+        return union_all(map_concurrently(spark, load, tables))
 
 
 def extract_load(
@@ -78,6 +82,13 @@ def extract_range_checks(
     return results
 
 
+def extract_volume_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare each extract's number of rows with the plant's usual range, which a truncated one falls short of."""
+    ranges = settings.audit.expected_rows
+    sizes = row_counts({table: read_table(spark, data_dir, table) for table in ranges}, "table_name")
+    return checks.check_volumes(sizes, ranges)
+
+
 def approx_ledger_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A one-pass volume check of the ledger: postings, and estimated distinct items, documents and users."""
     return checks.approximate_ledger_profile(WarehousePlan(spark, data_dir, settings).ledger)

@@ -243,6 +243,15 @@ def check_ranges(shares: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
     )
 
 
+def check_volumes(sizes: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
+    """PASS or FAIL for the `row_count` of each `table_name`. Bounds are inclusive; None leaves a side open."""
+    listed = {table: tuple(bounds) for table, bounds in ranges.items()}
+    bounds = constant_rows(sizes.sparkSession, "table_name string, low bigint, high bigint", listed)
+    is_inside = F.col("row_count").between(F.coalesce("low", "row_count"), F.coalesce("high", "row_count"))
+    judged = sizes.join(F.broadcast(bounds), "table_name")
+    return judged.withColumn("status", F.when(is_inside, "PASS").otherwise("FAIL"))
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and, for text, characters of every column, from one shuffle."""
 

@@ -119,6 +119,14 @@ class AuditRules:
     default_lead_days: int = 21
     min_lead_days: int = 9
     safety_factors: Mapping[str, float] = field(default_factory=lambda: {"A": 2.054, "B": 1.645, "C": 1.282})
+    expected_rows: Mapping[str, tuple] = field(
+        default_factory=lambda: {
+            "inventory_transactions": (150_000, 260_000),
+            "purchase_orders": (15_000, 40_000),
+            "production_orders": (5_000, 7_500),
+            "service_orders": (3_500, 5_500),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -155,6 +163,9 @@ class PolicyRules:
     lead_window_days: int = 180
     order_span_days: int = 5
     order_max_lines: int = 20
+    max_order_lots: int = 4
+    order_pause_days: int = 4
+    rule_lot_days: int = 135
     service_levels: Mapping[str, float] = field(default_factory=lambda: {"A": 0.98, "B": 0.95, "C": 0.90})
     rule_factors: Mapping[str, float] = field(default_factory=lambda: {"A": 2.05, "B": 1.64, "C": 1.28})
     front_page: Mapping[str, int] = field(default_factory=lambda: {"ORDER NOW": 16, "ORDER SOON": 4, "OK": 2})
@@ -189,15 +200,24 @@ class CostAssumptions:
 class Tuning:
     """The random search over model settings: trials per kind, and (low, high) for each Spark ML parameter.
 
-    The default is a light search for frequent runs. `THOROUGH_TUNING` is the one to choose a model by.
+    The default searches among small ensembles; `THOROUGH_TUNING` has those of production size. `standing` is what
+    is refitted each month where no search has stored other settings. With `start_from_rate`, a model learns what
+    to add to last year's rate. Training rows are dealt to tasks of about `rows_per_task`, whatever the cluster,
+    because trees draw their samples per task.
     """
 
-    trials: int = 2
+    trials: int = 12
+    monthly_trials: int = 15
     seed: int = 42
     boosted_margin: float = 0.005
     forecast_ceiling: float = 4.0
+    start_from_rate: bool = False
+    rows_per_task: int = 50_000
     explained_rows: int = 1500
-    background_rows: int = 16
+    background_rows: int = 100
+    standing: Mapping = field(
+        default_factory=lambda: {"kind": "forest", "params": {"numTrees": 150, "maxDepth": 8, "minInstancesPerNode": 4}}
+    )
     ridge: Mapping[str, tuple] = field(default_factory=lambda: {"regParam": (1e-6, 1e-1)})
     forest: Mapping[str, tuple] = field(
         default_factory=lambda: {
@@ -219,8 +239,6 @@ class Tuning:
 
 
 THOROUGH_TUNING = Tuning(
-    trials=12,
-    background_rows=100,
     forest={"numTrees": (150, 400), "maxDepth": (5, 16), "minInstancesPerNode": (1, 8)},
     boosted={
         "maxIter": (250, 600),

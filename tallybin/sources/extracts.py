@@ -44,6 +44,11 @@ def write_extract(frame: DataFrame, folder: str, name: str) -> None:
 
 def read_extract(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The typed rows of `<folder>/<name>.csv`. Fails on a wrong header, a ragged row or a misfit value."""
+    return typed_rows(read_text(spark, folder, name, schema), name, schema)
+
+
+def typed_rows(text: DataFrame, name: str, schema: str) -> DataFrame:
+    """The rows of `read_text` under their declared types. Fails on a misfit value."""
     declared = StructType.fromDDL(schema)
 
     def checked(field: StructField) -> Column:
@@ -52,10 +57,10 @@ def read_extract(spark: SparkSession, folder: str, name: str, schema: str) -> Da
         message = F.concat(F.lit(f"{name}.{field.name} is not {field.dataType.simpleString()}: "), field.name)
         return F.when(_is_misfit(field), F.raise_error(message)).otherwise(_typed(field)).alias(field.name)
 
-    return _read_text(spark, folder, name, declared).select([checked(field) for field in declared])
+    return text.select([checked(field) for field in declared])
 
 
-def misfit_values(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def misfit_values(text: DataFrame, name: str, schema: str) -> DataFrame:
     """Every value of an extract that does not fit its type, with the first field of its row to find it by."""
     declared = StructType.fromDDL(schema)
     checks = [
@@ -66,15 +71,13 @@ def misfit_values(spark: SparkSession, folder: str, name: str, schema: str) -> D
         if field.dataType != StringType()
     ]
     misfits = F.array(checks).cast("array<struct<column_name: string, value: string>>")
-    return (
-        _read_text(spark, folder, name, declared)
-        .select(F.lit(name).alias("table_name"), F.col(declared.names[0]).alias("row_key"), F.inline(misfits))
-        .where(F.col("column_name").isNotNull())
-    )
+    listed = text.select(F.lit(name).alias("table_name"), F.col(declared.names[0]).alias("row_key"), F.inline(misfits))
+    return listed.where(F.col("column_name").isNotNull())
 
 
-def _read_text(spark: SparkSession, folder: str, name: str, declared: StructType) -> DataFrame:
-    as_text = StructType([StructField(column, StringType()) for column in declared.names])
+def read_text(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """The fields of `<folder>/<name>.csv` as they are written."""
+    as_text = StructType([StructField(column, StringType()) for column in StructType.fromDDL(schema).names])
     reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
     return reader.csv(f"{folder}/{name}.csv", as_text)
 

@@ -36,6 +36,8 @@ SCHEMAS = {
     "review_log": """
         review_id bigint, kind string, subject string, line int, target string, amount double,
         verdict string, event_date date, decision_date date""",
+    "shortages": """
+        shortage_id bigint, item_number string, report_date date, job_ids array<string>, reported_by string""",
     "true_demand": "item_number string, demand_month date, channel string, qty bigint",
     "daily_positions": """
         item_number string, scenario string, position_date date, physical double, book double,

@@ -94,10 +94,10 @@ def test_profile_counts_code_points_and_covers_empty_columns(spark):
     assert tuples(profile_columns(table.limit(0)), "row_count") == [(0,)] * 3
 
 
-def test_only_the_buyers_notes_may_be_absent(spark, tmp_path):
-    assert read_table(spark, str(tmp_path), "buyer_spreadsheet").isEmpty()
-    with pytest.raises(FileNotFoundError, match="review_log"):
-        read_table(spark, str(tmp_path), "review_log")
+@pytest.mark.parametrize("table", ["buyer_spreadsheet", "review_log"])
+def test_an_absent_table_is_an_error(spark, tmp_path, table):
+    with pytest.raises(FileNotFoundError, match=table):
+        read_table(spark, str(tmp_path), table)
 
 
 def test_a_missing_or_mistyped_column_is_reported(spark, tmp_path):
