@@ -39,17 +39,24 @@ def description_tokens(text: Column | str) -> Column:
 
 
 def _canonical_token(word: Column) -> Column:
-    """A number as a fraction in lowest terms; any other word as it is."""
-    whole, decimals = F.substring_index(word, ".", 1), F.regexp_extract(word, r"\.([0-9]*[1-9])", 1)
-    power_of_ten = F.rpad(F.lit("1"), F.length(decimals) + 1, "0")
-    fraction = _lowest_terms(F.substring_index(word, "/", 1), F.substring_index(word, "/", -1))
-    decimal = _lowest_terms(F.concat(F.lit("0"), whole, decimals), power_of_ten)
-    number = (
-        F.when(word.rlike("^[0-9]+$"), F.concat(F.regexp_replace(word, "^0+(?=.)", ""), F.lit("/1")))
-        .when(word.rlike(r"^[0-9]*\.[0-9]+$"), decimal)
-        .when(word.rlike("^[0-9]+/0*[1-9][0-9]*$"), fraction)
+    """A number as a fraction in lowest terms; any other word as it is.
+
+    A number that keeps more than 38 digits after shedding its idle zeros is not reduced any further.
+    """
+    decimals = F.regexp_extract(word, r"\.([0-9]+)", 1)
+    as_fraction = F.when(word.rlike("^[0-9]+/0*[1-9][0-9]*$"), word).when(
+        word.rlike(r"^([0-9]*+\.)?[0-9]++$"),
+        F.concat(F.replace(word, F.lit(".")), F.rpad(F.lit("/1"), F.length(decimals) + 2, "0")),
     )
-    return F.coalesce(number, word)
+
+    def reduced(fraction: Column) -> Column:
+        parts = [F.ltrim(F.substring_index(fraction, "/", side), F.lit("0")) for side in (1, -1)]
+        idle = F.least(*[F.length(part) - F.length(F.rtrim(part, F.lit("0"))) for part in parts])
+        top, bottom = (F.left(part, F.length(part) - idle) for part in parts)
+        exact = F.coalesce(_lowest_terms(top, bottom), F.concat(top, F.lit("/"), bottom))
+        return F.when(fraction.isNull(), word).when(parts[0] == "", "0/1").otherwise(exact)
+
+    return F.transform(F.array(as_fraction), reduced)[0]
 
 
 def _lowest_terms(numerator: Column, denominator: Column) -> Column:

@@ -18,9 +18,11 @@ from tallybin.operators.frames import union_all
 from tallybin.operators.joins import lookup
 from tallybin.sources.storage import materialize
 
-# The largest set whose subsets are listed, and the width of a band of sizes. Neither affects the result.
+# The largest set whose subsets are listed, the width of a band of sizes, and the most sets that may hold a token
+# before it counts as common. None of them affects the result.
 SHORT_SIZE = 10
 BAND_RATIO = 1.02
+RARE_HOLDERS = 8
 
 # Widens computed bounds, so that rounding cannot rule out a pair that is exactly on the threshold.
 SLACK = 1e-6
@@ -29,9 +31,25 @@ SLACK = 1e-6
 def similar_pairs(sets: DataFrame, threshold: float, block: Sequence[str] = ()) -> DataFrame:
     """`id`, `match` and `similarity` of all pairs in a block that reach `threshold`, with id < match."""
     short = _short_matches(sets, _subsets(sets, threshold, block), threshold, block)
-    matches = short.unionByName(_long_matches(sets, sets, threshold, block))
-    ordered = matches.where(F.col("id") < F.col("match"))
-    return ordered.groupBy("id", "match").agg(F.max("similarity").alias("similarity"))
+    return _unordered(short.unionByName(_long_matches(sets, sets, threshold, block, stands_in=F.lit(False))))
+
+
+def spanning_pairs(sets: DataFrame, threshold: float, block: Sequence[str], stands_in: Column) -> DataFrame:
+    """Enough of `similar_pairs` to connect the same sets: in a family of like sets, each pairs with the smallest.
+
+    Only sets that meet `stands_in` are used in place of others. The result therefore stays sufficient if the
+    caller goes on to strike out pairs of the other sets.
+    """
+    key = [*block, "subset", "size"]
+    hubs = materialize(_subsets(sets.where(stands_in), threshold, block).groupBy(key).agg(F.min("id").alias("id")))
+    others = _subsets(sets.where(~stands_in), threshold, block).join(hubs, key, "left_anti").select(hubs.columns)
+    short = _short_matches(sets, hubs.union(others), threshold, block)
+    return _unordered(short.unionByName(_long_matches(sets, sets, threshold, block, stands_in)))
+
+
+def _unordered(matches: DataFrame) -> DataFrame:
+    ends = F.least("id", "match").alias("id"), F.greatest("id", "match").alias("match")
+    return matches.where(F.col("id") != F.col("match")).groupBy(*ends).agg(F.max("similarity").alias("similarity"))
 
 
 def best_matches(probes: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
@@ -39,7 +57,7 @@ def best_matches(probes: DataFrame, catalog: DataFrame, threshold: float) -> Dat
     # Of the entries of one size that hold a subset only the smallest can win by it, however many there are.
     holders = _subsets(catalog, threshold, ()).groupBy("subset", "size").agg(F.min("id").alias("id"))
     short = _short_matches(probes, holders, threshold, ())
-    matches = short.unionByName(_long_matches(probes, catalog, threshold, ()))
+    matches = short.unionByName(_long_matches(probes, catalog, threshold, (), stands_in=F.lit(True)))
     return matches.groupBy("id").agg(
         F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
         F.max("similarity").alias("similarity"),
@@ -79,16 +97,36 @@ def _short_matches(
     return matches.select("id", "match", "similarity")
 
 
-def _long_matches(probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
-    """The matches in which at least one set is long."""
+def _long_matches(
+    probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str], stands_in: Column
+) -> DataFrame:
+    """The matches in which at least one set is long.
+
+    Catalog entries that agree in size and in their common tokens are equally similar to any probe that shares
+    none of their rare ones. Among those that meet `stands_in`, only the smallest is offered to such probes.
+    """
     may_match_long = F.size("tokens") / (SHORT_SIZE + 1) >= threshold
     probes = probes.where(may_match_long)
-    catalog = catalog.where(may_match_long).withColumnRenamed("id", "match")
-    candidates = _candidates(_rarest_tokens(probes, catalog, threshold, block), threshold, block)
+    catalog = catalog.where(may_match_long).withColumn("apart", F.when(~stands_in, F.col("id")))
+    catalog = catalog.withColumnRenamed("id", "match")
+    tokens = _ranked_tokens(probes, catalog, block)
+    is_common = F.col("frequency") > RARE_HOLDERS
+    leaders = (
+        tokens.where(F.isnotnull("match"))
+        .groupBy(*block, "size", "apart", "match")
+        .agg(F.sort_array(F.collect_list(F.when(is_common, F.col("token")))).alias("common"))
+        .groupBy(*block, "size", "apart", "common")
+        .agg(F.min("match").alias("match"))
+    )
+    # A token can be the rarest that a set shares with a match only if enough are left after it.
+    rarest = tokens.where(F.col("tokens_left") / F.col("size") >= threshold)
+    needs_leader = F.isnotnull("match") & is_common
+    offered = rarest.where(~needs_leader).unionByName(rarest.where(needs_leader).join(leaders, "match", "left_semi"))
+    candidates = _candidates(offered, threshold, block)
     shared = F.size(F.array_intersect("tokens", "match_tokens"))
     return (
-        candidates.join(probes.select("id", "tokens"), "id")
-        .join(catalog.select("match", F.col("tokens").alias("match_tokens")), "match")
+        lookup(materialize(candidates), catalog.select("match", F.col("tokens").alias("match_tokens")), "match")
+        .join(probes.select("id", "tokens"), "id")
         .select("id", "match", _jaccard(shared, F.size("tokens"), F.size("match_tokens")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -119,19 +157,17 @@ def _candidates(rare: DataFrame, threshold: float, block: Sequence[str]) -> Data
     return pairs.select("id", "match").distinct()
 
 
-def _rarest_tokens(
-    probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str]
-) -> DataFrame:
-    """The tokens of each set that can be the rarest one it shares with a match.
+def _ranked_tokens(probes: DataFrame, catalog: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The tokens of each set with their `frequency` in the catalog.
 
-    `tokens_left` counts the token and the commoner ones, which is the most that such a match can share.
+    `tokens_left` counts the token and the commoner ones: the most that a match can share if this is its rarest.
     """
     tokens = union_all([probes, catalog]).select(
-        *block, "id", "match", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+        *block, "id", "match", "apart", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
     frequency = materialize(tokens.groupBy(*block, "token").agg(F.count("match").alias("frequency")))
     commonest_first = Window.partitionBy("id", "match").orderBy(F.desc("frequency"), "token")
     ranked = lookup(tokens, frequency, [*block, "token"]).withColumn(
         "tokens_left", F.row_number().over(commonest_first)
     )
-    return materialize(ranked.where(F.col("tokens_left") / F.col("size") >= threshold))
+    return materialize(ranked)
