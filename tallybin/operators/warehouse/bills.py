@@ -53,18 +53,18 @@ def _descend(links: DataFrame, expect_loops: bool) -> list[DataFrame] | None:
     """Per depth, the assemblies (`node`) below each `root`; None on meeting a loop that was not expected.
 
     Paths that reach an assembly at the same depth continue as one row, so shared subassemblies do not
-    multiply the work. Only the assemblies marked `on_loop` are remembered, and only they keep paths apart.
+    multiply the work. Assemblies are remembered, and keep paths apart, only while a path stays `on_loop`.
     """
     levels = []
     steps = _from_own_root(links).withColumn("seen", F.array().cast("array<string>"))
-    remembered = F.when(F.col("on_loop"), F.sort_array(F.array_append("seen", F.col("child"))))
+    remembered = F.when(F.col("on_loop"), F.sort_array(F.array_append("seen", F.col("node"))))
     while True:
         if expect_loops:
             steps = steps.where((F.col("child") != F.col("root")) & ~F.array_contains("seen", F.col("child")))
         reached = steps.select(
             "root",
             F.col("child").alias("node"),
-            remembered.otherwise(F.col("seen")).alias("seen"),
+            remembered.otherwise(F.array()).alias("seen"),
             (F.col("depth") + 1).alias("depth"),
             (F.col("qty") * F.col("edge_qty")).alias("qty"),
             (F.col("paths") * F.col("edge_paths")).alias("paths"),
@@ -79,13 +79,20 @@ def _descend(links: DataFrame, expect_loops: bool) -> list[DataFrame] | None:
 
 
 def _mark_loops(links: DataFrame) -> DataFrame:
-    """Add `on_loop`, true at least where the child lies on a loop: what is left once all ends are trimmed."""
-    core, size = links, None
+    """Add `on_loop`: whether a way leads from the child back to the node.
+
+    Ways are followed only among the links that are left once all loose ends are trimmed.
+    """
+    core, size = links.select("node", "child"), None
     while size != (size := core.count()):
         entered = lookup(core, core.select(F.col("child").alias("node")).distinct(), "node", "left_semi")
         parents = core.select(F.col("node").alias("child")).distinct()
         core = materialize(lookup(entered, parents, "child", "left_semi"))
-    return materialize(with_flag(links, core.select("child"), "on_loop"))
+    ways = [core.select(F.col("node").alias("start"), F.col("child").alias("node"))]
+    while not ways[-1].isEmpty():
+        longer = lookup(ways[-1], core, "node", "inner").select("start", F.col("child").alias("node"))
+        ways.append(materialize(longer.subtract(union_all(ways))))
+    return materialize(with_flag(links, union_all(ways).withColumnRenamed("start", "child"), "on_loop"))
 
 
 def article_bills(flat: DataFrame, records: DataFrame) -> DataFrame:
