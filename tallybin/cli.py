@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from tallybin.jobs import (
@@ -47,7 +48,8 @@ OPTIONS = {
     "out_dir": ("--out", "folder for the tables that the job stores"),
     "schedule_dir": ("--schedule", "a stored schedule for the queue to follow"),
     "forecasts_dir": ("--forecasts", "stored weekly forecasts to monitor"),
-    "model_dir": ("--model", "a folder written by weekly_demand_model"),
+    "model_dir": ("--model", "a folder with a stored weekly model"),
+    "day": ("--day", "the day on which to retrain or score, as YYYY-MM-DD"),
     "stop_after": ("--stop-after", "the last stage of a refresh to run"),
 }
 
@@ -87,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
         help="a Spark setting, which overrides the recommended one",
     )
     for parameter, (flag, description) in OPTIONS.items():
-        parser.add_argument(flag, dest=parameter, help=description)
+        parse = date.fromisoformat if parameter == "day" else str
+        parser.add_argument(flag, dest=parameter, type=parse, help=description)
     return parser
 
 

@@ -1,6 +1,6 @@
 """Dates as positions on the shared calendar, and back."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +15,11 @@ def within(day: Column | str, period: tuple[date, date]) -> Column:
     return column(day).between(*period)
 
 
+def each_window(day: Column | str, windows: Mapping[str, tuple[date, date]]) -> Column:
+    """Repeat a row for the name of each of a few windows, which may overlap, that `day` lies in."""
+    return F.explode(F.array_compact(F.array([F.when(within(day, days), name) for name, days in windows.items()])))
+
+
 def is_among(day: str, days: Iterable[date]) -> Column:
     """Whether the column `day` holds one of `days`, in a form that prunes partitions and row groups."""
     listed = ", ".join(f"DATE '{each}'" for each in sorted(days))

@@ -1,32 +1,46 @@
 """Training, selecting, running and explaining the learned models."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybin.functions.columns import or_else, value_for
-from tallybin.functions.dates import week_origin
+from tallybin.functions.columns import or_else
+from tallybin.functions.dates import month_of, week_origin
 from tallybin.learning import ablation
-from tallybin.learning.models import with_model_forecast
+from tallybin.learning.models import Candidate, with_model_forecast
+from tallybin.learning.retraining import Retrain, retrain
 from tallybin.operators.audit.master import merged_records
-from tallybin.operators.frames import as_records
+from tallybin.operators.forecast import baselines, features, series, weekly
+from tallybin.operators.frames import as_records, union_all
+from tallybin.operators.policy import points
 from tallybin.operators.warehouse.findings import subjects
 from tallybin.operators.warehouse.resolution import with_article
+from tallybin.operators.warehouse.usage import usage_by_record
 from tallybin.plans.forecast import ForecastPlan
 from tallybin.plans.models import ModelPlan, MonthlyModelPlan, WeeklyModelPlan
+from tallybin.plans.policy import PolicyPlan
+from tallybin.session import map_concurrently
 from tallybin.settings import DEFAULTS, Settings
 from tallybin.sources import storage
-from tallybin.sources.schedule_json import write_schedule
+from tallybin.sources.schedule_json import read_schedule, write_schedule
 from tallybin.terms import ARTICLE
 
+# What a week's scoring needs to know about the model's errors, stored beside it under these names.
+CALIBRATION = ("bias_factors", "error_scale", "loss_table")
+
 
 def _save_model(plan: ModelPlan, model: PipelineModel, folder: str, **details) -> None:
     """Store `model`, which adds `model_forecast` to feature rows, and describe it in `model.json`."""
     model.write().overwrite().save(f"{folder}/model")
     details |= {"features": plan.training_table.features, "tuning": asdict(plan.settings.tuning)}
-    storage.write_document(plan.spark, folder, "model.json", asdict(plan.selection.winner) | details)
+    storage.write_document(plan.spark, folder, "model.json", asdict(plan.winner) | details)
+
+
+def _save_retrain(plan: ModelPlan, latest: Retrain, folder: str) -> None:
+    _save_model(plan, folder=folder, **latest._asdict())
 
 
 def monthly_model_training(
@@ -45,6 +59,30 @@ def model_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return MonthlyModelPlan(spark, data_dir, settings).model_lift
 
 
+def model_merge_gain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much better the monthly model forecasts a duplicated article from merged history than record by record.
+
+    A single record's history has no pattern or class of its own, so the model is told neither for any series.
+    """
+    plan = MonthlyModelPlan(spark, data_dir, settings)
+    members = merged_records(plan.records)
+    usage = usage_by_record(plan.ledger, month_of("txn_date").alias("month_start"))
+    history = series.monthly_history(baselines.member_series(members, usage, plan.calendar), plan.item_attributes)
+    uncoded = dict.fromkeys(features.CODE_FEATURES, F.lit(0))
+    described = features.with_article_features(history, plan.class_codes).withColumns(uncoded)
+    rows = features.monthly_features(described, plan.calendar).where(features.in_split("test"))
+    scored = with_model_forecast(plan.selected_model, rows)
+    gains = baselines.gain_from_merging(scored.withColumnsRenamed({"target": "actual", "model_forecast": "forecast"}))
+    return gains.join(members.groupBy(ARTICLE).agg(F.count("*").alias("cluster_size")), ARTICLE).select(
+        ARTICLE,
+        "cluster_size",
+        "origins",
+        "actual_units",
+        F.lit(plan.winner.kind).alias("model_kind"),
+        *("wape_before", "wape_after", "gain", "median_gain", "flat_share"),
+    )
+
+
 def cleaning_ablation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -85,27 +123,20 @@ def weekly_demand_model(
     """The production job: select a model, retrain it monthly, forecast weekly and publish the schedule.
 
     `reorder_queue` accepts the stored `model_schedule`, `model_monitoring` the stored `weekly_forecasts`, and
-    `weekly_scoring` the folder itself, which holds the latest model.
+    `score_week` the folder itself, which holds the latest model and its calibration.
     """
     plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_demand_model")
     plan.publish(
         folder, "weekly_forecasts", "model_backtest", "candidate_scores", "model_lift", "policy_inputs"
     )
-    plan.publish(folder, "safety_factors", "reorder_points")
+    plan.publish(folder, "safety_factors", "reorder_points", *CALIBRATION)
     plan.keep("reorder_schedule")
 
-    latest = plan.retrains[-1]
-    _save_model(
-        plan,
-        latest.model,
-        folder,
-        trained_on=latest.trained_on,
-        bias_factors=dict(plan.weekly_forecasts.select("segment", "bias_factor").distinct().collect()),
-    )
+    _save_retrain(plan, plan.retrains[-1], folder)
     about = {"policy": asdict(settings.policy)}
     write_schedule(plan.rule_schedule, f"{folder}/rule_schedule", about)
-    about |= {"model": asdict(plan.selection.winner), "churn": as_records(plan.policy_churn)}
+    about |= {"model": asdict(plan.winner), "churn": as_records(plan.policy_churn)}
     schedule = write_schedule(plan.reorder_schedule, f"{folder}/model_schedule", about)
 
     # One row per origin.
@@ -124,25 +155,130 @@ def weekly_demand_model(
     )
 
 
-def weekly_scoring(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, model_dir: str
+def _standing_plan(
+    spark: SparkSession, data_dir: str, settings: Settings, folder: str, model_dir: str | None
+) -> WeeklyModelPlan:
+    """A plan without a search, on the settings stored in `model_dir` or `folder`, else the standing ones."""
+    if not model_dir and not storage.exists(spark, f"{folder}/model.json"):
+        storage.write_document(spark, folder, "model.json", dict(settings.tuning.standing))
+    stored = storage.read_document(spark, model_dir or folder, "model.json")
+    return WeeklyModelPlan(spark, data_dir, settings, winner=Candidate(stored["kind"], stored["params"]))
+
+
+def _publish_retrain(plan: WeeklyModelPlan, folder: str, day: date) -> Retrain:
+    latest = retrain(plan.training_table, plan.winner, day, plan.calendar)
+    _save_retrain(plan, latest, folder)
+    return latest
+
+
+def monthly_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """This week's forecast for every article, from the model that `weekly_demand_model` last stored."""
-    about = storage.read_document(spark, model_dir, "model.json")
-    if "bias_factors" not in about:
-        raise ValueError(f"{model_dir} was not written by weekly_demand_model")
-    plan = ForecastPlan(spark, data_dir, settings)
-    this_week = plan.weekly_features.where(F.col("t") == plan.calendar.week_count - 1)
-    scored = with_model_forecast(PipelineModel.load(f"{model_dir}/model"), this_week)
-    factor = or_else(value_for("segment", about["bias_factors"]), 1.0)
-    return scored.select(
-        ARTICLE,
-        week_origin("t", plan.calendar).alias("origin"),
-        (7 * F.col("h")).alias("horizon_days"),
-        (F.col("model_forecast") * factor).alias("forecast"),
+    """Refit the weekly model once, with stored settings, on all matured history; save it and forecast with it.
+
+    `day` is the date of the retrain, by default this month's first origin. The result holds the saved model's
+    forecasts, without bias correction, from that week on.
+    """
+    folder = storage.output_folder(spark, out_dir, "monthly_retrain")
+    with storage.scratch_scope(spark):
+        plan = _standing_plan(spark, data_dir, settings, folder, model_dir)
+        latest = _publish_retrain(plan, folder, day or plan.calendar.retrain_origins[-1])
+        ahead = plan.weekly_features.where(F.col("t") >= plan.calendar.week_index(latest.trained_on))
+        forecasts = with_model_forecast(PipelineModel.load(f"{folder}/model"), ahead).select(
+            ARTICLE,
+            F.col("week_start").alias("origin"),
+            "h",
+            F.lit(latest.trained_on).alias("trained_on"),
+            F.lit(latest.training_rows).cast("long").alias("training_rows"),
+            F.lit(latest.forecast_cap).alias("forecast_cap"),
+            F.col("model_forecast").alias("raw_forecast"),
+            F.when(F.col("t") + F.col("h") <= plan.calendar.complete_weeks, F.col("target")).alias("actual"),
+        )
+        return storage.write_table(forecasts, folder, "raw_forecasts")
+
+
+def score_week(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, model_dir: str, day: date | None = None
+) -> DataFrame:
+    """Forecast one week from the model stored in `model_dir`, and extend the schedule there. Nothing is fitted.
+
+    The week is that of `day`, by default today's. A week that the schedule already has leaves it as it is.
+    """
+    plan = PolicyPlan(spark, data_dir, settings)
+    with storage.scratch_scope(spark):
+        return _with_entries(_score_week(plan, model_dir, day or plan.calendar.as_of), model_dir)
+
+
+def _score_week(plan: PolicyPlan, folder: str, day: date) -> DataFrame:
+    """Store and return the week's forecasts and new points, after taking them into the stored schedule."""
+    spark, rules, week = plan.spark, plan.settings.policy, plan.calendar.week_index(day)
+    if missing := [name for name in ("model", *CALIBRATION) if not storage.exists(spark, f"{folder}/{name}")]:
+        raise FileNotFoundError(f"{folder} holds no {', '.join(missing)}; run weekly_demand_model or weekly_scoring")
+    factors, errors, losses = (spark.read.parquet(f"{folder}/{name}") for name in CALIBRATION)
+    rows = plan.weekly_features.where(F.col("t") == week)
+    forecasts = storage.materialize(
+        with_model_forecast(PipelineModel.load(f"{folder}/model"), rows)
+        # One row per segment.
+        .join(F.broadcast(factors), "segment", "left")
+        .select(
+            ARTICLE,
+            week_origin("t", plan.calendar).alias("origin"),
+            F.lit("forward").alias("phase"),
+            "h",
+            F.col("model_forecast").alias("raw_forecast"),
+            or_else("bias_factor", 1.0).alias("bias_factor"),
+        )
+        .withColumn("forecast", F.col("raw_forecast") * F.col("bias_factor"))
+    )
+    parameters = plan.item_attributes.join(plan.policy_inputs, ARTICLE).join(errors.drop("abc"), ARTICLE)
+    new = points.reorder_points(forecasts, parameters, losses, rules)
+    new = storage.write_table(new.join(forecasts.drop("forecast"), [ARTICLE, "origin"]), folder, f"weeks/{week}")
+
+    stored = f"{folder}/model_schedule"
+    if storage.exists(spark, stored):
+        schedule = storage.materialize(points.extend_schedule(read_schedule(spark, stored), new, rules))
+        about = storage.read_document(spark, stored, "about.json")
+    else:
+        schedule, about = points.steady_schedule(new, rules), {}
+    write_schedule(schedule, stored, about | {"policy": asdict(rules)})
+    return new.select(ARTICLE, "origin", "raw_forecast", "bias_factor", F.col("reorder_point").alias("new_point"))
+
+
+def _with_entries(scored: DataFrame, folder: str) -> DataFrame:
+    return scored.join(read_schedule(scored.sparkSession, f"{folder}/model_schedule"), [ARTICLE, "origin"]).select(
+        *(ARTICLE, "origin", "horizon_days", "raw_forecast", "bias_factor", "forecast", "new_point"),
+        *points.PUBLISHED_DECIMALS,
+        "is_held",
     )
 
 
+def weekly_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """A month of production without a search: retrain and calibrate once, then score each of its weeks in turn."""
+    folder = storage.output_folder(spark, out_dir, "weekly_scoring")
+    with storage.scratch_scope(spark):
+        plan = _standing_plan(spark, data_dir, settings, folder, model_dir)
+        first = plan.calendar.retrain_origins[-1]
+
+        def calibrate() -> None:
+            plan.use(weekly_forecasts=weekly.with_corrected_model(plan.held_out_forecasts))
+            plan.publish(folder, *CALIBRATION)
+
+        map_concurrently(spark, lambda step: step(), [calibrate, lambda: _publish_retrain(plan, folder, first)])
+        weeks = [_score_week(plan, folder, day) for day in plan.calendar.forward_origins if day >= first]
+    return _with_entries(union_all(weeks), folder)
+
+
 def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly model's error when fitted to growing shares of the data: whether more history would help."""
     return WeeklyModelPlan(spark, data_dir, settings).learning_curve

@@ -1,15 +1,28 @@
 """Service, stock and purchasing figures, and profiles of what the plant uses."""
 
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybin.functions.dates import month_of
-from tallybin.operators.outcomes import operations, profiles, service
+from tallybin.functions.dates import each_window, month_of
+from tallybin.operators.outcomes import operations, profiles, service, valuation
 from tallybin.operators.warehouse import purchasing
 from tallybin.plans.audit import AuditPlan
 from tallybin.plans.monitoring import MonitoringPlan
 from tallybin.plans.warehouse import WarehousePlan
 from tallybin.settings import DEFAULTS, Settings
 
+# The first and last day of each period of the results report.
+REPORT_WINDOWS = {
+    "1H25": (date(2025, 1, 1), date(2025, 6, 30)),
+    "2H25": (date(2025, 7, 1), date(2025, 12, 31)),
+    "1H26": (date(2026, 1, 1), date(2026, 6, 30)),
+    "1H26_months_1_3": (date(2026, 1, 1), date(2026, 3, 31)),
+    "1H26_months_4_6": (date(2026, 4, 1), date(2026, 6, 30)),
+}
+
 
 def stockout_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of days on which an item was short, and the data error behind it."""
@@ -23,6 +36,13 @@ def shortage_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return operations.shortage_impact(*inputs, plan.calendar)
 
 
+def reported_shortages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The year's reported empty bins and the jobs that they held, apart for the articles that bills left out."""
+    plan = AuditPlan(spark, data_dir, settings)
+    inputs = plan.gather("jobs", "bom_omissions", "records")
+    return operations.reported_shortages(plan.staged("shortages"), *inputs, plan.calendar)
+
+
 def job_delay_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly jobs held for material and finished late, which shows whether buying by forecast has helped."""
     return operations.job_delay_kpis(WarehousePlan(spark, data_dir, settings).jobs)
@@ -46,6 +66,23 @@ def purchasing_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return purchasing.purchasing_kpis(plan.purchases, plan.rush_lines)
 
 
+def window_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    windows: Mapping[str, tuple[date, date]] = REPORT_WINDOWS,
+) -> DataFrame:
+    """Service, stock, purchasing and held jobs over named date windows, which may overlap and cut through months."""
+    plan = MonitoringPlan(spark, data_dir, settings)
+    inputs = plan.gather("positions", "stockout_episodes", "service_classes")
+    report = service.window_kpis(*inputs, valuation.item_costs(plan.items), plan.records, windows, settings.costs)
+    period_of = partial(each_window, windows=windows)
+    bought = purchasing.purchasing_kpis(plan.purchases, plan.rush_lines, period_of)
+    report = service.with_plant_figures(report, bought.drop("rush_freight", "rush_premium"))
+    delays = operations.job_delay_kpis(plan.jobs, period_of).drop("late_jobs", "late_for_material")
+    return service.with_plant_figures(report, delays).withColumnRenamed("period", "window_name")
+
+
 def scenario_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Service and stock since go-live under each other scenario, beside what really happened."""
     plan = AuditPlan(spark, data_dir, settings)

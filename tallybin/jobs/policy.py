@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybin.operators.outcomes import profiles
-from tallybin.operators.policy import errors, orders, points, queue
+from tallybin.operators.policy import backtest, orders, points, queue
 from tallybin.operators.warehouse import bills
 from tallybin.plans.policy import PolicyPlan
 from tallybin.settings import DEFAULTS, Settings
@@ -15,7 +15,7 @@ from tallybin.sources.schedule_json import read_schedule, write_schedule
 
 def error_scale(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each article's forecast error on the held-out year, and the safety factor that its ABC class needs."""
-    return errors.error_scale(PolicyPlan(spark, data_dir, settings).residuals, settings.policy)
+    return PolicyPlan(spark, data_dir, settings).error_scale
 
 
 def loss_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,8 +38,9 @@ def reorder_schedule(
 ) -> DataFrame:
     """Publish the reorder points as a JSON schedule in which a point moves only when it changes by much."""
     folder = storage.output_folder(spark, out_dir, "reorder_schedule")
-    schedule = PolicyPlan(spark, data_dir, settings).reorder_schedule
-    return write_schedule(schedule, f"{folder}/reorder_schedule", {"policy": asdict(settings.policy)})
+    with storage.scratch_scope(spark):
+        schedule = PolicyPlan(spark, data_dir, settings).reorder_schedule
+        return write_schedule(schedule, f"{folder}/reorder_schedule", {"policy": asdict(settings.policy)})
 
 
 def rule_schedule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,10 +68,35 @@ def reorder_queue(
     """
     given = {"reorder_schedule": read_schedule(spark, schedule_dir)} if schedule_dir else {}
     plan = PolicyPlan(spark, data_dir, settings, **given)
-    plan.publish(storage.output_folder(spark, out_dir, "reorder_queue"), "reorder_queue")
+    with storage.scratch_scope(spark):
+        plan.publish(storage.output_folder(spark, out_dir, "reorder_queue"), "reorder_queue")
     return plan.reorder_queue
 
 
+def policy_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    schedule_dir: str | None = None,
+) -> DataFrame:
+    """The service, stock and orders that the forecast schedule and the simple rule would have given since go-live.
+
+    The forecast schedule is the one stored in `schedule_dir`, or else one computed from the simple forecasts.
+    The totals of each policy are stored as `policy_summary`.
+    """
+    given = {"reorder_schedule": read_schedule(spark, schedule_dir)} if schedule_dir else {}
+    plan = PolicyPlan(spark, data_dir, settings, **given)
+    folder = storage.output_folder(spark, out_dir, "policy_backtest")
+    with storage.scratch_scope(spark):
+        schedules = dict(zip(("forecast", "rule"), plan.gather("reorder_schedule", "rule_schedule")))
+        days = backtest.recorded_days(plan.positions, plan.purchases, plan.records, plan.calendar)
+        replayed = backtest.replay(schedules, days, plan.item_attributes, plan.calendar, settings.policy)
+        outcomes = storage.write_table(replayed, folder, "article_outcomes")
+        storage.write_table(backtest.policy_summary(outcomes, plan.articles), folder, "policy_summary")
+    return outcomes
+
+
 def queue_item_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whom to order each article from, and which data fixes stand behind its figures."""
     return PolicyPlan(spark, data_dir, settings).queue_item_details

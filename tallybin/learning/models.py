@@ -25,6 +25,9 @@ ROW_KEY = (ARTICLE, "t")
 FORECAST_DECIMALS = 6
 SCORE_DECIMALS = 9
 
+# Room for the statistics of many nodes per pass over the rows, which deep forests need.
+TREE_RESOURCES = {"maxMemoryInMB": 512}
+
 TOO_LITTLE_HISTORY = "the history is too short: there are no rows to fit a model to"
 
 
@@ -40,7 +43,7 @@ class Candidate:
             return LinearRegression(elasticNetParam=0.0, standardization=True, solver="normal", **self.params)
         trees = {"forest": RandomForestRegressor, "boosted": GBTRegressor}[self.kind]
         feature_share = str(self.params.get("featureSubsetStrategy", "all"))
-        return trees(**{**self.params, "featureSubsetStrategy": feature_share, "seed": seed})
+        return trees(**{**TREE_RESOURCES, **self.params, "featureSubsetStrategy": feature_share, "seed": seed})
 
 
 def draw_candidates(kind: str, tuning: Tuning) -> list[Candidate]:
@@ -66,20 +69,15 @@ def median_fills(rows: DataFrame, features: Sequence[str], fitted: Column) -> di
     return {name: medians.get(name, 0.0) for name in features}
 
 
-def _partition_count(rows: int) -> int:
-    """Depends on the rows alone, not on the cluster, because tree models draw their samples per partition."""
-    return max(1, min(math.ceil(rows / 50_000), 8), math.ceil(rows / 1_000_000))
-
-
 class TrainingTable:
     """A feature table, prepared once so that many models can be fitted to parts of it.
 
     `rows` needs `ROW_KEY`, `h`, `split`, `target` and the features. `fills` lists the features, each with the
     value that replaces a missing or infinite one.
 
-    Every model starts from `first_guess`, SQL for a simple forecast with its features in braces, and learns
-    what to add to that in log units. Trees cannot extrapolate, and on their own they would give the few
-    articles with by far the most usage the forecast of an ordinary busy one.
+    If the tuning says so, every model starts from `first_guess`, SQL for a simple forecast with its features in
+    braces, and learns what to add to that in log units. Trees cannot extrapolate, and on their own they give the
+    few articles with by far the most usage the forecast of an ordinary busy one.
     """
 
     def __init__(self, rows: DataFrame, fills: Mapping[str, float], tuning: Tuning, first_guess: str = "0"):
@@ -89,7 +87,7 @@ class TrainingTable:
             for name, fill in fills.items()
         }
         self._encoder = [_adding(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
-        guess = first_guess.format_map(dict(zip(fills, inputs)))
+        guess = first_guess.format_map(dict(zip(fills, inputs))) if tuning.start_from_rate else "0"
         self._start = f"log1p(greatest({guess}, 0))"
         labelled = rows.where(F.isnotnull("target"))
         if not (size := labelled.count()):
@@ -97,17 +95,20 @@ class TrainingTable:
         self._encoded = checkpoint(
             PipelineModel(self._encoder)
             .transform(labelled)
-            .select(*ROW_KEY, "h", "split", "features", F.expr(f"log1p(target) - {self._start} AS label"))
-            .repartition(_partition_count(size), *ROW_KEY)
+            .select(*ROW_KEY, "h", "split", "target", "features", F.expr(f"log1p(target) - {self._start} AS label"))
+            .repartition(math.ceil(size / tuning.rows_per_task), *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
         )
 
-    def ceiling(self, where: Column) -> float:
-        """The largest forecast to allow a model that learned from these rows."""
-        largest = self.rows.where(where).agg(F.max("target")).first()[0]
-        if largest is None:
+    def extent(self, where: Column) -> tuple[int, float]:
+        """How many labelled rows meet `where`, and the largest forecast to allow a model that learned from them."""
+        size, largest = self._encoded.where(where).agg(F.count("*"), F.max("target")).first()
+        if not size:
             raise ValueError(TOO_LITTLE_HISTORY)
-        return self.tuning.forecast_ceiling * largest
+        return size, self.tuning.forecast_ceiling * largest
+
+    def ceiling(self, where: Column) -> float:
+        return self.extent(where)[1]
 
     def fit(self, candidate: Candidate, where: Column, ceiling: float = math.inf) -> PipelineModel:
         """A model of the rows that meet `where`. It adds `log_forecast`, and `model_forecast` in units."""

@@ -54,9 +54,6 @@ class Selection:
         """The best candidate of a kind, fitted to the train and validation rows together."""
         return self.table.fit(self.best[kind].candidate, before_test(), self.ceiling)
 
-    def refit_all(self) -> dict[str, PipelineModel]:
-        return dict(zip(KINDS, map_concurrently(self.spark, self.refit, KINDS)))
-
     def scores(self, refitted: dict[str, PipelineModel]) -> DataFrame:
         """One row per kind: its best settings, their validation error, and the test error after refitting."""
         sizes = self.table.rows.agg(

@@ -14,13 +14,11 @@ from tallybin.terms import ARTICLE
 
 
 def dead_records(
-    records: DataFrame, ledger: DataFrame, purchases: DataFrame, calendar: Calendar, rules: AuditRules
+    records: DataFrame, activity: DataFrame, purchases: DataFrame, calendar: Calendar, rules: AuditRules
 ) -> DataFrame:
     """Records still marked active that hardly moved, and were not bought, in the years before the cleanup."""
     since = F.add_months(F.lit(calendar.cleanup_end), -rules.dormant_months)
-    movements = ledger.groupBy("item_number").agg(
-        F.count_if(F.col("txn_date").between(since, calendar.cleanup_end)).alias("movements")
-    )
+    movements = activity.select("item_number", F.col("recent_postings").alias("movements"))
     bought = purchases.where(F.col("order_date") >= since).select("item_number").distinct()
     return (
         records.where(F.col("status") == "ACTIVE")

@@ -1,7 +1,5 @@
 """Errors in the stock ledger."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tallybin.operators.joins import lookup, with_flag
 from tallybin.operators.ordering import quantiles_of_counts, value_counts, with_previous
 from tallybin.operators.warehouse.findings import subjects
 from tallybin.operators.warehouse.resolution import with_article
-from tallybin.settings import AuditRules, Calendar
+from tallybin.settings import AuditRules
 from tallybin.sources.storage import materialize
 from tallybin.terms import ARTICLE, CORRECTION_TEXTS
 
@@ -26,13 +24,10 @@ MAD_SCALE = 0.6745
 BILL_OMISSION = "BOM omission"
 
 
-def chronic_items(ledger: DataFrame, log: DataFrame, calendar: Calendar, rules: AuditRules) -> DataFrame:
+def chronic_items(activity: DataFrame, log: DataFrame, rules: AuditRules) -> DataFrame:
     """Item numbers written off repeatedly since a year before the cleanup ended, with the cause if known."""
-    since = calendar.cleanup_end - timedelta(rules.chronic_days)
     repeated = (
-        ledger.where(erp.is_write_off() & (F.col("txn_date") >= since))
-        .groupBy("item_number")
-        .agg(F.count("*").alias("write_off_count"), F.sum("qty").alias("net_qty"))
+        activity.select("item_number", "write_off_count", F.col("write_off_qty").alias("net_qty"))
         .where(F.col("write_off_count") >= rules.chronic_write_offs)
         .withColumn("implied_monthly", F.abs("net_qty") / 12)
     )
@@ -58,8 +53,9 @@ def suspect_adjustments(ledger: DataFrame, chronic: DataFrame) -> DataFrame:
     """Adjustments without a usable reason, and write-offs that stand in for usage that was never posted."""
     columns = ("txn_id", "item_number", "txn_date", "qty", "reason_code", "user_id")
     omitted = chronic.where(F.col("root_cause") == BILL_OMISSION).select("item_number")
+    doubtful = ledger.where(erp.is_adjustment() & (erp.has_catch_all_reason() | erp.is_write_off()))
     return (
-        with_flag(ledger.where(erp.is_adjustment()).select(*columns, "txn_type"), omitted, "is_omitted")
+        with_flag(materialize(doubtful.select(*columns, "txn_type")), omitted, "is_omitted")
         .select(
             *columns,
             erp.has_catch_all_reason().alias("is_catch_all"),
@@ -112,6 +108,18 @@ def duplicate_postings(ledger: DataFrame, correction_entries: DataFrame) -> Data
     )
 
 
+def confirmed_duplicates(ledger: DataFrame, logged: DataFrame, correction_entries: DataFrame) -> DataFrame:
+    """The confirmed rows of `duplicate_postings`, found among only the movements like a reversed one.
+
+    `logged` holds at least the postings that the entries name.
+    """
+    reversals = correction_entries.where(F.col("correction") == CORRECTION_TEXTS["duplicate"]).select("txn_id")
+    days = F.explode(F.array("txn_date", F.date_sub("txn_date", 1))).alias("txn_date")
+    wanted = movements(logged).join(reversals, "txn_id", "left_semi").select("fingerprint", days).distinct()
+    nearby = materialize(movements(ledger).join(materialize(wanted), wanted.columns, "left_semi"))
+    return duplicate_postings(nearby, correction_entries).where("is_confirmed")
+
+
 def quantity_outliers(ledger: DataFrame, rules: AuditRules) -> DataFrame:
     """Movements far from the median size for their item and type, measured in median absolute deviations."""
     group = ["item_number", "txn_type"]

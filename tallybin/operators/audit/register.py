@@ -51,6 +51,7 @@ class Audit(NamedTuple):
     ledger: DataFrame
     purchases: DataFrame
     jobs: DataFrame
+    item_activity: DataFrame
     dead_records: DataFrame
     lead_time_stats: DataFrame
     parameter_recommendations: DataFrame
@@ -71,7 +72,7 @@ class Audit(NamedTuple):
 Flagged = dict[tuple[int, str], DataFrame]
 
 
-def flagged_rows(audit: Audit, duplicate_postings: DataFrame) -> Flagged:
+def flagged_rows(audit: Audit, confirmed_duplicates: DataFrame) -> Flagged:
     """The rows behind each line of the register, by error number and ERP table."""
     has_blank = F.col("missing_cost") | F.col("missing_reorder_point") | F.col("missing_supplier")
     return {
@@ -86,7 +87,7 @@ def flagged_rows(audit: Audit, duplicate_postings: DataFrame) -> Flagged:
         (9, LEDGER): audit.suspect_adjustments.where("is_unrecorded"),
         (10, LEDGER): audit.posting_errors.where(is_kind("wrong_item")),
         (11, LEDGER): audit.posting_errors.where(is_kind("quantity")),
-        (12, LEDGER): duplicate_postings.where("is_confirmed"),
+        (12, LEDGER): confirmed_duplicates,
         (13, LEDGER): audit.suspect_adjustments.where("is_catch_all"),
         (14, PURCHASES): audit.free_text_purchases,
         (15, PURCHASES): audit.batched_receipts,
@@ -113,11 +114,7 @@ def error_register(audit: Audit, flagged: Flagged) -> DataFrame:
         scope(ITEMS, audit.records, {1: every_row} | dict.fromkeys(range(2, 7), live_rows)),
         scope(BILLS, _all_bill_entries(audit), {7: every_row}),
         scope(SUPPLIERS, audit.suppliers, {8: every_row}),
-        scope(
-            LEDGER,
-            audit.ledger,
-            dict.fromkeys(range(9, 13), every_row) | {13: F.count_if(erp.is_adjustment())},
-        ),
+        scope(LEDGER, audit.item_activity, dict.fromkeys(range(9, 13), tally("postings")) | {13: tally("adjustments")}),
         scope(PURCHASES, audit.purchases, dict.fromkeys(range(14, 17), every_row)),
         scope(JOBS, audit.jobs, {16: every_row}),
     ]

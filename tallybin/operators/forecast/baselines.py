@@ -140,33 +140,47 @@ def error_floor(usage: DataFrame, patterns: DataFrame, calendar: Calendar) -> Da
     return floors.groupBy("segment").agg(F.count("*").alias("item_count")).join(quartiles, "segment")
 
 
-def merge_gain(merged: DataFrame, usage: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per merged article, the error of its records' forecasts added up against that of one joint forecast.
+def member_series(merged: DataFrame, usage: DataFrame, calendar: Calendar) -> DataFrame:
+    """The monthly `units` of each `member` of a merged article, and their sum as the series without a member.
 
-    `usage` has `units_used` per item number and `month_start`. Every series gets its own best method.
+    `usage` has `units_used` per item number and `month_start`.
     """
-    # The joint series is the one without a member.
-    twice = merged.join(usage, "item_number").withColumn(
-        "member", F.explode(F.array("item_number", F.lit(None)))
-    )
+    used = merged.join(usage, "item_number", "left").fillna(0.0, ["units_used"])
+    twice = used.withColumn("member", F.explode(F.array("item_number", F.lit(None))))
     key = [ARTICLE, "member"]
-    series = monthly_series(sum_by(twice, [*key, "month_start"], "units_used"), "units_used", calendar, key)
+    return monthly_series(sum_by(twice, [*key, "month_start"], "units_used"), "units_used", calendar, key)
+
+
+def merge_gain(merged: DataFrame, usage: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per merged article, the error of its records' forecasts added up against that of one joint forecast.
 
-    own = Window.partitionBy(key)
+    Each of the `member_series` gets its own best method.
+    """
+    series = member_series(merged, usage, calendar)
+    own = Window.partitionBy(ARTICLE, "member")
     method = F.when(F.sum("actual").over(own) == 0, "naive").otherwise(best_method(ONE_STEP_METHODS, own))
     forecast = value_for("method", {name: F.col(name) for name in ONE_STEP_METHODS})
-    is_joint = F.isnull("member")
+    backtested = _one_step_backtest(series, calendar).withColumn("method", method)
+    return gain_from_merging(backtested.withColumn("forecast", forecast)).drop("origins", "actual_units")
+
+
+def gain_from_merging(forecasts: DataFrame) -> DataFrame:
+    """Compare, per article, the added `forecast`s of each `member` with that of the rows without a member."""
+    is_joint, forecast = F.isnull("member"), F.col("forecast")
     gains = materialize(
-        _one_step_backtest(series, calendar)
-        .withColumn("method", method)
-        .groupBy(ARTICLE, "origin")
+        forecasts.groupBy(ARTICLE, "origin")
         .agg(
             F.sum(F.when(is_joint, F.col("actual"))).alias("actual"),
             F.sum(F.when(is_joint, forecast)).alias("joint"),
             F.sum(F.when(~is_joint, forecast)).alias("separate"),
         )
         .groupBy(ARTICLE)
-        .agg(wape("separate").alias("wape_before"), wape("joint").alias("wape_after"))
+        .agg(
+            F.count("*").cast("int").alias("origins"),
+            F.sum("actual").alias("actual_units"),
+            wape("separate").alias("wape_before"),
+            wape("joint").alias("wape_after"),
+        )
         .dropna()
         .withColumn("gain", F.round(1 - F.try_divide("wape_after", "wape_before"), 6))
     )

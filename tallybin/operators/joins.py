@@ -19,21 +19,27 @@ SALT = "_salt"
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", identity: str | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    identity: str | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `table` with few rows per key.
 
     `how` is left, inner, left_semi or left_anti. A table within the session's broadcast threshold is
     broadcast. A larger one is shuffled, with the facts of every hot key cut into even pieces and the table's
     rows for that key copied to each piece. Facts are told apart by the column `identity`, or else by all of
-    their columns other than doubles.
+    their columns other than doubles. Hot keys are found by counting the facts, or `skewed_like` if that is a
+    cheaper frame with about the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _fits_broadcast(table):
         # Estimates of derived tables run far too high; a stored one has a true size.
         table = materialize(table)
         if not _fits_broadcast(table):
-            return _salted_join(facts, table, keys, how, identity)
+            return _salted_join(facts, table, keys, how, identity, facts if skewed_like is None else skewed_like)
     return facts.join(F.broadcast(table), keys, how)
 
 
@@ -64,9 +70,11 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str, identity: str | None) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str, identity: str | None, counted: DataFrame
+) -> DataFrame:
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys]), BUCKETS)
-    hot = _pieces_of_hot_buckets(facts, bucket)
+    hot = _pieces_of_hot_buckets(counted, bucket)
     if not hot:
         return facts.join(table, keys, how)
     listed = ", ".join(f"{each}L, {count}" for each, count in hot.items())

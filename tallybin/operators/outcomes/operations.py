@@ -1,5 +1,7 @@
 """What bad data did on the shop floor: shortages, held jobs and plans made on stale figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def _year_shortages(episodes: DataFrame, calendar: Calendar) -> DataFrame:
     return episodes.where(is_actual & within("start_date", calendar.report_period))
 
 
-def job_delay_kpis(jobs: DataFrame) -> DataFrame:
-    """Per month in which they were due: jobs, those held for material and for how long, and those late."""
+def job_delay_kpis(jobs: DataFrame, period_of: Callable = month_of) -> DataFrame:
+    """Per `period` in which they were due: jobs, those held for material and for how long, and those late."""
     measures = [value.alias(name) for name, value in _job_measures().items()]
-    return jobs.groupBy(month_of("due_date").alias("period")).agg(*measures)
+    return jobs.withColumn("period", period_of("due_date")).groupBy("period").agg(*measures)
 
 
 def shortage_impact(
@@ -45,7 +47,8 @@ def shortage_impact(
 ) -> DataFrame:
     """The shortages that began in the report year, per cause and as 'all', with the jobs that they held.
 
-    A held job is put down to every cause that had one of its articles short on the day of its release.
+    A held job is put down to every cause that had one of its articles short on the day of its release. Those
+    released in the year that no shortage explains, as when their articles are not watched, count as 'untracked'.
     """
     shortages = materialize(
         with_article(_year_shortages(episodes, calendar), records).withColumn(
@@ -63,14 +66,40 @@ def shortage_impact(
         ARTICLE, F.explode(F.sequence("start_date", "end_date")).alias("release_date"), "cause"
     )
     needs = jobs.where(_is_held()).groupBy(release).count().join(bills, "product_number")
+    explained = lookup(needs, materialize(short_days.distinct()), [ARTICLE, "release_date"], "inner")
+    explained = materialize(explained.select("cause", *release, "count").distinct())
+    held = explained.groupBy("cause").agg(F.sum("count").alias("held_jobs"))
+    untracked = (
+        jobs.where(_is_held() & within("release_date", calendar.report_period))
+        .join(explained, release, "left_anti")
+        .agg(F.lit("untracked").alias("cause"), F.count("*").alias("held_jobs"))
+    )
+    return union_all([sizes.join(held, "cause", "left"), untracked]).fillna(0)
+
+
+def reported_shortages(
+    reports: DataFrame, jobs: DataFrame, omissions: DataFrame, records: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """The year's shop-floor reports of empty bins: on articles that a bill left out, on the others, and on all.
+
+    A job counts once per `item_group`, however often it is named, and only if it really lost days.
+    """
+    omitted = with_article(omissions.select(F.col("component_item").alias("item_number")).distinct(), records)
+    year = with_article(reports.where(within("report_date", calendar.report_period)), records, skewed=True)
+    group = F.when(F.col("is_omitted"), "omitted").otherwise("other")
+    grouped = with_flag(year, omitted.select(ARTICLE), "is_omitted")
+    grouped = materialize(grouped.withColumn("item_group", F.explode(F.array(group, F.lit("all")))))
+    sizes = grouped.groupBy("item_group").agg(
+        F.count("*").alias("reports"), F.count_distinct(ARTICLE).alias("article_count")
+    )
     held = (
-        lookup(needs, materialize(short_days.distinct()), [ARTICLE, "release_date"], "inner")
-        .select("cause", *release, "count")
+        grouped.select("item_group", F.explode("job_ids").alias("order_id"))
         .distinct()
-        .groupBy("cause")
-        .agg(F.sum("count").alias("held_jobs"))
+        .join(jobs.where(_is_held()), "order_id")
+        .groupBy("item_group")
+        .agg(F.count("*").alias("held_jobs"), F.sum("delay_days").alias("held_days"))
     )
-    return sizes.join(held, "cause", "left").fillna(0, ["held_jobs"])
+    return sizes.join(held, "item_group", "left").fillna(0)
 
 
 def operational_impact(

@@ -1,11 +1,14 @@
 """Service and stock as the daily positions show them. An item has one row per scenario and day at most."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import at_least, share, tally, texts, total
-from tallybin.functions.dates import month_of, within
+from tallybin.functions.columns import at_least, or_else, share, tally, texts, total
+from tallybin.functions.dates import each_window, month_of, within
 from tallybin.operators.forecast.weekly import forward
 from tallybin.operators.frames import by_dimension, labelled_rows, sum_by, union_all
 from tallybin.operators.joins import lookup
@@ -113,8 +116,14 @@ def inventory_kpis(
     positions: DataFrame, costs: DataFrame, records: DataFrame, period: Column, assumptions: CostAssumptions
 ) -> DataFrame:
     """The value of physical stock per scenario and `period`, split into safety, cycle and excess stock."""
+    items = _stock_per_item(positions.withColumn("period", period), costs, records)
+    return items.groupBy("scenario", "period").agg(*_stock_measures(assumptions))
+
+
+def _stock_per_item(positions: DataFrame, costs: DataFrame, records: DataFrame) -> DataFrame:
+    """Stock and demand per scenario, `period` and item, beside its cost and the `days` that the period covers."""
     key = ["scenario", "period"]
-    rows = positions.withColumns({"period": period, "stock": at_least("physical", 0.0)})
+    rows = positions.withColumn("stock", at_least("physical", 0.0))
     days = rows.groupBy(key).agg(F.count_distinct("position_date").alias("days"))
     items = (
         rows.groupBy(*key, "item_number")
@@ -123,11 +132,16 @@ def inventory_kpis(
             F.count("*").alias("own_days"),
             F.max_by("stock", "position_date").alias("closing_stock"),
             F.sum("demand").alias("demand"),
+            F.sum("unmet").alias("unmet"),
+            F.count_if("is_short").alias("short_days"),
         )
         .join(costs, "item_number", "left")
         .join(records.select("item_number", "safety_stock"), "item_number", "left")
     )
+    return lookup(items, days, key)
 
+
+def _stock_measures(assumptions: CostAssumptions) -> list[Column]:
     def value(units: Column, where: Column | None = None) -> Column:
         return total(units * F.col("unit_cost"), where)
 
@@ -136,21 +150,53 @@ def inventory_kpis(
     # Mean stock against days of demand, multiplied out so that a tie is not decided by rounding.
     limit = assumptions.excess_supply_days * F.col("demand") * F.col("own_days")
     is_excess = (F.col("demand") > 0) & (F.col("stock_days") * F.col("days") > limit)
+    return [
+        value(mean_stock).alias("avg_value"),
+        value(F.col("closing_stock")).alias("closing_value"),
+        F.when(daily_value > 0, value(mean_stock) / daily_value).alias("days_of_supply"),
+        safety_value.alias("safety_value"),
+        at_least(value(mean_stock) - safety_value, 0.0).alias("cycle_value"),
+        F.count_if(is_excess).alias("excess_items"),
+        value(mean_stock, is_excess).alias("excess_value"),
+    ]
+
+
+def window_kpis(
+    positions: DataFrame,
+    episodes: DataFrame,
+    classes: DataFrame,
+    costs: DataFrame,
+    records: DataFrame,
+    windows: Mapping[str, tuple[date, date]],
+    assumptions: CostAssumptions,
+) -> DataFrame:
+    """Service and stock per scenario and group of `service_kpis`, with each named window as one `period`."""
+    key = ["scenario", "period", "item_number"]
+    started = episodes.withColumn("period", each_window("start_date", windows))
+    items = _stock_per_item(positions.withColumn("period", each_window("position_date", windows)), costs, records)
+    items = items.join(started.groupBy(key).agg(F.count("*").alias("episodes")), key, "left")
+    classed = lookup(with_article(items, records), classes, ARTICLE).fillna({"abc": "C", "criticality": "standard"})
     return (
-        lookup(items, days, key)
-        .groupBy(key)
+        by_dimension(classed, "abc", "criticality")
+        .groupBy("period", "scenario", "dimension", "group_name")
         .agg(
-            value(mean_stock).alias("avg_value"),
-            value(F.col("closing_stock")).alias("closing_value"),
-            F.when(daily_value > 0, value(mean_stock) / daily_value).alias("days_of_supply"),
-            safety_value.alias("safety_value"),
-            at_least(value(mean_stock) - safety_value, 0.0).alias("cycle_value"),
-            F.count_if(is_excess).alias("excess_items"),
-            value(mean_stock, is_excess).alias("excess_value"),
+            _fill_rate().alias("fill_rate"),
+            tally("short_days").alias("stockout_days"),
+            F.count_if(F.col("short_days") > 0).alias("items_short"),
+            tally("episodes").alias("episodes"),
+            *_stock_measures(assumptions),
+            total(F.col("demand") * F.col("unit_cost")).alias("consumption_value"),
         )
     )
 
 
+def with_plant_figures(report: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add `figures`, one row per `period`, to the overall rows of what really happened; 0 where there are none."""
+    is_overall = (F.col("scenario") == ACTUAL_SCENARIO) & (F.col("dimension") == "all")
+    shown = {name: F.when(is_overall, or_else(name, 0)) for name in figures.columns if name != "period"}
+    return report.join(F.broadcast(figures), "period", "left").withColumns(shown)
+
+
 def compare_scenarios(
     positions: DataFrame,
     episodes: DataFrame,

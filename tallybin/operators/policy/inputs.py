@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import at_least, first_match, or_else, total
+from tallybin.functions.columns import at_least, first_match, or_else
 from tallybin.functions.dates import within
 from tallybin.operators.frames import sum_by, union_all, with_totals
 from tallybin.operators.joins import lookup
@@ -12,7 +12,7 @@ from tallybin.operators.warehouse.findings import target_items
 from tallybin.operators.warehouse.resolution import articles, with_article
 from tallybin.settings import Calendar, PolicyRules
 from tallybin.sources.storage import materialize
-from tallybin.terms import ARTICLE, SERVICE_ORDER_PREFIX
+from tallybin.terms import ARTICLE
 
 MOMENTS = ("lines", "days", "squared_days")
 
@@ -50,18 +50,11 @@ def _deviation(min_lines: int) -> Column:
     )
 
 
-def unscheduled_shares(ledger: DataFrame, records: DataFrame, calendar: Calendar) -> DataFrame:
+def unscheduled_shares(activity: DataFrame, records: DataFrame) -> DataFrame:
     """Per article used in the report year, the share of its usage that no job announced in advance."""
-    per_record = (
-        ledger.where(erp.is_usage() & within("txn_date", calendar.report_period))
-        .groupBy("item_number")
-        .agg(
-            total(F.abs("qty")).alias("used"),
-            total(F.abs("qty"), erp.is_type("BACKFLUSH")).alias("scheduled"),
-        )
-    )
-    per_article = sum_by(with_article(per_record, records), [ARTICLE], "used", "scheduled")
-    return per_article.select(ARTICLE, (1 - F.try_divide("scheduled", "used")).alias("unscheduled_share"))
+    per_record = with_article(activity.where(F.isnotnull("year_used")), records)
+    per_article = sum_by(per_record, [ARTICLE], "year_used", "year_backflushed")
+    return per_article.select(ARTICLE, (1 - F.try_divide("year_backflushed", "year_used")).alias("unscheduled_share"))
 
 
 def planning_visibility(jobs: DataFrame, calendar: Calendar) -> DataFrame:
@@ -73,18 +66,13 @@ def planning_visibility(jobs: DataFrame, calendar: Calendar) -> DataFrame:
     return typical.agg(released.alias("release_days"), (released + waited).alias("booked_days"))
 
 
-def criticality(
-    bills: DataFrame, log: DataFrame, ledger: DataFrame, records: DataFrame, calendar: Calendar
-) -> DataFrame:
+def criticality(bills: DataFrame, log: DataFrame, activity: DataFrame, records: DataFrame) -> DataFrame:
     """Per article, what a shortage stops: the production 'line', a 'service' call, or neither."""
-    for_service = (
-        F.col("job_id").startswith(SERVICE_ORDER_PREFIX) & within("txn_date", calendar.last_years(2))
-    )
     uses = union_all(
         [
             bills.select(F.col("component_item").alias("item_number"), F.lit(True).alias("on_line")),
             target_items(log, "BOM_CHANGE").withColumn("on_line", F.lit(True)),
-            ledger.where(for_service).select("item_number", F.lit(False).alias("on_line")),
+            activity.where(F.col("service_postings") > 0).select("item_number", F.lit(False).alias("on_line")),
         ]
     )
     needed = (

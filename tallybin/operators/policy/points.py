@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions.arrays import in_order, scan
-from tallybin.functions.columns import at_least, share, value_for
+from tallybin.functions.columns import at_least, or_else, share, value_for
 from tallybin.operators.forecast.weekly import daily_rate, forward
 from tallybin.operators.frames import summarise, union_all, with_search
 from tallybin.operators.policy.errors import LAST_STEP, STEPS_PER_UNIT
@@ -105,6 +105,19 @@ def steady_schedule(points: DataFrame, rules: PolicyRules) -> DataFrame:
     )
 
 
+def extend_schedule(schedule: DataFrame, points: DataFrame, rules: PolicyRules) -> DataFrame:
+    """`schedule` with entries for those `points` that come after their article's last one.
+
+    That last entry holds the figures in force, so it is all that the band needs of the past.
+    """
+    figures = ("origin", "horizon_days", "forecast", *PUBLISHED_DECIMALS)
+    last = schedule.groupBy(ARTICLE).agg(*[F.max_by(name, "origin").alias(name) for name in figures])
+    is_later = or_else(F.col("origin") > F.col("last_origin"), True)
+    new = points.join(last.select(ARTICLE, F.col("origin").alias("last_origin")), ARTICLE, "left").where(is_later)
+    continued = steady_schedule(last.union(new.select(last.columns)), rules)
+    return schedule.unionByName(continued.join(last, [ARTICLE, "origin"], "left_anti"))
+
+
 def rule_schedule(rows: DataFrame, inputs: DataFrame, calendar: Calendar, rules: PolicyRules) -> DataFrame:
     """The monthly policy without a model, from `forecast_rows`: last year's rate and a textbook buffer."""
     rate, lead = F.col("s52") / 364, F.col("corrected_lead_days")

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions import erp
-from tallybin.functions.columns import value_for
+from tallybin.functions.columns import or_else, value_for
 from tallybin.functions.text import plain_number
 from tallybin.terms import CORRECTION_TEXTS
 
+# What tells a movement from another of the same item and quantity.
+POSTED_BY = ("job_id", "location", "user_id")
+
 
 def is_kind(kind: str) -> Column:
     return F.col("kind") == kind
@@ -44,7 +47,7 @@ def standing_corrections(entries: DataFrame) -> DataFrame:
 
 def logged_postings(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """The few postings that the log names. Finding them once spares later steps a shuffle of the ledger."""
-    postings = ledger.select("txn_id", "item_number", "txn_date", "txn_type", "qty")
+    postings = ledger.select("txn_id", "item_number", "txn_date", "txn_time", "txn_type", "qty", *POSTED_BY)
     return postings.join(entries.select("txn_id").distinct(), "txn_id", "left_semi")
 
 
@@ -61,7 +64,7 @@ def as_log_entries(corrections: DataFrame) -> DataFrame:
     return corrections.select(
         value_for("kind", CORRECTION_TEXTS).alias("correction"),
         "txn_id",
-        F.concat("corrected_from", F.lit(" -> "), "corrected_to").alias("detail"),
+        F.concat(or_else("corrected_from", ""), F.lit(" -> "), "corrected_to").alias("detail"),
         "corrected_date",
     )
 

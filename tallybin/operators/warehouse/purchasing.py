@@ -4,6 +4,8 @@ Lead days are whole days, so the built-in exact `percentile` keeps one counter p
 partial results; a supplier with most of the lines costs no more memory than any other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,13 +91,13 @@ def rush_lines(purchases: DataFrame) -> DataFrame:
     return lookup(lines, usual, "item_number").withColumn("premium", premium)
 
 
-def purchasing_kpis(purchases: DataFrame, rushed: DataFrame) -> DataFrame:
-    """Lines, purchases and the cost of rushing, per month of ordering."""
-    period = month_of("order_date").alias("period")
-    volume = purchases.groupBy(period).agg(
+def purchasing_kpis(purchases: DataFrame, rushed: DataFrame, period_of: Callable = month_of) -> DataFrame:
+    """Lines, purchases and the cost of rushing, per `period` of ordering."""
+    period = period_of("order_date")
+    volume = purchases.withColumn("period", period).groupBy("period").agg(
         F.count("*").alias("order_lines"), total(erp.ordered_value()).alias("purchases")
     )
-    rushing = rushed.groupBy(period).agg(
+    rushing = rushed.withColumn("period", period).groupBy("period").agg(
         F.count("*").alias("rush_lines"),
         total("freight").alias("rush_freight"),
         total("premium").alias("rush_premium"),

@@ -64,13 +64,18 @@ def articles(records: DataFrame) -> DataFrame:
     )
 
 
-def with_article(rows: DataFrame, records: DataFrame, skewed: bool = False) -> DataFrame:
+def with_article(
+    rows: DataFrame, records: DataFrame, skewed: bool = False, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the article of `item_number`; dead and unknown numbers stand for themselves.
 
-    Pass `skewed` unless the rows have already been reduced to a few per number.
+    Pass `skewed` unless the rows have already been reduced to a few per number. See `lookup` for `skewed_like`.
     """
     retired = records.where(~F.col("is_survivor")).select("item_number", ARTICLE)
-    joined = lookup(rows, retired, "item_number") if skewed else rows.join(retired, "item_number", "left")
+    if skewed:
+        joined = lookup(rows, retired, "item_number", skewed_like=skewed_like)
+    else:
+        joined = rows.join(retired, "item_number", "left")
     return joined.select(*rows.columns, F.coalesce(ARTICLE, "item_number").alias(ARTICLE))
 
 

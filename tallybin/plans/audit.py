@@ -27,7 +27,7 @@ class AuditPlan(WarehousePlan):
     @dataset
     def dead_records(self) -> DataFrame:
         return master.dead_records(
-            self.records, self.ledger, self.purchases, self.calendar, self.settings.audit
+            self.records, self.item_activity, self.purchases, self.calendar, self.settings.audit
         )
 
     @dataset
@@ -58,7 +58,7 @@ class AuditPlan(WarehousePlan):
 
     @dataset
     def chronic_items(self) -> DataFrame:
-        return postings.chronic_items(self.ledger, self.review_log, self.calendar, self.settings.audit)
+        return postings.chronic_items(self.item_activity, self.review_log, self.settings.audit)
 
     @dataset
     def item_costs(self) -> DataFrame:
@@ -76,6 +76,10 @@ class AuditPlan(WarehousePlan):
     def duplicate_postings(self) -> DataFrame:
         return postings.duplicate_postings(self.ledger, self.correction_entries)
 
+    @dataset
+    def confirmed_duplicates(self) -> DataFrame:
+        return postings.confirmed_duplicates(self.ledger, self.logged_postings, self.correction_entries)
+
     @dataset
     def free_text_purchases(self) -> DataFrame:
         return documents.free_text_purchases(self.purchases, self.review_log)
@@ -98,7 +102,7 @@ class AuditPlan(WarehousePlan):
 
     @dataset
     def flagged_rows(self) -> register.Flagged:
-        return register.flagged_rows(*self.gather("audit", "duplicate_postings"))
+        return register.flagged_rows(*self.gather("audit", "confirmed_duplicates"))
 
     @dataset
     def error_register(self) -> DataFrame:

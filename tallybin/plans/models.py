@@ -1,13 +1,15 @@
 """The learned monthly and weekly models."""
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.learning import explanation
-from tallybin.learning.models import TrainingTable, median_fills, with_model_forecast
+from tallybin.learning.models import KINDS, Candidate, TrainingTable, median_fills, with_model_forecast
 from tallybin.learning.retraining import Retrain, monthly_retrains, walk_forward
-from tallybin.learning.selection import Selection
+from tallybin.learning.selection import Selection, before_test
 from tallybin.operators.forecast import accuracy, baselines, weekly
 from tallybin.operators.forecast.features import (
     MONTHLY_FEATURES,
@@ -19,6 +21,7 @@ from tallybin.operators.forecast.features import (
 from tallybin.operators.frames import union_all
 from tallybin.plans.base import dataset
 from tallybin.plans.policy import PolicyPlan
+from tallybin.session import map_concurrently
 from tallybin.sources.storage import materialize
 from tallybin.terms import ARTICLE
 
@@ -34,11 +37,19 @@ class ModelPlan(PolicyPlan):
 
     @dataset
     def refitted_models(self) -> dict[str, PipelineModel]:
-        return self.selection.refit_all()
+        def refit(kind: str) -> PipelineModel:
+            return self.selected_model if kind == self.winner.kind else self.selection.refit(kind)
+
+        return dict(zip(KINDS, map_concurrently(self.spark, refit, KINDS)))
+
+    @dataset
+    def winner(self) -> Candidate:
+        """Hand this in to use settings that an earlier search has found."""
+        return self.selection.winner
 
     @dataset
     def selected_model(self) -> PipelineModel:
-        return self.refitted_models[self.selection.winner.kind]
+        return self.training_table.fit(self.winner, before_test(), self.training_table.ceiling(before_test()))
 
     @dataset
     def candidate_scores(self) -> DataFrame:
@@ -59,7 +70,8 @@ class MonthlyModelPlan(ModelPlan):
         columns = (ARTICLE, "origin", "t", "split", "target", *MONTHLY_FEATURES)
         rows = materialize(self.monthly_features.where(~in_split("gap")).select(*columns))
         fills = median_fills(rows, MONTHLY_FEATURES, in_split("train"))
-        return TrainingTable(rows, fills, self.settings.tuning, MONTHLY_FIRST_GUESS)
+        tuning = replace(self.settings.tuning, trials=self.settings.tuning.monthly_trials)
+        return TrainingTable(rows, fills, tuning, MONTHLY_FIRST_GUESS)
 
     @dataset
     def model_backtest(self) -> DataFrame:
@@ -133,6 +145,5 @@ class WeeklyModelPlan(ModelPlan):
         background = explanation.sample_rows(
             rows.where(in_split("train")), tuning.background_rows, tuning.seed
         )
-        model = self.selection.refit(self.selection.winner.kind)
-        contributions = explanation.shapley_values(model, explained, background, WEEKLY_FEATURES)
+        contributions = explanation.shapley_values(self.selected_model, explained, background, WEEKLY_FEATURES)
         return explanation.feature_importance(contributions)

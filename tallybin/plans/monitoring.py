@@ -10,11 +10,14 @@ from tallybin.terms import ARTICLE
 
 
 class MonitoringPlan(PolicyPlan):
+    @dataset
+    def service_classes(self) -> DataFrame:
+        return self.classed_articles.select(ARTICLE, "abc").join(self.criticality, ARTICLE)
+
     @dataset
     def service_kpis(self) -> DataFrame:
-        classes = self.classed_articles.select(ARTICLE, "abc").join(self.criticality, ARTICLE)
         return service.service_kpis(
-            self.positions, self.stockout_episodes, classes, self.records, self.settings.policy
+            self.positions, self.stockout_episodes, self.service_classes, self.records, self.settings.policy
         )
 
     @dataset

@@ -24,20 +24,28 @@ class PolicyPlan(ForecastPlan):
     def safety_factors(self) -> DataFrame:
         return errors.safety_factors(self.residuals, self.settings.policy)
 
+    @dataset
+    def error_scale(self) -> DataFrame:
+        return errors.error_scale(self.residuals, self.settings.policy)
+
+    @dataset
+    def bias_factors(self) -> DataFrame:
+        return self.weekly_forecasts.select("segment", "bias_factor").distinct()
+
     @dataset
     def loss_table(self) -> DataFrame:
         return errors.loss_table(errors.standardised_errors(self.residuals))
 
     @dataset
     def criticality(self) -> DataFrame:
-        return inputs.criticality(self.bills, self.review_log, self.ledger, self.records, self.calendar)
+        return inputs.criticality(self.bills, self.review_log, self.item_activity, self.records)
 
     @dataset
     def policy_inputs(self) -> DataFrame:
         return materialize(
             inputs.policy_inputs(
                 inputs.lead_variability(self.purchases, self.records, self.calendar, self.settings.policy),
-                inputs.unscheduled_shares(self.ledger, self.records, self.calendar),
+                inputs.unscheduled_shares(self.item_activity, self.records),
                 inputs.planning_visibility(self.jobs, self.calendar),
                 self.criticality,
             )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallybin.operators.outcomes import service
 from tallybin.operators.warehouse import (
+    activity,
     balances,
     bills,
     classification,
@@ -67,11 +68,15 @@ class WarehousePlan(Plan):
             "qty",
         )
         corrected = corrections.correct_postings(self.corrections, self.ledger.select(*columns))
-        return resolution.with_article(corrected, self.records, skewed=True)
+        return resolution.with_article(corrected, self.records, skewed=True, skewed_like=self.ledger)
+
+    @dataset
+    def item_activity(self) -> DataFrame:
+        return materialize(activity.item_activity(self.ledger, self.calendar, self.settings.audit))
 
     @dataset
     def record_usage(self) -> DataFrame:
-        return usage.usage_by_record(self.ledger)
+        return self.item_activity.select("item_number", "units_used").dropna()
 
     @dataset
     def unrecorded_usage(self) -> DataFrame:
