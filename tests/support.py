@@ -15,10 +15,17 @@ from pyspark.sql.types import StructType
 from tallybin.cli import all_jobs
 from tallybin.jobs import statements
 from tallybin.operators.warehouse.staging import stage
+from tallybin.settings import DEFAULTS
 from tallybin.sources.schemas import SCHEMAS
 
 JOBS = all_jobs()
 
+# Few trials and small models, so that the model jobs finish quickly.
+SMALL_FOREST = {"kind": "forest", "params": {"numTrees": 10, "maxDepth": 5}}
+QUICK = DEFAULTS.updated(
+    {"tuning": {"trials": 2, "monthly_trials": 2, "background_rows": 16, "standing": SMALL_FOREST}}
+)
+
 
 def day(text: str) -> date:
     return date.fromisoformat(text)
@@ -135,7 +142,7 @@ class JobRuns:
     def run(self, name: str) -> pa.Table:
         stores = "out_dir" in inspect.signature(JOBS[name]).parameters
         options = {"out_dir": str(self.folder / name)} if stores else {}
-        return JOBS[name](self.spark, self.data_dir, **options).toArrow()
+        return JOBS[name](self.spark, self.data_dir, QUICK, **options).toArrow()
 
     def output(self, name: str) -> Path:
         self.start([name])

@@ -3,20 +3,21 @@
 import json
 import math
 import random
+import shutil
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallybin.jobs.models import weekly_scoring
+from tallybin.jobs.models import score_week
 from tallybin.learning import explanation
 from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candidates, median_fills
 from tallybin.learning.retraining import monthly_retrains, walk_forward
 from tallybin.learning.selection import Selection, Trial, choose_winner
 from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split
 from tallybin.settings import DEFAULTS, THOROUGH_TUNING, Tuning
-from tallybin.sources.schedule_json import read_schedule
+from tallybin.sources.schedule_json import read_schedule, write_schedule
 from tallybin.terms import ARTICLE
 from tests.support import SqlTables, assert_same_rows, day, frame, tuples
 
@@ -29,6 +30,9 @@ MODEL_JOBS = (
     "weekly_model_lift",
     "learning_curve",
     "cleaning_ablation",
+    "weekly_scoring",
+    "monthly_retrain",
+    "model_merge_gain",
 )
 FEATURES = ("signal", "noise", "constant")
 SMALL_SEARCH = Tuning(
@@ -205,11 +209,65 @@ class TestModelJobs:
         rule = read_schedule(spark, str(runs.output("weekly_demand_model") / "rule_schedule"))
         assert_same_rows(rule.select(sql["rule_schedule"].column_names).toArrow(), sql["rule_schedule"])
 
-    def test_the_stored_model_scores_this_week_as_the_full_run_did(self, spark, data_dir, runs):
-        scored = weekly_scoring(spark, data_dir, model_dir=str(runs.output("weekly_demand_model")))
-        issued = runs.stored("weekly_demand_model", "weekly_forecasts").where("origin = '2026-06-29'")
-        expected = issued.withColumn("horizon_days", 7 * F.col("h")).select(scored.columns)
-        assert_same_rows(scored.toArrow(), expected.toArrow())
+    def test_the_stored_model_extends_the_schedule_as_the_full_run_did(self, spark, data_dir, runs, tmp_path):
+        full = read_schedule(spark, str(runs.output("weekly_demand_model") / "model_schedule"))
+        folder = shutil.copytree(runs.output("weekly_demand_model"), tmp_path / "model")
+        write_schedule(full.where("origin < '2026-06-29'"), f"{folder}/model_schedule", {})
+        for _ in range(2):
+            scored = score_week(spark, data_dir, model_dir=str(folder))
+            assert tuples(scored.select("origin").distinct()) == [(day("2026-06-29"),)]
+            assert_same_rows(read_schedule(spark, f"{folder}/model_schedule").toArrow(), full.toArrow())
+
+    def test_a_retrain_learns_from_all_matured_rows_and_beats_their_median(self, runs, sql):
+        expected = sql.query(
+            """WITH dated AS (SELECT *, date_diff('day', DATE '2022-12-26', week_start) // 7 + h AS ends
+                FROM weekly_features)
+            SELECT canonical_item_number, week_start AS origin, h, DATE '2026-06-01' AS trained_on, training_rows,
+                forecast_cap, if(ends > 183, NULL, target) AS actual, typical
+            FROM dated, (SELECT count(*) AS training_rows, 4 * max(target) AS forecast_cap, median(target) AS typical
+                FROM dated WHERE ends <= 179)
+            WHERE week_start >= trained_on""",
+            "weekly_features",
+        )
+        assert_same_rows(runs["monthly_retrain"].drop_columns("raw_forecast"), expected.drop_columns("typical"))
+        rows = runs["monthly_retrain"].to_pandas()
+        assert rows.eval("0 <= raw_forecast <= forecast_cap").all()
+        assert (rows.raw_forecast - rows.actual).abs().sum() < (rows.actual - expected[-1][0].as_py()).abs().sum()
+
+    def test_scoring_week_by_week_keeps_the_band_around_the_retrained_forecasts(self, runs):
+        scored, retrained = (
+            runs[job].sort_by([(ARTICLE, "ascending"), ("origin", "ascending")])
+            for job in ("weekly_scoring", "monthly_retrain")
+        )
+        shared = [ARTICLE, "origin", "raw_forecast"]
+        assert_same_rows(scored.select(shared), retrained.select(shared))
+        in_force = {}
+        for row in scored.to_pylist():
+            point = in_force.get(row[ARTICLE], 0)
+            assert row["is_held"] == (point > 0 and abs(row["new_point"] - point) <= 0.2 * point)
+            assert row["reorder_point"] == pytest.approx(point if row["is_held"] else row["new_point"], abs=0.00501)
+            assert row["forecast"] == pytest.approx(row["raw_forecast"] * row["bias_factor"], abs=0.000501)
+            in_force[row[ARTICLE]] = row["reorder_point"]
+
+    def test_merge_gain_under_the_model_covers_the_clusters_that_were_used(self, runs, sql):
+        expected = sql.query(
+            """WITH clusters AS (
+                SELECT canonical_item_number, count(*) AS cluster_size,
+                    greatest(1, round_even(any_value(corrected_lead_days) / 30, 0))::INT AS h
+                FROM duplicate_items JOIN item_attributes USING (canonical_item_number) GROUP BY 1)
+            SELECT canonical_item_number, cluster_size, 12 AS origins, sum(abs(qty)) AS actual_units
+            FROM clusters JOIN duplicate_items USING (canonical_item_number)
+            JOIN inventory_transactions USING (item_number), unnest(range(31 - h, 43 - h)) origins(t)
+            WHERE type IN ('ISSUE', 'BACKFLUSH')
+                AND date_diff('month', DATE '2023-01-01', txn_date) BETWEEN t AND t + h - 1
+            GROUP BY 1, 2""",
+            "duplicate_items",
+            "item_attributes",
+        )
+        assert_same_rows(runs["model_merge_gain"].select(expected.column_names), expected)
+        gains = runs["model_merge_gain"].to_pandas()
+        assert list(gains.gain) == pytest.approx(list(1 - gains.wape_after / gains.wape_before), abs=1e-6)
+        assert gains.median_gain[0] == pytest.approx(gains.gain.median())
 
     def test_the_learning_curve_ends_at_the_selected_model(self, runs):
         curve = runs["learning_curve"].sort_by("sample_percent").to_pylist()
