@@ -13,6 +13,9 @@ from tallybin.sources.storage import materialize, scratch_scope
 
 LABELS = (0, 1)
 
+# The sample is worked through in slices of this many bytes, because a driver has little memory to spare.
+FITTED_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class SampleBound:

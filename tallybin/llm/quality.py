@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybin.llm.common.ragged import Ragged
 from tallybin.llm.common.rows import document_text
-from tallybin.llm.common.sampling import LABELS, SampleBound, labelled_sample
+from tallybin.llm.common.sampling import FITTED_AT_ONCE, LABELS, SampleBound, labelled_sample
 from tallybin.llm.common.words import split_words, subword_features
 from tallybin.llm.common.workers import per_text, slices
 
@@ -72,10 +72,11 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: QualitySettings) -> Quali
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((2**settings.bucket_bits, settings.dimensions), np.float32)
     output = random.standard_normal((settings.dimensions, len(LABELS)), np.float32)
-    bags = [bag for rows in slices(texts) for bag in _bags(texts[rows], settings)]
+    bags = [bag for rows in slices(texts, FITTED_AT_ONCE) for bag in _bags(texts[rows], settings)]
     visits = np.concatenate([random.permutation(len(bags)) for _ in range(settings.epochs)])
     for step, document in enumerate(visits):
-        buckets, shares = bags[document]
+        buckets, counts = bags[document]
+        shares = (counts / counts.sum()).astype(np.float32)
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ output)
@@ -97,11 +98,11 @@ def _features(texts: pa.Array, settings: QualitySettings) -> tuple[Ragged, Ragge
 
 
 def _bags(texts: pa.Array, settings: QualitySettings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its distinct buckets and the share that each has in the mean."""
+    """Per text, its distinct buckets and how often each occurs, in the narrowest type that holds it."""
     features, coded = _features(texts, settings)
     by_text = coded.expand(features)
     counted = (np.unique(by_text[row], return_counts=True) for row in range(len(texts)))
-    return [(buckets, (counts / counts.sum()).astype(np.float32)) for buckets, counts in counted]
+    return [(buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))) for buckets, counts in counted]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
