@@ -6,6 +6,7 @@ if clean documents use it too, and otherwise left open. The field is trained on
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallybin.llm.common.ragged import Ragged, bounds_of, bytes_of, true_runs
 from tallybin.llm.common.rows import document_text, with_fields
-from tallybin.llm.common.sampling import SampleBound, labelled_sample
+from tallybin.llm.common.sampling import FITTED_AT_ONCE, SampleBound, labelled_sample
 from tallybin.llm.common.words import WHITE_SPACE, Words, split_words, subword_features
 from tallybin.llm.common.workers import per_text, slices
 from tallybin.llm.crf import CERTAIN, forward_backward
@@ -95,40 +96,57 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def fit(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Label the tokens, train the field on them, and calibrate the document score."""
     model = fit_field(texts, label_tokens(texts, labels, settings), settings)
-    parts = [_evidence(model.marginals(split_words(texts[rows], SEPARATORS))) for rows in slices(texts)]
-    if not parts:
-        return model
+    parts = [_evidence(model.marginals(words)) for words in _in_parts(texts)]
     return replace(model, calibration=_logistic_fit(np.concatenate(parts), labels, model.calibration))
 
 
 def label_tokens(texts: pa.Array, labels: np.ndarray, settings: ToxicitySettings) -> Ragged:
     """`CLEAN`, `TOXIC` or `OPEN` for each token of each text, from the labels of the texts."""
-    spelled, coded = split_words(texts, SEPARATORS).encoded()
-    lowered = pc.utf8_lower(spelled).dictionary_encode()
-    distinct, tokens = lowered.dictionary, lowered.indices.to_numpy()[coded.values]
-    document = coded.owners
-
-    # Copied text is no new evidence, so a token counts only between neighbours that it has not had before.
-    is_new = np.zeros(len(tokens) + 1, bool)
-    pairs = np.append(tokens, 0).astype(np.int64) * len(distinct) + np.append(0, tokens)
-    is_new[np.unique(pairs, return_index=True)[1]] = True
-    counted = is_new[:-1] & is_new[1:]
-
+    distinct, tokens = _lowered_tokens(texts)
+    is_new = _has_new_neighbours(tokens.values, len(distinct))
+    counted = Ragged(tokens.values[is_new], bounds_of(Ragged(is_new, tokens.bounds).sums(np.int32)))
     is_cue = np.zeros(len(distinct), bool)
     for forms in (distinct, *(pc.utf8_slice_codeunits(distinct, 0, length) for length in STEM_LENGTHS)):
         form = forms.dictionary_encode().indices.to_numpy()
-        is_cue |= _cues(form[tokens[counted]], document[counted], len(distinct), labels, settings)[form]
-    in_toxic = labels[document] == 1
-    is_used_cleanly = np.bincount(tokens[~in_toxic], minlength=len(distinct)) > 0
-    by_word = np.select([is_cue, is_used_cleanly], [TOXIC, CLEAN], OPEN).astype(np.int8)
-    return Ragged(np.where(in_toxic, by_word[tokens], np.int8(CLEAN)), coded.bounds)
+        is_cue |= _cues(counted.look_up(form), len(distinct), labels, settings)[form]
+    in_toxic = np.repeat(labels == 1, tokens.lengths)
+    by_word = np.full(len(distinct), OPEN, np.int8)
+    by_word[tokens.values[~in_toxic]] = CLEAN
+    by_word[is_cue] = TOXIC
+    return Ragged(np.where(in_toxic, by_word[tokens.values], np.int8(CLEAN)), tokens.bounds)
+
+
+def _in_parts(texts: pa.Array) -> Iterator[Words]:
+    """The words of a few texts at a time; one empty part if there are no texts."""
+    return (split_words(texts[rows], SEPARATORS) for rows in [*slices(texts, FITTED_AT_ONCE)] or [slice(0)])
+
+
+def _lowered_tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct words in lower case, and each text as positions among them."""
+    values, lengths = zip(*((pc.utf8_lower(words.values), np.diff(words.bounds)) for words in _in_parts(texts)))
+    distinct = pc.unique(pa.chunked_array(values))
+    tokens = pc.index_in(pa.chunked_array(values), distinct).to_numpy()
+    return distinct, Ragged(tokens, bounds_of(np.concatenate(lengths)))
+
+
+def _has_new_neighbours(tokens: np.ndarray, distinct: int) -> np.ndarray:
+    """Whether a token has met neither of its two neighbours before. Only then is it evidence, and not copied text."""
+    pairs = np.append(tokens, 0) * distinct
+    pairs[1:] += tokens
+    order = np.argsort(pairs, kind="stable")
+    pairs.sort()
+    is_new = np.ones(len(pairs), bool)
+    is_new[order[1:]] = pairs[1:] != pairs[:-1]
+    return is_new[:-1] & is_new[1:]
 
 
-def _cues(form: np.ndarray, document: np.ndarray, forms: int, labels: np.ndarray, settings) -> np.ndarray:
+def _cues(occurrences: Ragged, forms: int, labels: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
     """For each of the `forms`, whether the documents that it occurs in are toxic beyond chance."""
-    holder, held = np.divmod(pc.unique(pa.array(document * forms + form)).to_numpy(), max(forms, 1))
-    clean, toxic = (np.bincount(held[labels[holder] == label], minlength=forms) for label in (0, 1))
-    chance = (toxic.sum() + 1) / (len(held) + 2)
+    clean, toxic = holders = np.zeros((2, forms))
+    for document, label in enumerate(labels):
+        # An index that is repeated in one assignment adds 1 only once.
+        holders[label, occurrences[document]] += 1
+    chance = (toxic.sum() + 1) / (holders.sum() + 2)
     rate = (toxic + chance / 1000) / (toxic + clean + 1 / 1000)
     evidence = toxic * np.log(rate / chance) + clean * np.log((1 - rate) / (1 - chance))
     return (toxic / chance > settings.cue_ratio * clean / (1 - chance)) & (evidence >= settings.cue_evidence)
@@ -139,18 +157,14 @@ def fit_field(texts: pa.Array, token_labels: Ragged, settings: ToxicitySettings)
 
     The gradient is what the field expects under the labels, less what it expects on its own.
     """
-    batches = [
-        (
-            *_features(split_words(texts[rows], SEPARATORS), settings),
-            token_labels.values[token_labels.bounds[rows.start] : token_labels.bounds[rows.stop]],
-        )
-        for rows in slices(texts, BATCH_BYTES)
-    ]
+    batches = list(slices(texts, BATCH_BYTES))
     rarity = np.log((np.sum(token_labels.values == TOXIC) + 0.001) / (len(token_labels.values) + 1000))
     weights, transitions = np.zeros(2**settings.bucket_bits), np.array([[0, rarity], [0, rarity]])
     weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
     for step in range(max(settings.epochs * len(batches), MIN_STEPS) if batches else 0):
-        features, coded, known = batches[step % len(batches)]
+        rows = batches[step % len(batches)]
+        features, coded = _features(split_words(texts[rows], SEPARATORS), settings)
+        known = token_labels.values[token_labels.bounds[rows.start] : token_labels.bounds[rows.stop]]
         scores = coded.look_up(features.look_up(weights).sums())
         free = forward_backward(scores, transitions)
         clamped = Ragged(np.where(known == OPEN, scores.values, CERTAIN * known), scores.bounds)
