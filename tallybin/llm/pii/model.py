@@ -1,16 +1,14 @@
 """Gradient-boosted trees that judge candidate spans, kept as a SQL expression."""
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import or_else
 from tallybin.llm.common.rows import document_text, let
+from tallybin.llm.pii.boosting import Split, boost
 from tallybin.llm.pii.candidates import KINDS, candidates
 from tallybin.sources.storage import materialize, scratch_scope
 
@@ -43,11 +41,11 @@ def train_pii_model(
         examples = labelled_candidates(annotated, seed)
         examples = materialize(examples.orderBy(*examples.columns).limit(max_candidates))
         is_held_out = F.pmod("draw", CALIBRATION_FOLDS) == 0
-        fitting = examples.where(~is_held_out)
-        if fitting.isEmpty():
+        distinct = examples.where(~is_held_out).groupBy("features").agg(F.count("*"), F.sum("label")).collect()
+        if not distinct:
             return PiiModel("0D", dict.fromkeys(KINDS, 0.5))
-        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=seed)
-        probability = as_sql(booster.fit(fitting.select(array_to_vector("features").alias("features"), "label")))
+        fitted = boost(*map(np.array, zip(*sorted(distinct))), trees, depth)
+        probability = f"1 / (1 + exp(-({' + '.join(map(as_sql, fitted))})))"
         held_out = examples.where(is_held_out & ~F.col("confirmed")).withColumn("candidate", F.struct("features"))
         return PiiModel(probability, calibrate(held_out.withColumn("score", F.expr(probability)), miss_cost))
 
@@ -87,19 +85,8 @@ def calibrate(scored: DataFrame, miss_cost: float) -> dict[str, float]:
     return dict.fromkeys(KINDS, 0.5) | dict(best.collect())
 
 
-def as_sql(model: GBTClassificationModel) -> str:
-    """The model's probability of label 1, as nested conditions on `candidate.features`."""
-
-    def node(lines: Iterator[str]) -> str:
-        line = next(lines)
-        if leaf := re.search(r"Predict: (\S+)", line):
-            return f"{leaf[1]}D"
-        feature, bound = re.search(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-        below, _, above = node(lines), next(lines), node(lines)
-        return f"if(candidate.features[{feature}] <= {bound}D, {below}, {above})"
-
-    terms = (
-        f"{weight}D * {node(iter(tree.toDebugString.splitlines()[1:]))}"
-        for tree, weight in zip(model.trees, model.treeWeights)
-    )
-    return f"1 / (1 + exp(-2 * ({' + '.join(terms)})))"
+def as_sql(tree: Split | float) -> str:
+    """A tree as nested conditions on `candidate.features`."""
+    if not isinstance(tree, Split):
+        return f"{tree:.6f}D"
+    return f"if(candidate.features[{tree.feature}] <= {tree.bound}D, {as_sql(tree.below)}, {as_sql(tree.above)})"

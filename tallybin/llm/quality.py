@@ -52,7 +52,10 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
     """Fit on the sample, bounded by `settings.sample`, of the `docs` that `labels` (`doc_id`, `label`) marks."""
-    return fit(*labelled_sample(docs, labels, settings.sample, settings.seed), settings)
+    model = fit(*labelled_sample(docs, labels, settings.sample, settings.seed), settings)
+    # Arrow would otherwise hold on to the sample's memory through all later steps of a pipeline.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
