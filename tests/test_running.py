@@ -64,7 +64,7 @@ def test_the_command_line_runs_a_job_with_changed_settings(spark, tiny_dir, tmp_
     [
         "no_such_job --data x",
         "flat_bom",
-        "weekly_scoring --data x",
+        "score_week --data x",
         "flat_bom --data x --conf spark.master",
         "flat_bom --data x --out y",
         "flat_bom --data x --settings none.json",
