@@ -59,7 +59,8 @@ def replay(
     )
 
     def after_demand(state: Column, day: Column) -> Column:
-        available = F.round(state["stock"] + _units(F.filter(state["awaited"], lambda o: o["due"] == day)), DECIMALS)
+        delivered = _units(F.filter(state["awaited"], lambda order: order["due"] == day))
+        available = F.round(state["stock"] + delivered, DECIMALS)
         demand = or_else(F.try_element_at("demand", day), 0.0)
         stock = F.round(available - demand, DECIMALS)
         return F.struct(

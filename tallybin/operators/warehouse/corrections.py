@@ -8,9 +8,6 @@ from tallybin.functions.columns import or_else, value_for
 from tallybin.functions.text import plain_number
 from tallybin.terms import CORRECTION_TEXTS
 
-# What tells a movement from another of the same item and quantity.
-POSTED_BY = ("job_id", "location", "user_id")
-
 
 def is_kind(kind: str) -> Column:
     return F.col("kind") == kind
@@ -45,9 +42,9 @@ def standing_corrections(entries: DataFrame) -> DataFrame:
     )
 
 
-def logged_postings(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+def logged_postings(entries: DataFrame, ledger: DataFrame, *more_columns: str) -> DataFrame:
     """The few postings that the log names. Finding them once spares later steps a shuffle of the ledger."""
-    postings = ledger.select("txn_id", "item_number", "txn_date", "txn_time", "txn_type", "qty", *POSTED_BY)
+    postings = ledger.select("txn_id", "item_number", "txn_date", "txn_type", "qty", *more_columns)
     return postings.join(entries.select("txn_id").distinct(), "txn_id", "left_semi")
 
 

@@ -13,10 +13,11 @@ from tallybin.operators.audit import (
 )
 from tallybin.operators.frames import union_all
 from tallybin.operators.outcomes import valuation
-from tallybin.operators.warehouse import bills
+from tallybin.operators.warehouse import bills, corrections
 from tallybin.plans.base import dataset
 from tallybin.plans.warehouse import WarehousePlan
 from tallybin.sources.schemas import SCHEMAS
+from tallybin.sources.storage import materialize
 
 
 class AuditPlan(WarehousePlan):
@@ -24,6 +25,12 @@ class AuditPlan(WarehousePlan):
         """A source table as it arrived, or else the dataset of that name."""
         return self.source(name) if name in SCHEMAS else getattr(self, name)
 
+    @dataset
+    def logged_postings(self) -> DataFrame:
+        """Here with the columns that tell one movement from another, to look for the double of a reversed one."""
+        details = ("txn_time", "job_id", "location", "user_id")
+        return materialize(corrections.logged_postings(self.correction_entries, self.ledger, *details))
+
     @dataset
     def dead_records(self) -> DataFrame:
         return master.dead_records(

@@ -125,6 +125,13 @@ def clusters_of(links) -> dict:
     return cluster
 
 
+def test_numbers_of_more_than_38_digits_are_compared_by_value(spark):
+    digits = "1234567890" * 4
+    spellings = [f"{digits}.5", f"00{digits}.500", f"{digits}.6", digits, f"{digits}.0"]
+    rows = frame(spark, "text string", zip(spellings)).select(description_tokens("text")).collect()
+    assert rows[0] == rows[1] != rows[2] != rows[3] == rows[4]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(4).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(999, n) for n in range(300, 400)], (500, 501), (501, 502), (502, 500)]

@@ -255,7 +255,7 @@ class TestModelJobs:
                 SELECT canonical_item_number, count(*) AS cluster_size,
                     greatest(1, round_even(any_value(corrected_lead_days) / 30, 0))::INT AS h
                 FROM duplicate_items JOIN item_attributes USING (canonical_item_number) GROUP BY 1)
-            SELECT canonical_item_number, cluster_size, 12 AS origins, sum(abs(qty)) AS actual_units
+            SELECT canonical_item_number, clusters.cluster_size, 12 AS origins, sum(abs(qty)) AS actual_units
             FROM clusters JOIN duplicate_items USING (canonical_item_number)
             JOIN inventory_transactions USING (item_number), unnest(range(31 - h, 43 - h)) origins(t)
             WHERE type IN ('ISSUE', 'BACKFLUSH')
