@@ -55,12 +55,13 @@ OPTIONS = {
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The functions of the job modules that take a session and a folder of source tables, by name."""
+    """The public functions of the job modules that take a session and a folder of source tables, by name."""
     return {
         name: job
         for module in MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job)
+        and not name.startswith("_")
         and job.__module__ == module.__name__
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
