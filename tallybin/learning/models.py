@@ -25,8 +25,8 @@ ROW_KEY = (ARTICLE, "t")
 FORECAST_DECIMALS = 6
 SCORE_DECIMALS = 9
 
-# Room for the statistics of many nodes per pass over the rows, which deep forests need.
-TREE_RESOURCES = {"maxMemoryInMB": 512}
+# Every running task of every concurrent fit holds this much in node statistics. Less means more passes.
+TREE_RESOURCES = {"maxMemoryInMB": 64}
 
 TOO_LITTLE_HISTORY = "the history is too short: there are no rows to fit a model to"
 
