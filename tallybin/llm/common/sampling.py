@@ -13,7 +13,7 @@ from tallybin.sources.storage import materialize, scratch_scope
 
 LABELS = (0, 1)
 
-# The sample is worked through in slices of this many bytes, because a driver has little memory to spare.
+# The sample is worked through in slices of this many bytes, so that fitting needs little memory.
 FITTED_AT_ONCE = 1 << 18
 
 

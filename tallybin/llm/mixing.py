@@ -83,7 +83,7 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
     """Add `target` to rows of `weight` and `source_size`.
 
     Each pass clamps the sources that overflow at the current amount per unit of weight, and raises that
-    amount so that the others take up the excess. The driver sees one row of totals per pass.
+    amount so that the others take up the excess. Only one row of totals is fetched per pass.
     """
     cap = F.col("source_size") * float(max_epochs)
     level = 0.0
