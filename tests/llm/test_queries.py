@@ -60,8 +60,9 @@ def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
 
 def test_reports_hold_digests_of_what_the_operators_return(spark, corpus_dir):
     reports = (queries.repeated_passages, queries.simhash_groups, queries.personal_data, queries.packed_sequences)
+    own = spark.newSession()
     repeats, groups, private, packed = map_concurrently(
-        spark, lambda report: {row.doc_id: tuple(row)[1:] for row in report(spark, corpus_dir).collect()}, reports
+        own, lambda report: {row.doc_id: tuple(row)[1:] for row in report(own, corpus_dir).collect()}, reports
     )
     size = len(prose(1, 60).encode())
     assert repeats[402] == (size, size, 1, hashlib.sha256().hexdigest())

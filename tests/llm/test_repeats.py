@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tallybin.llm.repeats import anchored_runs, remove_repeats
 from tallybin.llm.suffix_array import suffix_array
 from tests.llm.corpus import ODD_ROWS, documents, prose, results, same_rows
+from tests.support import as_if_large
 
 
 def brute_force(rows, size):
@@ -26,7 +27,9 @@ def brute_force(rows, size):
 
 
 def check(spark, rows, size, **options):
-    found = results(remove_repeats(documents(spark, rows), size, **options), "doc_id", "removed", "kept")
+    # The operator changes a setting while it runs, so it gets a session that no other test shares.
+    docs = documents(as_if_large(spark), rows)
+    found = results(remove_repeats(docs, size, **options), "doc_id", "removed", "kept")
     assert same_rows(found, brute_force(rows, size))
     return {doc_id: spans for doc_id, spans, _ in found}
 
@@ -72,14 +75,14 @@ def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
     assert (spans[4], spans[5], spans[11]) == ([], [{"start": 0, "end": 201}], [])
 
 
-def test_an_overloaded_anchor_is_split_without_changing_the_result(large_spark):
+def test_an_overloaded_anchor_is_split_without_changing_the_result(spark):
     rng = random.Random(0)
 
     def noise(size):
         return "".join(rng.choices("abé", k=size))
 
     rows = [(number, noise(12) + "a line in every text" + noise(12)) for number in range(300)]
-    check(large_spark, rows + [(300, noise(3000))], 24, anchor_load=100)
+    check(spark, rows + [(300, noise(3000))], 24, anchor_load=100)
 
 
 def test_no_documents_give_no_rows(spark):
