@@ -90,3 +90,5 @@ def start_selected_jobs(request) -> None:
         if "job" in test.fixturenames:
             for runner in _runners(test):
                 request.getfixturevalue(runner).start([test.callspec.params["job"]])
+        elif jobs := getattr(test.cls, "JOBS", None):
+            request.getfixturevalue("runs").start(jobs)

@@ -135,9 +135,7 @@ def test_a_monthly_retrain_sees_no_target_that_was_still_open(planted):
 
 
 class TestModelJobs:
-    @pytest.fixture(autouse=True)
-    def head_start(self, runs):
-        runs.start(MODEL_JOBS)
+    JOBS = MODEL_JOBS
 
     def wape_of_median(self, sql, table: str) -> float:
         median = f"SELECT median(target) FROM {table} WHERE split = 'train'"
