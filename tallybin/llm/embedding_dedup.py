@@ -2,10 +2,14 @@
 
 Each vector goes to its few nearest cells, so that close pairs still meet across a cell's border. Every link is
 an exact cosine; the index can only miss one. Equal vectors are compared once.
+
+One sample supports only so many centroids. Where the corpus needs more, each cell is divided by a k-means of its
+own, level by level, so that cells keep their size and the comparisons grow in step with the corpus.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +22,22 @@ from tallybin.llm.common.pairs import TILE, smallest_connected, tiled
 from tallybin.llm.common.rows import attach
 from tallybin.llm.common.workers import ship_library
 from tallybin.operators.components import connected_components
+from tallybin.operators.joins import lookup
 from tallybin.sources.storage import materialize, materialize_alone
 
 ASSIGNED_AT_ONCE = 1024
+ROWS_PER_CENTROID = 8
+
+# A pair that parts at one level never meets again, so above the last a vector follows this many times as many cells.
+WIDENING = 2
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Centroids are fitted on at most `sample_rows` vectors, with at least eight for each centroid.
+    """A k-means is fitted on a sample of up to `sample_rows` vectors, with at least eight for each centroid.
 
-    Within that limit there are enough cells for about `cell_rows` vectors each. A vector joins `probes` of them.
-    A task compares at most about twice `block_rows` vectors at once, which does not affect the result.
+    There are enough cells for about `cell_rows` vectors each, and a vector joins `probes` of them. A task compares
+    at most about twice `block_rows` vectors at once, which does not affect the result.
     """
 
     sample_rows: int = 65_536
@@ -38,6 +47,18 @@ class CellIndex:
     block_rows: int = 1024
     seed: int = 0
 
+    @property
+    def fan_out(self) -> int:
+        """The most centroids of one k-means."""
+        return max(2, math.ceil(self.sample_rows / ROWS_PER_CENTROID))
+
+    def probes_by_level(self, vectors: int) -> list[int]:
+        """How many cells a vector joins at each of the levels that so many `vectors` need."""
+        upper = 0
+        while self.fan_out ** (upper + 1) * self.cell_rows < vectors * self.probes:
+            upper += 1
+        return [WIDENING * self.probes] * upper + [self.probes]
+
 
 def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: CellIndex = CellIndex()) -> DataFrame:
     """Add `n_links`, `component_id` (the smallest `vec_id` that links lead to) and `kept`, if that is its own.
@@ -49,7 +70,6 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    ship_library(vectors.sparkSession)
     is_usable = F.forall("embedding", lambda x: is_finite(x)) & F.exists("embedding", lambda x: x != 0)
     key = F.when(F.col("vec_id").isNotNull() & is_usable, F.col("embedding"))
 
@@ -57,7 +77,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
         distinct = vectors.groupBy(key.alias("embedding")).agg(
             F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
         )
-        members = _in_cells(materialize(distinct.where(F.col("embedding").isNotNull())), index)
+        members = in_cells(materialize(distinct.where(F.col("embedding").isNotNull())), index)
         tiles = tiled(members.withColumn("cell", F.explode("cells")), F.col("member"), index.block_rows)
         found = tiles.groupBy(*TILE).applyInArrow(
             lambda tile: _links_in_tile(tile, threshold), "member long, node long, root long, links long"
@@ -80,21 +100,92 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
     return grouped.withColumns(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _in_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
-    """Add each vector's `cells` and a number `member`. Stored, so that every tile sees the same of both."""
+def in_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
+    """Add each usable `embedding`'s `cells` and a number `member`. Stored, so that every tile sees the same."""
+    ship_library(distinct.sparkSession)
     count = distinct.count()
+    probes, *below = index.probes_by_level(count)
     drawn = distinct.orderBy(F.xxhash64("embedding", F.lit(index.seed))).limit(index.sample_rows)
     sample = unit_rows(drawn.select("embedding").toArrow()["embedding"]).astype(np.float32)
-    wanted = min(math.ceil(count * index.probes / index.cell_rows), math.ceil(len(sample) / 8))
+    wanted = min(math.ceil(count * index.probes / index.cell_rows), math.ceil(len(sample) / ROWS_PER_CENTROID))
     centroids = distinct.sparkSession.sparkContext.broadcast(spherical_kmeans(sample, wanted, index.iterations))
 
     def cells(embeddings: pa.Array) -> pa.Array:
-        units = unit_rows(embeddings, centroids.value.shape[1]).astype(np.float32)
-        nearest = nearest_cells(units[:, : centroids.value.shape[1]], centroids.value, index.probes)
-        return pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
+        nearest = nearest_cells(_comparable(embeddings, centroids.value), centroids.value, probes)
+        return _as_lists(nearest)
 
-    placed = {"cells": F.arrow_udf(cells, "array<int>")("embedding"), "member": F.monotonically_increasing_id()}
-    return materialize(distinct.withColumns(placed))
+    placed = {"cells": F.arrow_udf(cells, "array<long>")("embedding"), "member": F.monotonically_increasing_id()}
+    members = materialize(distinct.withColumns(placed))
+    for followed in below:
+        members = materialize_alone(distinct.sparkSession, partial(_in_finer_cells, members, index, followed))
+    return members
+
+
+def _in_finer_cells(members: DataFrame, index: CellIndex, probes: int) -> DataFrame:
+    """Divide each cell by its size, and give each member the `probes` nearest among the parts of its `cells`.
+
+    A task holds the sample of one cell, or its centroids and one block of its members. No centroid is broadcast.
+    """
+    rows = members.select("member", "embedding", F.explode("cells").alias("cell"))
+    sizes = rows.groupBy("cell").count().withColumn("blocks", F.ceil(F.col("count") / index.sample_rows))
+    sizes = materialize(sizes)
+    rows = lookup(rows, sizes, "cell", identity="member")
+    rows = rows.withColumn("draw", F.xxhash64("embedding", "cell", F.lit(index.seed)))
+    rows = rows.withColumn("block", F.pmod("draw", "blocks"))
+    parts = rows.where(F.col("block") == 0).groupBy("cell").applyInArrow(
+        lambda sample: _divide(sample, index), "cell long, blocks long, part long, centroid array<float>"
+    )
+    parts = parts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    offers = rows.groupBy("cell", "block").cogroup(parts.groupBy("cell", "block")).applyInArrow(
+        lambda block, own: _nearest_parts(block, own, probes, index), "member long, part long, cosine float"
+    )
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("cosine", "part")), asc=False), 1, probes)
+    return members.drop("cells").join(offers.groupBy("member").agg(nearest["part"].alias("cells")), "member")
+
+
+def _divide(sample: pa.Table, index: CellIndex) -> pa.Table:
+    """The numbered parts of one cell, each with its centroid."""
+    cell, count, blocks = (sample[name][0].as_py() for name in ("cell", "count", "blocks"))
+    units = unit_rows(sample.sort_by("draw")["embedding"][: index.sample_rows]).astype(np.float32)
+    wanted = min(math.ceil(count / WIDENING / index.cell_rows), math.ceil(len(units) / ROWS_PER_CENTROID))
+    return pa.table(
+        {
+            "cell": np.full(wanted, cell),
+            "blocks": np.full(wanted, blocks),
+            "part": cell * index.fan_out + np.arange(wanted),
+            "centroid": _as_lists(spherical_kmeans(units, wanted, index.iterations)),
+        }
+    )
+
+
+def _nearest_parts(block: pa.Table, parts: pa.Table, probes: int, index: CellIndex) -> pa.Table:
+    """For each member in a block of one cell, its nearest `parts`. A cell whose sample came out empty stays whole."""
+    members = block["member"].to_numpy()
+    if not len(block) or not len(parts):
+        whole = block["cell"].to_numpy() * index.fan_out
+        return pa.table({"member": members, "part": whole, "cosine": np.ones(len(block), np.float32)})
+    parts = parts.sort_by("part")
+    centroids = pc.list_flatten(parts["centroid"]).to_numpy().reshape(len(parts), -1)
+    units = _comparable(block["embedding"], centroids)
+    nearest = nearest_cells(units, centroids, probes).T
+    return pa.table(
+        {
+            "member": np.tile(members, len(nearest)),
+            "part": parts["part"].to_numpy()[nearest].ravel(),
+            "cosine": np.concatenate([np.vecdot(units, centroids[chosen]) for chosen in nearest]),
+        }
+    )
+
+
+def _comparable(embeddings: pa.Array | pa.ChunkedArray, centroids: np.ndarray) -> np.ndarray:
+    """Unit rows in the width and precision of the `centroids`."""
+    width = centroids.shape[1]
+    return unit_rows(embeddings, width)[:, :width].astype(np.float32)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+    return rows.cast(pa.list_(rows.type.value_type))
 
 
 def unit_rows(embeddings: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallybin.llm.embedding_dedup import CellIndex, group_similar_vectors
+from tallybin.llm.embedding_dedup import CellIndex, group_similar_vectors, in_cells
 from tallybin.llm.search import quantised_terms, top_k
 from tests.llm.corpus import documents, results, same_rows, smallest_reachable
 from tests.support import tuples
@@ -71,6 +71,32 @@ def test_recall_of_pairs_just_above_the_threshold_and_none_below(spark):
     assert not links[:, 1].any()
 
 
+@pytest.mark.parametrize("sample_rows, levels", [(256, 2), (64, 3)])
+def test_recall_and_link_counts_where_cells_are_divided(large_spark, sample_rows, levels):
+    rng = np.random.default_rng(2)
+    first = random_units(2000, 64, rng)
+    vectors = np.concatenate([first, at_cosine(first, 0.9501, rng)])
+    index = CellIndex(sample_rows=sample_rows, cell_rows=64)
+    assert len(index.probes_by_level(len(vectors))) == levels
+    grouped = group_similar_vectors(documents(large_spark, enumerate(vectors.tolist()), VECTORS), 0.95, index)
+    ids, links, components = np.array(tuples(grouped, "vec_id", "n_links", "component_id")).T
+    assert links.mean() > 0.95 and links.max() == 1
+    assert (components == np.where(links, ids % 2000, ids)).all() and len(ids) == len(vectors)
+
+
+def test_comparisons_per_vector_stay_level_as_the_corpus_outgrows_the_sample(spark):
+    index = CellIndex(sample_rows=256, cell_rows=128)
+
+    def comparisons(count):
+        vectors = random_units(count, 16, np.random.default_rng(count))
+        members = in_cells(documents(spark, enumerate(vectors.tolist()), VECTORS).select("embedding"), index)
+        sizes = np.array(tuples(members.select(F.explode("cells")).groupBy("col").count(), "count"))
+        assert sizes.sum() == count * index.probes
+        return (sizes**2).sum() / count
+
+    assert comparisons(16_000) < 1.5 * comparisons(1000)
+
+
 def test_links_and_groups_equal_brute_force_also_where_cells_are_cut_into_tiles(large_spark):
     rng = np.random.default_rng(1)
     chain = [random_units(1, 8, rng)]
