@@ -72,11 +72,18 @@ def monitoring_inputs(
 ) -> DataFrame:
     """Per live month, what its retrain could learn from and whether its inputs look sound."""
     has_gap = ~is_finite(F.expr(" + ".join(WEEKLY_FEATURES)))
-    trained = features.where(in_split("train")).select(ARTICLE, F.lit(True).alias("was_trained")).distinct()
+    period = F.when(F.col("t") >= calendar.go_live_week, month_of(week_origin("t", calendar))).alias("period")
+    tallies = materialize(
+        features.groupBy(ARTICLE, period).agg(
+            F.count("*").alias("rows"),
+            F.count_if(has_gap).alias("gaps"),
+            F.bool_or(in_split("train")).alias("trains"),
+            F.array([F.count_if(is_known_by(day, calendar)) for day in calendar.retrain_origins]).alias("known"),
+        )
+    )
+    trained = tallies.where("trains").select(ARTICLE, F.lit(True).alias("was_trained")).distinct()
     scored = (
-        features.where(F.col("t") >= calendar.go_live_week)
-        .groupBy(month_of(week_origin("t", calendar)).alias("period"), ARTICLE)
-        .agg(F.count("*").alias("rows"), F.count_if(has_gap).alias("gaps"))
+        tallies.where(F.isnotnull("period"))
         .join(trained, ARTICLE, "left")
         .join(survivors(records), ARTICLE)
         .groupBy("period")
@@ -87,8 +94,8 @@ def monitoring_inputs(
             (F.sum("gaps") / F.sum("rows")).alias("null_feature_share"),
         )
     )
-    known_rows = {day: F.count_if(is_known_by(day, calendar)) for day in calendar.retrain_origins}
-    retrains = summarise(features, "trained_on date, training_rows bigint", known_rows).withColumns(
+    known_rows = {day: F.sum(F.col("known")[place]) for place, day in enumerate(calendar.retrain_origins)}
+    retrains = summarise(tallies, "trained_on date, training_rows bigint", known_rows).withColumns(
         {"period": month_of("trained_on"), "history_through": F.date_sub(F.trunc("trained_on", "week"), 7)}
     )
     posted = usage.groupBy(month_of("week_start").alias("period")).agg(
