@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybin.functions import erp
 from tallybin.functions.columns import at_least
 from tallybin.operators.frames import sum_by
-from tallybin.operators.joins import lookup, with_flag
+from tallybin.operators.joins import lookup, split_by_heat, with_flag
 from tallybin.operators.ordering import quantiles_of_counts, value_counts, with_previous
 from tallybin.operators.warehouse.findings import subjects
 from tallybin.operators.warehouse.resolution import with_article
@@ -74,25 +74,18 @@ def movements(ledger: DataFrame) -> DataFrame:
 def repeated_movements(posted: DataFrame) -> DataFrame:
     """The `movements` that follow an equal one by a day at most, with `previous_txn_id` and `gap_days`.
 
-    Few postings have an equal one nearby. Counting fingerprints per day finds them with narrow shuffles that
-    combine copies early, and only they are sorted and compared in full.
+    Equal movements meet in one window, after one shuffle. Only a movement so frequent that it would crowd a task
+    is sorted in slices instead.
     """
-    day = ["fingerprint", "txn_date"]
-    days_around = Window.partitionBy("fingerprint").orderBy(F.unix_date("txn_date")).rangeBetween(-1, 1)
-    crowded_days = (
-        posted.groupBy(day)
-        .count()
-        .withColumn("nearby", F.sum("count").over(days_around))
-        .where(F.col("nearby") > 1)
-    )
-    suspects = materialize(lookup(posted, crowded_days.select(day), day, "left_semi"))
+    group, wanted = ["fingerprint", *MOVEMENT_KEY], ["txn_id", "txn_date"]
+    ordinary, frequent = split_by_heat(posted, "fingerprint")
+    in_order = Window.partitionBy(*group).orderBy(*POSTING_ORDER)
+    paired = ordinary.withColumn("previous", F.lag(F.struct(*wanted)).over(in_order))
+    if frequent is not None:
+        paired = paired.unionByName(with_previous(frequent, group, POSTING_ORDER, wanted))
     gap_days = F.datediff("txn_date", "previous.txn_date")
-    return (
-        with_previous(suspects, ["fingerprint", *MOVEMENT_KEY], POSTING_ORDER, ["txn_id", "txn_date"])
-        .where(gap_days <= 1)
-        .select(
-            *posted.columns, F.col("previous.txn_id").alias("previous_txn_id"), gap_days.alias("gap_days")
-        )
+    return paired.where(gap_days <= 1).select(
+        *posted.columns, F.col("previous.txn_id").alias("previous_txn_id"), gap_days.alias("gap_days")
     )
 
 

@@ -60,6 +60,15 @@ def with_flag(facts: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return lookup(facts, flagged, members.columns).fillna(False, [name])
 
 
+def split_by_heat(facts: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The facts whose `key` is surely not hot, and the others if there are any."""
+    bucket = f"pmod(xxhash64({key}), {BUCKETS})"
+    if not (hot := _pieces_of_hot_buckets(facts, F.expr(bucket))):
+        return facts, None
+    is_hot = F.expr(f"{bucket} IN ({', '.join(map(str, hot))})")
+    return facts.where(~is_hot), facts.where(is_hot)
+
+
 def _sql_conf(frame: DataFrame):
     """The session's settings as Spark has parsed them, with sizes in bytes and fallbacks applied."""
     return frame.sparkSession._jsparkSession.sessionState().conf()

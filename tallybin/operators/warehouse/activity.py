@@ -28,4 +28,5 @@ def item_activity(ledger: DataFrame, calendar: Calendar, rules: AuditRules) -> D
         F.sum(F.when(erp.is_usage(), F.abs("qty"))).alias("units_used"),
         F.sum(F.when(erp.is_usage() & in_year, F.abs("qty"))).alias("year_used"),
         total(F.abs("qty"), erp.is_type("BACKFLUSH") & in_year).alias("year_backflushed"),
+        total(erp.on_hand_change(), F.col("txn_date") <= calendar.as_of).alias("balance"),
     )

@@ -110,14 +110,14 @@ def correct_postings(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def corrected_stock_changes(corrections: DataFrame, logged: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rows whose `change` adds up, per item and date, to that of the corrected ledger.
+def stock_changes(postings: DataFrame, sign: int = 1) -> DataFrame:
+    """The `change` that each posting makes to its item's stock, or with a `sign` of -1 the one that undoes it."""
+    return postings.select("item_number", "txn_date", (sign * erp.on_hand_change()).alias("change"))
 
-    They are the ledger as posted, the `logged_postings` taken back out, and those put in again corrected.
-    """
 
-    def changes(postings: DataFrame, sign: int) -> DataFrame:
-        return postings.select("item_number", "txn_date", (sign * erp.on_hand_change()).alias("change"))
+def corrected_stock_changes(corrections: DataFrame, logged: DataFrame, posted: DataFrame) -> DataFrame:
+    """Rows whose `change` adds up to that of the corrected ledger.
 
-    corrected = correct_postings(corrections, logged)
-    return changes(ledger, 1).union(changes(logged, -1)).union(changes(corrected, 1))
+    They are the `stock_changes` as `posted`, the `logged_postings` taken back out, and those put in again corrected.
+    """
+    return posted.union(stock_changes(logged, -1)).union(stock_changes(correct_postings(corrections, logged)))

@@ -36,6 +36,12 @@ class PolicyPlan(ForecastPlan):
     def loss_table(self) -> DataFrame:
         return errors.loss_table(errors.standardised_errors(self.residuals))
 
+    @dataset
+    def changes_to_date(self) -> DataFrame:
+        """Here from the per-item pass over the ledger, which the policy makes anyway."""
+        today = F.lit(self.calendar.as_of).alias("txn_date")
+        return self.with_stock_fixes(self.item_activity.select("item_number", today, F.col("balance").alias("change")))
+
     @dataset
     def criticality(self) -> DataFrame:
         return inputs.criticality(self.bills, self.review_log, self.item_activity, self.records)

@@ -53,7 +53,15 @@ class WarehousePlan(Plan):
 
     @dataset
     def stock_changes(self) -> DataFrame:
-        return corrections.corrected_stock_changes(self.corrections, self.logged_postings, self.ledger)
+        return self.with_stock_fixes(corrections.stock_changes(self.ledger))
+
+    def with_stock_fixes(self, posted: DataFrame) -> DataFrame:
+        return corrections.corrected_stock_changes(self.corrections, self.logged_postings, posted)
+
+    @dataset
+    def changes_to_date(self) -> DataFrame:
+        """Stock changes that need only add up to today's stock, so they may come summed."""
+        return self.stock_changes
 
     @dataset
     def corrected_ledger(self) -> DataFrame:
@@ -110,7 +118,7 @@ class WarehousePlan(Plan):
 
     @dataset
     def inventory_position(self) -> DataFrame:
-        inputs = self.gather("item_attributes", "stock_changes", "purchases", "review_log", "records")
+        inputs = self.gather("item_attributes", "changes_to_date", "purchases", "review_log", "records")
         return balances.inventory_position(*inputs, self.calendar.as_of)
 
     @dataset

@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallybin.operators import similarity
+from tallybin.operators import ordering, similarity
+from tallybin.operators.audit import postings
 from tallybin.operators.warehouse import bills
 from tallybin.plans.audit import AuditPlan
 from tallybin.plans.policy import PolicyPlan
@@ -77,6 +78,21 @@ def test_paths_between_two_loops_still_merge(spark, monkeypatch):
     assert max(sizes) < 1000
 
 
+def test_only_a_frequent_movement_is_sorted_in_slices(large_spark, monkeypatch):
+    # A third of the postings are one movement, ten on every second day. The others come in pairs, 0 to 2 days apart.
+    ledger = large_spark.range(9000).selectExpr(
+        "format_string('%05d', id) AS txn_id",
+        "if(id < 3000, 'HOT', string(id div 2)) AS item_number",
+        "DATE '2024-01-01' + int(if(id < 3000, id div 10 * 2, id % 2 * (id div 2 % 3))) AS txn_date",
+        "inline(array(('08:00', 'ISSUE', 1d, '', '', ''))) AS (txn_time, txn_type, qty, job_id, location, user_id)",
+    )
+    sizes = stored_sizes(monkeypatch, ordering)
+    expected = [(f"{number:05}", 0) for number in range(3000) if number % 10]
+    expected += [(f"{number:05}", number // 2 % 3) for number in range(3001, 9000, 2) if number // 2 % 3 < 2]
+    assert tuples(postings.repeated_movements(postings.movements(ledger)), "txn_id", "gap_days") == expected
+    assert sizes == [3000]
+
+
 def test_an_upsert_writes_only_its_rows_and_compaction_expires_old_layers(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id long, qty int", ["id"], max_layers=3)
     table.upsert(spark.range(100).withColumn("qty", F.lit(0)), 0)
@@ -88,7 +104,7 @@ def test_an_upsert_writes_only_its_rows_and_compaction_expires_old_layers(spark,
 
 @pytest.mark.parametrize(
     "kind, dataset, most",
-    [(AuditPlan, "error_register", 4), (PolicyPlan, "reorder_queue", 4), (AuditPlan, "corrected_ledger", 2)],
+    [(AuditPlan, "error_register", 4), (PolicyPlan, "reorder_queue", 3), (AuditPlan, "corrected_ledger", 2)],
 )
 def test_passes_over_the_ledger_without_broadcasts(large_spark, tiny_dir, kind, dataset, most):
     plan, passes = kind(large_spark, tiny_dir), large_spark.sparkContext.accumulator(0)
