@@ -43,6 +43,15 @@ def position(number, when, physical=0.0, **fields):
     return {"item_number": number, "position_date": day(when), "physical": physical} | flags | known | fields
 
 
+def job(order_id, product, released, completed=None, ordered=1, built=0):
+    dates = {"release_date": day(released), "completed_date": completed and day(completed)}
+    return {"order_id": order_id, "product_number": product, "qty_ordered": ordered, "qty_completed": built} | dates
+
+
+def shelf_count(number, when, counted, book=100, program="CYCLE"):
+    return f"{number} {when}", number, day(when), book, counted, None, program
+
+
 def fix(kind, txn_id, when, detail=None):
     return {"correction": CORRECTION_TEXTS[kind], "txn_id": txn_id, "detail": detail, "corrected_date": day(when)}
 

@@ -3,7 +3,7 @@
 from pytest import approx
 
 from tallybin.operators.audit import postings
-from tests.plant import Plant, finding, item, line, merge, posting
+from tests.plant import Plant, finding, item, line, merge, posting, shelf_count
 from tests.support import day, frame, staged, tuples
 
 
@@ -274,7 +274,7 @@ def test_the_posting_scorecard_before_and_after_the_cleanup(spark):
             *(posting("A", when, "ADJUST", -1, reason_code=reason) for when, reason in reasons.items()),
             *(posting("A", when, "ISSUE", 1, user_id=user) for when, user in users.items()),
         ],
-        cycle_counts=[(each + when, each, day(when), 100, counted, None, "CYCLE") for each, when, counted in counts],
+        cycle_counts=[shelf_count(*each) for each in counts],
         review_log=[
             merge("COPY", "MAIN"),
             merge("ALIKE", "OTHER") | {"verdict": "REJECT"},
