@@ -201,9 +201,9 @@ class Tuning:
     """The random search over model settings: trials per kind, and (low, high) for each Spark ML parameter.
 
     The default searches among small ensembles; `THOROUGH_TUNING` has those of production size. `standing` is what
-    is refitted each month where no search has stored other settings. With `start_from_rate`, a model learns what
-    to add to last year's rate. Training rows are dealt to tasks of about `rows_per_task`, whatever the cluster,
-    because trees draw their samples per task.
+    is refitted each month where no search has stored other settings, and `ablation` is the boosted model that
+    compares the tiers of cleaning. With `start_from_rate`, a model learns what to add to last year's rate. Training
+    rows are dealt to tasks of about `rows_per_task`, whatever the cluster, because trees draw their samples per task.
     """
 
     trials: int = 12
@@ -218,6 +218,7 @@ class Tuning:
     standing: Mapping = field(
         default_factory=lambda: {"kind": "forest", "params": {"numTrees": 150, "maxDepth": 8, "minInstancesPerNode": 4}}
     )
+    ablation: Mapping[str, float] = field(default_factory=lambda: {"maxIter": 50, "maxDepth": 4, "stepSize": 0.2})
     ridge: Mapping[str, tuple] = field(default_factory=lambda: {"regParam": (1e-6, 1e-1)})
     forest: Mapping[str, tuple] = field(
         default_factory=lambda: {
@@ -239,6 +240,14 @@ class Tuning:
 
 
 THOROUGH_TUNING = Tuning(
+    ablation={
+        "maxIter": 450,
+        "maxDepth": 6,
+        "stepSize": 0.05,
+        "subsamplingRate": 0.85,
+        "featureSubsetStrategy": 0.8,
+        "minInstancesPerNode": 3,
+    },
     forest={"numTrees": (150, 400), "maxDepth": (5, 16), "minInstancesPerNode": (1, 8)},
     boosted={
         "maxIter": (250, 600),
