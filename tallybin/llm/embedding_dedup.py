@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import is_finite, or_else
@@ -71,13 +71,13 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
     is_usable = F.forall("embedding", lambda x: is_finite(x)) & F.exists("embedding", lambda x: x != 0)
-    key = F.when(F.col("vec_id").isNotNull() & is_usable, F.col("embedding"))
+    takes_part = F.col("vec_id").isNotNull() & is_usable
 
     def groups() -> DataFrame:
-        distinct = vectors.groupBy(key.alias("embedding")).agg(
+        distinct = vectors.where(takes_part).groupBy("embedding").agg(
             F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
         )
-        members = in_cells(materialize(distinct.where(F.col("embedding").isNotNull())), index)
+        members = in_cells(materialize(distinct), index)
         tiles = tiled(members.withColumn("cell", F.explode("cells")), F.col("member"), index.block_rows)
         found = tiles.groupBy(*TILE).applyInArrow(
             lambda tile: _links_in_tile(tile, threshold), "member long, node long, root long, links long"
@@ -86,20 +86,27 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
         links = found.groupBy("member").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("node", "root"))
         return (
-            members.join(links, "member", "left")
+            members.withColumn("digest", _digest())
+            .join(links, "member", "left")
             .join(components, "node", "left")
             .select(
-                "embedding",
+                "digest",
                 (or_else("links", 0) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "node").alias("component_id"),
             )
         )
 
+    key = F.when(takes_part, _digest())
     grouped = attach(vectors, key, materialize_alone(vectors.sparkSession, groups), spread_by="vec_id")
     alone = {"n_links": or_else("n_links", 0), "component_id": F.coalesce("component_id", "vec_id")}
     return grouped.withColumns(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _digest() -> Column:
+    """128 bits that stand for the `embedding` in joins, where they are far cheaper to move and to sort."""
+    return F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(seed), "embedding")) for seed in (0, 1)])
+
+
 def in_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
     """Add each usable `embedding`'s `cells` and a number `member`. Stored, so that every tile sees the same."""
     ship_library(distinct.sparkSession)

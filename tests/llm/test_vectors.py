@@ -118,6 +118,11 @@ def test_links_and_groups_equal_brute_force_also_where_cells_are_cut_into_tiles(
     assert same_rows(results(grouped, "vec_id", "n_links", "component_id", "kept"), expected)
 
 
+def test_copies_that_differ_in_the_sign_of_a_zero_share_a_group(spark):
+    grouped = group_similar_vectors(documents(spark, [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [0.0, 1.0])], VECTORS))
+    assert tuples(grouped, "vec_id", "n_links", "component_id") == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_a_usable_vector(spark, rows):
     assert results(group_similar_vectors(documents(spark, rows, VECTORS)), "kept") == [(True,)] * len(rows)
