@@ -5,7 +5,6 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -25,7 +24,7 @@ from tallybin.jobs import (
     warehouse,
 )
 from tallybin.session import start_session
-from tallybin.settings import DEFAULTS, THOROUGH_TUNING
+from tallybin.settings import DEFAULTS
 
 MODULES = (
     loading,
@@ -79,7 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", nargs="?", help="the job to run; leave out to list them")
     parser.add_argument("--data", metavar="DIR", help="folder that holds <table>.parquet for each source")
     parser.add_argument("--settings", metavar="FILE", type=Path, help="JSON file of changed settings")
-    parser.add_argument("--thorough", action="store_true", help="search model settings at full size")
     parser.add_argument("--result", metavar="DIR", help="new folder for the result, instead of a preview")
     parser.add_argument(
         "--conf",
@@ -115,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} does not take {flag}")
         if name not in options and name in parameters and parameters[name].default is inspect.Parameter.empty:
             parser.error(f"{args.job} needs {flag}")
-    settings = replace(DEFAULTS, tuning=THOROUGH_TUNING) if args.thorough else DEFAULTS
+    settings = DEFAULTS
     if args.settings:
         try:
             settings = settings.updated(json.loads(args.settings.read_text(encoding="utf-8")))

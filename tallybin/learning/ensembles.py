@@ -1,0 +1,251 @@
+"""Forests and boosted trees with hundreds of members, fitted in two passes over the rows.
+
+Spark ML scans all rows once per level of every boosting round, thousands of times for one such model. Here the
+rows are dealt at random into shards of bounded size, and the trees are dealt evenly over the shards. First each
+tree finds its splits on its own shard. Then every shard is sent through every tree, and each leaf takes its value
+from all the rows that reach it. Neither a task's memory nor the model grows with the table.
+
+The settings have the names of Spark ML's parameters.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallybin.functions.arrays import in_order
+from tallybin.learning.splits import NODE, BinnedBlock, leaves
+from tallybin.sources.shipping import ship_library
+from tallybin.sources.storage import scratch_folder, write_partitioned
+
+TREES_PER_TASK = 25
+
+# One array for each tree: its nodes, or the totals of its leaves.
+PER_TREE = "tree long, content binary"
+
+
+class Shards(NamedTuple):
+    """`blocks` has a row for each `shard` below `count`, with the `labels` and the `inputs` of its rows."""
+
+    blocks: DataFrame
+    count: int
+
+
+def deal(rows: DataFrame, key: Sequence[str], rows_per_shard: int) -> Shards:
+    """Store the `label` and `inputs` of all rows in shards, by a hash of their unique `key` and in its order."""
+    count = math.ceil(rows.count() / rows_per_shard)
+    blocks = (
+        rows.groupBy(F.pmod(F.xxhash64(*key), max(count, 1)).alias("shard"))
+        .agg(in_order(*key, "label", "inputs").alias("rows"))
+        .select(F.col("rows.label").alias("labels"), F.flatten("rows.inputs").alias("inputs"), "shard")
+    )
+    return Shards(write_partitioned(blocks, scratch_folder(rows.sparkSession), "shards", "shard"), count)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Ensemble(ABC):
+    """Each tree draws `subsamplingRate` of its shard's rows and `featureSubsetStrategy` of the features."""
+
+    seed: int
+    maxDepth: int = 5
+    minInstancesPerNode: int = 1
+    subsamplingRate: float = 1.0
+    featureSubsetStrategy: float = 1.0
+
+    def fit(self, shards: Shards) -> "TreeModel":
+        """The same rows give the same model, however they were partitioned and whichever tasks were retried."""
+        ship_library(shards.blocks.sparkSession)
+        return TreeModel(self._with_values(self._find_splits(shards), shards.blocks))
+
+    @abstractmethod
+    def _find_splits(self, shards: Shards) -> list[np.ndarray]:
+        """The trees, without values."""
+
+    @abstractmethod
+    def _step(self, reached: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """A tree's values by one shard's rows. `targets` are left as what the next tree has to learn."""
+
+    def _grow(self, number: int, block: BinnedBlock, targets: np.ndarray) -> np.ndarray:
+        chance = np.random.default_rng([self.seed, number])
+        size, width = block.bins.shape
+        draws = chance.random(size)
+        rows = np.flatnonzero(draws <= max(self.subsamplingRate, draws.min()))
+        features = chance.permutation(width)[: math.ceil(self.featureSubsetStrategy * width)]
+        return block.grow(targets, rows, features, self.maxDepth, self.minInstancesPerNode)
+
+    def _apply(self, tree: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Send a shard through a tree. Per node: the rows that end there, and their value times their number."""
+        reached = leaves(tree, inputs)
+        sizes = np.bincount(reached, minlength=len(tree))
+        return np.concatenate([sizes, sizes * self._step(reached, sizes, targets)])
+
+    def _with_values(self, trees: list[np.ndarray], blocks: DataFrame) -> list[np.ndarray]:
+        """Give each leaf the mean of its values in all shards, weighted by their rows in it."""
+        shared = blocks.sparkSession.sparkContext.broadcast(trees)
+
+        def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _summed(
+                (number, self._apply(tree, inputs, targets))
+                for _, inputs, targets in _unpacked(batches)
+                for number, tree in enumerate(shared.value)
+            )
+
+        def of_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _summed(_arrays(batches, np.float64))
+
+        totals = blocks.mapInArrow(of_task, PER_TREE).repartition("tree").mapInArrow(of_all, PER_TREE)
+        for tree, total in zip(trees, _fetched(totals, np.float64), strict=True):
+            sizes, weighted = total.reshape(2, -1)
+            tree["value"] = weighted / np.maximum(sizes, 1)
+        shared.destroy()
+        return trees
+
+
+@dataclass(frozen=True, kw_only=True)
+class Forest(Ensemble):
+    """The mean of `numTrees` trees, all grown side by side. Each draws as many rows as a bootstrap would hit."""
+
+    numTrees: int = 20
+    subsamplingRate: float = 0.632
+
+    def _find_splits(self, shards: Shards) -> list[np.ndarray]:
+        tasks = min(self.numTrees, shards.count * math.ceil(self.numTrees / TREES_PER_TASK / shards.count))
+
+        def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, inputs, labels in _unpacked(batches):
+                block = BinnedBlock(inputs)
+                for number in range(row["task"].as_py(), self.numTrees, tasks):
+                    yield _batch(number, self._grow(number, block, labels))
+
+        own_tasks = F.explode(F.sequence(F.col("shard").cast("int"), F.lit(tasks - 1), F.lit(shards.count)))
+        dealt = shards.blocks.where(F.col("shard") < tasks).withColumn("task", own_tasks)
+        return _fetched(dealt.repartitionById(tasks, "task").mapInArrow(grow, PER_TREE), NODE)
+
+    def _step(self, reached: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return np.bincount(reached, targets, len(sizes)) / np.maximum(sizes, 1)
+
+    def _with_values(self, trees: list[np.ndarray], blocks: DataFrame) -> list[np.ndarray]:
+        for tree in super()._with_values(trees, blocks):
+            tree["value"] /= len(trees)
+        return trees
+
+
+@dataclass(frozen=True, kw_only=True)
+class Boosted(Ensemble):
+    """The mean label, and `maxIter` trees that each add `stepSize` of the error left; `regLambda` damps small leaves.
+
+    The rounds pass from shard to shard like a relay, so that the splits come from ever new rows.
+    """
+
+    maxIter: int = 20
+    stepSize: float = 1.0
+    regLambda: float = 0.0
+
+    def _find_splits(self, shards: Shards) -> list[np.ndarray]:
+        trees = [np.array([(0, np.inf, 0, 0)], NODE)]
+        for shard, rounds in groupby(range(self.maxIter), lambda number: number * shards.count // self.maxIter):
+            trees += self._leg(shards.blocks.where(F.col("shard") == shard), list(rounds), trees)
+        return trees
+
+    def _leg(self, shard: DataFrame, rounds: list[int], earlier: list[np.ndarray]) -> list[np.ndarray]:
+        def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, inputs, errors in _unpacked(batches):
+                block = BinnedBlock(inputs)
+                for tree in earlier:
+                    self._apply(tree, inputs, errors)
+                for number in rounds:
+                    tree = self._grow(number, block, errors)
+                    self._apply(tree, inputs, errors)
+                    yield _batch(number, tree)
+
+        return _fetched(shard.mapInArrow(grow, PER_TREE), NODE)
+
+    def _step(self, reached: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        sums, is_constant = np.bincount(reached, targets, len(sizes)), len(sizes) == 1
+        values = sums / sizes if is_constant else self.stepSize * sums / np.maximum(sizes + self.regLambda, 1)
+        targets -= values[reached]
+        return values
+
+
+class TreeModel(Transformer, MLReadable, MLWritable):
+    """A pipeline stage that adds `prediction`: the sum of the trees' values for the array `inputs`.
+
+    The trees are broadcast. Each has at most two nodes of 14 bytes for every row that it drew from one shard.
+    """
+
+    def __init__(self, trees: list[np.ndarray]):
+        super().__init__()
+        self.trees = trees
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        ship_library(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self.trees)
+
+        def predict(batch: pa.Array) -> pa.Array:
+            inputs, total = _by_feature(batch.flatten(), len(batch)), np.zeros(len(batch))
+            for tree in shared.value:
+                total += tree["value"][leaves(tree, inputs)]
+            return pa.array(total)
+
+        return rows.withColumn("prediction", F.arrow_udf(predict, "double")("inputs"))
+
+    def write(self) -> DefaultParamsWriter:
+        return _TreeWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _TreeReader()
+
+
+class _TreeWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        trees = pa.Table.from_batches([_batch(number, tree) for number, tree in enumerate(self.instance.trees)])
+        self.sparkSession.createDataFrame(trees).write.parquet(f"{path}/trees")
+
+
+class _TreeReader(MLReader):
+    def load(self, path: str) -> TreeModel:
+        return TreeModel(_fetched(self.sparkSession.read.schema(PER_TREE).parquet(f"{path}/trees"), NODE))
+
+
+def _by_feature(cells: pa.Array, rows: int) -> np.ndarray:
+    return np.ascontiguousarray(cells.to_numpy().reshape(rows, len(cells) // max(rows, 1)).T)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
+    """Each shard's row, its inputs, and a copy of its labels."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            labels = row["labels"].values.to_numpy().copy()
+            yield row, _by_feature(row["inputs"].values, len(labels)), labels
+
+
+def _batch(number: int, content: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"tree": [number], "content": [content.tobytes()]})
+
+
+def _arrays(batches: Iterable[pa.RecordBatch], dtype) -> Iterator[tuple[int, np.ndarray]]:
+    return ((row["tree"], np.frombuffer(row["content"], dtype)) for batch in batches for row in batch.to_pylist())
+
+
+def _summed(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(float)
+    for number, content in arrays:
+        totals[number] += content
+    return (_batch(number, total) for number, total in totals.items())
+
+
+def _fetched(per_tree: DataFrame, dtype) -> list[np.ndarray]:
+    arrays = dict(_arrays(per_tree.toArrow().to_batches(), dtype))
+    return [arrays[number].copy() for number in sorted(arrays)]

@@ -2,16 +2,17 @@
 
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import is_finite
+from tallybin.learning.ensembles import Boosted, Ensemble, Forest, deal
 from tallybin.operators.forecast.accuracy import wape
 from tallybin.operators.ordering import quantiles
 from tallybin.settings import Tuning
@@ -25,25 +26,20 @@ ROW_KEY = (ARTICLE, "t")
 FORECAST_DECIMALS = 6
 SCORE_DECIMALS = 9
 
-# Every running task of every concurrent fit holds this much in node statistics. Less means more passes.
-TREE_RESOURCES = {"maxMemoryInMB": 64}
-
 TOO_LITTLE_HISTORY = "the history is too short: there are no rows to fit a model to"
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of model with values for its Spark ML parameters."""
+    """A kind of model with values for its parameters."""
 
     kind: str
     params: Mapping[str, float]
 
-    def estimator(self, seed: int) -> Estimator:
+    def estimator(self, seed: int) -> LinearRegression | Ensemble:
         if self.kind == "ridge":
             return LinearRegression(elasticNetParam=0.0, standardization=True, solver="normal", **self.params)
-        trees = {"forest": RandomForestRegressor, "boosted": GBTRegressor}[self.kind]
-        feature_share = str(self.params.get("featureSubsetStrategy", "all"))
-        return trees(**{**TREE_RESOURCES, **self.params, "featureSubsetStrategy": feature_share, "seed": seed})
+        return {"forest": Forest, "boosted": Boosted}[self.kind](seed=seed, **self.params)
 
 
 def draw_candidates(kind: str, tuning: Tuning) -> list[Candidate]:
@@ -86,16 +82,18 @@ class TrainingTable:
             f"{name}_input": f"if(abs({name}) < double('inf'), double({name}), {float(fill)!r}d)"
             for name, fill in fills.items()
         }
-        self._encoder = [_adding(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
+        self._encoder = _adding(inputs | {"inputs": f"cast(array({', '.join(inputs.values())}) AS array<float>)"})
+        self._assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         guess = first_guess.format_map(dict(zip(fills, inputs))) if tuning.start_from_rate else "0"
         self._start = f"log1p(greatest({guess}, 0))"
         labelled = rows.where(F.isnotnull("target"))
         if not (size := labelled.count()):
             raise ValueError(TOO_LITTLE_HISTORY)
+        label = F.expr(f"log1p(target) - {self._start} AS label")
         self._encoded = checkpoint(
-            PipelineModel(self._encoder)
+            PipelineModel([self._encoder, self._assembler])
             .transform(labelled)
-            .select(*ROW_KEY, "h", "split", "target", "features", F.expr(f"log1p(target) - {self._start} AS label"))
+            .select(*ROW_KEY, "h", "split", "target", "features", "inputs", label)
             .repartition(math.ceil(size / tuning.rows_per_task), *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
         )
@@ -112,11 +110,25 @@ class TrainingTable:
 
     def fit(self, candidate: Candidate, where: Column, ceiling: float = math.inf) -> PipelineModel:
         """A model of the rows that meet `where`. It adds `log_forecast`, and `model_forecast` in units."""
-        regressor = candidate.estimator(self.tuning.seed).fit(self._encoded.where(where))
+        return self.fitter(where, ceiling)(candidate)
+
+    def fitter(self, where: Column, ceiling: float = math.inf) -> Callable[[Candidate], PipelineModel]:
+        """`fit` for any number of candidates, which share one shuffle of the rows."""
+        rows = self._encoded.where(where)
+        shards = deal(rows, ROW_KEY, self.tuning.rows_per_task)
+        if not shards.count:
+            raise ValueError(TOO_LITTLE_HISTORY)
         in_logs = f"{self._start} + prediction"
         in_units = f"least(greatest(round(expm1({in_logs}), {FORECAST_DECIMALS}), 0d), double('{ceiling}'))"
-        decoder = _adding({"log_forecast": in_logs, "model_forecast": in_units})
-        return PipelineModel([*self._encoder, regressor, decoder])
+
+        def fit(candidate: Candidate) -> PipelineModel:
+            estimator = candidate.estimator(self.tuning.seed)
+            is_trees = isinstance(estimator, Ensemble)
+            stages = [estimator.fit(shards)] if is_trees else [self._assembler, estimator.fit(rows)]
+            decoder = _adding({"log_forecast": in_logs, "model_forecast": in_units})
+            return PipelineModel([self._encoder, *stages, decoder])
+
+        return fit
 
     def score(self, model: PipelineModel, where: Column) -> float | None:
         """The model's WAPE on the rows that meet `where`; None if their targets sum to 0."""

@@ -41,15 +41,16 @@ class Selection:
     def __init__(self, table: TrainingTable):
         self.table, self.spark = table, table.rows.sparkSession
         self.ceiling = table.ceiling(before_test())
+        fit = table.fitter(in_split("train"), self.ceiling)
+
+        def attempt(candidate: Candidate) -> Trial:
+            return Trial(candidate, table.score(fit(candidate), in_split("validation")))
+
         candidates = [candidate for kind in KINDS for candidate in draw_candidates(kind, table.tuning)]
-        trials = sorted(map_concurrently(self.spark, self._try, candidates), key=lambda trial: trial.loss)
+        trials = sorted(map_concurrently(self.spark, attempt, candidates), key=lambda trial: trial.loss)
         self.best = {kind: next(trial for trial in trials if trial.candidate.kind == kind) for kind in KINDS}
         self.winner = choose_winner(self.best, table.tuning.boosted_margin)
 
-    def _try(self, candidate: Candidate) -> Trial:
-        model = self.table.fit(candidate, in_split("train"), self.ceiling)
-        return Trial(candidate, self.table.score(model, in_split("validation")))
-
     def refit(self, kind: str) -> PipelineModel:
         """The best candidate of a kind, fitted to the train and validation rows together."""
         return self.table.fit(self.best[kind].candidate, before_test(), self.ceiling)

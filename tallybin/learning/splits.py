@@ -1,0 +1,102 @@
+"""What a task does for one regression tree: find its splits on a block of rows, and send rows to its leaves.
+
+Inputs are float32 arrays with a line per feature and a column per row.
+"""
+
+import numpy as np
+
+# A tree is an array of nodes, level by level. A row goes to `left`, or to the node after it if its `feature`
+# exceeds `threshold`. A leaf points to itself.
+NODE = np.dtype([("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("value", "<f4")])
+
+BINS = 32
+
+# Bins are narrowest at both ends, because the few busiest articles carry most of the usage.
+EDGE_QUANTILES = (1 - np.cos(np.linspace(0, np.pi, BINS)[1:-1])) / 2
+
+# A smaller fall in the squared error is rounding noise.
+MIN_GAIN = 1e-6
+
+_RUNNING_TOTAL = np.triu(np.ones((BINS, BINS), np.float32))
+
+
+class BinnedBlock:
+    """A block of rows, binned once for all the trees that grow on it. `bins` has a line per row."""
+
+    def __init__(self, inputs: np.ndarray):
+        self.edges = np.stack([_upper_edges(line) for line in inputs])
+        self.bins = np.stack(list(map(np.searchsorted, self.edges, inputs)), axis=1).astype(np.int16)
+
+    def grow(self, labels: np.ndarray, rows: np.ndarray, features: np.ndarray, depth: int, min_leaf: int) -> np.ndarray:
+        """The least-squares tree of the given `rows` and `features`. Its values are left 0."""
+        width, room = len(features), min(2 * len(rows), 2 ** (depth + 1))
+        codes = self.bins.take(rows, axis=0).take(features, axis=1) + BINS * np.arange(width, dtype=np.int16)
+        labels = labels[rows] - labels.mean()
+        cuts, left = np.full(room, BINS - 1), np.arange(room)
+        at, row_start = np.zeros(len(rows), np.intp), width * np.arange(len(rows))
+        nodes, tallies, used = np.array([0]), _tallies(codes, labels, at, 1), 1
+        for level in range(1, depth + 1):
+            cut, gains = _best_cuts(*tallies, min_leaf)
+            split = np.flatnonzero(gains > MIN_GAIN)
+            children = used + 2 * np.arange(len(split))
+            cuts[nodes[split]], left[nodes[split]] = cut[split], children
+            used += 2 * len(split)
+            if level == depth or not len(split):
+                break
+            at = left[at] + (codes.ravel()[row_start + (cuts[:used] // BINS)[at]] > cuts[at])
+
+            # Only the smaller child is tallied. The other has what is then left of its parent.
+            is_left_larger = 2 * tallies[0, split, cut[split]] > tallies[0, split, -1]
+            nodes = np.concatenate([children + is_left_larger, children + ~is_left_larger])
+            slot = np.full(used, -1)
+            slot[nodes[: len(split)]] = np.arange(len(split))
+            inside = np.flatnonzero((slot >= 0)[at])
+            smaller = _tallies(codes.take(inside, axis=0), labels[inside], slot[at[inside]], len(split))
+            tallies = np.concatenate([smaller, tallies.take(split, axis=1) - smaller], axis=1)
+            divisible = np.flatnonzero(tallies[0, :, -1] >= 2 * min_leaf)
+            nodes, tallies = nodes[divisible], tallies.take(divisible, axis=1)
+
+        tree = np.zeros(used, NODE)
+        tree["feature"], tree["left"] = features[cuts[:used] // BINS], left[:used]
+        tree["threshold"] = self.edges[tree["feature"], cuts[:used] % BINS]
+        return tree
+
+
+def _upper_edges(values: np.ndarray) -> np.ndarray:
+    """The largest value of each bin; the last is open. The smallest value, often 0, has a bin of its own."""
+    edges = np.unique(values)[:-1]
+    if len(edges) >= BINS:
+        edges = np.union1d(edges[:1], np.quantile(values[values > edges[0]], EDGE_QUANTILES, method="lower"))
+    return np.pad(edges, (0, BINS - len(edges)), constant_values=np.inf)
+
+
+def _tallies(codes: np.ndarray, labels: np.ndarray, slot: np.ndarray, slots: int) -> np.ndarray:
+    """The number of rows, and the sum of their labels, for each slot up to each bin of each feature."""
+    cells = codes.shape[1] * BINS
+    keys, tallies = (codes + cells * slot[:, None]).ravel(), np.empty((2, slots * cells), np.float32)
+    tallies[0] = np.bincount(keys, None, slots * cells)
+    tallies[1] = np.bincount(keys, np.repeat(labels, codes.shape[1]), slots * cells)
+    return (tallies.reshape(-1, codes.shape[1], BINS) @ _RUNNING_TOTAL).reshape(2, slots, cells)
+
+
+def _best_cuts(counts: np.ndarray, sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the feature and last bin to go left, as one code, and the fall in squared error."""
+    size = counts[:, -1:]
+    balance = counts * (size - counts)
+    gains = (sums - counts * (sums[:, -1:] / size)) ** 2
+    gains *= balance >= np.where(size >= 2 * min_leaf, np.maximum(min_leaf * (size - min_leaf), 1), np.inf)
+    gains /= np.maximum(balance, 1, out=balance)
+    cut = gains.argmax(axis=1)
+    return cut, gains[np.arange(len(cut)), cut] * size[:, 0]
+
+
+def leaves(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The node that each row ends in."""
+    size = inputs.shape[1]
+    line_start, left = tree["feature"].astype(np.intp) * size, tree["left"].astype(np.intp)
+    threshold, cells, rows = tree["threshold"].copy(), inputs.ravel(), np.arange(size)
+    node, reached = np.zeros(size, np.intp), 1
+    while reached < len(tree):
+        node = left[node] + (cells[line_start[node] + rows] > threshold[node])
+        reached = left[:reached].max() + 2
+    return node

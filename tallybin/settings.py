@@ -198,12 +198,12 @@ class CostAssumptions:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The random search over model settings: trials per kind, and (low, high) for each Spark ML parameter.
+    """The random search over model settings: trials per kind, and (low, high) for each parameter.
 
-    The default searches among small ensembles; `THOROUGH_TUNING` has those of production size. `standing` is what
-    is refitted each month where no search has stored other settings, and `ablation` is the boosted model that
-    compares the tiers of cleaning. With `start_from_rate`, a model learns what to add to last year's rate. Training
-    rows are dealt to tasks of about `rows_per_task`, whatever the cluster, because trees draw their samples per task.
+    `standing` is what is refitted each month where no search has stored other settings, and `ablation` is the
+    boosted model that compares the tiers of cleaning. With `start_from_rate`, a model learns what to add to last
+    year's rate. Training rows are dealt to shards of about `rows_per_task`, whatever the cluster. A tree finds its
+    splits on one shard, and takes its values from all.
     """
 
     trials: int = 12
@@ -218,48 +218,34 @@ class Tuning:
     standing: Mapping = field(
         default_factory=lambda: {"kind": "forest", "params": {"numTrees": 150, "maxDepth": 8, "minInstancesPerNode": 4}}
     )
-    ablation: Mapping[str, float] = field(default_factory=lambda: {"maxIter": 50, "maxDepth": 4, "stepSize": 0.2})
-    ridge: Mapping[str, tuple] = field(default_factory=lambda: {"regParam": (1e-6, 1e-1)})
-    forest: Mapping[str, tuple] = field(
+    ablation: Mapping[str, float] = field(
         default_factory=lambda: {
-            "numTrees": (16, 24),
-            "maxDepth": (6, 8),
-            "featureSubsetStrategy": (0.3, 0.5),
-            "minInstancesPerNode": (1, 8),
+            "maxIter": 450,
+            "maxDepth": 6,
+            "stepSize": 0.05,
+            "subsamplingRate": 0.85,
+            "featureSubsetStrategy": 0.8,
+            "minInstancesPerNode": 3,
+            "regLambda": 1.0,
         }
     )
+    ridge: Mapping[str, tuple] = field(default_factory=lambda: {"regParam": (1e-6, 1e-1)})
+    forest: Mapping[str, tuple] = field(
+        default_factory=lambda: {"numTrees": (150, 400), "maxDepth": (5, 16), "minInstancesPerNode": (1, 8)}
+    )
     boosted: Mapping[str, tuple] = field(
         default_factory=lambda: {
-            "maxIter": (7, 10),
-            "maxDepth": (3, 4),
-            "stepSize": (0.15, 0.3),
-            "featureSubsetStrategy": (0.4, 0.7),
+            "maxIter": (250, 600),
+            "maxDepth": (3, 8),
+            "stepSize": (0.02, 0.15),
+            "subsamplingRate": (0.7, 1.0),
+            "featureSubsetStrategy": (0.6, 1.0),
             "minInstancesPerNode": (1, 8),
+            "regLambda": (0.5, 4.0),
         }
     )
 
 
-THOROUGH_TUNING = Tuning(
-    ablation={
-        "maxIter": 450,
-        "maxDepth": 6,
-        "stepSize": 0.05,
-        "subsamplingRate": 0.85,
-        "featureSubsetStrategy": 0.8,
-        "minInstancesPerNode": 3,
-    },
-    forest={"numTrees": (150, 400), "maxDepth": (5, 16), "minInstancesPerNode": (1, 8)},
-    boosted={
-        "maxIter": (250, 600),
-        "maxDepth": (3, 8),
-        "stepSize": (0.02, 0.15),
-        "subsamplingRate": (0.7, 1.0),
-        "featureSubsetStrategy": (0.6, 1.0),
-        "minInstancesPerNode": (1, 8),
-    },
-)
-
-
 @dataclass(frozen=True)
 class Settings:
     calendar: Calendar = field(default_factory=Calendar)

@@ -21,10 +21,15 @@ from tallybin.sources.schemas import SCHEMAS
 JOBS = all_jobs()
 
 # Few trials and small models, so that the model jobs finish quickly.
-SMALL_FOREST = {"kind": "forest", "params": {"numTrees": 10, "maxDepth": 5}}
-QUICK = DEFAULTS.updated(
-    {"tuning": {"trials": 2, "monthly_trials": 2, "background_rows": 16, "standing": SMALL_FOREST}}
-)
+SMALL_MODELS = {
+    "trials": 2,
+    "monthly_trials": 2,
+    "background_rows": 16,
+    "standing": {"kind": "forest", "params": {"numTrees": 10, "maxDepth": 5}},
+    "forest": {**DEFAULTS.tuning.forest, "numTrees": (16, 24), "maxDepth": (6, 8)},
+    "boosted": {**DEFAULTS.tuning.boosted, "maxIter": (20, 30), "stepSize": (0.15, 0.3)},
+}
+QUICK = DEFAULTS.updated({"tuning": SMALL_MODELS})
 
 
 def day(text: str) -> date:

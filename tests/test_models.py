@@ -16,7 +16,7 @@ from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candi
 from tallybin.learning.retraining import monthly_retrains, walk_forward
 from tallybin.learning.selection import Selection, Trial, choose_winner
 from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split
-from tallybin.settings import DEFAULTS, THOROUGH_TUNING, Tuning
+from tallybin.settings import DEFAULTS, Tuning
 from tallybin.sources.schedule_json import read_schedule, write_schedule
 from tallybin.terms import ARTICLE
 from tests.support import SqlTables, assert_same_rows, day, frame, tuples
@@ -80,11 +80,11 @@ def test_boosted_trees_win_a_near_tie(boosted, winner):
 
 
 @pytest.mark.parametrize("kind", KINDS)
-def test_the_thorough_search_draws_valid_settings_within_its_ranges(spark, kind):
-    for candidate in draw_candidates(kind, THOROUGH_TUNING):
+def test_the_default_search_draws_valid_settings_within_its_ranges(spark, kind):
+    for candidate in draw_candidates(kind, DEFAULTS.tuning):
         assert all(
             low <= candidate.params[name] <= high
-            for name, (low, high) in getattr(THOROUGH_TUNING, kind).items()
+            for name, (low, high) in getattr(DEFAULTS.tuning, kind).items()
         )
         candidate.estimator(seed=1)
 
