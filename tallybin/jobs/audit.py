@@ -140,6 +140,7 @@ def constraint_tests(
     return checks.check_constraints(constraints, plan.table)
 
 
+@storage.releases_scratch
 def balance_reliability(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

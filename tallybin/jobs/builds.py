@@ -107,6 +107,7 @@ class RefreshPlan(AuditPlan, MonitoringPlan):
     """Every dataset that a refresh stores."""
 
 
+@storage.releases_scratch
 def refresh(
     spark: SparkSession,
     data_dir: str,

@@ -70,6 +70,7 @@ def operational_impact(spark: SparkSession, data_dir: str, settings: Settings =
     return CostPlan(spark, data_dir, settings).operational_impact
 
 
+@storage.releases_scratch
 def cost_of_errors(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -79,7 +80,7 @@ def cost_of_errors(
     plan.keep("item_costs", "parameter_recommendations", "lead_time_stats", "redundant_purchases")
     plan.keep("item_cost_causes")
     plan.keep(*BREAKDOWNS)
-    plan.keep("cost_of_errors")
+    plan.publish(folder, "cost_of_errors")
 
     estimated = {"basis": "estimated", "assumptions": asdict(settings.costs)}
     bases = dict.fromkeys(("excess_stock", "carrying_cost", "labor_cost", "estimated_total"), estimated)

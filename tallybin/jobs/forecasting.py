@@ -12,6 +12,7 @@ from tallybin.sources import storage
 from tallybin.terms import ARTICLE
 
 
+@storage.releases_scratch
 def baseline_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

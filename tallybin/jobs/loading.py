@@ -61,6 +61,7 @@ def extract_load(
     return load_extracts(spark, f"{folder}/extracts", settings, f"{folder}/staging")
 
 
+@storage.releases_scratch
 def extract_range_checks(
     spark: SparkSession,
     data_dir: str,
@@ -94,6 +95,7 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str, settings: Settings
     return checks.approximate_ledger_profile(WarehousePlan(spark, data_dir, settings).ledger)
 
 
+@storage.releases_scratch
 def findings_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -107,6 +109,7 @@ def findings_export(
     return storage.write_partitioned(named, folder, "flat", "kind_table").drop("kind_table")
 
 
+@storage.releases_scratch
 def mart_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -139,7 +142,7 @@ def mart_export(
             (total("units") if "units" in stored.columns else F.lit(None)).alias("total_units"),
         )
 
-    manifest = storage.materialize(union_all(map_concurrently(spark, export, marts)))
+    manifest = storage.write_table(union_all(map_concurrently(spark, export, marts)), folder, "manifest")
     truth = manifest.agg(total("total_units", F.col("dataset") == "consumption_true").alias("true_units"))
     coverage = F.try_divide("total_units", "true_units").alias("share_of_true")
     return with_totals(manifest, truth).select(*manifest.columns, coverage)

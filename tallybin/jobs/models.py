@@ -43,6 +43,7 @@ def _save_retrain(plan: ModelPlan, latest: Retrain, folder: str) -> None:
     _save_model(plan, folder=folder, **latest._asdict())
 
 
+@storage.releases_scratch
 def monthly_model_training(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +84,7 @@ def model_merge_gain(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
+@storage.releases_scratch
 def cleaning_ablation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +103,7 @@ def cleaning_ablation(
     return stored
 
 
+@storage.releases_scratch
 def weekly_model_selection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -117,6 +120,7 @@ def weekly_model_lift(spark: SparkSession, data_dir: str, settings: Settings = D
     return WeeklyModelPlan(spark, data_dir, settings).model_lift
 
 
+@storage.releases_scratch
 def weekly_demand_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -141,6 +145,7 @@ def weekly_demand_model(
 
     # One row per origin.
     retrains = plan.forward_forecasts.select("origin", "trained_on", "training_rows").distinct()
+    retrains = storage.write_table(retrains, folder, "retrains")
     return schedule.join(F.broadcast(retrains), "origin").select(
         ARTICLE,
         "origin",
@@ -284,6 +289,7 @@ def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return WeeklyModelPlan(spark, data_dir, settings).learning_curve
 
 
+@storage.releases_scratch
 def model_explanation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

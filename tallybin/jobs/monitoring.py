@@ -42,6 +42,7 @@ def service_attainment(spark: SparkSession, data_dir: str, settings: Settings =
     return service.service_attainment(*inputs, plan.calendar)
 
 
+@storage.releases_scratch
 def model_monitoring(
     spark: SparkSession,
     data_dir: str,

@@ -24,6 +24,7 @@ def _backfill(plan: WarehousePlan, folder: str, consumer) -> DataFrame:
     return consumer.read()
 
 
+@storage.releases_scratch
 def stream_ledger_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +34,7 @@ def stream_ledger_ingest(
     return _backfill(plan, folder, consumers.LedgerIngest(plan.items, folder))
 
 
+@storage.releases_scratch
 def stream_weekly_usage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def stream_weekly_usage(
     return _backfill(plan, folder, consumers.RecordedWeeklyUsage(plan.records, folder))
 
 
+@storage.releases_scratch
 def stream_duplicate_postings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def stream_duplicate_postings(
     return _backfill(plan, folder, consumers.DuplicateAlerts(spark, folder))
 
 
+@storage.releases_scratch
 def stream_stock_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +64,7 @@ def stream_stock_alerts(
     return _backfill(plan, folder, consumers.StockAlerts(plan.records, folder))
 
 
+@storage.releases_scratch
 def weekly_usage_merge(
     spark: SparkSession,
     data_dir: str,

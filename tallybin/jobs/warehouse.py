@@ -14,17 +14,19 @@ def item_resolution(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return WarehousePlan(spark, data_dir, settings).described_records.select(*resolution.RESOLUTION_COLUMNS)
 
 
+@storage.releases_scratch
 def correction_log(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """One parsed correction per posting and kind. Stores the valid ones as a log and sets the rest aside."""
     folder = storage.output_folder(spark, out_dir, "correction_log")
-    parsed = storage.materialize(WarehousePlan(spark, data_dir, settings).correction_log)
+    parsed = storage.write_table(WarehousePlan(spark, data_dir, settings).correction_log, folder, "parsed_corrections")
     storage.write_table(corrections.as_log_entries(parsed.where("is_valid")), folder, "valid_corrections")
     storage.write_table(parsed.where(~F.col("is_valid")), folder, "invalid_corrections")
     return parsed
 
 
+@storage.releases_scratch
 def corrected_ledger(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

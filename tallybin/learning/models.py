@@ -16,7 +16,7 @@ from tallybin.learning.ensembles import Boosted, Ensemble, Forest, deal
 from tallybin.operators.forecast.accuracy import wape
 from tallybin.operators.ordering import quantiles
 from tallybin.settings import Tuning
-from tallybin.sources.storage import checkpoint
+from tallybin.sources.storage import checkpoint, scratch_scope
 from tallybin.terms import ARTICLE
 
 KINDS = ("ridge", "forest", "boosted")
@@ -110,7 +110,8 @@ class TrainingTable:
 
     def fit(self, candidate: Candidate, where: Column, ceiling: float = math.inf) -> PipelineModel:
         """A model of the rows that meet `where`. It adds `log_forecast`, and `model_forecast` in units."""
-        return self.fitter(where, ceiling)(candidate)
+        with scratch_scope(self.rows.sparkSession):
+            return self.fitter(where, ceiling)(candidate)
 
     def fitter(self, where: Column, ceiling: float = math.inf) -> Callable[[Candidate], PipelineModel]:
         """`fit` for any number of candidates, which share one shuffle of the rows."""

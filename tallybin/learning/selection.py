@@ -12,6 +12,7 @@ from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candi
 from tallybin.operators.forecast.features import in_split
 from tallybin.operators.frames import constant_rows
 from tallybin.session import map_concurrently
+from tallybin.sources.storage import scratch_scope
 
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 75, 100)
 
@@ -41,13 +42,15 @@ class Selection:
     def __init__(self, table: TrainingTable):
         self.table, self.spark = table, table.rows.sparkSession
         self.ceiling = table.ceiling(before_test())
-        fit = table.fitter(in_split("train"), self.ceiling)
 
         def attempt(candidate: Candidate) -> Trial:
             return Trial(candidate, table.score(fit(candidate), in_split("validation")))
 
-        candidates = [candidate for kind in KINDS for candidate in draw_candidates(kind, table.tuning)]
-        trials = sorted(map_concurrently(self.spark, attempt, candidates), key=lambda trial: trial.loss)
+        # Boosting takes longest, round after round, so it starts first and the forests fill the cores left over.
+        candidates = [candidate for kind in reversed(KINDS) for candidate in draw_candidates(kind, table.tuning)]
+        with scratch_scope(self.spark):
+            fit = table.fitter(in_split("train"), self.ceiling)
+            trials = sorted(map_concurrently(self.spark, attempt, candidates), key=lambda trial: trial.loss)
         self.best = {kind: next(trial for trial in trials if trial.candidate.kind == kind) for kind in KINDS}
         self.winner = choose_winner(self.best, table.tuning.boosted_margin)
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         remove_folder(spark, folder)
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`. What it returns must read only source tables and those that it has stored."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Only for a folder that this run made itself, under a random name."""
     files, location = _locate(spark, folder)

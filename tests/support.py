@@ -3,6 +3,7 @@
 import inspect
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tallybin.cli import all_jobs
 from tallybin.jobs import statements
 from tallybin.operators.warehouse.staging import stage
 from tallybin.settings import DEFAULTS
+from tallybin.sources import storage
 from tallybin.sources.schemas import SCHEMAS
 
 JOBS = all_jobs()
@@ -121,6 +123,15 @@ class SqlTables:
         return self.connection.sql(text).to_arrow_table()
 
 
+@contextmanager
+def leaving_no_scratch(spark: SparkSession):
+    """Fail if the code inside makes a scratch table that it does not remove."""
+    with storage.scratch_scope(spark):
+        yield
+        left = storage.list_names(spark, storage.scratch_folder(spark).rpartition("/")[0])
+        assert not left, f"{len(left)} scratch tables were left"
+
+
 class JobRuns:
     """Runs each job once, a few at a time, and keeps its result and its output folder for the tests."""
 
@@ -147,7 +158,9 @@ class JobRuns:
     def run(self, name: str) -> pa.Table:
         stores = "out_dir" in inspect.signature(JOBS[name]).parameters
         options = {"out_dir": str(self.folder / name)} if stores else {}
-        return JOBS[name](self.spark, self.data_dir, QUICK, **options).toArrow()
+        # The views of the warehouse outlive their job, and need its scratch tables.
+        with leaving_no_scratch(self.spark) if stores and name != "warehouse_build" else nullcontext():
+            return JOBS[name](self.spark, self.data_dir, QUICK, **options).toArrow()
 
     def output(self, name: str) -> Path:
         self.start([name])

@@ -88,9 +88,7 @@ def test_four_shards_forecast_as_well_as_spark_ml_on_all_rows(spark, kind):
     assert own < 1.05 * theirs
 
 
-@pytest.mark.parametrize(
-    "ensemble", [Forest(seed=1, numTrees=60), Boosted(seed=1, maxIter=9, subsamplingRate=0.7)], ids=["forest", "boosted"]
-)
+@pytest.mark.parametrize("ensemble", [Forest(seed=1, numTrees=60), Boosted(seed=1, maxIter=9, subsamplingRate=0.7)])
 def test_neither_partitioning_nor_saving_changes_a_model(spark, tmp_path, ensemble):
     rows = table(spark, *noisy_rows(600, seed=4))
     model = ensemble.fit(deal(rows, ["id"], 300))
