@@ -30,16 +30,16 @@ SCORED_AT_ONCE = 4 << 20
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Each round takes gradient steps on a new random `round_share` of the documents, whole.
+    """Every document is dealt, whole, to one of the `rounds`, so that together they make at least one full epoch.
 
-    The share is raised as far as it takes to reach `shard_tokens`, which is about what one task trains on. At 1,
-    a round is a full epoch, which costs about four times as much as scoring. `common_words` bounds what is
-    broadcast of the vocabulary, and does not affect the result.
+    A round also takes documents of the others, as far as it takes to reach `round_share` of them all and
+    `shard_tokens`, which is about what one task trains on. An epoch costs about four times as much as scoring.
+    `common_words` bounds what is broadcast of the vocabulary, and does not affect the result.
     """
 
     shape: Shape = Shape()
     rounds: int = 3
-    round_share: float = 0.01
+    round_share: float = 0.0
     shard_tokens: int = 600_000
     learning_rate: float = 0.15
     batch_windows: int = 128
@@ -60,23 +60,31 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, tokenizer: str | Path, settings: TrainingSettings = TrainingSettings()
 ) -> LanguageModel:
-    """Learn from the `text` of `docs`. Without documents, all subwords are equally likely."""
+    """Learn from the `text` of every row of `docs`. Without documents, all subwords are equally likely.
+
+    A text counts as often as it occurs. `doc_id` serves only to spread its copies over rounds and shards.
+    """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
     counts = count_words(docs, settings.common_words)
     subwords = _subword_counts(counts, encoder)
     network = Network(settings.shape, huffman_tree(subwords + SMOOTHING), seed=settings.seed)
 
     total = max(int(subwords.sum()), 1)
-    share = min(1.0, max(settings.round_share, settings.shard_tokens / total))
+    share = min(1.0, max(settings.round_share, settings.shard_tokens / total, 1 / max(settings.rounds, 1)))
     shards = max(1, round(share * total / settings.shard_tokens))
-    texts = docs.select(document_text().alias("text"), F.xxhash64("text", F.lit(settings.seed)).alias("draw"))
+    draw = F.xxhash64(document_key(), F.lit(settings.seed))
+    texts = docs.select(document_text().alias("text"), draw.alias("draw"))
+
+    # Documents lie on a circle. Each round takes an arc of it that reaches at least to the start of the next one.
+    circle = settings.rounds * DRAWS
+    place, arc = F.pmod(F.xxhash64("draw"), circle), max(DRAWS, round(share * circle))
     rounds = F.filter(
         F.lit(list(range(settings.rounds))).cast("array<int>"),
-        lambda number: F.pmod(F.xxhash64("draw", number), DRAWS) < share * DRAWS,
+        lambda number: F.pmod(place - number * DRAWS, circle) < arc,
     )
     with scratch_scope(docs.sparkSession):
         drawn = texts.select("text", F.pmod("draw", shards).alias("shard"), F.explode(rounds).alias("round"))
-        drawn = materialize(drawn.distinct())
+        drawn = materialize(drawn)
         for number in range(settings.rounds):
             chosen = drawn.where(F.col("round") == number).repartitionById(shards, F.col("shard").cast("int"))
             _train_round(network, chosen, encoder, settings, number)

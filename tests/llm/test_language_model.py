@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallybin.llm import language_model
 from tallybin.llm.attention import Network, Shape, huffman_tree, windows_of
 from tallybin.llm.common.ragged import Ragged, bounds_of
 from tallybin.llm.common.tokens import tokenizer_path
@@ -89,6 +90,21 @@ def test_counts_are_exact_and_the_network_learns_word_order(large_spark):
     assert scores[500][1] > scores[500][0] / 2 > scores[501][1]
 
 
+@pytest.mark.parametrize(("shard_tokens", "epochs"), [(1_000, 1), (600_000, 3)])
+def test_every_document_is_trained_on_and_copies_are_spread_over_shards(spark, monkeypatch, shard_tokens, epochs):
+    texts = [f"page {number} of the book" for number in range(300)] + ["one page of the same book"] * 600
+    shards = []
+
+    def record(network, chosen, *_):
+        shards.extend([row.text for row in shard] for shard in chosen.rdd.glom().collect())
+
+    monkeypatch.setattr(language_model, "_train_round", record)
+    settings = TrainingSettings(shard_tokens=shard_tokens)
+    train_language_model(documents(spark, list(enumerate(texts))), tokenizer_path(SCORING_TOKENIZER), settings)
+    assert Counter(text for shard in shards for text in shard) == Counter(texts * epochs)
+    assert max(map(len, shards)) < 1.5 * epochs * len(texts) / len(shards)
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     nothing = documents(spark, [])
     model = train_language_model(nothing, tokenizer_path(SCORING_TOKENIZER), TrainingSettings(rounds=1))
