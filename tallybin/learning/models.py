@@ -5,18 +5,18 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import is_finite
-from tallybin.learning.ensembles import Boosted, Ensemble, Forest, deal
+from tallybin.learning.bins import fit_bins, max_bins_to_read
 from tallybin.operators.forecast.accuracy import wape
 from tallybin.operators.ordering import quantiles
 from tallybin.settings import Tuning
-from tallybin.sources.storage import checkpoint, scratch_scope
+from tallybin.sources.storage import checkpoint
 from tallybin.terms import ARTICLE
 
 KINDS = ("ridge", "forest", "boosted")
@@ -26,20 +26,26 @@ ROW_KEY = (ARTICLE, "t")
 FORECAST_DECIMALS = 6
 SCORE_DECIMALS = 9
 
+# Every running task of every concurrent fit holds up to `maxMemoryInMB` in node statistics. Less means more passes.
+TREE_RESOURCES = {"maxMemoryInMB": 64, "cacheNodeIds": True, "checkpointInterval": 10}
+
 TOO_LITTLE_HISTORY = "the history is too short: there are no rows to fit a model to"
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of model with values for its parameters."""
+    """A kind of model with values for its Spark ML parameters."""
 
     kind: str
     params: Mapping[str, float]
 
-    def estimator(self, seed: int) -> LinearRegression | Ensemble:
+    def estimator(self, seed: int) -> Estimator:
         if self.kind == "ridge":
             return LinearRegression(elasticNetParam=0.0, standardization=True, solver="normal", **self.params)
-        return {"forest": Forest, "boosted": Boosted}[self.kind](seed=seed, **self.params)
+        # As text without a decimal point, 1 would mean one feature and not all of them.
+        feature_share = str(float(self.params.get("featureSubsetStrategy", 1)))
+        params = {**TREE_RESOURCES, **self.params, "featureSubsetStrategy": feature_share, "seed": seed}
+        return {"forest": RandomForestRegressor, "boosted": GBTRegressor}[self.kind](**params)
 
 
 def draw_candidates(kind: str, tuning: Tuning) -> list[Candidate]:
@@ -82,8 +88,8 @@ class TrainingTable:
             f"{name}_input": f"if(abs({name}) < double('inf'), double({name}), {float(fill)!r}d)"
             for name, fill in fills.items()
         }
-        self._encoder = _adding(inputs | {"inputs": f"cast(array({', '.join(inputs.values())}) AS array<float>)"})
-        self._assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        self._encoder = _adding(inputs)
+        self._inputs = list(inputs)
         guess = first_guess.format_map(dict(zip(fills, inputs))) if tuning.start_from_rate else "0"
         self._start = f"log1p(greatest({guess}, 0))"
         labelled = rows.where(F.isnotnull("target"))
@@ -91,9 +97,8 @@ class TrainingTable:
             raise ValueError(TOO_LITTLE_HISTORY)
         label = F.expr(f"log1p(target) - {self._start} AS label")
         self._encoded = checkpoint(
-            PipelineModel([self._encoder, self._assembler])
-            .transform(labelled)
-            .select(*ROW_KEY, "h", "split", "target", "features", "inputs", label)
+            self._encoder.transform(labelled)
+            .select(*ROW_KEY, "h", "split", "target", *inputs, label)
             .repartition(math.ceil(size / tuning.rows_per_task), *ROW_KEY)
             .sortWithinPartitions(*ROW_KEY)
         )
@@ -110,24 +115,34 @@ class TrainingTable:
 
     def fit(self, candidate: Candidate, where: Column, ceiling: float = math.inf) -> PipelineModel:
         """A model of the rows that meet `where`. It adds `log_forecast`, and `model_forecast` in units."""
-        with scratch_scope(self.rows.sparkSession):
-            return self.fitter(where, ceiling)(candidate)
+        return self.fitter(where, ceiling)(candidate)
 
     def fitter(self, where: Column, ceiling: float = math.inf) -> Callable[[Candidate], PipelineModel]:
-        """`fit` for any number of candidates, which share one shuffle of the rows."""
+        """`fit` for any number of candidates, which share the bins of the features."""
         rows = self._encoded.where(where)
-        shards = deal(rows, ROW_KEY, self.tuning.rows_per_task)
-        if not shards.count:
+        size, mean = rows.agg(F.count("*"), F.round(F.avg("label"), SCORE_DECIMALS)).first()
+        if not size:
             raise ValueError(TOO_LITTLE_HISTORY)
-        in_logs = f"{self._start} + prediction"
+        bins = fit_bins(rows, self._inputs)
+        plain = [VectorAssembler(inputCols=self._inputs, outputCol="features")]
+        binned = [bins, VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")]
+
+        # Models learn what to add to the mean, so that a tree that draws none of a few rows forecasts that and not 0.
+        centred = rows.withColumn("label", F.col("label") - mean)
+        plain_rows = PipelineModel(plain).transform(centred)
+        # The metadata of bins would make the trees treat them as categories without an order.
+        binned_rows = PipelineModel(binned).transform(centred).withMetadata("features", {"ml_attr": {}})
+        in_logs = f"{self._start} + double('{mean}') + prediction"
         in_units = f"least(greatest(round(expm1({in_logs}), {FORECAST_DECIMALS}), 0d), double('{ceiling}'))"
 
         def fit(candidate: Candidate) -> PipelineModel:
             estimator = candidate.estimator(self.tuning.seed)
-            is_trees = isinstance(estimator, Ensemble)
-            stages = [estimator.fit(shards)] if is_trees else [self._assembler, estimator.fit(rows)]
+            if is_trees := estimator.hasParam("maxBins"):
+                estimator.setMaxBins(max_bins_to_read(size))
+            stages = binned if is_trees else plain
+            regressor = estimator.fit(binned_rows if is_trees else plain_rows)
             decoder = _adding({"log_forecast": in_logs, "model_forecast": in_units})
-            return PipelineModel([self._encoder, *stages, decoder])
+            return PipelineModel([self._encoder, *stages, regressor, decoder])
 
         return fit
 

@@ -202,8 +202,8 @@ class Tuning:
 
     `standing` is what is refitted each month where no search has stored other settings, and `ablation` is the
     boosted model that compares the tiers of cleaning. With `start_from_rate`, a model learns what to add to last
-    year's rate. Training rows are dealt to shards of about `rows_per_task`, whatever the cluster. A tree finds its
-    splits on one shard, and takes its values from all.
+    year's rate. Training rows are dealt to tasks of about `rows_per_task`, whatever the cluster, because trees draw
+    their rows per task. Every split is chosen from the statistics of all tasks.
     """
 
     trials: int = 12
@@ -226,7 +226,6 @@ class Tuning:
             "subsamplingRate": 0.85,
             "featureSubsetStrategy": 0.8,
             "minInstancesPerNode": 3,
-            "regLambda": 1.0,
         }
     )
     ridge: Mapping[str, tuple] = field(default_factory=lambda: {"regParam": (1e-6, 1e-1)})
@@ -241,7 +240,6 @@ class Tuning:
             "subsamplingRate": (0.7, 1.0),
             "featureSubsetStrategy": (0.6, 1.0),
             "minInstancesPerNode": (1, 8),
-            "regLambda": (0.5, 4.0),
         }
     )
 

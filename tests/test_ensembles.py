@@ -1,13 +1,17 @@
-"""Sharded forests and boosted trees, against brute force, worked examples and Spark ML's own trees."""
+"""Forests and boosted trees, against brute force, worked examples and Spark ML's trees on unbinned features."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
 
-from tallybin.learning.ensembles import Boosted, Forest, TreeModel, deal
-from tallybin.learning.splits import BINS, BinnedBlock, leaves
+from tallybin.learning.bins import BINS
+from tallybin.learning.models import Candidate, TrainingTable
+from tallybin.settings import Tuning
+from tallybin.terms import ARTICLE
 from tests.support import frame, tuples
 
 
@@ -18,12 +22,22 @@ def noisy_rows(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def table(spark, inputs: np.ndarray, labels: np.ndarray):
-    columns = {"id": np.arange(len(labels)), "label": labels, "inputs": pa.array(list(inputs.T))}
-    return spark.createDataFrame(pa.table(columns))
+    columns = {"id": np.arange(len(labels)), "target": np.expm1(labels), "log_target": labels}
+    rows = spark.createDataFrame(pa.table(columns | {f"x{number}": line for number, line in enumerate(inputs)}))
+    return rows.selectExpr("*", f"string(id) AS {ARTICLE}", "0 AS t", "1 AS h", "'train' AS split")
 
 
-def predictions(model, rows) -> np.ndarray:
-    return np.array(tuples(model.transform(rows), "id", "prediction"))[:, 1]
+def features_of(rows) -> list[str]:
+    return [name for name in rows.columns if name.startswith("x")]
+
+
+def fitter(rows, rows_per_task: int):
+    tuning = Tuning(seed=0, rows_per_task=rows_per_task)
+    return TrainingTable(rows, dict.fromkeys(features_of(rows), 0.0), tuning).fitter(F.lit(True))
+
+
+def predictions(model, rows, column: str = "log_forecast") -> np.ndarray:
+    return np.array(tuples(model.transform(rows), "id", column))[:, 1]
 
 
 def brute_force_error(inputs: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> float:
@@ -40,65 +54,70 @@ def brute_force_error(inputs: np.ndarray, labels: np.ndarray, depth: int, min_le
     return sum(brute_force_error(inputs[:, side], labels[side], depth - 1, min_leaf) for side in (best, ~best))
 
 
-@pytest.mark.parametrize(("depth", "min_leaf"), [(0, 1), (1, 1), (4, 1), (6, 7), (16, 2), (3, 101), (3, 500)])
-@pytest.mark.parametrize("seed", range(3))
-def test_a_tree_equals_brute_force_when_every_value_has_a_bin(seed, depth, min_leaf):
-    chance = np.random.default_rng(seed)
+@pytest.fixture(scope="module", params=range(3))
+def few_values(spark, request):
+    chance = np.random.default_rng(request.param)
     inputs = np.stack([chance.integers(0, top, 300) for top in (1, 2, 9, BINS, BINS)]).astype(np.float32)
     labels = inputs[2] * inputs[1] + inputs[4] + chance.normal(size=300)
-    rows, features = np.sort(chance.permutation(300)[:200]), np.array([3, 0, 2, 1])
-    reached = leaves(BinnedBlock(inputs).grow(labels, rows, features, depth, min_leaf), inputs)[rows]
-    error = sum(labels[rows][reached == leaf].var() * np.sum(reached == leaf) for leaf in set(reached))
-    assert error == pytest.approx(brute_force_error(inputs[features][:, rows], labels[rows], depth, min_leaf))
+    drawn = np.sort(chance.permutation(300)[:200])
+    inputs, labels = inputs[[3, 0, 2, 1]][:, drawn], labels[drawn]
+    rows = table(spark, inputs, labels)
+    return inputs, labels, rows, fitter(rows, 100)
+
+
+@pytest.mark.parametrize(("depth", "min_leaf"), [(0, 1), (1, 1), (4, 1), (6, 7), (16, 2), (3, 101), (3, 500)])
+def test_a_tree_equals_brute_force_when_every_value_has_a_bin(few_values, depth, min_leaf):
+    inputs, labels, rows, fit = few_values
+    model = fit(Candidate("boosted", {"maxIter": 1, "maxDepth": depth, "minInstancesPerNode": min_leaf}))
+    error = np.sum((predictions(model, rows) - labels) ** 2)
+    assert error == pytest.approx(brute_force_error(inputs, labels, depth, min_leaf))
 
 
-def test_two_rounds_of_boosting_by_hand(spark):
-    rows = table(spark, np.float32([[0, 0, 1, 1]]), np.array([0.0, 2.0, 8.0, 10.0]))
-    model = Boosted(seed=0, maxIter=2, stepSize=0.5, regLambda=2.0).fit(deal(rows, ["id"], 10))
-    # From the mean of 5, the upper pair is 4 too low and gains 0.5 * 8 / (2 + 2), then 0.5 * 6 / (2 + 2).
-    assert list(predictions(model, rows)) == [3.25, 3.25, 6.75, 6.75]
+def test_three_boosted_trees_by_hand(spark):
+    rows = table(spark, np.float32([[0, 0, 1, 1], [0, 1, 0, 1]]), np.array([0.0, 2.0, 8.0, 10.0]))
+    model = fitter(rows, 10)(Candidate("boosted", {"maxIter": 3, "maxDepth": 1, "stepSize": 0.25}))
+    # The first tree gives the pairs 1 and 9. The upper row of each is 1 too low. The gradient is twice the error,
+    # so that row gains 0.25 * 2, then 0.25 * 1.
+    assert list(predictions(model, rows)) == pytest.approx([0.25, 1.75, 8.25, 9.75], abs=1e-12)
 
 
-def test_every_row_counts_in_the_leaves_even_with_more_shards_than_trees(spark):
+def test_every_row_counts_in_the_leaves_even_with_more_tasks_than_trees(spark):
     inputs, labels = noisy_rows(2000, seed=1)
-    shards = deal(table(spark, inputs, labels), ["id"], 250)
-    sizes = [size for (size,) in tuples(shards.blocks.selectExpr("size(labels)"))]
-    assert (len(sizes), sum(sizes)) == (8, 2000) and max(sizes) < 320
-    trees = Forest(seed=0, numTrees=3).fit(shards).trees
-    assert len(trees) == 3
-    for tree in trees:
-        reached = leaves(tree, inputs)
-        means = {leaf: labels[reached == leaf].mean() / 3 for leaf in set(reached)}
-        assert {leaf: tree["value"][leaf] for leaf in means} == pytest.approx(means)
+    rows = table(spark, inputs, labels)
+    model = fitter(rows, 250)(Candidate("forest", {"numTrees": 3, "bootstrap": False}))
+    found = predictions(model, rows)
+    assert len(model.stages[-2].trees) == 3 and len(set(found)) > 16
+    assert [labels[found == leaf].mean() for leaf in np.unique(found)] == pytest.approx(np.unique(found))
 
 
 @pytest.mark.parametrize("kind", ["forest", "boosted"])
-def test_four_shards_forecast_as_well_as_spark_ml_on_all_rows(spark, kind):
+def test_four_partitions_of_binned_rows_forecast_as_well_as_plain_spark_ml(spark, kind):
     inputs, labels = noisy_rows(2000, seed=3)
-    rows, held_out = (
-        table(spark, *each).withColumn("features", array_to_vector("inputs"))
-        for each in (noisy_rows(8000, seed=2), (inputs, labels))
-    )
-    sharded, whole = {
-        "forest": (Forest(seed=0, numTrees=30), RandomForestRegressor(numTrees=30, featureSubsetStrategy="all")),
-        "boosted": (Boosted(seed=0, maxIter=8, stepSize=0.5), GBTRegressor(maxIter=8, stepSize=0.5)),
+    rows, held_out = table(spark, *noisy_rows(8000, seed=2)), table(spark, inputs, labels)
+    params, plain = {
+        "forest": ({"numTrees": 30}, RandomForestRegressor(numTrees=30, featureSubsetStrategy="all")),
+        "boosted": ({"maxIter": 8, "stepSize": 0.5}, GBTRegressor(maxIter=8, stepSize=0.5)),
     }[kind]
-    models = sharded.fit(deal(rows, ["id"], 2000)), whole.setSeed(0).fit(rows)
-    own, theirs = (np.abs(predictions(model, held_out) - labels).mean() for model in models)
-    assert own < 1.05 * theirs
+    assembler = VectorAssembler(inputCols=features_of(rows), outputCol="features")
+    whole = Pipeline(stages=[assembler, plain.setSeed(0).setLabelCol("log_target")]).fit(rows)
+    own = predictions(fitter(rows, 2000)(Candidate(kind, params)), held_out)
+    assert np.abs(own - labels).mean() < 1.05 * np.abs(predictions(whole, held_out, "prediction") - labels).mean()
 
 
-@pytest.mark.parametrize("ensemble", [Forest(seed=1, numTrees=60), Boosted(seed=1, maxIter=9, subsamplingRate=0.7)])
-def test_neither_partitioning_nor_saving_changes_a_model(spark, tmp_path, ensemble):
+@pytest.mark.parametrize(
+    "candidate", [Candidate("forest", {"numTrees": 60}), Candidate("boosted", {"maxIter": 9, "subsamplingRate": 0.7})]
+)
+def test_neither_partitioning_nor_saving_changes_a_model(spark, tmp_path, candidate):
     rows = table(spark, *noisy_rows(600, seed=4))
-    model = ensemble.fit(deal(rows, ["id"], 300))
-    ensemble.fit(deal(rows.repartition(7), ["id"], 300)).save(str(tmp_path / "model"))
-    assert list(predictions(TreeModel.load(str(tmp_path / "model")), rows)) == list(predictions(model, rows))
+    model = fitter(rows, 300)(candidate)
+    fitter(rows.repartition(7), 300)(candidate).save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert list(predictions(loaded, rows)) == list(predictions(model, rows))
 
 
-@pytest.mark.parametrize("ensemble", [Forest(seed=0), Boosted(seed=0, subsamplingRate=0.1)], ids=["forest", "boosted"])
-def test_a_single_row_gives_a_constant_and_no_rows_get_no_forecast(spark, ensemble):
-    model = ensemble.fit(deal(table(spark, np.float32([[1]]), np.array([3.0])), ["id"], 10))
-    asked = frame(spark, "id int, inputs array<float>", [(0, [-np.inf]), (1, [1.0]), (2, [np.inf])])
+@pytest.mark.parametrize("candidate", [Candidate("forest", {}), Candidate("boosted", {"subsamplingRate": 0.1})])
+def test_a_single_row_gives_a_constant_and_no_rows_get_no_forecast(spark, candidate):
+    model = fitter(table(spark, np.float32([[1]]), np.array([3.0])), 10)(candidate)
+    asked = frame(spark, "id int, x0 float", [(0, -np.inf), (1, 1.0), (2, np.inf)])
     assert list(predictions(model, asked)) == pytest.approx([3] * 3)
     assert model.transform(asked.where("id < 0")).collect() == []
