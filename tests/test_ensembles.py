@@ -90,6 +90,19 @@ def test_every_row_counts_in_the_leaves_even_with_more_tasks_than_trees(spark):
     assert [labels[found == leaf].mean() for leaf in np.unique(found)] == pytest.approx(np.unique(found))
 
 
+def test_boosting_searches_for_splits_in_a_task_per_partition(spark):
+    fit, context = fitter(table(spark, *noisy_rows(2000, seed=1)), 250), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "boosting")
+    try:
+        fit(Candidate("boosted", {"maxIter": 3, "maxDepth": 2}))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("boosting")]
+    assert sum(tracker.getStageInfo(max(job.stageIds)).numTasks == 8 for job in jobs) >= 3 * 2
+
+
 @pytest.mark.parametrize("kind", ["forest", "boosted"])
 def test_four_partitions_of_binned_rows_forecast_as_well_as_plain_spark_ml(spark, kind):
     inputs, labels = noisy_rows(2000, seed=3)
