@@ -17,6 +17,9 @@ HOT_SHARE = 0.001
 PIECES_PER_PARTITION = 16
 SALT = "_salt"
 
+# A key of a many-to-many join is cut into tiles once it would give more rows than this.
+PAIRS_PER_TILE = 250_000
+
 
 def lookup(
     facts: DataFrame,
@@ -54,6 +57,43 @@ def join_for_sums(facts: DataFrame, table: DataFrame, on: str, amounts: Sequence
     return sum_by(facts, [name for name in facts.columns if name not in amounts], *amounts).join(table, on)
 
 
+def spread_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution splits a join by the bytes that go in, but a few thousand rows on each side already give
+    millions. Here each key's output is counted first. The rows of a large key are cut into pieces on both sides,
+    and every left piece meets every right piece in a tile of its own (Okcan and Riedewald, 2011). Both inputs are
+    read twice, and their keys must have the same types. Rows are told apart by their columns other than doubles.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    digest, partitions = F.xxhash64(*keys).alias("_digest"), _sql_conf(left).numShufflePartitions()
+    sides = left.select(digest, F.lit(1.0).alias("_left"), F.lit(0.0).alias("_right"))
+    sizes = sum_by(sides.union(right.select(digest, F.lit(0.0), F.lit(1.0))), ["_digest"], "_left", "_right")
+    pairs = F.col("_left") * F.col("_right")
+    # More tiles than it takes to fill all partitions evenly would only copy the rows more often.
+    tile = F.greatest(F.lit(pairs_per_tile), pairs / (PIECES_PER_PARTITION * partitions))
+
+    def pieces(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(F.sqrt(tile), tile / F.col(other))).cast("int").alias(own)
+
+    cuts = sizes.where(pairs > pairs_per_tile).select("_digest", pieces("_left", "_right"), pieces("_right", "_left"))
+    if (cuts := materialize(cuts)).isEmpty():
+        return left.join(right.hint("merge"), keys)
+    tile_key = [*keys, "_left", "_right"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cut = lookup(rows.select("*", digest), cuts, "_digest").drop("_digest").fillna(1, [own, other])
+        dealt = cut.withColumn(own, F.pmod(F.xxhash64(*_exact_columns(rows)), own).cast("int"))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # A stated number of partitions is not merged again on account of the few bytes in them.
+        return copied.repartition(partitions, *tile_key)
+
+    joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile_key)
+    return joined.drop("_left", "_right")
+
+
 def with_flag(facts: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add the boolean `name`: whether `members`, a frame of key columns only, lists the row's key."""
     flagged = members.distinct().withColumn(name, F.lit(True))
@@ -79,6 +119,11 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """A retried task must give each row the same salt, and floating-point sums can differ between attempts."""
+    return [name for name, kind in rows.dtypes if "double" not in kind]
+
+
 def _salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, identity: str | None, counted: DataFrame
 ) -> DataFrame:
@@ -88,8 +133,7 @@ def _salted_join(
         return facts.join(table, keys, how)
     listed = ", ".join(f"{each}L, {count}" for each, count in hot.items())
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), bucket), F.lit(1))
-    # A retried task must give each row the same salt, and floating-point sums can differ between attempts.
-    exact = [identity] if identity else [name for name, kind in facts.dtypes if "double" not in kind]
+    exact = [identity] if identity else _exact_columns(facts)
     spread = facts.withColumn(SALT, F.when(pieces > 1, F.pmod(F.hash(*exact), pieces)).otherwise(0))
     copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copied, [*keys, SALT], how).drop(SALT)

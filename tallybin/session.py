@@ -30,9 +30,11 @@ def start_session(name: str = "tallybin", conf: Mapping[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """`action` of every item, in order. The Spark jobs overlap and stay in the caller's job group."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+def map_concurrently(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list:
+    """`action` of every item, in order. The Spark jobs overlap and stay in the caller's job group and pool."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]

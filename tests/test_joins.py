@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybin.operators.frames import sum_by
-from tallybin.operators.joins import join_for_sums, lookup, with_flag
+from tallybin.operators.joins import join_for_sums, lookup, spread_join, with_flag
 from tests.support import frame, tuples
 
 KEYS = ["hot"] * 900 + [None] * 300 + [f"item {number}" for number in range(300)]
@@ -57,3 +57,13 @@ def test_sums_are_the_same_whether_or_not_they_start_before_the_join(spark, larg
         for session in (spark, large_spark)
     )
     assert small == large
+
+
+def test_a_spread_join_equals_a_plain_one_and_no_task_makes_most_of_a_hot_key(large_spark):
+    left = frame(large_spark, "id int, item string", enumerate(KEYS + ["one-sided"]))
+    right = frame(large_spark, "other int, item string", enumerate(KEYS[850:] + ["one-sided"] * 3000))
+    joined = spread_join(left, right, "item", pairs_per_tile=500)
+    assert Counter(joined.collect()) == Counter(left.join(right, "item").collect())
+    per_task = joined.groupBy("item", F.spark_partition_id()).count().groupBy("item").max("count")
+    largest = dict(per_task.collect())
+    assert largest["hot"] < 900 * 50 / 2 and largest["one-sided"] < 3000
