@@ -1,7 +1,7 @@
 """Each corpus operator, with its production parameters, applied to the tables in a data folder.
 
-The folder holds `documents.parquet` (doc_id, text, source), `labels.parquet` (doc_id, quality, toxic) and
-`embeddings.parquet` (vec_id, embedding). Results are reports that can be compared between runs: counts, scores
+The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id, quality, toxic)
+and `embeddings.parquet` (vec_id, embedding). Results are reports that can be compared between runs: counts, scores
 and digests instead of whole texts.
 """
 
@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from tallybin.functions.columns import or_else, position_in
 from tallybin.llm import pii
 from tallybin.llm.common.tokens import tokenizer_path
+from tallybin.llm.divergence import audit_sources
 from tallybin.llm.embedding_dedup import group_similar_vectors
 from tallybin.llm.language_model import score_documents, train_language_model
+from tallybin.llm.license_texts import TEMPLATES
+from tallybin.llm.licenses import scan_licenses
+from tallybin.llm.manifest import FIELDS, folded_root, leaf_digest, with_proofs
 from tallybin.llm.mixing import cyclic_weights, mix_sources
 from tallybin.llm.packing import cut_pieces, pack_pieces
 from tallybin.llm.quality import score_quality, train_quality_model
@@ -26,6 +30,8 @@ SHINGLE_WORDS, SIMHASH_RADIUS = 3, 3
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 SEQUENCE_TOKENS, END_ID = 2048, 0
 PACKING_TOKENIZER, SCORING_TOKENIZER = "word_bpe_49k.json", "piece_bpe_32k.model"
+TAMPERED_ONE_IN = 7
+BASE_PHRASES = ("mit license", "apache license", "general public license")
 
 # What `nearest_vectors` returns, in DuckDB's SQL.
 NEAREST_VECTORS_SQL = """
@@ -159,5 +165,46 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from each other source and the 200 terms that set it apart most."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200, smoothing=1)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in the Merkle manifest, and whether its proof holds for the row as it is presented.
+
+    To show that tampering is caught, one document in seven, by the checksum of its id, is presented with one more
+    in `n_chars`. The manifest itself is that of the rows as they are.
+    """
+    is_tampered = F.crc32(F.col("doc_id").cast("string")) % TAMPERED_ONE_IN == 0
+    tampered = leaf_digest(*[F.col(name).cast("decimal(20, 0)") + 1 if name == "n_chars" else name for name in FIELDS])
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", leaf_digest(*FIELDS).alias("leaf"), F.when(is_tampered, tampered).alias("tampered")
+    )
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    proven = with_proofs(leaves, arity=2).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded_root(F.coalesce("tampered", "leaf"), "proof").alias("folded_root"),
+    )
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names the MIT, Apache or GNU license, all licenses found, and the best match's score."""
+    base_templates = [number for number, template in enumerate(TEMPLATES) if template.text in BASE_PHRASES]
+    scanned = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"), TEMPLATES)
+    return scanned.withColumn("base", F.filter("matches", lambda each: each["template"].isin(base_templates))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("base.label", "licenses")), ",").alias("labels"),
+        or_else(F.array_max("matches.score"), 0.0).alias("score"),
+    )
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")
