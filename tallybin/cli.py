@@ -12,6 +12,7 @@ from tallybin.jobs import (
     audit,
     bills,
     builds,
+    controls,
     costs,
     forecasting,
     loading,
@@ -32,6 +33,7 @@ MODULES = (
     bills,
     audit,
     remediation,
+    controls,
     forecasting,
     models,
     policy,
@@ -47,7 +49,7 @@ OPTIONS = {
     "out_dir": ("--out", "folder for the tables that the job stores"),
     "schedule_dir": ("--schedule", "a stored schedule for the queue to follow"),
     "forecasts_dir": ("--forecasts", "stored weekly forecasts to monitor"),
-    "model_dir": ("--model", "a folder with a stored weekly model"),
+    "model_dir": ("--model", "a folder with a stored model, to use instead of searching"),
     "day": ("--day", "the day on which to retrain or score, as YYYY-MM-DD"),
     "stop_after": ("--stop-after", "the last stage of a refresh to run"),
 }

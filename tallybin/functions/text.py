@@ -1,6 +1,9 @@
 """Normalising hand-typed names and descriptions."""
 
+import re
 import string
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +13,9 @@ LEGAL_SUFFIXES = ("inc", "llc", "ltd", "plc", "co")
 
 WHOLE = "decimal(38, 0)"
 
+# A fraction with more digits on either side than that type holds.
+VAST_FRACTION = r"^(?=[0-9]{39}|[0-9]*/[0-9]{39})[1-9][0-9]*/[1-9][0-9]*$"
+
 
 def _ascii_lower(text: Column | str) -> Column:
     """Lower-casing that cannot turn another character, such as the kelvin sign, into an ASCII letter."""
@@ -32,6 +38,11 @@ def first_figure(text: Column | str) -> Column:
     return F.regexp_extract(text, "[0-9]+", 0).try_cast("int")
 
 
+def normal_form(text: Column | str) -> Column:
+    """The words and numbers of a description as they are written, in lower case and one space apart."""
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit("[A-Za-z0-9./]+"), 0), " "))
+
+
 def description_tokens(text: Column | str) -> Column:
     """The sorted, distinct words and numbers of a description. 1/4, .25 and 0.250 are the same token."""
     words = F.regexp_extract_all(_ascii_lower(text), F.lit("[a-z0-9./]+"), 0)
@@ -41,7 +52,7 @@ def description_tokens(text: Column | str) -> Column:
 def _canonical_token(word: Column) -> Column:
     """A number as a fraction in lowest terms; any other word as it is.
 
-    A number that keeps more than 38 digits after shedding its idle zeros is not reduced any further.
+    A number that keeps more than 38 digits after shedding its idle zeros is left to `reduce_vast_fractions`.
     """
     decimals = F.regexp_extract(word, r"\.([0-9]+)", 1)
     as_fraction = F.when(word.rlike("^[0-9]+/0*[1-9][0-9]*$"), word).when(
@@ -74,3 +85,13 @@ def _lowest_terms(numerator: Column, denominator: Column) -> Column:
             (bottom / pair[0]).try_cast(WHOLE).cast("string"),
         ),
     )
+
+
+def reduce_vast_fractions(tokens: list[str]) -> list[str]:
+    """`description_tokens` with each `VAST_FRACTION` in lowest terms too. Decimals convert any number of digits."""
+
+    def reduced(token: str) -> str:
+        value = Fraction(*(int(Decimal(side)) for side in token.split("/")))
+        return "/".join(str(Decimal(side)) for side in value.as_integer_ratio())
+
+    return sorted({reduced(token) if re.match(VAST_FRACTION, token) else token for token in tokens})

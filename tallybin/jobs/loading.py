@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallybin.functions.columns import total
 from tallybin.operators.audit import checks
 from tallybin.operators.frames import row_counts, union_all, with_totals
-from tallybin.operators.warehouse import findings, resolution, staging
+from tallybin.operators.warehouse import corrections, findings, resolution, staging
 from tallybin.plans.warehouse import WarehousePlan
 from tallybin.session import map_concurrently
 from tallybin.settings import DEFAULTS, Settings
-from tallybin.sources import extracts, findings_json, storage
+from tallybin.sources import bucketed, extracts, findings_json, storage
 from tallybin.sources.schemas import SCHEMAS
-from tallybin.sources.tables import read_table
+from tallybin.sources.tables import has_table, read_table
 from tallybin.terms import ARTICLE
 
 
@@ -24,7 +24,7 @@ def load_extracts(
     """Load a folder of CSV extracts into typed staging tables, the ledger by month, and profile every column.
 
     If any value does not fit its type, all such values are listed in `misfits` and nothing is replaced.
-    Other jobs accept the staging folder as their data folder.
+    Other jobs accept the staging folder as their data folder; see `warehouse_staging` for what they gain by it.
     """
     tables = [table for table in SCHEMAS if storage.exists(spark, f"{data_dir}/{table}.csv")]
     if not tables:
@@ -32,13 +32,12 @@ def load_extracts(
     folder = storage.output_folder(spark, out_dir, "staging")
 
     def parse(table: str) -> DataFrame:
-        """A CSV file is read by one task, so it is parsed once into a table that many can read."""
+        """Parsing is slow, so it is done once for both the check and the load."""
         return storage.materialize(extracts.read_text(spark, data_dir, table, SCHEMAS[table]))
 
     def load(table: str) -> DataFrame:
-        staged = staging.stage(table, extracts.typed_rows(parsed[table], table, SCHEMAS[table]))
-        write = storage.write_by_month if table == "inventory_transactions" else storage.write_table
-        return checks.profile_columns(write(staged, folder, table)).select(F.lit(table).alias("table_name"), "*")
+        staged = _write_staged(extracts.typed_rows(parsed[table], table, SCHEMAS[table]), folder, table)
+        return checks.profile_columns(staged).select(F.lit(table).alias("table_name"), "*")
 
     with storage.scratch_scope(spark):
         parsed = dict(zip(tables, map_concurrently(spark, parse, tables)))
@@ -48,6 +47,29 @@ def load_extracts(
         return union_all(map_concurrently(spark, load, tables))
 
 
+def _write_staged(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    write = bucketed.write_ledger if table == "inventory_transactions" else storage.write_table
+    return write(staging.stage(table, rows), folder, table)
+
+
+@storage.releases_scratch
+def warehouse_staging(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Stage all source tables for the daily jobs, and count per month the postings that corrections change.
+
+    The ledger is stored by month and in buckets by `txn_id`. Jobs that take the staging folder as their data folder
+    apply the corrections without shuffling it, however long their log has grown.
+    """
+    folder = storage.output_folder(spark, out_dir, "warehouse_staging")
+    if storage.full_path(spark, folder) == storage.full_path(spark, data_dir):
+        raise ValueError("the staging folder must not be the data folder")
+    tables = [table for table in SCHEMAS if has_table(spark, data_dir, table)]
+    map_concurrently(spark, lambda table: _write_staged(read_table(spark, data_dir, table), folder, table), tables)
+    staged = WarehousePlan(spark, folder, settings)
+    return corrections.monthly_changes(staged.corrections, staged.ledger)
+
+
 def extract_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Training, selecting, running and explaining the learned models."""
+"""Training, selecting, running and explaining the learned models.
+
+A job that takes `model_dir` uses the winner stored there, and does not search. A search that stores its results keeps
+its trials in `out_dir`, and goes on from them if it is run again.
+"""
 
 from dataclasses import asdict
 from datetime import date
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybin.functions.columns import or_else
 from tallybin.functions.dates import month_of, week_origin
-from tallybin.learning import ablation
+from tallybin.learning import ablation, registry
 from tallybin.learning.models import Candidate, with_model_forecast
 from tallybin.learning.retraining import Retrain, retrain
 from tallybin.operators.audit.master import merged_records
@@ -24,19 +28,19 @@ from tallybin.plans.models import ModelPlan, MonthlyModelPlan, WeeklyModelPlan
 from tallybin.plans.policy import PolicyPlan
 from tallybin.session import map_concurrently
 from tallybin.settings import DEFAULTS, Settings
-from tallybin.sources import storage
+from tallybin.sources import editions, storage
 from tallybin.sources.schedule_json import read_schedule, write_schedule
 from tallybin.terms import ARTICLE
 
-# What a week's scoring needs to know about the model's errors, stored beside it under these names.
-CALIBRATION = ("bias_factors", "error_scale", "loss_table")
-
 
 def _save_model(plan: ModelPlan, model: PipelineModel, folder: str, **details) -> None:
-    """Store `model`, which adds `model_forecast` to feature rows, and describe it in `model.json`."""
-    model.write().overwrite().save(f"{folder}/model")
-    details |= {"features": plan.training_table.features, "tuning": asdict(plan.settings.tuning)}
-    storage.write_document(plan.spark, folder, "model.json", asdict(plan.winner) | details)
+    details |= {"features": plan.FEATURES, "tuning": asdict(plan.settings.tuning)}
+    registry.save_model(plan.spark, folder, plan.winner, model, **details)
+
+
+def _save_calibration(plan: ModelPlan, folder: str) -> None:
+    stored = registry.save_calibration(plan.spark, folder, plan.gather(*registry.CALIBRATION), errors="held out")
+    plan.use(**dict(zip(registry.CALIBRATION, stored)))
 
 
 def _save_retrain(plan: ModelPlan, latest: Retrain, folder: str) -> None:
@@ -48,24 +52,28 @@ def monthly_model_training(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Tune three kinds of monthly model, save the winner, and score it beside the best simple forecast."""
-    plan = MonthlyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "monthly_model_training")
-    plan.publish(folder, "model_backtest", "candidate_scores")
+    plan = MonthlyModelPlan(spark, data_dir, settings, trials_dir=f"{folder}/trials")
+    plan.publish(folder, "model_backtest", "candidate_scores", "search_trials")
     _save_model(plan, plan.selected_model, folder)
     return plan.model_backtest.drop("segment", "abc", "naive")
 
 
-def model_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
     """How far the monthly model beats the best simple method, by demand pattern, by ABC class and overall."""
-    return MonthlyModelPlan(spark, data_dir, settings).model_lift
+    return MonthlyModelPlan(spark, data_dir, settings).with_stored_model(model_dir).model_lift
 
 
-def model_merge_gain(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def model_merge_gain(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
     """How much better the monthly model forecasts a duplicated article from merged history than record by record.
 
     A single record's history has no pattern or class of its own, so the model is told neither for any series.
     """
-    plan = MonthlyModelPlan(spark, data_dir, settings)
+    plan = MonthlyModelPlan(spark, data_dir, settings).with_stored_model(model_dir)
     members = merged_records(plan.records)
     usage = usage_by_record(plan.ledger, month_of("txn_date").alias("month_start"))
     history = series.monthly_history(baselines.member_series(members, usage, plan.calendar), plan.item_attributes)
@@ -108,33 +116,39 @@ def weekly_model_selection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Tune ridge, forest and boosted models of weekly lead-time usage, and save the best on validation."""
-    plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_model_selection")
-    plan.publish(folder, "candidate_scores")
+    plan = WeeklyModelPlan(spark, data_dir, settings, trials_dir=f"{folder}/trials")
+    plan.publish(folder, "candidate_scores", "search_trials")
     _save_model(plan, plan.selected_model, folder)
     return plan.candidate_scores
 
 
-def weekly_model_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weekly_model_lift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
     """How far the weekly model beats the best simple method on the held-out year, by pattern and class."""
-    return WeeklyModelPlan(spark, data_dir, settings).model_lift
+    return WeeklyModelPlan(spark, data_dir, settings).with_stored_model(model_dir).model_lift
 
 
 @storage.releases_scratch
 def weekly_demand_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The production job: select a model, retrain it monthly, forecast weekly and publish the schedule.
 
     `reorder_queue` accepts the stored `model_schedule`, `model_monitoring` the stored `weekly_forecasts`, and
     `score_week` the folder itself, which holds the latest model and its calibration.
     """
-    plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "weekly_demand_model")
-    plan.publish(
-        folder, "weekly_forecasts", "model_backtest", "candidate_scores", "model_lift", "policy_inputs"
-    )
-    plan.publish(folder, "safety_factors", "reorder_points", *CALIBRATION)
+    plan = WeeklyModelPlan(spark, data_dir, settings, trials_dir=f"{folder}/trials").with_stored_model(model_dir)
+    searched = () if model_dir else ("candidate_scores", "search_trials")
+    plan.publish(folder, "weekly_forecasts", "model_backtest", "model_lift", "policy_inputs", *searched)
+    _save_calibration(plan, folder)
+    plan.publish(folder, "safety_factors", "reorder_points")
     plan.keep("reorder_schedule")
 
     _save_retrain(plan, plan.retrains[-1], folder)
@@ -163,15 +177,17 @@ def weekly_demand_model(
 def _standing_plan(
     spark: SparkSession, data_dir: str, settings: Settings, folder: str, model_dir: str | None
 ) -> WeeklyModelPlan:
-    """A plan without a search, on the settings stored in `model_dir` or `folder`, else the standing ones."""
-    if not model_dir and not storage.exists(spark, f"{folder}/model.json"):
-        storage.write_document(spark, folder, "model.json", dict(settings.tuning.standing))
-    stored = storage.read_document(spark, model_dir or folder, "model.json")
-    return WeeklyModelPlan(spark, data_dir, settings, winner=Candidate(stored["kind"], stored["params"]))
+    """A plan without a search, on the settings of the model in `model_dir` or `folder`, else the standing ones."""
+    plan = WeeklyModelPlan(spark, data_dir, settings)
+    if model_dir or registry.has_model(spark, folder):
+        return plan.with_stored_model(model_dir or folder)
+    storage.write_document(spark, folder, "standing_settings.json", dict(settings.tuning.standing))
+    plan.use(winner=Candidate(**storage.read_document(spark, folder, "standing_settings.json")))
+    return plan
 
 
 def _publish_retrain(plan: WeeklyModelPlan, folder: str, day: date) -> Retrain:
-    latest = retrain(plan.training_table, plan.winner, day, plan.calendar)
+    (latest,) = retrain(plan.training_table, plan.winner, [day], plan.calendar)
     _save_retrain(plan, latest, folder)
     return latest
 
@@ -194,7 +210,7 @@ def monthly_retrain(
         plan = _standing_plan(spark, data_dir, settings, folder, model_dir)
         latest = _publish_retrain(plan, folder, day or plan.calendar.retrain_origins[-1])
         ahead = plan.weekly_features.where(F.col("t") >= plan.calendar.week_index(latest.trained_on))
-        forecasts = with_model_forecast(PipelineModel.load(f"{folder}/model"), ahead).select(
+        forecasts = with_model_forecast(registry.stored_model(spark, folder).load(), ahead).select(
             ARTICLE,
             F.col("week_start").alias("origin"),
             "h",
@@ -222,12 +238,11 @@ def score_week(
 def _score_week(plan: PolicyPlan, folder: str, day: date) -> DataFrame:
     """Store and return the week's forecasts and new points, after taking them into the stored schedule."""
     spark, rules, week = plan.spark, plan.settings.policy, plan.calendar.week_index(day)
-    if missing := [name for name in ("model", *CALIBRATION) if not storage.exists(spark, f"{folder}/{name}")]:
-        raise FileNotFoundError(f"{folder} holds no {', '.join(missing)}; run weekly_demand_model or weekly_scoring")
-    factors, errors, losses = (spark.read.parquet(f"{folder}/{name}") for name in CALIBRATION)
+    model = registry.stored_model(spark, folder).load()
+    factors, errors, losses = registry.stored_calibration(spark, folder)
     rows = plan.weekly_features.where(F.col("t") == week)
     forecasts = storage.materialize(
-        with_model_forecast(PipelineModel.load(f"{folder}/model"), rows)
+        with_model_forecast(model, rows)
         # One row per segment.
         .join(F.broadcast(factors), "segment", "left")
         .select(
@@ -245,9 +260,8 @@ def _score_week(plan: PolicyPlan, folder: str, day: date) -> DataFrame:
     new = storage.write_table(new.join(forecasts.drop("forecast"), [ARTICLE, "origin"]), folder, f"weeks/{week}")
 
     stored = f"{folder}/model_schedule"
-    if storage.exists(spark, stored):
-        schedule = storage.materialize(points.extend_schedule(read_schedule(spark, stored), new, rules))
-        about = storage.read_document(spark, stored, "about.json")
+    if edition := editions.latest(spark, stored):
+        schedule, about = points.extend_schedule(read_schedule(spark, stored), new, rules), edition.about
     else:
         schedule, about = points.steady_schedule(new, rules), {}
     write_schedule(schedule, stored, about | {"policy": asdict(rules)})
@@ -277,25 +291,31 @@ def weekly_scoring(
 
         def calibrate() -> None:
             plan.use(weekly_forecasts=weekly.with_corrected_model(plan.held_out_forecasts))
-            plan.publish(folder, *CALIBRATION)
+            _save_calibration(plan, folder)
 
         map_concurrently(spark, lambda step: step(), [calibrate, lambda: _publish_retrain(plan, folder, first)])
         weeks = [_score_week(plan, folder, day) for day in plan.calendar.forward_origins if day >= first]
     return _with_entries(union_all(weeks), folder)
 
 
-def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_dir: str | None = None
+) -> DataFrame:
     """The weekly model's error when fitted to growing shares of the data: whether more history would help."""
-    return WeeklyModelPlan(spark, data_dir, settings).learning_curve
+    return WeeklyModelPlan(spark, data_dir, settings).with_stored_model(model_dir).learning_curve
 
 
 @storage.releases_scratch
 def model_explanation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How much each feature moves the weekly model's forecasts; stored with the model's diagnostics."""
-    plan = WeeklyModelPlan(spark, data_dir, settings)
     folder = storage.output_folder(spark, out_dir, "model_explanation")
+    plan = WeeklyModelPlan(spark, data_dir, settings, trials_dir=f"{folder}/trials").with_stored_model(model_dir)
     diagnostics = (
         "learning_curve",
         "weekly_splits",
@@ -305,3 +325,31 @@ def model_explanation(
     )
     plan.publish(folder, "feature_importance", *diagnostics)
     return plan.feature_importance
+
+
+@storage.releases_scratch
+def stored_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The technical report on a stored weekly model: held-out accuracy, feature importance and learning curve.
+
+    Nothing is tuned, and only the smaller samples of the curve are fitted. Where neither `model_dir` nor `out_dir`
+    holds a model, the standing one is first fitted to the train and validation rows and stored as the winner.
+    """
+    folder = storage.output_folder(spark, out_dir, "stored_model_report")
+    plan = _standing_plan(spark, data_dir, settings, folder, model_dir)
+
+    def report() -> None:
+        if not registry.has_model(spark, model_dir or folder):
+            _save_model(plan, plan.selected_model, folder)
+            plan.with_stored_model(folder)
+        plan.publish(folder, "model_lift", "feature_importance", "learning_curve")
+        plan.publish(folder, "technical_report")
+
+    steps = [report, lambda: plan.publish(folder, "weekly_splits", "rank_correlations")]
+    map_concurrently(spark, lambda step: step(), steps)
+    return plan.technical_report

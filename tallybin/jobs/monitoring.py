@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybin.learning import registry
 from tallybin.operators.forecast import monitoring
 from tallybin.operators.frames import as_records
 from tallybin.operators.outcomes import service
@@ -67,3 +68,26 @@ def model_monitoring(
     }
     storage.write_document(spark, folder, "summary.json", summary)
     return plan.model_monitoring
+
+
+@storage.releases_scratch
+def policy_recalibration(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    forecasts_dir: str | None = None,
+) -> DataFrame:
+    """Learn bias factors and buffers anew from the errors since go-live, and show how each reorder point moves.
+
+    The errors are those of the forecasts stored in `forecasts_dir`, or else of the simple ones. The new calibration
+    is published in `out_dir`; make that the model's folder, and `score_week` uses it from then on.
+    """
+    given = {"weekly_forecasts": spark.read.parquet(forecasts_dir)} if forecasts_dir else {}
+    plan = MonitoringPlan(spark, data_dir, settings, **given)
+    folder = storage.output_folder(spark, out_dir, "policy_recalibration")
+    new, *_ = plan.gather("recalibrated", "reorder_points", "fill_gaps")
+    stored = registry.save_calibration(spark, folder, new.gather(*registry.CALIBRATION), errors="since go-live")
+    new.use(**dict(zip(registry.CALIBRATION, stored)))
+    plan.publish(folder, "policy_recalibration")
+    return plan.policy_recalibration

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybin.operators.outcomes import profiles
-from tallybin.operators.policy import backtest, orders, points, queue
+from tallybin.operators.policy import backtest, inbound, orders, points, queue
 from tallybin.operators.warehouse import bills
 from tallybin.plans.policy import PolicyPlan
 from tallybin.settings import DEFAULTS, Settings
@@ -97,6 +97,20 @@ def policy_backtest(
     return outcomes
 
 
+def inbound_rescheduling(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, schedule_dir: str | None = None
+) -> DataFrame:
+    """Which awaited purchase lines can be put off because there is enough without them; never those for production.
+
+    It follows the schedule stored in `schedule_dir`, or else one computed from the simple forecasts.
+    """
+    given = {"reorder_schedule": read_schedule(spark, schedule_dir)} if schedule_dir else {}
+    plan = PolicyPlan(spark, data_dir, settings, **given)
+    plan.keep("current_entries", "inventory_position", "job_allocations")
+    surplus = inbound.surplus_stock(plan.queue_lines, plan.current_entries, plan.criticality)
+    return inbound.reschedule_inbound(plan.purchases, plan.records, surplus, plan.calendar, settings.policy)
+
+
 def queue_item_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whom to order each article from, and which data fixes stand behind its figures."""
     return PolicyPlan(spark, data_dir, settings).queue_item_details

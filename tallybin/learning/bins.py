@@ -7,9 +7,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybin.operators.frames import sum_by
 from tallybin.operators.ordering import quantiles_of_counts, value_counts
 from tallybin.sources.storage import materialize, scratch_scope
 
@@ -19,25 +20,42 @@ BINS = 32
 EDGE_QUANTILES = {f"edge_{number}": (1 - math.cos(math.pi * number / (BINS - 1))) / 2 for number in range(BINS - 1)}
 
 
-def fit_bins(rows: DataFrame, features: Sequence[str]) -> Bucketizer:
-    """A stage that adds `<feature>_bin` for each of the `features`, which hold finite numbers.
+def fit_bins(rows: DataFrame, features: Sequence[str], parts: Sequence[Column]) -> list[Bucketizer]:
+    """For the rows that meet each of `parts`, a stage that adds `<feature>_bin` for each of the `features`.
 
-    Up to `BINS` values each have a bin. With more, the smallest, often 0, keeps its own and exact quantiles divide
-    the others.
+    Features hold finite numbers. Up to `BINS` values each have a bin. With more, the smallest, often 0, keeps its
+    own and exact quantiles divide the others. No row outside a part affects its bins.
     """
+    key = ["part", "feature"]
     with scratch_scope(rows.sparkSession):
-        cells = rows.unpivot([], list(features), "feature", "amount")
-        counts = materialize(value_counts(cells, ["feature"], "amount"))
-        extents = counts.groupBy("feature").agg((F.count("*") <= BINS).alias("has_few"), F.min("value").alias("lowest"))
-        counts = counts.join(F.broadcast(extents), "feature")
-        few = counts.where("has_few").groupBy("feature").agg(F.collect_list("value"))
-        many = quantiles_of_counts(counts.where("NOT has_few AND value > lowest"), ["feature"], EDGE_QUANTILES)
-        edges = dict(few.union(many.select("feature", F.array(*EDGE_QUANTILES))).collect())
-    return Bucketizer(
-        splitsArray=[[-math.inf, *sorted(set(edges[name])), math.inf] for name in features],
-        inputCols=list(features),
-        outputCols=[f"{name}_bin" for name in features],
-    )
+        counts = materialize(_counts_by_part(rows, features, parts))
+        extents = counts.groupBy(key).agg((F.count("*") <= BINS).alias("has_few"), F.min("value").alias("lowest"))
+        counts = counts.join(F.broadcast(extents), key)
+        few = counts.where("has_few").groupBy(key).agg(F.collect_list("value"))
+        many = quantiles_of_counts(counts.where("NOT has_few AND value > lowest"), key, EDGE_QUANTILES)
+        found = few.union(many.select(*key, F.array(*EDGE_QUANTILES))).collect()
+    edges = {(part, feature): sorted(set(values)) for part, feature, values in found}
+    return [
+        Bucketizer(
+            splitsArray=[[-math.inf, *edges.get((part, name), [0.0]), math.inf] for name in features],
+            inputCols=list(features),
+            outputCols=[f"{name}_bin" for name in features],
+        )
+        for part in range(len(parts))
+    ]
+
+
+def _counts_by_part(rows: DataFrame, features: Sequence[str], parts: Sequence[Column]) -> DataFrame:
+    """The `value_counts` of every `part` and `feature`, from one pass however much the parts overlap.
+
+    Rows that belong to the same parts are a cohort, such as the targets that closed between two retrains. Each row
+    is counted once, in its cohort, and a part's counts are the merged counts of its cohorts.
+    """
+    cohort = sum(F.when(where, 1 << part).otherwise(0).cast("long") for part, where in enumerate(parts))
+    cells = rows.withColumn("cohort", cohort).unpivot("cohort", list(features), "feature", "amount")
+    counts = value_counts(cells, ["cohort", "feature"], "amount")
+    shared = counts.withColumn("part", F.explode(F.lit(list(range(len(parts))))))
+    return sum_by(shared.where(F.getbit("cohort", "part") == 1), ["part", "feature", "value"], "rows")
 
 
 def max_bins_to_read(size: int) -> int:

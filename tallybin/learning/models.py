@@ -2,21 +2,23 @@
 
 import math
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybin.functions.columns import is_finite
+from tallybin.functions.columns import is_finite, or_else
 from tallybin.learning.bins import fit_bins, max_bins_to_read
 from tallybin.operators.forecast.accuracy import wape
 from tallybin.operators.ordering import quantiles
+from tallybin.session import once
 from tallybin.settings import Tuning
-from tallybin.sources.storage import checkpoint
+from tallybin.sources.storage import checkpoint, materialize
 from tallybin.terms import ARTICLE
 
 KINDS = ("ridge", "forest", "boosted")
@@ -27,7 +29,10 @@ FORECAST_DECIMALS = 6
 SCORE_DECIMALS = 9
 
 # Every running task of every concurrent fit holds up to `maxMemoryInMB` in node statistics. Less means more passes.
-TREE_RESOURCES = {"maxMemoryInMB": 64, "cacheNodeIds": True, "checkpointInterval": 10}
+TREE_RESOURCES = {"maxMemoryInMB": 64, "checkpointInterval": 10}
+
+# The settings other than its own parameters that can change what a trial gives.
+TRIAL_SETTINGS = ("seed", "rows_per_task", "forecast_ceiling", "min_gain", "patience")
 
 TOO_LITTLE_HISTORY = "the history is too short: there are no rows to fit a model to"
 
@@ -39,12 +44,20 @@ class Candidate:
     kind: str
     params: Mapping[str, float]
 
+    def with_params(self, **changes) -> "Candidate":
+        return Candidate(self.kind, {**self.params, **changes})
+
+    def spark_params(self) -> dict:
+        if self.kind == "ridge":
+            return dict(self.params)
+        # As text without a decimal point, 1 would mean one feature and not all of them.
+        return {**self.params, "featureSubsetStrategy": str(float(self.params.get("featureSubsetStrategy", 1)))}
+
     def estimator(self, seed: int) -> Estimator:
         if self.kind == "ridge":
             return LinearRegression(elasticNetParam=0.0, standardization=True, solver="normal", **self.params)
-        # As text without a decimal point, 1 would mean one feature and not all of them.
-        feature_share = str(float(self.params.get("featureSubsetStrategy", 1)))
-        params = {**TREE_RESOURCES, **self.params, "featureSubsetStrategy": feature_share, "seed": seed}
+        # Cached node ids spare tasks a copy of the forest. Boosting grows one small tree at a time, and gains nothing.
+        params = {**TREE_RESOURCES, "cacheNodeIds": self.kind == "forest", **self.spark_params(), "seed": seed}
         return {"forest": RandomForestRegressor, "boosted": GBTRegressor}[self.kind](**params)
 
 
@@ -88,68 +101,142 @@ class TrainingTable:
             f"{name}_input": f"if(abs({name}) < double('inf'), double({name}), {float(fill)!r}d)"
             for name, fill in fills.items()
         }
-        self._encoder = _adding(inputs)
-        self._inputs = list(inputs)
+        self.encoder, self.inputs = _adding(inputs), list(inputs)
         guess = first_guess.format_map(dict(zip(fills, inputs))) if tuning.start_from_rate else "0"
-        self._start = f"log1p(greatest({guess}, 0))"
-        labelled = rows.where(F.isnotnull("target"))
-        if not (size := labelled.count()):
-            raise ValueError(TOO_LITTLE_HISTORY)
-        label = F.expr(f"log1p(target) - {self._start} AS label")
-        self._encoded = checkpoint(
-            self._encoder.transform(labelled)
-            .select(*ROW_KEY, "h", "split", "target", *inputs, label)
-            .repartition(math.ceil(size / tuning.rows_per_task), *ROW_KEY)
-            .sortWithinPartitions(*ROW_KEY)
+        self.start = f"log1p(greatest({guess}, 0))"
+        columns = dict.fromkeys([*ROW_KEY, "h", "split", "target", *fills])
+        self._labelled = materialize(rows.where(F.isnotnull("target")).select(*columns))
+        self._encoded = self.encoder.transform(self._labelled).withColumns(
+            {"start": F.expr(self.start), "label": F.expr(f"log1p(target) - {self.start}")}
         )
 
-    def extent(self, where: Column) -> tuple[int, float]:
-        """How many labelled rows meet `where`, and the largest forecast to allow a model that learned from them."""
-        size, largest = self._encoded.where(where).agg(F.count("*"), F.max("target")).first()
-        if not size:
-            raise ValueError(TOO_LITTLE_HISTORY)
-        return size, self.tuning.forecast_ceiling * largest
+    def sizes(self, *parts: Column) -> tuple[int, ...]:
+        """How many labelled rows meet each of `parts`."""
+        return tuple(self._labelled.agg(*map(F.count_if, parts)).first())
+
+    def conditions(self, where: Column) -> dict:
+        """All that decides how a candidate fares on the rows that meet `where`, with a digest in place of the rows."""
+        digest = F.sum(F.xxhash64(*self._labelled.columns).cast("decimal(38, 0)"))
+        rows = self._labelled.where(where).agg(F.count("*"), digest).first()
+        settings = {name: getattr(self.tuning, name) for name in TRIAL_SETTINGS}
+        return {"rows": tuple(rows), "inputs": self.encoder.getStatement(), "start": self.start} | settings
+
+    def training_sets(
+        self, parts: Sequence[Column], ceiling: float | None = None, validation: Column | None = None
+    ) -> list["TrainingSet"]:
+        """The rows that meet each of `parts`, with those that meet `validation` to judge by.
+
+        One pass measures all parts, and one more finds their bins if trees ask for them. Without a `ceiling`,
+        forecasts are limited in proportion to each part's largest target.
+        """
+
+        def measures(where: Column) -> Column:
+            mean = F.round(F.avg(F.when(where, F.col("label"))), SCORE_DECIMALS)
+            own_ceiling = self.tuning.forecast_ceiling * F.max(F.when(where, F.col("target")))
+            return F.struct(F.count_if(where), mean, own_ceiling if ceiling is None else F.lit(float(ceiling)))
+
+        is_validation = F.lit(False) if validation is None else or_else(validation, False)
+        marked = self._encoded.withColumn("is_validation", is_validation)
+        bins = once(partial(fit_bins, self._encoded, self.inputs, parts))
+        return [
+            TrainingSet(self, marked.where(where | is_validation), lambda part=part: bins()[part], *measured)
+            for part, (where, measured) in enumerate(zip(parts, marked.agg(*map(measures, parts)).first()))
+        ]
+
+    def training_set(
+        self, where: Column, ceiling: float | None = None, validation: Column | None = None
+    ) -> "TrainingSet":
+        return self.training_sets([where], ceiling, validation)[0]
+
+    def fit(self, candidate: Candidate, where: Column, ceiling: float | None = math.inf) -> PipelineModel:
+        """A single model of the rows that meet `where`."""
+        return self.training_set(where, ceiling).fit(candidate)
 
-    def ceiling(self, where: Column) -> float:
-        return self.extent(where)[1]
+    def score(self, model: PipelineModel, where: Column) -> float | None:
+        """The model's WAPE on the rows that meet `where`; None if their targets sum to 0."""
+        return _wape(model.transform(self._labelled.where(where)))
 
-    def fit(self, candidate: Candidate, where: Column, ceiling: float = math.inf) -> PipelineModel:
-        """A model of the rows that meet `where`. It adds `log_forecast`, and `model_forecast` in units."""
-        return self.fitter(where, ceiling)(candidate)
 
-    def fitter(self, where: Column, ceiling: float = math.inf) -> Callable[[Candidate], PipelineModel]:
-        """`fit` for any number of candidates, which share the bins of the features."""
-        rows = self._encoded.where(where)
-        size, mean = rows.agg(F.count("*"), F.round(F.avg("label"), SCORE_DECIMALS)).first()
-        if not size:
-            raise ValueError(TOO_LITTLE_HISTORY)
-        bins = fit_bins(rows, self._inputs)
-        plain = [VectorAssembler(inputCols=self._inputs, outputCol="features")]
-        binned = [bins, VectorAssembler(inputCols=bins.getOutputCols(), outputCol="features")]
+class TrainingSet:
+    """`size` rows of a `TrainingTable`, for any number of candidates to be fitted to, also side by side.
+
+    They are stored as vectors when the first candidate needs them: once as they are, for ridges, and once in bins,
+    for trees. Labels lose their `mean`, so that a tree that draws none of a few rows forecasts that and not 0.
+    """
 
-        # Models learn what to add to the mean, so that a tree that draws none of a few rows forecasts that and not 0.
-        centred = rows.withColumn("label", F.col("label") - mean)
-        plain_rows = PipelineModel(plain).transform(centred)
+    def __init__(
+        self,
+        table: TrainingTable,
+        rows: DataFrame,
+        bins: Callable[[], Bucketizer],
+        size: int,
+        mean: float,
+        ceiling: float,
+    ):
+        self.table, self.tuning, self.size, self.mean, self.ceiling = table, table.tuning, size, mean, ceiling
+        self._plain = once(lambda: self._stored(rows, [], table.inputs))
+        self._binned = once(lambda: self._stored(rows, [bins()], bins().getOutputCols()))
+
+    def estimator(self, candidate: Candidate) -> Estimator:
+        estimator = candidate.estimator(self.tuning.seed)
+        return estimator.setMaxBins(max_bins_to_read(self.size)) if estimator.hasParam("maxBins") else estimator
+
+    def regressor(self, candidate: Candidate) -> Model:
+        """Spark ML's own model, which works on the stored vectors."""
+        return self.estimator(candidate).fit(self._prepared(candidate)[1].where("NOT is_validation"))
+
+    def fit(self, candidate: Candidate) -> PipelineModel:
+        """A model that adds to feature rows `log_forecast`, and `model_forecast` in units."""
+        stages = [self.table.encoder, *self._prepared(candidate)[0], self.regressor(candidate)]
+        return PipelineModel([*stages, _adding(self._forecasts(self.table.start))])
+
+    def fit_all(self, candidates: Sequence[Candidate]) -> Iterator[tuple[int, Model]]:
+        """The position and `regressor` of each of some candidates of one kind, fitted as threads ask for the next.
+
+        Boosting ends at the first round that gains too little on the validation rows.
+        """
+        shared, vectors = self.estimator(Candidate(candidates[0].kind, {})), self._prepared(candidates[0])[1]
+        if shared.hasParam("validationIndicatorCol"):
+            shared.setParams(validationIndicatorCol="is_validation", validationTol=self.tuning.min_gain)
+        else:
+            vectors = vectors.where("NOT is_validation")
+        own = [{shared.getParam(name): value for name, value in each.spark_params().items()} for each in candidates]
+        return shared.fitMultiple(vectors, own)
+
+    def validation_vectors(self, candidate: Candidate) -> DataFrame:
+        return self._prepared(candidate)[1].where("is_validation")
+
+    def validation_wape(self, candidate: Candidate, regressor: Model) -> float | None:
+        predicted = regressor.transform(self.validation_vectors(candidate))
+        return _wape(predicted.withColumn("model_forecast", F.expr(self._forecasts("start")["model_forecast"])))
+
+    def _prepared(self, candidate: Candidate) -> tuple[list[Transformer], DataFrame]:
+        return self._plain() if candidate.kind == "ridge" else self._binned()
+
+    def _stored(self, rows: DataFrame, stages: list, columns: list[str]) -> tuple[list[Transformer], DataFrame]:
+        """The stages that lead to vectors of `columns`, and those vectors in an order that no rerun changes."""
+        if not self.size:
+            raise ValueError(TOO_LITTLE_HISTORY)
+        stages = [*stages, VectorAssembler(inputCols=columns, outputCol="features")]
+        dealt = rows.repartition(self._tasks(), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
         # The metadata of bins would make the trees treat them as categories without an order.
-        binned_rows = PipelineModel(binned).transform(centred).withMetadata("features", {"ml_attr": {}})
-        in_logs = f"{self._start} + double('{mean}') + prediction"
-        in_units = f"least(greatest(round(expm1({in_logs}), {FORECAST_DECIMALS}), 0d), double('{ceiling}'))"
+        vectors = PipelineModel(stages).transform(dealt).withMetadata("features", {"ml_attr": {}})
+        label = (F.col("label") - self.mean).alias("label")
+        return stages, checkpoint(vectors.select("features", label, "start", "target", "is_validation"))
 
-        def fit(candidate: Candidate) -> PipelineModel:
-            estimator = candidate.estimator(self.tuning.seed)
-            if is_trees := estimator.hasParam("maxBins"):
-                estimator.setMaxBins(max_bins_to_read(size))
-            stages = binned if is_trees else plain
-            regressor = estimator.fit(binned_rows if is_trees else plain_rows)
-            decoder = _adding({"log_forecast": in_logs, "model_forecast": in_units})
-            return PipelineModel([self._encoder, *stages, regressor, decoder])
+    def _tasks(self) -> int:
+        """Every task sends statistics for every node, so up to eight tasks their number follows the rows' root."""
+        full_tasks = self.size / self.tuning.rows_per_task
+        return math.ceil(max(2, math.sqrt(8 * full_tasks), full_tasks))
 
-        return fit
+    def _forecasts(self, start: str) -> dict[str, str]:
+        in_logs = f"{start} + double('{self.mean}') + prediction"
+        in_units = f"least(greatest(round(expm1({in_logs}), {FORECAST_DECIMALS}), 0d), double('{self.ceiling}'))"
+        return {"log_forecast": in_logs, "model_forecast": in_units}
 
-    def score(self, model: PipelineModel, where: Column) -> float | None:
-        """The model's WAPE on the rows that meet `where`; None if their targets sum to 0."""
-        scored = model.transform(self.rows.where(where)).withColumn("actual", F.col("target"))
-        return scored.agg(F.round(wape("model_forecast"), SCORE_DECIMALS)).first()[0]
+
+def _wape(scored: DataFrame) -> float | None:
+    return scored.withColumn("actual", F.col("target")).agg(F.round(wape("model_forecast"), SCORE_DECIMALS)).first()[0]
 
 
 def _adding(columns: Mapping[str, str]) -> SQLTransformer:

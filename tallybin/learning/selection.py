@@ -1,31 +1,22 @@
 """Tuning each kind of model on the validation block, and choosing among them."""
 
 import json
-import math
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candidates, random_order
+from tallybin.learning.models import KINDS, Candidate, TrainingTable, random_order
+from tallybin.learning.search import Search
+from tallybin.learning.trials import Trial, TrialTable
 from tallybin.operators.forecast.features import in_split
 from tallybin.operators.frames import constant_rows
 from tallybin.session import map_concurrently
-from tallybin.sources.storage import scratch_scope
+from tallybin.sources.storage import scratch_folder
 
 LEARNING_CURVE_PERCENTS = (10, 25, 50, 75, 100)
 
 
-class Trial(NamedTuple):
-    candidate: Candidate
-    validation_wape: float | None
-
-    @property
-    def loss(self) -> float:
-        return math.inf if self.validation_wape is None else self.validation_wape
-
-
 def choose_winner(best: dict[str, Trial], boosted_margin: float) -> Candidate:
     """The lowest validation error wins, but boosted trees are preferred when they are nearly as good."""
     lowest = min(best.values(), key=lambda trial: trial.loss)
@@ -37,32 +28,27 @@ def before_test() -> Column:
 
 
 class Selection:
-    """The outcome of the search, which runs on construction. Test rows are never fitted or tuned on."""
-
-    def __init__(self, table: TrainingTable):
-        self.table, self.spark = table, table.rows.sparkSession
-        self.ceiling = table.ceiling(before_test())
+    """The outcome of the search, which runs on construction. Test rows are never fitted or tuned on.
 
-        def attempt(candidate: Candidate) -> Trial:
-            return Trial(candidate, table.score(fit(candidate), in_split("validation")))
+    With a `trials_dir`, a search that is started again on the same rows repeats no trial that had finished.
+    """
 
-        # Boosting takes longest, round after round, so it starts first and the forests fill the cores left over.
-        candidates = [candidate for kind in reversed(KINDS) for candidate in draw_candidates(kind, table.tuning)]
-        with scratch_scope(self.spark):
-            fit = table.fitter(in_split("train"), self.ceiling)
-            trials = sorted(map_concurrently(self.spark, attempt, candidates), key=lambda trial: trial.loss)
-        self.best = {kind: next(trial for trial in trials if trial.candidate.kind == kind) for kind in KINDS}
+    def __init__(self, table: TrainingTable, trials_dir: str | None = None):
+        self.table, self.spark = table, table.rows.sparkSession
+        self._all_rows = table.training_set(before_test())
+        self.ceiling = self._all_rows.ceiling
+        self.trials = TrialTable(self.spark, trials_dir or scratch_folder(self.spark), table.conditions(before_test()))
+        search = Search(table.training_set(in_split("train"), self.ceiling, in_split("validation")), self.trials)
+        self.best = dict(zip(KINDS, map_concurrently(self.spark, search.best, KINDS)))
         self.winner = choose_winner(self.best, table.tuning.boosted_margin)
 
     def refit(self, kind: str) -> PipelineModel:
         """The best candidate of a kind, fitted to the train and validation rows together."""
-        return self.table.fit(self.best[kind].candidate, before_test(), self.ceiling)
+        return self._all_rows.fit(self.best[kind].candidate)
 
     def scores(self, refitted: dict[str, PipelineModel]) -> DataFrame:
         """One row per kind: its best settings, their validation error, and the test error after refitting."""
-        sizes = self.table.rows.agg(
-            *[F.count_if(in_split(name)) for name in ("train", "validation", "test")]
-        ).first()
+        sizes = self.table.sizes(*map(in_split, ("train", "validation", "test")))
 
         def row(kind: str) -> tuple:
             candidate, validation_wape = self.best[kind]
@@ -76,22 +62,26 @@ class Selection:
             dict(zip(KINDS, map_concurrently(self.spark, row, KINDS))),
         )
 
-    def learning_curve(self) -> DataFrame:
-        """The winner's error on its own rows and on the test rows, as it is given more of the data."""
-        table = self.table
-        sizes = table.rows.agg(F.count_if(before_test()), F.count_if(in_split("test"))).first()
-
-        def row(percent: int) -> tuple:
-            sampled = before_test() & (F.pmod(random_order(table.tuning.seed), 100) < percent)
-            fitted = table.rows.where(sampled).count()
-            if not fitted:
-                return *sizes, 0, None, None
-            model = table.fit(self.winner, sampled, self.ceiling)
-            return *sizes, fitted, table.score(model, sampled), table.score(model, in_split("test"))
 
-        return constant_rows(
-            self.spark,
-            """sample_percent int, available_rows bigint, test_rows bigint, fitted_rows bigint,
-            train_wape double, test_wape double""",
-            dict(zip(LEARNING_CURVE_PERCENTS, map_concurrently(self.spark, row, LEARNING_CURVE_PERCENTS))),
-        )
+def learning_curve(table: TrainingTable, candidate: Candidate, model: PipelineModel) -> DataFrame:
+    """The candidate's error on its own rows and on the test rows, as it is given more of the data.
+
+    `model` is its fit to all train and validation rows, and serves as the last point.
+    """
+    spark, sizes = table.rows.sparkSession, table.sizes(before_test(), in_split("test"))
+    draw = F.pmod(random_order(table.tuning.seed), 100)
+    samples = {percent: before_test() & (draw < percent) for percent in LEARNING_CURVE_PERCENTS}
+    sets = dict(zip(samples, table.training_sets(list(samples.values()), table.training_set(before_test()).ceiling)))
+
+    def row(percent: int) -> tuple:
+        if not sets[percent].size:
+            return *sizes, 0, None, None
+        fitted = model if percent == 100 else sets[percent].fit(candidate)
+        return *sizes, sets[percent].size, table.score(fitted, samples[percent]), table.score(fitted, in_split("test"))
+
+    return constant_rows(
+        spark,
+        """sample_percent int, available_rows bigint, test_rows bigint, fitted_rows bigint,
+        train_wape double, test_wape double""",
+        dict(zip(samples, map_concurrently(spark, row, samples))),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import or_else
+from tallybin.llm.common.ragged import bytes_of
 from tallybin.llm.common.rows import document_text
 from tallybin.llm.common.words import split_words
 from tallybin.llm.common.workers import per_text
@@ -24,7 +25,7 @@ from tallybin.session import map_concurrently
 from tallybin.sources import storage
 
 GROUP = ["lang", "source"]
-COUNTS = "lang string, source string, term string, count long"
+TERMS = "lang string, term string, holders array<struct<source: string, count: long>>"
 
 # Every ASCII character but the letters.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
@@ -34,19 +35,22 @@ SCALE = 10**9
 
 # The largest `vocabSize` that Spark ML takes, so that no term is dropped for being rarer than others.
 NO_VOCABULARY_LIMIT = 2**31 - 1
-FITS_AT_ONCE = 3
+FITS_AT_ONCE = 2
+
+# The size of a vocabulary is estimated from the terms whose bytes add up to a multiple of this.
+GAUGED_ONE_IN = 61
 
 
 @dataclass(frozen=True)
 class SourceProfiles:
-    """`counts` has the positive `count` of each kept `term` per `lang` and `source`.
+    """`terms` has each kept `term` of a `lang` with its `holders`: the sources that use it, and their counts.
 
-    `groups` has a row for every such group, even one without terms, with the `total` of its counts and the size
-    of its language's `vocabulary`.
+    `groups` has a row for every language and source, even without terms, with the `total` of its counts and the
+    size of its language's `vocabulary`.
     """
 
     groups: DataFrame
-    counts: DataFrame
+    terms: DataFrame
 
 
 def audit_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 200, smoothing: int = 1) -> DataFrame:
@@ -83,17 +87,26 @@ def profile_sources(docs: DataFrame, min_documents: int = 3, terms_per_fit: int
         return f"{folder}/{number}"
 
     with storage.scratch_scope(spark):
-        texts = docs.select(*names, per_text(spark, _spaced_terms, "string")(document_text()).alias("terms"))
+        terms = per_text(spark, _spaced_terms, "terms string, gauged string")(document_text())
+        texts = docs.select(*names, terms.alias("cut")).select(*GROUP, "cut.*")
         paths = map_concurrently(spark, count, enumerate(_vocabularies(texts, terms_per_fit)), FITS_AT_ONCE)
-    counts = storage.read_folders(spark, COUNTS, paths)
-    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("vocabulary"))
-    totals = sum_by(docs.select(*names, F.lit(0).alias("total")).union(counts.select(*GROUP, "count")), GROUP, "total")
-    return SourceProfiles(storage.materialize(lookup(totals, sizes, "lang").fillna(0, ["vocabulary"])), counts)
+    terms = storage.read_folders(spark, TERMS, paths)
+    sizes = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"))
+    counts = docs.select(*names, F.lit(0).alias("total")).union(terms.select("lang", F.inline("holders")))
+    groups = lookup(sum_by(counts, GROUP, "total"), sizes, "lang").fillna(0, ["vocabulary"])
+    return SourceProfiles(storage.materialize(groups), terms)
 
 
 def _spaced_terms(texts: pa.Array) -> pa.Array:
+    """Each text's terms, and those of them that are gauged, joined by spaces."""
+
+    def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), values), " ")
+
     terms = split_words(pc.ascii_lower(texts), SEPARATORS)
-    return pc.binary_join(pa.ListArray.from_arrays(terms.bounds.astype(np.int32), terms.values), " ")
+    gauged = np.flatnonzero(bytes_of(terms.values).sums(np.uint32) % GAUGED_ONE_IN == 0)
+    sample = joined(terms.values.take(gauged), np.searchsorted(gauged, terms.bounds))
+    return pa.StructArray.from_arrays([joined(terms.values, terms.bounds), sample], ["terms", "gauged"])
 
 
 def _vocabularies(texts: DataFrame, terms_per_fit: int) -> list[DataFrame]:
@@ -102,7 +115,7 @@ def _vocabularies(texts: DataFrame, terms_per_fit: int) -> list[DataFrame]:
     def in_folders(rows: DataFrame, name: Column) -> DataFrame:
         folder, named = storage.scratch_folder(rows.sparkSession), rows.withColumn("folder", name)
         named.write.parquet(folder, partitionBy="folder")
-        return storage.read_folders(rows.sparkSession, named.schema, [folder]).where(F.col("terms") != "")
+        return storage.read_folders(rows.sparkSession, named.schema, [folder])
 
     def dealt(language: DataFrame, hands: int) -> list[DataFrame]:
         if hands <= 1:
@@ -113,10 +126,10 @@ def _vocabularies(texts: DataFrame, terms_per_fit: int) -> list[DataFrame]:
         stored = in_folders(parts.agg(F.array_join(F.collect_list("term"), " ").alias("terms")), F.col("hand"))
         return [stored.where(F.col("folder") == hand) for hand in range(hands)]
 
-    texts = in_folders(texts, F.sha2("lang", 256))
-    terms = texts.select("folder", F.explode(F.split("terms", " ")).alias("term"))
+    texts = in_folders(texts, F.when(F.col("terms") != "", F.sha2("lang", 256))).where(F.isnotnull("folder"))
+    terms = texts.select("folder", F.explode(F.split("gauged", " ")).alias("term"))
     # One row per language.
-    sizes = terms.groupBy("folder").agg(F.approx_count_distinct("term").alias("size")).collect()
+    sizes = terms.groupBy("folder").agg((GAUGED_ONE_IN * F.approx_count_distinct("term")).alias("size")).collect()
     return [
         hand
         for name, size in sorted(sizes, key=lambda row: -row.size)
@@ -125,7 +138,7 @@ def _vocabularies(texts: DataFrame, terms_per_fit: int) -> list[DataFrame]:
 
 
 def _summed_vectors(texts: DataFrame, min_documents: int) -> DataFrame:
-    """The columns of `COUNTS` for one vocabulary.
+    """The columns of `TERMS` for one vocabulary.
 
     This is `Summarizer.sum` per source, but sparse and in whole numbers. That one keeps a dense running mean
     per group and task, which neither fits a large vocabulary nor is exact.
@@ -142,9 +155,11 @@ def _summed_vectors(texts: DataFrame, min_documents: int) -> DataFrame:
         .groupBy(*GROUP, "index")
         .agg(F.sum(F.col("count").cast("long")).alias("count"))
     )
-    vocabulary = spark.sparkContext.broadcast(pa.array(model.vocabulary, pa.string()))
-    term = F.arrow_udf(lambda indexes: vocabulary.value.take(indexes), "string")
-    return sums.select(*GROUP, term("index").alias("term"), "count")
+    # Read from the saved model, the vocabulary reaches the join without being copied into Python.
+    model.save(saved := storage.scratch_folder(spark))
+    vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("index", "term"))
+    named = sums.join(vocabulary.hint("shuffle_hash"), "index").groupBy("index", "lang", "term")
+    return named.agg(F.collect_list(F.struct("source", "count")).alias("holders")).drop("index")
 
 
 def source_distances(profiles: SourceProfiles, smoothing: int = 1) -> DataFrame:
@@ -154,43 +169,58 @@ def source_distances(profiles: SourceProfiles, smoothing: int = 1) -> DataFrame:
     right for the terms of each, which act alike if they have the same count, and for the shared ones.
     """
     groups = profiles.groups.withColumn("p_absent", _share("0", smoothing))
-    shares = lookup(profiles.counts, groups, GROUP, "inner").withColumn("p", _share("count", smoothing))
-    spectrum = storage.materialize(shares.groupBy(*GROUP, "p", "p_absent").agg(F.count("*").alias("terms")))
-    absent, held = groups.select(*GROUP, "p_absent"), shares.select(*GROUP, "term", "p", "p_absent")
-
-    def paired(own: DataFrame, other: DataFrame, value: Column, *keys: str) -> DataFrame:
-        other = other.withColumnsRenamed({"source": "item", "p": "q", "p_absent": "q_absent"})
-        pairs = spread_join(own, other, ["lang", *keys]).where(F.col("source") != F.col("item"))
-        return pairs.groupBy(*GROUP, "item").agg(F.sum(value).alias("value"))
+    shares = lookup(_counts(profiles), groups, GROUP, "inner").withColumn("p", _share("count", smoothing))
+    alike = _counts(profiles).groupBy(*GROUP, "count").agg(F.count("*").alias("terms"))
+    spectrum = lookup(alike, groups, GROUP, "inner").withColumn("p", _share("count", smoothing))
+    spectrum = storage.materialize(spectrum.select(*GROUP, "p", "p_absent", "terms"))
+    absent, as_other = groups.select(*GROUP, "p_absent"), {"source": "item", "p": "q", "p_absent": "q_absent"}
+
+    def in_language(sides: tuple[DataFrame, DataFrame]) -> DataFrame:
+        return spread_join(sides[0], sides[1].withColumnsRenamed(as_other), "lang")
+
+    sides = [(groups.drop("total"), absent), (spectrum, absent), (absent, spectrum)]
+    everyone, own_terms, other_terms = map_concurrently(groups.sparkSession, in_language, sides)
+    # No term has more holders than there are sources, and all common terms have about that many.
+    holders = shares.groupBy("lang", "term").agg(F.collect_list(F.struct(*as_other)).alias("holders"))
+    shared = holders.select("lang", "holders", F.inline("holders"))
+    shared = shared.select("*", F.inline("holders").alias(*as_other.values()))
 
     neither, own_only, other_only = _gap("p_absent", "q_absent"), _gap("p", "q_absent"), _gap("p_absent", "q")
     steps = [
-        (groups.select(*absent.columns, "vocabulary"), absent, F.col("vocabulary") * neither),
-        (spectrum, absent, F.col("terms") * (own_only - neither)),
-        (absent, spectrum, F.col("terms") * (other_only - neither)),
-        (held, held, _gap("p", "q") - own_only - other_only + neither, "term"),
+        (everyone, F.col("vocabulary") * neither),
+        (own_terms, F.col("terms") * (own_only - neither)),
+        (other_terms, F.col("terms") * (other_only - neither)),
+        (shared, _gap("p", "q") - own_only - other_only + neither),
     ]
-    parts = map_concurrently(groups.sparkSession, lambda step: paired(*step), steps)
-    return _ranked(sum_by(union_all(parts), [*GROUP, "item"], "value"))
+    pair = [*GROUP, "item"]
+    parts = [rows.where("source != item").groupBy(pair).agg(F.sum(value).alias("value")) for rows, value in steps]
+    return _ranked(sum_by(union_all(parts), pair, "value"))
 
 
 def telling_terms(profiles: SourceProfiles, top: int = 200, smoothing: int = 1) -> DataFrame:
     """For each group, the `top` terms as `item` that it uses more than its language does, by their `_gap`."""
     languages = sum_by(profiles.groups, ["lang", "vocabulary"], "total")
-    overall = lookup(sum_by(profiles.counts, ["lang", "term"], "count"), languages, "lang", "inner")
-    usual = overall.select("lang", "term", _share("count", smoothing).alias("q"))
-    own = lookup(profiles.counts, profiles.groups, GROUP, "inner")
-    own = own.select(*GROUP, "term", _share("count", smoothing).alias("p"))
-    # A term has at most one row per source.
-    above = own.join(usual.hint("merge"), ["lang", "term"]).where(F.col("p") > F.col("q"))
+    overall = F.aggregate("holders.count", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    usual = lookup(profiles.terms.withColumn("count", overall), languages, "lang", "inner", identity="term")
+    usual = usual.select("lang", "term", "holders", _share("count", smoothing).alias("q"))
+    own = lookup(usual.select("lang", "term", "q", F.inline("holders")), profiles.groups, GROUP, "inner")
+    above = own.withColumn("p", _share("count", smoothing)).where(F.col("p") > F.col("q"))
     gaps = above.select(*GROUP, F.col("term").alias("item"), _gap("p", "q").alias("value"))
     return _ranked(gaps).where(F.col("rank") <= top)
 
 
+def _counts(profiles: SourceProfiles) -> DataFrame:
+    return profiles.terms.select("lang", "term", F.inline("holders"))
+
+
 def _share(count: str, smoothing: int) -> Column:
-    """One more than a term's smoothed share of the `total`, in whole billionths; 1 without a vocabulary."""
-    smoothed = f"cast({count} + {smoothing:d} AS decimal(20, 0))"
-    return F.expr(f"1 + {smoothed} * {SCALE} div greatest(total + {smoothing:d} * vocabulary, 1)")
+    """One more than a term's smoothed share of the `total`, in whole billionths.
+
+    The slow decimal arithmetic is kept for the counts whose product with the scale would not fit in 64 bits.
+    """
+    part, whole = f"bigint({count} + {smoothing:d})", f"greatest(total + {smoothing:d} * vocabulary, 1)"
+    plain, wide = f"{part} * {SCALE} div {whole}", f"cast({part} AS decimal(20, 0)) * {SCALE} div {whole}"
+    return F.expr(f"1 + if({part} < {2**63 // SCALE}, {plain}, {wide})")
 
 
 def _gap(p: str, q: str) -> Column:

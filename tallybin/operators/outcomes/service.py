@@ -80,6 +80,20 @@ def service_kpis(
     )
 
 
+def fill_record(service: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per criticality, the months since go-live that missed the fill target, and the worst of all."""
+    return (
+        service.where((F.col("scenario") == ACTUAL_SCENARIO) & (F.col("dimension") == "criticality"))
+        .where(F.col("period").isin(calendar.live_months))
+        .groupBy(F.col("group_name").alias("criticality"))
+        .agg(
+            F.count_if(F.col("fill_gap") > 0).cast("int").alias("months_below"),
+            F.max("fill_gap").alias("worst_gap"),
+            F.min_by("period", F.struct(0 - F.col("fill_gap"), "period")).alias("worst_period"),
+        )
+    )
+
+
 def service_attainment(
     forecasts: DataFrame, schedule: DataFrame, inputs: DataFrame, service: DataFrame, calendar: Calendar
 ) -> DataFrame:
@@ -94,20 +108,10 @@ def service_attainment(
         .groupBy("criticality")
         .agg(F.count("*").alias("scored"), share(is_covered).alias("covered_share"))
     )
-    fill = (
-        service.where((F.col("scenario") == ACTUAL_SCENARIO) & (F.col("dimension") == "criticality"))
-        .where(F.col("period").isin(calendar.live_months))
-        .groupBy(F.col("group_name").alias("criticality"))
-        .agg(
-            F.count_if(F.col("fill_gap") > 0).cast("int").alias("months_below"),
-            F.max("fill_gap").alias("worst_gap"),
-            F.min_by("period", F.struct(0 - F.col("fill_gap"), "period")).alias("worst_period"),
-        )
-    )
     levels = cover.sparkSession.tvf.explode(texts(CRITICALITIES)).toDF("criticality")
     return (
         levels.join(cover, "criticality", "left")
-        .join(fill, "criticality", "left")
+        .join(fill_record(service, calendar), "criticality", "left")
         .fillna(0, ["scored", "months_below"])
     )
 

@@ -23,6 +23,11 @@ ORDER_NOW, ORDER_SOON, OK = QUEUE_STATUSES
 FALLBACK_LOT_DAYS = 135
 
 
+def lot_size() -> Column:
+    """What a schedule entry orders at a time."""
+    return F.coalesce("order_qty", at_least(FALLBACK_LOT_DAYS * scheduled_rate(), 1.0))
+
+
 def _available() -> Column:
     return F.col("on_hand") + F.col("on_order") - F.col("allocated")
 
@@ -38,7 +43,7 @@ def queue_lines(
 ) -> DataFrame:
     """Each scheduled article's available stock, status and suggested order, and its relative `headroom`."""
     level, available = F.col("level"), _available()
-    lot = F.coalesce("order_qty", at_least(FALLBACK_LOT_DAYS * scheduled_rate(), 1.0))
+    lot = lot_size()
     lots_needed = at_least(F.ceil(F.round((level - available) / lot, 9)), 1)
     return (
         entries.join(position.select(ARTICLE, F.col("on_hand_units").alias("on_hand")), ARTICLE, "left")

@@ -9,13 +9,16 @@ with a long side are found through their rarest tokens (the prefix filter of Cha
 2006) and then verified.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.operators.frames import union_all
-from tallybin.operators.joins import lookup
+from tallybin.operators.joins import lookup, spread_join
+from tallybin.operators.ordering import with_rank
+from tallybin.session import map_concurrently
 from tallybin.sources.storage import materialize
 
 # The largest set whose subsets are listed, the width of a band of sizes, and the most sets that may hold a token
@@ -30,21 +33,55 @@ SLACK = 1e-6
 
 def similar_pairs(sets: DataFrame, threshold: float, block: Sequence[str] = ()) -> DataFrame:
     """`id`, `match` and `similarity` of all pairs in a block that reach `threshold`, with id < match."""
-    short = _short_matches(sets, _subsets(sets, threshold, block), threshold, block)
-    return _unordered(short.unionByName(_long_matches(sets, sets, threshold, block, stands_in=F.lit(False))))
+    return _unordered(_matches(sets, sets, threshold, block, lambda members, family, scope: members))
 
 
-def spanning_pairs(sets: DataFrame, threshold: float, block: Sequence[str], stands_in: Column) -> DataFrame:
-    """Enough of `similar_pairs` to connect the same sets: in a family of like sets, each pairs with the smallest.
+def spanning_pairs(sets: DataFrame, threshold: float, block: Sequence[str], conflicts: DataFrame) -> DataFrame:
+    """Enough of `similar_pairs` to connect the same sets, even if any of the `conflicts` are then struck out.
 
-    Only sets that meet `stands_in` are used in place of others. The result therefore stays sufficient if the
-    caller goes on to strike out pairs of the other sets.
+    These are distinct pairs of `id` and `other`, in both orders. In a family of like sets each pairs with a few
+    stand-ins, so the result grows with the number of sets and of conflicts, and not with their square.
     """
-    key = [*block, "subset", "size"]
-    hubs = materialize(_subsets(sets.where(stands_in), threshold, block).groupBy(key).agg(F.min("id").alias("id")))
-    others = _subsets(sets.where(~stands_in), threshold, block).join(hubs, key, "left_anti").select(hubs.columns)
-    short = _short_matches(sets, hubs.union(others), threshold, block)
-    return _unordered(short.unionByName(_long_matches(sets, sets, threshold, block, stands_in)))
+    choose = _smallest if conflicts.isEmpty() else partial(_stand_ins, conflicts=conflicts)
+    return _unordered(_matches(sets, sets, threshold, block, choose))
+
+
+def _matches(
+    probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str], choose: Callable
+) -> DataFrame:
+    """Matches of short and of long sets, some of them several times.
+
+    Catalog entries that are equally similar to a probe form a family, and only those that `choose` picks are offered.
+    It is given the members, the columns that name a family, and those that two families share if they can match.
+    """
+
+    def short() -> DataFrame:
+        holders = choose(_subsets(catalog, threshold, block), [*block, "subset", "size"], [*block, "subset"])
+        return _short_matches(probes, holders, threshold, block)
+
+    kinds = [short, partial(_long_matches, probes, catalog, threshold, block, choose)]
+    return union_all(map_concurrently(probes.sparkSession, lambda find: find(), kinds))
+
+
+def _smallest(members: DataFrame, family: list[str], scope: list[str]) -> DataFrame:
+    return materialize(members.groupBy(family).agg(F.min("id").alias("id")))
+
+
+def _stand_ins(members: DataFrame, family: list[str], scope: list[str], conflicts: DataFrame) -> DataFrame:
+    """Each family's hubs, and the members that are in conflict with a hub and so cannot rely on it.
+
+    If the member with the fewest conflicts has n of them, the n + 1 with the fewest are hubs. Of the pairs between
+    the hubs of any two families one is then free of conflict, and it joins all who rely on the hubs.
+    """
+    counted = members.select(*family, "id").join(conflicts.groupBy("id").count(), "id", "left")
+    counted = materialize(counted.fillna(0, ["count"]))
+    calmest = materialize(counted.groupBy(family).agg(F.min(F.struct("count", "id")).alias("calmest")))
+    contested = lookup(counted, calmest.where("calmest.count > 0"), family, "inner")
+    ranked = with_rank(contested, family, ["count", "id"], "place")
+    hubs = materialize(ranked.where("place <= calmest.count + 1").select(*family, "id"))
+    rivals = lookup(conflicts, hubs, "id", "inner").select(*scope, F.col("other").alias("id")).distinct()
+    excluded = counted.join(rivals, rivals.columns, "left_semi").select(hubs.columns)
+    return materialize(union_all([calmest.where("calmest.count = 0").select(*family, "calmest.id"), hubs, excluded]))
 
 
 def _unordered(matches: DataFrame) -> DataFrame:
@@ -54,10 +91,8 @@ def _unordered(matches: DataFrame) -> DataFrame:
 
 def best_matches(probes: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
     """Each probe's most similar catalog entry, ties to the smallest, if it reaches `threshold`."""
-    # Of the entries of one size that hold a subset only the smallest can win by it, however many there are.
-    holders = _subsets(catalog, threshold, ()).groupBy("subset", "size").agg(F.min("id").alias("id"))
-    short = _short_matches(probes, holders, threshold, ())
-    matches = short.unionByName(_long_matches(probes, catalog, threshold, (), stands_in=F.lit(True)))
+    # Of the entries that are equally similar only the smallest can win, however many there are.
+    matches = _matches(probes, catalog, threshold, (), _smallest)
     return matches.groupBy("id").agg(
         F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
         F.max("similarity").alias("similarity"),
@@ -92,37 +127,33 @@ def _short_matches(
         .where(F.col("similarity") >= threshold)
     )
     offered = holders.select(*block, "subset", F.col("size").alias("match_size"), F.col("id").alias("match"))
-    # Spark's size estimate overlooks that every set has become many subsets, and might broadcast them.
-    matches = wanted.join(offered.hint("merge"), ["subset", "match_size", *block])
-    return matches.select("id", "match", "similarity")
+    return spread_join(wanted, offered, ["subset", "match_size", *block]).select("id", "match", "similarity")
 
 
 def _long_matches(
-    probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str], stands_in: Column
+    probes: DataFrame, catalog: DataFrame, threshold: float, block: Sequence[str], choose: Callable
 ) -> DataFrame:
     """The matches in which at least one set is long.
 
     Catalog entries that agree in size and in their common tokens are equally similar to any probe that shares
-    none of their rare ones. Among those that meet `stands_in`, only the smallest is offered to such probes.
+    none of their rare ones. They are a family, of which only those that `choose` picks are offered to such probes.
     """
     may_match_long = F.size("tokens") / (SHORT_SIZE + 1) >= threshold
     probes = probes.where(may_match_long)
-    catalog = catalog.where(may_match_long).withColumn("apart", F.when(~stands_in, F.col("id")))
-    catalog = catalog.withColumnRenamed("id", "match")
+    catalog = catalog.where(may_match_long).withColumnRenamed("id", "match")
     tokens = _ranked_tokens(probes, catalog, block)
     is_common = F.col("frequency") > RARE_HOLDERS
-    leaders = (
+    members = (
         tokens.where(F.isnotnull("match"))
-        .groupBy(*block, "size", "apart", "match")
-        .agg(F.sort_array(F.collect_list(F.when(is_common, F.col("token")))).alias("common"))
-        .groupBy(*block, "size", "apart", "common")
-        .agg(F.min("match").alias("match"))
+        .groupBy(*block, "size", F.col("match").alias("id"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.when(is_common, F.col("token")))), " ").alias("common"))
     )
+    leaders = choose(members, [*block, "size", "common"], list(block)).select(F.col("id").alias("match"))
     # A token can be the rarest that a set shares with a match only if enough are left after it.
     rarest = tokens.where(F.col("tokens_left") / F.col("size") >= threshold)
     needs_leader = F.isnotnull("match") & is_common
     offered = rarest.where(~needs_leader).unionByName(rarest.where(needs_leader).join(leaders, "match", "left_semi"))
-    candidates = _candidates(offered, threshold, block)
+    candidates = _candidates(materialize(offered), threshold, block)
     shared = F.size(F.array_intersect("tokens", "match_tokens"))
     return (
         lookup(materialize(candidates), catalog.select("match", F.col("tokens").alias("match_tokens")), "match")
@@ -153,7 +184,7 @@ def _candidates(rare: DataFrame, threshold: float, block: Sequence[str]) -> Data
         *block, "match", "token", size.alias("match_size"), left.alias("match_left"), band(size).alias("band")
     )
     best_case = _jaccard(F.least(left, "match_left"), size, F.col("match_size"))
-    pairs = wanted.join(offered.hint("merge"), ["token", "band", *block]).where(best_case >= threshold)
+    pairs = spread_join(wanted, offered, ["token", "band", *block]).where(best_case >= threshold)
     return pairs.select("id", "match").distinct()
 
 
@@ -163,7 +194,7 @@ def _ranked_tokens(probes: DataFrame, catalog: DataFrame, block: Sequence[str])
     `tokens_left` counts the token and the commoner ones: the most that a match can share if this is its rarest.
     """
     tokens = union_all([probes, catalog]).select(
-        *block, "id", "match", "apart", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+        *block, "id", "match", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
     frequency = materialize(tokens.groupBy(*block, "token").agg(F.count("match").alias("frequency")))
     commonest_first = Window.partitionBy("id", "match").orderBy(F.desc("frequency"), "token")

@@ -112,7 +112,7 @@ def _explode(jobs: DataFrame, bills: DataFrame, period: Column | str, qty: str,
     per_product = jobs.groupBy(period, "product_number").agg(
         F.sum(qty).alias("builds"), F.count("*").alias("job_count")
     )
-    needs = per_product.join(bills, "product_number").withColumn(
+    needs = lookup(bills, per_product, "product_number", "inner").withColumn(
         name, F.col("builds") * F.col("qty_per_unit")
     )
     return sum_by(needs, [ARTICLE, per_product.columns[0]], name, "job_count")
@@ -150,7 +150,7 @@ def visible_requirements(
     )
     needs = lookup(bills, leads.select(ARTICLE, "corrected_lead_days"), ARTICLE, "inner")
     return (
-        ahead.join(needs, "product_number")
+        spread_join(ahead, needs, "product_number")
         .where(F.col("days_ahead") <= F.col("corrected_lead_days"))
         .groupBy(ARTICLE, "origin")
         .agg(

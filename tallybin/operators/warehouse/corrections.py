@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybin.functions import erp
 from tallybin.functions.columns import or_else, value_for
+from tallybin.functions.dates import month_of
 from tallybin.functions.text import plain_number
 from tallybin.terms import CORRECTION_TEXTS
 
@@ -88,6 +89,23 @@ def posting_errors(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def correct_postings(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger without reversed duplicates, and with the right item and quantity on the other postings."""
+    kept = _with_fixes(corrections, ledger).where(~F.col("is_reversed"))
+    return kept.withColumns({"item_number": F.col("right_item"), "qty": F.col("right_qty")}).select(ledger.columns)
+
+
+def monthly_changes(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per month, its postings, those that are reversed, and the others that change their item or their quantity."""
+    is_kept = ~F.col("is_reversed")
+    return _with_fixes(corrections, ledger).groupBy(month_of("txn_date").alias("txn_month")).agg(
+        F.count("*").alias("postings"),
+        F.count_if("is_reversed").alias("reversed"),
+        F.count_if(is_kept & (F.col("right_item") != F.col("item_number"))).alias("repointed"),
+        F.count_if(is_kept & (F.col("right_qty") != F.col("qty"))).alias("requantified"),
+    )
+
+
+def _with_fixes(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every posting with its `right_item` and `right_qty`, and whether it `is_reversed`."""
 
     def fix(kind: str) -> Column:
         return F.max(F.when(is_kind(kind), F.col("corrected_to")))
@@ -101,12 +119,12 @@ def correct_postings(corrections: DataFrame, ledger: DataFrame) -> DataFrame:
             F.bool_or(is_kind("duplicate")).alias("is_reversed"),
         )
     )
-    return (
-        ledger.join(fixes, "txn_id", "left")
-        .where(~F.col("is_reversed").eqNullSafe(True))
-        .withColumn("item_number", F.coalesce("right_item", "item_number"))
-        .withColumn("qty", F.coalesce(F.col("right_qty") * F.signum("qty"), "qty"))
-        .select(ledger.columns)
+    return ledger.join(fixes, "txn_id", "left").withColumns(
+        {
+            "right_item": F.coalesce("right_item", "item_number"),
+            "right_qty": F.coalesce(F.col("right_qty") * F.signum("qty"), "qty"),
+            "is_reversed": or_else("is_reversed", False),
+        }
     )
 
 

@@ -1,13 +1,13 @@
 """Usage per article and period, as posted and as cleaned.
 
 Postings are summed per period before they are shuffled, so a busy item arrives at every later step as one row
-per period, like any other.
+per period, like any other. The sums are exact, so no figure depends on how the rows were partitioned.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions import erp
+from tallybin.functions import erp, sums
 from tallybin.functions.columns import at_least, or_else, rounded
 from tallybin.functions.dates import month_of
 from tallybin.operators.frames import sum_by, union_all
@@ -16,6 +16,8 @@ from tallybin.operators.warehouse.findings import findings
 from tallybin.operators.warehouse.resolution import crosswalk, with_article
 from tallybin.terms import ARTICLE
 
+POSTED = ("merged_units", "usage_delta")
+
 
 def usage_by_record(ledger: DataFrame, *periods: Column) -> DataFrame:
     """`units_used` per item number, and per period if one is given, as posted."""
@@ -26,8 +28,10 @@ def usage_by_record(ledger: DataFrame, *periods: Column) -> DataFrame:
 def unrecorded_usage(log: DataFrame, records: DataFrame) -> DataFrame:
     """`unrecorded_units` per article: what people estimate was used, over all history, but never posted."""
     estimates = findings(log, "UNRECORDED", "item_number").where(F.col("amount") > 0)
-    per_record = estimates.groupBy("item_number").agg(F.sum("amount").alias("unrecorded_units"))
-    return sum_by(with_article(per_record, records), [ARTICLE], "unrecorded_units")
+    parts = sums.part_names(["amount"])
+    per_record = sum_by(estimates.withColumns(sums.in_parts(["amount"])), ["item_number"], *parts)
+    per_article = sum_by(with_article(per_record, records), [ARTICLE], *parts)
+    return per_article.select(ARTICLE, *sums.rejoined(["amount"])).withColumnRenamed("amount", "unrecorded_units")
 
 
 def with_clean_units(periods: DataFrame, unrecorded: DataFrame, name: str) -> DataFrame:
@@ -37,11 +41,11 @@ def with_clean_units(periods: DataFrame, unrecorded: DataFrame, name: str) -> Da
     """
 
     def settled(amount: Column | str) -> Column:
-        """A sum without the noise that depends on row order, so that reversed postings cancel exactly."""
+        """A sum to the billionth, so that reversed postings cancel exactly."""
         return rounded(or_else(amount, 0.0), 9)
 
     posted = settled("merged_units")
-    all_posted = settled(F.sum("merged_units").over(Window.partitionBy(ARTICLE)))
+    all_posted = settled(sums.exact_sum("merged_units", Window.partitionBy(ARTICLE)))
     add_back = settled("unrecorded_units") * posted / at_least(all_posted, 1.0)
     has_input = F.isnotnull("merged_units") | F.isnotnull("usage_delta")
     clean = F.when(has_input, at_least(posted + add_back + settled("usage_delta"), 0.0))
@@ -49,18 +53,19 @@ def with_clean_units(periods: DataFrame, unrecorded: DataFrame, name: str) -> Da
 
 
 def _usage_and_deltas(ledger: DataFrame, errors: DataFrame, period: Column) -> DataFrame:
+    """The `POSTED` amounts, in the parts of an exact sum."""
     usage = ledger.where(erp.is_usage()).select("item_number", period, F.abs("qty").alias("merged_units"))
     deltas = errors.where(F.isnotnull("usage_delta")).select("item_number", period, "usage_delta")
-    return union_all([usage, deltas])
+    return union_all([usage, deltas]).withColumns(sums.in_parts(POSTED))
 
 
 def weekly_amounts(ledger: DataFrame, errors: DataFrame, records: DataFrame) -> DataFrame:
     """The parts of weekly usage that simply add up: `merged_units` and `usage_delta` per article and week."""
-    amounts = ("merged_units", "usage_delta")
+    key, amounts = [ARTICLE, "week_start"], sums.part_names(POSTED)
     week = F.trunc("txn_date", "week").alias("week_start")
     rows = _usage_and_deltas(ledger, errors.where("is_usage_posting"), week)
     on_live_records = join_for_sums(rows, crosswalk(records), "item_number", amounts)
-    return sum_by(on_live_records, [ARTICLE, "week_start"], *amounts)
+    return sum_by(on_live_records, key, *amounts).select(*key, *sums.rejoined(POSTED))
 
 
 def weekly_usage(
@@ -88,13 +93,15 @@ def monthly_usage(
 
     Unlike the weekly series, the clean tier takes in quantity corrections on postings of every type.
     """
-    amounts = ("merged_units", "usage_delta", "true_units")
+    key, amounts = [ARTICLE, "month_start"], [*sums.part_names(POSTED), "true_units"]
     posted = _usage_and_deltas(ledger, errors, month_of("txn_date").alias("month_start"))
     rows = join_for_sums(union_all([posted, _true_units(demand)]), crosswalk(records), "item_number", amounts)
-    on_own_record = F.when(F.col("item_number") == F.col(ARTICLE), F.col("merged_units"))
-    months = sum_by(
-        rows.withColumn("raw_units", on_own_record), [ARTICLE, "month_start"], "raw_units", *amounts
-    )
+    on_own_record = {
+        raw: F.when(F.col("item_number") == F.col(ARTICLE), F.col(merged))
+        for raw, merged in zip(sums.part_names(["raw_units"]), sums.part_names(["merged_units"]))
+    }
+    months = sum_by(rows.withColumns(on_own_record), key, *on_own_record, *amounts)
+    months = months.select(*key, *sums.rejoined(["raw_units", *POSTED]), "true_units")
     return with_clean_units(months, unrecorded, "clean_units").select(
         ARTICLE, "month_start", "raw_units", "merged_units", "clean_units", "true_units"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallybin.operators.audit import (
+    controls,
     documents,
     master,
     postings,
@@ -126,6 +127,16 @@ class AuditPlan(WarehousePlan):
             self.jobs, *self.gather("complete_article_bills", "article_bills"), self.calendar
         )
 
+    @dataset
+    def expected_quantities(self) -> DataFrame:
+        return controls.expected_quantities(
+            self.jobs, self.article_bills, self.service_orders, self.purchases, self.records
+        )
+
+    @dataset
+    def ledger_reconciliation(self) -> DataFrame:
+        return controls.reconcile_documents(*self.gather("expected_quantities", "corrected_ledger"))
+
     @dataset
     def cleaned_master(self) -> DataFrame:
         return remediation.clean_item_master(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybin.operators.warehouse.staging import stage
 from tallybin.session import map_concurrently
 from tallybin.settings import DEFAULTS, Settings
+from tallybin.sources.bucketed import dealt_like
 from tallybin.sources.storage import materialize, write_table
 from tallybin.sources.tables import read_table
 
@@ -63,13 +64,18 @@ class Plan:
     ledger = dataset(lambda self: self.staged("inventory_transactions"))
     purchases = dataset(lambda self: self.staged("purchase_orders"))
     jobs = dataset(lambda self: self.staged("production_orders"))
+    service_orders = dataset(lambda self: self.staged("service_orders"))
     counts = dataset(lambda self: self.staged("cycle_counts"))
     buyer_notes = dataset(lambda self: self.staged("buyer_spreadsheet"))
-    correction_entries = dataset(lambda self: self.staged("posting_corrections"))
     review_log = dataset(lambda self: self.staged("review_log"))
     true_demand = dataset(lambda self: self.staged("true_demand"))
     positions = dataset(lambda self: self.staged("daily_positions"))
 
+    @dataset
+    def correction_entries(self) -> DataFrame:
+        """In the buckets of a staged ledger, so that they meet their postings without moving any."""
+        return dealt_like(self.staged("posting_corrections"), f"{self.data_dir}/inventory_transactions")
+
     def gather(self, *names: str) -> list:
         """The named datasets, built side by side."""
         return map_concurrently(self.spark, lambda name: getattr(self, name), names)

@@ -1,6 +1,7 @@
 """The learned monthly and weekly models."""
 
 from dataclasses import replace
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallybin.learning import explanation
 from tallybin.learning.models import KINDS, Candidate, TrainingTable, median_fills, with_model_forecast
+from tallybin.learning.registry import stored_model
 from tallybin.learning.retraining import Retrain, monthly_retrains, walk_forward
-from tallybin.learning.selection import Selection, before_test
+from tallybin.learning.selection import Selection, before_test, learning_curve
 from tallybin.operators.forecast import accuracy, baselines, weekly
 from tallybin.operators.forecast.features import (
     MONTHLY_FEATURES,
@@ -29,11 +31,34 @@ SCORED_COLUMNS = (*weekly.FORECAST_COLUMNS, "model_forecast")
 
 
 class ModelPlan(PolicyPlan):
-    """What both grains share. A subclass supplies `training_table` and `model_backtest`."""
+    """What both grains share. A subclass supplies `FEATURES`, `training_table` and `model_backtest`."""
+
+    def with_stored_model(self, model_dir: str | None) -> Self:
+        """Take the winner from a model folder, if one is named, so that nothing starts a search.
+
+        A model that has been retrained since lends only its settings, and is fitted again without the test rows.
+        """
+        if model_dir:
+            stored = stored_model(self.spark, model_dir)
+            if tuple(stored.about["features"]) != self.FEATURES:
+                raise ValueError(f"the model in {model_dir} was fitted to other features than this job uses")
+            self.use(winner=stored.candidate)
+            if not stored.has_seen_test_rows:
+                self.use(selected_model=stored.load())
+        return self
+
+    @dataset
+    def trials_dir(self) -> str | None:
+        """Hand in a folder to keep the trials in, and a search that was stopped goes on where it was."""
+        return None
 
     @dataset
     def selection(self) -> Selection:
-        return Selection(self.training_table)
+        return Selection(self.training_table, self.trials_dir)
+
+    @dataset
+    def search_trials(self) -> DataFrame:
+        return self.selection.trials.read()
 
     @dataset
     def refitted_models(self) -> dict[str, PipelineModel]:
@@ -49,7 +74,7 @@ class ModelPlan(PolicyPlan):
 
     @dataset
     def selected_model(self) -> PipelineModel:
-        return self.training_table.fit(self.winner, before_test(), self.training_table.ceiling(before_test()))
+        return self.training_table.fit(self.winner, before_test(), ceiling=None)
 
     @dataset
     def candidate_scores(self) -> DataFrame:
@@ -57,7 +82,7 @@ class ModelPlan(PolicyPlan):
 
     @dataset
     def learning_curve(self) -> DataFrame:
-        return self.selection.learning_curve()
+        return learning_curve(self.training_table, self.winner, self.selected_model)
 
     @dataset
     def model_lift(self) -> DataFrame:
@@ -65,6 +90,8 @@ class ModelPlan(PolicyPlan):
 
 
 class MonthlyModelPlan(ModelPlan):
+    FEATURES = MONTHLY_FEATURES
+
     @dataset
     def training_table(self) -> TrainingTable:
         columns = (ARTICLE, "origin", "t", "split", "target", *MONTHLY_FEATURES)
@@ -85,7 +112,7 @@ class MonthlyModelPlan(ModelPlan):
             "naive",
             "actual",
             "baseline",
-            F.lit(self.selection.winner.kind).alias("model_kind"),
+            F.lit(self.winner.kind).alias("model_kind"),
             F.col("model_forecast").alias("forecast"),
         )
 
@@ -93,6 +120,8 @@ class MonthlyModelPlan(ModelPlan):
 class WeeklyModelPlan(ModelPlan):
     """Here `weekly_forecasts` are the model's, so every policy dataset follows the model."""
 
+    FEATURES = WEEKLY_FEATURES
+
     @dataset
     def training_table(self) -> TrainingTable:
         fills = dict.fromkeys(WEEKLY_FEATURES, 0.0)
@@ -110,7 +139,7 @@ class WeeklyModelPlan(ModelPlan):
 
     @dataset
     def retrains(self) -> list[Retrain]:
-        return monthly_retrains(self.training_table, self.selection.winner, self.calendar)
+        return monthly_retrains(self.training_table, self.winner, self.calendar)
 
     @dataset
     def forward_forecasts(self) -> DataFrame:
@@ -147,3 +176,7 @@ class WeeklyModelPlan(ModelPlan):
         )
         contributions = explanation.shapley_values(self.selected_model, explained, background, WEEKLY_FEATURES)
         return explanation.feature_importance(contributions)
+
+    @dataset
+    def technical_report(self) -> DataFrame:
+        return explanation.technical_report(*self.gather("model_lift", "feature_importance", "learning_curve"))

@@ -1,11 +1,14 @@
 """The watch over live forecasts and the service that they bought."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybin.operators.forecast import drift, monitoring
 from tallybin.operators.outcomes import service
+from tallybin.operators.policy import recalibration
 from tallybin.plans.base import dataset
 from tallybin.plans.policy import PolicyPlan
+from tallybin.sources.storage import materialize
 from tallybin.terms import ARTICLE
 
 
@@ -42,3 +45,22 @@ class MonitoringPlan(PolicyPlan):
             "forward_accuracy", "drift_report", "service_kpis", "stockout_episodes", "jobs"
         )
         return monitoring.model_status(*evidence, self.calendar, self.settings.monitoring)
+
+    @dataset
+    def fill_gaps(self) -> DataFrame:
+        """Each article with the `worst_gap` to the fill target that its criticality has had."""
+        per_criticality = F.broadcast(service.fill_record(self.service_kpis, self.calendar))
+        return materialize(self.policy_inputs.join(per_criticality, "criticality").select(ARTICLE, "worst_gap"))
+
+    @dataset
+    def recalibrated(self) -> PolicyPlan:
+        """This week's policy as it follows from the errors since go-live."""
+        forecasts, inputs = self.gather("weekly_forecasts", "policy_inputs")
+        renewed = materialize(recalibration.recalibrated_forecasts(forecasts, self.calendar.forward_origins[-1]))
+        given = {"weekly_forecasts": renewed, "item_attributes": self.item_attributes, "policy_inputs": inputs}
+        return PolicyPlan(self.spark, self.data_dir, self.settings, **given)
+
+    @dataset
+    def policy_recalibration(self) -> DataFrame:
+        new = self.recalibrated.gather("weekly_forecasts", "error_scale", "reorder_points")
+        return recalibration.compare_points(*new, self.reorder_points, self.fill_gaps, self.settings.monitoring)

@@ -1,8 +1,11 @@
 """Starting a Spark session, and submitting independent pieces of work to it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +13,7 @@ from pyspark.sql import SparkSession
 # Results do not depend on any of these; a session configured elsewhere works too.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,3 +43,26 @@ def map_concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Put this thread's Spark jobs in a pool, which gets an even share of the cores under the fair scheduler."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
+
+
+def once(build: Callable) -> Callable:
+    """A function that gives what `build` returns. It runs at the first call, and other threads wait for it."""
+    lock, built = Lock(), cache(build)
+
+    def shared():
+        with lock:
+            return built()
+
+    return shared

@@ -112,6 +112,7 @@ class AuditRules:
     phantom_age_days: int = 90
     recent_count_days: int = 90
     count_tolerance: float = 0.05
+    count_months: Mapping[str, int] = field(default_factory=lambda: {"A": 1, "B": 3, "C": 12})
     outlier_score: float = 3.5
     duplicate_similarity: float = 0.8
     free_text_similarity: float = 0.62
@@ -159,6 +160,8 @@ class PolicyRules:
     hold_band: float = 0.20
     order_soon_days: int = 14
     on_order_days: int = 90
+    imminent_days: int = 7
+    deferral_days: int = 28
     min_lead_samples: int = 4
     lead_window_days: int = 180
     order_span_days: int = 5
@@ -200,14 +203,20 @@ class CostAssumptions:
 class Tuning:
     """The random search over model settings: trials per kind, and (low, high) for each parameter.
 
+    The best one in `cull` of the trials goes on from a heat; with 1, all get their full size. Boosting keeps a round
+    only if it takes the share `min_gain` off the validation loss, and looks `patience` rounds past the best one.
+
     `standing` is what is refitted each month where no search has stored other settings, and `ablation` is the
     boosted model that compares the tiers of cleaning. With `start_from_rate`, a model learns what to add to last
-    year's rate. Training rows are dealt to tasks of about `rows_per_task`, whatever the cluster, because trees draw
-    their rows per task. Every split is chosen from the statistics of all tasks.
+    year's rate. Training rows are dealt to tasks of at most about `rows_per_task`, whatever the cluster, because
+    trees draw their rows per task. Every split is chosen from the statistics of all tasks.
     """
 
     trials: int = 12
     monthly_trials: int = 15
+    cull: int = 4
+    min_gain: float = 2e-4
+    patience: int = 10
     seed: int = 42
     boosted_margin: float = 0.005
     forecast_ceiling: float = 4.0

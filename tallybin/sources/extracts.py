@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from tallybin.sources.quoted_lines import read_records
+from tallybin.sources.storage import largest_file
+
 OPERATIONAL_TABLES = (
     "inventory_transactions",
     "item_master",
@@ -23,9 +26,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks inside its fields cannot be split, so each one is kept to a task's worth of rows.
+# Splitting a file that may have line breaks inside its fields takes extra passes, so each is kept to a task's worth.
 ROWS_PER_FILE = 250_000
 
+# A field is wholly in quotes, with those inside it doubled, or has none.
+FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\z"
+
 
 class MisfitValues(ValueError):
     """An extract holds values that do not fit their declared types."""
@@ -76,10 +83,31 @@ def misfit_values(text: DataFrame, name: str, schema: str) -> DataFrame:
 
 
 def read_text(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """The fields of `<folder>/<name>.csv` as they are written."""
+    """The fields of `<folder>/<name>.csv` as they are written.
+
+    Spark's own reader gives each file to one task. Files larger than `spark.sql.files.maxPartitionBytes` are cut
+    into records by many tasks instead. That gives the same rows, but fails on a quote in a field that is not quoted.
+    """
+    path = f"{folder}/{name}.csv"
     as_text = StructType([StructField(column, StringType()) for column in StructType.fromDDL(schema).names])
-    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
-    return reader.csv(f"{folder}/{name}.csv", as_text)
+    if largest_file(spark, path) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return _parsed(read_records(spark, path), name, as_text)
+    return spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS).csv(path, as_text)
+
+
+def _parsed(records: DataFrame, name: str, as_text: StructType) -> DataFrame:
+    def refused(problem: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{name} has {problem}: "), F.left("record", F.lit(200))))
+
+    is_declared = F.lower(F.replace("record", F.lit('"'))) == ",".join(as_text.names).lower()
+    is_row = (
+        F.when(F.col("is_header"), F.when(is_declared, False).otherwise(refused("the wrong header")))
+        .when(F.col("record").rlike(WELL_QUOTED), True)
+        .otherwise(refused("a stray quote"))
+    )
+    fields = F.from_csv("record", as_text.toDDL(), {"mode": "FAILFAST", **CSV_OPTIONS})
+    # Unlike a star, `inline` parses a record once for all of its fields.
+    return records.where(is_row).select(F.inline(F.array(fields)))
 
 
 def _typed(field: StructField) -> Column:

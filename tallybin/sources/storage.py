@@ -160,6 +160,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its file system, and from the root if it was relative."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of the largest one in a folder."""
+    files, location = _locate(spark, path)
+    return max((entry.getLen() for entry in files.listStatus(location)), default=0)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of a folder; none if it does not exist."""
     files, location = _locate(spark, folder)

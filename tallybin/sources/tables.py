@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallybin.sources.bucketed import read_staged
 from tallybin.sources.extracts import read_extract
 from tallybin.sources.schemas import SCHEMAS, STAGED_NAMES
 from tallybin.sources.storage import exists
@@ -14,6 +15,10 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it under another type."""
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return any(exists(spark, f"{data_dir}/{table}{ending}") for ending in (".parquet", "", ".csv"))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The declared columns of `<table>.parquet`, else of a staged folder `<table>`, else of `<table>.csv`."""
     path = f"{data_dir}/{table}"
@@ -21,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return spark.read.schema(SCHEMAS[table]).parquet(f"{path}.parquet")
     if exists(spark, path):
         columns, renamed = StructType.fromDDL(SCHEMAS[table]).names, STAGED_NAMES.get(table, {})
-        return spark.read.parquet(path).select([renamed.get(name, name) for name in columns]).toDF(*columns)
+        return read_staged(spark, path).select([renamed.get(name, name) for name in columns]).toDF(*columns)
     if exists(spark, f"{path}.csv"):
         return read_extract(spark, data_dir, table, SCHEMAS[table])
     raise FileNotFoundError(f"{data_dir} holds no table {table}")

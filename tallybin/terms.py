@@ -13,10 +13,12 @@ REGULAR_TYPES = ("ISSUE", "BACKFLUSH", "RECEIPT", "ADJUST")
 INFLOW_TYPES = ("RECEIPT", "RETURN", "ADJUST")
 OUTFLOW_TYPES = ("ISSUE", "BACKFLUSH", "SCRAP")
 
-# Adjustment reasons: those posted by shelf counts, those that explain nothing, and those the audit flags.
+# Adjustment reasons: those posted by shelf counts, those that explain nothing, those the audit flags, and those
+# that the ERP has accepted since go-live.
 COUNT_REASONS = ("COUNT", "CYCLE")
 VAGUE_REASONS = ("ADJ", "VAR", "MISC")
 CATCH_ALL_REASONS = ("ADJ", "VAR", "MISC", "COUNT")
+ALLOWED_REASONS = ("CYCLE", "DAMAGE", "SCRAP", "RECOUNT", "RETURN")
 
 # Item codes under which buyers type free-text purchases, and logins used by more than one person.
 GENERIC_ITEMS = ("NONSTOCK", "MISC", "SHOPSUPPLY")

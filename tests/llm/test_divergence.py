@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybin.llm import queries
-from tallybin.llm.divergence import COUNTS, SourceProfiles, audit_sources, profile_sources, source_distances
+from tallybin.llm.divergence import TERMS, SourceProfiles, audit_sources, profile_sources, source_distances
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, tuples
 
@@ -69,7 +69,8 @@ def test_the_audit_equals_dense_brute_force(large_spark, rows):
 
 def test_a_vocabulary_dealt_to_several_vectorizers_gives_the_same_counts(spark, rows):
     english = [row for row in rows if row[2] == "en"]
-    found = profile_sources(documents(spark, english, SCHEMA), min_documents=2, terms_per_fit=900).counts
+    found = profile_sources(documents(spark, english, SCHEMA), min_documents=2, terms_per_fit=900).terms
+    found = found.selectExpr("*", "inline(holders)").select("lang", "source", "term", "count")
     sources = counted(english, min_documents=2)["en"]
     assert tuples(found) == sorted(("en", source, *each) for source in sources for each in sources[source].items())
 
@@ -77,9 +78,9 @@ def test_a_vocabulary_dealt_to_several_vectorizers_gives_the_same_counts(spark,
 def test_counts_of_trillions_stay_exact(spark):
     sources = {"a": Counter(x=7 * 10**12 + 1, y=3), "b": Counter(y=5 * 10**12, z=10**12 + 7)}
     groups = [("en", source, own.total(), 3) for source, own in sources.items()]
-    counts = [("en", source, *each) for source, own in sources.items() for each in own.items()]
+    terms = [("en", term, [(source, own[term]) for source, own in sources.items() if own[term]]) for term in "xyz"]
     profiles = SourceProfiles(
-        frame(spark, "lang string, source string, total long, vocabulary long", groups), frame(spark, COUNTS, counts)
+        frame(spark, "lang string, source string, total long, vocabulary long", groups), frame(spark, TERMS, terms)
     )
     expected = [(row[1], *row[3:]) for row in dense_audit({"en": sources}) if row[2] == "pair"]
     assert tuples(source_distances(profiles), "source", "item", "value", "rank") == expected

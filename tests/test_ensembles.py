@@ -33,7 +33,7 @@ def features_of(rows) -> list[str]:
 
 def fitter(rows, rows_per_task: int):
     tuning = Tuning(seed=0, rows_per_task=rows_per_task)
-    return TrainingTable(rows, dict.fromkeys(features_of(rows), 0.0), tuning).fitter(F.lit(True))
+    return TrainingTable(rows, dict.fromkeys(features_of(rows), 0.0), tuning).training_set(F.lit(True)).fit
 
 
 def predictions(model, rows, column: str = "log_forecast") -> np.ndarray:

@@ -7,19 +7,19 @@ import shutil
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallybin.jobs.models import score_week
-from tallybin.learning import explanation
+from tallybin.learning import explanation, registry
 from tallybin.learning.models import KINDS, Candidate, TrainingTable, draw_candidates, median_fills
 from tallybin.learning.retraining import monthly_retrains, walk_forward
 from tallybin.learning.selection import Selection, Trial, choose_winner
 from tallybin.operators.forecast.features import WEEKLY_FEATURES, in_split
+from tallybin.plans.models import MonthlyModelPlan, WeeklyModelPlan
 from tallybin.settings import DEFAULTS, Tuning
 from tallybin.sources.schedule_json import read_schedule, write_schedule
 from tallybin.terms import ARTICLE
-from tests.support import SqlTables, assert_same_rows, day, frame, tuples
+from tests.support import QUICK, SqlTables, assert_same_rows, day, frame, tuples
 
 MODEL_JOBS = (
     "weekly_demand_model",
@@ -33,6 +33,7 @@ MODEL_JOBS = (
     "weekly_scoring",
     "monthly_retrain",
     "model_merge_gain",
+    "stored_model_report",
 )
 FEATURES = ("signal", "noise", "constant")
 SMALL_SEARCH = Tuning(
@@ -150,12 +151,10 @@ class TestModelJobs:
             selected[f"{row['split']}_rows"] == row["row_count"] for row in sql["weekly_splits"].to_pylist()
         )
 
-        folder = runs.output("weekly_model_selection")
-        assert json.loads((folder / "model.json").read_text())["params"] == json.loads(
-            selected["best_settings"]
-        )
+        stored = registry.stored_model(spark, str(runs.output("weekly_model_selection")))
+        assert stored.candidate.params == json.loads(selected["best_settings"])
         held_out = spark.createDataFrame(sql.query("FROM split_rows WHERE split = 'test'"))
-        scored = PipelineModel.load(str(folder / "model")).transform(held_out)
+        scored = stored.load().transform(held_out)
         wape = scored.selectExpr("sum(abs(model_forecast - target)) / sum(target)").first()[0]
         assert wape == pytest.approx(selected["test_wape"], abs=1e-4)
 
@@ -287,6 +286,41 @@ class TestModelJobs:
         assert_same_rows(runs.stored("model_explanation", "learning_curve").toArrow(), runs["learning_curve"])
         assert_same_rows(runs.stored("model_explanation", "weekly_splits").toArrow(), sql["weekly_splits"])
 
+    def test_a_stored_winner_gives_the_same_forecasts_and_reports_without_a_search(self, spark, data_dir, runs):
+        folder = str(runs.output("weekly_model_selection"))
+        plan = WeeklyModelPlan(spark, data_dir, QUICK, selection=None).with_stored_model(folder)
+        forecasts, curve, lift = plan.gather("weekly_forecasts", "learning_curve", "model_lift")
+        assert_same_rows(forecasts.toArrow(), runs.stored("weekly_demand_model", "weekly_forecasts").toArrow())
+        assert_same_rows(curve.toArrow(), runs["learning_curve"])
+        assert_same_rows(lift.toArrow(), runs["weekly_model_lift"])
+        with pytest.raises(ValueError, match="other features"):
+            MonthlyModelPlan(spark, data_dir).with_stored_model(folder)
+
+    def test_a_retrained_model_is_never_scored_on_the_held_out_year(self, spark, data_dir, runs):
+        plan = WeeklyModelPlan(spark, data_dir).with_stored_model(str(runs.output("monthly_retrain")))
+        assert plan.winner == Candidate(**QUICK.tuning.standing) and "selected_model" not in vars(plan)
+
+    def test_the_technical_report_describes_the_stored_model(self, spark, runs, sql):
+        report = runs["stored_model_report"].to_pandas().set_index(["section", "name"]).sort_index()
+        held_out = sql.query(
+            """SELECT s.*, f.segment AS pattern, base_forecast FROM split_rows s
+            JOIN weekly_forecasts f ON f.canonical_item_number = s.canonical_item_number AND origin = week_start
+            WHERE split = 'test'""",
+            "split_rows",
+            "weekly_forecasts",
+        )
+        model = registry.stored_model(spark, str(runs.output("stored_model_report"))).load()
+        errors = ("abs(base_forecast - target)", "abs(model_forecast - target)", "model_forecast - target")
+        expected = model.transform(spark.createDataFrame(held_out)).rollup("pattern").agg(
+            F.count("*"), *[F.expr(f"sum({error}) / sum(target)") for error in errors]
+        )
+        accuracy = report.loc["accuracy"][["test_rows", "baseline_wape", "test_wape", "bias"]]
+        found = {name: list(figures) for name, figures in accuracy.iterrows()}
+        assert found == {name or "all": pytest.approx(figures, abs=1e-4) for name, *figures in expected.collect()}
+        assert report.test_wape["curve", "100"] == pytest.approx(report.test_wape["accuracy", "all"], abs=1e-9)
+        assert list(report.loc["importance"].index) == sorted(WEEKLY_FEATURES) and len(report.loc["curve"]) == 5
+        assert_same_rows(runs.stored("stored_model_report", "rank_correlations").toArrow(), sql["rank_correlations"])
+
     def test_merging_helps_only_the_articles_that_were_merged(self, runs, sql):
         tiers = runs["cleaning_ablation"].to_pandas().set_index(["item_group", "tier"])
         assert tiers.wape["other", "raw"] == tiers.wape["other", "merged"]

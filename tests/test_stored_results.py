@@ -139,11 +139,11 @@ def test_every_cost_figure_states_its_basis(runs):
 
 def test_the_schedule_is_stored_in_date_order_and_can_drive_the_queue(spark, data_dir, runs, sql):
     folder = runs.output("reorder_schedule") / "reorder_schedule"
-    article = json.loads(next(folder.glob("articles/*.json")).read_text().splitlines()[0])
+    article = json.loads(next(folder.glob("data-*/*.json")).read_text().splitlines()[0])
     assert [entry["origin"] for entry in article["entries"]] == list(
         map(str, DEFAULTS.calendar.forward_origins)
     )
-    assert document(folder / "about.json")["policy"]["hold_band"] == 0.2
+    assert document(folder / "editions/000001.json")["about"]["policy"]["hold_band"] == 0.2
     assert_same_rows(
         policy.reorder_queue(spark, data_dir, schedule_dir=str(folder)).toArrow(), sql["reorder_queue"]
     )
