@@ -18,7 +18,7 @@ WITH factors AS (
     WHERE own_sd > 0 AND residual IS NOT NULL GROUP BY ALL
 ), sized AS (
     SELECT canonical_item_number, origin, a.segment, a.abc, criticality, scored_rows, bias_factor, new_bias,
-        coalesce(own_sd, segment_sd, (SELECT median(own_sd) FROM own), 0) AS error_sd,
+        coalesce(own_sd, segment_sd, typical_sd, 0) AS error_sd,
         corrected_lead_days AS lead, base_forecast * new_bias / (7 * h) AS d,
         sqrt(2 * 365 * d * 35 / (0.25 * if(standard_cost > 0, standard_cost, 1))) AS economic,
         greatest(1, least(greatest(economic, 14 * d), 120 * d)) AS lot,
@@ -26,7 +26,8 @@ WITH factors AS (
         sqrt(error_sd ^ 2 * lead / (7 * h) * greatest(0.05, 1 - v) + (d * lead_sd) ^ 2) AS spread,
         if(criticality = 'line', 0.01, 0.015) * lot / nullif(spread, 0) AS allowed
     FROM renewed JOIN pooled USING (segment) JOIN own USING (canonical_item_number)
-    JOIN item_attributes a USING (canonical_item_number) JOIN policy_inputs USING (canonical_item_number)
+    JOIN item_attributes a USING (canonical_item_number) JOIN policy_inputs USING (canonical_item_number),
+        (SELECT median(own_sd) AS typical_sd FROM own)
     WHERE origin = '2026-06-29'
 ), buffered AS (
     SELECT *, if(spread = 0, 0, least(4, (SELECT min(k) FROM losses l WHERE l.abc = sized.abc AND loss <= allowed))) AS k
