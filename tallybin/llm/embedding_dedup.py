@@ -1,64 +1,22 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means (Abbas et al., 2023).
 
-Each vector goes to its few nearest cells, so that close pairs still meet across a cell's border. Every link is
-an exact cosine; the index can only miss one. Equal vectors are compared once.
-
-One sample supports only so many centroids. Where the corpus needs more, each cell is divided by a k-means of its
-own, level by level, so that cells keep their size and the comparisons grow in step with the corpus.
+The vectors that have their home in a cell are compared with all that visit it. Every link is an exact cosine; the
+index can only miss one, and measures how many it does. Equal vectors are compared once.
 """
 
-import math
-from dataclasses import dataclass
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import is_finite, or_else
-from tallybin.llm.common.pairs import TILE, smallest_connected, tiled
+from tallybin.llm.cells import CellIndex, in_cells, unit_rows, visits
+from tallybin.llm.common.pairs import smallest_connected
 from tallybin.llm.common.rows import attach
 from tallybin.operators.components import connected_components
 from tallybin.operators.joins import lookup
-from tallybin.sources.shipping import ship_library
 from tallybin.sources.storage import materialize, materialize_alone
 
-ASSIGNED_AT_ONCE = 1024
-ROWS_PER_CENTROID = 8
-
-# A pair that parts at one level never meets again, so above the last a vector follows this many times as many cells.
-WIDENING = 2
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """A k-means is fitted on a sample of up to `sample_rows` vectors, with at least eight for each centroid.
-
-    There are enough cells for about `cell_rows` vectors each, and a vector joins `probes` of them. A task compares
-    at most about twice `block_rows` vectors at once, which does not affect the result.
-    """
-
-    sample_rows: int = 65_536
-    cell_rows: int = 512
-    probes: int = 4
-    iterations: int = 8
-    block_rows: int = 1024
-    seed: int = 0
-
-    @property
-    def fan_out(self) -> int:
-        """The most centroids of one k-means."""
-        return max(2, math.ceil(self.sample_rows / ROWS_PER_CENTROID))
-
-    def probes_by_level(self, vectors: int) -> list[int]:
-        """How many cells a vector joins at each of the levels that so many `vectors` need."""
-        upper = 0
-        while self.fan_out ** (upper + 1) * self.cell_rows < vectors * self.probes:
-            upper += 1
-        return [WIDENING * self.probes] * upper + [self.probes]
-
 
 def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: CellIndex = CellIndex()) -> DataFrame:
     """Add `n_links`, `component_id` (the smallest `vec_id` that links lead to) and `kept`, if that is its own.
@@ -66,7 +24,8 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
     Two rows link if the cosine of their `embedding`s, in double precision, reaches `threshold`. A shorter vector
     is padded with zeros. A repeated row links with its copy. A row links with nothing, and is kept, if its id is
     null or its vector is null, empty, zero or holds anything not finite. Different vectors under one id keep
-    their own links, but their groups may merge under that id.
+    their own links, but their groups may merge under that id. All rows and their columns are returned, and an empty
+    table gives no rows. With `CellIndex(recall=1)` no link is missed.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -77,9 +36,8 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.95, index: Ce
         distinct = vectors.where(takes_part).groupBy("embedding").agg(
             F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
         )
-        members = in_cells(materialize(distinct), index)
-        tiles = tiled(members.withColumn("cell", F.explode("cells")), F.col("member"), index.block_rows)
-        found = tiles.groupBy(*TILE).applyInArrow(
+        members = in_cells(materialize(distinct), threshold, index)
+        found = _tiled(members, index.block_rows).groupBy("cell", "host_block", "visitor_block").applyInArrow(
             lambda tile: _links_in_tile(tile, threshold), "member long, node long, root long, links long"
         )
         found = materialize(found)
@@ -107,138 +65,40 @@ def _digest() -> Column:
     return F.concat_ws(":", *[F.hex(F.xxhash64(F.lit(seed), "embedding")) for seed in (0, 1)])
 
 
-def in_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
-    """Add each usable `embedding`'s `cells` and a number `member`. Stored, so that every tile sees the same."""
-    ship_library(distinct.sparkSession)
-    count = distinct.count()
-    probes, *below = index.probes_by_level(count)
-    drawn = distinct.orderBy(F.xxhash64("embedding", F.lit(index.seed))).limit(index.sample_rows)
-    sample = unit_rows(drawn.select("embedding").toArrow()["embedding"]).astype(np.float32)
-    wanted = min(math.ceil(count * index.probes / index.cell_rows), math.ceil(len(sample) / ROWS_PER_CENTROID))
-    centroids = distinct.sparkSession.sparkContext.broadcast(spherical_kmeans(sample, wanted, index.iterations))
-
-    def cells(embeddings: pa.Array) -> pa.Array:
-        nearest = nearest_cells(_comparable(embeddings, centroids.value), centroids.value, probes)
-        return _as_lists(nearest)
-
-    placed = {"cells": F.arrow_udf(cells, "array<long>")("embedding"), "member": F.monotonically_increasing_id()}
-    members = materialize(distinct.withColumns(placed))
-    for followed in below:
-        members = materialize_alone(distinct.sparkSession, partial(_in_finer_cells, members, index, followed))
-    return members
-
-
-def _in_finer_cells(members: DataFrame, index: CellIndex, probes: int) -> DataFrame:
-    """Divide each cell by its size, and give each member the `probes` nearest among the parts of its `cells`.
-
-    A task holds the sample of one cell, or its centroids and one block of its members. No centroid is broadcast.
-    """
-    rows = members.select("member", "embedding", F.explode("cells").alias("cell"))
-    sizes = rows.groupBy("cell").count().withColumn("blocks", F.ceil(F.col("count") / index.sample_rows))
-    sizes = materialize(sizes)
-    rows = lookup(rows, sizes, "cell", identity="member")
-    rows = rows.withColumn("draw", F.xxhash64("embedding", "cell", F.lit(index.seed)))
-    rows = rows.withColumn("block", F.pmod("draw", "blocks"))
-    parts = rows.where(F.col("block") == 0).groupBy("cell").applyInArrow(
-        lambda sample: _divide(sample, index), "cell long, blocks long, part long, centroid array<float>"
-    )
-    parts = parts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    offers = rows.groupBy("cell", "block").cogroup(parts.groupBy("cell", "block")).applyInArrow(
-        lambda block, own: _nearest_parts(block, own, probes, index), "member long, part long, cosine float"
+def _tiled(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each cell's hosts and visitors in blocks, with a tile for every two that meet. A host is a visitor as well."""
+    is_home = F.col("cell") == F.col("home")
+    # Only a host's cells are asked for, so the long lists of crowded vectors are not copied to all that they visit.
+    rows = members.withColumn("cell", F.explode("cells")).withColumn("cells", F.when(is_home, F.col("cells")))
+    sizes = rows.groupBy("cell").agg(
+        F.ceil(F.count_if(is_home) / block_rows).alias("hosts"), F.ceil(F.count("*") / block_rows).alias("visitors")
     )
-    nearest = F.slice(F.sort_array(F.collect_list(F.struct("cosine", "part")), asc=False), 1, probes)
-    return members.drop("cells").join(offers.groupBy("member").agg(nearest["part"].alias("cells")), "member")
-
-
-def _divide(sample: pa.Table, index: CellIndex) -> pa.Table:
-    """The numbered parts of one cell, each with its centroid."""
-    cell, count, blocks = (sample[name][0].as_py() for name in ("cell", "count", "blocks"))
-    units = unit_rows(sample.sort_by("draw")["embedding"][: index.sample_rows]).astype(np.float32)
-    wanted = min(math.ceil(count / WIDENING / index.cell_rows), math.ceil(len(units) / ROWS_PER_CENTROID))
-    return pa.table(
-        {
-            "cell": np.full(wanted, cell),
-            "blocks": np.full(wanted, blocks),
-            "part": cell * index.fan_out + np.arange(wanted),
-            "centroid": _as_lists(spherical_kmeans(units, wanted, index.iterations)),
-        }
-    )
-
-
-def _nearest_parts(block: pa.Table, parts: pa.Table, probes: int, index: CellIndex) -> pa.Table:
-    """For each member in a block of one cell, its nearest `parts`. A cell whose sample came out empty stays whole."""
-    members = block["member"].to_numpy()
-    if not len(block) or not len(parts):
-        whole = block["cell"].to_numpy() * index.fan_out
-        return pa.table({"member": members, "part": whole, "cosine": np.ones(len(block), np.float32)})
-    parts = parts.sort_by("part")
-    centroids = pc.list_flatten(parts["centroid"]).to_numpy().reshape(len(parts), -1)
-    units = _comparable(block["embedding"], centroids)
-    nearest = nearest_cells(units, centroids, probes).T
-    return pa.table(
-        {
-            "member": np.tile(members, len(nearest)),
-            "part": parts["part"].to_numpy()[nearest].ravel(),
-            "cosine": np.concatenate([np.vecdot(units, centroids[chosen]) for chosen in nearest]),
-        }
+    rows = lookup(rows, materialize(sizes.where("hosts > 0")), "cell", "inner", identity="member")
+    as_host, as_visitor = (F.pmod(F.xxhash64("member"), blocks) for blocks in ("hosts", "visitors"))
+    faced = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("visitors") - 1)).otherwise(F.array(as_visitor))
+    return (
+        rows.withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("hosts") - 1)))
+        .withColumn("is_host", is_home & (F.col("host_block") == as_host))
+        .withColumn("visitor_block", F.explode(faced))
+        .withColumn("is_visitor", F.col("visitor_block") == as_visitor)
+        .drop("hosts", "visitors")
     )
 
 
-def _comparable(embeddings: pa.Array | pa.ChunkedArray, centroids: np.ndarray) -> np.ndarray:
-    """Unit rows in the width and precision of the `centroids`."""
-    width = centroids.shape[1]
-    return unit_rows(embeddings, width)[:, :width].astype(np.float32)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
-    return rows.cast(pa.list_(rows.type.value_type))
-
-
-def unit_rows(embeddings: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
-    """The non-zero vectors as rows of length 1, in double precision."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=min_width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def spherical_kmeans(units: np.ndarray, count: int, iterations: int) -> np.ndarray:
-    """`count` centroids of length 1, started from the first rows of the shuffled `units`."""
-    centroids = units[:count].copy()
-    for _ in range(iterations if count else 0):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest_cells(units, centroids, 1)[:, 0], units)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, norms, out=centroids, where=norms > 0)
-    return centroids
-
-
-def nearest_cells(units: np.ndarray, centroids: np.ndarray, probes: int) -> np.ndarray:
-    probes = min(probes, len(centroids))
-    parts = (units[start : start + ASSIGNED_AT_ONCE] for start in range(0, len(units), ASSIGNED_AT_ONCE))
-    return np.concatenate([np.argpartition(part @ centroids.T, -probes)[:, -probes:].copy() for part in parts])
-
-
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Per linked member, its `links` in this tile, copies counted, and the smallest node that it reaches here."""
-    units = unit_rows(tile["embedding"])
-    side, nodes, copies = (tile[name].to_numpy() for name in ("side", "node", "copies"))
-    lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    is_close = units[lefts] @ units[rights].T >= threshold
-    rows, columns = np.nonzero(is_close if side.any() else np.triu(is_close, 1))
-    left, right = lefts[rows], rights[columns]
-
-    # A pair that shares several cells counts in the first of them only.
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
-    earlier = np.where(cells < tile["cell"][0].as_py(), cells, -1)
-    is_first = ~(earlier[left][:, :, None] == cells[right][:, None, :]).any(axis=(1, 2))
-    left, right = left[is_first], right[is_first]
+    units, cell = unit_rows(tile["embedding"]), tile["cell"][0].as_py()
+    numbers, homes, nodes, copies = (tile[name].to_numpy() for name in ("member", "home", "node", "copies"))
+    hosts, visitors = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_host", "is_visitor"))
+
+    # Two that share a home count with the lower as host, and two that visit each other in the lower home.
+    counts_elsewhere = (homes[visitors] < cell) & visits(tile.take(hosts), tile.select(["home"]).take(visitors))
+    counts_elsewhere |= (homes[visitors] == cell) & (numbers[hosts, None] >= numbers[visitors])
+    rows, columns = np.nonzero((units[hosts] @ units[visitors].T >= threshold) & ~counts_elsewhere)
+    left, right = hosts[rows], visitors[columns]
 
     links = np.zeros(len(tile), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    result = {"member": tile["member"], "node": nodes, "root": smallest_connected(nodes, left, right), "links": links}
+    result = {"member": numbers, "node": nodes, "root": smallest_connected(nodes, left, right), "links": links}
     return pa.table(result).filter(links > 0)

@@ -1,22 +1,32 @@
 """Exact top-k search by inner product, accumulating scores a term at a time.
 
-Queries and corpus are each cut into blocks, and every block of queries meets every block of the corpus in one
-task. Neither side is broadcast, so both may be of any size. A task inverts its corpus block into postings,
-adds each query's terms into a dense array of scores, and keeps the best k, which a window then merges.
+The corpus is scanned where it lies, once for each batch of queries, and a batch is small enough to broadcast. A task
+inverts a block of the corpus into postings, adds each term of the queries into dense arrays of scores, and keeps the
+best k so far. Only those leave the task, so the shuffle grows with the queries and not with the pairs.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybin.functions.columns import is_finite
 from tallybin.llm.common.ragged import Ragged, bounds_of
-from tallybin.sources.shipping import ship_library
-from tallybin.sources.storage import materialize
+from tallybin.llm.common.workers import map_batches
+from tallybin.sources import storage
+
+# So many scores are accumulated at once, which should fit the cache.
+SCORES_AT_ONCE = 2**16
+
+# The postings of a term that at least this share of a block holds are spread out to a weight for every row.
+COMMON_SHARE = 0.25
+TASKS_PER_CORE = 4
 
 
 def quantised_terms(vector: Column, scale: float) -> Column:
@@ -28,85 +38,149 @@ def quantised_terms(vector: Column, scale: float) -> Column:
 
 
 def top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, skip_own_id: bool = False, block_rows: int = 4096
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    skip_own_id: bool = False,
+    block_rows: int = 4096,
+    batch_bytes: int = 32 << 20,
 ) -> DataFrame:
     """For each `query_id`, its `k` best rows of the corpus: `rank` from 1, `match_id` and `score`.
 
     Both sides have an integer `id` and `terms`, a list of an integer or string `term` with its `weight`. Scores
-    are exact in 64 bits for whole weights, and doubles otherwise. Ties go to the smaller id. Rows that share no
-    term score 0 and still rank, so a query gets fewer than `k` rows only from a smaller corpus.
+    are exact for whole weights, where one beyond 64 bits is an error, and doubles otherwise. Ties go to the smaller
+    id. Rows that share no term score 0 and still rank, so a query gets fewer than `k` rows only from a smaller
+    corpus. If either side is empty there are no rows.
 
     Rows with a null id, list or term, or a weight that is not finite, take no part. Other columns are ignored.
     Rows that repeat both id and terms count once; different queries under one id share one list of results.
+
+    A batch of queries with its results takes about `batch_bytes`. Neither that nor `block_rows` affects the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(corpus.sparkSession)
     kinds = {side.select(F.col("terms")[0]["weight"]).dtypes[0][1] for side in (queries, corpus)}
     number = "long" if kinds <= {"tinyint", "smallint", "int", "bigint"} else "double"
-    queries, query_blocks = _in_blocks(queries, number, "query_block", block_rows)
-    corpus, corpus_blocks = _in_blocks(corpus, number, "corpus_block", block_rows)
-    tile = ("query_block", "corpus_block")
-    best = (
-        queries.withColumn("corpus_block", F.explode(corpus_blocks))
-        .groupBy(*tile)
-        .cogroup(corpus.withColumn("query_block", F.explode(query_blocks)).groupBy(*tile))
-        .applyInArrow(
-            lambda asked, block: _search_block(asked, block, k, skip_own_id),
-            f"query_id long, match_id long, score {number}",
-        )
-    )
+    spark, hits = corpus.sparkSession, f"query_id long, match_id long, score {number}"
+    folder, paths = storage.scratch_folder(spark), []
+    with storage.scratch_scope(spark):
+        corpus = _usable(corpus, number).coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        for place, batch in enumerate(_query_batches(_usable(queries, number), k, batch_bytes)):
+            shared = spark.sparkContext.broadcast(batch)
+            search = partial(_search, shared=shared, k=k, skip_own_id=skip_own_id, block_rows=block_rows)
+            storage.write_table(map_batches(corpus, search, hits), folder, str(place))
+            paths.append(f"{folder}/{place}")
+            shared.destroy()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
+    best = storage.read_folders(spark, hits, paths)
     return best.select("query_id", rank.alias("rank"), "match_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(rows: DataFrame, number: str, name: str, block_rows: int) -> tuple[DataFrame, Column]:
-    """The usable rows with their block in the column `name`, and the array of all blocks."""
+def _usable(rows: DataFrame, number: str) -> DataFrame:
     is_sound = F.forall("terms", lambda each: each["term"].isNotNull() & is_finite(each["weight"].cast("double")))
     usable = rows.where(F.col("id").isNotNull() & is_sound).select(
         F.col("id").cast("long"),
         F.col("terms.term").alias("terms"),
         F.col("terms.weight").cast(f"array<{number}>").alias("weights"),
     )
-    usable = materialize(usable.distinct())
-    blocks = max(1, math.ceil(usable.count() / block_rows))
-    block = F.pmod(F.xxhash64(*usable.columns), blocks).cast("int")
-    return usable.withColumn(name, block), F.sequence(F.lit(0), F.lit(blocks - 1))
-
-
-def _search_block(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    block = block.sort_by("id")
-    ids = block["id"].to_numpy()
-    vocabulary, rows, weights = _postings(block)
-    asked = bounds_of(pc.list_value_length(queries["terms"]).to_numpy())
-    terms = Ragged(pc.index_in(pc.list_flatten(queries["terms"]), vocabulary).fill_null(-1).to_numpy(), asked)
-    factors = Ragged(pc.list_flatten(queries["weights"]).to_numpy(), asked)
-
-    hits = [(ids[:0], ids[:0], weights.values[:0])]
-    for query, query_id in enumerate(queries["id"].to_numpy()):
-        scores = np.zeros(len(ids), weights.values.dtype)
-        for term, factor in zip(terms[query], factors[query]):
-            if term >= 0:
-                np.add.at(scores, rows[term], factor * weights[term])
-        eligible = np.flatnonzero(ids != query_id) if skip_own_id else np.arange(len(ids))
-        best = eligible[_highest(scores[eligible], k)]
-        hits.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*hits))), ["query_id", "match_id", "score"])
-
-
-def _postings(block: pa.Table) -> tuple[pa.Array, Ragged, Ragged]:
-    """The distinct terms, and for each the rows that hold it and its weights there."""
-    terms = block["terms"].combine_chunks()
-    coded = terms.flatten().dictionary_encode()
-    order = np.argsort(coded.indices.to_numpy(), kind="stable")
-    bounds = bounds_of(np.bincount(coded.indices.to_numpy()))
-    rows, weights = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(block["weights"]).to_numpy()
-    return coded.dictionary, Ragged(rows[order], bounds), Ragged(weights[order], bounds)
-
-
-def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the `k` highest scores, ties to the earliest, found without sorting."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
-    last = np.partition(scores, -k)[-k]
-    return np.concatenate([np.flatnonzero(scores > last), np.flatnonzero(scores == last)])[:k]
+    return storage.materialize(usable.distinct())
+
+
+def _query_batches(queries: DataFrame, k: int, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The queries, measured and then dealt by hash to as many batches as their size takes."""
+    size = F.octet_length(F.col("terms").cast("string")) + 8 * F.size("weights") + 24 * k
+    batches = math.ceil((queries.agg(F.sum(size)).first()[0] or 0) / batch_bytes)
+    dealt = queries.withColumn("batch", F.pmod(F.xxhash64(*queries.columns), max(batches, 1)))
+    if batches > 1:
+        dealt = storage.write_partitioned(dealt, storage.scratch_folder(queries.sparkSession), "rows", "batch")
+    for number in range(batches):
+        batch = dealt.where(F.col("batch") == number).toArrow().combine_chunks()
+        yield from filter(len, batch.to_batches())
+
+
+def _search(
+    corpus: Iterable[pa.RecordBatch], shared: Broadcast, k: int, skip_own_id: bool, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    queries, best = shared.value, []
+    query_ids = queries["id"].to_numpy()
+    for batch in corpus:
+        for start in range(0, len(batch), block_rows):
+            block = batch[start : start + block_rows].sort_by("id")
+            # A query's own rows are dropped later, so as many more are taken.
+            spare = np.unique(block["id"].to_numpy(), return_counts=True)[1].max() if skip_own_id else 0
+            asked, ids, scores = map(np.concatenate, zip(*best, *_block_hits(queries, block, k + spare)))
+            order = np.lexsort((ids, -scores, asked))
+            if skip_own_id:
+                order = order[(ids != query_ids[asked])[order]]
+            order = order[np.arange(len(order)) - np.searchsorted(asked[order], asked[order]) < k]
+            best = [(asked[order], ids[order], scores[order])]
+    for asked, ids, scores in best:
+        yield pa.record_batch([query_ids[asked], ids, scores], ["query_id", "match_id", "score"])
+
+
+def _block_hits(queries: pa.RecordBatch, block: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few queries at a time, the place of the query, the id and the score of their `k` best rows."""
+    postings, ids = Postings(block), block["id"].to_numpy()
+    terms = pc.index_in(pc.list_flatten(queries["terms"]), postings.vocabulary).fill_null(-1).to_numpy()
+    asked, factors = pc.list_parent_indices(queries["terms"]).to_numpy(), pc.list_flatten(queries["weights"]).to_numpy()
+    asked, terms, factors = (each[terms >= 0] for each in (asked, terms, factors))
+    for first in range(0, len(queries), step := max(1, SCORES_AT_ONCE // len(block))):
+        own = slice(*np.searchsorted(asked, [first, first + step]))
+        scores = postings.scores(min(step, len(queries) - first), asked[own] - first, terms[own], factors[own])
+        places, rows = _highest(scores, k)
+        yield first + places, ids[rows], scores[places, rows].astype(factors.dtype)
+
+
+class Postings:
+    """A block of the corpus by term: the `rows` that hold it, and its `weights` there."""
+
+    def __init__(self, block: pa.RecordBatch):
+        coded = block["terms"].flatten().dictionary_encode()
+        order = np.argsort(coded.indices.to_numpy(), kind="stable")
+        holders = np.bincount(coded.indices.to_numpy())
+        self.vocabulary, self.size, self.is_common = coded.dictionary, len(block), holders >= COMMON_SHARE * len(block)
+        self.rows = Ragged(pc.list_parent_indices(block["terms"]).to_numpy()[order], bounds_of(holders))
+        self.weights = Ragged(block["weights"].flatten().to_numpy()[order], self.rows.bounds)
+        self.heaviest = np.bincount(self.rows.values, np.abs(self.weights.values, dtype=float)).max(initial=1)
+        self._spread = {}
+
+    def scores(self, count: int, asked: np.ndarray, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The scores of `count` queries by rows, where query `asked` has each of the `terms` with its factor."""
+        accumulated = partial(self._accumulated, count, asked, terms)
+        if factors.dtype.kind == "f":
+            return accumulated(factors)
+        bound = self.heaviest * np.bincount(asked, np.abs(factors, dtype=float)).max(initial=1)
+        scores = accumulated(factors.astype(np.int32 if bound < 2**31 else np.int64))
+        # A sum that wraps around on the way is still right if it ends within range.
+        if bound >= 2**62 and (np.abs(accumulated(factors.astype(float))) >= 2**63).any():
+            raise OverflowError("a score does not fit in 64 bits; scale the weights down")
+        return scores
+
+    def _accumulated(self, count: int, asked: np.ndarray, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        scores, is_common = np.zeros((count, self.size), factors.dtype), self.is_common[terms]
+        rows, weights = self.rows.take(terms[~is_common]), self.weights.take(terms[~is_common])
+        cells = np.repeat(asked[~is_common] * self.size, rows.lengths) + rows.values
+        products = np.repeat(factors[~is_common], rows.lengths) * weights.values.astype(factors.dtype)
+        np.add.at(scores.ravel(), cells, products)
+
+        common, places = np.unique(terms[is_common], return_inverse=True)
+        by_term, products = np.zeros((len(common), count), factors.dtype), np.empty_like(scores)
+        np.add.at(by_term, (places, asked[is_common]), factors[is_common])
+        for term, own in zip(common.tolist(), by_term):
+            scores += np.multiply(own[:, None], self._spread_out(term, factors.dtype), out=products)
+        return scores
+
+    def _spread_out(self, term: int, dtype: np.dtype) -> np.ndarray:
+        if (term, dtype) not in self._spread:
+            self._spread[term, dtype] = np.zeros(self.size, dtype)
+            np.add.at(self._spread[term, dtype], self.rows[term], self.weights[term].astype(dtype))
+        return self._spread[term, dtype]
+
+
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of the `k` highest scores in each row, ties to the earliest, found by partitioning."""
+    k = min(k, scores.shape[1])
+    places, columns = np.divmod(np.flatnonzero(scores >= np.partition(scores, -k)[:, -k, None]), scores.shape[1])
+    order = np.lexsort((-scores[places, columns], places))
+    order = order[np.arange(len(order)) - np.searchsorted(places, places) < k]
+    return places[order], columns[order]

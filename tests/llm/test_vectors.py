@@ -3,9 +3,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallybin.llm.embedding_dedup import CellIndex, group_similar_vectors, in_cells
+from tallybin.llm.cells import CellIndex, in_cells
+from tallybin.llm.embedding_dedup import group_similar_vectors
 from tallybin.llm.search import quantised_terms, top_k
 from tests.llm.corpus import documents, results, same_rows, smallest_reachable
 from tests.support import tuples
@@ -34,7 +36,7 @@ def test_dense_search_equals_brute_force_across_blocks_and_ties(large_spark):
     vectors = documents(large_spark, rows + odd, VECTORS).withColumnRenamed("vec_id", "id")
     vectors = vectors.withColumn("terms", quantised_terms(F.col("embedding"), 256))
     plain = [(number, {place: math.floor(256 * x) for place, x in enumerate(vector)}) for number, vector in rows]
-    found = top_k(vectors.where("id % 2 = 0"), vectors, 5, skip_own_id=True, block_rows=30)
+    found = top_k(vectors.where("id % 2 = 0"), vectors, 5, skip_own_id=True, block_rows=30, batch_bytes=20_000)
     assert tuples(found) == sorted(ranked([row for row in plain if row[0] % 2 == 0], plain, 5, True))
 
 
@@ -49,6 +51,25 @@ def test_sparse_search_ranks_all_rows_of_a_small_corpus(spark):
     assert top_k(asked, empty, 2).isEmpty() and top_k(empty, indexed, 2).isEmpty()
 
 
+def test_rare_and_common_terms_add_up_alike_in_any_width_of_integer(spark):
+    rng = random.Random(1)
+
+    def terms(scale):
+        held = {f"t{int(rng.paretovariate(0.5))}" for _ in range(8)}
+        return {term: rng.randint(-9, 9) * scale for term in sorted(held)}
+
+    rows = [(number, terms(10**7 if number == 7 else 1)) for number in range(150)]
+    table = documents(spark, [(number, list(own.items())) for number, own in rows], SPARSE.replace("double", "long"))
+    assert tuples(top_k(table, table, 3, block_rows=20)) == sorted(ranked(rows, rows, 3, False))
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    vectors = documents(spark, [(1, [2e7]), (2, [1e7])], VECTORS)
+    vectors = vectors.select(F.col("vec_id").alias("id"), quantised_terms(F.col("embedding"), 256).alias("terms"))
+    with pytest.raises(PythonException, match="does not fit in 64 bits"):
+        top_k(vectors, vectors, 1)
+
+
 def at_cosine(vectors, cosine, rng):
     """For each unit vector another at exactly that cosine."""
     aside = rng.normal(size=vectors.shape)
@@ -71,30 +92,58 @@ def test_recall_of_pairs_just_above_the_threshold_and_none_below(spark):
     assert not links[:, 1].any()
 
 
-@pytest.mark.parametrize("sample_rows, levels", [(256, 2), (64, 3)])
+@pytest.mark.parametrize("sample_rows, levels", [(256, 2), (56, 3)])
 def test_recall_and_link_counts_where_cells_are_divided(large_spark, sample_rows, levels):
     rng = np.random.default_rng(2)
     first = random_units(2000, 64, rng)
     vectors = np.concatenate([first, at_cosine(first, 0.9501, rng)])
     index = CellIndex(sample_rows=sample_rows, cell_rows=64)
-    assert len(index.probes_by_level(len(vectors))) == levels
+    assert index.levels(len(vectors)) == levels
     grouped = group_similar_vectors(documents(large_spark, enumerate(vectors.tolist()), VECTORS), 0.95, index)
     ids, links, components = np.array(tuples(grouped, "vec_id", "n_links", "component_id")).T
     assert links.mean() > 0.95 and links.max() == 1
     assert (components == np.where(links, ids % 2000, ids)).all() and len(ids) == len(vectors)
 
 
+def crowd_and_links(count, typical_cosine):
+    """Vectors of one crowded topic, and how many others each is close to."""
+    rng = np.random.default_rng(count)
+    units = at_cosine(random_units(1, 64, rng).repeat(count, axis=0), math.sqrt(typical_cosine), rng)
+    return units, np.concatenate([(part @ units.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(units, 20)])
+
+
+@pytest.mark.parametrize(
+    "count, typical_cosine, index",
+    [(20_000, 0.9, CellIndex()), (8000, 0.93, CellIndex()), (8000, 0.91, CellIndex(sample_rows=128, cell_rows=128))],
+)
+def test_recall_in_a_crowd_at_one_level_and_at_two(spark, count, typical_cosine, index):
+    units, expected = crowd_and_links(count, typical_cosine)
+    grouped = group_similar_vectors(documents(spark, enumerate(units.tolist()), VECTORS), 0.95, index)
+    links = np.array(tuples(grouped, "vec_id", "n_links"))[:, 1]
+    assert (links <= expected).all() and links.sum() > 0.95 * expected.sum()
+
+
+def test_a_recall_of_one_misses_no_link(spark):
+    units, expected = crowd_and_links(1500, 0.91)
+    index = CellIndex(sample_rows=48, cell_rows=64, recall=1)
+    grouped = group_similar_vectors(documents(spark, enumerate(units.tolist()), VECTORS), 0.95, index)
+    assert tuples(grouped, "vec_id", "n_links") == list(enumerate(expected)) and expected.any()
+
+
 def test_comparisons_per_vector_stay_level_as_the_corpus_outgrows_the_sample(spark):
     index = CellIndex(sample_rows=256, cell_rows=128)
 
     def comparisons(count):
         vectors = random_units(count, 16, np.random.default_rng(count))
-        members = in_cells(documents(spark, enumerate(vectors.tolist()), VECTORS).select("embedding"), index)
-        sizes = np.array(tuples(members.select(F.explode("cells")).groupBy("col").count(), "count"))
-        assert sizes.sum() == count * index.probes
-        return (sizes**2).sum() / count
+        members = in_cells(documents(spark, enumerate(vectors.tolist()), VECTORS).select("embedding"), 0.95, index)
+        placed = members.select("home", F.explode("cells").alias("cell")).groupBy("cell")
+        _, hosts, visitors = np.array(tuples(placed.agg(F.count_if(F.expr("cell = home")), F.count("*")))).T
+        assert hosts.sum() == count
+        return np.array([(hosts**2).sum(), (hosts * visitors).sum()]) / count
 
-    assert comparisons(16_000) < 1.5 * comparisons(1000)
+    # Smaller cells have more borders within reach, so the visits grow, but far slower than the corpus.
+    at_home, with_visits = comparisons(16_000) / comparisons(1000)
+    assert at_home < 1.5 and with_visits < 2.5
 
 
 def test_links_and_groups_equal_brute_force_also_where_cells_are_cut_into_tiles(large_spark):
@@ -113,7 +162,7 @@ def test_links_and_groups_equal_brute_force_also_where_cells_are_cut_into_tiles(
     wide = [0.0] * 2000 + [1.0]
     rows = [*zip(ids, (units * scales).tolist()), *alone, (None, units[0].tolist()), (300, wide), (300, wide)]
     expected += [(number, 0, number, True) for number, _ in alone] + [(None, 0, None, True)] + [(300, 1, 300, True)] * 2
-    index = CellIndex(cell_rows=60, probes=3, block_rows=16)
+    index = CellIndex(cell_rows=20, block_rows=16, recall=1)
     grouped = group_similar_vectors(documents(large_spark, rows, VECTORS), 0.95, index)
     assert same_rows(results(grouped, "vec_id", "n_links", "component_id", "kept"), expected)
 
