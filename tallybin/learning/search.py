@@ -1,14 +1,17 @@
 """The random search over the settings of one kind of model.
 
 Every trial is fitted to all training rows and judged on all validation rows. What the weaker ones are spared is
-trees: they drop out after a heat, by successive halving (Jamieson and Talwalkar, 2016).
+trees: they drop out after a heat (Jamieson and Talwalkar, 2016). The leaders then get as many of their trees as the
+validation rows justify.
 """
 
 import math
-from itertools import count
+from collections.abc import Callable
+
+from pyspark.ml import Model
 
 from tallybin.learning.models import Candidate, TrainingSet, draw_candidates
-from tallybin.learning.stopping import patient_rounds
+from tallybin.learning.stopping import PILOT_TREES, forest_outlook, patient_rounds
 from tallybin.learning.trials import Trial, TrialTable
 from tallybin.session import map_concurrently, scheduler_pool
 
@@ -29,47 +32,58 @@ class Search:
             return min(race(draw_candidates(kind, self.tuning)), key=lambda trial: trial.loss)
 
     def _ridges(self, field: list[Candidate]) -> list[Trial]:
-        return self._together(FINAL, field)
+        return self._together(FINAL, field, self._judged)
 
     def _forests(self, field: list[Candidate]) -> list[Trial]:
-        """From heat to heat the trees grow by the factor by which the field shrinks, up to their full number."""
-        cull = self.tuning.cull
-        heats = next(number for number in count() if cull**number >= len(field)) if cull > 1 else 0
-        for left in range(heats, 0, -1):
-            sizes = [math.ceil(self.rows.estimator(each).getNumTrees() / cull**left) for each in field]
-            thinned = [each.with_params(numTrees=size) for each, size in zip(field, sizes)]
-            field = self._leaders(field, self._together(HEAT, thinned))
-        return self._together(FINAL, field)
+        """All run with a few trees, and those that can expect the lowest loss with more go on."""
+
+        def pilot(asked: Candidate, forest: Model) -> Trial:
+            size, loss = forest_outlook(self.rows, asked, forest)
+            return Trial(asked.with_params(numTrees=size), None, loss)
+
+        leaders = self._leaders(field, self._together(HEAT, field, pilot, numTrees=PILOT_TREES))
+        return self._finals(leaders, lambda asked, heat: self._fitted(heat.candidate))
 
     def _boosted(self, field: list[Candidate]) -> list[Trial]:
         """All run until their validation error first stalls, and the leaders then get the patient rule."""
-        heat = self._together(HEAT, field)
-        leaders = self._leaders(field, heat)
 
-        def run_on(asked: Candidate) -> None:
-            trial = self.trials.recall(HEAT, asked)
-            stopped = asked.with_params(maxIter=patient_rounds(self.rows, asked, trial.candidate.params["maxIter"]))
-            if stopped != trial.candidate:
-                trial = Trial(stopped, self.rows.validation_wape(stopped, self.rows.regressor(stopped)))
-            self.trials.record(FINAL, asked, trial)
+        def stalled(asked: Candidate, trees: Model) -> Trial:
+            return self._judged(asked.with_params(maxIter=trees.getNumTrees), trees)
 
-        map_concurrently(self.spark, run_on, self.trials.pending(FINAL, leaders))
-        return heat + [self.trials.recall(FINAL, each) for each in leaders]
+        def run_on(asked: Candidate, heat: Trial) -> Trial:
+            stopped = asked.with_params(maxIter=patient_rounds(self.rows, asked, heat.candidate.params["maxIter"]))
+            return heat if stopped == heat.candidate else self._fitted(stopped)
 
-    def _together(self, stage: str, field: list[Candidate]) -> list[Trial]:
-        """A trial of each candidate, fitted side by side."""
+        heats = self._together(HEAT, field, stalled)
+        return heats + self._finals(self._leaders(field, heats), run_on)
+
+    def _together(self, stage: str, field: list[Candidate], judge: Callable, **changes) -> list[Trial]:
+        """What `judge` makes of each candidate and its model, which are fitted side by side with the `changes`."""
 
         def attempt(_) -> None:
             place, regressor = next(fits)
-            asked = pending[place]
-            fitted = asked.with_params(maxIter=regressor.getNumTrees) if asked.kind == "boosted" else asked
-            self.trials.record(stage, asked, Trial(fitted, self.rows.validation_wape(fitted, regressor)))
+            self.trials.record(stage, pending[place], judge(pending[place], regressor))
 
         if pending := self.trials.pending(stage, field):
-            fits = self.rows.fit_all(pending)
+            fits = self.rows.fit_all([each.with_params(**changes) for each in pending])
             map_concurrently(self.spark, attempt, pending)
         return [self.trials.recall(stage, each) for each in field]
 
-    def _leaders(self, field: list[Candidate], heat: list[Trial]) -> list[Candidate]:
-        places = sorted(range(len(field)), key=lambda place: heat[place].loss)
+    def _finals(self, leaders: list[Candidate], run_on: Callable) -> list[Trial]:
+        """What `run_on` makes of each leader and its trial in the heat."""
+
+        def attempt(asked: Candidate) -> None:
+            self.trials.record(FINAL, asked, run_on(asked, self.trials.recall(HEAT, asked)))
+
+        map_concurrently(self.spark, attempt, self.trials.pending(FINAL, leaders))
+        return [self.trials.recall(FINAL, each) for each in leaders]
+
+    def _fitted(self, candidate: Candidate) -> Trial:
+        return self._judged(candidate, self.rows.regressor(candidate))
+
+    def _judged(self, candidate: Candidate, regressor: Model) -> Trial:
+        return Trial(candidate, self.rows.validation_wape(candidate, regressor))
+
+    def _leaders(self, field: list[Candidate], heats: list[Trial]) -> list[Candidate]:
+        places = sorted(range(len(field)), key=lambda place: (heats[place].loss, heats[place].expected_loss))
         return [field[place] for place in places[: math.ceil(len(field) / self.tuning.cull)]]

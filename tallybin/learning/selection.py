@@ -51,7 +51,7 @@ class Selection:
         sizes = self.table.sizes(*map(in_split, ("train", "validation", "test")))
 
         def row(kind: str) -> tuple:
-            candidate, validation_wape = self.best[kind]
+            candidate, validation_wape, _ = self.best[kind]
             wapes = validation_wape, self.table.score(refitted[kind], in_split("test"))
             return *sizes, json.dumps(candidate.params), *wapes, candidate == self.winner
 

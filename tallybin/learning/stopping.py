@@ -1,16 +1,23 @@
-"""How many rounds of boosting the validation rows justify.
+"""How many of its trees the validation rows justify, for boosting and for forests alike.
 
-Spark ML takes a job for every level of every tree, and most of several hundred rounds only fit noise. Its own rule,
-which `TrainingSet.fit_all` applies, ends a fit at the first round that gains too little. That is cheap, but one
-unlucky tree sets it off. The patient rule here looks past such rounds. Neither depends on the number of rows.
+A tree is kept if it takes the share `min_gain` off the validation loss, whatever the number of rows. Spark ML takes a
+job for every level of every boosted tree, and its own rule, which `TrainingSet.fit_all` applies, ends a fit at the
+first round that gains too little. That is cheap, but one unlucky tree sets it off, so the patient rule here looks
+past such rounds. What a forest's next tree gains follows from how much its trees differ.
 """
 
 from collections.abc import Sequence
 
-from tallybin.learning.models import Candidate, TrainingSet
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import functions as F
+
+from tallybin.learning.models import SCORE_DECIMALS, Candidate, TrainingSet
 
 # Spark ML cannot continue a fit, so each attempt is this many times as long as the best part of the one before.
-GROWTH = 3
+GROWTH = 2
+
+# So many trees show how much those of a forest differ.
+PILOT_TREES = 6
 
 
 def best_round(losses: Sequence[float], min_gain: float) -> int:
@@ -31,3 +38,24 @@ def patient_rounds(rows: TrainingSet, candidate: Candidate, start: int = 1) -> i
         best = best_round(losses, tuning.min_gain)
         if best + tuning.patience <= length or length == limit:
             return best
+
+
+def forest_outlook(rows: TrainingSet, candidate: Candidate, pilot: RandomForestRegressionModel) -> tuple[int, float]:
+    """The `best_round` of the losses that a forest can expect with each number of its trees, and that loss.
+
+    Trees are drawn independently, so n of them have the squared loss of endlessly many, and 1 / n of the variance
+    between trees on top (Breiman, 2001). Both are measured on the few trees of its `pilot`.
+    """
+    limit, predicted = rows.estimator(candidate).getNumTrees(), rows.validation_vectors(candidate)
+    names = [f"tree_{number}" for number in range(pilot.getNumTrees)]
+    for tree, name in zip(pilot.trees, names):
+        predicted = tree.setPredictionCol(name).transform(predicted)
+    mean = sum(map(F.col, names)) / len(names)
+    spread = F.avg(sum((F.col(name) - mean) ** 2 for name in names) / (len(names) - 1))
+    endless = F.greatest(F.avg((mean - F.col("label")) ** 2) - spread / len(names), F.lit(0.0))
+    floor, variance = predicted.agg(F.round(endless, SCORE_DECIMALS), F.round(spread, SCORE_DECIMALS)).first()
+    if variance is None:
+        return limit, floor
+    losses = [floor + variance / trees for trees in range(1, limit + 1)]
+    best = best_round(losses, rows.tuning.min_gain)
+    return best, losses[best - 1]

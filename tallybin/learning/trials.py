@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from tallybin.learning.models import Candidate
 from tallybin.sources import storage
 
-ENTRY = "stage string, kind string, asked string, params string, validation_wape double"
+ENTRY = "stage string, kind string, asked string, params string, validation_wape double, expected_loss double"
 
 
 class Trial(NamedTuple):
-    """The `candidate` is as it was fitted, so it has the rounds that boosting kept."""
+    """The `candidate` has the number of trees that is kept.
+
+    A forest's heat has too few trees to be scored. It gives the `expected_loss` instead: squared, and in log units.
+    """
 
     candidate: Candidate
     validation_wape: float | None
+    expected_loss: float | None = None
 
     @property
     def loss(self) -> float:
@@ -45,11 +49,11 @@ class TrialTable:
 
     def recall(self, stage: str, asked: Candidate) -> Trial:
         entry = self._entries[_file_name(stage, asked)]
-        return Trial(Candidate(entry["kind"], entry["params"]), entry["validation_wape"])
+        return Trial(Candidate(entry["kind"], entry["params"]), entry["validation_wape"], entry["expected_loss"])
 
     def record(self, stage: str, asked: Candidate, trial: Trial) -> None:
         entry = {"stage": stage, "asked": asked.params, "validation_wape": trial.validation_wape}
-        entry |= asdict(trial.candidate)
+        entry |= {"expected_loss": trial.expected_loss} | asdict(trial.candidate)
         storage.commit_document(self.spark, self.folder, _file_name(stage, asked), entry)
         self._entries[_file_name(stage, asked)] = entry
 
@@ -61,6 +65,7 @@ class TrialTable:
             F.col("asked").alias("asked_settings"),
             F.col("params").alias("fitted_settings"),
             "validation_wape",
+            "expected_loss",
         )
 
 

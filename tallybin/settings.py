@@ -203,8 +203,9 @@ class CostAssumptions:
 class Tuning:
     """The random search over model settings: trials per kind, and (low, high) for each parameter.
 
-    The best one in `cull` of the trials goes on from a heat; with 1, all get their full size. Boosting keeps a round
-    only if it takes the share `min_gain` off the validation loss, and looks `patience` rounds past the best one.
+    The best one in `cull` of the trials goes on from a heat. The drawn number of trees or rounds is the most that
+    a trial gets: a tree is kept only if it takes the share `min_gain` off the validation loss, so with 0 a forest
+    keeps all. Boosting looks `patience` rounds past the best one.
 
     `standing` is what is refitted each month where no search has stored other settings, and `ablation` is the
     boosted model that compares the tiers of cleaning. With `start_from_rate`, a model learns what to add to last

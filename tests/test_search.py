@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybin.learning import bins, models, registry
 from tallybin.learning.models import Candidate, TrainingSet, TrainingTable, draw_candidates
 from tallybin.learning.selection import Selection
-from tallybin.learning.stopping import best_round, patient_rounds
+from tallybin.learning.stopping import PILOT_TREES, best_round, forest_outlook, patient_rounds
 from tallybin.operators.forecast.features import in_split
 from tallybin.session import map_concurrently
 from tallybin.settings import Tuning
@@ -23,6 +23,7 @@ FEATURES = {"signal": 0.0, "noise": 0.0}
 TUNING = Tuning(
     trials=4,
     cull=2,
+    min_gain=0,
     patience=3,
     forest={"numTrees": (8, 16), "maxDepth": (1, 5)},
     boosted={"maxIter": (6, 8), "maxDepth": (1, 2), "stepSize": (0.1, 0.4)},
@@ -46,11 +47,12 @@ def rows(spark):
 def test_a_stopped_search_repeats_no_finished_trial_and_only_leaders_go_on(spark, rows, tmp_path, monkeypatch):
     table, judge, judged, binned = TrainingTable(rows, FEATURES, TUNING), TrainingSet.validation_wape, [], []
     # The search is stopped when it reaches its first forest of full size.
-    full_size = draw_candidates("forest", TUNING)
+    full_size, stopped_at = draw_candidates("forest", TUNING), []
 
     def counted(self, candidate, regressor):
         if candidate in full_size:
             full_size.clear()
+            stopped_at.append(candidate)
             raise TimeoutError
         judged.append((candidate, spark.sparkContext.getLocalProperty("spark.scheduler.pool")))
         return judge(self, candidate, regressor)
@@ -69,13 +71,13 @@ def test_a_stopped_search_repeats_no_finished_trial_and_only_leaders_go_on(spark
 
     judged.clear()
     resumed = Selection(table, str(tmp_path))
-    assert [each for each, _ in judged] == [resumed.best["forest"].candidate]
+    assert [each for each, _ in judged] == stopped_at
     assert resumed.best["forest"].candidate in draw_candidates("forest", TUNING)
     trials = resumed.trials.read().collect()
     assert Counter((row.model_kind, row.stage) for row in trials) == {
         ("ridge", "final"): 4,
-        ("forest", "heat"): 4 + 2,
-        ("forest", "final"): 1,
+        ("forest", "heat"): 4,
+        ("forest", "final"): 2,
         ("boosted", "heat"): 4,
         ("boosted", "final"): 2,
     }
@@ -110,10 +112,27 @@ def test_stopped_boosting_is_as_good_as_the_full_length_and_can_be_refitted(spar
     ((_, stalled),) = prepared.fit_all([full])
     lengths = stalled.getNumTrees, patient_rounds(prepared, full, stalled.getNumTrees), 60
     first, patient, longest = map_concurrently(spark, wape, [full.with_params(maxIter=each) for each in lengths])
-    assert lengths[0] <= lengths[1] < 30
+    assert lengths[0] <= lengths[1] <= lengths[2] - table.tuning.patience
     assert first == prepared.validation_wape(full, stalled) and patient < longest + 0.005
 
 
+def test_a_stopped_forest_is_as_good_as_the_full_one_and_restless_trees_need_more(spark, rows):
+    def prepared(**settings):
+        table = TrainingTable(rows, FEATURES, Tuning(**settings))
+        return table.training_set(in_split("train"), validation=in_split("validation"))
+
+    def justified_trees(given, forest):
+        return forest_outlook(given, forest, given.regressor(forest.with_params(numTrees=PILOT_TREES)))[0]
+
+    usual, calm, restless = prepared(), *(Candidate("forest", {"numTrees": 300, "maxDepth": each}) for each in (3, 7))
+    cases = [(usual, calm), (usual, restless), (prepared(min_gain=0), restless)]
+    few, more, every = map_concurrently(spark, lambda case: justified_trees(*case), cases)
+    assert 1 < few < more < every == 300
+    forests = [restless.with_params(numTrees=more), restless]
+    stopped, full = map_concurrently(spark, lambda each: usual.validation_wape(each, usual.regressor(each)), forests)
+    assert stopped < full + 0.005
+
+
 def test_overlapping_parts_get_the_bins_of_their_own_rows_from_one_pass(spark, rows):
     passes = spark.sparkContext.accumulator(0)
 
