@@ -43,8 +43,31 @@ def group_near_duplicates(
     Fingerprints link if they differ in at most `radius` bits. Null and wordless texts have fingerprint 0 and
     link like any other. Every row is returned, repeated ones too. A row with a null id takes no part and has no
     component. Different texts under one id keep their own fingerprints, but their groups may merge under that
-    id. A task compares at most about twice `block_rows` fingerprints at once, which does not affect the result.
+    id. Long texts are read whole, and an empty table gives no rows. A task compares at most about twice
+    `block_rows` fingerprints at once, which does not affect the result.
     """
+    return attach(docs, document_key(), _groups(docs, shingle_words, radius, block_rows).drop("rows"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, radius: int = 3, block_rows: int = 2048
+) -> DataFrame:
+    """One row of each group of `group_near_duplicates`, with the smallest id, and the rows without an id.
+
+    Columns stay as they are. Of rows that repeat both id and text, one stays. A text is shuffled once at most, and
+    not at all while the keys to drop are few enough to broadcast.
+    """
+    groups = _groups(docs, shingle_words, radius, block_rows)
+    is_first, repeats = F.col("key.doc_id").eqNullSafe(F.col("component_id")), F.col("rows") > 1
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(materialize(groups.where(~is_first | repeats).select("key")), "key", "left_anti")
+    if not (repeated := materialize(groups.where(is_first & repeats).select("key"))).isEmpty():
+        kept = kept.union(rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row")))
+    return kept.select("row.*")
+
+
+def _groups(docs: DataFrame, shingle_words: int, radius: int, block_rows: int) -> DataFrame:
+    """Each distinct `key` of id and text with its number of `rows`, its `fingerprint` and its `component_id`."""
     if shingle_words < 1 or not 0 <= radius < BITS:
         raise ValueError("shingle_words must be at least 1, and radius between 0 and 63")
     spark = docs.sparkSession
@@ -52,28 +75,16 @@ def group_near_duplicates(
 
     def groups() -> DataFrame:
         prints = docs.select(document_key().alias("key"), fingerprint(document_text()).alias("fingerprint"))
-        prints = materialize(prints.distinct())
+        prints = materialize(prints.groupBy(prints.columns).agg(F.count("*").alias("rows")))
         named = prints.where(F.col("key.doc_id").isNotNull()).groupBy("fingerprint")
         distinct = materialize(named.agg(F.min("key.doc_id").cast("long").alias("node")))
         components = connected_components(near_links(distinct, radius, block_rows))
         grouped = distinct.join(components, "node", "left")
         grouped = grouped.select("fingerprint", F.coalesce("component", "node").alias("component"))
         component_id = F.when(F.col("key.doc_id").isNotNull(), F.col("component")).alias("component_id")
-        return lookup(prints, grouped, "fingerprint", identity="key").select("key", "fingerprint", component_id)
-
-    return attach(docs, document_key(), materialize_alone(spark, groups))
-
+        return lookup(prints, grouped, "fingerprint", identity="key").select("key", "rows", "fingerprint", component_id)
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """One row of each group of `group_near_duplicates`, with the smallest id, and the rows without an id.
-
-    Columns stay as they are. Of rows that repeat both id and text, one stays.
-    """
-    grouped = group_near_duplicates(docs.select("doc_id", "text"), shingle_words, radius)
-    first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    single = rows.groupBy("key").agg(F.first("row").alias("row"))
-    return single.join(first.select(document_key().alias("key")), "key", "left_semi").select("row.*")
+    return materialize_alone(spark, groups)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

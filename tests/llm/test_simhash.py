@@ -62,5 +62,12 @@ def test_one_row_of_each_group_stays(spark):
     assert same_rows(results(kept, "doc_id"), zip([1, 9001, 9004, 9005, None, 9006, 9007, 9007]))
 
 
+def test_dropping_shuffles_no_text_while_the_keys_to_drop_are_few(spark, capsys):
+    kept = drop_near_duplicates(spark.range(6).selectExpr("id AS doc_id", "concat('text ', id % 3) AS text"))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_no_documents_give_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
