@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
-Each stage takes the documents that the stage before kept. All but the last return the columns they were given.
+Each stage takes the documents that the stage before kept. All but the last return the columns they were given,
+whatever their names. Every stage reads texts whole, treats repeated rows alike unless it says otherwise, and turns
+an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

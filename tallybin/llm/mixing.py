@@ -42,7 +42,8 @@ def mix_sources(
 
     A null source is a source like any other. A source without a positive, finite weight, or of size 0, gets
     nothing. If every source is at its cap, the mix falls short of the budget. Rows of one source that share an
-    id, null included, and a size are drawn together.
+    id, null included, and a size are drawn together. Long texts count whole, other columns stay, and an empty table
+    gives no rows.
     """
     if not (budget >= 0 and max_epochs >= 0):
         raise ValueError("budget and max_epochs must not be negative")

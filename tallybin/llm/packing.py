@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id: in
 
     A row has `doc_id`, `piece` (from 0), `start` (the ids before it), `length`, and `ids` as little-endian
     unsigned 32-bit numbers. Other columns are dropped. A null or empty text is `end_id` alone. Every input row
-    is cut, also if its id is null or repeated.
+    is cut, however long, and also if its id is null or repeated. An empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -59,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 100_000) -
 
     Only `length` is read, and every row is placed, repeated ones too. A piece whose length is null, not
     positive, or at least `capacity` gets a sequence of its own. The others are dealt at random to shards of
-    about `shard_pieces`, which are packed apart; only their lengths go there.
+    about `shard_pieces`, which are packed apart; only their lengths go there. Pieces of equal length fill their
+    places in the order of the rows. Other columns stay, and an empty table gives no rows.
     """
     ship_library(pieces.sparkSession)
     number = spare_name(pieces, "_number")

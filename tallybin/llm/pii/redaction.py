@@ -17,10 +17,11 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     A span has `kind`, `start` and exclusive `end` in code points, the model's `score`, and `confirmed` if a
     strict rule found it. Confirmed spans always stay. Another is added if its score reaches the threshold and
-    it does not lie within a longer one. Spans are in order of `start`; overlapping ones share one placeholder.
+    it does not lie within a longer one. Of spans with the same extent a confirmed one wins, then the higher score,
+    then the kind that is first in the alphabet. Spans are in order of `start`; overlapping ones share a placeholder.
 
     Null and empty texts have no spans and stay as they are. Only the text is read, so repeated rows get equal
-    results, and nulls in other columns do not matter.
+    results, and nulls in other columns do not matter. Those columns stay, and an empty table gives no rows.
     """
     scored = f"""transform(spans, candidate -> struct(
         candidate.kind, candidate.start, candidate.end, candidate.confirmed, {model.probability}))"""

@@ -63,6 +63,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
     Only the text is read, all of it, and nothing is shuffled; so repeated rows get equal scores, and nulls in
     other columns do not matter. Null and wordless texts score 0.5, as do all under a model that saw no labels.
+    Other columns stay, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = per_text(docs.sparkSession, lambda texts: pa.array(shared.value.probabilities(texts)), "double")

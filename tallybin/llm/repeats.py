@@ -47,8 +47,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_load: int = 1 <
     Ranges are maximal and in order. They may cut through a character, so `kept` is binary.
 
     Null and short texts lose nothing. A repeated row is a second occurrence of its text. Rows with a null or
-    shared `doc_id` are treated like any other. `anchor_load` is the most text that one anchor may send to a
-    task; it does not affect the result.
+    shared `doc_id` are treated like any other. Long texts are searched whole, other columns stay, and an empty
+    table gives no rows. `anchor_load` is the most text that one anchor may send to a task; it does not affect the
+    result.
     """
     if not 1 <= min_bytes <= anchor_load <= 1 << 20:
         raise ValueError("min_bytes must be at least 1, and anchor_load between that and 1 MiB")

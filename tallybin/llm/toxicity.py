@@ -85,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     `toxic_tokens` is their expected number. `spans` are the runs of tokens that are more likely toxic than not,
     as `start` and exclusive `end` in code points. A text of any length is one chain. Only the text is read, so
     repeated rows get equal results. Null and wordless texts score as texts without a toxic token, and so do all
-    texts under a model that saw no toxic document.
+    texts under a model that saw no toxic document. Other columns stay, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     assess = per_text(docs.sparkSession, lambda texts: shared.value.assess(texts), RESULT)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallybin.llm import quality
 from tallybin.llm.common.ragged import Ragged, bounds_of
 from tallybin.llm.common.sampling import SampleBound, labelled_sample
 from tallybin.llm.common.words import split_words, subword_features
@@ -59,6 +60,35 @@ def test_quality_is_predicted_for_documents_whose_labels_were_withheld(spark):
     assert {score for doc_id, score, _ in found if doc_id in (9001, 9002, 9003)} == {0.5}
 
 
+def test_quality_training_and_scores_equal_a_plain_version_feature_by_feature():
+    settings = quality.QualitySettings(bucket_bits=7, epochs=3)
+    texts, labels = [prose(1, 9), junk(1), "ba ba ba ke", prose(2, 5)], np.array([1, 0, 0, 1])
+
+    def buckets(text):
+        words = text.split()
+        told = [quality.DITTO if word == before else word for before, word in zip([None, *words], words)]
+        grams = (settings.bucket_bits, settings.shortest_gram, settings.longest_gram)
+        return [bucket for word in told for bucket in subword_features(pa.array([word]), *grams).values]
+
+    def forward(text):
+        mean = sum(vectors[bucket] for bucket in buckets(text)) / len(buckets(text))
+        return mean, np.exp(mean @ output) / np.exp(mean @ output).sum()
+
+    rng = np.random.default_rng(settings.seed)
+    vectors, output = np.zeros((2**7, settings.dimensions)), rng.standard_normal((settings.dimensions, 2), np.float32)
+    visits = [document for _ in range(settings.epochs) for document in rng.permutation(len(texts))]
+    for step, document in enumerate(visits):
+        mean, chances = forward(texts[document])
+        error = (chances - np.eye(2)[labels[document]]) * settings.learning_rate * (1 - step / len(visits))
+        for bucket in (own := buckets(texts[document])):
+            vectors[bucket] -= output @ error / len(own)
+        output = output - np.outer(mean, error)
+
+    model, asked = quality.fit(pa.array(texts), labels, settings), [*texts, prose(3, 20)]
+    assert np.allclose(model.embeddings, vectors, atol=1e-5) and np.allclose(model.output, output, atol=1e-5)
+    assert np.allclose(model.probabilities(pa.array(asked)), [forward(text)[1][1] for text in asked], atol=1e-5)
+
+
 def test_marginals_equal_the_sum_over_all_tag_sequences():
     rng = np.random.default_rng(0)
     lengths, transitions = [0, 5, 1, 0, 8, 2, 0], rng.normal(size=(2, 2))

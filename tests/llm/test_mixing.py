@@ -21,6 +21,26 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, budget, targ
     assert [target for _, target in tuples(filled, "name", "target")] == pytest.approx(targets)
 
 
+def plain_water_fill(weights, sizes, budget, max_epochs) -> list[float]:
+    """Hand out the budget by weight, take back what is above a cap, and hand that out among the rest."""
+    caps, targets, left = [max_epochs * size for size in sizes], [0.0] * len(sizes), budget * sum(sizes)
+    while left > 1e-9 and (takers := [place for place, cap in enumerate(caps) if targets[place] < cap]):
+        for place in takers:
+            targets[place] += left * weights[place] / sum(weights[each] for each in takers)
+        left = sum(max(target - cap, 0) for target, cap in zip(targets, caps))
+        targets = list(map(min, targets, caps))
+    return targets
+
+
+@pytest.mark.parametrize("budget", [0.5, 1.5, 1.95])
+def test_targets_of_random_sources_equal_plain_water_filling(spark, budget):
+    rng = random.Random(budget)
+    weights, sizes = [rng.uniform(0.1, 5) for _ in range(40)], [int(rng.lognormvariate(5, 2)) for _ in range(40)]
+    sources = frame(spark, "name int, weight double, source_size long", zip(range(40), weights, sizes))
+    found = [target for _, target in tuples(water_fill(sources, budget, 2), "name", "target")]
+    assert found == pytest.approx(plain_water_fill(weights, sizes, budget, 2))
+
+
 def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
     docs = frame(spark, "source string", zip(["b", None, "\U0001d4b3", "Z", "\uffee", "b"]))
     expected = {"Z": 3, "b": 1, "\uffee": 2, "\U0001d4b3": 3, None: 1}

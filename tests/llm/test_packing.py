@@ -83,3 +83,16 @@ def test_equal_rows_are_spread_over_shards_and_odd_lengths_stand_alone(large_spa
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), 8, 0), 8).isEmpty()
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=10))
+def test_every_bin_of_a_packing_is_the_fullest_that_the_pieces_left_allow(lengths):
+    left = sorted(lengths)
+    for chosen in (each for each, times in minimum_slack_bins(Counter(lengths), 30) for _ in range(times)):
+        longest = left.pop()
+        fills = (longest + sum(subset) for size in range(len(left) + 1) for subset in combinations(left, size))
+        assert chosen[0] == longest and sum(chosen) == max(fill for fill in fills if fill <= 30)
+        for length in chosen[1:]:
+            left.remove(length)
+    assert not left

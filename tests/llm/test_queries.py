@@ -1,6 +1,7 @@
 """The operators with their production parameters, and the pipeline, on folders of tables."""
 
 import hashlib
+import math
 import zlib
 from collections import Counter
 
@@ -11,8 +12,8 @@ import pytest
 import corpus_pipeline
 from tallybin.llm import queries
 from tallybin.session import map_concurrently
-from tests.llm.corpus import CLASHING, ODD_ROWS, prose
-from tests.support import arrow_table, assert_same_rows
+from tests.llm.corpus import CLASHING, ODD_ROWS, prose, words_of
+from tests.support import arrow_table, assert_same_rows, tuples
 
 EXTRA = [name for name in CLASHING if name.isidentifier()] + ["score", "spans", "size", "copies", "fingerprint"]
 DOCUMENTS = "doc_id long, text string, source string, n_chars long, " + ", ".join(f"`{name}` string" for name in EXTRA)
@@ -73,6 +74,31 @@ def test_reports_hold_digests_of_what_the_operators_return(spark, corpus_dir):
     assert packed[9001][:4] == (0, 0, 1, zlib.crc32(bytes(4)))
 
 
+def test_the_mix_shares_half_as_much_again_as_there_is_by_three_one_two(spark, tmp_path):
+    # Source "a" has 100 words, "b" 200 and the null source 300. Of 900, "a" can take 200, and the rest go 1 to 2.
+    rows = [(number, prose(number, 10 * (1 + number % 2))) for number in range(1, 21)] + [(0, prose(0, 300))]
+    mixed = queries.source_mix(spark, write_tables(tmp_path, rows)).groupBy("source_size", "target").sum("taken")
+    assert tuples(mixed) == [(100, 200, 200), (200, pytest.approx(700 / 3), 240), (300, pytest.approx(1400 / 3), 600)]
+
+
+def test_the_language_model_learns_from_four_documents_in_five(spark, tmp_path):
+    rows = [(number, f"{prose(number, 30)} only{number}") for number in range(60)]
+    held_out = {number: zlib.crc32(str(number).encode()) % 5 == 1 for number, _ in rows}
+    learned = [word for number, text in rows if not held_out[number] for word in [*words_of(text), None]]
+    known = [sum(word in learned for word in [*words_of(text), None]) for _, text in rows]
+    report = queries.language_model_scores(spark, write_tables(tmp_path, rows))
+    expected = [(number, held_out[number], 32, known[number], len(learned)) for number, _ in rows]
+    assert tuples(report, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens") == expected
+
+
+def test_vectors_link_from_a_cosine_of_095(spark, tmp_path):
+    angles = [0, math.acos(0.951), 2 * math.acos(0.951), -math.acos(0.949)]
+    rows = [(number, [math.cos(angle), math.sin(angle)]) for number, angle in enumerate(angles)]
+    pq.write_table(arrow_table("vec_id long, embedding array<float>", rows), tmp_path / "embeddings.parquet")
+    expected = [(0, 1, 0, True), (1, 2, 0, False), (2, 1, 0, False), (3, 0, 3, True)]
+    assert tuples(queries.embedding_groups(spark, str(tmp_path))) == expected
+
+
 def test_no_held_out_label_is_learned_from(spark, corpus_dir):
     used = {row.doc_id for row in queries.training_labels(spark, corpus_dir, "quality").dropna().collect()}
     assert used == {number for number in range(200) if zlib.crc32(str(number).encode()) % 3 != 1}
