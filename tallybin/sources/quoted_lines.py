@@ -38,7 +38,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.array_join(in_order("block", "number", "value")["value"], "\n").alias("value"),
         F.bool_or("is_header").alias("is_header"),
     )
-    columns = F.rtrim("value", F.lit("\r")).alias("record"), "is_header"
+    # Where records end in CR LF, Spark's own reader also turns that into LF within a field.
+    plain = F.when(F.col("value").endswith("\r"), F.regexp_replace("value", r"\r(?=\n|\z)", ""))
+    columns = F.coalesce(plain, "value").alias("record"), "is_header"
     return placed.where(~is_part).select(*columns).union(spanning.select(*columns)).where(F.col("record") != "")
 
 

@@ -1,12 +1,15 @@
 """The shape of the physical plans that decide the cost on a large ledger."""
 
 import re
+import shutil
 
 import pytest
 
-from tallybin.jobs import audit, policy
+from tallybin.jobs import audit, loading, policy
 from tallybin.operators.forecast import series
+from tallybin.operators.warehouse import corrections
 from tallybin.plans.forecast import ForecastPlan
+from tests.support import as_if_large, assert_same_rows
 
 
 @pytest.fixture
@@ -39,6 +42,40 @@ def test_postings_are_summed_before_they_are_shuffled(large_spark, tiny_dir, exp
     assert "partial_sum" in since_last_shuffle
 
 
+def operators_above(plan: str, scan: str) -> list[str]:
+    """The lines of a plan on the way from `scan` up to the result."""
+    lines, path = plan.splitlines(), [scan]
+    for line in reversed(lines[: lines.index(scan)]):
+        if len(line) - len(line.lstrip(" :+-")) < len(path[-1]) - len(path[-1].lstrip(" :+-")):
+            path.append(line)
+    return path[1:]
+
+
+def test_corrections_meet_a_staged_ledger_without_moving_it(spark, tiny_dir, tmp_path, explain):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("inventory_transactions", "posting_corrections"):
+        (tables / f"{name}.parquet").symlink_to(f"{tiny_dir}/{name}.parquet")
+    for _ in range(2):
+        loading.warehouse_staging(session, str(tables), out_dir=str(tmp_path / "staged"))
+    source = ForecastPlan(spark, tiny_dir)
+    expected = corrections.correct_postings(source.corrections, source.ledger).toArrow()
+
+    # The catalog does not know the copy, as it would not know the original in a later application.
+    for folder in (tmp_path / "staged", shutil.copytree(tmp_path / "staged", tmp_path / "copy")):
+        staged = ForecastPlan(session, str(folder))
+        corrected = corrections.correct_postings(staged.corrections, staged.ledger)
+        for joined in (corrected, corrections.logged_postings(staged.correction_entries, staged.ledger)):
+            plan = explain(joined)
+            (scan,) = ledger_scans(plan)
+            above = "".join(operators_above(plan, scan))
+            assert "Join" in above and "Exchange" not in above and "Broadcast" not in plan
+        assert_same_rows(corrected.toArrow(), expected)
+
+
 def test_building_the_series_adds_no_shuffle_to_weekly_usage(large_spark, tiny_dir, explain):
     plan = ForecastPlan(large_spark, tiny_dir)
     dense = series.weekly_series(plan.weekly_usage, plan.calendar)

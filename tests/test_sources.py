@@ -1,5 +1,6 @@
 """Round trips through the file formats, and the guarantees of the stored tables."""
 
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from tallybin.jobs.loading import load_extracts
 from tallybin.operators.audit.checks import profile_columns
 from tallybin.operators.warehouse.findings import all_findings
 from tallybin.session import map_concurrently
-from tallybin.sources import extracts, findings_json, storage
+from tallybin.sources import extracts, findings_json, quoted_lines, storage
 from tallybin.sources.tables import SchemaMismatch, check_schemas, read_table
 from tallybin.sources.versioned import VersionedTable
 from tests.support import day, frame, review_log, tuples
@@ -56,6 +57,45 @@ def test_text_survives_a_csv_round_trip_and_empty_text_becomes_null(spark, tmp_p
     assert any(b",True,2024-02-29," in part.read_bytes() for part in (tmp_path / "notes.csv").glob("*.csv"))
 
 
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    """A session whose tasks read 2 kB each, so that a small file counts as a large one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    return session
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, small_tasks, tmp_path, monkeypatch, ending):
+    # One field is longer than several tasks' share, and its lines look like rows of their own.
+    texts = [text for text in HOSTILE_TEXTS[:-1] if "\x00" not in text] * 20 + ["7,looks like a row,x\n" * 600]
+    texts += ['a"\n""\n"b', "\n\n", "plain"] * 30
+    rows = [(number, text, texts[-number - 1][:40]) for number, text in enumerate(texts)]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC).writerows([("id", "a", "b"), *rows])
+    stored, schema = [], "id int, a string, b string"
+
+    def kept(lines):
+        stored.append(storage.materialize(lines))
+        return stored[0]
+
+    monkeypatch.setattr(quoted_lines, "materialize", kept)
+    expected = [(number, *(text.replace(ending, "\n") for text in fields)) for number, *fields in rows]
+    for session in (small_tasks, spark):
+        assert tuples(extracts.read_extract(session, str(tmp_path), "notes", schema)) == expected
+    assert len(stored[0].inputFiles()) > 10
+
+
+@pytest.mark.parametrize(
+    ("header", "last", "problem"),
+    [("id,b", "1,x", "wrong header"), ("id,a", '1,3/8" bolt', "stray quote"), ("id,a", "1,x,y", "MALFORMED")],
+)
+def test_a_large_file_that_is_not_sound_is_refused(small_tasks, tmp_path, header, last, problem):
+    (tmp_path / "notes.csv").write_text("\n".join([header, *["1,some text"] * 400, last]))
+    with pytest.raises(Exception, match=problem):
+        extracts.read_extract(small_tasks, str(tmp_path), "notes", "id int, a string").collect()
+
+
 def write_bill(folder: Path, *lines: str, ending: str = "\n") -> None:
     header = "product_number,component_item,qty_per,uom,effective_date"
     (folder / "bill_of_materials.csv").write_bytes(ending.join([header, *lines, ""]).encode())
