@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybin.operators import ordering, similarity
-from tallybin.operators.audit import postings
+from tallybin.operators.audit import matching, postings
 from tallybin.operators.warehouse import bills
+from tallybin.operators.warehouse.resolution import resolve_items
 from tallybin.plans.audit import AuditPlan
 from tallybin.plans.policy import PolicyPlan
 from tallybin.sources.storage import materialize
 from tallybin.sources.versioned import VersionedTable
-from tests.support import frame, staged, tuples
+from tests.support import frame, review_log, staged, tuples
 
 
 def stored_sizes(monkeypatch, module) -> list[int]:
@@ -35,36 +36,54 @@ def family(spark, count: int, size: int):
     return spark.range(count).select(F.format_string("%05d", "id").alias("id"), tokens.alias("tokens"))
 
 
+def conflicts_of(spark, pairs):
+    return frame(spark, "id string, other string", sorted({*pairs, *(pair[::-1] for pair in pairs)}))
+
+
 @pytest.mark.parametrize("size", [10, 12])
 def test_a_family_of_like_descriptions_gives_one_pair_per_member(spark, size):
-    pairs = similarity.spanning_pairs(family(spark, 20_000, size), 0.8, (), stands_in=F.lit(True))
+    pairs = similarity.spanning_pairs(family(spark, 20_000, size), 0.8, (), conflicts_of(spark, []))
     assert tuples(pairs.groupBy("id").count()) == [("00000", 19_999)]
 
 
+@pytest.mark.parametrize("size", [10, 12])
+def test_like_descriptions_that_all_have_a_rejection_cluster_in_linear_rows(spark, monkeypatch, size):
+    count, words = 20_000, " ".join(f"common{place}" for place in range(size - 1))
+    items = [{"item_number": f"{number:05}", "description": f"{words} own{number}"} for number in range(count)]
+    rejected = [{"subject": f"{number:05}", "target": f"{number + 1:05}"} for number in range(0, count, 2)]
+    log = review_log(spark, *[{"kind": "DUPLICATE", "verdict": "REJECT"} | each for each in rejected])
+    records, sizes = resolve_items(staged(spark, "item_master", items), log), stored_sizes(monkeypatch, matching)
+    found = matching.duplicate_clusters(records, log, frame(spark, "item_number string, units_used double", []), 0.8)
+    assert tuples(found.groupBy("survivor_item_number", "cluster_size").count()) == [("00000", count, count)]
+    assert max(sizes) <= 4 * count
+
+
 def test_long_texts_find_their_best_match_in_a_family_without_meeting_every_member(spark, monkeypatch):
     sizes, sets = stored_sizes(monkeypatch, similarity), family(spark, 20_000, 12)
     assert similarity.best_matches(sets, sets, 0.62).where("id = match").count() == 20_000
     assert max(sizes) <= 2 * 12 * 20_000
 
 
-def test_spanning_pairs_connect_what_all_pairs_connect_after_some_are_struck_out(spark):
+@pytest.mark.parametrize("other_conflicts", [0, 0.4])
+def test_spanning_pairs_connect_what_all_pairs_connect_after_some_are_struck_out(spark, other_conflicts):
     chance, sets = random.Random(3), {}
     for number in range(240):
         base = [f"{number % 12}-{place}" for place in range(8 + number % 12 // 2)]
         own = [f"own{number}-{place}" for place in range(chance.randint(0, 2))]
         sets[f"{number:03}"] = {*base[: len(base) - chance.randint(0, 2)], *own}
+    every = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
     contested = set(chance.sample(sorted(sets), 150))
+    struck = {pair for pair in every if set(pair) <= contested or chance.random() < other_conflicts}
 
     def groups(pairs):
         group = {name: frozenset([name]) for name in sets}
         for one, other in pairs:
-            if not {one, other} <= contested:
+            if (one, other) not in struck:
                 group |= dict.fromkeys(joined := group[one] | group[other], joined)
         return set(group.values())
 
     rows = frame(spark, "id string, tokens array<string>", [(name, sorted(each)) for name, each in sets.items()])
-    found = tuples(similarity.spanning_pairs(rows, 0.8, (), ~F.col("id").isin(*contested)), "id", "match")
-    every = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
+    found = tuples(similarity.spanning_pairs(rows, 0.8, (), conflicts_of(spark, struck)), "id", "match")
     assert set(found) < set(every) and groups(found) == groups(every)
 
 

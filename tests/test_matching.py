@@ -132,6 +132,13 @@ def test_numbers_of_more_than_38_digits_are_compared_by_value(spark):
     assert rows[0] == rows[1] != rows[2] != rows[3] == rows[4]
 
 
+def test_fractions_of_any_length_stand_for_their_value(spark):
+    texts = ["1/3", f"{'1' * 39}/{'3' * 39}", f"{'2' * 5000}/{'6' * 5000}", f"{'1' * 39}/{'3' * 38}4"]
+    items = [{"item_number": str(number), "description": text} for number, text in enumerate(texts)]
+    records = resolve_items(staged(spark, "item_master", items), review_log(spark))
+    assert tuples(duplicate_candidates(records, 0.8), "item_a", "item_b") == [("0", "1"), ("0", "2"), ("1", "2")]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(4).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(999, n) for n in range(300, 400)], (500, 501), (501, 502), (502, 500)]
