@@ -1,23 +1,29 @@
 """A one-block causal self-attention language model in numpy (Vaswani et al., 2017).
 
-Its output is a hierarchical softmax over a Huffman tree of the tokens (Morin and Bengio, 2005): an exact
-distribution over the whole vocabulary, at the cost of about ten binary decisions per token.
+Its output is a softmax in two steps, first over classes of tokens and then within one (Goodman, 2001). That is an
+exact distribution over the whole vocabulary, for two small matrix products per token.
 """
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tallybin.llm.common.ragged import Ragged, bounds_of, ranges
 
-# Logits are limited to this size, so that neither their exponentials nor a path's product of them overflows.
+# Logits are limited to this size, so that their exponentials neither overflow nor vanish.
 LOGIT_LIMIT = 15.0
 
-# Windows per call of the attention block, whose arrays should fit the cache, and per walk down the tree.
-ATTENDED_AT_ONCE, DECIDED_AT_ONCE = 512, 4096
+# Windows per call of the attention block, whose arrays should fit the cache, and per pass through the classes.
+ATTENDED_AT_ONCE, DECIDED_AT_ONCE = 128, 512
+
+# The most tokens in a class, and about the most logits that are held at once.
+LARGEST_CLASS, LOGITS_AT_ONCE = 8192, 2**16
+
+# The weights that act on every token learn at this share of the rate, or their first steps would overshoot.
+SHARED_RATE = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,12 +36,19 @@ class Shape:
     overlap: int = 8
 
 
-class Tree(NamedTuple):
-    branches: np.ndarray
-    """In column t, the way up from token t: twice the node, plus 1 where it comes from the second child."""
-    depths: np.ndarray
-    odds: np.ndarray
-    """Per branch, the log-odds of taking it by the token counts alone."""
+class Classes(NamedTuple):
+    """The options of the output are the tokens, commonest first, and after them the classes."""
+
+    chances: np.ndarray
+    """Per token, its share of all counts."""
+    numbers: np.ndarray
+    """Per token, its class."""
+    seats: np.ndarray
+    """Per token, its place in its class."""
+    bounds: list[int]
+    """Where the tokens of each class begin among the options, then where the classes do, then the end."""
+    shares: np.ndarray
+    """Per option, its chance against the others of its softmax by the token counts alone."""
 
 
 class Windows(NamedTuple):
@@ -48,23 +61,21 @@ class Windows(NamedTuple):
         return Windows(*(each[rows] for each in self))
 
 
-def huffman_tree(counts: np.ndarray) -> Tree:
-    """The tree for positive `counts`, one per token."""
-    size = len(counts)
-    heap = sorted(zip(counts.tolist(), range(size)))
-    entered_by, odds = np.full(2 * size - 1, -1), np.zeros(2 * size - 2, np.float32)
-    for node in range(size - 1):
-        (light, first), (heavy, second) = heapq.heappop(heap), heapq.heappop(heap)
-        entered_by[first], entered_by[second] = 2 * node, 2 * node + 1
-        odds[2 * node] = light / heavy
-        heapq.heappush(heap, (light + heavy, size + node))
-    odds[::2] = np.log(odds[::2])
-    odds[1::2] = -odds[::2]
-    steps = [entered_by[:size]]
-    while steps[-1].max() >= 0:
-        steps.append(np.where(steps[-1] >= 0, entered_by[size + steps[-1] // 2], -1))
-    ways = np.array(steps[:-1], np.int32)
-    return Tree(ways, (ways >= 0).sum(axis=0, dtype=np.uint8), odds)
+def frequency_classes(counts: np.ndarray) -> Classes:
+    """The classes for positive `counts`, one per token.
+
+    The roots of the tokens' shares add up to about 1 in each class, which gives the fewest logits per token of text
+    (Zweig and Makarychev, 2013).
+    """
+    order = np.argsort(-counts, kind="stable")
+    shares = counts[order] / counts.sum()
+    bands = np.floor(np.cumsum(np.maximum(np.sqrt(shares), 1 / LARGEST_CLASS)))
+    _, starts, numbers = np.unique(bands, return_index=True, return_inverse=True)
+    masses, options = np.bincount(numbers, shares), np.argsort(order)
+    bounds = [*starts.tolist(), len(counts), len(counts) + len(masses)]
+    within = np.append(shares / masses[numbers], masses).astype(np.float32)
+    own = numbers[options].astype(np.min_scalar_type(len(masses)))
+    return Classes(shares[options], own, options - starts[own], bounds, within)
 
 
 def windows_of(tokens: Ragged, shape: Shape, end_id: int) -> Windows:
@@ -84,17 +95,18 @@ def windows_of(tokens: Ragged, shape: Shape, end_id: int) -> Windows:
 class Network:
     """All parameters are rows of the one matrix `weights`, so that a step touches only the rows it needs."""
 
-    def __init__(self, shape: Shape, tree: Tree, weights: np.ndarray | None = None, seed: int = 0):
-        self.shape, self.tree = shape, tree
-        tokens, square = len(tree.depths), shape.width
-        sizes = {"nodes": tokens - 1, "tokens": tokens, "places": shape.window}
+    def __init__(self, shape: Shape, classes: Classes, weights: np.ndarray | None = None, seed: int = 0):
+        self.shape, self.classes, square = shape, classes, shape.width
+        sizes = {"options": len(classes.shares), "tokens": len(classes.seats), "places": shape.window}
         sizes |= {"query": square, "key": square, "value": square, "expand": shape.hidden, "contract": shape.hidden}
-        bounds = bounds_of(list(sizes.values()))
-        self.rows = {name: slice(*bounds[place : place + 2]) for place, name in enumerate(sizes)}
+        bounds = bounds_of(list(sizes.values())).tolist()
+        self.rows = {name: slice(*ends) for name, ends in zip(sizes, pairwise(bounds))}
+        *self.rivals, self.all_classes = (slice(*ends) for ends in pairwise(classes.bounds))
+        self.shared = slice(self.rows["places"].start, None)
         if weights is None:
-            # With all nodes at zero, the untrained network is the model of token counts.
+            # With all options at zero, the untrained network is the model of token counts.
             weights = np.random.default_rng(seed).standard_normal((bounds[-1], square), np.float32) / square**0.5
-            weights[self.rows["nodes"]] = 0
+            weights[self.rows["options"]] = 0
         self.weights = weights
         self.visible = np.tri(shape.window, dtype=weights.dtype)[shape.overlap :]
 
@@ -104,69 +116,100 @@ class Network:
     @property
     def end_id(self) -> int:
         """The last token stands for the end of a text."""
-        return len(self.tree.depths) - 1
+        return len(self.classes.seats) - 1
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """Per window, the natural logarithm of the probability of its targets."""
-        signed = np.stack([self["nodes"], -self["nodes"]], axis=1).reshape(-1, self.shape.width)
-        totals = np.zeros(len(windows.owners))
-        for rows in _batches(len(totals), DECIDED_AT_ONCE):
+        totals, shares = np.zeros(len(windows.owners)), self.classes.shares
+        for rows in _batches(0, len(totals), DECIDED_AT_ONCE):
             inputs, targets, _ = windows.take(rows)
-            parts = _batches(len(inputs), ATTENDED_AT_ONCE)
+            parts = _batches(0, len(inputs), ATTENDED_AT_ONCE)
             output = np.concatenate([self._forward(inputs[part])["output"] for part in parts])
-            surprise = np.zeros(targets.size)
-            for places, branches in self._decisions(targets):
-                against = self._odds_against(branches, signed.take(branches, axis=0), output.take(places, axis=0))
-                surprise[places] = np.log(np.prod(1 + against, axis=0, dtype=np.float64))
-            totals[rows] = -surprise.reshape(targets.shape).sum(axis=1)
+            places, softmaxes = self._softmaxes(targets)
+            states, chances = output.take(places, axis=0), self.classes.chances.take(targets.take(places))
+            for rivals, part, _, cells in softmaxes:
+                odds = _limited_exp(self.weights[rivals] @ states[part].T)
+                chances[part] *= odds.take(cells) / (shares[rivals] @ odds)
+            totals[rows] = np.bincount(places // targets.shape[1], np.log(chances), len(targets))
         return totals
 
     def train(self, windows: Windows, rate: float, batch_windows: int, seed: int) -> None:
         """One pass of AdaGrad over the windows in a seeded order, with one step size per row."""
         order = np.random.default_rng(seed).permutation(len(windows.owners))
-        squares = np.ones(len(self.weights), np.float32)
-        for batch in _batches(len(order), batch_windows):
+        squares = np.full(len(self.weights), self.shape.width, np.float32)
+        rates = np.full_like(squares, rate * self.shape.width**0.5)
+        rates[self.shared] *= SHARED_RATE
+        for batch in _batches(0, len(order), batch_windows):
             for rows, gradient in self.gradients(windows.take(order[batch])):
-                squares[rows] += np.mean(gradient**2, axis=1)
-                self.weights[rows] += rate * gradient / np.sqrt(squares[rows])[:, None]
+                squares[rows] = sums = squares[rows] + np.einsum("nd,nd->n", gradient, gradient)
+                gradient *= (rates[rows] / np.sqrt(sums))[:, None]
+                self.weights[rows] += gradient
 
     def gradients(self, windows: Windows) -> list[tuple]:
         """The gradient of the windows' log-probability, as pairs of distinct rows of `weights` and values."""
         at, width = self._forward(windows.inputs), self.shape.width
         by_window = (len(windows.inputs), -1, width)
+        d_output, d_options = self._output_gradients(at["output"], windows.targets)
 
-        d_output, nodes, d_nodes = np.zeros_like(at["output"]), [], []
-        for places, branches in self._decisions(windows.targets):
-            sign = (1 - branches % 2 * 2).astype(self.weights.dtype)[..., None]
-            signed, states = self["nodes"].take(branches // 2, axis=0) * sign, at["output"].take(places, axis=0)
-            against = self._odds_against(branches, signed, states)[..., None]
-            missed = against / (1 + against)
-            d_output[places] = (missed * signed).sum(axis=0)
-            nodes.append(branches.ravel() // 2)
-            d_nodes.append((missed * sign * states).reshape(-1, width))
-
-        d_inner = d_output @ self["contract"].T * (at["inner"] > 0)
+        d_inner = d_output @ _turned(self["contract"])
+        d_inner *= at["inner"] > 0
         d_mixed = d_output + d_inner @ self["expand"]
-        d_context = (d_mixed @ self["value"].T).reshape(by_window)
-        d_attention = d_context @ at["inputs"].mT
-        d_logits = at["attention"] * (d_attention - np.vecdot(d_attention, at["attention"])[..., None])
+        d_context = (d_mixed @ _turned(self["value"])).reshape(by_window)
+        d_logits = d_context @ at["inputs"].mT
+        d_logits -= np.einsum("bqd,bqd->bq", d_context, at["context"].reshape(by_window))[..., None]
+        d_logits *= at["attention"]
         d_probes = (d_logits @ at["inputs"]).reshape(-1, width)
         d_match = at["own"].T @ d_probes / width**0.5
         d_inputs = at["attention"].mT @ d_context + d_logits.mT @ at["probes"]
-        d_inputs[:, self.shape.overlap :] += (d_mixed + d_probes @ self._match().T).reshape(by_window)
-
-        dense = {
-            "places": d_inputs.sum(axis=0),
-            "query": d_match @ self["key"],
-            "key": d_match.T @ self["query"],
-            "value": at["context"].T @ d_mixed,
-            "expand": d_inner.T @ at["mixed"],
-            "contract": at["inner"].T @ d_output,
-        }
-        return [
-            _summed(self.rows["nodes"].start + np.concatenate(nodes), np.concatenate(d_nodes)),
-            _summed(self.rows["tokens"].start + windows.inputs.ravel(), d_inputs.reshape(-1, width)),
-            *((self.rows[name], gradient) for name, gradient in dense.items()),
+        d_inputs[:, self.shape.overlap :] += (d_mixed + d_probes @ _turned(self._match())).reshape(by_window)
+
+        d_shared = [
+            d_inputs.sum(axis=0),
+            d_match @ self["key"],
+            d_match.T @ self["query"],
+            at["context"].T @ d_mixed,
+            d_inner.T @ at["mixed"],
+            at["inner"].T @ d_output,
+        ]
+        d_tokens = _summed(self.rows["tokens"].start + windows.inputs.ravel(), d_inputs.reshape(-1, width))
+        return [*d_options, d_tokens, (self.shared, np.concatenate(d_shared))]
+
+    def _output_gradients(self, output: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """The gradient by the `output` of the block, and that by the options as in `gradients`."""
+        places, softmaxes = self._softmaxes(targets)
+        states, shares = output.take(places, axis=0), self.classes.shares
+        d_states, d_options = np.zeros((len(places) + 1, self.shape.width), output.dtype), {}
+        for rivals, part, right, cells in softmaxes:
+            vectors, own, prior = self.weights[rivals], states[part], shares[rivals]
+            # These are the errors over the options' shares, which are put back where the arrays are small.
+            errors = _limited_exp(vectors @ own.T)
+            errors *= -1 / (prior @ errors)
+            errors.ravel()[cells] += 1 / prior.take(right)
+            d_states[part] += errors.T @ (prior[:, None] * vectors)
+            earlier = d_options.get(rivals.start)
+            d_options[rivals.start] = errors @ own if earlier is None else earlier + errors @ own
+        # Places beyond the end of a text get the last row, which stays zero.
+        back = np.full(len(output), len(places))
+        back[places] = np.arange(len(places))
+        return d_states.take(back, axis=0), [(rows, shares[rows, None] * run) for rows, run in _joined(d_options)]
+
+    def _softmaxes(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """The places that have a target, sorted by its class, and the softmaxes that lead to those targets.
+
+        Each is a range of options, a range of these places, the right option for each place, and the cells of those
+        in a table of options by places.
+        """
+        places = np.flatnonzero(targets >= 0)
+        numbers = self.classes.numbers.take(targets.take(places))
+        order, bounds = np.argsort(numbers, kind="stable"), bounds_of(np.bincount(numbers)).tolist()
+        places, columns = places.take(order), np.arange(len(places))
+        seats = self.classes.seats.take(targets.take(places))
+        steps = [(rivals, ends, seats) for rivals, ends in zip(self.rivals, pairwise(bounds))]
+        steps.append((self.all_classes, (0, len(places)), numbers.take(order).astype(np.intp)))
+        return places, [
+            (rivals, part, right[part], right[part] * (part.stop - part.start) + columns[: part.stop - part.start])
+            for rivals, ends, right in steps
+            for part in _batches(*ends, LOGITS_AT_ONCE // (rivals.stop - rivals.start))
         ]
 
     def _match(self) -> np.ndarray:
@@ -181,10 +224,11 @@ class Network:
         probes = (own @ self._match()).reshape(len(ids), -1, width)
         attention = _limited_exp(probes @ inputs.mT)
         attention *= self.visible
-        attention /= np.einsum("bqk->bq", attention)[..., None]
+        attention *= (1 / np.einsum("bqk->bq", attention))[..., None]
         context = (attention @ inputs).reshape(-1, width)
         mixed = own + context @ self["value"]
-        inner = np.maximum(mixed @ self["expand"].T, 0)
+        inner = mixed @ _turned(self["expand"])
+        inner.clip(0, np.inf, out=inner)
         output = mixed + inner @ self["contract"]
         return {
             "inputs": inputs,
@@ -197,29 +241,34 @@ class Network:
             "output": output,
         }
 
-    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth in the tree, the places whose target lies that deep, and a column of branches for each."""
-        targets = targets.ravel()
-        depths = self.tree.depths.take(targets) * (targets >= 0)
-        by_depth = Ragged(np.argsort(depths, kind="stable"), bounds_of(np.bincount(depths)))
-        for depth in np.flatnonzero(by_depth.lengths[1:]) + 1:
-            places = by_depth[depth]
-            yield places, self.tree.branches[:depth].take(targets[places], axis=1).astype(np.intp)
 
-    def _odds_against(self, branches: np.ndarray, signed: np.ndarray, states: np.ndarray) -> np.ndarray:
-        return _limited_exp(-np.einsum("bnd,nd->bn", signed, states) - self.tree.odds.take(branches))
+def _batches(start: int, stop: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, stop)) for first in range(start, stop, size))
 
 
-def _batches(count: int, size: int) -> Iterator[slice]:
-    return (slice(start, start + size) for start in range(0, count, size))
+def _turned(matrix: np.ndarray) -> np.ndarray:
+    """The transpose as a copy, which BLAS multiplies by without packing the other, far larger factor."""
+    return np.ascontiguousarray(matrix.T)
 
 
 def _limited_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+
+
+def _joined(blocks: dict[int, np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of rows by their first row, with those that follow each other made one."""
+    while blocks:
+        start = stop = next(iter(blocks))
+        run = []
+        while stop in blocks:
+            run.append(blocks.pop(stop))
+            stop += len(run[-1])
+        yield slice(start, stop), np.concatenate(run)
 
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct `rows`, each with the sum of its `values`."""
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    return rows[order[starts]], np.add.reduceat(values.take(order, axis=0), starts)
+    placed = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    rows = placed >> 32
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[starts], np.add.reduceat(values.take(placed & 0xFFFFFFFF, axis=0), starts)

@@ -1,6 +1,6 @@
 """Training a small causal self-attention model on a corpus, and scoring every token of every document with it.
 
-The output tree and its starting odds come from the subword counts of all training text. The network is then
+The output classes and their starting odds come from the subword counts of all training text. The network is then
 trained in rounds of local gradient descent: each shard improves its own copy, and Spark averages the changes
 (McMahan et al., 2017).
 """
@@ -16,79 +16,77 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybin.llm.attention import Network, Shape, huffman_tree, windows_of
+from tallybin.llm.attention import Network, Shape, frequency_classes, windows_of
 from tallybin.llm.common.ragged import Ragged
 from tallybin.llm.common.rows import attach, document_key, document_text
 from tallybin.llm.common.tokens import Encoder
 from tallybin.llm.common.workers import map_slices
-from tallybin.llm.unigram import SMOOTHING, TALLY, WordCounts, count_words, lowered_words
-from tallybin.sources.storage import materialize, materialize_alone, scratch_scope
+from tallybin.llm.unigram import SMOOTHING, TALLY, CommonWords, WordCounts, count_words, lowered_words
+from tallybin.sources.storage import materialize_alone
 
-DRAWS = 2**32
 SCORED_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Every document is dealt, whole, to one of the `rounds`, so that together they make at least one full epoch.
+    """In each of the `epochs`, every document is dealt, whole, to one of the `rounds`, whatever the size of the corpus.
 
-    A round also takes documents of the others, as far as it takes to reach `round_share` of them all and
-    `shard_tokens`, which is about what one task trains on. An epoch costs about four times as much as scoring.
-    `common_words` bounds what is broadcast of the vocabulary, and does not affect the result.
+    A task trains on about `shard_tokens`. An epoch costs about twice as much as scoring. `common_words` bounds what
+    is broadcast of the vocabulary, and does not affect the result.
     """
 
     shape: Shape = Shape()
+    epochs: int = 1
     rounds: int = 3
-    round_share: float = 0.0
-    shard_tokens: int = 600_000
-    learning_rate: float = 0.15
-    batch_windows: int = 128
+    shard_tokens: int = 1_500_000
+    learning_rate: float = 0.25
+    batch_windows: int = 320
     common_words: int = 1_000_000
     seed: int = 0
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """`spellings` holds the subword ids of the common words, so that only rare ones need the `encoder`."""
+class Speller:
+    """`spellings` holds the subword ids of the `common` words, so that only rare ones need the `encoder`."""
 
-    counts: WordCounts
-    encoder: Broadcast
+    encoder: Encoder
+    common: CommonWords
     spellings: Ragged
+
+    def spell(self, distinct: pa.Array, places: np.ndarray) -> Ragged:
+        return self.spellings.take_or(places, self.encoder.encode_each(distinct.filter(places < 0)))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    counts: WordCounts
+    speller: Broadcast
     network: Network
 
 
 def train_language_model(
     docs: DataFrame, tokenizer: str | Path, settings: TrainingSettings = TrainingSettings()
 ) -> LanguageModel:
-    """Learn from the `text` of every row of `docs`. Without documents, all subwords are equally likely.
+    """Learn from the whole `text` of every row of `docs`. Without documents, all subwords are equally likely.
 
-    A text counts as often as it occurs. `doc_id` serves only to spread its copies over rounds and shards.
+    A null text is empty, and a text counts as often as it occurs. `doc_id` serves only to spread its copies over
+    rounds and shards. No other column is read.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
+    context, encoder = docs.sparkSession.sparkContext, Encoder(tokenizer)
     counts = count_words(docs, settings.common_words)
-    subwords = _subword_counts(counts, encoder)
-    network = Network(settings.shape, huffman_tree(subwords + SMOOTHING), seed=settings.seed)
-
-    total = max(int(subwords.sum()), 1)
-    share = min(1.0, max(settings.round_share, settings.shard_tokens / total, 1 / max(settings.rounds, 1)))
-    shards = max(1, round(share * total / settings.shard_tokens))
-    draw = F.xxhash64(document_key(), F.lit(settings.seed))
-    texts = docs.select(document_text().alias("text"), draw.alias("draw"))
-
-    # Documents lie on a circle. Each round takes an arc of it that reaches at least to the start of the next one.
-    circle = settings.rounds * DRAWS
-    place, arc = F.pmod(F.xxhash64("draw"), circle), max(DRAWS, round(share * circle))
-    rounds = F.filter(
-        F.lit(list(range(settings.rounds))).cast("array<int>"),
-        lambda number: F.pmod(place - number * DRAWS, circle) < arc,
-    )
-    with scratch_scope(docs.sparkSession):
-        drawn = texts.select("text", F.pmod("draw", shards).alias("shard"), F.explode(rounds).alias("round"))
-        drawn = materialize(drawn)
-        for number in range(settings.rounds):
-            chosen = drawn.where(F.col("round") == number).repartitionById(shards, F.col("shard").cast("int"))
-            _train_round(network, chosen, encoder, settings, number)
-    return LanguageModel(counts, encoder, encoder.value.encode_each(counts.common.words), network)
+    speller = context.broadcast(Speller(encoder, counts.common, encoder.encode_each(counts.common.words)))
+    subwords = _subword_counts(counts, speller, encoder.vocabulary_size)
+    network = Network(settings.shape, frequency_classes(subwords + SMOOTHING), seed=settings.seed)
+
+    shards = max(1, math.ceil(subwords.sum() / settings.rounds / settings.shard_tokens))
+    for number in range(settings.epochs * settings.rounds):
+        epoch, turn = divmod(number, settings.rounds)
+        draw = F.xxhash64(document_key(), F.lit(settings.seed), F.lit(epoch))
+        shard = F.pmod(F.xxhash64(draw), shards).cast("int")
+        chosen = docs.select("doc_id", "text").where(F.pmod(draw, settings.rounds) == turn)
+        chosen = chosen.repartitionById(shards, shard).select(document_text().alias("text"))
+        _train_round(network, chosen, speller, settings, number)
+    return LanguageModel(counts, speller, network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,18 +94,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text is read as its words with A-Z in lower case. For comparison, `base_score` is the log10 probability
     under the word counts alone, smoothed by a half; `n_tokens` counts words and end, and `n_known` those seen
-    in training. A null or wordless text is its end alone. Only the text is read, so repeated rows get equal
-    results, and null or shared ids do not matter.
+    in training. A null or wordless text is its end alone, and a long one is scored whole. Only the text is read, so
+    repeated rows get equal results, and null or shared ids do not matter. All rows and their columns are returned,
+    and an empty table gives no rows.
     """
-    encoder = model.encoder
-    shared = docs.sparkSession.sparkContext.broadcast((model.network, model.counts.common, model.spellings))
+    speller, shared = model.speller, docs.sparkSession.sparkContext.broadcast(model.network)
 
     def score(rows: pa.RecordBatch) -> pa.RecordBatch:
-        network, common, spellings = shared.value
+        network, common = shared.value, speller.value.common
         distinct, coded = lowered_words(rows["text"])
         places = common.places(distinct)
-        spelled = spellings.take_or(places, encoder.value.encode_each(distinct.filter(places < 0)))
-        subwords = coded.expand(spelled).followed_by(network.end_id)
+        subwords = coded.expand(speller.value.spell(distinct, places)).followed_by(network.end_id)
         windows = windows_of(subwords, network.shape, network.end_id)
         scores = np.bincount(windows.owners, network.log_probabilities(windows)) / math.log(10)
         columns = {"key": rows["key"], "score": scores, "n_subwords": subwords.lengths}
@@ -120,33 +117,33 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return attach(docs, document_key(), scores)
 
 
-def _subword_counts(counts: WordCounts, encoder: Broadcast) -> np.ndarray:
+def _subword_counts(counts: WordCounts, speller: Broadcast, vocabulary_size: int) -> np.ndarray:
     def counted(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids = encoder.value.encode_each(rows["word"])
+        ids = speller.value.encoder.encode_each(rows["word"])
         totals = np.bincount(ids.values, np.repeat(rows["count"].to_numpy(), ids.lengths)).astype(np.int64)
         return pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["id", "count"])
 
     found = map_slices(counts.table, "word", counted, "id long, count long").groupBy("id").sum("count").toArrow()
-    totals = np.append(np.zeros(encoder.value.vocabulary_size), counts.common.ends)
+    totals = np.append(np.zeros(vocabulary_size), counts.common.ends)
     totals[found[0].to_numpy()] = found[1].to_numpy()
     return totals
 
 
 def _train_round(
-    network: Network, texts: DataFrame, encoder: Broadcast, settings: TrainingSettings, number: int
+    network: Network, texts: DataFrame, speller: Broadcast, settings: TrainingSettings, number: int
 ) -> None:
     """Train on each partition of `texts`, and move each row of weights by the mean of the changes made to it."""
     start = texts.sparkSession.sparkContext.broadcast(network)
     width = network.shape.width
 
     def changes(batches):
-        shape, tree, before = start.value.shape, start.value.tree, start.value.weights
+        shape, classes, before = start.value.shape, start.value.classes, start.value.weights
         if shard := [batch["text"] for batch in batches]:
-            own = Network(shape, tree, before.copy())
+            own = Network(shape, classes, before.copy())
             distinct, coded = lowered_words(pa.concat_arrays(shard).sort())
-            subwords = coded.expand(encoder.value.encode_each(distinct)).followed_by(own.end_id)
-            windows = windows_of(subwords, shape, own.end_id)
-            own.train(windows, settings.learning_rate / 2**number, settings.batch_windows, settings.seed + number)
+            spelled = speller.value.spell(distinct, speller.value.common.places(distinct))
+            windows = windows_of(coded.expand(spelled).followed_by(own.end_id), shape, own.end_id)
+            own.train(windows, settings.learning_rate / (1 + number), settings.batch_windows, settings.seed + number)
             rows = np.flatnonzero((own.weights != before).any(axis=1))
             change = pa.FixedSizeListArray.from_arrays((own.weights - before)[rows].ravel(), width)
             yield pa.record_batch([rows, change.cast(pa.list_(pa.float32()))], ["row", "change"])

@@ -22,9 +22,11 @@ from tallybin.llm.common.workers import map_slices
 from tallybin.sources.storage import materialize
 
 SMOOTHING = 0.5
-LONGEST_COMMON_WORD = 32
 COUNTED_AT_ONCE = 8 << 20
 
+# Among the common words, a longer one takes up the room of one word for every so many bytes.
+WORD_BYTES = 32
+
 TALLY = "n_tokens long, n_known long, gain double, rare array<struct<word string, times long>>"
 
 
@@ -98,10 +100,10 @@ def count_words(docs: DataFrame, max_common: int) -> WordCounts:
         docs.select(document_text().alias("text")), "text", _counted, "word string, count long", COUNTED_AT_ONCE
     )
     table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    magnitude = F.floor(F.log2("count")).alias("magnitude")
-    bands = sorted(table.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    within = [band[0] for band, words in zip(bands, accumulate(band[1] for band in bands)) if words <= max_common]
-    common = table.where(magnitude.isin(within) & (F.octet_length("word") <= LONGEST_COMMON_WORD)).toArrow()
+    magnitude, room = F.floor(F.log2("count")).alias("magnitude"), F.ceil(F.octet_length("word") / WORD_BYTES)
+    bands = sorted(table.groupBy(magnitude).agg(F.count("*"), F.sum("count"), F.sum(room)).collect(), reverse=True)
+    within = [band[0] for band, taken in zip(bands, accumulate(band[3] for band in bands)) if taken <= max_common]
+    common = table.where(magnitude.isin(within)).toArrow()
     ends = docs.count()
     return WordCounts(
         table,

@@ -4,13 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from tallybin.llm import language_model
-from tallybin.llm.attention import Network, Shape, huffman_tree, windows_of
+from tallybin.llm import attention, language_model
+from tallybin.llm.attention import Network, Shape, frequency_classes, windows_of
 from tallybin.llm.common.ragged import Ragged, bounds_of
 from tallybin.llm.common.tokens import tokenizer_path
 from tallybin.llm.language_model import TrainingSettings, score_documents, train_language_model
 from tallybin.llm.queries import SCORING_TOKENIZER
+from tallybin.llm.unigram import count_words
 from tests.llm.corpus import ODD_ROWS, documents, prose, results, words_of
 
 SHAPE, END = Shape(width=4, hidden=6, window=5, overlap=2), 6
@@ -23,8 +25,8 @@ def windows(*texts):
 
 @pytest.fixture
 def network():
-    untrained = Network(SHAPE, huffman_tree(COUNTS))
-    return Network(SHAPE, untrained.tree, np.random.default_rng(0).normal(size=untrained.weights.shape) / 2)
+    untrained = Network(SHAPE, frequency_classes(COUNTS))
+    return Network(SHAPE, untrained.classes, np.random.default_rng(0).normal(size=untrained.weights.shape) / 2)
 
 
 def test_windows_overlap_and_have_each_token_as_a_target_once():
@@ -35,7 +37,7 @@ def test_windows_overlap_and_have_each_token_as_a_target_once():
 
 
 def test_the_untrained_network_is_the_model_of_token_counts():
-    found = Network(SHAPE, huffman_tree(COUNTS)).log_probabilities(windows(*zip(range(7))))
+    found = Network(SHAPE, frequency_classes(COUNTS)).log_probabilities(windows(*zip(range(7))))
     assert np.allclose(np.exp(found), COUNTS / COUNTS.sum())
 
 
@@ -49,7 +51,37 @@ def test_all_continuations_share_the_probability_of_their_prefix(network, prefix
     assert sum(map(probability, longer)) == pytest.approx(probability(prefix))
 
 
-def test_gradients_equal_finite_differences(network):
+def token_by_token(network, tokens) -> float:
+    """The log-probability of a text, from each token's own context with the plain formulas."""
+    shape, classes, total = network.shape, network.classes, 0.0
+    history = [network.end_id] * (shape.overlap + 1) + list(tokens)
+
+    def softmax(logits):
+        return np.exp(logits - logits.max()) / np.exp(logits - logits.max()).sum()
+
+    def limited(logits):
+        return np.clip(logits, -attention.LOGIT_LIMIT, attention.LOGIT_LIMIT)
+
+    for place, token in enumerate(tokens):
+        seen = history[place - place % (shape.window - shape.overlap) : place + shape.overlap + 1]
+        inputs = network["tokens"][seen].astype(float) + network["places"][: len(seen)]
+        weights = softmax(limited(inputs @ network["key"] @ (inputs[-1] @ network["query"]) / math.sqrt(shape.width)))
+        mixed = inputs[-1] + weights @ (inputs @ network["value"])
+        state = mixed + np.maximum(network["expand"] @ mixed, 0) @ network["contract"]
+        number = classes.numbers[token]
+        for rivals, seat in ((network.all_classes, number), (network.rivals[number], classes.seats[token])):
+            total += math.log(softmax(np.log(classes.shares[rivals]) + limited(network.weights[rivals] @ state))[seat])
+    return total
+
+
+def test_batched_windows_equal_attention_token_by_token(network):
+    text = [*random.Random(0).choices(range(END), k=50), END]
+    assert network.log_probabilities(windows(text)).sum() == pytest.approx(token_by_token(network, text))
+
+
+@pytest.mark.parametrize("logits_at_once", [attention.LOGITS_AT_ONCE, 8])
+def test_gradients_equal_finite_differences(network, monkeypatch, logits_at_once):
+    monkeypatch.setattr(attention, "LOGITS_AT_ONCE", logits_at_once)
     batch = windows([1, 2, 3, 4, 5, 1, 0, END], [4, END])
     stated, measured = np.zeros_like(network.weights), np.zeros_like(network.weights)
     for rows, gradient in network.gradients(batch):
@@ -73,7 +105,7 @@ def test_counts_are_exact_and_the_network_learns_word_order(large_spark):
     training = [(number, sentences(number) + " " + prose(number, 3)) for number in range(400)] + ODD_ROWS
     shuffled = " ".join(random.Random(0).sample(sentences(500).split(), 160))
     rows = [(500, sentences(500)), (501, shuffled), (502, prose(0, 200_000)), *training[395:]]
-    settings = TrainingSettings(round_share=1.0, shard_tokens=30_000, batch_windows=16, common_words=20)
+    settings = TrainingSettings(epochs=3, rounds=1, shard_tokens=30_000, batch_windows=16, common_words=20)
     model = train_language_model(documents(large_spark, training), tokenizer_path(SCORING_TOKENIZER), settings)
     scored = score_documents(documents(large_spark, rows), model)
     found = results(scored, "doc_id", "text", "n_tokens", "n_known", "base_score", "score")
@@ -89,8 +121,13 @@ def test_counts_are_exact_and_the_network_learns_word_order(large_spark):
     scores = {row[0]: row[4:] for row in found}
     assert scores[500][1] > scores[500][0] / 2 > scores[501][1]
 
+    pieces = SentencePieceProcessor(model_file=str(tokenizer_path(SCORING_TOKENIZER)))
+    for _, text, *_, score in (row for row in found if row[0] != 502):
+        tokens = [token for word in words_of(text) for token in pieces.encode(word)] + [model.network.end_id]
+        assert score == pytest.approx(token_by_token(model.network, tokens) / math.log(10), rel=1e-4)
+
 
-@pytest.mark.parametrize(("shard_tokens", "epochs"), [(1_000, 1), (600_000, 3)])
+@pytest.mark.parametrize(("shard_tokens", "epochs"), [(1_000, 1), (600_000, 1), (600_000, 3)])
 def test_every_document_is_trained_on_and_copies_are_spread_over_shards(spark, monkeypatch, shard_tokens, epochs):
     texts = [f"page {number} of the book" for number in range(300)] + ["one page of the same book"] * 600
     shards = []
@@ -99,12 +136,17 @@ def test_every_document_is_trained_on_and_copies_are_spread_over_shards(spark, m
         shards.extend([row.text for row in shard] for shard in chosen.rdd.glom().collect())
 
     monkeypatch.setattr(language_model, "_train_round", record)
-    settings = TrainingSettings(shard_tokens=shard_tokens)
+    settings = TrainingSettings(epochs=epochs, shard_tokens=shard_tokens)
     train_language_model(documents(spark, list(enumerate(texts))), tokenizer_path(SCORING_TOKENIZER), settings)
     assert Counter(text for shard in shards for text in shard) == Counter(texts * epochs)
     assert max(map(len, shards)) < 1.5 * epochs * len(texts) / len(shards)
 
 
+def test_a_frequent_word_is_common_however_long_it_is(spark):
+    texts = [f"{'long' * 20} rare{number}" for number in range(50)]
+    assert count_words(documents(spark, list(enumerate(texts))), 5).common.words.to_pylist() == ["long" * 20]
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     nothing = documents(spark, [])
     model = train_language_model(nothing, tokenizer_path(SCORING_TOKENIZER), TrainingSettings(rounds=1))
