@@ -1,57 +1,29 @@
 """How far each source's vocabulary lies from the other sources of its language, and which terms set it apart.
 
-A `CountVectorizer` per language turns the documents into exact sparse vectors, which are summed per source. The
-measure is a chi-squared distance in whole numbers, so it does not depend on the order of the rows.
+A `CountVectorizer` per language turns the documents into exact sparse vectors, which are summed per source (see
+`term_counts`). The measure is a chi-squared distance in whole numbers, so it does not depend on the order of the rows.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybin.functions.columns import or_else
-from tallybin.llm.common.ragged import bytes_of
-from tallybin.llm.common.rows import document_text
-from tallybin.llm.common.words import split_words
-from tallybin.llm.common.workers import per_text
+from tallybin.llm.common.sparse import added, lists_of, positions_by_value
+from tallybin.llm.term_counts import GROUP, SourceProfiles, profile_sources
 from tallybin.operators.frames import sum_by, union_all
 from tallybin.operators.joins import lookup, spread_join
 from tallybin.session import map_concurrently
 from tallybin.sources import storage
+from tallybin.sources.shipping import ship_library
 
-GROUP = ["lang", "source"]
-TERMS = "lang string, term string, holders array<struct<source: string, count: long>>"
-
-# Every ASCII character but the letters.
-SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
+GAPS = "lang string, source string, item string, value long"
 
 # Shares are counted in billionths.
 SCALE = 10**9
 
-# The largest `vocabSize` that Spark ML takes, so that no term is dropped for being rarer than others.
-NO_VOCABULARY_LIMIT = 2**31 - 1
-FITS_AT_ONCE = 2
-
-# The size of a vocabulary is estimated from the terms whose bytes add up to a multiple of this.
-GAUGED_ONE_IN = 61
-
-
-@dataclass(frozen=True)
-class SourceProfiles:
-    """`terms` has each kept `term` of a `lang` with its `holders`: the sources that use it, and their counts.
-
-    `groups` has a row for every language and source, even without terms, with the `total` of its counts and the
-    size of its language's `vocabulary`.
-    """
-
-    groups: DataFrame
-    terms: DataFrame
-
 
 def audit_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 200, smoothing: int = 1) -> DataFrame:
     """Per `lang` and `source`, the ranked `source_distances` as `part` 'pair' and `telling_terms` as 'term'.
@@ -66,112 +38,16 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 200,
     )
 
 
-def profile_sources(docs: DataFrame, min_documents: int = 3, terms_per_fit: int = 2_000_000) -> SourceProfiles:
-    """Count, per `lang` and `source`, the terms that at least `min_documents` documents of the language hold.
-
-    A term is a run of letters and characters beyond ASCII, with A-Z in lower case. Texts of any length are read
-    whole. A null text, language or source is read as empty, and a repeated row is one more document. No other
-    column is read.
-
-    Spark ML fetches and broadcasts a vocabulary. So a language with more than about `terms_per_fit` distinct terms
-    has them dealt by hash to several vectorizers, which does not affect the result.
-    """
-    if min_documents < 1:
-        raise ValueError("min_documents must be at least 1")
-    spark, names = docs.sparkSession, [or_else(name, "").alias(name) for name in GROUP]
-    folder = storage.scratch_folder(spark)
-
-    def count(numbered: tuple[int, DataFrame]) -> str:
-        number, texts = numbered
-        storage.write_table(_summed_vectors(texts, min_documents), folder, str(number))
-        return f"{folder}/{number}"
-
-    with storage.scratch_scope(spark):
-        terms = per_text(spark, _spaced_terms, "terms string, gauged string")(document_text())
-        texts = docs.select(*names, terms.alias("cut")).select(*GROUP, "cut.*")
-        paths = map_concurrently(spark, count, enumerate(_vocabularies(texts, terms_per_fit)), FITS_AT_ONCE)
-    terms = storage.read_folders(spark, TERMS, paths)
-    sizes = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"))
-    counts = docs.select(*names, F.lit(0).alias("total")).union(terms.select("lang", F.inline("holders")))
-    groups = lookup(sum_by(counts, GROUP, "total"), sizes, "lang").fillna(0, ["vocabulary"])
-    return SourceProfiles(storage.materialize(groups), terms)
-
-
-def _spaced_terms(texts: pa.Array) -> pa.Array:
-    """Each text's terms, and those of them that are gauged, joined by spaces."""
-
-    def joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), values), " ")
-
-    terms = split_words(pc.ascii_lower(texts), SEPARATORS)
-    gauged = np.flatnonzero(bytes_of(terms.values).sums(np.uint32) % GAUGED_ONE_IN == 0)
-    sample = joined(terms.values.take(gauged), np.searchsorted(gauged, terms.bounds))
-    return pa.StructArray.from_arrays([joined(terms.values, terms.bounds), sample], ["terms", "gauged"])
-
-
-def _vocabularies(texts: DataFrame, terms_per_fit: int) -> list[DataFrame]:
-    """The texts for each vectorizer, stored in folders of their own so that no fit reads those of another."""
-
-    def in_folders(rows: DataFrame, name: Column) -> DataFrame:
-        folder, named = storage.scratch_folder(rows.sparkSession), rows.withColumn("folder", name)
-        named.write.parquet(folder, partitionBy="folder")
-        return storage.read_folders(rows.sparkSession, named.schema, [folder])
-
-    def dealt(language: DataFrame, hands: int) -> list[DataFrame]:
-        if hands <= 1:
-            return [language]
-        numbered = language.withColumn("document", F.struct("_metadata.file_path", "_metadata.row_index"))
-        terms = numbered.select(*GROUP, "document", F.explode(F.split("terms", " ")).alias("term"))
-        parts = terms.groupBy(*GROUP, "document", F.pmod(F.xxhash64("term"), hands).alias("hand"))
-        stored = in_folders(parts.agg(F.array_join(F.collect_list("term"), " ").alias("terms")), F.col("hand"))
-        return [stored.where(F.col("folder") == hand) for hand in range(hands)]
-
-    texts = in_folders(texts, F.when(F.col("terms") != "", F.sha2("lang", 256))).where(F.isnotnull("folder"))
-    terms = texts.select("folder", F.explode(F.split("gauged", " ")).alias("term"))
-    # One row per language.
-    sizes = terms.groupBy("folder").agg((GAUGED_ONE_IN * F.approx_count_distinct("term")).alias("size")).collect()
-    return [
-        hand
-        for name, size in sorted(sizes, key=lambda row: -row.size)
-        for hand in dealt(texts.where(F.col("folder") == name), math.ceil(size / terms_per_fit))
-    ]
-
-
-def _summed_vectors(texts: DataFrame, min_documents: int) -> DataFrame:
-    """The columns of `TERMS` for one vocabulary.
-
-    This is `Summarizer.sum` per source, but sparse and in whole numbers. That one keeps a dense running mean
-    per group and task, which neither fits a large vocabulary nor is exact.
-    """
-    spark, documents = texts.sparkSession, texts.select(*GROUP, F.split("terms", " ").alias("terms"))
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=NO_VOCABULARY_LIMIT
-    )
-    model = vectorizer.fit(documents)
-    vectors = model.transform(documents).select(*GROUP, F.unwrap_udt("vector").alias("sparse"))
-    entries = F.arrays_zip("sparse.indices", "sparse.values")
-    sums = (
-        vectors.select(*GROUP, F.inline(entries).alias("index", "count"))
-        .groupBy(*GROUP, "index")
-        .agg(F.sum(F.col("count").cast("long")).alias("count"))
-    )
-    # Read from the saved model, the vocabulary reaches the join without being copied into Python.
-    model.save(saved := storage.scratch_folder(spark))
-    vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("index", "term"))
-    named = sums.join(vocabulary.hint("shuffle_hash"), "index").groupBy("index", "lang", "term")
-    return named.agg(F.collect_list(F.struct("source", "count")).alias("holders")).drop("index")
-
-
 def source_distances(profiles: SourceProfiles, smoothing: int = 1) -> DataFrame:
     """For each group, every other source of its language as `item`: the `_gap` summed over all kept terms.
 
     Only the terms that both sources hold are paired. The sum starts as if neither held any term, and is then put
     right for the terms of each, which act alike if they have the same count, and for the shared ones.
     """
-    groups = profiles.groups.withColumn("p_absent", _share("0", smoothing))
-    shares = lookup(_counts(profiles), groups, GROUP, "inner").withColumn("p", _share("count", smoothing))
-    alike = _counts(profiles).groupBy(*GROUP, "count").agg(F.count("*").alias("terms"))
-    spectrum = lookup(alike, groups, GROUP, "inner").withColumn("p", _share("count", smoothing))
+    groups, share = profiles.groups.withColumn("p_absent", F.expr(_share("0", smoothing))), _share("count", smoothing)
+    counts = profiles.sums.select(*GROUP, F.explode("counts").alias("count"))
+    alike = counts.groupBy(*GROUP, "count").agg(F.count("*").alias("terms"))
+    spectrum = lookup(alike, groups, GROUP, "inner").withColumn("p", F.expr(share))
     spectrum = storage.materialize(spectrum.select(*GROUP, "p", "p_absent", "terms"))
     absent, as_other = groups.select(*GROUP, "p_absent"), {"source": "item", "p": "q", "p_absent": "q_absent"}
 
@@ -180,47 +56,67 @@ def source_distances(profiles: SourceProfiles, smoothing: int = 1) -> DataFrame:
 
     sides = [(groups.drop("total"), absent), (spectrum, absent), (absent, spectrum)]
     everyone, own_terms, other_terms = map_concurrently(groups.sparkSession, in_language, sides)
-    # No term has more holders than there are sources, and all common terms have about that many.
-    holders = shares.groupBy("lang", "term").agg(F.collect_list(F.struct(*as_other)).alias("holders"))
-    shared = holders.select("lang", "holders", F.inline("holders"))
-    shared = shared.select("*", F.inline("holders").alias(*as_other.values()))
+    shares = lookup(profiles.sums, groups, GROUP, "inner", identity="block").selectExpr(
+        *GROUP, "block", "p_absent", "places", f"transform(counts, count -> {share}) AS shares"
+    )
+    ship_library(groups.sparkSession)
+    shared = shares.groupBy("lang", "block").applyInArrow(_shared_terms, GAPS)
 
-    neither, own_only, other_only = _gap("p_absent", "q_absent"), _gap("p", "q_absent"), _gap("p_absent", "q")
+    neither = _gap("p_absent", "q_absent")
     steps = [
         (everyone, F.col("vocabulary") * neither),
-        (own_terms, F.col("terms") * (own_only - neither)),
-        (other_terms, F.col("terms") * (other_only - neither)),
-        (shared, _gap("p", "q") - own_only - other_only + neither),
+        (own_terms, F.col("terms") * (_gap("p", "q_absent") - neither)),
+        (other_terms, F.col("terms") * (_gap("p_absent", "q") - neither)),
+        (shared, F.col("value")),
     ]
-    pair = [*GROUP, "item"]
-    parts = [rows.where("source != item").groupBy(pair).agg(F.sum(value).alias("value")) for rows, value in steps]
-    return _ranked(sum_by(union_all(parts), pair, "value"))
+    parts = [rows.where("source != item").select(*GROUP, "item", value.alias("value")) for rows, value in steps]
+    return _ranked(sum_by(union_all(parts), [*GROUP, "item"], "value"))
 
 
-def telling_terms(profiles: SourceProfiles, top: int = 200, smoothing: int = 1) -> DataFrame:
-    """For each group, the `top` terms as `item` that it uses more than its language does, by their `_gap`."""
-    languages = sum_by(profiles.groups, ["lang", "vocabulary"], "total")
-    overall = F.aggregate("holders.count", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    usual = lookup(profiles.terms.withColumn("count", overall), languages, "lang", "inner", identity="term")
-    usual = usual.select("lang", "term", "holders", _share("count", smoothing).alias("q"))
-    own = lookup(usual.select("lang", "term", "q", F.inline("holders")), profiles.groups, GROUP, "inner")
-    above = own.withColumn("p", _share("count", smoothing)).where(F.col("p") > F.col("q"))
-    gaps = above.select(*GROUP, F.col("term").alias("item"), _gap("p", "q").alias("value"))
-    return _ranked(gaps).where(F.col("rank") <= top)
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the sources that share terms of one block, what their distance lacks if each is taken to hold them alone."""
 
+    def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return np.square(p - q) // q
 
-def _counts(profiles: SourceProfiles) -> DataFrame:
-    return profiles.terms.select("lang", "term", F.inline("holders"))
+    block = pa.concat_batches(list(batches))
+    places, shares, absent = lists_of(block["places"]), lists_of(block["shares"]), block["p_absent"].to_numpy()
+    holders, owners = positions_by_value(places.values), places.owners
+    for own, p_absent in enumerate(absent):
+        met = holders.take(places[own])
+        p, q, other = np.repeat(shares[own], met.lengths), shares.values[met.values], owners[met.values]
+        apart = gap(p, absent[other]) + gap(p_absent, q) - gap(p_absent, absent)[other]
+        items, values = added(other, gap(p, q) - apart)
+        group = [pa.repeat(block[name][own], len(items)) for name in GROUP]
+        yield pa.record_batch([*group, block["source"].take(items), values], [*GROUP, "item", "value"])
 
 
-def _share(count: str, smoothing: int) -> Column:
-    """One more than a term's smoothed share of the `total`, in whole billionths.
+def telling_terms(profiles: SourceProfiles, top: int = 200, smoothing: int = 1) -> DataFrame:
+    """For each group, the `top` terms as `item` that it uses more than its language does, by their `_gap`.
+
+    Only the terms that reach the top of their own block, ties included, are spelled out and ranked.
+    """
+    languages = profiles.groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
+    groups = lookup(profiles.groups, languages, "lang", "inner")
+    own = f"transform(counts, count -> {_share('count', smoothing)})"
+    usual = f"transform(overall, count -> {_share('count', smoothing, 'lang_total')})"
+    above = F.expr(f"zip_with({own}, {usual}, (p, q) -> if(p > q, (p - q) * (p - q) div q, -1))")
+    gaps = lookup(profiles.sums, groups, GROUP, "inner", identity="block").withColumn("gaps", above)
+    bar = F.greatest(F.get(F.sort_array("gaps"), F.size("gaps") - top), F.lit(0))
+    entries = F.inline(F.arrays_zip("places", "gaps")).alias("place", "value")
+    leading = gaps.withColumn("bar", bar).select(*GROUP, "block", "bar", entries).where("value >= bar")
+    named = leading.join(profiles.terms.hint("shuffle_hash"), ["lang", "block", "place"])
+    return _ranked(named.select(*GROUP, F.col("term").alias("item"), "value")).where(F.col("rank") <= top)
+
+
+def _share(count: str, smoothing: int, total: str = "total") -> str:
+    """SQL for one more than a term's smoothed share of the `total`, in whole billionths.
 
     The slow decimal arithmetic is kept for the counts whose product with the scale would not fit in 64 bits.
     """
-    part, whole = f"bigint({count} + {smoothing:d})", f"greatest(total + {smoothing:d} * vocabulary, 1)"
+    part, whole = f"bigint({count} + {smoothing:d})", f"greatest({total} + {smoothing:d} * vocabulary, 1)"
     plain, wide = f"{part} * {SCALE} div {whole}", f"cast({part} AS decimal(20, 0)) * {SCALE} div {whole}"
-    return F.expr(f"1 + if({part} < {2**63 // SCALE}, {plain}, {wide})")
+    return f"1 + if({part} < {2**63 // SCALE}, {plain}, {wide})"
 
 
 def _gap(p: str, q: str) -> Column:

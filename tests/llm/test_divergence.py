@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybin.llm import queries
-from tallybin.llm.divergence import TERMS, SourceProfiles, audit_sources, profile_sources, source_distances
+from tallybin.llm.divergence import audit_sources, source_distances, telling_terms
+from tallybin.llm.term_counts import SUMS, TERMS, SourceProfiles, profile_sources
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, tuples
 
@@ -69,21 +70,33 @@ def test_the_audit_equals_dense_brute_force(large_spark, rows):
 
 def test_a_vocabulary_dealt_to_several_vectorizers_gives_the_same_counts(spark, rows):
     english = [row for row in rows if row[2] == "en"]
-    found = profile_sources(documents(spark, english, SCHEMA), min_documents=2, terms_per_fit=900).terms
-    found = found.selectExpr("*", "inline(holders)").select("lang", "source", "term", "count")
+    found = profile_sources(documents(spark, english, SCHEMA), min_documents=2, terms_per_fit=900).counts()
     sources = counted(english, min_documents=2)["en"]
     assert tuples(found) == sorted(("en", source, *each) for source in sources for each in sources[source].items())
 
 
+def test_small_blocks_give_the_same_distances_and_terms(spark, rows):
+    english = [row for row in rows if row[2] == "en"]
+    profiles = profile_sources(documents(spark, english, SCHEMA).repartition(5), block_cells=200)
+    expected = sorted(dense_audit(counted(english), top=3))
+    assert profiles.terms.select("block").distinct().count() > 3
+    for part, found in {"pair": source_distances(profiles), "term": telling_terms(profiles, top=3)}.items():
+        assert tuples(found) == [(*row[:2], *row[3:]) for row in expected if row[2] == part]
+
+
 def test_counts_of_trillions_stay_exact(spark):
     sources = {"a": Counter(x=7 * 10**12 + 1, y=3), "b": Counter(y=5 * 10**12, z=10**12 + 7)}
     groups = [("en", source, own.total(), 3) for source, own in sources.items()]
-    terms = [("en", term, [(source, own[term]) for source, own in sources.items() if own[term]]) for term in "xyz"]
-    profiles = SourceProfiles(
-        frame(spark, "lang string, source string, total long, vocabulary long", groups), frame(spark, TERMS, terms)
-    )
-    expected = [(row[1], *row[3:]) for row in dense_audit({"en": sources}) if row[2] == "pair"]
-    assert tuples(source_distances(profiles), "source", "item", "value", "rank") == expected
+    terms, overall = [("en", 0, *each) for each in enumerate("xyz")], sum(sources.values(), Counter())
+    sums = [
+        ("en", source, 0, ["xyz".index(term) for term in own], list(own.values()), [overall[term] for term in own])
+        for source, own in sources.items()
+    ]
+    groups = frame(spark, "lang string, source string, total long, vocabulary long", groups)
+    profiles = SourceProfiles(groups, frame(spark, TERMS, terms), frame(spark, SUMS, sums))
+    for part, found in {"pair": source_distances(profiles), "term": telling_terms(profiles)}.items():
+        expected = [(row[1], *row[3:]) for row in dense_audit({"en": sources}) if row[2] == part]
+        assert tuples(found, "source", "item", "value", "rank") == sorted(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
