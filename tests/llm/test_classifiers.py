@@ -1,11 +1,12 @@
 import random
+import re
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallybin.llm import quality
+from tallybin.llm import quality, toxicity
 from tallybin.llm.common.ragged import Ragged, bounds_of
 from tallybin.llm.common.sampling import SampleBound, labelled_sample
 from tallybin.llm.common.words import split_words, subword_features
@@ -104,6 +105,27 @@ def test_marginals_equal_the_sum_over_all_tag_sequences():
     assert np.allclose(found.tags, tags) and np.allclose(found.transitions, steps)
 
 
+def test_toxicity_scores_and_spans_equal_those_from_all_tag_sequences():
+    rng, settings = np.random.default_rng(1), ToxicitySettings(bucket_bits=8)
+    weights, transitions, calibration = rng.normal(size=256), rng.normal(size=(2, 2)), np.array([-2.0, 1.5, 0.5])
+    texts = ["", "?!", "𝒳é, Dörkwad snorfle!", *(prose(seed, seed) for seed in range(1, 10))]
+    found = toxicity.ToxicityModel(settings, weights, transitions, calibration).assess(pa.array(texts))
+    for text, result in zip(texts, found.to_pylist(), strict=True):
+        tokens = list(re.finditer(f"[^{re.escape(toxicity.SEPARATORS.decode())}]+", text))
+        scores = [weights[subword_features(pa.array([token[0].lower()]), 8, 4, 7)[0]].sum() for token in tokens]
+        ways = np.array([(0, *way, 0) for way in product((0, 1), repeat=len(tokens))])
+        chance = np.exp(ways[:, 1:-1] @ scores + transitions[ways[:, :-1], ways[:, 1:]].sum(axis=1))
+        marginals = chance @ ways[:, 1:-1] / chance.sum()
+        # Up to a hundred tokens, the count per hundred is the count itself.
+        log_odds = calibration[0] + calibration[1:].sum() * np.log1p(marginals @ marginals)
+        runs = re.finditer("1+", "".join(str(int(each > 0.5)) for each in marginals))
+        assert result == {
+            "score": pytest.approx(1 / (1 + np.exp(-log_odds))),
+            "toxic_tokens": pytest.approx(marginals.sum()),
+            "spans": [{"start": tokens[run.start()].start(), "end": tokens[run.end() - 1].end()} for run in runs],
+        }
+
+
 def test_copies_of_a_toxic_document_do_not_make_its_other_words_toxic():
     texts = [insulting(seed) if seed % 4 == 0 else prose(seed, 80) for seed in range(200)]
     texts += [f"{insulting(0)} harmless bystander {number}" for number in range(100)]
