@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybin.functions.columns import or_else, tally, total
 from tallybin.functions.dates import month_of, within
 from tallybin.operators.frames import summarise, union_all
-from tallybin.operators.joins import lookup, with_flag
+from tallybin.operators.joins import lookup, spread_join, with_flag
 from tallybin.operators.warehouse.resolution import with_article
 from tallybin.settings import Calendar
 from tallybin.sources.storage import materialize
@@ -65,7 +65,8 @@ def shortage_impact(
     short_days = shortages.select(
         ARTICLE, F.explode(F.sequence("start_date", "end_date")).alias("release_date"), "cause"
     )
-    needs = jobs.where(_is_held()).groupBy(release).count().join(bills, "product_number")
+    releases = jobs.where(_is_held()).groupBy(release).count()
+    needs = spread_join(releases, bills.select("product_number", ARTICLE), "product_number")
     explained = lookup(needs, materialize(short_days.distinct()), [ARTICLE, "release_date"], "inner")
     explained = materialize(explained.select("cause", *release, "count").distinct())
     held = explained.groupBy("cause").agg(F.sum("count").alias("held_jobs"))
