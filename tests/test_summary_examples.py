@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallybin.operators.audit import register
 from tallybin.operators.forecast import baselines, weekly
 from tallybin.operators.policy import orders, points, queue
 from tallybin.operators.warehouse import bills
@@ -14,12 +15,13 @@ from tests.support import day, frame, staged, tuples
 CALENDAR, RULES = DEFAULTS.calendar, DEFAULTS.policy
 
 
-def test_every_line_of_the_error_register(spark):
+@pytest.fixture(scope="module")
+def faulty_plant(spark):
     filled = {"uom": "EA", "purchase_uom": "EA", "reorder_point": 3, "primary_supplier_id": "S1"}
     boxed, idle = filled | {"purchase_uom": "BOX"}, {"status": "INACTIVE"}
     adjustments = {-1: None, -2: None, -3: "MISC", 4: "COUNT", -5: "CYCLE"}
     dues = [("2025-12-30", "OPEN"), ("2025-12-31", "OPEN"), ("2025-01-01", "COMPLETED")]
-    plant = Plant(
+    return Plant(
         spark,
         item_master=[
             item("A", **boxed | {"reorder_point": 100}),
@@ -60,13 +62,45 @@ def test_every_line_of_the_error_register(spark):
             finding("LATE_RECEIPT", "A0", line=1, event_date=day("2025-02-12")),
         ],
     )
+
+
+def test_every_line_of_the_error_register(faulty_plant):
     of_items = [(1, 1, 5), (2, 1, 4), (3, 1, 4), (4, 2, 4), (5, 1, 4), (6, 1, 4)]
     of_postings = [(9, 3, 10), (10, 1, 10), (11, 1, 10), (12, 1, 10), (13, 4, 5)]
     of_documents = [(14, 1, 8), (15, 1, 8), (16, 1, 3), (16, 1, 8)]
-    found = tuples(plant.error_register, "error_no", "rows_flagged", "rows_in_scope")
+    found = tuples(faulty_plant.error_register, "error_no", "rows_flagged", "rows_in_scope")
     assert found == [*of_items, (7, 1, 2), (8, 2, 3), *of_postings, *of_documents]
 
 
+def test_each_error_shows_two_examples_at_most(faulty_plant):
+    examples = register.error_examples(faulty_plant.flagged_rows, faulty_plant.chronic_items, CALENDAR)
+    write_offs = ["B 2025-06-01 -1", "B 2025-06-01 -2"]
+    of_masters = [["IDLE"], ["A"], ["A"], ["A", "A2"], ["A", "A2"], ["C"], ["P/B"], ["S1", "S2"]]
+    of_postings = [write_offs, ["misplaced"], ["miskeyed"], ["again"], write_offs]
+    errors = enumerate([*of_masters, *of_postings, ["TYPED/1"], ["A0/1"], ["WAITING/1"]], 1)
+    found = tuples(examples)
+    assert [row[:3] for row in found] == [(error, *example) for error, ids in errors for example in enumerate(ids, 1)]
+    severities = {error: severity for error, _, _, severity in found if severity}
+    assert severities.pop(3) > 5 and severities == {2: 4, 7: 3, 9: 3, 16: 333}
+
+
+def test_a_row_with_several_errors_counts_once_in_its_table(faulty_plant):
+    rates = register.table_error_rates(*faulty_plant.gather("audit", "review_log", "backflush_gap"), CALENDAR)
+    assert tuples(rates, "scope", "row_count", "error_rows") == [
+        ("bill_of_materials", 2, 1),
+        # Four adjustments and four corrected postings, the reversed one without a twin among them.
+        ("inventory_transactions", 10, 8),
+        ("item_master", 5, 4),
+        ("jobs_2025", 3, 0),
+        ("live_any", 4, 3),
+        ("live_history", 4, 3),
+        ("live_stale", 4, 1),
+        ("production_orders", 3, 1),
+        ("purchase_orders", 8, 3),
+        ("supplier_master", 3, 2),
+    ]
+
+
 def test_six_simple_forecasts_and_their_origins(spark):
     units = [{0: 10.0, 28: 4.0, 40: 6.0, 41: 1.0}.get(month, 0.0) for month in range(42)]
     history = frame(spark, "h int, units array<double>", [(h, units) for h in (1, 2, 25, 30, 31)])
