@@ -5,6 +5,7 @@ by its `block` and its `place` there, and a source's sum is one sparse vector pe
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ TERMS = "lang string, block long, place long, term string"
 PARTIAL_SUMS = "lang string, source string, block long, places array<long>, counts array<long>"
 SUMS = f"{PARTIAL_SUMS}, overall array<long>"
 CUT_TEXTS = "lang string, source string, terms string, sighted string, gauged string"
+DEALT_TEXTS = "lang string, source string, terms string, sighted string, hand long"
 
 # Lowers A-Z, and turns every other ASCII character but the letters into a space.
 SPACED = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
@@ -149,6 +151,27 @@ def _first_holders(lists: Ragged, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs[is_early], 1 << 32)
 
 
+def _dealt_texts(rows: pa.RecordBatch, hands: int) -> pa.RecordBatch:
+    """A row for each text and `hand` that gets any of its `terms`, with those and the `sighted` ones among them.
+
+    A term's hand follows from its spelling alone, so texts are dealt where they lie and no term is shuffled.
+    """
+
+    def by_hand(texts: pa.Array) -> Iterator[pa.Array]:
+        terms = pc.ascii_split_whitespace(texts)
+        coded, bounds = terms.values.dictionary_encode(), terms.offsets.to_numpy()
+        draws = np.fromiter(map(zlib.crc32, coded.dictionary.cast(pa.binary()).to_numpy(False)), np.int64) % hands
+        dealt = positions_by_value(draws.astype(np.min_scalar_type(hands))[coded.indices.to_numpy()], hands)
+        for hand in range(hands):
+            yield pc.binary_join(as_lists(terms.values.take(dealt[hand]), np.searchsorted(dealt[hand], bounds)), " ")
+
+    def of_hand(hand: int, terms: pa.Array, sighted: pa.Array) -> pa.RecordBatch:
+        columns = [rows["lang"], rows["source"], terms, sighted, np.full(len(rows), hand)]
+        return pa.record_batch(columns, [*GROUP, "terms", "sighted", "hand"]).filter(pc.not_equal(terms, ""))
+
+    return pa.concat_batches(list(map(of_hand, range(hands), by_hand(rows["terms"]), by_hand(rows["sighted"]))))
+
+
 def _hands(texts: DataFrame, terms_per_fit: int) -> list[_Hand]:
     """The texts for each vectorizer, stored in folders of their own so that no fit reads those of another."""
 
@@ -158,16 +181,11 @@ def _hands(texts: DataFrame, terms_per_fit: int) -> list[_Hand]:
         return storage.read_folders(rows.sparkSession, named.schema, [folder])
 
     def dealt(language: DataFrame, hands: int) -> list[DataFrame]:
-        def cards(name: str) -> DataFrame:
-            terms = numbered.select(*GROUP, "document", F.explode(F.split(name, " ")).alias(name))
-            return terms.where(F.col(name) != "").withColumn("hand", F.pmod(F.xxhash64(name), hands))
-
         if hands == 1:
             return [language]
-        numbered = language.withColumn("document", F.struct("_metadata.file_path", "_metadata.row_index"))
-        both = cards("terms").unionByName(cards("sighted"), allowMissingColumns=True)
-        joined = [F.array_join(F.collect_list(name), " ").alias(name) for name in ("terms", "sighted")]
-        stored = in_folders(both.groupBy(*GROUP, "document", "hand").agg(*joined), F.col("hand"))
+        deal = partial(_dealt_texts, hands=hands)
+        cards = map_slices(language.select(*GROUP, "terms", "sighted"), "terms", deal, DEALT_TEXTS, CUT_AT_ONCE)
+        stored = in_folders(cards, F.col("hand"))
         return [stored.where(F.col("folder") == hand) for hand in range(hands)]
 
     def of_language(folder: str, lang: str, size: int, sources: int, sighted_bytes: int) -> list[_Hand]:

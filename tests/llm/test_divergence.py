@@ -9,7 +9,7 @@ from tallybin.llm import queries
 from tallybin.llm.divergence import audit_sources, source_distances, telling_terms
 from tallybin.llm.term_counts import SUMS, TERMS, SourceProfiles, profile_sources
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import frame, tuples
+from tests.support import finished_stages, frame, shuffled_rows, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -75,6 +75,19 @@ def test_a_vocabulary_dealt_to_several_vectorizers_gives_the_same_counts(spark,
     assert tuples(found) == sorted(("en", source, *each) for source in sources for each in sources[source].items())
 
 
+def test_texts_are_dealt_to_several_vectorizers_without_being_shuffled(spark):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzé", k=6)) for _ in range(600)]
+    rows = [(number, " ".join(rng.choices(words, k=8)), "en", "ab"[number % 2]) for number in range(30_000)]
+    with finished_stages(spark) as stages:
+        profiles = profile_sources(frame(spark, SCHEMA, rows), terms_per_fit=300)
+    sources = counted(rows)["en"]
+    expected = sorted(("en", source, *each) for source in sources for each in sources[source].items())
+    assert profiles.terms.select("block").distinct().count() > 1
+    assert tuples(profiles.counts()) == expected
+    assert 0 < shuffled_rows(stages) < len(rows) / 2
+
+
 def test_small_blocks_give_the_same_distances_and_terms(spark, rows):
     english = [row for row in rows if row[2] == "en"]
     profiles = profile_sources(documents(spark, english, SCHEMA).repartition(5), block_cells=200)

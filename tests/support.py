@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from datetime import date
@@ -132,6 +133,25 @@ def leaving_no_scratch(spark: SparkSession):
         assert not left, f"{len(left)} scratch tables were left"
 
 
+@contextmanager
+def finished_stages(spark: SparkSession):
+    """A list that, on leaving, holds Spark's metrics for every stage that the code inside has run."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages += map(core.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds})
+
+
+def shuffled_rows(stages) -> int:
+    return sum(each.shuffleWriteRecords() for each in stages)
+
+
 class JobRuns:
     """Runs each job once, a few at a time, and keeps its result and its output folder for the tests."""
 
