@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybin.operators.warehouse.staging import stage
+from tallybin.session import map_concurrently
 from tallybin.sources import storage
 from tallybin.sources.schemas import SCHEMAS
 
@@ -54,10 +55,14 @@ def replay(postings: DataFrame, folder: str, consume: Consumer, batches: int = 3
     """
     spark = postings.sparkSession
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    postings.withColumn("delivery", _delivery(postings, batches)).write.parquet(
-        pending, partitionBy="delivery"
-    )
-    deliveries = sorted(int(name.removeprefix("delivery=")) for name in storage.list_names(spark, pending))
+
+    def hold_back(numbered: tuple[int, Column]) -> bool:
+        number, is_in_run = numbered
+        return not storage.write_table(postings.where(is_in_run), pending, f"delivery={number}").isEmpty()
+
+    # One write per delivery, because a partitioned write would first sort all the postings of each task.
+    filled = map_concurrently(spark, hold_back, enumerate(_runs(postings, batches)))
+    deliveries = [number for number, has_rows in enumerate(filled) if has_rows]
     storage.make_folder(spark, inbox)
     for sitting in (deliveries[:-1], deliveries[-1:]):
         query = follow(spark, inbox, f"{folder}/progress", consume, interval="0 seconds")
@@ -78,9 +83,11 @@ def _await_inbox(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def _delivery(postings: DataFrame, batches: int) -> Column:
-    """Which of `batches` runs of `txn_id` a posting is in. Cuts drawn from a sample make them about equal."""
+def _runs(postings: DataFrame, batches: int) -> list[Column]:
+    """Conditions for up to `batches` runs of `txn_id`, in order. Cuts drawn from a sample make them about equal."""
     drawn = postings.select("txn_id").orderBy(F.xxhash64("txn_id")).limit(IDS_PER_CUT * batches)
     ids = sorted(row.txn_id for row in drawn.collect())
-    cuts = {ids[len(ids) * part // batches] for part in range(1, batches)} if ids else set()
-    return sum(((F.col("txn_id") >= cut).cast("int") for cut in sorted(cuts)), F.lit(0))
+    cuts = sorted({ids[len(ids) * part // batches] for part in range(1, batches)}) if ids else []
+    starts = [F.lit(True), *(F.col("txn_id") >= cut for cut in cuts)]
+    ends = [*(F.isnull("txn_id") | (F.col("txn_id") < cut) for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
