@@ -23,13 +23,11 @@ def control_breaches(ledger: DataFrame, records: DataFrame, calendar: Calendar)
     """The postings dated from go-live on that an entry control should have stopped, with a flag per control.
 
     `balance_after` is the article's balance in order of entry, which is what the control could see. All that was
-    entered before the first of these postings is summed to an opening balance, and only the rest is sorted.
+    entered before the article's first such posting is summed to an opening balance, and only the rest is sorted.
     """
     is_live = F.col("txn_date") >= calendar.go_live
-    first_entry = F.lit(ledger.where(is_live).agg(F.min("txn_id")).first()[0]).cast("string")
     postings = ledger.withColumn("change", erp.balance_change())
-    earlier = sum_by(postings.where(F.col("txn_id") < first_entry), ["item_number"], "change")
-    opening = sum_by(with_article(earlier, records), [ARTICLE], "change")
+    opening = _older_entries(postings.where(~or_else(is_live, False)), postings.where(is_live), records)
 
     flags = {
         "bad_reason": erp.is_adjustment() & ~or_else(F.col("reason_code").isin(*ALLOWED_REASONS), False),
@@ -37,7 +35,7 @@ def control_breaches(ledger: DataFrame, records: DataFrame, calendar: Calendar)
         "unconverted_receipt": erp.is_type("RECEIPT") & or_else(F.col("uom") != F.col("stock_uom"), False),
     }
     master = records.select("item_number", ARTICLE, "stock_uom")
-    recent = lookup(postings.where(F.col("txn_id") >= first_entry), master, "item_number", identity="txn_id")
+    recent = lookup(postings.where(is_live), master, "item_number", identity="txn_id")
     recent = recent.withColumns(flags | {ARTICLE: F.coalesce(ARTICLE, "item_number")})
     described = ("txn_id", ARTICLE, "txn_date", "txn_type")
     # An opening balance has no id, so it comes first.
@@ -51,6 +49,22 @@ def control_breaches(ledger: DataFrame, records: DataFrame, calendar: Calendar)
     )
 
 
+def _older_entries(older: DataFrame, live: DataFrame, records: DataFrame) -> DataFrame:
+    """The `change` that `older` postings make to each article, by `txn_id` only after its first `live` posting."""
+    first = F.min("txn_id").alias("txn_id")
+    firsts = materialize(with_article(live.groupBy("item_number").agg(first), records).groupBy(ARTICLE).agg(first))
+    numbers = records.select("item_number").union(firsts.select(ARTICLE)).distinct()
+    starts = with_article(numbers, records).join(firsts, ARTICLE).selectExpr("item_number", "txn_id AS first_entry")
+
+    # What was entered before every live posting needs no join to be summed.
+    is_later = F.col("txn_id") >= F.lit(firsts.agg(first).first()[0]).cast("string")
+    columns = older.select("item_number", "txn_id", "change")
+    later = lookup(columns.where(is_later), starts, "item_number", "inner", identity="txn_id")
+    later = later.withColumn("txn_id", F.when(F.col("txn_id") >= F.col("first_entry"), F.col("txn_id")))
+    summed = sum_by(union_all([later, columns.where(~is_later).drop("txn_id")]), ["item_number", "txn_id"], "change")
+    return sum_by(with_article(materialize(summed), records), [ARTICLE, "txn_id"], "change")
+
+
 def expected_quantities(
     jobs: DataFrame, bills: DataFrame, service_orders: DataFrame, purchases: DataFrame, records: DataFrame
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallybin.operators import ordering
 from tallybin.operators.allotment import granted_claims
 from tallybin.operators.audit import controls
 from tallybin.operators.policy import inbound, recalibration
@@ -14,6 +15,7 @@ from tallybin.settings import DEFAULTS
 from tallybin.terms import ARTICLE
 from tests.plant import Plant, finding, fix, item, job, line, merge, posting, shelf_count
 from tests.support import day, frame, staged, tuples
+from tests.test_growth import stored_sizes
 
 CALENDAR = DEFAULTS.calendar
 
@@ -49,6 +51,23 @@ def test_entry_controls_judge_by_the_balance_in_order_of_entry(spark):
     ]
 
 
+def test_one_early_entry_does_not_have_the_history_of_other_articles_sorted(large_spark, monkeypatch):
+    entries = [("EARLY", "2026-01-02", "ISSUE", 1)]
+    entries += [(number, "2025-06-01", "RECEIPT", 1) for number in ("OLD", "IDLE", "UNKNOWN")] * 100
+    entries += [("A", "2026-01-02", "ISSUE", 101), ("OLD", "2025-12-30", "ISSUE", 2), ("A", "2026-01-03", "ISSUE", 4)]
+    entries += [("UNKNOWN", "2026-01-03", "ISSUE", 105)]
+    plant = Plant(
+        large_spark,
+        item_master=[item(number) for number in ("EARLY", "A", "OLD", "IDLE")],
+        review_log=[merge("OLD", "A")],
+        inventory_transactions=[posting(*entry, txn_id=f"T{n:03}", user_id="ann") for n, entry in enumerate(entries)],
+    )
+    sizes = stored_sizes(monkeypatch, ordering)
+    found = controls.control_breaches(plant.ledger, plant.records, CALENDAR)
+    assert tuples(found, "txn_id", "balance_after") == [("T000", -1), ("T301", -1), ("T303", -7), ("T304", -5)]
+    assert max(sizes) < 10
+
+
 def test_each_outcome_of_the_reconciliation(spark):
     shipped = {"line": 1, "item_number": "A", "ship_date": day("2025-03-03"), "qty": 4.0}
     plant = Plant(
