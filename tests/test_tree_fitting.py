@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallybin.learning import models
 from tallybin.learning.models import Candidate, TrainingTable
 from tallybin.settings import Tuning
 from tallybin.terms import ARTICLE
@@ -31,3 +32,13 @@ def test_a_kind_of_article_that_is_rare_in_every_task_gets_its_own_leaf(spark, k
 def test_a_value_that_occurs_once_in_a_large_table_can_be_split_off(spark):
     table = table_of(spark, 80_000, {f"is_{row}": f"int(id = {row})" for row in range(4)}, "if(id < 4, 500d, 2d)")
     assert_learns_every_target(table, Candidate("boosted", {"maxIter": 1}))
+
+
+def test_a_forest_on_many_rows_stores_no_node_ids_and_grows_the_same_trees(spark, monkeypatch):
+    table = table_of(spark, 2000, {"a": "id % 17", "b": "id % 5"}, "double(id % 17 * (id % 5))")
+    rows, forest = table.training_set(F.lit(True)), Candidate("forest", {"numTrees": 4, "maxDepth": 4})
+    cached = rows.regressor(forest)
+    monkeypatch.setattr(models, "MAX_NODE_IDS", 4 * 2000 - 1, raising=False)
+    walked = rows.regressor(forest)
+    assert cached.getCacheNodeIds() and not walked.getCacheNodeIds()
+    assert walked.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
