@@ -13,7 +13,7 @@ from tallybin.functions.columns import first_match, total
 from tallybin.functions.dates import is_among, month_of
 from tallybin.operators.audit.postings import movements, repeated_movements
 from tallybin.operators.frames import sum_by, union_all
-from tallybin.operators.joins import lookup, with_flag
+from tallybin.operators.joins import possibly_among, with_flag
 from tallybin.operators.warehouse.resolution import crosswalk
 from tallybin.operators.warehouse.staging import stage
 from tallybin.session import map_concurrently
@@ -166,21 +166,22 @@ class DuplicateAlerts:
     SCHEMA = "txn_id string, previous_txn_id string, item_number string, txn_date date, gap_days int"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.seen = MonthlyLog(spark, folder, "movements", movements(_no_postings(spark)).schema)
+        self.seen = MonthlyLog(spark, folder, "movements", movements(_no_postings(spark)).drop("fingerprint").schema)
         self.table = VersionedTable(spark, f"{folder}/duplicate_alerts", self.SCHEMA, ["txn_id"], "txn_date")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """A new posting can add or re-point alerts on its own day and the next, but never withdraw one."""
         new = movements(batch)
-        self.seen.append(new, number)
+        self.seen.append(new.drop("fingerprint"), number)
         posted_on = new.agg(F.collect_set("txn_date")).first()[0]
         days = {day + timedelta(shift) for day in posted_on for shift in (-1, 0, 1)}
         months = {day.replace(day=1) for day in days}
-        earlier = self.seen.read(months).where((F.col("batch") < number) & is_among("txn_date", days))
-        related = lookup(
-            earlier.select(new.columns), new.select("fingerprint").distinct(), "fingerprint", "left_semi"
-        )
-        alerts = repeated_movements(new.union(storage.materialize(related)))
+        earlier = movements(self.seen.read(months).where((F.col("batch") < number) & is_among("txn_date", days)))
+        # Only fingerprints are shuffled to find the few movements that recur, and only those are then sorted.
+        marked = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        recurring = marked.groupBy("fingerprint").agg((F.max("is_new") & (F.count("*") > 1)).alias("recurs"))
+        related = possibly_among(new.union(earlier), recurring.where("recurs"), "fingerprint")
+        alerts = repeated_movements(storage.materialize(related))
         self.table.upsert(alerts.select("txn_id", "previous_txn_id", "item_number", "txn_date", "gap_days"), number)
 
     def read(self) -> DataFrame:

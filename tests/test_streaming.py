@@ -1,5 +1,7 @@
 """Restarts, repeated batches and late postings. Whole backfills are compared with SQL elsewhere."""
 
+import hashlib
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallybin.operators.warehouse.resolution import resolve_items
 from tallybin.sources.schemas import SCHEMAS
 from tallybin.streaming import consumers, feed
-from tests.support import arrow_table, day, review_log, staged, tuples
+from tests.support import arrow_table, day, finished_stages, review_log, staged, tuples
 
 
 def issue(txn_id: str, posted: str, time: str = "12:00", item: str = "A") -> tuple:
@@ -67,3 +69,15 @@ def test_a_late_posting_raises_and_repoints_alerts_across_a_month_end(spark, tmp
     for number, (posting, expected) in enumerate(arrivals):
         alerts.apply(staged(spark, "inventory_transactions", [posting]), number)
         assert tuples(alerts.read(), "txn_id", "previous_txn_id", "gap_days") == expected
+
+
+def test_earlier_movements_of_the_same_days_are_not_shuffled_whole_again(large_spark, tmp_path):
+    alerts, shuffled = consumers.DuplicateAlerts(large_spark, str(tmp_path)), []
+    numbers = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(5000)]
+    first = [issue(f"T{place}", "2025-03-10", item=number) for place, number in enumerate(numbers)]
+    for number, postings in enumerate([first, [issue("LATE", "2025-03-11", item=numbers[7])]]):
+        with finished_stages(large_spark) as stages:
+            alerts.apply(staged(large_spark, "inventory_transactions", postings), number)
+        shuffled.append(sum(each.shuffleWriteBytes() for each in stages))
+    assert tuples(alerts.read(), "txn_id", "previous_txn_id", "gap_days") == [("LATE", "T7", 1)]
+    assert shuffled[1] < sum(map(len, numbers)) / 3 < shuffled[0]
