@@ -2,10 +2,12 @@
 
 import pytest
 
+from tallybin.learning import models
 from tallybin.learning.models import TrainingSet, TrainingTable
 from tallybin.learning.search import Search
 from tallybin.learning.trials import TrialTable
 from tallybin.operators.forecast.features import in_split
+from tallybin.plans.models import WeeklyModelPlan
 from tallybin.settings import Tuning
 from tallybin.terms import ARTICLE
 
@@ -39,3 +41,23 @@ def test_stopped_boosting_is_judged_by_the_trees_that_it_has_and_not_fitted_agai
     best = Search(prepared, TrialTable(spark, str(tmp_path), {})).best("boosted")
     assert lengths == [12] and 2 < best.candidate.params["maxIter"] < 12
     assert best.validation_wape == prepared.validation_wape(best.candidate, fit(prepared, best.candidate))
+
+
+@pytest.fixture
+def binned(monkeypatch) -> list[int]:
+    """For each pass that finds bins, the number of parts that it serves."""
+    fit_bins, passes = models.fit_bins, []
+
+    def counted(rows, features, parts):
+        passes.append(len(parts))
+        return fit_bins(rows, features, parts)
+
+    monkeypatch.setattr(models, "fit_bins", counted)
+    return passes
+
+
+def test_the_refits_of_all_kinds_share_their_bins(spark, rows, binned):
+    tuning = Tuning(trials=1, forest={"numTrees": (3, 3), "maxDepth": (3, 3)}, boosted={"maxIter": (2, 2)})
+    plan = WeeklyModelPlan(spark, "unused", training_table=TrainingTable(rows, {"signal": 0.0}, tuning))
+    assert plan.winner.kind != "ridge" and plan.refitted_models[plan.winner.kind] is plan.selected_model
+    assert binned == [1, 1]
