@@ -1,9 +1,11 @@
 """Work that several fits have in common is done once."""
 
+from threading import Barrier
+
 import pytest
 
 from tallybin.learning import models
-from tallybin.learning.models import TrainingSet, TrainingTable
+from tallybin.learning.models import Candidate, TrainingSet, TrainingTable
 from tallybin.learning.search import Search
 from tallybin.learning.trials import TrialTable
 from tallybin.operators.forecast.features import in_split
@@ -61,3 +63,17 @@ def test_the_refits_of_all_kinds_share_their_bins(spark, rows, binned):
     plan = WeeklyModelPlan(spark, "unused", training_table=TrainingTable(rows, {"signal": 0.0}, tuning))
     assert plan.winner.kind != "ridge" and plan.refitted_models[plan.winner.kind] is plan.selected_model
     assert binned == [1, 1]
+
+
+def test_the_learning_curve_fits_its_samples_beside_the_full_model(spark, rows, binned, monkeypatch):
+    table, fit, all_begun = TrainingTable(rows, {"signal": 0.0}, Tuning()), TrainingSet.fit, Barrier(5, timeout=60)
+
+    def together(self, candidate):
+        all_begun.wait()
+        return fit(self, candidate)
+
+    monkeypatch.setattr(TrainingSet, "fit", together)
+    plan = WeeklyModelPlan(spark, "unused", training_table=table, winner=Candidate("forest", {"numTrees": 2}))
+    last = plan.learning_curve.where("sample_percent = 100").first()
+    assert (last.fitted_rows, last.test_wape) == (600, table.score(plan.selected_model, in_split("test")))
+    assert sorted(binned) == [1, 4]
