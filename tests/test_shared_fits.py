@@ -3,12 +3,14 @@
 from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybin.learning import models
+from tallybin.learning.ablation import forecast_tiers
 from tallybin.learning.models import Candidate, TrainingSet, TrainingTable
 from tallybin.learning.search import Search
 from tallybin.learning.trials import TrialTable
-from tallybin.operators.forecast.features import in_split
+from tallybin.operators.forecast.features import MONTHLY_FEATURES, in_split
 from tallybin.plans.models import WeeklyModelPlan
 from tallybin.settings import Tuning
 from tallybin.terms import ARTICLE
@@ -77,3 +79,13 @@ def test_the_learning_curve_fits_its_samples_beside_the_full_model(spark, rows,
     last = plan.learning_curve.where("sample_percent = 100").first()
     assert (last.fitted_rows, last.test_wape) == (600, table.score(plan.selected_model, in_split("test")))
     assert sorted(binned) == [1, 4]
+
+
+def test_the_ablation_bins_once_and_ends_by_learning_from_the_validation_rows_too(rows, binned):
+    is_late = in_split("validation") & (F.col("signal") > 0.5)
+    columns = dict.fromkeys([*MONTHLY_FEATURES, "origin"], F.lit(1)) | {"tier": F.lit("clean")}
+    # Only validation rows show what follows a `lag_1` of 1.
+    columns |= {"lag_1": (is_late | in_split("test")).cast("int"), "target": F.when(is_late, 50.0).otherwise(2.0)}
+    scored = forecast_tiers(rows.withColumns(columns), Tuning(ablation={"maxIter": 2, "maxDepth": 1}))
+    assert [row.forecast for row in scored.collect()] == pytest.approx([50] * 300)
+    assert binned == [2]
