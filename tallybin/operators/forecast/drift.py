@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallybin.functions.columns import or_else, rounded, tally, texts
 from tallybin.functions.dates import month_of, week_origin
-from tallybin.operators.forecast.features import CODE_FEATURES, SEASON_FEATURES, WEEKLY_FEATURES, in_split
-from tallybin.operators.frames import labelled_rows, union_all, with_search
-from tallybin.operators.ordering import quantiles_of_counts, value_counts
+from tallybin.operators.forecast.features import ARTICLE_FEATURES, CODE_FEATURES, USAGE_FEATURES, in_split
+from tallybin.operators.frames import labelled_rows, sum_by, union_all, with_search
+from tallybin.operators.ordering import quantiles_of_counts
 from tallybin.settings import Calendar, MonitoringRules
 from tallybin.sources.storage import materialize
 
@@ -27,15 +27,18 @@ def drift_report(
     features: DataFrame, forecasts: DataFrame, calendar: Calendar, rules: MonitoringRules
 ) -> DataFrame:
     """Features and actuals against the train rows, and forecasts against the held-out ones, by month."""
-    watched = {name: name for name in WEEKLY_FEATURES if name not in SEASON_FEATURES}
+    weekly, steady = ({name: name for name in names} for names in (USAGE_FEATURES, ("h", *ARTICLE_FEATURES)))
     is_live, is_target = F.isnotnull("period"), F.col("variable") == "target"
     features = _sampled(
         features, in_split("train"), F.col("t") >= calendar.go_live_week, month_of(week_origin("t", calendar))
     )
     forecasts = _sampled(forecasts, F.col("phase") == "test", F.col("phase") == "forward", month_of("origin"))
+    # What describes the article is the same in all its weeks, so these are counted before they are taken apart.
+    described = sum_by(features, ["period", *steady], "rows")
     counts = union_all(
         [
-            _counts(features, watched | {"target": "target"}).where(~(is_target & is_live)),
+            _counts(described, steady),
+            _counts(features, weekly | {"target": "target"}).where(~(is_target & is_live)),
             _counts(forecasts, {"target": "actual", "forecast": "forecast"}).where(~is_target | is_live),
         ]
     )
@@ -47,16 +50,16 @@ def _sampled(rows: DataFrame, is_baseline: Column, is_live: Column, month: Colum
     """The rows of both samples in one pass: the baseline's with a null `period`, the live ones with their month."""
     samples = labelled_rows("is_live boolean, is_member boolean", {False: is_baseline, True: is_live})
     tagged = rows.where(is_baseline | is_live).select("*", samples).where("is_member")
-    return tagged.withColumn("period", F.when(F.col("is_live"), month))
+    return tagged.withColumns({"period": F.when(F.col("is_live"), month), "rows": F.lit(1)})
 
 
 def _counts(rows: DataFrame, variables: Mapping[str, str]) -> DataFrame:
     """The value counts of each variable's column: codes as they are, quantities in logs, nulls kept."""
     values = F.array([rounded(column, DECIMALS) for column in variables.values()])
-    cells = rows.select("period", F.posexplode(values).alias("position", "value"))
+    cells = rows.select("period", "rows", F.posexplode(values).alias("position", "value"))
     variable, value = F.get(texts(variables), "position"), F.col("value")
     scaled = F.when(variable.isin(*CODE_FEATURES), value).when(value < 0, 0.0).otherwise(F.log1p(value))
-    counts = value_counts(cells, ["position", "period"], "value")
+    counts = sum_by(cells, ["position", "period", "value"], "rows")
     return counts.select(variable.alias("variable"), "period", scaled.alias("value"), "rows")
 
 
