@@ -1,5 +1,6 @@
 """Work that several fits have in common is done once."""
 
+from contextvars import ContextVar
 from threading import Barrier
 
 import pytest
@@ -33,27 +34,29 @@ def test_stopped_boosting_is_judged_by_the_trees_that_it_has_and_not_fitted_agai
     ranges = {"maxIter": (12, 12), "maxDepth": (1, 1), "stepSize": (0.3, 0.3), "subsamplingRate": (0.8, 0.8)}
     table = TrainingTable(rows, {"signal": 0.0}, Tuning(trials=1, min_gain=0.02, boosted=ranges))
     prepared = table.training_set(in_split("train"), validation=in_split("validation"))
-    fit, fit_all, lengths = TrainingSet.regressor, TrainingSet.fit_all, []
+    fit, fit_all, lengths = prepared.regressor, prepared.fit_all, []
 
-    def counted(self, candidate):
+    def counted(candidate):
         lengths.append(candidate.params["maxIter"])
-        return fit(self, candidate)
+        return fit(candidate)
 
     # The heat stalls at its second round, so that the final has more to find.
-    monkeypatch.setattr(TrainingSet, "fit_all", lambda self, field: fit_all(self, [field[0].with_params(maxIter=2)]))
-    monkeypatch.setattr(TrainingSet, "regressor", counted)
+    monkeypatch.setattr(prepared, "fit_all", lambda field: fit_all([field[0].with_params(maxIter=2)]))
+    monkeypatch.setattr(prepared, "regressor", counted)
     best = Search(prepared, TrialTable(spark, str(tmp_path), {})).best("boosted")
     assert lengths == [12] and 2 < best.candidate.params["maxIter"] < 12
-    assert best.validation_wape == prepared.validation_wape(best.candidate, fit(prepared, best.candidate))
+    assert best.validation_wape == prepared.validation_wape(best.candidate, fit(best.candidate))
 
 
 @pytest.fixture
 def binned(monkeypatch) -> list[int]:
-    """For each pass that finds bins, the number of parts that it serves."""
-    fit_bins, passes = models.fit_bins, []
+    """For each pass that finds bins, the number of parts that it serves. Jobs in the background do not count."""
+    fit_bins, passes, is_own = models.fit_bins, [], ContextVar("is_own", default=False)
+    is_own.set(True)
 
     def counted(rows, features, parts):
-        passes.append(len(parts))
+        if is_own.get():
+            passes.append(len(parts))
         return fit_bins(rows, features, parts)
 
     monkeypatch.setattr(models, "fit_bins", counted)
@@ -71,7 +74,8 @@ def test_the_learning_curve_fits_its_samples_beside_the_full_model(spark, rows,
     table, fit, all_begun = TrainingTable(rows, {"signal": 0.0}, Tuning()), TrainingSet.fit, Barrier(5, timeout=60)
 
     def together(self, candidate):
-        all_begun.wait()
+        if self.table is table:
+            all_begun.wait()
         return fit(self, candidate)
 
     monkeypatch.setattr(TrainingSet, "fit", together)
