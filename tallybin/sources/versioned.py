@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybin.operators.frames import union_all
+from tallybin.operators.frames import in_bounded_tasks, union_all
 from tallybin.sources import storage
 
 VERSION = "_version"
@@ -51,9 +51,11 @@ class VersionedTable:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, of the given months only if any are named."""
-        layers = self._listing(self.next_version() - 1)["layers"]
-        wanted = layers if months is None else layers.keys() & {f"month={month}" for month in months}
-        return self._merged([layers[part] for part in sorted(wanted)])
+        return self._merged(self._layers(months))
+
+    def stored_rows(self, months: Collection[date] | None = None) -> int:
+        """How many rows the layers hold, those since replaced included, which is no fewer than `read` gives."""
+        return self._stored(self._layers(months)).count()
 
     def upsert(self, rows: DataFrame, version: int, note=None) -> None:
         """Insert `rows`, replacing those with the same key. Repeating the latest version does nothing.
@@ -89,15 +91,22 @@ class VersionedTable:
 
     def _merged(self, months: Sequence[list[str]]) -> DataFrame:
         """The newest row per key. Months with a single layer are read as they are, without a shuffle."""
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        stamped = StructType([*schema]).add(VERSION, "long")
+        flat = self._stored([each for each in months if len(each) == 1]).drop(VERSION)
+        layered = self._stored([each for each in months if len(each) > 1])
+        dealt = in_bounded_tasks(layered, self.keys, layered.count())
+        newest = dealt.groupBy(*self.keys).agg(F.max_by(F.struct(*flat.columns), VERSION).alias("row"))
+        return union_all([flat, newest.select("row.*")])
 
-        def stored(is_layered: bool) -> DataFrame:
-            paths = [f"{self.folder}/{path}" for each in months if (len(each) > 1) == is_layered for path in each]
-            return storage.read_folders(self.spark, stamped, paths)
+    def _stored(self, months: Sequence[list[str]]) -> DataFrame:
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        paths = [f"{self.folder}/{path}" for each in months for path in each]
+        return storage.read_folders(self.spark, StructType([*schema]).add(VERSION, "long"), paths)
 
-        newest = stored(True).groupBy(*self.keys).agg(F.max_by(F.struct(*schema.names), VERSION).alias("row"))
-        return union_all([stored(False).drop(VERSION), newest.select("row.*")])
+    def _layers(self, months: Collection[date] | None) -> list[list[str]]:
+        """For each of the `months` that is stored, or for all, the paths of its layers."""
+        layers = self._listing(self.next_version() - 1)["layers"]
+        wanted = layers if months is None else layers.keys() & {f"month={month}" for month in months}
+        return [layers[part] for part in sorted(wanted)]
 
     def _listing(self, version: int) -> dict:
         if version < 0:

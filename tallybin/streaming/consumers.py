@@ -12,7 +12,7 @@ from tallybin.functions import erp
 from tallybin.functions.columns import first_match, total
 from tallybin.functions.dates import is_among, month_of
 from tallybin.operators.audit.postings import movements, repeated_movements
-from tallybin.operators.frames import sum_by, union_all
+from tallybin.operators.frames import in_bounded_tasks, sum_by, union_all
 from tallybin.operators.joins import possibly_among, with_flag
 from tallybin.operators.warehouse.resolution import crosswalk
 from tallybin.operators.warehouse.staging import stage
@@ -101,20 +101,31 @@ class RecordedWeeklyUsage:
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        added = storage.materialize(
-            batch.where(erp.is_usage())
-            .groupBy("item_number", F.col("txn_week").alias("week_start"))
+        added = storage.materialize(self._weekly_sums(batch))
+        months = self.table.months_of(added)
+        weeks, size = added.agg(F.collect_set("week_start"), F.count("*")).first()
+        before = self.table.read(months).where(is_among("week_start", weeks))
+        # Not a join: Spark can take the well compressed keys of a large batch for small, and broadcast them.
+        marked = union_all([before.withColumn("changes", F.lit(0)), added.withColumn("changes", F.lit(1))])
+        dealt = in_bounded_tasks(marked, self.KEY, size + self.table.stored_rows(months))
+        totals = sum_by(dealt, self.KEY, *self.AMOUNTS, "changes")
+        self.table.upsert(totals.where("changes > 0").drop("changes"), number)
+
+    def _weekly_sums(self, batch: DataFrame) -> DataFrame:
+        """Partial sums per article and week. A busy record's postings stay in as many parts as they came in."""
+        usage = batch.where(erp.is_usage()).withColumnRenamed("txn_week", "week_start")
+        key, size = ["item_number", "week_start", "part"], usage.count()
+        sums = (
+            in_bounded_tasks(usage.withColumn("part", F.spark_partition_id()), key, size)
+            .groupBy(key)
             .agg(
                 total(F.abs("qty")).alias("units"),
                 total(F.abs("qty"), erp.is_type("BACKFLUSH")).alias("backflush_units"),
                 F.count("*").alias("postings"),
             )
-            .join(crosswalk(self.records), "item_number")
-            .drop("item_number")
         )
-        months = self.table.months_of(added)
-        before = self.table.read(months).join(added, self.KEY, "left_semi")
-        self.table.upsert(sum_by(before.unionByName(added), self.KEY, *self.AMOUNTS), number)
+        by_record = in_bounded_tasks(sums, ["item_number"], size)
+        return by_record.join(crosswalk(self.records), "item_number").drop("item_number", "part")
 
     def read(self) -> DataFrame:
         return self.table.read()
