@@ -42,3 +42,21 @@ def test_a_forest_on_many_rows_stores_no_node_ids_and_grows_the_same_trees(spark
     walked = rows.regressor(forest)
     assert cached.getCacheNodeIds() and not walked.getCacheNodeIds()
     assert walked.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize(("rows_per_task", "tasks", "tasks_per_article"), [(250, 16, 1), (50_000, 2, 2)])
+def test_many_tasks_do_not_tear_the_weeks_of_an_article_apart(spark, rows_per_task, tasks, tasks_per_article):
+    rows = spark.range(8000).selectExpr(
+        f"string(id % 100) AS {ARTICLE}",
+        "int(id div 100) AS t",
+        "1 AS h",
+        "if(id < 4000, 'train', 'validation') AS split",
+        "double(id) AS target",
+    )
+    table = TrainingTable(rows, {"t": 0.0}, Tuning(rows_per_task=rows_per_task))
+    prepared = table.training_set(F.col("split") == "train", validation=F.col("split") == "validation")
+    stored = prepared.validation_vectors(Candidate("forest", {})).withColumn("task", F.spark_partition_id())
+    assert tuples(stored, "target") == [(number,) for number in range(4000, 8000)]
+    assert stored.select("task").distinct().count() == tasks
+    spread = stored.groupBy(F.col("target") % 100).agg(F.count_distinct("task").alias("tasks"))
+    assert tuples(spread, "tasks") == [(tasks_per_article,)] * 100
