@@ -60,3 +60,24 @@ def test_many_tasks_do_not_tear_the_weeks_of_an_article_apart(spark, rows_per_ta
     assert stored.select("task").distinct().count() == tasks
     spread = stored.groupBy(F.col("target") % 100).agg(F.count_distinct("task").alias("tasks"))
     assert tuples(spread, "tasks") == [(tasks_per_article,)] * 100
+
+
+@pytest.mark.parametrize(("large_set", "deep_tasks"), [(4000, 16), (2000, 8), (250, 4)])
+def test_a_deep_forest_on_a_large_set_sends_its_statistics_from_fewer_tasks(spark, monkeypatch, large_set, deep_tasks):
+    monkeypatch.setattr(models, "LARGE_SET", large_set, raising=False)
+    rows = spark.range(8000).selectExpr(
+        f"string(id % 200) AS {ARTICLE}",
+        "int(id div 200) AS t",
+        "1 AS h",
+        "if(id < 4000, 'train', 'validation') AS split",
+        "id % 9 AS signal",
+        "double(id % 9) AS target",
+    )
+    table = TrainingTable(rows, {"signal": 0.0}, Tuning(rows_per_task=250))
+    prepared = table.training_set(F.col("split") == "train", validation=F.col("split") == "validation")
+    deep = Candidate("forest", {"numTrees": 1, "maxDepth": 10, "bootstrap": False})
+    others = deep.with_params(maxDepth=9), Candidate("boosted", {"maxDepth": 10})
+    tasks = [prepared.validation_vectors(each).rdd.getNumPartitions() for each in (deep, *others)]
+    assert tasks == [deep_tasks, 16, 16]
+    forest = prepared.regressor(deep)
+    assert prepared.validation_vectors(deep).count() == 4000 and prepared.validation_wape(deep, forest) == 0
