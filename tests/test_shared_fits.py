@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybin.learning import models
 from tallybin.learning.ablation import forecast_tiers
-from tallybin.learning.models import Candidate, TrainingSet, TrainingTable
+from tallybin.learning.models import Candidate, TrainingSet, TrainingTable, draw_candidates
 from tallybin.learning.search import Search
 from tallybin.learning.trials import TrialTable
 from tallybin.operators.forecast.features import MONTHLY_FEATURES, in_split
@@ -48,6 +48,21 @@ def test_stopped_boosting_is_judged_by_the_trees_that_it_has_and_not_fitted_agai
     assert best.validation_wape == prepared.validation_wape(best.candidate, fit(best.candidate))
 
 
+def test_forests_that_differ_only_in_their_most_trees_share_their_fits(spark, rows, tmp_path, monkeypatch):
+    tuning = Tuning(trials=3, cull=1, min_gain=0.01, forest={"numTrees": (150, 400), "maxDepth": (3, 3)})
+    table = TrainingTable(rows, {"signal": 0.0}, tuning)
+    prepared = table.training_set(in_split("train"), validation=in_split("validation"))
+    fit, fit_all, pilots, finals = prepared.regressor, prepared.fit_all, [], []
+    monkeypatch.setattr(prepared, "fit_all", lambda field: pilots.extend(field) or fit_all(field))
+    monkeypatch.setattr(prepared, "regressor", lambda candidate: finals.append(candidate) or fit(candidate))
+    trials = TrialTable(spark, str(tmp_path), {})
+    best = Search(prepared, trials).best("forest")
+    assert len(pilots) == 1 and finals == [best.candidate]
+    assert best.validation_wape == prepared.validation_wape(best.candidate, fit(best.candidate))
+    assert [trials.recall("final", each) for each in draw_candidates("forest", tuning)] == [best] * 3
+    assert trials.read().count() == 6
+
+
 @pytest.fixture
 def binned(monkeypatch) -> list[int]:
     """For each pass that finds bins, the number of parts that it serves. Jobs in the background do not count."""
