@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import replace
+from threading import get_ident
 
 import pytest
 from pyspark.errors import PySparkException
@@ -149,6 +150,20 @@ def test_overlapping_parts_get_the_bins_of_their_own_rows_from_one_pass(spark, r
         assert found.getSplitsArray() == alone.getSplitsArray()
 
 
+def test_rows_of_no_part_are_not_taken_apart_for_bins(rows, monkeypatch):
+    value_counts, cells, own_thread = bins.value_counts, [], get_ident()
+
+    def counted(given, *arguments):
+        if get_ident() == own_thread:
+            cells.append(given.count())
+        return value_counts(given, *arguments)
+
+    monkeypatch.setattr(bins, "value_counts", counted)
+    known = rows.withColumn("noise", F.col("noise").cast("double"))
+    bins.fit_bins(known, list(FEATURES), [F.col("t") == 0, F.col("t") <= 1])
+    assert cells == [len(FEATURES) * rows.where("t <= 1").count()]
+
+
 def test_a_failed_write_leaves_the_schedule_in_use_and_a_retry_succeeds(spark, tmp_path):
     folder, schema = str(tmp_path), f"{ARTICLE} string, origin date, level double"
     first, second = ("A", day("2026-06-01"), 1.0), ("A", day("2026-06-08"), 2.0)
